@@ -1,0 +1,71 @@
+"""Raising the modularity of one shard of whole communities (Blondel and others, 2008)."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+
+import numpy as np
+import pandas as pd
+
+from dockscout.kernels.graphs import lowest_linked
+
+_MIN_GAIN = 1e-13
+
+
+def improve_communities(links: pd.DataFrame, total_degree: float) -> pd.DataFrame:
+    """Move nodes, split what falls apart and merge communities, until none of the three changes anything.
+
+    ``links`` are all links that leave the shard's nodes, with the source's ``community``. Those that end in other
+    shards only count towards degrees.
+    """
+    nodes, first, source = np.unique(links["source"], return_index=True, return_inverse=True)
+    weight = links["weight"].to_numpy(float) / total_degree
+    degree = np.bincount(source, weight)
+    target = pd.Index(nodes).get_indexer(links["target"])
+    source, target, weight = (column[target >= 0] for column in (source, target, weight))
+
+    def connected_parts(community: np.ndarray) -> np.ndarray:
+        together = community[source] == community[target]
+        return lowest_linked(source[together], target[together], len(nodes))
+
+    community, before = connected_parts(links["community"].to_numpy()[first]), None
+    while not np.array_equal(community, before):
+        before = community
+        community = connected_parts(_move_nodes(source, target, weight, degree, community))
+        merged_degree = np.bincount(community, degree, len(nodes))
+        merged = _move_nodes(community[source], community[target], weight, merged_degree, np.arange(len(nodes)))
+        community = connected_parts(merged[community])
+    return pd.DataFrame({"node": nodes, "community": nodes[community]})
+
+
+def _move_nodes(
+    source: np.ndarray, target: np.ndarray, weight: np.ndarray, degrees: np.ndarray, start: np.ndarray
+) -> np.ndarray:
+    """Move each node to the neighboring, or a new, community that gains most, until no move gains."""
+    neighbors = defaultdict(lambda: defaultdict(float))
+    for node, other, share in zip(source.tolist(), target.tolist(), weight.tolist()):
+        if node != other:
+            neighbors[node][other] += share
+    community, degree = start.tolist(), degrees.tolist()
+    volume = np.bincount(start, degrees, len(start)).tolist()
+
+    moved = True
+    while moved:
+        moved = False
+        for node in sorted(neighbors):
+            home = community[node]
+            volume[home] -= degree[node]
+            ties = defaultdict(float, {home: 0.0})
+            for other, share in neighbors[node].items():
+                ties[community[other]] += share
+            pull = {joined: share - degree[node] * volume[joined] for joined, share in ties.items()}
+            strongest = max(pull.values())
+            if max(strongest, 0) > pull[home] + 2 * _MIN_GAIN:
+                if strongest < 0:
+                    community[node] = len(volume)
+                    volume.append(0.0)
+                else:
+                    community[node] = min(joined for joined, gain in pull.items() if gain >= strongest - _MIN_GAIN)
+                moved = True
+            volume[community[node]] += degree[node]
+    return np.array(community)
