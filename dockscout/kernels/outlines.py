@@ -17,7 +17,7 @@ def outline_per_row(edge_lists: pa.Array) -> pa.Array:
 
 def stitch(boundary: Edges, count: int) -> pa.ListArray:
     """One shape per group. No ring touches itself, and pieces that meet only at points are separate polygons."""
-    node_group, position, source, target = _as_graph(boundary)
+    node_group, position, source, target = _as_graph(boundary.flipped(boundary.weight < 0))
     source, target = _close_gaps(node_group, position, source, target)
     rings = _simple_cycles(source.tolist(), _sharpest_left_turns(position, source, target).tolist())
 

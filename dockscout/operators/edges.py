@@ -27,6 +27,11 @@ def ring_edges(ring_rows: DataFrame) -> DataFrame:
     )
 
 
+def typical_length(edges: DataFrame) -> float:
+    """The root mean square length of ``ring_edges``. On a grid of that size, their boxes cover O(n) cells."""
+    return edges.selectExpr("sqrt(avg(pow(bx - ax, 2) + pow(by - ay, 2)))").first()[0] or 0.0
+
+
 def _directed(forward: str) -> list[str]:
     """The ends ``x1, y1, x2, y2`` of an edge: as stored where ``forward`` holds, and swapped elsewhere."""
     return [

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dockscout.functions import shapes
 from dockscout.functions.grid import Grid
 from dockscout.kernels.arcs import thin_arcs
-from dockscout.operators.edges import ring_edges, rings
+from dockscout.operators.edges import ring_edges, rings, typical_length
 from dockscout.operators.frames import spread
 from dockscout.storage import materialize
 
@@ -63,8 +63,7 @@ def _junctions(edges: DataFrame, ring_key: list[str]) -> DataFrame:
 
 def _obstacles(edges: DataFrame, ring_key: list[str], tolerance: float) -> DataFrame:
     """For each edge, the other vertices of the layer that are close enough for a shortcut to pass over them."""
-    typical_edge = edges.selectExpr("sqrt(avg(pow(bx - ax, 2) + pow(by - ay, 2)))").first()[0] or 0
-    grid = Grid.near(4 * max(typical_edge, tolerance))
+    grid = Grid.near(4 * max(typical_length(edges), tolerance))
     reach = f"{1.01 * tolerance}d"
     # An edge is measured from its lesser end, so that both of its owners find the same obstacles.
     forward = "(ax < bx OR (ax = bx AND ay < by))"

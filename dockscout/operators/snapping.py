@@ -1,4 +1,4 @@
-"""The nearest zone to points that lie just outside a layer, in a projected plane."""
+"""The nearest zone to points that lie just outside a layer, measured in the plane of its coordinates."""
 
 from __future__ import annotations
 
@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockscout.functions.grid import Grid
-from dockscout.operators.edges import ring_edges, rings
+from dockscout.operators.edges import ring_edges, typical_length
 from dockscout.operators.frames import side_table
 
 
-def nearest_outer_ring(points: DataFrame, zones: DataFrame, zone_id: str, reach: float, tie: float = 1e-6) -> DataFrame:
-    """For each distinct ``x``, ``y`` within ``reach`` of an outer ring: the least ``distance``, and that zone's id.
+def nearest_ring(points: DataFrame, ring_rows: DataFrame, zone_id: str, reach: float, tie: float = 0.0) -> DataFrame:
+    """For each distinct ``x``, ``y`` within ``reach`` of a ``ring``: the least ``distance``, and that ring's zone.
 
     Zones whose distances differ by at most ``tie`` are equally near, and the lowest id wins.
     """
-    grid, margin = Grid.near(2 * reach), f"{reach + tie}d"
-    edges = ring_edges(rings(zones, [zone_id]).where("ring_no = 0")).where("ax != bx OR ay != by")
+    edges = ring_edges(ring_rows).where("ax != bx OR ay != by")
+    grid, margin = Grid.near(max(2 * reach, typical_length(edges))), f"{reach + tie}d"
     boxes = edges.selectExpr(
         "*",
         *(f"least(a{axis}, b{axis}) - {margin} AS min_{axis}" for axis in "xy"),

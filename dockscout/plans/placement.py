@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockscout.operators.boxes import bbox_join
+from dockscout.operators.edges import rings
 from dockscout.operators.frames import side_table
 from dockscout.operators.geocoding import (
     assign_block,
@@ -19,7 +20,7 @@ from dockscout.operators.geocoding import (
     neighborhood_index,
 )
 from dockscout.operators.projection import as_points, project_layer, project_points
-from dockscout.operators.snapping import nearest_outer_ring
+from dockscout.operators.snapping import nearest_ring
 from dockscout.operators.trips import (
     ENDS,
     filter_metered,
@@ -77,7 +78,8 @@ def snap_pickups(trips: DataFrame, blocks: DataFrame, max_feet: float = 500.0) -
     pickups = select_end(require_usable(trips, ["pickup"]), "pickup", keep=["trip_id"])
     outside = assign_block(pickups, blocks).where("block_id IS NULL")
     unplaced = materialize(project_points(as_points(outside, "longitude", "latitude")).select("trip_id", "x", "y"))
-    nearest = side_table(nearest_outer_ring(unplaced, project_layer(blocks), "objectid", max_feet))
+    outer_rings = rings(project_layer(blocks), ["objectid"]).where("ring_no = 0")
+    nearest = side_table(nearest_ring(unplaced, outer_rings, "objectid", max_feet, tie=1e-6))
     return unplaced.join(nearest, ["x", "y"], "left").selectExpr(
         "trip_id", "objectid AS block_id", "int(floor(distance + 0.5d)) AS distance_ft"
     )
