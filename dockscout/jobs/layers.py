@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockscout.functions import shapes
 from dockscout.jobs import Report
 from dockscout.operators.geocoding import block_and_borough_indexes
+from dockscout.operators.measures import zone_areas
 from dockscout.operators.zone_index import ZoneIndex
 from dockscout.plans.layers import summarize_layer
 from dockscout.sinks.geojson import with_properties, write_geojson
@@ -43,9 +44,8 @@ def read_city_layers(spark: SparkSession, blocks: str, boroughs: str) -> list[Zo
 def block_layer_summary(spark: SparkSession, blocks: str, out: str) -> Report:
     """Measure a block layer, and draw the union of its blocks' hulls and that union's hull in OUT/shapes."""
     summary = materialize(summarize_layer(read_blocks(spark, blocks)))
-    both = """
-        stack(2, 0L, 'hull_union', hull_union_area, hull_union,
-                 1L, 'layer_hull', layer_hull_area, layer_hull) AS (feature_id, shape, area, coordinates)"""
-    features = summary.selectExpr(both).dropna().withColumn("geom_type", shapes.geometry_type("coordinates"))
+    both = "posexplode(map('hull_union', hull_union, 'layer_hull', layer_hull)) AS (feature_id, shape, coordinates)"
+    drawn = summary.selectExpr(both).dropna()
+    features = zone_areas(drawn).withColumn("geom_type", shapes.geometry_type("coordinates"))
     files = write_geojson(with_properties(features, ["shape", "area"]), f"{out}/shapes")
     return {**summary.drop("hull_union", "layer_hull").first().asDict(), "files": files}

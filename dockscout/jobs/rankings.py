@@ -15,7 +15,7 @@ from dockscout.plans import flows, rankings, stations
 from dockscout.plans.candidates import attach_geometry
 from dockscout.sinks.geojson import write_geojson
 from dockscout.sinks.monthly import replace_months, stored_months
-from dockscout.sinks.rankings import compact_rankings, compacted, flat_lines, grouped_lines, write_rankings
+from dockscout.sinks.rankings import compact_rankings, compacted, escaped, flat_lines, grouped_lines, write_rankings
 from dockscout.sources import bike, taxi
 from dockscout.sources.lines import files_by_month, read_lines
 from dockscout.storage import Folder, materialize
@@ -94,6 +94,7 @@ def top_origins(
     """List each destination's main origins of taxi trips under two miles, one line each in OUT/origins."""
     trips = taxi.read_taxi_trips(spark, trip_files, taxi.POSITION_FIELDS)
     ranking = flows.rank_origins(trips, read_neighborhoods(spark, neighborhoods), top)
+    ranking = ranking.withColumns({name: escaped(name) for name in ("destination", "origin")})
     lines = materialize(grouped_lines(ranking, "destination", "origin_rank", "origin", "trips"))
     write_rankings(lines, f"{out}/origins", ["destination"])
     return {"destinations": lines.count()}

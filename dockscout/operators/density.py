@@ -139,7 +139,7 @@ def _children(doubts: DataFrame, asking_cells: DataFrame, other_cells: DataFrame
     """Pair the finer cells inside the pairs that were in doubt, keeping the weight that is already ``known``."""
 
     def parent(box: str) -> str:
-        return f"struct({', '.join(f'{box}.cell.{axis} >> 2 AS {axis}' for axis in _AXES)})"
+        return f"struct({', '.join(f'shiftright({box}.cell.{axis}, 2) AS {axis}' for axis in _AXES)})"
 
     return (
         doubts.selectExpr("cell", "known", "explode(in_doubt) AS other_cell")

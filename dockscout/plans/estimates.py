@@ -66,6 +66,7 @@ def heavy_routes(trips: DataFrame, blocks: DataFrame, one_in: int = 2000) -> Dat
     return (
         routes.groupBy("salt")
         .agg(F.count("*").alias("trips"), F.expr(f"approx_top_k_accumulate(route, {counters}) AS sketch"))
+        .groupBy(F.lit("all"))
         .agg(F.sum("trips").alias("total_trips"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
         .selectExpr("total_trips", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
         .where(f"count * {one_in} >= total_trips")

@@ -48,7 +48,8 @@ def write_geojson(features: DataFrame, folder: str, features_per_file: int = FEA
     documents.orderBy("sheet").select("document").write.mode("overwrite").option("maxRecordsPerFile", 1).text(folder)
 
     written = Folder(spark, folder)
-    names = {part: f"map-{sheet_no:05d}.geojson" for sheet_no, part in enumerate(written.names("part-*"))}
+    parts = filter(written.size_of, written.names("part-*"))
+    names = {part: f"map-{sheet_no:05d}.geojson" for sheet_no, part in enumerate(parts)}
     for part, name in names.items():
         written.rename(part, name)
     return [f"{written.path}/{name}" for name in names.values()]

@@ -17,6 +17,11 @@ def compacted(line: str) -> Column:
     return F.translate(line, COMPACTED_AWAY, "")
 
 
+def escaped(name: str) -> Column:
+    """Names are written as they are. This guards those that may hold apostrophes, where a line has several names."""
+    return F.regexp_replace(name, r"(['\\])", r"\\$1")
+
+
 def grouped_lines(
     ranking: DataFrame, group: str, rank: str, item: str, count: str, per: Sequence[str] = ()
 ) -> DataFrame:

@@ -55,6 +55,9 @@ class Folder:
         """The sorted names of the entries that match a glob pattern; none if the folder does not exist."""
         return sorted(entry.getPath().getName() for entry in self._files.globStatus(self._child(pattern)) or [])
 
+    def size_of(self, name: str) -> int:
+        return self._files.getFileStatus(self._child(name)).getLen()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
