@@ -9,24 +9,25 @@ broadcast, the points are never shuffled, however skewed they are.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dockscout.functions import shapes
 from dockscout.functions.grid import Grid, cell_key
+from dockscout.kernels.trapezoids import index_rows
 from dockscout.operators.edges import ring_edges, rings
-from dockscout.operators.frames import spread, total_bytes, with_join_strategy
+from dockscout.operators.frames import total_bytes, with_join_strategy
 from dockscout.storage import materialize
 
 # Adding this share of a number's magnitude gives the next larger double (Rump and others, 2009).
 _ONE_STEP = 2.0**-53 * (1 + 2.0**-52)
-# The share of a cell by which interpolated positions are widened, to stay clear of their rounding error.
-_SLACK = 2.0**-20
-_POLYGON_IN_ROW = "cell_y, zone_pos, polygon_no"
+_VERTICES_PER_SHARD = 10_000
 
 
 class Containment(Enum):
@@ -41,7 +42,7 @@ class ZoneIndex:
     """A zone layer prepared for placing points. Build it once; it serves any number of batch or streaming frames."""
 
     pieces: DataFrame
-    overlapping_pieces: DataFrame | None
+    shadowing_pieces: DataFrame | None
     attributes: tuple[str, ...]
     containment: Containment
     grid: Grid
@@ -54,13 +55,14 @@ class ZoneIndex:
 
         Results do not depend on ``cell_side``. By default there is about one cell per vertex.
         """
-        grid = Grid.near(cell_side or _side_per_vertex(zones))
+        vertices, spacing = _vertices_and_spacing(zones)
+        grid = Grid.near(cell_side or spacing)
+        shards = math.ceil((vertices + 1) / _VERTICES_PER_SHARD)
         labeled = zones.select("zone_pos", "coordinates", F.struct(*attributes).alias("label"))
-        trapezoids = _trapezoids(_rising_edges(labeled, containment), grid)
-        pieces = materialize(_mark_overlaps(_file_under_cells(trapezoids, grid), grid))
-        size, overlaps = pieces.agg(total_bytes(pieces), F.count_if("overlaps")).first()
+        pieces = materialize(_pieces(_rising_edges(labeled, containment), grid, shards))
+        size, overlaps = pieces.agg(total_bytes(pieces), F.expr("any(shadows)")).first()
         pieces = with_join_strategy(pieces, size)
-        return cls(pieces, pieces.where("`overlaps`") if overlaps else None, tuple(attributes), containment, grid)
+        return cls(pieces, pieces.where("shadows") if overlaps else None, tuple(attributes), containment, grid)
 
     def every_zone(self, points: DataFrame, x: str, y: str, prefix: str = "") -> DataFrame:
         """One row per point and zone that holds it. A point in no zone keeps one row, with null attributes."""
@@ -69,9 +71,9 @@ class ZoneIndex:
     def first_zone(self, points: DataFrame, x: str, y: str, prefix: str = "") -> DataFrame:
         """Exactly one row per point, with the attributes of the holding zone that comes first in the layer."""
         matches = self._matches(points, x, y, prefix)
-        if self.overlapping_pieces is not None:
+        if self.shadowing_pieces is not None:
             earlier = F.expr("(piece.zone_pos, piece.polygon_no) < (_zone_pos, _polygon_no)")
-            rivals = self.overlapping_pieces.alias("piece")
+            rivals = self.shadowing_pieces.alias("piece")
             matches = matches.alias("point").join(rivals, self._holds(x, y) & earlier, "left_anti")
         return matches.drop("_zone_pos", "_polygon_no")
 
@@ -93,10 +95,12 @@ class ZoneIndex:
         return (self.grid.cell_of(x, y) == F.col("piece.cell")) & F.expr(inside)
 
 
-def _side_per_vertex(zones: DataFrame) -> float | None:
+def _vertices_and_spacing(zones: DataFrame) -> tuple[int, float | None]:
+    """The number of vertices, and the side of the square that each would get of the polygons' bounding boxes."""
     polygons = zones.selectExpr("explode(coordinates) AS polygon").selectExpr("array(polygon) AS shape")
     boxes = polygons.withColumns({"vertices": shapes.vertex_count("shape"), **shapes.bounds("shape")})
-    return boxes.selectExpr("sqrt(sum((max_x - min_x) * (max_y - min_y)) / sum(vertices))").first()[0]
+    spacing = "sqrt(sum((max_x - min_x) * (max_y - min_y)) / sum(vertices))"
+    return boxes.selectExpr("coalesce(sum(vertices), 0)", spacing).first()
 
 
 def _rising_edges(zones: DataFrame, containment: Containment) -> DataFrame:
@@ -118,89 +122,18 @@ def _rising_edges(zones: DataFrame, containment: Containment) -> DataFrame:
     return ring_edges(ring_rows).selectExpr("zone_pos", "polygon_no", "label", stacked).where("needed")
 
 
-def _x_at(edge: str, y: str) -> str:
-    return f"({edge}.x + {edge}.dx * (({y} - {edge}.y) / {edge}.dy))"
-
-
-def _trapezoids(edges: DataFrame, grid: Grid) -> DataFrame:
-    """Cut each polygon, one grid row at a time, into the stretches between a ``west`` and an ``east`` edge."""
-    in_rows = spread(edges.withColumn("cell_y", grid.span("y1", "y2")), "cell_y").selectExpr(
-        "cell_y",
-        "zone_pos",
-        "polygon_no",
-        "label",
-        "fence",
-        "struct(x1 AS x, y1 AS y, x2 - x1 AS dx, y2 - y1 AS dy) AS west",
-        f"greatest(y1, {grid.border('cell_y')}) AS low",
-        f"least(y2, {grid.border('cell_y + 1')}) AS high",
-    )
-    lows, highs = (f"collect_set({end}) OVER (PARTITION BY {_POLYGON_IN_ROW})" for end in ("low", "high"))
-    in_slabs = (
-        in_rows.selectExpr("*", f"sort_array(array_union({lows}, {highs})) AS cuts")
-        .selectExpr("*", "posexplode(cuts) AS (slab_no, south)")
-        .where("low <= south AND south < high")
-        .selectExpr("* EXCEPT (cuts, low, high)", "cuts[slab_no + 1] AS north")
-    )
-    eastward = f"PARTITION BY {_POLYGON_IN_ROW}, slab_no ORDER BY middle"
-    return (
-        in_slabs.selectExpr("*", f"{_x_at('west', '(south + north) / 2')} AS middle")
-        .selectExpr(
-            "*",
-            f"lead(west) OVER ({eastward}) AS east",
-            f"count_if(fence = 0) OVER ({eastward} ROWS UNBOUNDED PRECEDING) AS crossed",
-            f"sum(fence) OVER ({eastward} ROWS UNBOUNDED PRECEDING) AS fenced",
-        )
-        .where("crossed % 2 = 1 AND fenced = 0")
-    )
-
-
-def _file_under_cells(trapezoids: DataFrame, grid: Grid) -> DataFrame:
-    """List each trapezoid in its cells, forget sides that miss the cell, and join slabs that are then alike.
-
-    A cell in the middle of a large zone ends up with one piece that has no sides to test.
-    """
-    reach = []
-    for side in ("west", "east"):
-        ends = f"{_x_at(side, 'south')}, {_x_at(side, 'north')}"
-        reach.append(grid.index(f"least({ends}) - {grid.side * _SLACK}d") + f" AS {side}_from")
-        reach.append(grid.index(f"greatest({ends}) + {grid.side * _SLACK}d") + f" AS {side}_to")
-    alike = f"{_POLYGON_IN_ROW}, cell_x, west, east"
-    return (
-        trapezoids.selectExpr("*", *reach)
-        .selectExpr("*", "explode(sequence(west_from, east_to)) AS cell_x")
-        .selectExpr(
-            "* EXCEPT (west, east)",
-            "if(cell_x <= west_to, west, NULL) AS west",
-            "if(cell_x >= east_from, east, NULL) AS east",
-        )
-        .selectExpr("*", f"slab_no - row_number() OVER (PARTITION BY {alike} ORDER BY slab_no) AS run")
-        .groupBy("cell_y", "cell_x", "zone_pos", "polygon_no", "label", "west", "east", "run")
-        .agg(F.expr("min(south) AS south"), F.expr("max(north) AS north"))
-    )
-
-
-def _lies_west(a: str, b: str) -> str:
-    """SQL: at all heights that pieces ``a`` and ``b`` share, no point of ``b`` is in ``a`` or west of it."""
-    east, west = f"{a}.east", f"{b}.west"
-    clear = []
-    for y in (f"greatest({a}.south, {b}.south)", f"least({a}.north, {b}.north)"):
-        common_vertex = " AND ".join(f"{y} - {edge}.y IN (0d, {edge}.dy)" for edge in (east, west))
-        clear.append(f"{_x_at(west, y)} - {_x_at(east, y)} >= if({common_vertex}, 0d, slack)")
-    return f"coalesce({east} = {west} OR ({' AND '.join(clear)}), false)"
-
-
-def _mark_overlaps(pieces: DataFrame, grid: Grid) -> DataFrame:
-    """Flag the cells in which two polygons may hold the same point; only there must a winner be picked."""
-    overlap = (
-        "(a.zone_pos < b.zone_pos OR (a.zone_pos = b.zone_pos AND a.polygon_no < b.polygon_no))"
-        f" AND a.south < b.north AND b.south < a.north AND NOT {_lies_west('a', 'b')} AND NOT {_lies_west('b', 'a')}"
-    )
-    sides = [f"{side}.{part} AS {side}_{part}" for side in ("west", "east") for part in ("x", "y", "dx", "dy")]
-    return (
-        pieces.groupBy("cell_y", "cell_x")
-        .agg(F.expr("collect_list(struct(zone_pos, polygon_no, label, south, north, west, east)) AS pieces"))
-        .withColumns({"cell": cell_key("cell_x", "cell_y"), "slack": F.lit(grid.side * _SLACK)})
-        .selectExpr("cell", "pieces", f"exists(pieces, a -> exists(pieces, b -> {overlap})) AS `overlaps`")
-        .selectExpr("cell", "`overlaps`", "inline(pieces)")
-        .selectExpr("* EXCEPT (west, east)", *sides)
+def _pieces(edges: DataFrame, grid: Grid, shards: int) -> DataFrame:
+    """Grid rows are independent of each other, so they are dealt out to shards of a bounded size."""
+    carried = ["zone_pos", "polygon_no", "label"]
+    sides = ", ".join(f"{side}_{part} double" for side in ("west", "east") for part in ("x", "y", "dx", "dy"))
+    geometry = f"cell_x bigint, cell_y bigint, shadows boolean, south double, north double, {sides}"
+    schema = StructType([*edges.select(*carried).schema, *StructType.fromDDL(geometry)])
+    side = grid.side
+    pieces = (
+        edges.withColumn("cell_y", grid.span("y1", "y2"))
+        .selectExpr("*", f"int(pmod(cell_y, {shards})) AS shard")
+        .repartitionById(shards, "shard")
+        .groupBy("shard")
+        .applyInArrow(lambda shard: index_rows(shard, side, carried), schema)
     )
+    return pieces.withColumn("cell", cell_key("cell_x", "cell_y")).drop("cell_x", "cell_y")
