@@ -27,7 +27,7 @@ class Grid:
 
     def index(self, coordinate: str) -> str:
         """SQL for the column or row that holds a coordinate."""
-        return f"floor(({coordinate}) / {self.side}d)"
+        return f"floor(({coordinate}) * {1 / self.side}d)"
 
     def border(self, index: str) -> str:
         """SQL for the coordinate at which a column or row begins."""

@@ -63,5 +63,10 @@ def csv_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A field of ``csv_fields`` without its quotes, and with doubled quotes made single."""
+    quote, length = F.lit('"'), F.length(field)
     inner = F.regexp_replace(field, f'^"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(F.position(quote, field, F.lit(2)) == length, F.substr(field, F.lit(2), length - 2))
+        .otherwise(F.replace(inner, F.lit('""'), quote))
+    )

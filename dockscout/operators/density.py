@@ -3,19 +3,20 @@
 The more trips there are, the denser they lie, so the close pairs grow with the square of the data. Here equal
 positions become one weighted spot, spots are boxed into cells, and each question is put to whole cells first: two
 cells are all close, not close at all, or in doubt. Only cells whose answer hangs on a doubt are opened, into finer
-cells while they are crowded and into their spots once they are not (Gan and Tao, 2015).
+cells while they are crowded and into single spots once they are not (Gan and Tao, 2015).
 
-Spots live in space, on a sphere scaled so that "close" means a straight distance of at most 1.
+Spots live in space, on a sphere scaled so that "close" means a straight distance of at most 1. A spot, and a cell,
+is named after its lowest point.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockscout.functions.geodesy import EARTH_RADIUS_MILES
@@ -24,10 +25,11 @@ from dockscout.operators.graphs import connected_components
 from dockscout.session import in_parallel
 from dockscout.storage import materialize
 
-DIRECT_PAIRS = 50_000
+DIRECT_PAIRS = 50_000_000
 # The diagonal of a top-level cell is under 1, so all its spots are close to each other.
 _TOP_SIDE = 0.577
 _AXES = "xyz"
+_PLACE = [f"at_{axis}" for axis in _AXES]
 
 
 def density_clusters(
@@ -37,12 +39,13 @@ def density_clusters(
 
     A ``core`` point has ``min_points(number of points)`` within ``miles``, itself included. Chains of close core
     points form a cluster named after their lowest id. A ``border`` point takes the lowest cluster among the core
-    points close to it, and the rest is ``noise``. A cell is opened into spots at up to ``direct_pairs`` comparisons.
+    points close to it, and the rest is ``noise``. Up to ``direct_pairs`` doubtful pairs of spots are simply measured.
     """
     points = materialize(points.select(point_id, "longitude", "latitude"))
     scale = f"{0.5 / math.sin(miles / EARTH_RADIUS_MILES / 2)}d"
     spots = materialize(
-        spread(points.groupBy("longitude", "latitude").agg(F.min(point_id).alias("spot"), F.count("*").alias("weight")))
+        points.groupBy("longitude", "latitude")
+        .agg(F.min(point_id).alias("spot"), F.count("*").alias("weight"))
         .selectExpr(
             "*",
             f"{scale} * cos(radians(latitude)) * cos(radians(longitude)) AS x",
@@ -51,21 +54,22 @@ def density_clusters(
             "0L AS team",
         )
     )
-    needed = min_points(spots.agg(F.sum("weight")).first()[0] or 0)
-    core_ids = _reaching(spots, spots, needed, direct_pairs).selectExpr("spot", "true AS is_core")
-    spots = materialize(spots.join(core_ids, "spot", "left").withColumn("top", _cell(0)))
+    core_ids = _reaching(spots, spots, min_points(points.count()), direct_pairs).selectExpr("spot", "true AS is_core")
+    spots = materialize(spots.join(core_ids, "spot", "left"))
 
-    # The core spots of a top-level cell are one team, which is named after its lowest point.
-    teams = materialize(spots.where("is_core").groupBy("top").agg(F.min("spot").alias("team")))
-    cores = materialize(spots.where("is_core").drop("team").join(teams, "top"))
+    # The core spots of a top-level cell are one team.
+    placed_cores = _placed(spots.where("is_core").drop("team"), level=0)
+    teams = materialize(placed_cores.groupBy(*_PLACE).agg(F.min("spot").alias("team")))
+    cores = materialize(placed_cores.join(teams, _PLACE))
 
     def link_teams() -> DataFrame:
         links = _reaching(cores, cores, 1, direct_pairs, per_team=True).toDF("source", "target")
         return side_table(connected_components(teams.selectExpr("team", "team AS node"), links))
 
-    clusters, borders = in_parallel(
-        points.sparkSession, link_teams, lambda: materialize(_reaching(spots.where("is_core IS NULL"), cores, 1, direct_pairs))
-    )
+    def find_borders() -> DataFrame:
+        return materialize(_reaching(spots.where("is_core IS NULL"), cores, 1, direct_pairs))
+
+    clusters, borders = in_parallel(points.sparkSession, link_teams, find_borders)
     members = cores.select("spot", "team").unionByName(borders).join(clusters, "team")
     verdicts = spots.join(members.groupBy("spot").agg(F.min("component").alias("cluster_id")), "spot", "left")
     role = "CASE WHEN is_core THEN 'core' WHEN cluster_id IS NOT NULL THEN 'border' ELSE 'noise' END AS point_role"
@@ -73,96 +77,100 @@ def density_clusters(
     return points.join(by_position, ["longitude", "latitude"]).select(point_id, "point_role", "cluster_id")
 
 
-def _reaching(askers: DataFrame, others: DataFrame, needed: int, direct_pairs: int, per_team: bool = False) -> DataFrame:
+def _reaching(
+    askers: DataFrame, others: DataFrame, needed: int, direct_pairs: int, per_team: bool = False
+) -> DataFrame:
     """The pairs (``spot``, ``team``) in which the asking spot is close to ``needed`` weight of that team of others.
 
     With ``per_team``, the pairs of an asking team and a higher team for which that holds for any asking spot.
     """
-    who = "own_team" if per_team else "spot"
-    answers, doubts = [], None
+    answers, pair_up, singly = [], _nearby, False
     for level in count():
-        asking_cells, other_cells = _boxes(askers, level, "a"), _boxes(others, level, "b")
-        pairs = _nearby(asking_cells, other_cells) if doubts is None else _children(doubts, asking_cells, other_cells)
-        verdicts = materialize(_judge(pairs.where("a.team < b.team") if per_team else pairs, needed))
-        certain, doubts = verdicts.where(f"known >= {needed}"), verdicts.where(f"known < {needed}")
-
-        asking_spots = askers.select(_cell(level).alias("cell"), "spot", F.struct(*_AXES).alias("a"))
+        askers, others = _placed(askers, level), _placed(others, level)
+        asking_cells, other_cells = _boxes(askers, "a", singly), _boxes(others, "b", singly)
+        if not singly:
+            asking_cells, other_cells = in_parallel(
+                askers.sparkSession, partial(materialize, asking_cells), partial(materialize, other_cells)
+            )
+        pairs = _classified(pair_up(asking_cells, other_cells).where("a_team < b_team" if per_team else "true"))
+        verdicts = pairs.groupBy("a_cell", "a_team", "b_team").agg(
+            F.expr("max(inherited) + sum(if(all_close, b_weight, 0)) AS known"),
+            F.expr("max(inherited) + sum(b_weight) AS possible"),
+        )
+        verdicts = materialize(verdicts.where(f"possible >= {needed}"))
+        certain, doubtful = verdicts.where(f"known >= {needed}"), verdicts.where(f"known < {needed}")
+        asking_spots = askers.withColumn("a_cell", F.col("spot")) if singly else _in_cells(askers, asking_cells, "a")
         if per_team:
-            answers.append(certain.select("own_team", "team"))
-            doubts = doubts.join(answers[-1], ["own_team", "team"], "left_anti") if level else doubts
+            answers.append(certain.select("a_team", "b_team").distinct())
+            doubtful = doubtful.join(answers[-1], ["a_team", "b_team"], "left_anti")
         else:
-            answers.append(asking_spots.join(certain, "cell").select("spot", "team"))
-
-        other_spots = others.select(_cell(level).alias("other_cell"), "weight", F.struct(*_AXES).alias("b"))
-        answers.append(
-            doubts.where(f"comparisons <= {direct_pairs}")
-            .selectExpr("cell", "own_team", "team", "known", "explode(in_doubt) AS other_cell")
-            .join(other_spots, "other_cell")
-            .join(asking_spots, "cell")
-            .where(" + ".join(f"(a.{axis} - b.{axis}) * (a.{axis} - b.{axis})" for axis in _AXES) + " <= 1")
-            .groupBy("spot", "own_team", "team", "known")
-            .agg(F.sum("weight").alias("found"))
-            .where(f"known + found >= {needed}")
-            .select(who, "team")
+            answers.append(asking_spots.join(certain, "a_cell").selectExpr("spot", "b_team AS team"))
+        if singly:
+            return reduce(DataFrame.union, answers)
+
+        open_pairs = _classified(pair_up(asking_cells.join(doubtful, "a_cell", "left_semi"), other_cells))
+        doubts = materialize(
+            open_pairs.where("NOT all_close")
+            .join(doubtful, ["a_cell", "b_team"])
+            .selectExpr("a_cell", "b_cell", "known", "double(a_spots) * b_spots AS spot_pairs")
         )
-        doubts = doubts.where(f"comparisons > {direct_pairs}")
-        if doubts.isEmpty():
-            break
-    reached = reduce(DataFrame.unionByName, answers)
-    return reached.distinct() if per_team else reached
+        total, mean, most = doubts.selectExpr(*(f"{figure}(spot_pairs)" for figure in ("sum", "avg", "max"))).first()
+        # Finer cells multiply the pairs of cells by up to 4**4, which no longer pays for thinly filled ones.
+        singly = not total or total <= direct_pairs or (mean <= 4**3 and most <= direct_pairs)
+        askers = _in_doubt(asking_spots, doubts, "a")
+        others = _in_doubt(_in_cells(others, other_cells, "b"), doubts, "b")
+        if not singly:
+            askers, others = materialize(askers), materialize(others)
+        pair_up = partial(_children, doubts)
+
+
+def _placed(spots: DataFrame, level: int) -> DataFrame:
+    """Add each spot's place in the grid of a level. Each level cuts the side of a cell in four."""
+    side = _TOP_SIDE / 4**level
+    places = {f"at_{axis}": F.expr(f"floor({axis} / {side}d)") for axis in _AXES}
+    return spots.withColumns(places if level else places | {"parent": F.lit(0)})
 
 
-def _cell(level: int) -> Column:
-    """Each level cuts the side of a cell in four."""
-    side = _TOP_SIDE / 4**level
-    return F.expr(f"struct({', '.join(f'floor({axis} / {side}d) AS {axis}' for axis in _AXES)})")
+def _boxes(spots: DataFrame, side: str, singly: bool) -> DataFrame:
+    """One row per cell, or per spot: the tight box around its spots, their number and their weight."""
+    figures = {"cell": ("min", "spot"), "spots": ("sum", "1L"), "weight": ("sum", "weight")}
+    figures |= {f"{end}_{axis}": (end, axis) for end in ("min", "max") for axis in _AXES}
+    keys = [*_PLACE, F.col("team").alias(f"{side}_team"), F.col("parent").alias(f"{side}_parent")]
+    if singly:
+        return spots.select(*keys, *(F.expr(f"{value} AS {side}_{name}") for name, (_, value) in figures.items()))
+    return spots.groupBy(*keys).agg(*(F.expr(f"{how}({value}) AS {side}_{name}") for name, (how, value) in figures.items()))
 
 
-def _boxes(spots: DataFrame, level: int, name: str) -> DataFrame:
-    """One struct per cell: the tight box around its spots, their number and their weight."""
-    extremes = ", ".join(f"{end}({axis}) AS {end}_{axis}" for end in ("min", "max") for axis in _AXES)
-    box = F.expr(f"struct(cell, team, count(*) AS spots, sum(weight) AS weight, {extremes}) AS {name}")
-    return spots.withColumn("cell", _cell(level)).groupBy("cell", "team").agg(box).select(name)
+def _in_cells(spots: DataFrame, cells: DataFrame, side: str) -> DataFrame:
+    return spots.join(cells.select(*_PLACE, f"{side}_cell"), _PLACE)
+
+
+def _in_doubt(spots: DataFrame, doubts: DataFrame, side: str) -> DataFrame:
+    """The spots that the next level has to look at, with their present cell as their ``parent``."""
+    remaining = spots.join(doubts.select(f"{side}_cell").distinct(), f"{side}_cell")
+    return remaining.selectExpr("spot", "weight", "team", *_AXES, f"{side}_cell AS parent")
 
 
 def _nearby(asking_cells: DataFrame, other_cells: DataFrame) -> DataFrame:
-    """Pair top-level cells through the unit cube in which the asking cell's box begins."""
+    """Pair top-level cells through the cube of side 2 in which the asking cell's box begins."""
     cubes = [f"cube_{axis}" for axis in _AXES]
-    asking_cells = asking_cells.selectExpr("a", *(f"floor(a.min_{axis} / 2) AS cube_{axis}" for axis in _AXES))
+    asking_cells = asking_cells.selectExpr("*", *(f"floor(a_min_{axis} / 2) AS cube_{axis}" for axis in _AXES))
     for axis in _AXES:
-        reach = f"sequence(floor((b.min_{axis} - {1.001 + _TOP_SIDE}d) / 2), floor((b.max_{axis} + 1.001d) / 2))"
+        reach = f"sequence(floor((b_min_{axis} - {1.001 + _TOP_SIDE}d) / 2), floor((b_max_{axis} + 1.001d) / 2))"
         other_cells = other_cells.selectExpr("*", f"explode({reach}) AS cube_{axis}")
-    return other_cells.join(spread(asking_cells, *cubes).hint("shuffle_hash"), cubes).selectExpr("a", "b", "0L AS known")
+    pairs = other_cells.join(spread(asking_cells, *cubes).hint("shuffle_hash"), cubes)
+    return pairs.withColumn("inherited", F.lit(0))
 
 
 def _children(doubts: DataFrame, asking_cells: DataFrame, other_cells: DataFrame) -> DataFrame:
-    """Pair the finer cells inside the pairs that were in doubt, keeping the weight that is already ``known``."""
+    """Pair what lies inside the pairs that were in doubt. The weight already known to be close is ``inherited``."""
+    parents = doubts.selectExpr("a_cell AS a_parent", "b_cell AS b_parent", "known AS inherited")
+    return parents.join(other_cells, "b_parent").join(spread(asking_cells, "a_parent").hint("shuffle_hash"), "a_parent")
 
-    def parent(box: str) -> str:
-        return f"struct({', '.join(f'shiftright({box}.cell.{axis}, 2) AS {axis}' for axis in _AXES)})"
-
-    return (
-        doubts.selectExpr("cell", "known", "explode(in_doubt) AS other_cell")
-        .join(other_cells.selectExpr("b", f"{parent('b')} AS other_cell"), "other_cell")
-        .transform(spread, "cell")
-        .join(asking_cells.selectExpr("a", f"{parent('a')} AS cell"), "cell")
-    )
 
-
-def _judge(pairs: DataFrame, needed: int) -> DataFrame:
-    """Per asking cell and team: the weight ``known`` to be close and the cells ``in_doubt``, unless it is hopeless."""
-    gaps = (f"greatest(a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis}, 0d)" for axis in _AXES)
-    spans = (f"greatest(a.max_{axis} - b.min_{axis}, b.max_{axis} - a.min_{axis})" for axis in _AXES)
+def _classified(pairs: DataFrame) -> DataFrame:
+    """The pairs of boxes that come close anywhere, and whether they are ``all_close``."""
+    gaps = (f"greatest(a_min_{axis} - b_max_{axis}, b_min_{axis} - a_max_{axis}, 0d)" for axis in _AXES)
+    spans = (f"greatest(a_max_{axis} - b_min_{axis}, b_max_{axis} - a_min_{axis})" for axis in _AXES)
     least, greatest = (" + ".join(f"{length} * {length}" for length in lengths) for lengths in (gaps, spans))
-    return (
-        pairs.where(f"{least} <= 1")
-        .selectExpr("a.cell", "a.team AS own_team", "b.team", "a.spots", "known", "b", f"{greatest} <= 1 AS all_close")
-        .groupBy("cell", "own_team", "team")
-        .agg(
-            F.expr("max(known) + sum(if(all_close, b.weight, 0)) AS known"),
-            F.expr("max(known) + sum(b.weight) AS possible"),
-            F.expr("collect_list(if(all_close, NULL, b.cell)) AS in_doubt"),
-            F.expr("double(max(spots)) * sum(if(all_close, 0, b.spots)) AS comparisons"),
-        )
-        .where(f"possible >= {needed}")
-    )
+    return pairs.where(f"{least} <= 1").withColumn("all_close", F.expr(f"{greatest} <= 1"))

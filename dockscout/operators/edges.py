@@ -42,6 +42,10 @@ def _directed(forward: str) -> list[str]:
     ]
 
 
+# The ends of an edge with the lesser one first, which both of its owners agree on.
+UNDIRECTED_ENDS = _directed("ax < bx OR (ax = bx AND ay < by)")
+
+
 def boundary_edges(zones: DataFrame, keep: Sequence[str], shape: str = "coordinates") -> DataFrame:
     """The edges ``x1, y1, x2, y2`` of each zone, directed so that the zone lies on their left."""
     turned = rings(zones, keep, shape).withColumn(
@@ -61,7 +65,7 @@ def shared_borders(zones: DataFrame, zone_id: str, attributes: Sequence[str] = (
     edges = (
         ring_edges(rings(zones, keep))
         .where("ax != bx OR ay != by")
-        .selectExpr(f"struct({', '.join(keep)}) AS zone", *_directed("ax < bx OR (ax = bx AND ay < by)"))
+        .selectExpr(f"struct({', '.join(keep)}) AS zone", *UNDIRECTED_ENDS)
     )
     sides = edges.groupBy("x1", "y1", "x2", "y2").agg(F.collect_set("zone").alias("zones")).where("size(zones) > 1")
     return (

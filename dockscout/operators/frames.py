@@ -9,6 +9,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from dockscout.settings import broadcast_limit
 from dockscout.storage import materialize
 
+_MORE_THAN_ANY_PARTITION_COUNT = 10**8
+
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are evaluated once per row.
@@ -20,6 +22,15 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(packed)))
 
 
+def compiled_apart(rows: DataFrame) -> DataFrame:
+    """End the generated code here, without a shuffle and without hindering pushdown or column pruning.
+
+    Spark fuses a chain of joins into one method, and the JVM does not compile methods over 8 KB, which makes them ten
+    times slower. Coalescing to more partitions than there are changes nothing else.
+    """
+    return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows over all cores, by ``keys`` if given, ahead of work that costs far more than the rows weigh."""
     spark = rows.sparkSession

@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockscout.operators.frames import with_computed
 from dockscout.settings import tasks_for
 from dockscout.storage import materialize
 
@@ -75,10 +76,9 @@ def measure_clusters(points: DataFrame, centers: Sequence[Center]) -> list[Clust
 
 def assign_clusters(points: DataFrame, centers: Sequence[Center]) -> DataFrame:
     """Add ``cluster``, the position of the nearest center (ties to the first), and the ``squared_distance`` to it."""
-    distances = ", ".join(
-        " + ".join(f"pow(features[{axis}] - ({value!r}d), 2)" for axis, value in enumerate(center)) for center in centers
-    )
-    return points.selectExpr("*", f"CAST(array({distances}) AS array<double>) AS _distances").selectExpr(
+    squared = (" + ".join(f"pow(features[{i}] - ({at!r}d), 2)" for i, at in enumerate(center)) for center in centers)
+    distances = F.expr(f"CAST(array({', '.join(squared)}) AS array<double>)")
+    return with_computed(points, _distances=distances).selectExpr(
         *points.columns,
         "int(array_position(_distances, array_min(_distances))) - 1 AS cluster",
         "array_min(_distances) AS squared_distance",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dockscout.functions.geodesy import EARTH_RADIUS_MILES, MILES_PER_DEGREE, haversine, haversine_sql, is_usable
 from dockscout.functions.grid import Grid, cell_key
-from dockscout.operators.frames import side_table, with_computed
+from dockscout.operators.frames import compiled_apart, side_table
 from dockscout.storage import materialize
 
 SITE = ("site_id", "site_lon", "site_lat")
@@ -31,7 +31,7 @@ def station_sites(stations: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SitesInReach:
-    """Sites prepared for joining points to all of them within a distance."""
+    """Sites prepared for joining points (``longitude``, ``latitude``) to all of them within a distance."""
 
     cells: DataFrame
     grid: Grid
@@ -64,17 +64,17 @@ class SitesInReach:
 
 @dataclass(frozen=True)
 class NearestSites:
-    """For each grid cell, the sites that are the nearest for some point in it."""
+    """For each grid cell, the few sites that can be the nearest for some point in it."""
 
     cells: DataFrame
     grid: Grid
-    max_miles: float = math.inf
+    max_miles: float | None = None
 
     @classmethod
     def within(cls, sites: DataFrame, miles: float) -> NearestSites:
         """Prepare lookups that ignore sites farther than ``miles``."""
         grid = Grid.near(miles / MILES_PER_DEGREE / 4)
-        return cls(_list_per_cell(_contenders(_cells_in_reach(sites, miles, grid), grid)), grid, miles)
+        return cls(_filed(_contenders(_cells_in_reach(sites, miles, grid), grid)), grid, miles)
 
     @classmethod
     def for_points(cls, sites: DataFrame, points: DataFrame) -> NearestSites:
@@ -99,15 +99,24 @@ class NearestSites:
             level = Grid(grid.side * 2**step)
             measured = cells.join(inherited, ["parent_x", "parent_y"]).withColumn("to_center", _to_center(level))
             contenders, parent_step = _contenders(measured, level), step
-        return cls(_list_per_cell(contenders), grid)
+        return cls(_filed(contenders), grid)
 
-    def nearest(self, points: DataFrame, lon: str, lat: str, name: str) -> DataFrame:
-        """Add the struct ``name`` of ``miles`` and ``site_id``, null without a site. Ties go to the lowest id."""
+    def nearest(self, points: DataFrame, prefix: str = "") -> DataFrame:
+        """Add the nearest ``site_id`` to each point and the ``miles`` to it, or nulls. Ties go to the lowest id.
+
+        A point is joined to its cell's contenders, and an anti-join then drops those that another one beats.
+        """
+        lon, lat = f"point.{prefix}longitude", f"point.{prefix}latitude"
+        same_cell = self.grid.cell_of(lon, lat) == F.col("site.cell")
         distance = haversine_sql(lon, lat, "site.site_lon", "site.site_lat")
-        closest = F.expr(f"array_min(transform(sites, site -> struct({distance} AS miles, site.site_id AS site_id)))")
-        joined = points.join(self.cells, self.grid.cell_of(lon, lat) == F.col("cell"), "left")
-        found = with_computed(joined, **{name: closest}).drop("cell", "sites")
-        return found.withColumn(name, F.when(F.col(f"{name}.miles") <= self.max_miles, F.col(name)))
+        in_range = F.expr("true" if self.max_miles is None else f"{distance} <= {self.max_miles}d")
+        offers = compiled_apart(points).alias("point").join(self.cells.alias("site"), same_cell & in_range, "left")
+        measured = offers.selectExpr(
+            "point.*", f"site.site_id AS {prefix}site_id", f"{distance} AS {prefix}miles", "site.place AS _place"
+        )
+        beats = f"signum({distance} - {prefix}miles) < if(site.place < _place, 1, 0)"
+        beaten = same_cell & F.expr(f"CASE WHEN site.place != _place THEN {beats} END")
+        return compiled_apart(measured).alias("point").join(self.cells.alias("site"), beaten, "left_anti").drop("_place")
 
 
 def _cell_radius(grid: Grid) -> float:
@@ -143,6 +152,7 @@ def _contenders(measured: DataFrame, grid: Grid) -> DataFrame:
     return measured.selectExpr("*", least).where(f"to_center <= least + {2 * _cell_radius(grid)}d")
 
 
-def _list_per_cell(contenders: DataFrame) -> DataFrame:
-    listed = contenders.groupBy("cell_x", "cell_y").agg(F.collect_list(F.struct(*SITE)).alias("sites"))
-    return side_table(listed.select(cell_key("cell_x", "cell_y").alias("cell"), "sites"))
+def _filed(contenders: DataFrame) -> DataFrame:
+    """The contenders by ``cell``, each with its ``place`` in the order that breaks ties."""
+    place = F.expr(f"row_number() OVER (PARTITION BY cell_x, cell_y ORDER BY {', '.join(SITE)}) AS place")
+    return side_table(contenders.select(cell_key("cell_x", "cell_y").alias("cell"), *SITE, place))

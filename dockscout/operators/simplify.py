@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dockscout.functions import shapes
 from dockscout.functions.grid import Grid
 from dockscout.kernels.arcs import thin_arcs
-from dockscout.operators.edges import ring_edges, rings, typical_length
+from dockscout.operators.edges import UNDIRECTED_ENDS, ring_edges, rings, typical_length
 from dockscout.operators.frames import spread
 from dockscout.storage import materialize
 
@@ -66,21 +66,18 @@ def _obstacles(edges: DataFrame, ring_key: list[str], tolerance: float) -> DataF
     grid = Grid.near(4 * max(typical_length(edges), tolerance))
     reach = f"{1.01 * tolerance}d"
     # An edge is measured from its lesser end, so that both of its owners find the same obstacles.
-    forward = "(ax < bx OR (ax = bx AND ay < by))"
-    boxes = edges.selectExpr(
-        *ring_key,
-        "vertex_no",
-        *(f"if({forward}, a{axis}, b{axis}) AS {axis}1" for axis in "xy"),
-        *(f"if({forward}, b{axis}, a{axis}) AS {axis}2" for axis in "xy"),
-        *(f"least(a{axis}, b{axis}) - {reach} AS min_{axis}" for axis in "xy"),
-        *(f"greatest(a{axis}, b{axis}) + {reach} AS max_{axis}" for axis in "xy"),
+    boxes = edges.selectExpr(*ring_key, "vertex_no", f"inline(array(struct({', '.join(UNDIRECTED_ENDS)})))").selectExpr(
+        "*",
+        *(f"least({axis}1, {axis}2) - {reach} AS min_{axis}" for axis in "xy"),
+        *(f"greatest({axis}1, {axis}2) + {reach} AS max_{axis}" for axis in "xy"),
     )
     vertices = spread(edges.select(grid.cell_of("bx", "by").alias("cell"), "bx", "by"), "cell").distinct()
     return (
         grid.cover(boxes)
-        .join(vertices.toDF("cell", "x", "y").hint("shuffle_hash"), "cell")
+        .join(vertices.toDF("cell", "x", "y").hint("merge"), "cell")
         .where(f"""
-            x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y AND (x != x1 OR y != y1) AND (x != x2 OR y != y2)
+            x BETWEEN x1 - {reach} AND x2 + {reach} AND abs(2 * y - y1 - y2) <= abs(y2 - y1) + 2 * {reach}
+            AND (x != x1 OR y != y1) AND (x != x2 OR y != y2)
             AND abs((x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)) <= {reach} * hypot(x2 - x1, y2 - y1)""")
         .selectExpr(*ring_key, "struct(vertex_no, array(x, y) AS vertex) AS obstacle")
     )

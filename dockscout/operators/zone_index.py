@@ -22,7 +22,7 @@ from dockscout.functions import shapes
 from dockscout.functions.grid import Grid, cell_key
 from dockscout.kernels.trapezoids import index_rows
 from dockscout.operators.edges import ring_edges, rings
-from dockscout.operators.frames import total_bytes, with_join_strategy
+from dockscout.operators.frames import compiled_apart, total_bytes, with_join_strategy
 from dockscout.storage import materialize
 
 # Adding this share of a number's magnitude gives the next larger double (Rump and others, 2009).
@@ -78,7 +78,7 @@ class ZoneIndex:
         return matches.drop("_zone_pos", "_polygon_no")
 
     def _matches(self, points: DataFrame, x: str, y: str, prefix: str) -> DataFrame:
-        joined = points.alias("point").join(self.pieces.alias("piece"), self._holds(x, y), "left")
+        joined = compiled_apart(points).alias("point").join(self.pieces.alias("piece"), self._holds(x, y), "left")
         labels = [f"piece.label.{name} AS {prefix}{name}" for name in self.attributes]
         return joined.selectExpr("point.*", *labels, "piece.zone_pos AS _zone_pos", "piece.polygon_no AS _polygon_no")
 

@@ -29,8 +29,7 @@ def with_nearest_station(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Each usable pickup with the nearest station, however far away, and the ``miles`` to it."""
     pickups = select_end(require_usable(trips, ["pickup"]), "pickup", keep=["trip_id"])
     sites = NearestSites.for_points(station_sites(stations), pickups)
-    found = sites.nearest(pickups, "longitude", "latitude", "station")
-    return found.selectExpr("trip_id", "station.site_id AS station_id", "station.miles AS miles")
+    return sites.nearest(pickups).selectExpr("trip_id", "site_id AS station_id", "miles")
 
 
 def replaceable_trips(trips: DataFrame, stations: DataFrame, miles: float = WALKING_MILES) -> DataFrame:
@@ -38,11 +37,11 @@ def replaceable_trips(trips: DataFrame, stations: DataFrame, miles: float = WALK
     sites = NearestSites.within(station_sites(stations), miles)
     short = require_usable(filter_metered(trips))
     for end in ENDS:
-        short = sites.nearest(short, f"{end}_longitude", f"{end}_latitude", f"{end}_station")
-    bikeable = "pickup_station.site_id != dropoff_station.site_id"
+        short = sites.nearest(short, prefix=f"{end}_")
+    bikeable = "pickup_site_id != dropoff_site_id"
     counts = short.groupBy("file_month").agg(
         F.count("*").alias("short_trips"),
-        *(F.count(f"{end}_station").alias(f"near_{end}") for end in ENDS),
+        *(F.count(f"{end}_site_id").alias(f"near_{end}") for end in ENDS),
         F.expr(f"count_if({bikeable}) AS bikeable"),
         F.expr(f"sum(if({bikeable}, trip_distance, 0)) AS bikeable_miles"),
     )
@@ -51,11 +50,11 @@ def replaceable_trips(trips: DataFrame, stations: DataFrame, miles: float = WALK
 
 def catchment_demand(trips: DataFrame, stations: DataFrame, miles: float = WALKING_MILES) -> DataFrame:
     """Per station, the short-trip ends within walking distance, and those that no other station reaches."""
-    sites = station_sites(stations)
+    sites = station_sites(stations).selectExpr("*", "count(*) OVER (PARTITION BY site_id) > 1 AS is_listed_twice")
     reach = SitesInReach.build(sites, miles)
     ends = stack_ends(filter_metered(trips)).where(is_usable("longitude", "latitude"))
     # A station listed at several positions counts an end at the first of them that reaches it.
-    earlier = "(site.site_lon, site.site_lat) < (point.site_lon, point.site_lat)"
+    earlier = "site.is_listed_twice AND (site.site_lon, site.site_lat) < (point.site_lon, point.site_lat)"
     reached = reach.without(reach.pairs(ends), f"site.site_id = point.site_id AND {earlier}")
     alone = reach.without(reached, "site.site_id != point.site_id")
     return (

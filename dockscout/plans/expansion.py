@@ -158,16 +158,16 @@ def _linked_options(demand: DataFrame, served: DataFrame, blocks: DataFrame, net
     """Cover options with their position, and the station or the other sites that would link them to the network."""
     positions = demand.where("trip_ends > 0").selectExpr("block_id AS site", "longitude", "latitude")
     placed = cover_options(demand, served, blocks).join(positions, "site")
-    sites = materialize(network.nearest(placed, "longitude", "latitude", "station"))
+    sites = materialize(network.nearest(placed).withColumnRenamed("site_id", "linked_station_id"))
     as_sites = sites.selectExpr("site AS site_id", "longitude AS site_lon", "latitude AS site_lat")
     nearby = SitesInReach.build(as_sites, network.max_miles).pairs(sites.select("site", "longitude", "latitude"))
     linked = sites.join(nearby.groupBy("site").agg(F.collect_list("site_id").alias("opened_by")), "site")
 
-    is_open = F.col("station").isNotNull()
+    is_open = F.col("linked_station_id").isNotNull()
     if served.isEmpty():
         # A new network starts in the busiest block.
         is_open = F.col("site") == demand.selectExpr("max_by(block_id, struct(trip_ends, -block_id))").first()[0]
-    return materialize(linked.withColumns({"is_open": is_open, "linked_station_id": F.col("station.site_id")}))
+    return materialize(linked.withColumn("is_open", is_open))
 
 
 def _present_rates(demand: DataFrame, served: DataFrame, running: DataFrame, blocks: DataFrame) -> tuple[float, float]:

@@ -18,7 +18,7 @@ from dockscout.operators.zone_index import ZoneIndex
 from dockscout.plans.rankings import block_activity, city_layers
 from dockscout.sinks.merged_table import MergedTable, month_of
 from dockscout.sources.tables import read_table, read_tables
-from dockscout.storage import scratch_folder
+from dockscout.storage import materialize, scratch_folder
 
 DELIVERIES_PER_COMMIT = 12
 # Records that agree in these columns describe the same trip.
@@ -74,7 +74,7 @@ def update_block_counts(
         dated = filter_metered(delivery).where("pickup_datetime IS NOT NULL")
         months = dated.selectExpr("*", "trunc(pickup_datetime, 'month') AS trip_month", "file_month AS last_delivery")
         counts = block_activity(months, layers, per=["trip_month", "last_delivery"])
-        return counts.withColumn("trip_month", F.expr(month_of("trip_month"))).drop("trip_ends")
+        return materialize(counts.withColumn("trip_month", F.expr(month_of("trip_month"))).drop("trip_ends"))
 
     def fold(counts: DataFrame) -> DataFrame:
         return counts.groupBy("trip_month", "borough", "block_id").agg(
@@ -100,7 +100,7 @@ def update_station_registry(
         ends = stack_ends(rides_as_trips(delivery), ["station_id", "datetime", *site], keep=["ride_id"])
         sightings = ends.dropna().where(is_usable("longitude", "latitude"))
         sighting = "struct(datetime, ride_id, trip_end = 'dropoff' AS at_end) AS sighting"
-        return fold(sightings.selectExpr("station_id", "false AS listed", sighting, *site))
+        return sightings.selectExpr("station_id", "false AS listed", sighting, *site)
 
     def fold(entries: DataFrame) -> DataFrame:
         latest = F.max(F.struct("sighting", *site)).alias("latest")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockscout.storage import Folder, materialize
+from dockscout.storage import Folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 _WHOLE_TABLE = "all"
@@ -52,8 +52,9 @@ class MergedTable:
         """Replace the parts that ``changes`` touch by ``combine(their rows, changes)``.
 
         A change touches the part that it falls in, or else the parts that the SQL expressions ``touches`` name.
+        Finding them takes a pass of its own, so changes that are costly to compute should be materialized.
         """
-        changes, parts = materialize(changes), {_WHOLE_TABLE}
+        parts = {_WHOLE_TABLE}
         if self._part_by:
             touched = F.explode(F.array(*map(_part_name, touches or [self._part_by])))
             parts = {row[0] for row in changes.select(touched).distinct().collect()}
@@ -104,4 +105,8 @@ def month_of(time: str) -> str:
 
 def overwrite_by(*key: str) -> Combine:
     """The plain upsert: changed rows take the place of the stored rows with the same key."""
-    return lambda stored, changes: changes.unionByName(stored.join(changes, list(key), "left_anti"))
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.join(changes, list(key), "left_anti").select(*changes.columns).union(changes)
+
+    return combine

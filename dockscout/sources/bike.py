@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockscout.functions.text import csv_fields, is_blank, to_type, unquote
-from dockscout.operators.frames import with_computed
+from dockscout.operators.frames import compiled_apart, with_computed
 from dockscout.sources.lines import read_lines
 from dockscout.sources.tables import BIKE_FIELDS, STATION_FIELDS
 
@@ -26,20 +27,25 @@ def read_bike_trips(spark: SparkSession, paths: Sequence[str], fields: Sequence[
 
 def read_stations(spark: SparkSession, path: str) -> DataFrame:
     """Read the station list. Values that cannot be read are null."""
-    texts = _field_texts(_records(read_lines(spark, [path])), STATION_FIELDS, STATION_FIELDS)
+    texts = _records(read_lines(spark, [path])).withColumns(_texts(STATION_FIELDS, STATION_FIELDS))
     return texts.select(*(_typed(name, data_type).alias(name) for name, data_type in STATION_FIELDS.items()))
 
 
 def ride_texts(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The lines that reach as far as the end position, with the unquoted text of the given fields."""
-    return _field_texts(_records(lines).where(F.size("fields") >= _MIN_FIELDS), BIKE_FIELDS, fields)
+    texts = _whole_records(lines).withColumns(_texts(BIKE_FIELDS, fields))
+    return texts.selectExpr(*(f"{name}_text AS {name}" for name in fields))
 
 
 def typed_rides(lines: DataFrame, fields: Sequence[str] = tuple(BIKE_FIELDS)) -> DataFrame:
     """The same rides with the given fields typed. Missing and unreadable values are null."""
-    typed = {f"typed_{name}": _typed(name, BIKE_FIELDS[name]) for name in fields}
-    rides = with_computed(ride_texts(lines, fields), **typed)
-    return rides.drop(*fields).withColumnsRenamed(dict(zip(typed, fields)))
+    rides = _whole_records(lines)
+    # A few fields at a time, so that the generated code stays small enough for the JVM to compile.
+    for some in batched(fields, 4):
+        texts = rides.withColumns(_texts(BIKE_FIELDS, some))
+        typed = with_computed(texts, **{name: _typed(name, BIKE_FIELDS[name]) for name in some})
+        rides = compiled_apart(typed.select(*rides.columns, *some))
+    return rides.drop("fields")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -53,14 +59,17 @@ def _records(lines: DataFrame) -> DataFrame:
     return with_computed(lines.where("line_no > 1").where(~is_blank(text)), fields=csv_fields(text))
 
 
-def _field_texts(records: DataFrame, layout: Mapping[str, str], fields: Sequence[str]) -> DataFrame:
+def _whole_records(lines: DataFrame) -> DataFrame:
+    return _records(lines).where(F.size("fields") >= _MIN_FIELDS).drop("line_text")
+
+
+def _texts(layout: Mapping[str, str], fields: Iterable[str]) -> dict[str, Column]:
     positions = list(layout)
-    texts = {name: unquote(F.expr(f"get(fields, {positions.index(name)})")) for name in fields}
-    return records.withColumns(texts).drop("fields", "line_text")
+    return {f"{name}_text": unquote(F.expr(f"get(fields, {positions.index(name)})")) for name in fields}
 
 
 def _typed(name: str, data_type: str) -> Column:
-    text = F.col(name)
+    text = F.col(f"{name}_text")
     if data_type == "string":
         return F.when(~text.isin(*MISSING_VALUES), text)
     return to_type(text, data_type, month_first_too=True)

@@ -108,8 +108,11 @@ def _start_upserting(
     totals: DataFrame, key: Sequence[str], folder: str, part_by: str | None, every: str | None
 ) -> StreamingQuery:
     table = job_table(totals.sparkSession, folder, part_by)
-    upsert = once_per_batch(table, lambda changed, batch_id: table.merge(changed, overwrite_by(*key), batch_id))
-    return start_stream(totals, folder, upsert, "update", every)
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        table.merge(materialize(changed), overwrite_by(*key), batch_id)
+
+    return start_stream(totals, folder, once_per_batch(table, upsert), "update", every)
 
 
 def stream_candidate_sites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from dockscout.operators.geocoding import assign_block
 from dockscout.operators.trips import select_end
 from dockscout.sinks.merged_table import month_of
 from dockscout.sources.tables import read_table
-from dockscout.storage import scratch_folder
+from dockscout.storage import materialize, scratch_folder
 from dockscout.streaming.runtime import job_table, once_per_batch, replay_table, start_stream
 
 GAP = "15 minutes"
@@ -40,7 +40,8 @@ def start_pickup_bursts(trips: DataFrame, blocks: DataFrame, folder: str, every:
             F.max("pickup_datetime").alias("last_pickup"),
             F.count("*").alias("pickups"),
         )
-        table.merge(slots.drop("window"), _join_runs, batch_id, touches=[_FROM_MONTH, _TO_MONTH, f"'{_BORDER_PART}'"])
+        nearby_parts = [_FROM_MONTH, _TO_MONTH, f"'{_BORDER_PART}'"]
+        table.merge(materialize(slots.drop("window")), _join_runs, batch_id, touches=nearby_parts)
 
     return start_stream(pickups, folder, once_per_batch(table, merge_batch), every=every)
 

@@ -36,8 +36,11 @@ def start_matching(
     days_in_reach = f"array_distinct(array(date(datetime - {REACH}), date(datetime + {REACH})))"
     filed = placed.selectExpr("*", f"explode(if(is_ride, {days_in_reach}, array(date(datetime)))) AS day")
     starts = filed.selectExpr(*_START, "bigint(NULL) AS matching_rides", "bigint(NULL) AS closest_ride_id")
-    merge_batch = once_per_batch(table, lambda batch, batch_id: table.merge(batch, _recount_touched_days, batch_id))
-    return start_stream(starts, folder, merge_batch, every=every)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        table.merge(materialize(batch), _recount_touched_days, batch_id)
+
+    return start_stream(starts, folder, once_per_batch(table, merge_batch), every=every)
 
 
 def stored_matches(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,9 +104,9 @@ def test_nearest_sites_at_any_distance(spark, either_join):
     points = around_the_world(6, 40, 0.02) + around_the_world(7, 20, 15) + [(180.0, 10.0), (-180.0, -89.9)]
     site_rows = frame(spark, "site_id long, site_lon double, site_lat double", sites)
     point_rows = frame(spark, "longitude double, latitude double", points)
-    found = NearestSites.for_points(site_rows, point_rows).nearest(point_rows, "longitude", "latitude", "best")
+    found = NearestSites.for_points(site_rows, point_rows).nearest(point_rows)
     expected = [(*at, *min((float(brute_force.miles(*at, x, y)), no) for no, x, y in sites)) for at in points]
-    assert_same_rows(found.select("longitude", "latitude", "best.*"), expected, rel=1e-8)
+    assert_same_rows(found.select("longitude", "latitude", "miles", "site_id"), expected, rel=1e-8)
 
 
 def test_sites_in_reach_across_the_date_line_and_the_pole(spark, either_join):
