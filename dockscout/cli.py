@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from dockscout.catalog import all_queries
 from dockscout.jobs import Report, incremental, layers, loading, maps, rankings, training
 from dockscout.session import build_session
+from dockscout.sinks.outputs import replace_output
 
 
 def query(spark: SparkSession, name: str, data_dir: str, *, out: str | None = None) -> Report:
@@ -20,7 +21,7 @@ def query(spark: SparkSession, name: str, data_dir: str, *, out: str | None = No
     if out is None:
         rows.show()
         return {}
-    rows.write.mode("overwrite").parquet(f"{out}/{name}")
+    replace_output(rows, f"{out}/{name}")
     return {"folder": f"{out}/{name}"}
 
 

@@ -95,3 +95,11 @@ STATE_PLANE = LambertConic(
     false_easting_meters=300_000.0,
     meters_per_unit=1200 / 3937,
 )
+
+
+def plane_of(srid: int) -> LambertConic | None:
+    """The projection that leads to a coordinate system; None for plain degrees."""
+    planes = {DEGREES_SRID: None, STATE_PLANE.srid: STATE_PLANE}
+    if srid not in planes:
+        raise ValueError(f"srid must be one of {sorted(planes)}, not {srid}")
+    return planes[srid]

@@ -14,6 +14,7 @@ from dockscout.jobs.layers import read_blocks, read_boroughs, read_city_layers,
 from dockscout.plans import estimates, upserts
 from dockscout.plans.rankings import city_layers
 from dockscout.sinks.monthly import replace_months, stored_months
+from dockscout.sinks.outputs import replace_output
 from dockscout.sources.bike import read_stations
 from dockscout.sources.tables import read_table, read_tables
 from dockscout.storage import Folder
@@ -47,7 +48,7 @@ def approx_distinct_bikes(spark: SparkSession, data_dir: str, out: str) -> Repor
     sketches = estimates.monthly_bike_sketches(new_rides)
     replace_months(sketches, folder.path, months=[])
     estimated = estimates.bikes_per_year(spark.read.schema(sketches.schema).parquet(folder.path))
-    estimated.write.mode("overwrite").parquet(f"{out}/bikes")
+    replace_output(estimated, f"{out}/bikes")
     return {"months": sorted(stored_months(folder) - known)}
 
 

@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from dockscout.functions import shapes
+from dockscout.functions.geodesy import DEGREES_SRID
 from dockscout.jobs import Report
-from dockscout.operators.geocoding import block_and_borough_indexes
+from dockscout.operators.geocoding import CityLayers
 from dockscout.operators.measures import zone_areas
-from dockscout.operators.zone_index import ZoneIndex
 from dockscout.plans.layers import summarize_layer
 from dockscout.sinks.geojson import with_properties, write_geojson
 from dockscout.sources import geojson
@@ -37,8 +37,8 @@ def read_neighborhoods(spark: SparkSession, path: str) -> DataFrame:
     return read_layer(spark, path, geojson.NEIGHBORHOOD_PROPERTIES)
 
 
-def read_city_layers(spark: SparkSession, blocks: str, boroughs: str) -> list[ZoneIndex]:
-    return block_and_borough_indexes(read_blocks(spark, blocks), read_boroughs(spark, boroughs))
+def read_city_layers(spark: SparkSession, blocks: str, boroughs: str, srid: int = DEGREES_SRID) -> CityLayers:
+    return CityLayers.build(read_blocks(spark, blocks), read_boroughs(spark, boroughs), srid)
 
 
 def block_layer_summary(spark: SparkSession, blocks: str, out: str) -> Report:

@@ -11,6 +11,7 @@ from dockscout.jobs import Report
 from dockscout.plans.loading import ZONE_PROPERTIES, merge_lines
 from dockscout.plans.placement import tag_trips
 from dockscout.sinks.monthly import replace_months
+from dockscout.sinks.outputs import replace_output
 from dockscout.sources import bike, geojson, saved, taxi
 from dockscout.sources.lines import files_by_month, read_lines
 from dockscout.sources.tables import read_tables
@@ -31,29 +32,28 @@ def load_bike_trips(spark: SparkSession, ride_files: Sequence[str], out: str) ->
 def load_zone_layers(spark: SparkSession, layer_files: Sequence[str], out: str) -> Report:
     """Load GeoJSON files into the table OUT/zones, which keeps all properties of each feature."""
     collections = geojson.parse_collections(geojson.read_layer_files(spark, layer_files))
-    geojson.zone_rows(collections, ZONE_PROPERTIES).write.mode("overwrite").parquet(f"{out}/zones")
+    replace_output(geojson.zone_rows(collections, ZONE_PROPERTIES), f"{out}/zones")
     return _quarantine(collections.where("reason IS NOT NULL").select("file_name", "reason", "file_text"), out)
 
 
 def load_saved_rankings(spark: SparkSession, ranking_files: Sequence[str], out: str) -> Report:
     """Load the saved or compacted rankings of many runs into the table OUT/rankings."""
     lines = read_lines(spark, ranking_files)
-    saved.ranking_entries(lines).write.mode("overwrite").parquet(f"{out}/rankings")
+    replace_output(saved.ranking_entries(lines), f"{out}/rankings")
     return _quarantine(saved.unreadable_rankings(lines), out)
 
 
 def merge_bike_months(spark: SparkSession, ride_files: Sequence[str], out: str) -> Report:
     """Merge monthly bike CSV files into OUT/merged, whose parts, in the order of their names, are one CSV file."""
     merged = merge_lines(read_lines(spark, ride_files))
-    merged.orderBy("merged_no").select("line_text").write.mode("overwrite").text(f"{out}/merged")
+    replace_output(merged.orderBy("merged_no").select("line_text"), f"{out}/merged", "text")
     return {"files_merged": sum(map(len, files_by_month(spark, ride_files).values()))}
 
 
 def geocode_taxi_trips(spark: SparkSession, data_dir: str, out: str) -> Report:
     """Store every taxi trip with the block, borough and neighborhood of both ends in OUT/geocoded, by month."""
     tagged = tag_trips(*read_tables(spark, data_dir, "taxi_trips", "blocks", "boroughs", "neighborhoods"))
-    writer = tagged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("file_month").parquet(f"{out}/geocoded")
+    replace_output(tagged, f"{out}/geocoded", by_month=True)
     return {"folder": f"{out}/geocoded"}
 
 
@@ -65,5 +65,5 @@ def _store_months(accepted: DataFrame, rejected: DataFrame, out: str, months: li
 
 
 def _quarantine(rejected: DataFrame, out: str) -> Report:
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    replace_output(rejected, f"{out}/quarantine")
     return {"quarantined": rejected.sparkSession.read.parquet(f"{out}/quarantine").count()}

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from dockscout.functions.geodesy import DEGREES_SRID
 from dockscout.jobs import Report
 from dockscout.jobs.layers import read_blocks, read_boroughs
 from dockscout.plans import candidates, demand
 from dockscout.sinks.geojson import with_properties, write_feature_lines, write_geojson
+from dockscout.sinks.outputs import replace_output
 from dockscout.sources.bike import read_stations
 from dockscout.sources.saved import read_block_ids, read_rankings
 from dockscout.sources.tables import read_table
@@ -27,6 +29,7 @@ def candidate_sites(
     outlines: str,
     boroughs: str,
     mode: str = "bag",
+    srid: int = DEGREES_SRID,
 ) -> Report:
     """From monthly taxi CSV files and the station list to the busy blocks that need a station, in OUT/candidates."""
     features = candidates.find_candidate_sites(
@@ -36,6 +39,7 @@ def candidate_sites(
         read_blocks(spark, outlines),
         read_boroughs(spark, boroughs),
         mode,
+        srid,
     )
     return {"candidates": features.count(), "files": write_geojson(features, f"{out}/candidates")}
 
@@ -52,9 +56,9 @@ def candidate_map_from_saved(
 def station_blocks(spark: SparkSession, stations: str, out: str, *, outlines: str) -> Report:
     """Place the stations of a CSV file: with their outlines in OUT/stations, and as block ids in OUT/served."""
     placed = materialize(candidates.station_outlines(read_stations(spark, stations), read_blocks(spark, outlines)))
-    placed.write.mode("overwrite").parquet(f"{out}/stations")
+    replace_output(placed, f"{out}/stations")
     served = placed.where("outline IS NOT NULL").selectExpr("string(block_id)")
-    served.write.mode("overwrite").text(f"{out}/served")
+    replace_output(served, f"{out}/served", "text")
     return {"stations": placed.count(), "placed": served.count()}
 
 

@@ -7,14 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from dockscout.functions.geodesy import DEGREES_SRID
 from dockscout.jobs import Report
 from dockscout.jobs.layers import read_blocks, read_boroughs, read_city_layers, read_neighborhoods
-from dockscout.operators.geocoding import block_and_borough_indexes
+from dockscout.operators.geocoding import CityLayers
 from dockscout.operators.trips import ENDS
 from dockscout.plans import flows, rankings, stations
 from dockscout.plans.candidates import attach_geometry
 from dockscout.sinks.geojson import write_geojson
 from dockscout.sinks.monthly import replace_months, stored_months
+from dockscout.sinks.outputs import replace_output
 from dockscout.sinks.rankings import compact_rankings, compacted, escaped, flat_lines, grouped_lines, write_rankings
 from dockscout.sources import bike, taxi
 from dockscout.sources.lines import files_by_month, read_lines
@@ -22,11 +24,18 @@ from dockscout.storage import Folder, materialize
 
 
 def busiest_blocks(
-    spark: SparkSession, trip_files: Sequence[str], out: str, *, blocks: str, boroughs: str, top: int = 10
+    spark: SparkSession,
+    trip_files: Sequence[str],
+    out: str,
+    *,
+    blocks: str,
+    boroughs: str,
+    top: int = 10,
+    srid: int = DEGREES_SRID,
 ) -> Report:
     """Rank each borough's blocks by short taxi trips: one line per borough in OUT/ranking, flattened in OUT/compact."""
     trips = taxi.read_taxi_trips(spark, trip_files)
-    ranking = rankings.rank_busiest_blocks(trips, read_city_layers(spark, blocks, boroughs), k=top)
+    ranking = rankings.rank_busiest_blocks(trips, read_city_layers(spark, blocks, boroughs, srid), k=top)
     lines = materialize(grouped_lines(ranking, "borough", "block_rank", "block_id", "trip_ends"))
     write_rankings(lines, f"{out}/ranking", ["borough"])
     compact_rankings(spark, f"{out}/ranking", f"{out}/compact")
@@ -42,6 +51,7 @@ def monthly_ranking_files(
     blocks: str,
     boroughs: str,
     resume: bool = False,
+    srid: int = DEGREES_SRID,
 ) -> Report:
     """Rank every monthly delivery into its own text folder in OUT, and flatten each into one file in COMPACT_OUT.
 
@@ -53,7 +63,7 @@ def monthly_ranking_files(
     pending = {month: files for month, files in files_by_month(spark, trip_files).items() if month not in finished}
     if pending:
         trips = taxi.read_taxi_trips(spark, [file for files in pending.values() for file in files])
-        lines = rankings.monthly_lines(trips, read_city_layers(spark, blocks, boroughs))
+        lines = rankings.monthly_lines(trips, read_city_layers(spark, blocks, boroughs, srid))
         replace_months(lines.select("file_month", "saved_line"), out, pending, "text")
 
         saved = spark.read.schema("value string, file_month string").text(out).where(F.col("file_month").isin(*pending))
@@ -63,21 +73,30 @@ def monthly_ranking_files(
 
 
 def busiest_blocks_by_end(
-    spark: SparkSession, trip_files: Sequence[str], out: str, *, blocks: str, boroughs: str, top: int = 10
+    spark: SparkSession,
+    trip_files: Sequence[str],
+    out: str,
+    *,
+    blocks: str,
+    boroughs: str,
+    top: int = 10,
+    srid: int = DEGREES_SRID,
 ) -> Report:
     """Rank each borough's blocks for pickups in OUT/pickup_ranking and for dropoffs in OUT/dropoff_ranking."""
     trips = taxi.read_taxi_trips(spark, trip_files)
-    ranking = rankings.rank_by_end(trips, read_city_layers(spark, blocks, boroughs), top)
+    ranking = rankings.rank_by_end(trips, read_city_layers(spark, blocks, boroughs, srid), top)
     lines = materialize(grouped_lines(ranking, "borough", "block_rank", "block_id", "trips", per=["trip_end"]))
     for end in ENDS:
         write_rankings(lines.where(F.col("trip_end") == end), f"{out}/{end}_ranking", ["borough"])
     return {"rankings": lines.count()}
 
 
-def end_hotspot_maps(spark: SparkSession, trip_files: Sequence[str], out: str, *, blocks: str, boroughs: str) -> Report:
+def end_hotspot_maps(
+    spark: SparkSession, trip_files: Sequence[str], out: str, *, blocks: str, boroughs: str, srid: int = DEGREES_SRID
+) -> Report:
     """Draw the five main boroughs' top blocks in OUT/pickup_map and OUT/dropoff_map; list OUT/pickup_hotspots."""
     block_layer = read_blocks(spark, blocks)
-    layers = block_and_borough_indexes(block_layer, read_boroughs(spark, boroughs))
+    layers = CityLayers.build(block_layer, read_boroughs(spark, boroughs), srid)
     hotspots = materialize(rankings.end_hotspots(taxi.read_taxi_trips(spark, trip_files), layers))
     by_end = {end: hotspots.where(F.col("trip_end") == end) for end in ENDS}
     lines = flat_lines(by_end["pickup"], "borough", "block_id", "trips")
@@ -89,22 +108,30 @@ def end_hotspot_maps(spark: SparkSession, trip_files: Sequence[str], out: str, *
 
 
 def top_origins(
-    spark: SparkSession, trip_files: Sequence[str], out: str, *, neighborhoods: str, top: int = 5
+    spark: SparkSession,
+    trip_files: Sequence[str],
+    out: str,
+    *,
+    neighborhoods: str,
+    top: int = 5,
+    srid: int = DEGREES_SRID,
 ) -> Report:
     """List each destination's main origins of taxi trips under two miles, one line each in OUT/origins."""
     trips = taxi.read_taxi_trips(spark, trip_files, taxi.POSITION_FIELDS)
-    ranking = flows.rank_origins(trips, read_neighborhoods(spark, neighborhoods), top)
+    ranking = flows.rank_origins(trips, read_neighborhoods(spark, neighborhoods), top, srid)
     ranking = ranking.withColumns({name: escaped(name) for name in ("destination", "origin")})
     lines = materialize(grouped_lines(ranking, "destination", "origin_rank", "origin", "trips"))
     write_rankings(lines, f"{out}/origins", ["destination"])
     return {"destinations": lines.count()}
 
 
-def bike_neighborhood_flows(spark: SparkSession, ride_files: Sequence[str], out: str, *, neighborhoods: str) -> Report:
+def bike_neighborhood_flows(
+    spark: SparkSession, ride_files: Sequence[str], out: str, *, neighborhoods: str, srid: int = DEGREES_SRID
+) -> Report:
     """Count bike rides between neighborhoods into the Parquet table OUT/flows."""
     rides = bike.read_bike_trips(spark, ride_files, bike.POSITION_FIELDS)
-    counts = materialize(flows.bike_flows(rides, read_neighborhoods(spark, neighborhoods)))
-    counts.write.mode("overwrite").parquet(f"{out}/flows")
+    counts = materialize(flows.bike_flows(rides, read_neighborhoods(spark, neighborhoods), srid))
+    replace_output(counts, f"{out}/flows")
     return {"flows": counts.count()}
 
 
@@ -112,5 +139,5 @@ def station_usage(spark: SparkSession, ride_files: Sequence[str], out: str, *, b
     """Count departures and arrivals per station key into the Parquet table OUT/usage, and report the totals."""
     key = stations.POINT_KEY if by_point else stations.LATITUDE_KEY
     usage = materialize(stations.usage_by_key(read_lines(spark, ride_files), key))
-    usage.write.mode("overwrite").parquet(f"{out}/usage")
+    replace_output(usage, f"{out}/usage")
     return stations.usage_totals(usage).first().asDict()

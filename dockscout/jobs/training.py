@@ -10,6 +10,7 @@ from dockscout.models.cycling_time import predict_cycling_times
 from dockscout.models.fitting import Scored
 from dockscout.models.forecast import forecast_pickups
 from dockscout.models.rider_type import predict_rider_types
+from dockscout.sinks.outputs import replace_output
 from dockscout.sources.tables import read_table, read_tables
 
 
@@ -34,5 +35,5 @@ def demand_forecast(spark: SparkSession, data_dir: str, out: str) -> Report:
 
 
 def _publish(scored: Scored, out: str) -> Report:
-    scored.rows.write.mode("overwrite").parquet(f"{out}/scores")
+    replace_output(scored.rows, f"{out}/scores")
     return dict(scored.report)

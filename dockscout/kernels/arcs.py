@@ -46,7 +46,8 @@ def thin_arcs(arcs: pa.Array, obstacles: pa.Array, forced_splits: pa.Array, tole
         foreign = (own_index < first[segment]) | (own_index > last[segment])
         foreign &= (obstacle != origin[segment]) & (obstacle != target[segment])
         trio = np.array([points[segment], points[segment + 1], obstacle]) - origin[segment]
-        swept = _in_strip(dot(heading[segment], trio), cross(heading[segment], trio), tolerance * _MARGIN * scale[segment])
+        margin = tolerance * _MARGIN * scale[segment]
+        swept = _in_strip(dot(heading[segment], trio), cross(heading[segment], trio), margin)
         refused[first[segment[foreign & swept]]] = True
 
         loose = np.flatnonzero(refused[first] & ~keep)

@@ -85,10 +85,12 @@ def covered_boundary(edges: Edges, candidate: np.ndarray) -> Edges:
     every = every.flipped(every.start.imag > every.end.imag)
     pieces = every.take(slice(len(pieces.group)))
 
+    # A ray runs east from the middle of each piece, and adds up the weights of the edges that it crosses.
     middle = (pieces.start + pieces.end) / 2
     by_height = np.lexsort((middle.imag, pieces.group))
     heights = (pieces.group + 1j * middle.imag)[by_height]
-    edge, rank = expand_ranges(*(np.searchsorted(heights, every.group + 1j * at.imag) for at in (every.start, every.end)))
+    lowest, above = (np.searchsorted(heights, every.group + 1j * end.imag) for end in (every.start, every.end))
+    edge, rank = expand_ranges(lowest, above)
     piece = by_height[rank]
     to_the_east = (edge != piece) & (cross((every.end - every.start)[edge], middle[piece] - every.start[edge]) > 0)
     winding = np.bincount(piece[to_the_east], every.weight[edge[to_the_east]], len(middle))

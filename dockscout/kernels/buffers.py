@@ -42,7 +42,8 @@ def buffer_per_row(shapes: pa.Array, distance: float, quarter_segments: int) ->
     for reach in np.unique(np.geomspace(1, size.max(initial=2) / 2, 16).astype(int)):
         for steps in (reach, -reach):
             probe = edges.start[along_ring(corner[exposed], steps)]
-            exposed = exposed[np.maximum(np.abs(start[exposed] - probe), np.abs(end[exposed] - probe)) > safe * distance]
+            farther_end = np.maximum(np.abs(start[exposed] - probe), np.abs(end[exposed] - probe))
+            exposed = exposed[farther_end > safe * distance]
     candidate = np.zeros(len(start), dtype=bool)
     candidate[exposed] = True
     return stitch(covered_boundary(Edges(edges.group[corner], start, end, np.ones_like(k)), candidate), len(shapes))

@@ -22,8 +22,7 @@ _PATTERN_MEMORY = 0.98
 def forecast_pickups(trips: DataFrame, neighborhoods: DataFrame) -> Scored:
     """Forecast the first 28 days of the latest delivery, learning only from pickups dated before them.
 
-    The forecast is the city's smoothed weekly volume times the smoothed share of a neighborhood and weekday in it.
-    The baseline in the report repeats the last week.
+    The forecast repeats a typical week. The baseline in the report repeats the last one.
     """
     daily, first_day = in_parallel(
         trips.sparkSession,
@@ -31,20 +30,9 @@ def forecast_pickups(trips: DataFrame, neighborhoods: DataFrame) -> Scored:
         lambda: trips.selectExpr("max(date(file_month))").first()[0],
     )
     start = F.lit(first_day).cast("date")
-    history = (
-        daily.withColumn("day_no", F.datediff("trip_date", start))
-        .where("day_no < 0")
-        .selectExpr("neighborhood", "actual", "pmod(day_no, 7) AS weekday", "(-day_no - 1) DIV 7 AS age")
-    )
-    pattern = f"sum(actual * pow({_PATTERN_MEMORY}d, age))"
-    weeks = f"(1 - pow({_VOLUME_MEMORY}d, max(age) + 1)) / (1 - {_VOLUME_MEMORY}d)"
-    volume = f"sum(actual * pow({_VOLUME_MEMORY}d, age)) / ({weeks})"
-    scale = history.selectExpr(f"coalesce(try_divide({volume}, {pattern}), 0)").first()[0]
-    weekly = history.groupBy("neighborhood", "weekday").agg(
-        F.expr(f"{pattern} * {scale}d AS forecast"), F.expr("sum(actual) FILTER (WHERE age = 0) AS last_week")
-    )
+    weekly = _typical_week(daily.withColumn("day_no", F.datediff("trip_date", start)).where("day_no < 0"))
     compared = materialize(
-        history.select("neighborhood")
+        weekly.select("neighborhood")
         .distinct()
         .selectExpr("*", f"explode(sequence(0, {HORIZON_DAYS - 1})) AS day_no")
         .withColumns({"trip_date": F.date_add(start, "day_no"), "weekday": F.col("day_no") % 7})
@@ -58,6 +46,30 @@ def forecast_pickups(trips: DataFrame, neighborhoods: DataFrame) -> Scored:
     return Scored(compared.select("neighborhood", "trip_date", "actual", "forecast"), report.asDict())
 
 
+def _typical_week(history: DataFrame) -> DataFrame:
+    """The ``forecast`` and the count of ``last_week``, per neighborhood and weekday.
+
+    A smoothed week is the city's recent volume, spread by the long-run pattern. Counts scatter around it with a
+    variance equal to their mean; the share of last week's scatter beyond that is taken for real change, and kept.
+    """
+    weekly = materialize(
+        history.selectExpr("neighborhood", "actual", "pmod(day_no, 7) AS weekday", "(-day_no - 1) DIV 7 AS age")
+        .groupBy("neighborhood", "weekday")
+        .agg(
+            F.expr(f"sum(actual * pow({_VOLUME_MEMORY}d, age)) AS recent"),
+            F.expr(f"sum(actual * pow({_PATTERN_MEMORY}d, age)) AS pattern"),
+            F.expr("sum(if(age = 0, actual, 0)) AS last_week"),
+            F.expr("max(age) + 1 AS weeks"),
+        )
+    )
+    volume = f"sum(recent) * (1 - {_VOLUME_MEMORY}d) / (1 - pow({_VOLUME_MEMORY}d, max(weeks)))"
+    scale = weekly.selectExpr(f"coalesce(try_divide({volume}, sum(pattern)), 0)").first()[0]
+    smoothed = weekly.withColumn("smooth", F.col("pattern") * scale)
+    noise = "try_divide(sum(smooth), sum(pow(last_week - smooth, 2)))"
+    real_change = smoothed.selectExpr(f"greatest(0d, 1 - {noise})").first()[0]
+    return smoothed.selectExpr("*", f"{1 - real_change}d * smooth + {real_change}d * last_week AS forecast")
+
+
 def _daily_pickups(trips: DataFrame, neighborhoods: DataFrame) -> DataFrame:
     pickups = select_end(trips, "pickup", keep=["date(pickup_datetime) AS trip_date"]).where("trip_date IS NOT NULL")
     placed = located_points(pickups, [neighborhood_index(neighborhoods)])

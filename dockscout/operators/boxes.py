@@ -20,6 +20,13 @@ def zone_bounds(zones: DataFrame, shape: str = "coordinates") -> DataFrame:
     return zones.withColumns(shapes.bounds(shape))
 
 
+def with_box_around(rows: DataFrame, start: tuple[str, str], end: tuple[str, str], margin: float) -> DataFrame:
+    """Add the box that reaches ``margin`` beyond the segment between two points."""
+    lows = (f"least({a}, {b}) - {margin}d AS min_{axis}" for axis, a, b in zip("xy", start, end))
+    highs = (f"greatest({a}, {b}) + {margin}d AS max_{axis}" for axis, a, b in zip("xy", start, end))
+    return rows.selectExpr("*", *lows, *highs)
+
+
 def grid_for(boxes: DataFrame, boxes_per_side: float) -> Grid:
     """A grid scaled to the root mean square size of the boxes, so that together they cover O(n) cells."""
     typical = boxes.selectExpr("sqrt(avg(pow(greatest(max_x - min_x, max_y - min_y), 2)))").first()[0]

@@ -19,6 +19,7 @@ from dockscout.settings import tasks_for
 from dockscout.storage import materialize
 
 _MIN_GAIN = 1e-9
+_DIVISION_SCHEMA = "node bigint, community bigint"
 
 
 def find_communities(links: DataFrame, at_least_as_good_as: DataFrame | None = None) -> DataFrame:
@@ -48,9 +49,8 @@ def _climb(links: DataFrame, division: DataFrame, total_degree: float, shards: i
     dealt = division.selectExpr("node AS source", "community", "xxhash64(community) AS party")
     for seed in count():
         sharded = links.join(dealt, "source").select("*", shard_of("party", shards, seed)).groupBy("shard")
-        division = materialize(
-            sharded.applyInPandas(lambda shard: improve_communities(shard, total_degree), "node bigint, community bigint")
-        )
+        improved = sharded.applyInPandas(lambda shard: improve_communities(shard, total_degree), _DIVISION_SCHEMA)
+        division = materialize(improved)
         if shards == 1:
             break
         parties = materialize(_best_parties(links, division, total_degree))
@@ -82,7 +82,8 @@ def _best_parties(links: DataFrame, division: DataFrame, total_degree: float) ->
     labeled = _labeled(links, division, total_degree)
     ties = materialize(labeled.groupBy("source", "home", "away").agg(F.sum("share").alias("share")))
     volumes = ties.groupBy("home").agg(F.sum("share").alias("home_volume"))
-    nodes = ties.groupBy("source").agg(F.expr("sum(share) AS degree"), F.expr("sum(if(home = away, share, 0)) AS at_home"))
+    at_home = F.expr("sum(if(home = away, share, 0)) AS at_home")
+    nodes = ties.groupBy("source").agg(F.sum("share").alias("degree"), at_home)
     options = ties.join(nodes, "source").join(volumes, "home").join(volumes.toDF("away", "away_volume"), "away")
 
     # The row of a node's ties to its own community stands for the option of leaving to be alone.

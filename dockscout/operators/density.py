@@ -138,7 +138,8 @@ def _boxes(spots: DataFrame, side: str, singly: bool) -> DataFrame:
     keys = [*_PLACE, F.col("team").alias(f"{side}_team"), F.col("parent").alias(f"{side}_parent")]
     if singly:
         return spots.select(*keys, *(F.expr(f"{value} AS {side}_{name}") for name, (_, value) in figures.items()))
-    return spots.groupBy(*keys).agg(*(F.expr(f"{how}({value}) AS {side}_{name}") for name, (how, value) in figures.items()))
+    totals = (F.expr(f"{how}({value}) AS {side}_{name}") for name, (how, value) in figures.items())
+    return spots.groupBy(*keys).agg(*totals)
 
 
 def _in_cells(spots: DataFrame, cells: DataFrame, side: str) -> DataFrame:

@@ -52,7 +52,8 @@ def union_edges(zones: DataFrame, by: str, weight: str = "1", zones_per_tile: in
     Ground counts as covered where the integer ``weight`` of the zones over it sums to more than zero, so heavy
     negative weights cut zones out.
     """
-    boxes = materialize(zone_bounds(zones.selectExpr(by, "coordinates AS shape", f"bigint({weight}) AS weight"), "shape"))
+    weighted = zones.selectExpr(by, "coordinates AS shape", f"bigint({weight}) AS weight")
+    boxes = materialize(zone_bounds(weighted, "shape"))
     frame = ("west", "south", "east", "north")
     tiles = (
         spread(_assign_tiles(boxes, by, zones_per_tile), by, *frame)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from dockscout.settings import broadcast_limit
+from dockscout.settings import broadcast_limit, fixed_partitions
 from dockscout.storage import materialize
 
 _MORE_THAN_ANY_PARTITION_COUNT = 10**8
@@ -33,9 +33,7 @@ def compiled_apart(rows: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows over all cores, by ``keys`` if given, ahead of work that costs far more than the rows weigh."""
-    spark = rows.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(fixed_partitions(rows.sparkSession), *keys)
 
 
 def side_table(rows: DataFrame) -> DataFrame:

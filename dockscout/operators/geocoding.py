@@ -1,34 +1,50 @@
-"""Placing points, trips and stations in the city's three layers: blocks, boroughs and neighborhoods."""
+"""Placing points, trips and stations in the city's three layers: blocks, boroughs and neighborhoods.
+
+Points and layers come in degrees. With ``srid`` 2263 both are projected to state-plane feet before they are compared,
+which bends edges by about a centimeter and so matters only for points right on a border.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from dockscout.functions.geodesy import DEGREES_SRID, plane_of
 from dockscout.operators.trips import ENDS, filter_located
 from dockscout.operators.zone_index import Containment, ZoneIndex
 from dockscout.session import in_parallel
 
 
-def block_index(blocks: DataFrame) -> ZoneIndex:
+def block_index(blocks: DataFrame, srid: int = DEGREES_SRID) -> ZoneIndex:
     """Gives points the ``block_id`` of the first block whose outer ring holds them."""
-    return ZoneIndex.build(blocks.withColumnRenamed("objectid", "block_id"), ["block_id"], Containment.OUTER_RING)
+    named = blocks.withColumnRenamed("objectid", "block_id")
+    return ZoneIndex.build(named, ["block_id"], Containment.OUTER_RING, plane=plane_of(srid))
 
 
-def borough_index(zones: DataFrame, name: str = "boroname") -> ZoneIndex:
+def borough_index(zones: DataFrame, name: str = "boroname", srid: int = DEGREES_SRID) -> ZoneIndex:
     """Gives points the ``borough`` that the first zone strictly containing them states in its column ``name``."""
     named = zones.selectExpr("zone_pos", "coordinates", f"{name} AS borough")
-    return ZoneIndex.build(named, ["borough"], Containment.INTERIOR)
+    return ZoneIndex.build(named, ["borough"], Containment.INTERIOR, plane=plane_of(srid))
 
 
-def neighborhood_index(neighborhoods: DataFrame) -> ZoneIndex:
+def neighborhood_index(neighborhoods: DataFrame, srid: int = DEGREES_SRID) -> ZoneIndex:
     """Gives points the ``neighborhood`` of the first zone that strictly contains them."""
-    return ZoneIndex.build(neighborhoods, ["neighborhood"], Containment.INTERIOR)
+    return ZoneIndex.build(neighborhoods, ["neighborhood"], Containment.INTERIOR, plane=plane_of(srid))
+
+
+class CityLayers(NamedTuple):
+    """The two layers that the rankings place trips in."""
 
+    blocks: ZoneIndex
+    boroughs: ZoneIndex
 
-def block_and_borough_indexes(blocks: DataFrame, boroughs: DataFrame) -> list[ZoneIndex]:
-    return in_parallel(blocks.sparkSession, lambda: block_index(blocks), lambda: borough_index(boroughs))
+    @classmethod
+    def build(cls, blocks: DataFrame, boroughs: DataFrame, srid: int = DEGREES_SRID) -> CityLayers:
+        steps = partial(block_index, blocks, srid), partial(borough_index, boroughs, srid=srid)
+        return cls(*in_parallel(blocks.sparkSession, *steps))
 
 
 def geocode_points(points: DataFrame, layers: Sequence[ZoneIndex], prefix: str = "") -> DataFrame:

@@ -17,6 +17,8 @@ from dockscout.operators.frames import side_table
 from dockscout.settings import tasks_for
 from dockscout.storage import materialize
 
+_VISITS_SCHEMA = "node bigint, visits double"
+
 
 def shard_of(node: str, shards: int, seed: int = 0) -> Column:
     return F.expr(f"pmod(xxhash64({seed}, bigint({node})), {shards}) AS shard")
@@ -98,7 +100,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     inflows, total = shares.withColumn("visits", F.lit(1.0)), 0.0
     while True:
         entered = inflows.select("*", shard_of("target", shards)).groupBy("shard")
-        settled = entered.applyInPandas(lambda shard: settle_visits(shard, damping, tolerance / 10), never_entered.schema)
+        settled = entered.applyInPandas(lambda shard: settle_visits(shard, damping, tolerance / 10), _VISITS_SCHEMA)
         visits = materialize(settled.unionByName(never_entered))
         before, total = total, visits.agg(F.sum("visits")).first()[0] or 1.0
         if shards == 1 or total - before <= tolerance * total:

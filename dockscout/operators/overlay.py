@@ -23,7 +23,9 @@ def overlap_areas(zones: DataFrame, zone_id: str, others: DataFrame, other_id: s
     """The ``overlap_area`` of each zone with each of the (larger) ``others`` whose bounding box meets its own."""
     zone_boxes, other_boxes = zone_bounds(zones).select(zone_id, *BOX), zone_bounds(others).select(other_id, *BOX)
     grid = grid_for(other_boxes, boxes_per_side=1)
-    pairs = overlapping_boxes(zone_boxes, other_boxes, grid).selectExpr(f"a.{zone_id}", f"b.{other_id}", "a.min_y AS base")
+    pairs = overlapping_boxes(zone_boxes, other_boxes, grid).selectExpr(
+        f"a.{zone_id}", f"b.{other_id}", "a.min_y AS base"
+    )
     paired = pairs.join(zones.select(zone_id, "coordinates"), zone_id)
     return shared_area(
         boundary_edges(paired, [zone_id, other_id, "base"]),

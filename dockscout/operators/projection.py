@@ -1,4 +1,4 @@
-"""Moving points, trips and zone layers from degrees to a projected plane."""
+"""Moving points and zone layers from degrees to a projected plane."""
 
 from __future__ import annotations
 
@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockscout.functions.geodesy import DEGREES_SRID, STATE_PLANE, LambertConic, is_usable
-from dockscout.operators.frames import with_computed
-from dockscout.operators.trips import COORDINATES, ENDS, require_usable
 
 
 def as_points(rows: DataFrame, x: str, y: str, srid: int = DEGREES_SRID) -> DataFrame:
@@ -21,14 +19,6 @@ def project_points(points: DataFrame, plane: LambertConic = STATE_PLANE) -> Data
     return points.withColumns({"x": x, "y": y, "srid": F.lit(plane.srid)})
 
 
-def project_trips(trips: DataFrame, plane: LambertConic = STATE_PLANE) -> DataFrame:
-    """The trips with usable ends, their coordinates replaced by eastings and northings, for a projected layer."""
-    values = [value for end in ENDS for value in plane.point(f"{end}_longitude", f"{end}_latitude")]
-    projected = {f"projected_{name}": value for name, value in zip(COORDINATES, values)}
-    trips = with_computed(require_usable(trips), **projected)
-    return trips.drop(*COORDINATES).withColumnsRenamed(dict(zip(projected, COORDINATES)))
-
-
 def project_layer(zones: DataFrame, plane: LambertConic = STATE_PLANE) -> DataFrame:
     """Project every vertex of a layer's ``coordinates``."""
     return zones.withColumn("coordinates", plane.shape("coordinates"))

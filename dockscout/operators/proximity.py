@@ -116,7 +116,8 @@ class NearestSites:
         )
         beats = f"signum({distance} - {prefix}miles) < if(site.place < _place, 1, 0)"
         beaten = same_cell & F.expr(f"CASE WHEN site.place != _place THEN {beats} END")
-        return compiled_apart(measured).alias("point").join(self.cells.alias("site"), beaten, "left_anti").drop("_place")
+        winners = compiled_apart(measured).alias("point").join(self.cells.alias("site"), beaten, "left_anti")
+        return winners.drop("_place")
 
 
 def _cell_radius(grid: Grid) -> float:
@@ -135,7 +136,8 @@ def _cells_in_reach(sites: DataFrame, miles: float, grid: Grid) -> DataFrame:
     spans = (
         sites.selectExpr("*", f"if(abs(site_lat) + {height} < 90, degrees(asin({sine})) * 1.001d, 360d) AS width")
         .selectExpr("*", "explode(if(width < 360, array(-360d, 0d, 360d), array(0d))) AS turn")
-        .selectExpr("*", "greatest(site_lon + turn - width, -180d) AS west", "least(site_lon + turn + width, 180d) AS east")
+        .selectExpr("*", "greatest(site_lon + turn - width, -180d) AS west")
+        .selectExpr("*", "least(site_lon + turn + width, 180d) AS east")
         .where("west <= east")
     )
     return (

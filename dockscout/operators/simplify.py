@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dockscout.functions import shapes
 from dockscout.functions.grid import Grid
 from dockscout.kernels.arcs import thin_arcs
+from dockscout.operators.boxes import with_box_around
 from dockscout.operators.edges import UNDIRECTED_ENDS, ring_edges, rings, typical_length
 from dockscout.operators.frames import spread
 from dockscout.storage import materialize
@@ -21,7 +22,8 @@ def simplify_layer(zones: DataFrame, zone_id: str, tolerance: float) -> DataFram
     """Each zone's ``outline``: its own rings and vertices, less those within ``tolerance`` of a shortcut."""
     ring_key = [zone_id, "polygon_no", "ring_no"]
     unrepeated = F.expr("filter(ring, (vertex, i) -> i = 0 OR vertex != ring[i - 1])")
-    ring_rows = materialize(rings(spread(zones.select(zone_id, "coordinates")), [zone_id]).withColumn("ring", unrepeated))
+    stored_rings = rings(spread(zones.select(zone_id, "coordinates")), [zone_id])
+    ring_rows = materialize(stored_rings.withColumn("ring", unrepeated))
     edges = ring_edges(ring_rows)
     facts = (
         ring_rows.unionByName(_junctions(edges, ring_key), allowMissingColumns=True)
@@ -36,7 +38,8 @@ def simplify_layer(zones: DataFrame, zone_id: str, tolerance: float) -> DataFram
     )
     thin = F.arrow_udf(lambda arc, near, splits: thin_arcs(arc, near, splits, tolerance), shapes.RING_TYPE)
     thinned = _arcs(facts, ring_key).withColumn("kept", thin("arc", "obstacles", "forced_splits"))
-    parts = spread(thinned.selectExpr(*ring_key, "arc_no", "if(arc_no = 1, kept, slice(kept, 2, size(kept))) AS part"), zone_id)
+    after_the_joint = "if(arc_no = 1, kept, slice(kept, 2, size(kept))) AS part"
+    parts = spread(thinned.selectExpr(*ring_key, "arc_no", after_the_joint), zone_id)
     parts = _gather(parts, ring_key, "arc_no").withColumn("part", F.flatten("part"))
     polygons = _gather(parts, [zone_id, "polygon_no"], "ring_no")
     return _gather(polygons, [zone_id], "polygon_no").withColumnRenamed("part", "outline")
@@ -58,7 +61,7 @@ def _junctions(edges: DataFrame, ring_key: list[str]) -> DataFrame:
     )
     here = "OVER (PARTITION BY bx, by)"
     is_junction = f"max(starts_ring) {here} OR min(neighbors) {here} != max(neighbors) {here} AS is_junction"
-    return corners.selectExpr(*ring_key, "vertex_no AS junction_no", is_junction).where("is_junction").drop("is_junction")
+    return corners.selectExpr("*", is_junction).where("is_junction").selectExpr(*ring_key, "vertex_no AS junction_no")
 
 
 def _obstacles(edges: DataFrame, ring_key: list[str], tolerance: float) -> DataFrame:
@@ -66,11 +69,8 @@ def _obstacles(edges: DataFrame, ring_key: list[str], tolerance: float) -> DataF
     grid = Grid.near(4 * max(typical_length(edges), tolerance))
     reach = f"{1.01 * tolerance}d"
     # An edge is measured from its lesser end, so that both of its owners find the same obstacles.
-    boxes = edges.selectExpr(*ring_key, "vertex_no", f"inline(array(struct({', '.join(UNDIRECTED_ENDS)})))").selectExpr(
-        "*",
-        *(f"least({axis}1, {axis}2) - {reach} AS min_{axis}" for axis in "xy"),
-        *(f"greatest({axis}1, {axis}2) + {reach} AS max_{axis}" for axis in "xy"),
-    )
+    ends = edges.selectExpr(*ring_key, "vertex_no", f"inline(array(struct({', '.join(UNDIRECTED_ENDS)})))")
+    boxes = with_box_around(ends, ("x1", "y1"), ("x2", "y2"), 1.01 * tolerance)
     vertices = spread(edges.select(grid.cell_of("bx", "by").alias("cell"), "bx", "by"), "cell").distinct()
     return (
         grid.cover(boxes)
@@ -85,6 +85,9 @@ def _obstacles(edges: DataFrame, ring_key: list[str], tolerance: float) -> DataF
 
 def _arcs(facts: DataFrame, ring_key: list[str]) -> DataFrame:
     """Cut rings at their junctions. Loops, and different arcs between the same two ends, must not collapse."""
+    own_obstacles = """
+        transform(filter(obstacles, near -> near.vertex_no > first AND near.vertex_no <= last),
+                  near -> struct(near.vertex_no - first - 1 AS segment_no, near.vertex AS vertex))"""
     arcs = (
         facts.selectExpr("*", "explode(sequence(1, size(cuts) - 1)) AS arc_no")
         .selectExpr("*", "cuts[arc_no - 1] AS first", "cuts[arc_no] AS last")
@@ -92,11 +95,11 @@ def _arcs(facts: DataFrame, ring_key: list[str]) -> DataFrame:
             *ring_key,
             "arc_no",
             "slice(ring, first + 1, last - first + 1) AS arc",
-            """transform(filter(obstacles, near -> near.vertex_no > first AND near.vertex_no <= last),
-                         near -> struct(near.vertex_no - first - 1 AS segment_no, near.vertex AS vertex)) AS obstacles""",
+            f"{own_obstacles} AS obstacles",
             "xxhash64(least(ring[first], ring[last]), greatest(ring[first], ring[last])) AS ends",
             "xxhash64(least(ring[first + 1], ring[last - 1])) AS course",
         )
     )
     has_twin = "min(course) OVER (PARTITION BY ends) != max(course) OVER (PARTITION BY ends)"
-    return spread(arcs, "ends").selectExpr("*", f"if(arc[0] = element_at(arc, -1), 2, int({has_twin})) AS forced_splits")
+    forced_splits = f"if(arc[0] = element_at(arc, -1), 2, int({has_twin})) AS forced_splits"
+    return spread(arcs, "ends").selectExpr("*", forced_splits)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockscout.functions.grid import Grid
+from dockscout.operators.boxes import with_box_around
 from dockscout.operators.edges import ring_edges, typical_length
 from dockscout.operators.frames import side_table
 
@@ -16,12 +17,8 @@ def nearest_ring(points: DataFrame, ring_rows: DataFrame, zone_id: str, reach: f
     Zones whose distances differ by at most ``tie`` are equally near, and the lowest id wins.
     """
     edges = ring_edges(ring_rows).where("ax != bx OR ay != by")
-    grid, margin = Grid.near(max(2 * reach, typical_length(edges))), f"{reach + tie}d"
-    boxes = edges.selectExpr(
-        "*",
-        *(f"least(a{axis}, b{axis}) - {margin} AS min_{axis}" for axis in "xy"),
-        *(f"greatest(a{axis}, b{axis}) + {margin} AS max_{axis}" for axis in "xy"),
-    )
+    grid = Grid.near(max(2 * reach, typical_length(edges)))
+    boxes = with_box_around(edges, ("ax", "ay"), ("bx", "by"), reach + tie)
     nearby = side_table(grid.cover(boxes).selectExpr("cell", zone_id, "ax", "ay", "bx - ax AS dx", "by - ay AS dy"))
     return (
         points.select("x", "y")
@@ -29,7 +26,7 @@ def nearest_ring(points: DataFrame, ring_rows: DataFrame, zone_id: str, reach: f
         .join(nearby, grid.cell_of("x", "y") == F.col("cell"))
         .selectExpr("*", "greatest(0d, least(1d, ((x - ax) * dx + (y - ay) * dy) / (dx * dx + dy * dy))) AS along")
         .selectExpr("x", "y", zone_id, "hypot(x - ax - along * dx, y - ay - along * dy) AS distance")
-        .where(f"distance <= {margin}")
+        .where(f"distance <= {reach + tie}d")
         .selectExpr("*", "min(distance) OVER (PARTITION BY x, y) AS least")
         .where(f"least <= {reach}d AND distance <= least + {tie}d")
         .groupBy("x", "y")

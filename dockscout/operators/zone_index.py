@@ -19,15 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockscout.functions import shapes
+from dockscout.functions.geodesy import LambertConic, is_usable
 from dockscout.functions.grid import Grid, cell_key
 from dockscout.kernels.trapezoids import index_rows
 from dockscout.operators.edges import ring_edges, rings
-from dockscout.operators.frames import compiled_apart, total_bytes, with_join_strategy
+from dockscout.operators.frames import compiled_apart, total_bytes, with_computed, with_join_strategy
+from dockscout.operators.projection import project_layer
 from dockscout.storage import materialize
 
 # Adding this share of a number's magnitude gives the next larger double (Rump and others, 2009).
 _ONE_STEP = 2.0**-53 * (1 + 2.0**-52)
 _VERTICES_PER_SHARD = 10_000
+_WORKING_COLUMNS = ("_x", "_y", "_zone_pos", "_polygon_no")
 
 
 class Containment(Enum):
@@ -46,15 +49,24 @@ class ZoneIndex:
     attributes: tuple[str, ...]
     containment: Containment
     grid: Grid
+    plane: LambertConic | None
 
     @classmethod
     def build(
-        cls, zones: DataFrame, attributes: Sequence[str], containment: Containment, cell_side: float | None = None
+        cls,
+        zones: DataFrame,
+        attributes: Sequence[str],
+        containment: Containment,
+        cell_side: float | None = None,
+        plane: LambertConic | None = None,
     ) -> ZoneIndex:
         """Index ``zones`` (``zone_pos``, ``coordinates``) so that points can be given their ``attributes``.
 
-        Results do not depend on ``cell_side``. By default there is about one cell per vertex.
+        Results do not depend on ``cell_side``. By default there is about one cell per vertex. Edges are straight in
+        the zones' own coordinates, unless zones and points are first to be projected to a ``plane``.
         """
+        if plane:
+            zones = project_layer(zones, plane)
         vertices, spacing = _vertices_and_spacing(zones)
         grid = Grid.near(cell_side or spacing)
         shards = math.ceil((vertices + 1) / _VERTICES_PER_SHARD)
@@ -62,37 +74,43 @@ class ZoneIndex:
         pieces = materialize(_pieces(_rising_edges(labeled, containment), grid, shards))
         size, overlaps = pieces.agg(total_bytes(pieces), F.expr("any(shadows)")).first()
         pieces = with_join_strategy(pieces, size)
-        return cls(pieces, pieces.where("shadows") if overlaps else None, tuple(attributes), containment, grid)
+        return cls(pieces, pieces.where("shadows") if overlaps else None, tuple(attributes), containment, grid, plane)
 
     def every_zone(self, points: DataFrame, x: str, y: str, prefix: str = "") -> DataFrame:
         """One row per point and zone that holds it. A point in no zone keeps one row, with null attributes."""
-        return self._matches(points, x, y, prefix).drop("_zone_pos", "_polygon_no")
+        return self._matches(points, x, y, prefix).drop(*_WORKING_COLUMNS)
 
     def first_zone(self, points: DataFrame, x: str, y: str, prefix: str = "") -> DataFrame:
-        """Exactly one row per point, with the attributes of the holding zone that comes first in the layer."""
+        """Exactly one row per point, with the attributes of the holding zone that comes first in the layer.
+
+        Where zones overlap, an anti-join with the few pieces that shadow others drops the later matches.
+        """
         matches = self._matches(points, x, y, prefix)
         if self.shadowing_pieces is not None:
             earlier = F.expr("(piece.zone_pos, piece.polygon_no) < (_zone_pos, _polygon_no)")
-            rivals = self.shadowing_pieces.alias("piece")
-            matches = matches.alias("point").join(rivals, self._holds(x, y) & earlier, "left_anti")
-        return matches.drop("_zone_pos", "_polygon_no")
+            matches = matches.join(self.shadowing_pieces.alias("piece"), self._holds() & earlier, "left_anti")
+        return matches.drop(*_WORKING_COLUMNS)
 
     def _matches(self, points: DataFrame, x: str, y: str, prefix: str) -> DataFrame:
-        joined = compiled_apart(points).alias("point").join(self.pieces.alias("piece"), self._holds(x, y), "left")
+        if self.plane:
+            easting, northing = (F.when(is_usable(x, y), value) for value in self.plane.point(x, y))
+            points = with_computed(points, _x=easting, _y=northing)
+        else:
+            points = points.selectExpr("*", f"{x} AS _x", f"{y} AS _y")
+        joined = compiled_apart(points).alias("point").join(self.pieces.alias("piece"), self._holds(), "left")
         labels = [f"piece.label.{name} AS {prefix}{name}" for name in self.attributes]
         return joined.selectExpr("point.*", *labels, "piece.zone_pos AS _zone_pos", "piece.polygon_no AS _polygon_no")
 
-    def _holds(self, x: str, y: str) -> Column:
+    def _holds(self) -> Column:
         """Sides are tested by cross products, which are exact at vertices and along upright edges."""
-        x, y = f"point.{x}", f"point.{y}"
 
         def beside(side: str, comparison: str) -> str:
             edge = f"piece.{side}"
-            return f"({edge}_x IS NULL OR {edge}_dy * ({x} - {edge}_x) {comparison} {edge}_dx * ({y} - {edge}_y))"
+            return f"({edge}_x IS NULL OR {edge}_dy * (_x - {edge}_x) {comparison} {edge}_dx * (_y - {edge}_y))"
 
         west = beside("west", ">=" if self.containment is Containment.OUTER_RING else ">")
-        inside = f"piece.south <= {y} AND {y} < piece.north AND {west} AND {beside('east', '<')}"
-        return (self.grid.cell_of(x, y) == F.col("piece.cell")) & F.expr(inside)
+        inside = f"piece.south <= _y AND _y < piece.north AND {west} AND {beside('east', '<')}"
+        return (self.grid.cell_of("_x", "_y") == F.col("piece.cell")) & F.expr(inside)
 
 
 def _vertices_and_spacing(zones: DataFrame) -> tuple[int, float | None]:

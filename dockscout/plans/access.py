@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockscout.functions import shapes
 from dockscout.functions.geodesy import is_usable
 from dockscout.functions.grid import Grid
-from dockscout.operators.boxes import BOX, grid_for, overlapping_boxes, zone_bounds
+from dockscout.operators.boxes import BOX, grid_for, overlapping_boxes, with_box_around, zone_bounds
 from dockscout.operators.dissolve import union_edges
 from dockscout.operators.edges import boundary_edges, neighbor_links
 from dockscout.operators.geocoding import block_index, station_block_ids
@@ -75,9 +75,7 @@ def covered_shares(zones: DataFrame, stations: DataFrame, miles: float = WALKING
     feet = miles * FEET_PER_MILE
     projected = materialize(zone_bounds(project_layer(zones)).withColumn("area_sqft", shapes.area("coordinates")))
     centers = project_points(as_points(stations, "longitude", "latitude")).select("x", "y").dropna().distinct()
-    reaches = centers.selectExpr(
-        "*", *(f"{axis} - {feet}d AS min_{axis}" for axis in "xy"), *(f"{axis} + {feet}d AS max_{axis}" for axis in "xy")
-    )
+    reaches = with_box_around(centers, ("x", "y"), ("x", "y"), feet)
     grid = Grid.near(max(grid_for(projected, boxes_per_side=1).side, feet))
     discs = overlapping_boxes(projected.select("zone_pos", *BOX), reaches, grid).select(
         "a.zone_pos", shapes.disc("b.x", "b.y", feet, _DISC_SIDES).alias("coordinates")

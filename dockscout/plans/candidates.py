@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockscout.functions.geodesy import DEGREES_SRID
 from dockscout.operators.boxes import zones_at
-from dockscout.operators.geocoding import assign_block, block_and_borough_indexes
+from dockscout.operators.geocoding import CityLayers, block_index, geocode_points
 from dockscout.operators.ordering import number_rows
 from dockscout.plans.rankings import rank_busiest_blocks
 from dockscout.session import in_parallel
@@ -26,20 +27,20 @@ POOL_ORDER = ("file_year", "borough", "block_rank")
 SAVED_ORDER = ("file_name", "line_no", "block_rank")
 
 
-def locate_stations(stations: DataFrame, outlines: DataFrame) -> DataFrame:
+def locate_stations(stations: DataFrame, outlines: DataFrame, srid: int = DEGREES_SRID) -> DataFrame:
     """Every station row with its ``block_id``, null if it stands in none."""
-    return assign_block(stations, zones_at(outlines, stations, "longitude", "latitude"))
+    return geocode_points(stations, [block_index(zones_at(outlines, stations, "longitude", "latitude"), srid)])
 
 
-def served_block_ids(stations: DataFrame, outlines: DataFrame) -> DataFrame:
+def served_block_ids(stations: DataFrame, outlines: DataFrame, srid: int = DEGREES_SRID) -> DataFrame:
     """One ``block_id`` per placed station, so a block with two stations is listed twice."""
-    return locate_stations(stations, outlines).select("block_id").dropna()
+    return locate_stations(stations, outlines, srid).select("block_id").dropna()
 
 
-def station_outlines(stations: DataFrame, outlines: DataFrame) -> DataFrame:
+def station_outlines(stations: DataFrame, outlines: DataFrame, srid: int = DEGREES_SRID) -> DataFrame:
     """Every station row with its block's id and ``outline``; -1 and null if it stands in none."""
     shapes = outlines.selectExpr("objectid AS block_id", "coordinates AS outline")
-    outlined = locate_stations(stations, outlines).join(shapes, "block_id", "left")
+    outlined = locate_stations(stations, outlines, srid).join(shapes, "block_id", "left")
     return outlined.selectExpr("station_id", "station_name", f"coalesce(block_id, {NO_BLOCK}) AS block_id", "outline")
 
 
@@ -81,9 +82,10 @@ def find_candidate_sites(
     outlines: DataFrame,
     boroughs: DataFrame,
     mode: str = "bag",
+    srid: int = DEGREES_SRID,
 ) -> DataFrame:
     """Pool each year's busiest blocks, strike out the served ones and return the rest as map features."""
-    pooled, served = _yearly_rankings_and_served(trips, stations, blocks, outlines, boroughs)
+    pooled, served = _yearly_rankings_and_served(trips, stations, blocks, outlines, boroughs, srid)
     return map_features(exclude_served(pooled, served, POOL_ORDER, mode), outlines, POOL_ORDER)
 
 
@@ -91,7 +93,7 @@ def find_unserved_blocks(
     trips: DataFrame, stations: DataFrame, blocks: DataFrame, outlines: DataFrame, boroughs: DataFrame
 ) -> DataFrame:
     """Once each, the blocks that rank in some year and have no station at all, with their record in the rankings."""
-    pooled, served = _yearly_rankings_and_served(trips, stations, blocks, outlines, boroughs)
+    pooled, served = _yearly_rankings_and_served(trips, stations, blocks, outlines, boroughs, DEGREES_SRID)
     return (
         pooled.join(served, "block_id", "left_anti")
         .join(outlines.selectExpr("objectid AS block_id"), "block_id", "left_semi")
@@ -110,13 +112,13 @@ def remaining_saved_entries(rankings: DataFrame, served: DataFrame) -> DataFrame
 
 
 def _yearly_rankings_and_served(
-    trips: DataFrame, stations: DataFrame, blocks: DataFrame, outlines: DataFrame, boroughs: DataFrame
+    trips: DataFrame, stations: DataFrame, blocks: DataFrame, outlines: DataFrame, boroughs: DataFrame, srid: int
 ) -> list[DataFrame]:
     yearly = trips.withColumn("file_year", F.substring("file_month", 1, 4))
     return in_parallel(
         trips.sparkSession,
-        lambda: rank_busiest_blocks(yearly, block_and_borough_indexes(blocks, boroughs), per=["file_year"]),
-        lambda: materialize(served_block_ids(stations, outlines)),
+        lambda: rank_busiest_blocks(yearly, CityLayers.build(blocks, boroughs, srid), per=["file_year"]),
+        lambda: materialize(served_block_ids(stations, outlines, srid)),
     )
 
 

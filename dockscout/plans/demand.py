@@ -12,7 +12,7 @@ from dockscout.functions.census import TRACT
 from dockscout.functions.geodesy import is_usable
 from dockscout.operators.density import density_clusters
 from dockscout.operators.edges import neighbor_links
-from dockscout.operators.geocoding import block_index, located_points, neighborhood_index, station_block_ids
+from dockscout.operators.geocoding import CityLayers, block_index, located_points, neighborhood_index, station_block_ids
 from dockscout.operators.trips import (
     FEEDS,
     both_feeds,
@@ -67,7 +67,7 @@ def activity_by_block(trips: DataFrame, rides: DataFrame, stations: DataFrame, b
     )
 
 
-def mode_correlation(trips: DataFrame, rides: DataFrame, layers: Sequence[ZoneIndex]) -> DataFrame:
+def mode_correlation(trips: DataFrame, rides: DataFrame, layers: CityLayers) -> DataFrame:
     """Per borough, the Pearson and Spearman correlation of taxi and bike ends over blocks, in their common months."""
     trips, rides = in_common_months(trips, rides)
     ends = located_points(stack_ends(both_feeds(filter_metered(trips), rides), keep=["feed"]), layers)
@@ -119,10 +119,10 @@ def getis_ord(trips: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def roll_up_demand(trips: DataFrame, stations: DataFrame, blocks: DataFrame, layers: Sequence[ZoneIndex]) -> DataFrame:
+def roll_up_demand(trips: DataFrame, stations: DataFrame, blocks: DataFrame, layers: CityLayers) -> DataFrame:
     """Short-trip ends, and those in blocks with a station, by block, tract, borough and city."""
     ends = located_points(stack_ends(filter_metered(trips)), layers)
-    served = station_block_ids(stations, layers[0]).distinct().withColumn("served", F.lit(True))
+    served = station_block_ids(stations, layers.blocks).distinct().withColumn("served", F.lit(True))
     level = "CASE grouping_id() WHEN 0 THEN 'block' WHEN 1 THEN 'tract' WHEN 3 THEN 'borough' ELSE 'city' END"
     return (
         ends.groupBy("borough", "block_id")

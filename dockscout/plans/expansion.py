@@ -9,13 +9,13 @@ from itertools import accumulate, islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockscout.functions.geodesy import STATE_PLANE
 from dockscout.operators.covering import greedy_cover
 from dockscout.operators.edges import shared_borders
 from dockscout.operators.frames import side_table
 from dockscout.operators.geocoding import block_index, located_points, station_block_ids
 from dockscout.operators.graphs import connected_components
 from dockscout.operators.kmeans import Cluster, measure_clusters, propose_centers, settle_centers
-from dockscout.operators.projection import as_points, project_points
 from dockscout.operators.proximity import NearestSites, SitesInReach, station_sites
 from dockscout.operators.trips import both_feeds, feed_counts, filter_metered, select_end, stack_ends
 from dockscout.plans.demand import block_demand, surroundings
@@ -84,7 +84,8 @@ def center_sites(
     spark, index = trips.sparkSession, block_index(blocks)
     pickups = located_points(select_end(filter_metered(trips), "pickup"), [index])
     unserved = pickups.join(side_table(station_block_ids(stations, index)), "block_id", "left_anti")
-    projected = materialize(project_points(as_points(unserved, "longitude", "latitude")).select("block_id", "x", "y"))
+    in_feet = unserved.select("block_id", *STATE_PLANE.point("longitude", "latitude"))
+    projected = materialize(in_feet.toDF("block_id", "x", "y"))
     points = projected.selectExpr("array(x, y) AS features", "1L AS weight")
 
     def from_summary() -> list[Cluster]:

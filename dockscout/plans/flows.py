@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockscout.functions.census import COUNTY
+from dockscout.functions.geodesy import DEGREES_SRID
 from dockscout.operators.communities import find_communities
 from dockscout.operators.frames import side_table
 from dockscout.operators.geocoding import block_index, located_trips, neighborhood_index, station_block_ids
@@ -25,26 +26,28 @@ from dockscout.sources import bike, taxi
 from dockscout.sources.tables import read_tables
 
 
-def between_neighborhoods(trips: DataFrame, neighborhoods: DataFrame) -> DataFrame:
+def between_neighborhoods(trips: DataFrame, neighborhoods: DataFrame, srid: int = DEGREES_SRID) -> DataFrame:
     """The trips that have an ``origin`` and a ``destination``. Zones with the same name are one neighborhood."""
-    placed = located_trips(trips, [neighborhood_index(neighborhoods)])
+    placed = located_trips(trips, [neighborhood_index(neighborhoods, srid)])
     return placed.withColumnsRenamed({"pickup_neighborhood": "origin", "dropoff_neighborhood": "destination"})
 
 
-def flow_counts(trips: DataFrame, neighborhoods: DataFrame, name: str = "trips") -> DataFrame:
+def flow_counts(trips: DataFrame, neighborhoods: DataFrame, srid: int = DEGREES_SRID) -> DataFrame:
     """Trips per destination and origin, those within one neighborhood included."""
-    return between_neighborhoods(trips, neighborhoods).groupBy("destination", "origin").agg(F.count("*").alias(name))
+    placed = between_neighborhoods(trips, neighborhoods, srid)
+    return placed.groupBy("destination", "origin").agg(F.count("*").alias("trips"))
 
 
-def rank_origins(trips: DataFrame, neighborhoods: DataFrame, k: int = 5) -> DataFrame:
+def rank_origins(trips: DataFrame, neighborhoods: DataFrame, k: int = 5, srid: int = DEGREES_SRID) -> DataFrame:
     """For each destination, the ``k`` origins that send it most trips under two straight-line miles."""
-    flows = flow_counts(filter_straight_line(trips), neighborhoods)
+    flows = flow_counts(filter_straight_line(trips), neighborhoods, srid)
     ranked = top_k_per_group(flows, ["destination"], "origin", "trips", k, "origin_rank")
     return ranked.select("destination", "origin_rank", "origin", "trips")
 
 
-def bike_flows(rides: DataFrame, neighborhoods: DataFrame) -> DataFrame:
-    return flow_counts(rides_as_trips(rides), neighborhoods, "rides")
+def bike_flows(rides: DataFrame, neighborhoods: DataFrame, srid: int = DEGREES_SRID) -> DataFrame:
+    """Rides of any length per destination and origin."""
+    return flow_counts(rides_as_trips(rides), neighborhoods, srid).withColumnRenamed("trips", "rides")
 
 
 def mode_share(trips: DataFrame, rides: DataFrame, neighborhoods: DataFrame) -> DataFrame:

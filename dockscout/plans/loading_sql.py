@@ -58,4 +58,5 @@ WITH compact AS (
 SELECT file_name, line_no, i::INT AS block_rank, regexp_extract(line_text, '''(.*)''', 1) AS borough,
        numbers[2 * i - 1]::BIGINT AS block_id, numbers[2 * i]::BIGINT AS trip_ends
 FROM (SELECT *, unnest(range(1, len(numbers) // 2 + 1)) AS i FROM listed)
+WHERE list_count(TRY_CAST(numbers AS BIGINT[])) = len(numbers)
 """

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from dockscout.operators.boxes import bbox_join
 from dockscout.operators.edges import rings
 from dockscout.operators.frames import side_table
 from dockscout.operators.geocoding import (
+    CityLayers,
     assign_block,
     block_index,
     borough_index,
@@ -32,7 +31,6 @@ from dockscout.operators.trips import (
     stack_ends,
     straight_line,
 )
-from dockscout.operators.zone_index import ZoneIndex
 from dockscout.plans.rankings import city_layers
 from dockscout.session import in_parallel
 from dockscout.sources.tables import read_table, read_tables
@@ -53,7 +51,7 @@ def tag_trips(trips: DataFrame, blocks: DataFrame, boroughs: DataFrame, neighbor
     return geocode_trips(trips, layers).withColumnsRenamed({f"{end}_block_id": f"{end}_block" for end in ENDS})
 
 
-def preview_pickups(lines: DataFrame, layers: Sequence[ZoneIndex], n_lines: int = 1000) -> DataFrame:
+def preview_pickups(lines: DataFrame, layers: CityLayers, n_lines: int = 1000) -> DataFrame:
     """The placed pickups of trips up to two miles among the first lines. Headers and broken lines use up places."""
     trips = filter_metered(complete_trips(head_trips(lines, n_lines, ["file_name", "line_no"])), 2.0, positive=False)
     pickups = select_end(trips, "pickup", keep=["file_name", "line_no"])

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockscout.operators.frames import with_computed
-from dockscout.operators.geocoding import block_index, borough_index, geocode_trips
+from dockscout.operators.geocoding import CityLayers, block_index, borough_index, geocode_trips
 from dockscout.operators.trips import COORDINATES, ENDS, is_metered_within, stack_ends
-from dockscout.operators.zone_index import ZoneIndex
 from dockscout.plans.rankings import city_layers
 from dockscout.session import in_parallel
 from dockscout.sources.tables import read_table, read_tables
@@ -27,7 +24,7 @@ TRIP_FAULTS = {
 }
 
 
-def audit_lines(lines: DataFrame, layers: Sequence[ZoneIndex]) -> DataFrame:
+def audit_lines(lines: DataFrame, layers: CityLayers) -> DataFrame:
     """Per file, how many lines the main ranking keeps, and how many it loses at each of its steps."""
     line_class = F.col("line_class")
     fate = (

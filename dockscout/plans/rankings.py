@@ -18,11 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockscout.operators.geocoding import block_and_borough_indexes, located_points, located_trips
+from dockscout.functions.geodesy import DEGREES_SRID, STATE_PLANE
+from dockscout.operators.geocoding import CityLayers, located_points, located_trips
 from dockscout.operators.ordering import top_k_per_group
-from dockscout.operators.projection import project_layer, project_trips
 from dockscout.operators.trips import end_counts, filter_metered, stack_ends
-from dockscout.operators.zone_index import ZoneIndex
 from dockscout.sinks.rankings import compacted, grouped_lines
 from dockscout.sources.tables import read_table, read_tables
 from dockscout.sources.taxi import complete_trips
@@ -32,7 +31,7 @@ MAPPED_BOROUGHS = ("Manhattan", "Queens", "Bronx", "Brooklyn", "Staten Island")
 TOP_BLOCKS = 10
 
 
-def block_activity(trips: DataFrame, layers: Sequence[ZoneIndex], per: Sequence[str] = ()) -> DataFrame:
+def block_activity(trips: DataFrame, layers: CityLayers, per: Sequence[str] = ()) -> DataFrame:
     """``pickups``, ``dropoffs`` and their sum ``trip_ends`` per borough and block, of trips placed at both ends.
 
     A trip within one block counts there twice, and a block that straddles boroughs has a row in each.
@@ -42,7 +41,7 @@ def block_activity(trips: DataFrame, layers: Sequence[ZoneIndex], per: Sequence[
 
 
 def rank_busiest_blocks(
-    trips: DataFrame, layers: Sequence[ZoneIndex], per: Sequence[str] = (), k: int = TOP_BLOCKS
+    trips: DataFrame, layers: CityLayers, per: Sequence[str] = (), k: int = TOP_BLOCKS
 ) -> DataFrame:
     """The ``k`` blocks with most ends of trips up to a mile, per borough and per value of the ``per`` columns."""
     counts = block_activity(filter_metered(trips), layers, per)
@@ -50,14 +49,14 @@ def rank_busiest_blocks(
     return ranked.select(*per, "borough", "block_rank", "block_id", "trip_ends")
 
 
-def rank_by_end(trips: DataFrame, layers: Sequence[ZoneIndex], k: int = TOP_BLOCKS) -> DataFrame:
+def rank_by_end(trips: DataFrame, layers: CityLayers, k: int = TOP_BLOCKS) -> DataFrame:
     """Separate pickup and dropoff rankings of trips up to two miles that are placed at both ends."""
     placed = located_trips(filter_metered(trips, 2.0, positive=False), layers)
     return _rank_ends(stack_ends(placed, ["borough", "block_id"]), k)
 
 
 def end_hotspots(
-    trips: DataFrame, layers: Sequence[ZoneIndex], boroughs: Sequence[str] = MAPPED_BOROUGHS, k: int = TOP_BLOCKS
+    trips: DataFrame, layers: CityLayers, boroughs: Sequence[str] = MAPPED_BOROUGHS, k: int = TOP_BLOCKS
 ) -> DataFrame:
     """The features of a pickup map and a dropoff map: the named boroughs' top blocks, numbered in drawing order."""
     ends = located_points(stack_ends(filter_metered(trips, 2.0, positive=False)), layers)
@@ -67,7 +66,7 @@ def end_hotspots(
     return in_order.selectExpr("trip_end", feature_id, "borough", "block_rank", "block_id", "trips")
 
 
-def monthly_lines(trips: DataFrame, layers: Sequence[ZoneIndex]) -> DataFrame:
+def monthly_lines(trips: DataFrame, layers: CityLayers) -> DataFrame:
     """Each monthly delivery's ranking as one ``saved_line`` per borough."""
     ranking = rank_busiest_blocks(trips, layers, per=["file_month"])
     return grouped_lines(ranking, "borough", "block_rank", "block_id", "trip_ends", per=["file_month"])
@@ -98,9 +97,9 @@ def _rank_ends(ends: DataFrame, k: int) -> DataFrame:
     return ranked.select("trip_end", "borough", "block_rank", "block_id", "trips")
 
 
-def city_layers(spark: SparkSession, data_dir: str) -> list[ZoneIndex]:
+def city_layers(spark: SparkSession, data_dir: str, srid: int = DEGREES_SRID) -> CityLayers:
     """The block and borough layers of a data folder, ready for placing trips."""
-    return block_and_borough_indexes(*read_tables(spark, data_dir, "blocks", "boroughs"))
+    return CityLayers.build(*read_tables(spark, data_dir, "blocks", "boroughs"), srid)
 
 
 def _delivered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +113,7 @@ def busiest_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def busiest_blocks_projected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest blocks with trips and zones placed in state-plane feet, which differs only right beside a border."""
-    layers = block_and_borough_indexes(*map(project_layer, read_tables(spark, data_dir, "blocks", "boroughs")))
-    return rank_busiest_blocks(project_trips(_delivered_trips(spark, data_dir)), layers)
+    return rank_busiest_blocks(_delivered_trips(spark, data_dir), city_layers(spark, data_dir, STATE_PLANE.srid))
 
 
 def block_end_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,14 @@ table whatever the order of the deliveries, which lets a backlog be merged sever
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockscout.functions.geodesy import is_usable
+from dockscout.operators.geocoding import CityLayers
 from dockscout.operators.trips import COORDINATES, filter_metered, rides_as_trips, stack_ends
-from dockscout.operators.zone_index import ZoneIndex
 from dockscout.plans.rankings import block_activity, city_layers
 from dockscout.sinks.merged_table import MergedTable, month_of
 from dockscout.sources.tables import read_table, read_tables
@@ -66,7 +66,7 @@ def update_trip_records(trips: DataFrame, folder: str, per_commit: int = DELIVER
 
 
 def update_block_counts(
-    trips: DataFrame, layers: Sequence[ZoneIndex], folder: str, per_commit: int = DELIVERIES_PER_COMMIT
+    trips: DataFrame, layers: CityLayers, folder: str, per_commit: int = DELIVERIES_PER_COMMIT
 ) -> DataFrame:
     """Keep short-trip counts per pickup month and block. A late row adds to the month that it belongs to."""
 

@@ -9,12 +9,21 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Spark drops the checkpoints that nothing uses any more, so a long-running stream does not pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs with many short stages repeat their generated code, and build many column expressions.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "dockscout", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Cluster size, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULT_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

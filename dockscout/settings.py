@@ -15,6 +15,16 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT, str(128 * 1024 * 1024)))
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """The partitions of a shuffle that Spark will not resize: as configured, but at least one per core."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", "1" if is_local(spark) else "200")
+    return max(int(configured), spark.sparkContext.defaultParallelism)
+
+
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """Into how many tasks to split rows that are worked on together, as when numbering them or searching a graph."""
     return max(1, math.ceil(rows / int(spark.conf.get(ROWS_PER_TASK, "1000000"))))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockscout.sinks.outputs import replace_output
 from dockscout.storage import Folder
 
 FEATURES_PER_FILE = 20_000
@@ -45,7 +46,7 @@ def write_geojson(features: DataFrame, folder: str, features_per_file: int = FEA
         .groupBy("sheet")
         .agg(F.format_string('{"type": "FeatureCollection", "features": [\n%s\n]}', body).alias("document"))
     )
-    documents.orderBy("sheet").select("document").write.mode("overwrite").option("maxRecordsPerFile", 1).text(folder)
+    replace_output(documents.orderBy("sheet").select("document"), folder, "text", maxRecordsPerFile=1)
 
     written = Folder(spark, folder)
     parts = filter(written.size_of, written.names("part-*"))
@@ -57,4 +58,4 @@ def write_geojson(features: DataFrame, folder: str, features_per_file: int = FEA
 
 def write_feature_lines(zones: DataFrame, zone_id: str, folder: str) -> None:
     """Write one feature per line, keyed by ``zone_id``, replacing an earlier map. Nothing is shuffled."""
-    zones.select(feature_text(zone_id)).write.mode("overwrite").text(folder)
+    replace_output(zones.select(feature_text(zone_id)), folder, "text")

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from dockscout.storage import Folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# For how many further commits a replaced part stays readable.
+GRACE_COMMITS = 20
 _WHOLE_TABLE = "all"
 
 
@@ -30,6 +32,8 @@ class MergedTable:
         self._data = Folder(spark, f"{folder}/data")
         self._commits = Folder(spark, f"{folder}/commits")
         self._part_by = part_by
+        self._known_commits = len(self._commits.names("[0-9]*.json"))
+        self._own_parts: dict[tuple[str, str], int] = {}
 
     @property
     def progress(self) -> Any:
@@ -66,7 +70,9 @@ class MergedTable:
         number = last["number"] + 1
         version = f"{number:09d}-{uuid.uuid4().hex[:8]}"
         divided = rows.withColumn("part", _part_name(self._part_by) if self._part_by else F.lit(_WHOLE_TABLE))
-        divided.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self._data.path}/{version}")
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            divided = divided.hint("rebalance", "part")
+        divided.write.partitionBy("part").parquet(f"{self._data.path}/{version}")
 
         kept = {} if parts is None else {part: at for part, at in last["parts"].items() if part not in parts}
         written = dict.fromkeys(self._parts_of(version), version)
@@ -74,6 +80,7 @@ class MergedTable:
             raise ValueError(f"Rows fall in parts that were not to be replaced: {sorted(strays)}")
         commit = {"number": number, "progress": progress, "parts": kept | written, "schema": rows.schema.jsonValue()}
         self._commits.create_text(f"{number:09d}.json", json.dumps(commit))
+        self._tidy_up(commit, written)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the current table no longer uses, for housekeeping while no writer is running."""
@@ -81,6 +88,16 @@ class MergedTable:
         stored = ((version, part) for version in self._data.names() for part in self._parts_of(version))
         return [self._path(version, part) for version, part in stored if current.get(part) != version]
 
+    def _tidy_up(self, commit: dict, written: dict[str, str]) -> None:
+        """Keep a long-running writer from piling up old parts. Those of earlier runs are never touched."""
+        self._own_parts |= dict.fromkeys(written.items(), commit["number"])
+        for (part, version), last_used in list(self._own_parts.items()):
+            if commit["parts"].get(part) == version:
+                self._own_parts[part, version] = commit["number"]
+            elif commit["number"] - last_used > GRACE_COMMITS:
+                self._data.discard_own(f"{version}/part={part}")
+                del self._own_parts[part, version]
+
     def _parts_of(self, version: str) -> list[str]:
         return [name.removeprefix("part=") for name in self._data.names(f"{version}/part=*")]
 
@@ -88,10 +105,11 @@ class MergedTable:
         return f"{self._data.path}/{version}/part={part}"
 
     def _last_commit(self) -> dict:
-        names = self._commits.names("[0-9]*.json")
-        if not names:
+        while self._commits.has(f"{self._known_commits + 1:09d}.json"):
+            self._known_commits += 1
+        if not self._known_commits:
             return {"number": 0, "progress": None, "parts": {}, "schema": None}
-        return json.loads(self._commits.read_text(names[-1]))
+        return json.loads(self._commits.read_text(f"{self._known_commits:09d}.json"))
 
 
 def _part_name(value: str) -> Column:

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from dockscout.sinks.outputs import replace_output
 from dockscout.storage import Folder
 
 
@@ -23,7 +24,7 @@ def replace_months(rows: DataFrame, folder: str, months: Iterable[str], file_for
     nothing = rows.drop("file_month").limit(0)
     for month, files in old_files.items():
         if files and files == table.names(f"file_month={month}/part-*"):
-            nothing.write.format(file_format).mode("overwrite").save(f"{table.path}/file_month={month}")
+            replace_output(nothing, f"{table.path}/file_month={month}", file_format)
 
 
 def stored_months(table: Folder) -> set[str]:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from dockscout.sinks.outputs import replace_output
+
 # The characters that compacting deletes.
 COMPACTED_AWAY = "() "
 
@@ -40,13 +42,13 @@ def flat_lines(ranking: DataFrame, group: str, item: str, count: str) -> DataFra
 
 def write_rankings(lines: DataFrame, folder: str, order_by: Sequence[str]) -> None:
     """Write the ``saved_line`` column as a text folder, replacing an earlier one."""
-    lines.orderBy(*order_by).select("saved_line").write.mode("overwrite").text(folder)
+    replace_output(lines.orderBy(*order_by).select("saved_line"), folder, "text")
 
 
 def compact_rankings(spark: SparkSession, saved_folder: str, compact_folder: str) -> None:
     """Flatten the part files of one saved ranking, which has a line per group, into a single compact file."""
     lines = spark.read.text(saved_folder).select(compacted("value").alias("value"))
-    lines.repartition(1).sortWithinPartitions("value").write.mode("overwrite").text(compact_folder)
+    replace_output(lines.repartition(1).sortWithinPartitions("value"), compact_folder, "text")
 
 
 def _written(ranking: DataFrame, column: str) -> Column:

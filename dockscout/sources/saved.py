@@ -12,8 +12,8 @@ from dockscout.operators.frames import with_computed
 from dockscout.sinks.rankings import compacted
 from dockscout.sources.lines import read_lines
 
-# A compacted ranking line, u'NAME',[id,count,id,count,...], with its numbers as the first group.
-_RANKING_LINE = r"(?s)^u'.*',\[((?:\d++,\d++(?:,\d++,\d++)*+)?)\]\z"
+# A compacted ranking line, u'NAME',[id,count,id,count,...], with its list as the first group.
+_RANKING_LINE = r"(?s)^u'.*',(\[(?:\d++,\d++(?:,\d++,\d++)*+)?\])\z"
 
 
 def read_rankings(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -26,31 +26,39 @@ def read_block_ids(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def ranking_entries(lines: DataFrame) -> DataFrame:
     """One row per (block, count) pair of each whole ranking line. The borough's name stays as it was written."""
-    listed = with_computed(
-        lines,
-        borough=F.regexp_extract("line_text", r"(?s)'(.*)'", 1),
-        numbers=F.split(F.regexp_extract(compacted("line_text"), _RANKING_LINE, 1), ","),
-    )
+    pair_no = "explode(sequence(1, int(size(numbers) / 2))) AS block_rank"
     return (
-        listed.where("size(numbers) > 1")
-        .selectExpr("*", "explode(sequence(1, int(size(numbers) / 2))) AS block_rank")
+        _parse_rankings(lines)
+        .where("size(numbers) > 0")
+        .selectExpr("*", pair_no)
         .selectExpr(
             "file_name",
             "line_no",
             "block_rank",
             "borough",
-            "try_cast(numbers[2 * block_rank - 2] AS bigint) AS block_id",
-            "try_cast(numbers[2 * block_rank - 1] AS bigint) AS trip_ends",
+            "numbers[2 * block_rank - 2] AS block_id",
+            "numbers[2 * block_rank - 1] AS trip_ends",
         )
     )
 
 
 def unreadable_rankings(lines: DataFrame) -> DataFrame:
     """The lines that are neither blank nor a whole ranking."""
-    stray = lines.where(~is_blank(F.col("line_text")) & ~compacted("line_text").rlike(_RANKING_LINE))
+    stray = _parse_rankings(lines.where(~is_blank(F.col("line_text")))).where("numbers IS NULL")
     return stray.selectExpr("file_name", "line_no", "'not_a_ranking' AS reason", "line_text")
 
 
+def _parse_rankings(lines: DataFrame) -> DataFrame:
+    """Add each line's ``borough`` and its ``numbers``, which are null unless it is a ranking and they all fit."""
+    listed = F.nullif(F.regexp_extract(compacted("line_text"), _RANKING_LINE, 1), F.lit(""))
+    parsed = with_computed(
+        lines,
+        borough=F.regexp_extract("line_text", r"(?s)'(.*)'", 1),
+        numbers=F.regexp_extract_all(listed, F.lit(r"(\d+)")).try_cast("array<bigint>"),
+    )
+    return parsed.withColumn("numbers", F.expr("if(array_compact(numbers) = numbers, numbers, NULL)"))
+
+
 def block_ids(lines: DataFrame) -> DataFrame:
     """One ``block_id`` per line that is an integer. Repeats stay, since each stands for one station."""
     trimmed = with_computed(lines, text=F.regexp_replace("line_text", r"(?U)^\s+|\s+\z", ""))

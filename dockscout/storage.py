@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockscout.settings import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
 
@@ -18,10 +22,10 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if context.master.split("[")[0] != "local":
+            if not is_local(spark):
                 raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can read and write.")
             folder = tempfile.mkdtemp(prefix="dockscout-")
-        if context.getCheckpointDir() is None:
+        if f"{posixpath.normpath(urlparse(folder).path)}/" not in (context.getCheckpointDir() or "") + "/":
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -75,6 +79,10 @@ class Folder:
             stream.close()
         self.rename(draft, name)
 
+    def discard_own(self, name: str) -> None:
+        """Remove a subfolder that this run made itself, under a name that it made up."""
+        self._files.delete(self._child(name), True)
+
     def rename(self, name: str, new_name: str) -> None:
         if self.has(new_name):
             raise FileExistsError(f"{self.path}/{new_name}")

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockscout.operators.frames import side_table
-from dockscout.operators.geocoding import assign_borough, station_block_ids
+from dockscout.operators.geocoding import CityLayers, assign_borough, station_block_ids
 from dockscout.operators.ordering import top_k_per_group
 from dockscout.operators.trips import COORDINATES, filter_metered, is_metered_within, rides_as_trips, select_end
-from dockscout.operators.zone_index import ZoneIndex
 from dockscout.plans.flows import between_neighborhoods
 from dockscout.plans.rankings import TOP_BLOCKS, block_activity, city_layers
 from dockscout.sinks.merged_table import overwrite_by
+from dockscout.sinks.outputs import replace_output
 from dockscout.sources import bike
 from dockscout.sources.tables import read_table
 from dockscout.storage import materialize, scratch_folder
@@ -26,11 +26,11 @@ _EPOCH_TO_MONDAY = "4 days"
 
 
 def start_candidate_board(
-    trips: DataFrame, stations: DataFrame, layers: Sequence[ZoneIndex], folder: str, every: str | None = None
+    trips: DataFrame, stations: DataFrame, layers: CityLayers, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """After every batch, store each borough's busiest blocks without a station. The state is one count per block."""
     table = job_table(trips.sparkSession, folder)
-    served = side_table(station_block_ids(stations, layers[0]))
+    served = side_table(station_block_ids(stations, layers.blocks))
 
     def refresh(counts: DataFrame, batch_id: int) -> None:
         unserved = counts.join(served, "block_id", "left_anti")
@@ -60,7 +60,7 @@ def start_daily_demand(trips: DataFrame, boroughs: DataFrame, folder: str, every
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
-        batch.where(too_late).write.mode("overwrite").parquet(f"{folder}/too_late/batch={batch_id}")
+        replace_output(batch.where(too_late), f"{folder}/too_late/batch={batch_id}")
         counts = batch.groupBy(*day).agg(*(F.count_if(test).alias(name) for name, test in counted.items()))
         table.merge(counts, add_up, batch_id)
 

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dockscout.operators.geocoding import located_trips
+from dockscout.operators.geocoding import CityLayers, located_trips
 from dockscout.operators.trips import filter_metered
-from dockscout.operators.zone_index import ZoneIndex
 from dockscout.plans.rankings import city_layers
 from dockscout.session import in_parallel
 from dockscout.sources.lines import describe_lines, number_lines
 from dockscout.sources.taxi import complete_trips, rejected_lines
 from dockscout.storage import Folder, scratch_folder
-from dockscout.streaming.runtime import replay_table, start_stream
+from dockscout.streaming.runtime import arrivals, replay_table, start_stream
 
 INGESTED_SCHEMA = """file_name string, line_no bigint, file_month string,
                      pickup_block bigint, pickup_borough string, dropoff_block bigint, dropoff_borough string"""
@@ -24,11 +21,11 @@ INGESTED_SCHEMA = """file_name string, line_no bigint, file_month string,
 
 def watch_text_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the lines of files that are moved into a folder. Each batch numbers its own files' lines."""
-    return describe_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder))
+    return describe_lines(arrivals(spark, files_per_batch).text(folder))
 
 
 def start_ingest(
-    lines: DataFrame, layers: Sequence[ZoneIndex], folder: str, every: str | None = None
+    lines: DataFrame, layers: CityLayers, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Append short, placed trips to ``<folder>/trips`` and unreadable lines to ``<folder>/quarantine``.
 

@@ -11,8 +11,9 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from dockscout.settings import fixed_partitions
 from dockscout.sinks.merged_table import MergedTable
 from dockscout.sources.tables import read_table, schema_of
 from dockscout.storage import scratch_folder
@@ -30,9 +31,14 @@ _STATE_ON_DISK = {
 }
 
 
+def arrivals(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of new files. By default Spark would skip one that is moved in more than a week after it was written."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, with the schema of the named table."""
-    return spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return arrivals(spark, files_per_batch).schema(schema_of(table)).parquet(folder)
 
 
 def replay_table(
@@ -61,7 +67,8 @@ def start_stream(
     """Start a job that works through what has arrived and stops or, given an interval such as "1 minute", keeps on."""
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(stream.sparkSession, _STATE_ON_DISK):
+    spark = stream.sparkSession
+    with _defaults(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(fixed_partitions(spark))}):
         return writer.foreachBatch(write_batch).start()
 
 

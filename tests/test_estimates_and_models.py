@@ -105,7 +105,8 @@ def test_cycling_time_model_beats_the_training_median(spark, data_dir, duck):
     [(median,)] = duck.sql(f"SELECT median(duration) FROM {journeys} WHERE feed = 'bike' AND id % 5 <> 0").fetchall()
     scored = rows.toPandas()
     rides = scored[scored.feed == "bike"]
-    error, baseline = (np.abs(np.log(guess / rides.actual_seconds)).mean() for guess in (rides.predicted_seconds, median))
+    error = np.abs(np.log(rides.predicted_seconds / rides.actual_seconds)).mean()
+    baseline = np.abs(np.log(median / rides.actual_seconds)).mean()
     assert error <= 0.7 * baseline and np.isfinite(np.log(scored.predicted_seconds)).all()
 
 

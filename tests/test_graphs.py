@@ -25,7 +25,7 @@ def sharding(request, configure):
 def random_links(seed, nodes, count):
     """Weighted links of which a third leave node 0."""
     rng = random.Random(seed)
-    return [(0 if no % 3 == 0 else rng.randrange(nodes), rng.randrange(nodes), rng.randint(1, 4)) for no in range(count)]
+    return [(rng.randrange(nodes) if no % 3 else 0, rng.randrange(nodes), rng.randint(1, 4)) for no in range(count)]
 
 
 def test_connected_components(spark, sharding):
@@ -114,7 +114,8 @@ def test_sites_in_reach_across_the_date_line_and_the_pole(spark, either_join):
     points = around_the_world(9, 60, 2)
     reach = SitesInReach.build(frame(spark, "site_id long, site_lon double, site_lat double", sites), 100.0)
     found = reach.pairs(frame(spark, "longitude double, latitude double", points))
-    assert_same_rows(found, [(*at, *site) for at in points for site in sites if brute_force.miles(*at, *site[1:]) <= 100])
+    expected = [(*at, *site) for at in points for site in sites if brute_force.miles(*at, *site[1:]) <= 100]
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("direct_pairs", [10**9, 30], ids=["spots at once", "finer cells first"])

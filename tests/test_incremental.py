@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from dockscout.operators.geocoding import block_and_borough_indexes
+from dockscout.operators.geocoding import CityLayers
 from dockscout.plans import upserts
 from dockscout.sinks.merged_table import MergedTable, overwrite_by
 from dockscout.storage import Folder
@@ -74,6 +74,16 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
     assert [folder.rsplit("/", 1)[1] for folder in stored.superseded_folders()] == ["part=1"]
 
 
+def test_a_writer_tidies_up_only_its_own_old_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dockscout.sinks.merged_table.GRACE_COMMITS", 1)
+    MergedTable(spark, str(tmp_path)).replace(spark.range(1), progress=1)
+    writer = MergedTable(spark, str(tmp_path))
+    for size in (2, 3, 4):
+        writer.replace(spark.range(size), progress=size)
+    assert sorted(int(part.parent.name[:9]) for part in tmp_path.glob("data/*/part=all")) == [1, 3, 4]
+    assert writer.read().count() == 4
+
+
 def test_corrections_win_in_any_order_of_deliveries(spark, tmp_path):
     first = trip(1, HERE, (None, None), time="2014-01-05", total_amount=9.0)
     corrected = first | {"trip_id": 8, "file_month": "2014-03", "total_amount": None}
@@ -87,7 +97,7 @@ def test_corrections_win_in_any_order_of_deliveries(spark, tmp_path):
 
 def test_block_counts_resume_and_take_late_rows(spark, tmp_path, blocks, boroughs, stopped):
     rows = [trip(1, HERE, time="2014-01-31 23:59"), trip(2, HERE, THERE, time="2014-01-02", month="2014-04")]
-    trips, layers = table(spark, "taxi_trips", rows), block_and_borough_indexes(blocks, boroughs)
+    trips, layers = table(spark, "taxi_trips", rows), CityLayers.build(blocks, boroughs)
     with stopped():
         upserts.update_block_counts(trips, layers, str(tmp_path), per_commit=1)
     counts = upserts.update_block_counts(trips, layers, str(tmp_path), per_commit=1)
@@ -99,7 +109,8 @@ def test_a_late_sighting_does_not_overwrite_a_newer_one(spark, tmp_path):
     rides = [
         ride(1, 1, time="2014-01-09", start_station_name="New", **AT_HERE),
         ride(2, 1, time="2014-01-02", month="2014-02", start_station_name="Late", **AT_HERE),
-        ride(3, 3, 3, "2014-01-02", stop_time=at("2014-01-02"), start_station_name="Z", end_station_name="A", **AT_HERE),
+        ride(3, 3, 3, "2014-01-02", start_station_name="Z", end_station_name="A", **AT_HERE)
+        | {"stop_time": at("2014-01-02")},
     ]
     stations, rides = table(spark, "stations", listed), table(spark, "bike_trips", rides)
     registry = upserts.update_station_registry(stations, rides, str(tmp_path), per_commit=1)
@@ -108,7 +119,7 @@ def test_a_late_sighting_does_not_overwrite_a_newer_one(spark, tmp_path):
 
 
 def test_the_board_counts_a_repeated_batch_once(spark, tmp_path, blocks, boroughs, stopped):
-    landing, layers = Landing(spark, tmp_path, "taxi_trips"), block_and_borough_indexes(blocks, boroughs)
+    landing, layers = Landing(spark, tmp_path, "taxi_trips"), CityLayers.build(blocks, boroughs)
     stations = table(spark, "stations", [{"station_id": 1, "longitude": 2.5, "latitude": 1.5}])
 
     def run():

@@ -21,6 +21,7 @@ from dockscout.plans import (
     stations_sql,
 )
 from dockscout.sinks.geojson import write_geojson
+from dockscout.sinks.outputs import replace_output
 from dockscout.streaming import streams_sql
 from dockscout.streaming.ingest import ingested_trips
 from tests import brute_force
@@ -129,6 +130,12 @@ def test_large_and_empty_maps_are_valid(spark, tmp_path):
     assert map_in(tmp_path) == []
 
 
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "thesis.tex").write_text("not an output")
+    with pytest.raises(FileExistsError, match="thesis.tex"):
+        replace_output(spark.range(1), str(tmp_path))
+
+
 def test_busiest_blocks_are_saved_compacted_and_loaded_again(spark, run, files, duck, tmp_path):
     run("busiest-blocks", files / "taxi" / "*.csv", tmp_path, using="blocks boroughs")
     expected = duck.sql(rankings_sql.BUSIEST_BLOCKS)
@@ -196,9 +203,11 @@ def test_loading_a_month_again_replaces_that_month_only(spark, run, files, duck,
     assert [(report["quarantined"],)] == malformed.fetchall()
 
     month = spark.read.parquet(f"{tmp_path}/quarantine").first().file_month
-    (tmp_path / f"corrected_{month}.csv").write_text("KAB,,,1,0.5,1,2,,,3,4\n")
-    assert run("load-taxi-trips", tmp_path / f"corrected_{month}.csv", tmp_path) == {"months": [month], "quarantined": 0}
-    sizes = f"SELECT file_month, if(file_month = '{month}', 1, count(*)) FROM ({loading_sql.LOAD_TAXI_TRIPS}) GROUP BY 1"
+    corrected = tmp_path / f"corrected_{month}.csv"
+    corrected.write_text("KAB,,,1,0.5,1,2,,,3,4\n")
+    assert run("load-taxi-trips", corrected, tmp_path) == {"months": [month], "quarantined": 0}
+    rows_now = f"if(file_month = '{month}', 1, count(*))"
+    sizes = f"SELECT file_month, {rows_now} FROM ({loading_sql.LOAD_TAXI_TRIPS}) GROUP BY 1"
     assert_same_rows(spark.read.parquet(f"{tmp_path}/trips").groupBy("file_month").count(), duck.sql(sizes).fetchall())
 
 

@@ -95,7 +95,8 @@ def test_pickup_density_clusters(spark, data_dir, duck):
 
 
 def test_station_pagerank(spark, data_dir, duck):
-    rides = duck.sql("SELECT start_station_id a, end_station_id b, 1 FROM bike_trips WHERE a + b IS NOT NULL").fetchall()
+    pairs = duck.sql("SELECT start_station_id a, end_station_id b, 1 FROM bike_trips WHERE a + b IS NOT NULL")
+    rides = pairs.fetchall()
     departures, arrivals = (Counter(ride[end] for ride in rides) for end in (0, 1))
     expected = [(node, departures[node], arrivals[node], score) for node, score in brute_force.pagerank(rides).items()]
     assert_same_rows(stations.station_pagerank(spark, data_dir), expected)

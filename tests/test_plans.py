@@ -1,5 +1,6 @@
 """Properties of the physical plans and of intermediate storage that matter at scale, and behavior without data."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ import pytest
 from dockscout import settings
 from dockscout.catalog import all_queries
 from dockscout.operators.frames import side_table
-from dockscout.plans import flows, placement, rankings
+from dockscout.plans import flows, loading, placement, rankings
 from dockscout.sources.tables import TABLES
 from dockscout.storage import CHECKPOINT_SETTING, materialize, shared_folder
 from tests.helpers import table
@@ -33,6 +34,13 @@ def test_geocoding_shuffles_no_trips_and_reads_only_what_it_needs(spark, data_di
     assert "Exchange hashpartitioning" not in plan and "fare_amount" not in plan
 
 
+@pytest.mark.parametrize("query", [rankings.busiest_blocks, placement.geocode_taxi_trips, loading.load_bike_trips])
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, data_dir, configure, capsys, query):
+    configure("spark.sql.adaptive.enabled", "false")
+    query(spark, data_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_lookup_table_is_broadcast_only_up_to_the_limit(spark, configure, capsys):
     lookup = spark.range(10).selectExpr("id", "array(struct(repeat('x', 1000) AS name)) AS names")
     assert "BroadcastHashJoin" in plan_of(spark.range(5).join(side_table(lookup), "id"), capsys)

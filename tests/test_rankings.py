@@ -10,7 +10,7 @@ import pytest
 
 from dockscout import settings
 from dockscout.operators import ordering, trips
-from dockscout.operators.geocoding import block_and_borough_indexes
+from dockscout.operators.geocoding import CityLayers
 from dockscout.plans import candidates, rankings, stations
 from tests.helpers import at, box, frame, layer, ride, rows_of, table, trip
 
@@ -22,7 +22,7 @@ def layers(spark):
     """Two blocks, of which the second straddles the border between two boroughs."""
     blocks = layer(spark, [[[box(1, 1, 2, 2)]], [[box(2, 1, 3, 2)]]])
     boroughs = layer(spark, [[[box(1, 1, 2.5, 2)]], [[box(2.5, 1, 3, 2)]]], "boroughs", boroname=["Queens", "Bronx"])
-    return block_and_borough_indexes(blocks, boroughs)
+    return CityLayers.build(blocks, boroughs)
 
 
 def test_three_meanings_of_short(spark):

@@ -28,7 +28,8 @@ def applied(spark, function, texts):
 
 def test_numbers(spark):
     valid = {".5": 0.5, "1.": 1.0, "+0.8": 0.8, "9E-1": 0.9, "  -2 ": -2.0}
-    invalid = ["", " ", ".", "NaN", "Infinity", "-inf", "\\N", "1e999", "1d", "1f", "0x1p3", "1.2.3", "1 2", "\t1", None]
+    invalid = [None, "", " ", ".", "NaN", "Infinity", "-inf", "\\N", "1e999"]
+    invalid += ["1d", "1f", "0x1p3", "1.2.3", "1 2", "\t1"]
     assert applied(spark, text.to_number, [*valid, *invalid]) == [*valid.values(), *[None] * len(invalid)]
 
 
@@ -129,10 +130,11 @@ def test_an_unreadable_layer_fails_the_job(spark, tmp_path):
 
 def test_saved_rankings_and_served_ids(spark):
     texts = ["(u'Staten Island', [(12, 7), (13, 5)])", "u'Hell'sGate',[4,1]", "u'Bronx',[]", "u'Bronx',[1,2,3]", " "]
+    texts.append(f"u'Bronx',[1,2,3,{2**63}]")
     entries = saved.ranking_entries(lines(spark, texts)).drop("file_name")
     island = "Staten Island"
     assert rows_of(entries) == [(1, 1, island, 12, 7), (1, 2, island, 13, 5), (2, 1, "Hell'sGate", 4, 1)]
-    assert rows_of(saved.unreadable_rankings(lines(spark, texts)).select("line_no")) == [(4,)]
+    assert rows_of(saved.unreadable_rankings(lines(spark, texts)).select("line_no")) == [(4,), (6,)]
     assert rows_of(saved.block_ids(lines(spark, [" 12\t", "12", "-1", "None", "", "1.0"]))) == [(-1,), (12,), (12,)]
 
 

@@ -6,7 +6,14 @@ import random
 import pytest
 
 from dockscout.operators.boxes import bbox_join
-from dockscout.operators.geocoding import assign_block, assign_borough, assign_neighborhood, join_within
+from dockscout.operators.geocoding import (
+    assign_block,
+    assign_borough,
+    assign_neighborhood,
+    block_index,
+    join_within,
+    located_points,
+)
 from dockscout.operators.zone_index import Containment, ZoneIndex
 from tests import brute_force
 from tests.helpers import assert_same_rows, box, frame, layer, ring, rows_of
@@ -81,6 +88,13 @@ def test_vertex_on_a_neighbors_slanted_edge_is_placed_once(spark):
     assert_same_rows(assign_block(points(spark, probes), layer(spark, shapes)), expected)
 
 
+def test_a_long_edge_runs_elsewhere_once_projected(spark):
+    """In the plane of a conic, a straight edge between two points of a parallel passes north of that parallel."""
+    wide, probes = layer(spark, [[[box(-75, 40, -73, 41)]]]), points(spark, [(-74, 40.001), (-74, 41.001), (0, 0)])
+    for srid, latitude in ((4326, 40.001), (2263, 41.001)):
+        assert rows_of(located_points(probes, [block_index(wide, srid)])) == [(-74, latitude, 1)]
+
+
 def test_an_empty_layer_places_nothing(spark):
     assert rows_of(assign_block(points(spark, [(1, 1)]), layer(spark, []))) == [(1, 1, None)]
 
