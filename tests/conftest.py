@@ -7,11 +7,13 @@ import pytest
 
 from dockscout import settings
 from dockscout.session import build_session
+from tests import odd_city
 from tests.helpers import connect
 
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder of tables, within TEST_DATA_DIR, to test on")
+    parser.addoption("--city-seed", type=int, default=0, help="the seed from which the odd city is built")
 
 
 @pytest.fixture(scope="session")
@@ -32,8 +34,13 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
+def data_dir(request, spark, tmp_path_factory):
+    """The sample tables or, for tests marked ``also_on_odd_city``, a small city built for the tests."""
+    if getattr(request, "param", "sample") == "sample":
+        return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
+    folder = tmp_path_factory.mktemp("odd-city")
+    odd_city.write_tables(folder, request.config.getoption("--city-seed"))
+    return str(folder)
 
 
 @pytest.fixture(scope="session")

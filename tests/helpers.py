@@ -5,11 +5,14 @@ from datetime import datetime
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dockscout.sources.tables import TABLES, schema_of
 
+also_on_odd_city = pytest.mark.parametrize("data_dir", ["sample", "odd_city"], indirect=True)
+
 
 def connect(data_dir):
     connection = duckdb.connect()

@@ -12,9 +12,10 @@ from dockscout.models import bike_demand, cycling_time, forecast, gravity, rider
 from dockscout.plans import estimates
 from dockscout.plans.common_sql import BOTH_FEEDS, SHORT_TAXI_AND_BIKE, TAXI, miles, placed, usable
 from dockscout.sources.tables import read_table, read_tables
-from tests.helpers import assert_same_rows, box, layer, ride, rows_of, table
+from tests.helpers import also_on_odd_city, assert_same_rows, box, layer, ride, rows_of, table
 
 
+@also_on_odd_city
 def test_approx_distinct_bikes(spark, data_dir, duck):
     exact = duck.sql("""
         SELECT start_station_id, period, count(*), count(DISTINCT bike_id)
@@ -24,6 +25,7 @@ def test_approx_distinct_bikes(spark, data_dir, duck):
         assert found[:3] == true[:3] and found[3] == pytest.approx(true[3], rel=0.05)
 
 
+@also_on_odd_city
 def test_approx_distance_quantiles(spark, data_dir, duck):
     ordered = f"""WITH {placed(TAXI, "borough")} SELECT borough1, list(trip_distance ORDER BY trip_distance)
                   FROM placed WHERE borough1 IS NOT NULL AND trip_distance > 0 GROUP BY 1"""
@@ -43,6 +45,7 @@ def assert_heavy_routes(rows, counts, one_in):
         assert counts[pickup, dropoff] >= total / one_in / 2
 
 
+@also_on_odd_city
 def test_approx_heavy_routes(spark, data_dir, duck):
     routes = duck.sql(f"WITH {placed(TAXI, 'block')} SELECT block1, block2 FROM placed WHERE located").fetchall()
     assert_heavy_routes(rows_of(estimates.approx_heavy_routes(spark, data_dir)), Counter(routes), 2000)
@@ -61,6 +64,7 @@ def test_heavy_routes_with_far_more_routes_than_counters(spark):
     assert_heavy_routes(rows, counts, 100)
 
 
+@also_on_odd_city
 def test_stratified_trip_sample(spark, data_dir, duck):
     trips = duck.sql(f"""WITH {placed(TAXI, "borough")}
         SELECT DISTINCT trip_id, file_month, borough1, coalesce(day(pickup_datetime) <= 15, false) FROM placed""")
@@ -130,6 +134,7 @@ def test_rider_type_model_with_next_to_nothing_to_learn_from(spark, tmp_path, kn
     assert scored.customer_chance == (0.5 if not known_types else known_types[0] == "Customer")
 
 
+@also_on_odd_city
 def test_station_profile_clusters(spark, data_dir, duck):
     hours = duck.sql("""SELECT start_station_id, list(hour(start_time)) FROM bike_trips
         WHERE start_station_id IS NOT NULL AND start_time IS NOT NULL GROUP BY 1 HAVING count(*) >= 10 ORDER BY 1""")
@@ -165,6 +170,7 @@ def test_forecast_beats_repeating_the_last_week(spark, data_dir, duck):
     assert error <= baseline and rows.where("forecast < 0").isEmpty()
 
 
+@also_on_odd_city
 def test_gravity_model_equals_least_squares(spark, data_dir, duck):
     flows = duck.sql(f"""WITH {placed(BOTH_FEEDS, "hood")}
         SELECT feed, 1, ln(sum(count(*)) OVER (PARTITION BY feed, hood1)),

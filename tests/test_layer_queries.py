@@ -12,7 +12,7 @@ from dockscout.plans import access, layers, loading, rankings, reconcile
 from dockscout.plans.common_sql import neighbors, state_plane, usable
 from dockscout.plans.rankings_sql import BLOCK_END_COUNTS
 from tests import brute_force
-from tests.helpers import assert_same_rows
+from tests.helpers import also_on_odd_city, assert_same_rows
 from tests.test_shapes import assert_is_buffer
 
 
@@ -44,6 +44,7 @@ def centroid(ring):
     return [ring[0][axis] + (v[:-1] + v[1:]) @ twice / twice.sum() / 3 for axis, v in enumerate((x, y))]
 
 
+@also_on_odd_city
 def test_project_zones(spark, data_dir, duck):
     expected = projected_shapes_of(duck, "region_blocks", "objectid")
     rows = layers.project_zones(spark, data_dir).collect()
@@ -55,6 +56,7 @@ def test_project_zones(spark, data_dir, duck):
         assert row.area_sqft == near(brute_force.area(expected[row.block_id]))
 
 
+@also_on_odd_city
 def test_zone_hulls(spark, data_dir, duck):
     expected = []
     for block_id, shape in shapes_of(duck, "region_blocks").items():
@@ -64,6 +66,7 @@ def test_zone_hulls(spark, data_dir, duck):
     assert_same_rows(layers.zone_hulls(spark, data_dir), expected)
 
 
+@also_on_odd_city
 def test_county_hulls(spark, data_dir, duck):
     expected = []
     for county, shapes in region_by(duck, 5).items():
@@ -73,6 +76,7 @@ def test_county_hulls(spark, data_dir, duck):
     assert_same_rows(layers.county_hulls(spark, data_dir), expected)
 
 
+@also_on_odd_city
 def test_block_layer_summary(spark, data_dir, duck):
     shapes = list(shapes_of(duck, "blocks").values())
     outer, union = hull_of(*shapes), brute_force.covered_area([hull_of(shape) for shape in shapes])
@@ -80,6 +84,7 @@ def test_block_layer_summary(spark, data_dir, duck):
     assert_same_rows(layers.block_layer_summary(spark, data_dir), [expected])
 
 
+@also_on_odd_city
 def test_dissolve_tracts(spark, data_dir, duck):
     tracts, rows = region_by(duck, 11), layers.dissolve_tracts(spark, data_dir).collect()
     assert sorted(row.tract for row in rows) == sorted(tracts)
@@ -99,6 +104,7 @@ def test_dissolve_tracts(spark, data_dir, duck):
         assert [row.area, row.perimeter] == near([brute_force.area(polygons), brute_force.perimeter(row.outline)])
 
 
+@also_on_odd_city
 def test_dissolve_county_hulls(spark, data_dir, duck):
     counties, rows = region_by(duck, 5), layers.dissolve_county_hulls(spark, data_dir).collect()
     assert sorted(row.county for row in rows) == sorted(counties)
@@ -110,6 +116,7 @@ def test_dissolve_county_hulls(spark, data_dir, duck):
         assert row.union_area == near(brute_force.covered_area([*hulls, row.outline]))
 
 
+@also_on_odd_city
 def test_buffer_zones(spark, data_dir, duck):
     shapes, rows = shapes_of(duck, "region_blocks"), layers.buffer_zones(spark, data_dir).collect()
     assert sorted(row.block_id for row in rows) == sorted(shapes)
@@ -121,6 +128,7 @@ def test_buffer_zones(spark, data_dir, duck):
         assert row.area == near(brute_force.area(row.outline))
 
 
+@also_on_odd_city
 def test_simplify_zones(spark, data_dir, duck):
     shapes, rows = shapes_of(duck, "region_blocks"), layers.simplify_zones(spark, data_dir).collect()
     assert sorted(row.block_id for row in rows) == sorted(shapes)
@@ -144,11 +152,12 @@ def test_simplify_zones(spark, data_dir, duck):
     assert sum(row.vertices_after for row in rows) <= 0.8 * sum(row.vertices_before for row in rows)
 
 
+@also_on_odd_city
 def test_block_neighborhood_overlay(spark, data_dir, duck):
     blocks, zones = shapes_of(duck, "blocks"), shapes_of(duck, "neighborhoods", "zone_pos")
     found = layers.block_neighborhood_overlay(spark, data_dir)
     zone_points = {pos: np.array(brute_force.vertices(zone)) for pos, zone in zones.items()}
-    checked, expected = sorted(blocks)[::15], []
+    checked, expected = sorted(blocks)[:: 1 + len(blocks) // 250], []
     for block_id in checked:
         points = np.array(brute_force.vertices(blocks[block_id]))
         for pos, other in zone_points.items():
@@ -159,6 +168,7 @@ def test_block_neighborhood_overlay(spark, data_dir, duck):
     assert_same_rows(among_checked, [row for row in expected if row[3] >= 0.001], rel=1e-7)
 
 
+@also_on_odd_city
 def test_contiguous_areas(spark, data_dir, duck):
     links = duck.sql(f"WITH {neighbors('region_blocks')} SELECT a, b FROM neighbors").fetchall()
     areas = brute_force.components(shapes_of(duck, "region_blocks"), links)
@@ -166,6 +176,7 @@ def test_contiguous_areas(spark, data_dir, duck):
     assert_same_rows(layers.contiguous_areas(spark, data_dir), [(no, area, sizes[area]) for no, area in areas.items()])
 
 
+@also_on_odd_city
 def test_station_coverage_area(spark, data_dir, duck):
     zones = projected_shapes_of(duck, "neighborhoods", "zone_pos")
     positions = f"SELECT {state_plane('longitude', 'latitude')} FROM stations WHERE {usable('longitude', 'latitude')}"

@@ -10,7 +10,7 @@ from dockscout.plans import access, demand, expansion, flows, stations
 from dockscout.plans.common_sql import DEMAND, SERVED, SHORT_TAXI, docked, neighbors, placed, state_plane, usable
 from dockscout.plans.flows_sql import CORRIDORS
 from tests import brute_force
-from tests.helpers import assert_same_rows
+from tests.helpers import also_on_odd_city, assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -28,12 +28,14 @@ def trip_ends(duck):
     return dict(duck.sql(f"WITH {DEMAND} FROM demand").fetchall())
 
 
+@also_on_odd_city
 def test_hops_to_service(spark, data_dir, borders, served, trip_ends):
     paths = brute_force.best_paths([(a, b, 1) for a, b in borders], served)
     expected = [(block, *paths.get(block, [None] * 3)[1:]) for block in trip_ends]
     assert_same_rows(access.hops_to_service(spark, data_dir), expected)
 
 
+@also_on_odd_city
 def test_greedy_station_placement(spark, data_dir, borders, served, trip_ends):
     beside = brute_force.adjacency(borders)
     covered, expected, total = served.union(*(beside[block] for block in served)), [], 0
@@ -46,6 +48,7 @@ def test_greedy_station_placement(spark, data_dir, borders, served, trip_ends):
     assert_same_rows(expansion.greedy_station_placement(spark, data_dir), [row for row in expected if row[2]])
 
 
+@also_on_odd_city
 def test_expansion_zones(spark, data_dir, borders, served, trip_ends):
     mean = np.mean(list(trip_ends.values()))
     zones = brute_force.components({block for block, ends in trip_ends.items() if ends > mean} - served, borders)
@@ -71,6 +74,7 @@ def test_expansion_plan_stays_linked_and_within_budget(spark, data_dir, duck):
     assert 0 <= terms.budget - spent < terms.station_cost + terms.min_docks * terms.dock_cost
 
 
+@also_on_odd_city
 def test_kmeans_station_sites(spark, data_dir, duck):
     pickups = duck.sql(f"""
         WITH {placed(SHORT_TAXI, "block")}, {docked()}
@@ -88,12 +92,14 @@ def test_kmeans_station_sites(spark, data_dir, duck):
     assert squared.min(axis=1).sum() <= ((points[:, None] - plain) ** 2).sum(axis=2).min(axis=1).sum()
 
 
+@also_on_odd_city
 def test_pickup_density_clusters(spark, data_dir, duck):
     points = duck.sql(f"SELECT DISTINCT trip_id, x1, y1 FROM {SHORT_TAXI} WHERE {usable('x1', 'y1')}").fetchall()
     expected = brute_force.dbscan(points, 0.05, max(5, math.ceil(len(points) / 2000)))
     assert_same_rows(demand.pickup_density_clusters(spark, data_dir), expected)
 
 
+@also_on_odd_city
 def test_station_pagerank(spark, data_dir, duck):
     pairs = duck.sql("SELECT start_station_id a, end_station_id b, 1 FROM bike_trips WHERE a + b IS NOT NULL")
     rides = pairs.fetchall()
@@ -102,6 +108,7 @@ def test_station_pagerank(spark, data_dir, duck):
     assert_same_rows(stations.station_pagerank(spark, data_dir), expected)
 
 
+@also_on_odd_city
 def test_ride_time_paths(spark, data_dir, duck):
     rides = "(SELECT start_station_id a, end_station_id b, trip_duration t FROM bike_trips WHERE a <> b AND t > 0)"
     legs = duck.sql(f"SELECT a, b, list(t ORDER BY t)[(count(*) + 1) // 2] FROM {rides} GROUP BY a, b").fetchall()
@@ -111,6 +118,7 @@ def test_ride_time_paths(spark, data_dir, duck):
     assert_same_rows(stations.ride_time_paths(spark, data_dir), expected)
 
 
+@also_on_odd_city
 def test_flow_communities(spark, data_dir, duck):
     links = duck.sql(f"SELECT block_a, block_b, trips FROM ({CORRIDORS})").fetchall()
     rows = flows.flow_communities(spark, data_dir).collect()

@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 import dockscout
 from dockscout.catalog import all_queries
-from tests.helpers import assert_same_rows
+from tests.helpers import also_on_odd_city, assert_same_rows
 
 QUERIES = all_queries()
 DEFINITIONS = {
@@ -21,6 +21,7 @@ DEFINITIONS = {
 
 
 @pytest.mark.parametrize("name", sorted(DEFINITIONS))
+@also_on_odd_city
 def test_query_equals_its_definition(spark, data_dir, duck, name):
     result, expected = QUERIES[name](spark, data_dir), duck.sql(DEFINITIONS[name]).to_arrow_table()
     assert result.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
