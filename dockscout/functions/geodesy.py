@@ -22,11 +22,20 @@ def is_usable(lon: str, lat: str) -> Column:
     return F.expr(f"{lon} BETWEEN -180 AND 180 AND {lat} > -90 AND {lat} < 90 AND ({lon} != 0 OR {lat} != 0)")
 
 
+def _half_chord_squared(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
+    along = f"pow(sin(radians({lat2} - {lat1}) * 0.5d), 2)"
+    return f"{along} + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) * 0.5d), 2)"
+
+
+def within_miles_sql(lon1: str, lat1: str, lon2: str, lat2: str, miles: float) -> str:
+    """SQL for whether two points are at most ``miles`` apart, which is cheaper than their distance."""
+    half_chord = math.sin(min(miles / EARTH_RADIUS_MILES, math.pi) / 2)
+    return f"{_half_chord_squared(lon1, lat1, lon2, lat2)} <= {half_chord**2}d"
+
+
 def haversine_sql(lon1: str, lat1: str, lon2: str, lat2: str, radius: float = EARTH_RADIUS_MILES) -> str:
-    """``haversine`` as SQL text, for use inside array functions."""
-    along = f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
-    across = f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
-    distance = f"{2 * radius}d * asin(sqrt(greatest(0d, least(1d, {along} + {across}))))"
+    """``haversine`` as SQL text, for use inside larger expressions."""
+    distance = f"{2 * radius}d * asin(sqrt(greatest(0d, least(1d, {_half_chord_squared(lon1, lat1, lon2, lat2)}))))"
     return f"if({lon1} + {lat1} + {lon2} + {lat2} IS NULL, NULL, {distance})"
 
 

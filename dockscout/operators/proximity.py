@@ -12,7 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockscout.functions.geodesy import EARTH_RADIUS_MILES, MILES_PER_DEGREE, haversine, haversine_sql, is_usable
+from dockscout.functions.geodesy import (
+    EARTH_RADIUS_MILES,
+    MILES_PER_DEGREE,
+    haversine,
+    haversine_sql,
+    is_usable,
+    within_miles_sql,
+)
 from dockscout.functions.grid import Grid, cell_key
 from dockscout.operators.frames import compiled_apart, side_table
 from dockscout.storage import materialize
@@ -58,8 +65,8 @@ class SitesInReach:
 
     def _reaches(self, where: str) -> Column:
         same_cell = self.grid.cell_of("point.longitude", "point.latitude") == F.col("site.cell")
-        distance = haversine_sql("point.longitude", "point.latitude", "site.site_lon", "site.site_lat")
-        return same_cell & F.expr(f"({where}) AND (site.covers_cell OR {distance} <= {self.miles}d)")
+        close = within_miles_sql("point.longitude", "point.latitude", "site.site_lon", "site.site_lat", self.miles)
+        return same_cell & F.expr(f"({where}) AND (site.covers_cell OR {close})")
 
 
 @dataclass(frozen=True)
@@ -108,8 +115,9 @@ class NearestSites:
         """
         lon, lat = f"point.{prefix}longitude", f"point.{prefix}latitude"
         same_cell = self.grid.cell_of(lon, lat) == F.col("site.cell")
-        distance = haversine_sql(lon, lat, "site.site_lon", "site.site_lat")
-        in_range = F.expr("true" if self.max_miles is None else f"{distance} <= {self.max_miles}d")
+        pair = lon, lat, "site.site_lon", "site.site_lat"
+        distance = haversine_sql(*pair)
+        in_range = F.expr("true" if self.max_miles is None else within_miles_sql(*pair, self.max_miles))
         offers = compiled_apart(points).alias("point").join(self.cells.alias("site"), same_cell & in_range, "left")
         measured = offers.selectExpr(
             "point.*", f"site.site_id AS {prefix}site_id", f"{distance} AS {prefix}miles", "site.place AS _place"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockscout.functions.geodesy import is_usable
+from dockscout.operators.frames import side_table
 from dockscout.operators.geocoding import CityLayers
 from dockscout.operators.trips import COORDINATES, filter_metered, rides_as_trips, stack_ends
 from dockscout.plans.rankings import block_activity, city_layers
@@ -46,20 +47,30 @@ def apply_deliveries(table: MergedTable, rows: DataFrame, prepare: Step, fold: S
 def update_trip_records(trips: DataFrame, folder: str, per_commit: int = DELIVERIES_PER_COMMIT) -> DataFrame:
     """Keep each trip's whole record with the highest ``trip_id``, its ``first_trip_id`` and its ``n_versions``.
 
-    The table is divided by the month of the pickup, which a correction cannot change.
+    The table is divided by the month of the pickup, which a correction cannot change. Few trips have more than one
+    record, so a narrow pass over hashes finds those first, and only their whole records are compared.
     """
     details = [name for name in trips.columns if name not in TRIP_IDENTITY]
 
     def prepare(delivery: DataFrame) -> DataFrame:
-        return delivery.distinct().selectExpr("*", "trip_id AS first_trip_id", "1L AS n_versions")
+        return delivery.selectExpr("*", "trip_id AS first_trip_id", "1L AS n_versions")
 
     def fold(records: DataFrame) -> DataFrame:
-        merged = records.groupBy(*TRIP_IDENTITY).agg(
-            F.max_by(F.struct(*details), "trip_id").alias("latest"),
-            F.min("first_trip_id").alias("first_trip_id"),
-            F.sum("n_versions").alias("n_versions"),
+        hashed = records.withColumn("identity", F.xxhash64(*TRIP_IDENTITY))
+        repeated = side_table(hashed.groupBy("identity").count().where("count > 1").select("identity"))
+        merged = (
+            hashed.join(repeated, "identity", "left_semi")
+            .distinct()
+            .groupBy(*TRIP_IDENTITY)
+            .agg(
+                F.max_by(F.struct(*details), "trip_id").alias("latest"),
+                F.min("first_trip_id").alias("first_trip_id"),
+                F.sum("n_versions").alias("n_versions"),
+            )
+            .select("*", "latest.*")
         )
-        return merged.select("*", "latest.*").select(*records.columns)
+        single = hashed.join(repeated, "identity", "left_anti")
+        return single.select(*records.columns).union(merged.select(*records.columns))
 
     table = MergedTable(trips.sparkSession, folder, part_by=month_of("pickup_datetime"))
     return apply_deliveries(table, trips, prepare, fold, per_commit)

@@ -33,9 +33,15 @@ def drop_header_rows(lines: DataFrame, prefix: str = HEADER_PREFIX) -> DataFrame
 
 
 def complete_trips(lines: DataFrame, needed: Sequence[str] = RANKING_FIELDS) -> DataFrame:
-    """The lines whose ``needed`` fields can all be read, with those fields. No other field is looked at."""
-    typed = _with_fields(drop_header_rows(lines), needed)
-    return typed.dropna(subset=list(needed)).drop("fields", "line_text")
+    """The lines whose ``needed`` fields can all be read, with those fields. No other field is looked at.
+
+    Fields are read one after the other, so a later filter on the distance spares reading the coordinates.
+    """
+    up_to_last_needed = F.split("line_text", ",", 2 + max(_FIELD_NO[name] for name in needed))
+    trips = drop_header_rows(lines).withColumn("fields", up_to_last_needed)
+    for name in needed:
+        trips = with_computed(trips, **{name: _field(name)}).where(f"{name} IS NOT NULL")
+    return trips.drop("fields", "line_text")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -53,7 +59,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
              WHEN {unreadable} THEN 'bad_number'
              WHEN {absent} THEN 'incomplete'
              ELSE 'complete' END""")
-    return _with_fields(lines, RANKING_FIELDS).withColumn("line_class", line_class)
+    split = lines.withColumn("fields", F.split("line_text", ","))
+    return with_computed(split, **{name: _field(name) for name in RANKING_FIELDS}).withColumn("line_class", line_class)
 
 
 def typed_trips(lines: DataFrame) -> DataFrame:
@@ -69,11 +76,6 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return rejected.selectExpr("file_name", "line_no", "file_month", "line_class AS reason", "line_text")
 
 
-def _with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    split = lines.withColumn("fields", F.split("line_text", ","))
-    return with_computed(split, **{name: _field(name) for name in names})
-
-
 def _field(name: str) -> Column:
     text = F.expr(f"get(fields, {_FIELD_NO[name]})")
     if TAXI_FIELDS[name] == "string":

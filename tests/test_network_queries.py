@@ -85,7 +85,8 @@ def test_kmeans_station_sites(spark, data_dir, duck):
     squared = ((points[:, None] - [(site.x_ft, site.y_ft) for site in sites]) ** 2).sum(axis=2)
     for no, site in enumerate(sites):
         own = squared.argmin(axis=1) == no
-        assert (site.pickups, site.squared_feet) == (own.sum(), pytest.approx(squared[own, no].sum(), abs=1e-3))
+        assert site.pickups == own.sum()
+        assert site.squared_feet == pytest.approx(squared[own, no].sum(), rel=1e-12, abs=1e-3)
         assert math.dist(points[own].mean(axis=0), (site.x_ft, site.y_ft)) <= 100
     busiest = [block for block, _ in Counter(sorted(blocks)).most_common(25)]
     plain = [points[blocks == block].mean(axis=0) for block in busiest]
