@@ -18,6 +18,7 @@ def improve_communities(links: pd.DataFrame, total_degree: float) -> pd.DataFram
     ``links`` are all links that leave the shard's nodes, with the source's ``community``. Those that end in other
     shards only count towards degrees.
     """
+    links = links.sort_values(["source", "target"])
     nodes, first, source = np.unique(links["source"], return_index=True, return_inverse=True)
     weight = links["weight"].to_numpy(float) / total_degree
     degree = np.bincount(source, weight)

@@ -47,10 +47,10 @@ def with_join_strategy(rows: DataFrame, size_in_bytes: int) -> DataFrame:
     return rows.hint("broadcast" if size_in_bytes <= broadcast_limit(rows.sparkSession) else "merge")
 
 
-def total_bytes(rows: DataFrame) -> Column:
+def total_bytes(rows: DataFrame, where: str = "true") -> Column:
     """An aggregate that measures how much memory ``rows`` take."""
     row_size = " + ".join(_size_of(f"`{field.name}`", field.dataType) for field in rows.schema)
-    return F.expr(f"coalesce(sum(8L + {row_size}), 0)")
+    return F.expr(f"coalesce(sum(8L + {row_size}) FILTER (WHERE {where}), 0)")
 
 
 def _size_of(value: str, data_type: DataType) -> str:

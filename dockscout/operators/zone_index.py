@@ -72,9 +72,9 @@ class ZoneIndex:
         shards = math.ceil((vertices + 1) / _VERTICES_PER_SHARD)
         labeled = zones.select("zone_pos", "coordinates", F.struct(*attributes).alias("label"))
         pieces = materialize(_pieces(_rising_edges(labeled, containment), grid, shards))
-        size, overlaps = pieces.agg(total_bytes(pieces), F.expr("any(shadows)")).first()
-        pieces = with_join_strategy(pieces, size)
-        return cls(pieces, pieces.where("shadows") if overlaps else None, tuple(attributes), containment, grid, plane)
+        size, shadowing_size = pieces.agg(total_bytes(pieces), total_bytes(pieces, where="shadows")).first()
+        shadowing = with_join_strategy(pieces.where("shadows"), shadowing_size) if shadowing_size else None
+        return cls(with_join_strategy(pieces, size), shadowing, tuple(attributes), containment, grid, plane)
 
     def every_zone(self, points: DataFrame, x: str, y: str, prefix: str = "") -> DataFrame:
         """One row per point and zone that holds it. A point in no zone keeps one row, with null attributes."""

@@ -3,6 +3,7 @@
 A table records which deliveries it holds, in the same commit as their rows. So a delivery that comes again changes
 nothing, and a run that was stopped goes on with the first delivery that is missing. Every merge here gives the same
 table whatever the order of the deliveries, which lets a backlog be merged several deliveries at a time.
+A delivery is known by its ``file_month`` alone, so it must be complete when it is first merged.
 """
 
 from __future__ import annotations

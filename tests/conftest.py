@@ -14,10 +14,11 @@ from tests.helpers import connect
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder of tables, within TEST_DATA_DIR, to test on")
     parser.addoption("--city-seed", type=int, default=0, help="the seed from which the odd city is built")
+    parser.addoption("--as-if-large", action="store_true", help="take the plans for data that exceeds every size limit")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(request, tmp_path_factory):
     session = build_session(
         master="local[*]",
         settings={
@@ -30,6 +31,10 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    if request.config.getoption("--as-if-large"):
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        session.conf.set(settings.BROADCAST_LIMIT, -1)
+        session.conf.set(settings.ROWS_PER_TASK, 100)
     return session
 
 
