@@ -11,10 +11,10 @@ from dockscout.functions.geodesy import DEGREES_SRID
 from dockscout.jobs import Report
 from dockscout.operators.geocoding import CityLayers
 from dockscout.operators.measures import zone_areas
-from dockscout.plans.layers import summarize_layer
+from dockscout.operators.ordering import number_rows
+from dockscout.plans.layers import summarize_layer, summary_shapes
 from dockscout.sinks.geojson import with_properties, write_geojson
 from dockscout.sources import geojson
-from dockscout.storage import materialize
 
 # Paths with these endings hold one feature per line; all others hold FeatureCollections.
 LINE_DELIMITED = (".geojsonl", ".ndjson")
@@ -43,9 +43,8 @@ def read_city_layers(spark: SparkSession, blocks: str, boroughs: str, srid: int
 
 def block_layer_summary(spark: SparkSession, blocks: str, out: str) -> Report:
     """Measure a block layer, and draw the union of its blocks' hulls and that union's hull in OUT/shapes."""
-    summary = materialize(summarize_layer(read_blocks(spark, blocks)))
-    both = "posexplode(map('hull_union', hull_union, 'layer_hull', layer_hull)) AS (feature_id, shape, coordinates)"
-    drawn = summary.selectExpr(both).dropna()
+    layer = read_blocks(spark, blocks)
+    drawn = number_rows(summary_shapes(layer), ["shape"], "feature_id")
     features = zone_areas(drawn).withColumn("geom_type", shapes.geometry_type("coordinates"))
     files = write_geojson(with_properties(features, ["shape", "area"]), f"{out}/shapes")
-    return {**summary.drop("hull_union", "layer_hull").first().asDict(), "files": files}
+    return {**summarize_layer(layer).first().asDict(), "files": files}

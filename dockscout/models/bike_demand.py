@@ -49,6 +49,9 @@ def predict_block_demand(trips: DataFrame, rides: DataFrame, blocks: DataFrame,
 
 
 def block_bike_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted bike use for every block, for scoring new station sites."""
+    """Predicted bike use for every block, for scoring new station sites.
+
+    The job of the same name in ``jobs.training`` keeps what it learned and reports its error.
+    """
     tables = read_tables(spark, data_dir, "taxi_trips", "bike_trips", "blocks")
     return predict_block_demand(*tables, scratch_folder(spark, "bike-demand")).logged("Bike demand per block")

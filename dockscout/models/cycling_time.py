@@ -61,6 +61,9 @@ def _journeys(trips: DataFrame, feed: str, record_id: str, seconds: Column) -> D
 
 
 def cycling_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each short taxi trip would have taken by bike, beside the model's predictions for held-out rides."""
+    """How long each short taxi trip would have taken by bike, beside the model's predictions for held-out rides.
+
+    The job of the same name in ``jobs.training`` keeps what it learned and reports its error.
+    """
     rides, trips = read_tables(spark, data_dir, "bike_trips", "taxi_trips")
     return predict_cycling_times(rides, trips, scratch_folder(spark, "cycling-time")).logged("Cycling time")

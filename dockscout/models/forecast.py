@@ -77,5 +77,8 @@ def _daily_pickups(trips: DataFrame, neighborhoods: DataFrame) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four weeks of forecast daily taxi pickups for every neighborhood, beside what happened."""
+    """Four weeks of forecast daily taxi pickups for every neighborhood, beside what happened.
+
+    The job of the same name in ``jobs.training`` stores the forecast and reports its error.
+    """
     return forecast_pickups(*read_tables(spark, data_dir, "taxi_trips", "neighborhoods")).logged("Pickup forecast")

@@ -65,6 +65,9 @@ def _area_under_roc(labeled: DataFrame) -> float | None:
 
 
 def rider_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that a ride was a casual customer's, for held-out rides and those with no rider type."""
+    """The chance that a ride was a casual customer's, for held-out rides and those with no rider type.
+
+    The job of the same name in ``jobs.training`` keeps what it learned and reports its error.
+    """
     rides = read_table(spark, data_dir, "bike_trips")
     return predict_rider_types(rides, scratch_folder(spark, "rider-type")).logged("Rider type")

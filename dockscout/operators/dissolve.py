@@ -14,7 +14,7 @@ from dockscout.kernels.arrays import in_slices
 from dockscout.kernels.boundaries import tile_boundaries
 from dockscout.kernels.outlines import outline_per_row
 from dockscout.operators.boxes import BOX, grid_for, zone_bounds
-from dockscout.operators.edges import boundary_edges
+from dockscout.operators.edges import EDGE, boundary_edges, directed_ends
 from dockscout.operators.frames import side_table, spread
 from dockscout.storage import materialize
 
@@ -33,17 +33,19 @@ def dissolve(zones: DataFrame, by: str | None = None, zones_per_tile: int = ZONE
     return stitch_outlines(union_edges(zones, by, zones_per_tile=zones_per_tile), by)
 
 
+def union_area(zones: DataFrame) -> DataFrame:
+    """One row with the ``area`` that the zones cover together. It is a sum over edges, so nothing is stitched."""
+    edges = union_edges(zones.withColumn("layer", F.lit(0)), "layer")
+    # The shoelace formula, measured from the mean x so that it stays precise far from the origin.
+    return edges.selectExpr("count(*) * covar_pop((x1 + x2) / 2, y2 - y1) AS area")
+
+
 def dissolve_adjoining(zones: DataFrame, by: str) -> DataFrame:
     """A much cheaper ``dissolve`` for zones that do not overlap: an inner border is run once in each direction."""
-    forward = "(x1 < x2 OR (x1 = x2 AND y1 < y2))"
-    runs = boundary_edges(zones, [by]).selectExpr(
-        by,
-        *(f"if({forward}, {axis}{end}, {axis}{3 - end}) AS {axis}{end}" for end in (1, 2) for axis in "xy"),
-        f"if({forward}, 1, -1) AS direction",
-    )
-    unpaired = runs.groupBy(by, "x1", "y1", "x2", "y2").agg(F.sum("direction").alias("net")).where("net != 0")
-    ends = (f"if(net > 0, {axis}{end}, {axis}{3 - end}) AS {axis}{end}" for end in (1, 2) for axis in "xy")
-    return stitch_outlines(unpaired.selectExpr(by, *ends), by)
+    forward = "x1 < x2 OR (x1 = x2 AND y1 < y2)"
+    runs = boundary_edges(zones, [by]).selectExpr(by, *directed_ends(forward, EDGE), f"if({forward}, 1, -1) AS way")
+    unpaired = runs.groupBy(by, *EDGE).agg(F.sum("way").alias("net")).where("net != 0")
+    return stitch_outlines(unpaired.selectExpr(by, *directed_ends("net > 0", EDGE)), by)
 
 
 def union_edges(zones: DataFrame, by: str, weight: str = "1", zones_per_tile: int = ZONES_PER_TILE) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from dockscout.functions import shapes
 
+EDGE = ("x1", "y1", "x2", "y2")
+
 
 def rings(zones: DataFrame, keep: Sequence[str], shape: str = "coordinates") -> DataFrame:
     """One row per ring: the ``keep`` columns, ``polygon_no``, ``ring_no`` (0 is the outer ring) and ``ring``."""
@@ -32,18 +34,14 @@ def typical_length(edges: DataFrame) -> float:
     return edges.selectExpr("sqrt(avg(pow(bx - ax, 2) + pow(by - ay, 2)))").first()[0] or 0.0
 
 
-def _directed(forward: str) -> list[str]:
-    """The ends ``x1, y1, x2, y2`` of an edge: as stored where ``forward`` holds, and swapped elsewhere."""
-    return [
-        f"if({forward}, ax, bx) AS x1",
-        f"if({forward}, ay, by) AS y1",
-        f"if({forward}, bx, ax) AS x2",
-        f"if({forward}, by, ay) AS y2",
-    ]
+def directed_ends(forward: str, ends: Sequence[str] = ("ax", "ay", "bx", "by")) -> list[str]:
+    """SQL for the columns ``x1, y1, x2, y2``: an edge's ``ends`` where ``forward`` holds, and swapped elsewhere."""
+    swapped = [*ends[2:], *ends[:2]]
+    return [f"if({forward}, {own}, {other}) AS {name}" for name, own, other in zip(EDGE, ends, swapped)]
 
 
 # The ends of an edge with the lesser one first, which both of its owners agree on.
-UNDIRECTED_ENDS = _directed("ax < bx OR (ax = bx AND ay < by)")
+UNDIRECTED_ENDS = directed_ends("ax < bx OR (ax = bx AND ay < by)")
 
 
 def boundary_edges(zones: DataFrame, keep: Sequence[str], shape: str = "coordinates") -> DataFrame:
@@ -51,7 +49,7 @@ def boundary_edges(zones: DataFrame, keep: Sequence[str], shape: str = "coordina
     turned = rings(zones, keep, shape).withColumn(
         "forward", (shapes.signed_ring_area("ring") > 0) == (F.col("ring_no") == 0)
     )
-    return ring_edges(turned).where("ax != bx OR ay != by").selectExpr(*keep, *_directed("forward"))
+    return ring_edges(turned).where("ax != bx OR ay != by").selectExpr(*keep, *directed_ends("forward"))
 
 
 def shared_borders(zones: DataFrame, zone_id: str, attributes: Sequence[str] = ()) -> DataFrame:
@@ -67,7 +65,7 @@ def shared_borders(zones: DataFrame, zone_id: str, attributes: Sequence[str] = (
         .where("ax != bx OR ay != by")
         .selectExpr(f"struct({', '.join(keep)}) AS zone", *UNDIRECTED_ENDS)
     )
-    sides = edges.groupBy("x1", "y1", "x2", "y2").agg(F.collect_set("zone").alias("zones")).where("size(zones) > 1")
+    sides = edges.groupBy(*EDGE).agg(F.collect_set("zone").alias("zones")).where("size(zones) > 1")
     return (
         sides.selectExpr("hypot(x2 - x1, y2 - y1) AS length", "zones", "explode(zones) AS a")
         .selectExpr("length", "a", "explode(zones) AS b")

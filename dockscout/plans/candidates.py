@@ -127,19 +127,28 @@ def _without_geometry(features: DataFrame) -> DataFrame:
 
 
 def candidate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw taxi lines and the station list to the busy blocks that need a bike station."""
+    """From raw taxi lines and the station list to the busy blocks that need a bike station.
+
+    The job of the same name in ``jobs.maps`` runs this from raw files and writes its output.
+    """
     lines, *others = read_tables(spark, data_dir, "taxi_lines", "stations", "blocks", "block_outlines", "boroughs")
     return _without_geometry(find_candidate_sites(complete_trips(lines), *others))
 
 
 def unserved_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The blocks that rank among a borough's busiest in some year and have no bike station at all."""
+    """The blocks that rank among a borough's busiest in some year and have no bike station at all.
+
+    The job of the same name in ``jobs.maps`` writes the result out.
+    """
     tables = read_tables(spark, data_dir, "taxi_trips", "stations", "blocks", "block_outlines", "boroughs")
     return find_unserved_blocks(*tables)
 
 
 def candidate_map_from_saved(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The candidate map from rankings and served lists that other runs saved as text."""
+    """The candidate map from rankings and served lists that other runs saved as text.
+
+    The job of the same name in ``jobs.maps`` runs this from raw files and writes its output.
+    """
     lines, outlines = read_tables(spark, data_dir, "saved_lines", "block_outlines")
     rankings = ranking_entries(lines.where("file_kind = 'ranking'"))
     remaining = remaining_saved_entries(rankings, block_ids(lines.where("file_kind = 'served'")))
@@ -147,7 +156,10 @@ def candidate_map_from_saved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bike station with the id and the outline of its block."""
+    """Every bike station with the id and the outline of its block.
+
+    The job of the same name in ``jobs.maps`` runs this from raw files and writes its output.
+    """
     return station_outlines(*read_tables(spark, data_dir, "stations", "block_outlines"))
 
 

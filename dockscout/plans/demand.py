@@ -181,7 +181,10 @@ def pickup_clusters(trips: DataFrame, miles: float = 0.05) -> DataFrame:
 
 
 def block_activity_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All blocks with their short taxi trips, bike rides and stations side by side."""
+    """All blocks with their short taxi trips, bike rides and stations side by side.
+
+    The job of the same name in ``jobs.maps`` writes the result out.
+    """
     return activity_by_block(*read_tables(spark, data_dir, "taxi_trips", "bike_trips", "stations", "blocks"))
 
 

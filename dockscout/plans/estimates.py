@@ -87,7 +87,10 @@ def sample_trips(trips: DataFrame, boroughs: DataFrame, one_in: int = 10, seed:
 
 
 def approx_distinct_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different bikes leave each station per year and overall, from stored monthly sketches."""
+    """About how many different bikes leave each station per year and overall, from stored monthly sketches.
+
+    The job of the same name in ``jobs.incremental`` does this in a folder that lasts from run to run.
+    """
     folder = scratch_folder(spark, "bike-sketches")
     sketches = monthly_bike_sketches(read_table(spark, data_dir, "bike_trips"))
     sketches.write.parquet(folder)

@@ -116,13 +116,19 @@ def block_communities(trips: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def top_origins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each neighborhood, the five origins that send it most taxi trips under two straight-line miles."""
+    """For each neighborhood, the five origins that send it most taxi trips under two straight-line miles.
+
+    The job of the same name in ``jobs.rankings`` runs this from raw files and writes its output.
+    """
     lines, neighborhoods = read_tables(spark, data_dir, "taxi_lines", "neighborhoods")
     return rank_origins(taxi.complete_trips(lines, taxi.POSITION_FIELDS), neighborhoods)
 
 
 def bike_neighborhood_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bike rides between neighborhoods, counted straight from the CSV lines."""
+    """Bike rides between neighborhoods, counted straight from the CSV lines.
+
+    The job of the same name in ``jobs.rankings`` runs this from raw files and writes its output.
+    """
     lines, neighborhoods = read_tables(spark, data_dir, "bike_lines", "neighborhoods")
     return bike_flows(bike.typed_rides(lines, bike.POSITION_FIELDS), neighborhoods)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockscout.functions import shapes
 from dockscout.functions.census import COUNTY, TRACT
 from dockscout.operators.boxes import BOX, zone_bounds
-from dockscout.operators.dissolve import dissolve, dissolve_adjoining
+from dockscout.operators.dissolve import dissolve, dissolve_adjoining, union_area
 from dockscout.operators.edges import shared_borders
 from dockscout.operators.graphs import connected_components
 from dockscout.operators.measures import (
@@ -36,20 +36,26 @@ _HULL_AS_SHAPE = "array(array(hull))"
 
 
 def summarize_layer(zones: DataFrame) -> DataFrame:
-    """One row: the zones' number and area, and the shapes ``hull_union`` and ``layer_hull`` with their measures."""
+    """One row: the zones' number and area, the area of the union of their hulls, and that union's hull measured."""
     hulls = materialize(hull_layer(zones.select("coordinates")))
-    union = zone_areas(dissolve(hulls).toDF("hull_union"), "hull_union", "hull_union_area")
-    outer = zone_centroids(layer_hull(hulls).selectExpr(f"{_HULL_AS_SHAPE} AS layer_hull"), "layer_hull")
+    outer = zone_centroids(layer_hull(hulls), _HULL_AS_SHAPE).selectExpr("area AS layer_hull_area", *_CENTROID)
     facts = (
         total_area(zones)
         .withColumnRenamed("n_zones", "n_blocks")
-        .unionByName(union, allowMissingColumns=True)
-        .unionByName(outer.selectExpr("layer_hull", "area AS layer_hull_area", *_CENTROID), allowMissingColumns=True)
+        .unionByName(union_area(hulls).toDF("hull_union_area"), allowMissingColumns=True)
+        .unionByName(outer, allowMissingColumns=True)
     )
     one_row = facts.agg(*(F.first(name, ignorenulls=True).alias(name) for name in facts.columns))
     return one_row.fillna(0.0, ["hull_union_area", "layer_hull_area"])
 
 
+def summary_shapes(zones: DataFrame) -> DataFrame:
+    """The ``coordinates`` of each ``shape`` that the summary measures: the ``hull_union`` and the ``layer_hull``."""
+    hulls = materialize(hull_layer(zones.select("coordinates")))
+    union = dissolve(hulls).selectExpr("'hull_union' AS shape", "outline AS coordinates")
+    return union.union(layer_hull(hulls).selectExpr("'layer_hull'", _HULL_AS_SHAPE))
+
+
 def block_shares(blocks: DataFrame, zones: DataFrame, min_share: float = MIN_OVERLAP_SHARE) -> DataFrame:
     """The ``overlap_area`` and ``block_share`` of each block in each zone (by ``zone_pos``), without slivers."""
     blocks = blocks.selectExpr("objectid AS block_id", "coordinates")
@@ -72,8 +78,11 @@ def _block_counts(blocks: DataFrame, by: str) -> DataFrame:
 
 
 def block_layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The block layer's total area, the area of the union of its blocks' hulls, and that union's hull and centroid."""
-    return summarize_layer(read_table(spark, data_dir, "blocks")).drop("hull_union", "layer_hull")
+    """The block layer's total area, the area of the union of its blocks' hulls, and that union's hull and centroid.
+
+    The job of the same name in ``jobs.layers`` runs this from raw files and writes its output.
+    """
+    return summarize_layer(read_table(spark, data_dir, "blocks"))
 
 
 def zone_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,12 +39,18 @@ def merge_lines(lines: DataFrame, lines_per_page: int = LINES_PER_PAGE) -> DataF
 
 
 def merge_bike_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly bike CSV files as one data set with a single header; every other line is kept as it is."""
+    """The monthly bike CSV files as one data set with a single header; every other line is kept as it is.
+
+    The job of the same name in ``jobs.loading`` runs this from raw files and writes its output.
+    """
     return merge_lines(read_table(spark, data_dir, "bike_lines"))
 
 
 def load_taxi_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw taxi lines as typed trips, without headers, blank lines and broken lines."""
+    """Raw taxi lines as typed trips, without headers, blank lines and broken lines.
+
+    The job of the same name in ``jobs.loading`` runs this from raw files and writes its output.
+    """
     return taxi.typed_trips(read_table(spark, data_dir, "taxi_lines")).select(
         "file_name",
         "line_no",
@@ -59,12 +65,18 @@ def load_taxi_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_bike_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw bike lines, in all their quoting styles and time formats, as typed rides."""
+    """Raw bike lines, in all their quoting styles and time formats, as typed rides.
+
+    The job of the same name in ``jobs.loading`` runs this from raw files and writes its output.
+    """
     return bike.typed_rides(read_table(spark, data_dir, "bike_lines")).select("file_name", "line_no", *BIKE_FIELDS)
 
 
 def load_zone_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Downloaded GeoJSON files as one zone table, with the stray comma of map exports repaired."""
+    """Downloaded GeoJSON files as one zone table, with the stray comma of map exports repaired.
+
+    The job of the same name in ``jobs.loading`` runs this from raw files and writes its output.
+    """
     collections = geojson.parse_collections(read_table(spark, data_dir, "layer_files"))
     return geojson.zone_rows(collections, ZONE_PROPERTIES).select(
         "file_name", "zone_pos", "objectid", "geoid", "neighborhood", "geom_type", "coordinates", "repaired"
@@ -72,5 +84,8 @@ def load_zone_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_saved_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Saved ranking text, plain or compacted, back as rows."""
+    """Saved ranking text, plain or compacted, back as rows.
+
+    The job of the same name in ``jobs.loading`` runs this from raw files and writes its output.
+    """
     return saved.ranking_entries(read_table(spark, data_dir, "saved_lines").where("file_kind = 'ranking'"))

@@ -84,7 +84,10 @@ def snap_pickups(trips: DataFrame, blocks: DataFrame, max_feet: float = 500.0) -
 
 
 def geocode_taxi_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both ends of every taxi trip tagged with block, borough and neighborhood."""
+    """Both ends of every taxi trip tagged with block, borough and neighborhood.
+
+    The job of the same name in ``jobs.loading`` writes the result out.
+    """
     tables = read_tables(spark, data_dir, "taxi_trips", "blocks", "boroughs", "neighborhoods")
     return tag_trips(*tables).select("trip_id", *ZONE_TAGS)
 

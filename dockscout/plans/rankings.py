@@ -107,7 +107,10 @@ def _delivered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each borough's ten blocks with most ends of taxi trips short enough to cycle."""
+    """Each borough's ten blocks with most ends of taxi trips short enough to cycle.
+
+    The job of the same name in ``jobs.rankings`` runs this from raw files and writes its output.
+    """
     return rank_busiest_blocks(_delivered_trips(spark, data_dir), city_layers(spark, data_dir))
 
 
@@ -122,18 +125,27 @@ def block_end_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_ranking_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The busiest blocks of every monthly delivery, as the lines of its saved and its compacted file."""
+    """The busiest blocks of every monthly delivery, as the lines of its saved and its compacted file.
+
+    The job of the same name in ``jobs.rankings`` runs this from raw files and writes its output.
+    """
     lines = monthly_lines(_delivered_trips(spark, data_dir), city_layers(spark, data_dir))
     return lines.withColumn("compact_line", compacted("saved_line"))
 
 
 def busiest_blocks_by_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each borough's ten busiest pickup blocks and ten busiest dropoff blocks, for trips up to two miles."""
+    """Each borough's ten busiest pickup blocks and ten busiest dropoff blocks, for trips up to two miles.
+
+    The job of the same name in ``jobs.rankings`` runs this from raw files and writes its output.
+    """
     return rank_by_end(_delivered_trips(spark, data_dir), city_layers(spark, data_dir))
 
 
 def end_hotspot_maps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The blocks on the pickup map and the dropoff map of the five main boroughs."""
+    """The blocks on the pickup map and the dropoff map of the five main boroughs.
+
+    The job of the same name in ``jobs.rankings`` runs this from raw files and writes its output.
+    """
     hotspots = end_hotspots(_delivered_trips(spark, data_dir), city_layers(spark, data_dir))
     codes = read_table(spark, data_dir, "blocks").selectExpr("objectid AS block_id", "geoid")
     return hotspots.join(codes, "block_id").select(*hotspots.columns, "geoid")

@@ -167,7 +167,10 @@ def _station_pairs(rides: DataFrame) -> DataFrame:
 
 
 def station_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Departures, arrivals and total use per station in the bike CSV lines, keyed by the text of its latitude."""
+    """Departures, arrivals and total use per station in the bike CSV lines, keyed by the text of its latitude.
+
+    The job of the same name in ``jobs.rankings`` runs this from raw files and writes its output.
+    """
     return usage_by_key(read_table(spark, data_dir, "bike_lines"))
 
 

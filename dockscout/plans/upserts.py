@@ -130,18 +130,27 @@ def update_station_registry(
 
 
 def upsert_taxi_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current record per taxi trip, as monthly deliveries bring repeats and corrected fares."""
+    """One current record per taxi trip, as monthly deliveries bring repeats and corrected fares.
+
+    The job of the same name in ``jobs.incremental`` does this in a folder that lasts from run to run.
+    """
     records = update_trip_records(read_table(spark, data_dir, "taxi_trips"), scratch_folder(spark, "trip-records"))
     return records.select("trip_id", "first_trip_id", "n_versions", "file_month", "tip_amount", "total_amount")
 
 
 def monthly_block_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly short-trip counts per block, built delivery by delivery, with late rows correcting earlier months."""
+    """Monthly short-trip counts per block, built delivery by delivery, with late rows correcting earlier months.
+
+    The job of the same name in ``jobs.incremental`` does this in a folder that lasts from run to run.
+    """
     trips = read_table(spark, data_dir, "taxi_trips")
     return update_block_counts(trips, city_layers(spark, data_dir), scratch_folder(spark, "block-counts"))
 
 
 def station_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station list brought up to date by the names and positions seen in rides, unlisted stations included."""
+    """The station list brought up to date by the names and positions seen in rides, unlisted stations included.
+
+    The job of the same name in ``jobs.incremental`` does this in a folder that lasts from run to run.
+    """
     stations, rides = read_tables(spark, data_dir, "stations", "bike_trips")
     return update_station_registry(stations, rides, scratch_folder(spark, "station-registry"))

@@ -71,7 +71,7 @@ class MergedTable:
         version = f"{number:09d}-{uuid.uuid4().hex[:8]}"
         divided = rows.withColumn("part", _part_name(self._part_by) if self._part_by else F.lit(_WHOLE_TABLE))
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            divided = divided.hint("rebalance", "part")
+            divided = divided.hint("rebalance", "part") if self._part_by else divided.hint("rebalance")
         divided.write.partitionBy("part").parquet(f"{self._data.path}/{version}")
 
         kept = {} if parts is None else {part: at for part, at in last["parts"].items() if part not in parts}

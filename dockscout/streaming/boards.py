@@ -116,7 +116,10 @@ def _start_upserting(
 
 
 def stream_candidate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live board of each borough's ten busiest blocks without a station, once all trips have streamed in."""
+    """The live board of each borough's ten busiest blocks without a station, once all trips have streamed in.
+
+    The job of the same name in ``jobs.incremental`` runs this on a landing folder, and resumes after a stop.
+    """
     folder = scratch_folder(spark, "candidate-board")
     trips = replay_table(spark, data_dir, "taxi_trips", ["trip_distance", *COORDINATES])
     stations = read_table(spark, data_dir, "stations")
@@ -125,7 +128,10 @@ def stream_candidate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Taxi trips per day and borough from the stream, without redeliveries and with very late rows set aside."""
+    """Taxi trips per day and borough from the stream, without redeliveries and with very late rows set aside.
+
+    The job of the same name in ``jobs.incremental`` runs this on a landing folder, and resumes after a stop.
+    """
     folder = scratch_folder(spark, "daily-demand")
     columns = ["trip_id", "file_month", "trip_distance", "pickup_datetime", "pickup_longitude", "pickup_latitude"]
     trips = replay_table(spark, data_dir, "taxi_trips", columns)
@@ -134,7 +140,10 @@ def stream_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sliding_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bike flows between neighborhoods from the stream, over a four-week window that slides weekly."""
+    """Bike flows between neighborhoods from the stream, over a four-week window that slides weekly.
+
+    The job of the same name in ``jobs.incremental`` runs this on a landing folder, and resumes after a stop.
+    """
     folder = scratch_folder(spark, "sliding-flows")
     rides = replay_table(spark, data_dir, "bike_trips", ["start_time", *bike.POSITION_FIELDS])
     start_sliding_flows(rides, read_table(spark, data_dir, "neighborhoods"), folder).awaitTermination()
@@ -142,7 +151,10 @@ def stream_sliding_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_bike_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bike's last known station and its running use, once all rides have streamed in."""
+    """Each bike's last known station and its running use, once all rides have streamed in.
+
+    The job of the same name in ``jobs.incremental`` runs this on a landing folder, and resumes after a stop.
+    """
     folder = scratch_folder(spark, "bike-positions")
     columns = ["ride_id", "bike_id", "start_time", "end_station_id", "trip_duration"]
     start_bike_positions(replay_table(spark, data_dir, "bike_trips", columns), folder).awaitTermination()

@@ -68,7 +68,10 @@ def _join_runs(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def stream_pickup_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bursts of three or more pickups in a block, where a temporary station would help, from the trip stream."""
+    """Bursts of three or more pickups in a block, where a temporary station would help, from the trip stream.
+
+    The job of the same name in ``jobs.incremental`` runs this on a landing folder, and resumes after a stop.
+    """
     folder = scratch_folder(spark, "pickup-bursts")
     trips = replay_table(spark, data_dir, "taxi_trips", ["pickup_datetime", "pickup_longitude", "pickup_latitude"])
     start_pickup_bursts(trips, read_table(spark, data_dir, "blocks"), folder).awaitTermination()

@@ -61,8 +61,11 @@ def ingested_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_taxi_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of short, placed trips once all taxi lines have streamed in."""
+    """The table of short, placed trips once all taxi lines have streamed in.
+
+    The job of the same name in ``jobs.incremental`` runs this on a landing folder, and resumes after a stop.
+    """
     folder = scratch_folder(spark, "taxi-ingest")
-    lines = replay_table(spark, data_dir, "taxi_lines", ["line_no", "file_name", "file_month", "line_text"])
+    lines = replay_table(spark, data_dir, "taxi_lines", ["file_name", "line_no", "file_month", "line_text"])
     start_ingest(lines, city_layers(spark, data_dir), folder).awaitTermination()
     return ingested_trips(spark, folder)

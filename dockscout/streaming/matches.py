@@ -84,7 +84,10 @@ def _matches_per_instant(starts: DataFrame) -> DataFrame:
 
 
 def stream_taxi_bike_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each short taxi trip, the rides that began in its neighborhood within half an hour, from both streams."""
+    """For each short taxi trip, the rides that began in its neighborhood within half an hour, from both streams.
+
+    The job of the same name in ``jobs.incremental`` runs this on a landing folder, and resumes after a stop.
+    """
     folder = scratch_folder(spark, "taxi-bike-matches")
     trip_columns = ["trip_id", "trip_distance", "pickup_datetime", "pickup_longitude", "pickup_latitude"]
     ride_columns = ["ride_id", "start_time", "start_longitude", "start_latitude"]

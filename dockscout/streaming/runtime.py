@@ -7,6 +7,7 @@ with the same folder resumes it. No job uses a watermark: rows arrive months lat
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from dockscout.settings import fixed_partitions
 from dockscout.sinks.merged_table import MergedTable
 from dockscout.sources.tables import read_table, schema_of
-from dockscout.storage import scratch_folder
+from dockscout.storage import Folder, scratch_folder
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -29,6 +30,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = threading.Lock()
 
 
 def arrivals(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -46,13 +48,14 @@ def replay_table(
 ) -> DataFrame:
     """Read a stored table as a stream of several batches, as for a backfill.
 
-    A batch is made of whole files, so a table with too few is first copied, a run of months to each file.
+    A batch is made of whole files. A table with enough of them is read in place; any other is first copied into more.
     """
-    rows = read_table(spark, data_dir, table)
-    folder, files = f"{data_dir}/{table}.parquet", len(rows.inputFiles())
+    rows, folder = read_table(spark, data_dir, table).select(*columns), f"{data_dir}/{table}.parquet"
+    files = len(rows.inputFiles())
     if files < batches:
-        folder, files = scratch_folder(spark, "replay"), batches
-        rows.repartitionByRange(batches, "file_month", columns[0]).select(*columns).write.parquet(folder)
+        folder = scratch_folder(spark, "replay")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        files = len(Folder(spark, folder).names("part-*"))
     return watch_table(spark, folder, table, math.ceil(files / batches)).select(*columns)
 
 
@@ -91,11 +94,12 @@ def once_per_batch(table: MergedTable, write_batch: BatchWriter) -> BatchWriter:
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Set what the user has not set, for as long as it takes a starting stream to copy the session's settings."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _settings_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

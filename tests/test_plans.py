@@ -1,6 +1,7 @@
 """Properties of the physical plans and of intermediate storage that matter at scale, and behavior without data."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -69,7 +70,8 @@ def empty_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", all_queries())
-def test_every_query_runs_on_empty_tables(spark, empty_dir, name):
-    always_present = {"station_usage_totals": 1, "block_layer_summary": 1, "gravity_model": 2}
-    assert len(all_queries()[name](spark, empty_dir).collect()) == always_present.get(name, 0)
+def test_every_query_runs_on_empty_tables(spark, empty_dir):
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        sizes = pool.map(lambda query: len(query(spark, empty_dir).collect()), all_queries().values())
+    with_rows = {name: size for name, size in zip(all_queries(), sizes) if size}
+    assert with_rows == {"station_usage_totals": 1, "block_layer_summary": 1, "gravity_model": 2}

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -20,9 +21,22 @@ DEFINITIONS = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(DEFINITIONS))
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The schema and rows of each selected query. Small queries leave most cores idle, so they run side by side."""
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result.schema, result.collect()
+
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name) for name in sorted(selected)}
+
+
 @also_on_odd_city
-def test_query_equals_its_definition(spark, data_dir, duck, name):
-    result, expected = QUERIES[name](spark, data_dir), duck.sql(DEFINITIONS[name]).to_arrow_table()
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
-    assert_same_rows(result, [row.values() for row in expected.to_pylist()])
+@pytest.mark.parametrize("name", sorted(DEFINITIONS))
+def test_query_equals_its_definition(results, duck, name):
+    (schema, rows), expected = results[name].result(), duck.sql(DEFINITIONS[name]).to_arrow_table()
+    assert schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
+    assert_same_rows(rows, [row.values() for row in expected.to_pylist()])
