@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockscout.operators.frames import side_table
-from dockscout.settings import tasks_for
+from dockscout.settings import rows_per_task, tasks_for
 from dockscout.storage import materialize
 
+# How many of the rows that would fill a task are looked at, to tell whether any group has that many.
+_PROBES_PER_TASK = 1000
+
 
 def top_k_per_group(counts: DataFrame, group: Sequence[str], item: str, count: str, k: int, rank: str) -> DataFrame:
     """The ``k`` items with the highest counts in each group, with their ``rank`` from 1. Ties go to the lower item.
@@ -38,8 +41,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, within: Seq
     if slices == 1:
         return stored.coalesce(1).withColumn("_slice", F.spark_partition_id()).withColumn(name, position).drop("_slice")
 
-    ranged = stored.repartitionByRange(slices, *within, *order_by)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    sliced = _range_slices(stored, [*within, *order_by], slices, "_slice")
     earlier = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     shifts = sliced.groupBy("_slice", *within).agg(F.sum(F.count("*")).over(earlier).alias("_shift")).dropna()
     return (
@@ -49,21 +51,42 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, within: Seq
     )
 
 
-def with_previous(rows: DataFrame, key: str, time: str, tie_break: str, value: str, name: str) -> DataFrame:
-    """Add the ``value`` of the row before, in each key's order of ``time``; null for a key's first row.
+def _range_slices(rows: DataFrame, order_by: Sequence[str], slices: int, name: str) -> DataFrame:
+    """Cut sorted rows into even slices. They are stored, because another run of the shuffle could cut elsewhere."""
+    return materialize(rows.repartitionByRange(slices, *order_by).withColumn(name, F.spark_partition_id()))
+
+
+def in_periods(events: DataFrame, key: str, time: str, event_id: str) -> DataFrame:
+    """The distinct events, each with a ``period`` that never falls in its key's order of ``time`` and ``event_id``.
+
+    A key's events of one period fit in a task. Periods are days, unless some key is too busy for that on some day;
+    then they are slices of the sorted events, which takes one more shuffle.
+    """
+    limit = rows_per_task(events.sparkSession)
+    one_in = max(1, limit // _PROBES_PER_TASK)
+    by_day = events.withColumn("period", F.to_date(time))
+    sizes = by_day.where(F.xxhash64(event_id) % one_in == 0).groupBy(key, "period").count()
+    largest, total = sizes.selectExpr(f"max(count) * {one_in}", f"sum(count) * {one_in}").first()
+    if not total or largest <= limit:
+        return by_day.distinct()
+    return _range_slices(events.distinct(), [key, time, event_id], tasks_for(events.sparkSession, total), "period")
+
+
+def with_previous(events: DataFrame, key: str, time: str, event_id: str, value: str, name: str) -> DataFrame:
+    """The distinct events, each with the ``value`` of its key's event before it; null for a key's first.
 
-    Rows look back within their own day. Only each day's first and last row then meet the key's other days.
+    Events look back within their own period. Only each period's first and last event then meet the key's others.
     """
-    in_day = f"OVER (PARTITION BY {key}, date({time}) ORDER BY {time}, {tie_break})"
-    marked = rows.selectExpr(
-        "*",
-        f"lag({value}) {in_day} AS {name}",
-        f"lag({time}) {in_day} IS NULL AS _opens_day",
-        f"lead({time}) {in_day} IS NULL AS _closes_day",
+    in_period = f"OVER (PARTITION BY {key}, period ORDER BY {time}, {event_id})"
+    marked = in_periods(events, key, time, event_id).selectExpr(
+        "* EXCEPT (period)",
+        f"lag({value}) {in_period} AS {name}",
+        f"lag({time}) {in_period} IS NULL AS _opens",
+        f"lead({time}) {in_period} IS NULL AS _closes",
     )
-    across_days = F.lag(value).over(Window.partitionBy(key).orderBy(time, tie_break))
-    openers = marked.where("_opens_day OR _closes_day").withColumn(name, across_days).where("_opens_day")
-    return marked.where("NOT _opens_day").unionByName(openers).drop("_opens_day", "_closes_day")
+    across_periods = F.lag(value).over(Window.partitionBy(key).orderBy(time, event_id))
+    openers = marked.where("_opens OR _closes").withColumn(name, across_periods).where("_opens")
+    return marked.where("NOT _opens").unionByName(openers).drop("_opens", "_closes")
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

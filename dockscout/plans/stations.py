@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockscout.functions.geodesy import is_usable
 from dockscout.operators.graphs import pagerank, shortest_paths
-from dockscout.operators.ordering import exact_medians, with_previous
+from dockscout.operators.ordering import exact_medians, in_periods, with_previous
 from dockscout.operators.trips import end_counts, rides_as_trips, stack_ends
 from dockscout.sources.bike import ride_texts
 from dockscout.sources.tables import read_table
@@ -55,23 +55,23 @@ def station_keys(rides: DataFrame, key: Sequence[str] = POINT_KEY) -> DataFrame:
 def station_versions(rides: DataFrame) -> DataFrame:
     """A new version of a station begins whenever a departure shows another name or position than the one before.
 
-    Runs of equal rides are found within each day, so a busy station is spread over many tasks. One row per day then
-    tells how many versions came before it, and whether its first run continues the last day's.
+    Runs of equal rides are found within short periods, so a busy station is spread over many tasks. One row per period
+    then tells how many versions came before it, and whether its first run continues the last one.
     """
-    runs = materialize(_daily_runs(rides))
-    by_day = "OVER (PARTITION BY station_id ORDER BY day)"
-    days = (
-        runs.groupBy("station_id", "day")
+    runs = materialize(_runs_per_period(rides))
+    in_order = "OVER (PARTITION BY station_id ORDER BY period)"
+    periods = (
+        runs.groupBy("station_id", "period")
         .agg(
             F.count("*").alias("runs"),
             F.min_by("site", "run_no").alias("first"),
             F.max_by("site", "run_no").alias("last"),
         )
-        .selectExpr("*", f"int(first <=> lag(last) {by_day}) AS continued")
-        .selectExpr("station_id", "day", f"sum(runs - continued) {by_day} - runs AS versions_before")
+        .selectExpr("*", f"int(first <=> lag(last) {in_order}) AS continued")
+        .selectExpr("station_id", "period", f"sum(runs - continued) {in_order} - runs AS versions_before")
     )
     # Each run also reports its time to the version before, whose validity it ends.
-    reports = runs.join(days, ["station_id", "day"]).selectExpr("*", "explode(array(0, 1)) AS back")
+    reports = runs.join(periods, ["station_id", "period"]).selectExpr("*", "explode(array(0, 1)) AS back")
     return (
         reports.groupBy("station_id", F.expr("int(versions_before + run_no - back) AS version_no"))
         .agg(
@@ -85,18 +85,19 @@ def station_versions(rides: DataFrame) -> DataFrame:
     )
 
 
-def _daily_runs(rides: DataFrame) -> DataFrame:
+def _runs_per_period(rides: DataFrame) -> DataFrame:
     site = "struct(start_station_name AS station_name, start_latitude AS latitude, start_longitude AS longitude)"
-    in_day = "OVER (PARTITION BY station_id, day ORDER BY start_time, ride_id)"
-    return (
+    departures = (
         rides.dropna(subset=["start_station_id", "start_station_name", "start_time"])
         .where(is_usable("start_longitude", "start_latitude"))
         .selectExpr("ride_id", "start_station_id AS station_id", "start_time", f"{site} AS site")
-        .distinct()
-        .withColumn("day", F.to_date("start_time"))
-        .selectExpr("*", f"NOT site <=> lag(site) {in_day} AS changed")
-        .selectExpr("*", f"count_if(changed) {in_day} AS run_no")
-        .groupBy("station_id", "day", "run_no", "site")
+    )
+    in_order = "OVER (PARTITION BY station_id, period ORDER BY start_time, ride_id)"
+    return (
+        in_periods(departures, "station_id", "start_time", "ride_id")
+        .selectExpr("*", f"NOT site <=> lag(site) {in_order} AS changed")
+        .selectExpr("*", f"count_if(changed) {in_order} AS run_no")
+        .groupBy("station_id", "period", "run_no", "site")
         .agg(F.min("start_time").alias("first_ride"), F.count("*").alias("rides"))
     )
 
@@ -124,9 +125,9 @@ def daily_imbalance(rides: DataFrame) -> DataFrame:
 def van_moves(rides: DataFrame) -> DataFrame:
     """A bike was moved if its next ride starts at another station than the one where its last ride ended."""
     columns = ["ride_id", "bike_id", "start_time", "start_station_id", "end_station_id"]
-    once = rides.where("bike_id IS NOT NULL AND start_time IS NOT NULL").select(*columns).distinct()
+    timed = rides.where("bike_id IS NOT NULL AND start_time IS NOT NULL").select(*columns)
     return (
-        with_previous(once, "bike_id", "start_time", "ride_id", value="end_station_id", name="from_station_id")
+        with_previous(timed, "bike_id", "start_time", "ride_id", value="end_station_id", name="from_station_id")
         .where("from_station_id != start_station_id")
         .groupBy("from_station_id", F.col("start_station_id").alias("to_station_id"))
         .agg(

@@ -25,6 +25,10 @@ def fixed_partitions(spark: SparkSession) -> int:
     return max(int(configured), spark.sparkContext.defaultParallelism)
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The most rows that one task works on together, as when numbering them or searching a graph."""
+    return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
+
+
 def tasks_for(spark: SparkSession, rows: int) -> int:
-    """Into how many tasks to split rows that are worked on together, as when numbering them or searching a graph."""
-    return max(1, math.ceil(rows / int(spark.conf.get(ROWS_PER_TASK, "1000000"))))
+    return max(1, math.ceil(rows / rows_per_task(spark)))

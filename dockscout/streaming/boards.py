@@ -19,10 +19,11 @@ from dockscout.sinks.outputs import replace_output
 from dockscout.sources import bike
 from dockscout.sources.tables import read_table
 from dockscout.storage import materialize, scratch_folder
-from dockscout.streaming.runtime import job_table, once_per_batch, replay_table, start_stream
+from dockscout.streaming.runtime import first_arrivals, job_table, once_per_batch, replay_table, start_stream
 
 # Windows are counted from the epoch, which was a Thursday.
 _EPOCH_TO_MONDAY = "4 days"
+_POSITION_COLUMNS = ("ride_id", "bike_id", "start_time", "end_station_id", "trip_duration")
 
 
 def start_candidate_board(
@@ -50,7 +51,7 @@ def start_daily_demand(trips: DataFrame, boroughs: DataFrame, folder: str, every
     table = job_table(trips.sparkSession, folder, part_by="year(trip_date)")
     kept = ["trip_id", "file_month", "trip_distance", "date(pickup_datetime) AS trip_date"]
     pickups = assign_borough(select_end(trips.where("pickup_datetime IS NOT NULL"), "pickup", keep=kept), boroughs)
-    first_seen = pickups.where("borough IS NOT NULL").drop("longitude", "latitude").dropDuplicates(["trip_id"])
+    first_seen = first_arrivals(pickups.where("borough IS NOT NULL").drop("longitude", "latitude"), "trip_id")
     too_late = F.expr("trip_date < add_months(date(file_month), -1)")
     counted = {"trips": ~too_late, "short_trips": ~too_late & is_metered_within(), "too_late": too_late}
     day = ["trip_date", "borough"]
@@ -82,10 +83,9 @@ def start_sliding_flows(
 
 def start_bike_positions(rides: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep each bike's last ride, the station where that ended, and its totals. Each ride counts once."""
+    timed = rides.where("bike_id IS NOT NULL AND start_time IS NOT NULL").select(*_POSITION_COLUMNS)
     positions = (
-        rides.where("bike_id IS NOT NULL AND start_time IS NOT NULL")
-        .select("ride_id", "bike_id", "start_time", "end_station_id", "trip_duration")
-        .dropDuplicates(["ride_id"])
+        first_arrivals(timed, "ride_id")
         .groupBy("bike_id")
         .agg(
             F.expr("max(struct(start_time, ride_id, end_station_id)) AS last"),
@@ -156,6 +156,5 @@ def stream_bike_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     The job of the same name in ``jobs.incremental`` runs this on a landing folder, and resumes after a stop.
     """
     folder = scratch_folder(spark, "bike-positions")
-    columns = ["ride_id", "bike_id", "start_time", "end_station_id", "trip_duration"]
-    start_bike_positions(replay_table(spark, data_dir, "bike_trips", columns), folder).awaitTermination()
+    start_bike_positions(replay_table(spark, data_dir, "bike_trips", _POSITION_COLUMNS), folder).awaitTermination()
     return job_table(spark, folder).read()

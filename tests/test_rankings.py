@@ -25,6 +25,11 @@ def layers(spark):
     return CityLayers.build(blocks, boroughs)
 
 
+@pytest.fixture(params=[1000, 17, 2])
+def slicing(request, configure):
+    configure(settings.ROWS_PER_TASK, request.param)
+
+
 def test_three_meanings_of_short(spark):
     metered = frame(spark, "trip_distance double", [(miles,) for miles in (-1, 0, 0.01, 1, 1.01, 2, 2.01, None)])
     assert rows_of(trips.filter_metered(metered)) == [(0.01,), (1,)]
@@ -70,9 +75,7 @@ def test_a_missing_month_breaks_a_streak(spark):
     assert rows_of(careers) == [("Bronx", 1, 4, "2013-11", "2014-03", 2, 9, 3)]
 
 
-@pytest.mark.parametrize("rows_per_task", [1000, 17])
-def test_numbering_with_a_hot_key(spark, configure, rows_per_task):
-    configure(settings.ROWS_PER_TASK, rows_per_task)
+def test_numbering_with_a_hot_key(spark, slicing):
     rng = random.Random(1)
     keys = [rng.choice([0, rng.randrange(40)]) for _ in range(200)]
     rows = frame(spark, "place int, key int", rng.sample(list(enumerate(keys)), len(keys)))
@@ -81,12 +84,12 @@ def test_numbering_with_a_hot_key(spark, configure, rows_per_task):
     assert rows_of(per_key) == [(place, key, keys[:place].count(key)) for place, key in enumerate(keys)]
 
 
-def test_previous_values_carry_across_days_and_keep_nulls(spark):
+def test_previous_values_carry_across_days_and_keep_nulls(spark, slicing):
     rng = random.Random(2)
     times = sorted(at("2014-03-07") + timedelta(hours=6 * rng.randrange(60)) for _ in range(60))
     values = [rng.choice([None, 1, 2, 3]) for _ in times]
     rows = [(key, no, time, value) for key in (1, 2) for no, (time, value) in enumerate(zip(times, values))]
-    events = frame(spark, "key int, no int, time timestamp_ntz, value int", rows)
+    events = frame(spark, "key int, no int, time timestamp_ntz, value int", rows + rows[:9])
     found = ordering.with_previous(events, "key", "time", "no", "value", "before")
     assert rows_of(found) == [(*row, [None, *values][row[1]]) for row in rows]
 
@@ -109,7 +112,7 @@ def test_exact_sample_fills_each_quota_in_any_row_order(spark):
     assert Counter(row[1] for row in forward) == {stratum: math.ceil(n / 10) for stratum, n in sizes.items()}
 
 
-def test_a_return_to_an_earlier_name_is_a_new_version(spark):
+def test_a_return_to_an_earlier_name_is_a_new_version(spark, slicing):
     names = {"01 08:00": "A", "02 08:00": "A", "02 09:00": "a", "02 10:00": "A", "05 08:00": "A", "06 08:00": "B"}
     rides = [
         ride(no, 7, time=f"2014-01-{time}", start_station_name=name, start_latitude=40.7, start_longitude=-74)
