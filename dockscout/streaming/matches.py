@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dockscout.operators.frames import side_table
 from dockscout.operators.geocoding import located_points, neighborhood_index
 from dockscout.operators.trips import filter_metered, rides_as_trips, select_end
 from dockscout.session import in_parallel
@@ -49,10 +50,12 @@ def stored_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _recount_touched_days(stored: DataFrame, new: DataFrame) -> DataFrame:
-    touched = new.select(*_DAY).distinct()
+    touched = side_table(new.select(*_DAY).distinct())
     starts = materialize(stored.join(touched, _DAY, "left_semi").unionByName(new).select(*_START).distinct())
-    recounted = starts.join(_matches_per_instant(starts), [*_DAY, "datetime"], "left")
-    return stored.join(touched, _DAY, "left_anti").unionByName(recounted)
+    trips, rides = starts.where("NOT is_ride"), starts.where("is_ride")
+    on_days_with_trips = starts.join(side_table(trips.select(*_DAY).distinct()), _DAY, "left_semi")
+    recounted = trips.join(side_table(_matches_per_instant(on_days_with_trips)), [*_DAY, "datetime"])
+    return stored.join(touched, _DAY, "left_anti").unionByName(recounted).unionByName(rides, allowMissingColumns=True)
 
 
 def _matches_per_instant(starts: DataFrame) -> DataFrame:
