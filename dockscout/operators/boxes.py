@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from dockscout.functions import shapes
 from dockscout.functions.grid import Grid
 from dockscout.operators.frames import side_table
-from dockscout.storage import materialize
 
 BOX = ("min_x", "min_y", "max_x", "max_y")
 
@@ -54,9 +53,3 @@ def overlapping_boxes(left: DataFrame, right: DataFrame, grid: Grid) -> DataFram
     meet = F.expr("a.min_x <= b.max_x AND b.min_x <= a.max_x AND a.min_y <= b.max_y AND b.min_y <= a.max_y")
     reporter = grid.cell_of("greatest(a.min_x, b.min_x)", "greatest(a.min_y, b.min_y)")
     return a.join(side_table(b), "cell").where(meet & (F.col("cell") == reporter)).drop("cell")
-
-
-def zones_at(zones: DataFrame, points: DataFrame, x: str, y: str) -> DataFrame:
-    """The zones whose bounding box holds any of the points. For a few points, only these are worth indexing."""
-    hits = bbox_join(points.select(x, y), x, y, zones, ["zone_pos"])
-    return materialize(zones.join(hits.select("zone_pos").distinct(), "zone_pos", "left_semi"))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockscout.functions.geodesy import DEGREES_SRID
-from dockscout.operators.boxes import zones_at
 from dockscout.operators.geocoding import CityLayers, block_index, geocode_points
 from dockscout.operators.ordering import number_rows
 from dockscout.plans.rankings import rank_busiest_blocks
@@ -29,7 +28,7 @@ SAVED_ORDER = ("file_name", "line_no", "block_rank")
 
 def locate_stations(stations: DataFrame, outlines: DataFrame, srid: int = DEGREES_SRID) -> DataFrame:
     """Every station row with its ``block_id``, null if it stands in none."""
-    return geocode_points(stations, [block_index(zones_at(outlines, stations, "longitude", "latitude"), srid)])
+    return geocode_points(stations, [block_index(outlines, srid)])
 
 
 def served_block_ids(stations: DataFrame, outlines: DataFrame, srid: int = DEGREES_SRID) -> DataFrame:
