@@ -57,12 +57,35 @@ JOBS = (
     incremental.stream_pickup_bursts,
     incremental.stream_bike_positions,
     incremental.stream_taxi_bike_matches,
+    incremental.export_table,
     training.block_bike_demand_model,
     training.cycling_time_model,
     training.rider_type_model,
     training.demand_forecast,
 )
 
+ARGUMENT_HELP = {
+    "trip_files": "taxi CSV files, folders or glob patterns",
+    "ride_files": "bike CSV files, folders or glob patterns",
+    "ranking_files": "saved or compacted ranking files, folders or glob patterns",
+    "layer_files": "GeoJSON files, folders or glob patterns",
+    "data_dir": "a folder of Parquet tables, such as taxi_trips.parquet",
+    "landing": "the folder that new files are moved into",
+    "out": "the output folder",
+    "stations": "the station list, as CSV",
+    "served": "text files with the block id of one station per line",
+    "blocks": "GeoJSON of the blocks that trips are placed in",
+    "outlines": "GeoJSON of the same blocks with full outlines, for stations and maps",
+    "boroughs": "GeoJSON of the boroughs",
+    "neighborhoods": "GeoJSON of the neighborhoods",
+    "mode": "bag: a station strikes out one ranking entry; set: all of its block's (default %(default)s)",
+    "top": "how many to keep per group (default %(default)s)",
+    "srid": "4326 to place points in degrees, 2263 in state-plane feet (default %(default)s)",
+    "resume": "skip the months that are already finished",
+    "by_point": "key stations by both coordinates instead of by latitude",
+    "every": "keep running and look for new files at this interval, such as '1 minute'",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dockscout", description="Trip and zone analytics for bike-share planning.")
@@ -95,7 +118,7 @@ def _summary(function: Callable) -> str:
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     by_type = {Sequence[str]: {"nargs": "+"}, int: {"type": int}, bool: {"action": "store_true"}}
-    options = by_type.get(parameter.annotation, {})
+    options = {"help": ARGUMENT_HELP.get(parameter.name), **by_type.get(parameter.annotation, {})}
     if parameter.kind is parameter.KEYWORD_ONLY:
         flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
         command.add_argument(flag, required=required, default=None if required else parameter.default, **options)

@@ -19,7 +19,7 @@ from dockscout.sources.bike import read_stations
 from dockscout.sources.tables import read_table, read_tables
 from dockscout.storage import Folder
 from dockscout.streaming import boards, bursts, ingest, matches
-from dockscout.streaming.runtime import watch_table
+from dockscout.streaming.runtime import job_table, watch_table
 
 
 def upsert_taxi_corrections(spark: SparkSession, data_dir: str, out: str) -> Report:
@@ -105,6 +105,13 @@ def stream_taxi_bike_matches(
     return _await(matches.start_matching(trips, rides, read_neighborhoods(spark, neighborhoods), out, every))
 
 
+def export_table(spark: SparkSession, job_folder: str, out: str) -> Report:
+    """Copy the current rows of the table that an upsert or streaming job keeps to plain Parquet in OUT/export."""
+    table = job_table(spark, job_folder)
+    replace_output(table.read(), f"{out}/export")
+    return {"progress": table.progress}
+
+
 def _await(query: StreamingQuery) -> Report:
     query.awaitTermination()
     return {"batches": [progress.batchId for progress in query.recentProgress if progress.numInputRows]}

@@ -159,14 +159,14 @@ def _nearby(asking_cells: DataFrame, other_cells: DataFrame) -> DataFrame:
     for axis in _AXES:
         reach = f"sequence(floor((b_min_{axis} - {1.001 + _TOP_SIDE}d) / 2), floor((b_max_{axis} + 1.001d) / 2))"
         other_cells = other_cells.selectExpr("*", f"explode({reach}) AS cube_{axis}")
-    pairs = other_cells.join(spread(asking_cells, *cubes).hint("shuffle_hash"), cubes)
+    pairs = other_cells.join(spread(asking_cells, *cubes).hint("merge"), cubes)
     return pairs.withColumn("inherited", F.lit(0))
 
 
 def _children(doubts: DataFrame, asking_cells: DataFrame, other_cells: DataFrame) -> DataFrame:
     """Pair what lies inside the pairs that were in doubt. The weight already known to be close is ``inherited``."""
     parents = doubts.selectExpr("a_cell AS a_parent", "b_cell AS b_parent", "known AS inherited")
-    return parents.join(other_cells, "b_parent").join(spread(asking_cells, "a_parent").hint("shuffle_hash"), "a_parent")
+    return parents.join(other_cells, "b_parent").join(spread(asking_cells, "a_parent").hint("merge"), "a_parent")
 
 
 def _classified(pairs: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from dockscout.functions.geodesy import DEGREES_SRID
 from dockscout.operators.geocoding import CityLayers, block_index, geocode_points
+from dockscout.operators.measures import zone_centroids
 from dockscout.operators.ordering import number_rows
+from dockscout.operators.proximity import NearestSites, station_sites
 from dockscout.plans.rankings import rank_busiest_blocks
 from dockscout.session import in_parallel
 from dockscout.sources.saved import block_ids, ranking_entries
@@ -105,6 +107,14 @@ def find_unserved_blocks(
     )
 
 
+def with_walk_to_station(sites: DataFrame, outlines: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add to each ``block_id`` the nearest station to its center of area, and the straight ``miles`` to it."""
+    centers = zone_centroids(attach_geometry(sites, outlines))
+    points = materialize(centers.selectExpr(*sites.columns, "centroid_x AS longitude", "centroid_y AS latitude"))
+    found = NearestSites.for_points(station_sites(stations), points).nearest(points)
+    return found.withColumnRenamed("site_id", "station_id")
+
+
 def remaining_saved_entries(rankings: DataFrame, served: DataFrame) -> DataFrame:
     """The entries of saved rankings that are left once each served id has removed its earliest one."""
     return exclude_served(rankings.select(*SAVED_ORDER, "block_id").dropna(), served, SAVED_ORDER)
@@ -143,6 +153,12 @@ def unserved_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_unserved_blocks(*tables)
 
 
+def candidate_station_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each unserved candidate is from a station, which tells a real gap from a station just next door."""
+    outlines, stations = read_tables(spark, data_dir, "block_outlines", "stations")
+    return with_walk_to_station(unserved_candidates(spark, data_dir), outlines, stations)
+
+
 def candidate_map_from_saved(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate map from rankings and served lists that other runs saved as text.
 

@@ -1,6 +1,18 @@
 """DuckDB statements that define the results of ``candidates``."""
 
-from dockscout.plans.common_sql import LINE_TRIPS, SERVED, SHORT, TAXI, docked, integer, placed, top_blocks
+from dockscout.plans.common_sql import (
+    LINE_TRIPS,
+    SERVED,
+    SHORT,
+    TAXI,
+    docked,
+    integer,
+    miles,
+    placed,
+    top_blocks,
+    usable,
+)
+from dockscout.plans.layers_sql import measures_of
 from dockscout.plans.loading_sql import LOAD_SAVED_RANKINGS
 
 
@@ -25,6 +37,14 @@ SELECT block_id, count(*) AS times_ranked, min(block_rank) AS best_rank, sum(tri
 FROM pooled WHERE block_id NOT IN {SERVED} AND block_id IN (SELECT objectid FROM block_outlines) GROUP BY block_id
 """
 
+CANDIDATE_STATION_GAPS = f"""
+SELECT candidates.*, centroid_lon AS longitude, centroid_lat AS latitude, station.id AS station_id, station.miles
+FROM ({UNSERVED_CANDIDATES}) AS candidates JOIN ({measures_of("block_outlines")}) USING (block_id), LATERAL (
+    SELECT min({{'miles': {miles("centroid_lon", "centroid_lat", "longitude", "latitude")}, 'id': station_id}})
+           AS station
+    FROM stations WHERE {usable("longitude", "latitude")})
+"""
+
 CANDIDATE_MAP_FROM_SAVED = rf"""
 WITH pooled AS (
     SELECT *, row_number() OVER (PARTITION BY block_id ORDER BY file_name, line_no, block_rank) AS occurrence

@@ -85,6 +85,11 @@ def block_layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_layer(read_table(spark, data_dir, "blocks"))
 
 
+def block_layer_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The union of the city blocks' hulls, and that union's hull, as shapes to draw."""
+    return zone_areas(summary_shapes(read_table(spark, data_dir, "blocks"))).withColumnRenamed("coordinates", "outline")
+
+
 def zone_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounds, area, perimeter and centroid of every block of the region, in the plane of degrees."""
     measured = zone_centroids(zone_bounds(_region(spark, data_dir))).withColumns(

@@ -13,53 +13,42 @@ from pyspark.sql import functions as F
 from dockscout.operators.frames import side_table
 
 # The last yyyy-MM, yyyy_MM or yyyyMM in a path.
-_MONTH_IN_PATH = r".*(?<!\d)((?:19|20)\d\d)[-_]?(0[1-9]|1[0-2])(?!\d).*"
+_MONTH_IN_PATH = r"^.*(?<!\d)((?:19|20)\d\d)[-_]?(0[1-9]|1[0-2])(?!\d).*"
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], numbered: bool = True) -> DataFrame:
-    """Read files, folders or glob patterns. ``file_name`` is a file's path below the folder that holds them all.
+    """Read files, folders or glob patterns. Numbering takes a second scan, so turn it off where it is not needed.
 
-    Numbering takes a second scan, so jobs that do not need ``line_no`` should turn it off.
+    ``file_name`` is a file's path below the folder that holds them all, and ``file_month`` is taken from its path.
+    A path without a month is an error, but only for jobs that use that column.
     """
     text = spark.read.text(list(paths))
-    folders = {posixpath.dirname(urlparse(file).path) for file in text.inputFiles()}
-    lines = describe_lines(text)
-    if len(folders) > 1:
-        above = f"^[^/]*(//[^/]*)?{re.escape(posixpath.commonpath(folders).rstrip('/'))}/"
-        below = F.regexp_replace(F.regexp_replace("file_path", above, ""), r"\+", "%2B")
-        lines = lines.withColumn("file_name", F.url_decode(below))
-    return number_lines(lines) if numbered else lines.select("file_name", "file_month", "line_text")
+    folders = [posixpath.dirname(unquote(urlparse(file).path)) for file in text.inputFiles()]
+    root = posixpath.commonpath(folders) if folders else None
+    lines = number_lines(with_splits(text), root) if numbered else _with_names(with_splits(text), root)
+    no_month = F.raise_error(F.format_string("The path of a monthly file must contain yyyy-MM: %s", "file_name"))
+    return lines.withColumn("file_month", F.coalesce("file_month", no_month)).drop("file_url", "split_start")
 
 
-def describe_lines(text: DataFrame) -> DataFrame:
-    """Tell for each row of a batch or streaming text source which file, and which split of it, it comes from.
-
-    ``file_month`` is taken from the path. A path without a month is an error, but only for jobs that use the column.
-    """
-    path = F.col("_metadata.file_path")
-    month = F.when(path.rlike(f"^{_MONTH_IN_PATH}"), F.regexp_replace(path, f"^{_MONTH_IN_PATH}", "$1-$2"))
-    no_month = F.raise_error(F.concat(F.lit("The path of a monthly file must contain yyyy-MM: "), path))
-    return text.select(
-        path.alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_name").alias("file_name"),
-        month.otherwise(no_month).alias("file_month"),
-        F.col("value").alias("line_text"),
+def with_splits(text: DataFrame) -> DataFrame:
+    """Tell for each row of a batch or streaming text source which file, and which split of it, it comes from."""
+    return text.selectExpr(
+        "_metadata.file_path AS file_url", "_metadata.file_block_start AS split_start", "value AS line_text"
     )
 
 
-def number_lines(described: DataFrame) -> DataFrame:
+def number_lines(split_lines: DataFrame, root: str | None = None) -> DataFrame:
     """Number each file's lines from 1, without shuffling them or reading a file in one task.
 
     A first scan counts the lines of every split, which tells each split of the second scan where it starts.
     """
-    ordered = described.withColumn("scan_order", F.monotonically_increasing_id())
-    splits = ordered.groupBy("file_path", "split_start").agg(
+    ordered = split_lines.withColumn("scan_order", F.monotonically_increasing_id())
+    splits = ordered.groupBy("file_url", "split_start").agg(
         F.count("*").alias("lines"), F.max("scan_order").alias("last_order")
     )
-    last_line = "sum(lines) OVER (PARTITION BY file_path ORDER BY split_start)"
-    shifts = splits.selectExpr("file_path", "split_start", f"{last_line} - last_order AS shift")
-    return ordered.join(side_table(shifts), ["file_path", "split_start"], "left").selectExpr(
+    last_line = "sum(lines) OVER (PARTITION BY file_url ORDER BY split_start)"
+    shifts = splits.selectExpr("file_url", "split_start", f"{last_line} - last_order AS shift")
+    return ordered.join(side_table(_with_names(shifts, root)), ["file_url", "split_start"], "left").selectExpr(
         "file_name", "scan_order + shift AS line_no", "file_month", "line_text"
     )
 
@@ -67,9 +56,17 @@ def number_lines(described: DataFrame) -> DataFrame:
 def files_by_month(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
     """The files that ``paths`` stand for, by the month in their path. No file is read."""
     months: dict[str, list[str]] = {}
-    for file in sorted(spark.read.text(list(paths)).inputFiles()):
-        found = re.fullmatch(_MONTH_IN_PATH, file)
+    for file in sorted(map(unquote, spark.read.text(list(paths)).inputFiles())):
+        found = re.match(_MONTH_IN_PATH, file)
         if not found:
             raise ValueError(f"The path of a monthly file must contain yyyy-MM: {file}")
-        months.setdefault("-".join(found.groups()), []).append(unquote(file))
+        months.setdefault("-".join(found.groups()), []).append(file)
     return months
+
+
+def _with_names(rows: DataFrame, root: str | None) -> DataFrame:
+    """Add ``file_name``, below ``root`` or else without any folder, and ``file_month``, null if the path has none."""
+    path = F.url_decode(F.replace("file_url", F.lit("+"), F.lit("%2B")))
+    above = "^.*/" if root is None else f"^[^/]*(//[^/]*)?{re.escape(root.rstrip('/'))}/"
+    month = F.when(path.rlike(_MONTH_IN_PATH), F.regexp_replace(path, _MONTH_IN_PATH, "$1-$2"))
+    return rows.withColumns({"file_name": F.regexp_replace(path, above, ""), "file_month": month})

@@ -10,18 +10,20 @@ from dockscout.operators.geocoding import CityLayers, located_trips
 from dockscout.operators.trips import filter_metered
 from dockscout.plans.rankings import city_layers
 from dockscout.session import in_parallel
-from dockscout.sources.lines import describe_lines, number_lines
+from dockscout.sources.lines import number_lines, with_splits
 from dockscout.sources.taxi import complete_trips, rejected_lines
 from dockscout.storage import Folder, scratch_folder
 from dockscout.streaming.runtime import arrivals, replay_table, start_stream
 
+# Where the lines of a file go whose path names no month, since a stream must not stop for one file.
+UNKNOWN_MONTH = "unknown"
 INGESTED_SCHEMA = """file_name string, line_no bigint, file_month string,
                      pickup_block bigint, pickup_borough string, dropoff_block bigint, dropoff_borough string"""
 
 
 def watch_text_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the lines of files that are moved into a folder. Each batch numbers its own files' lines."""
-    return describe_lines(arrivals(spark, files_per_batch).text(folder))
+    return with_splits(arrivals(spark, files_per_batch).text(folder))
 
 
 def start_ingest(
@@ -37,7 +39,7 @@ def start_ingest(
             writer = rows.withColumn("batch", F.lit(batch_id)).write.partitionBy("file_month", "batch")
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{folder}/{name}")
 
-        numbered = batch if "line_no" in batch.columns else number_lines(batch)
+        numbered = batch if "line_no" in batch.columns else number_lines(batch).fillna(UNKNOWN_MONTH, ["file_month"])
         placed = located_trips(filter_metered(complete_trips(numbered)), layers).selectExpr(
             "file_name",
             "line_no",

@@ -19,11 +19,15 @@ from dockscout.plans import (
     quality_sql,
     rankings_sql,
     stations_sql,
+    upserts_sql,
 )
 from dockscout.sinks.geojson import write_geojson
 from dockscout.sinks.outputs import replace_output
 from dockscout.streaming import streams_sql
+from dockscout.streaming.bursts import stored_bursts
 from dockscout.streaming.ingest import ingested_trips
+from dockscout.streaming.matches import stored_matches
+from dockscout.streaming.runtime import job_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, box, layer
 
@@ -257,6 +261,38 @@ def test_incremental_jobs_take_up_only_what_is_new(run, data_dir, tmp_path):
     assert run("stream-bike-positions", rides, tmp_path) == {"batches": []}
 
 
+@pytest.mark.parametrize(
+    ("job", "feeds", "layers"),
+    [
+        ("stream_candidate_sites", "taxi", "stations blocks boroughs"),
+        ("stream_daily_demand", "taxi", "boroughs"),
+        ("stream_sliding_flows", "bike", "neighborhoods"),
+        ("stream_pickup_bursts", "taxi", "blocks"),
+        ("stream_taxi_bike_matches", "taxi bike", "neighborhoods"),
+    ],
+)
+def test_streaming_jobs_store_their_results(spark, run, data_dir, duck, tmp_path, job, feeds, layers):
+    landings = [f"{data_dir}/{feed}_trips.parquet*" for feed in feeds.split()]
+    run(job.replace("_", "-"), *landings, tmp_path, using=layers)
+    view = {"stream_pickup_bursts": stored_bursts, "stream_taxi_bike_matches": stored_matches}.get(job)
+    stored = view(spark, str(tmp_path)) if view else job_table(spark, str(tmp_path)).read()
+    assert_same_rows(stored, duck.sql(getattr(streams_sql, job.upper())).fetchall())
+
+
+@pytest.mark.parametrize("job", ["upsert_taxi_corrections", "monthly_block_counts_upsert"])
+def test_upserted_tables_can_be_exported(spark, run, data_dir, duck, tmp_path, job):
+    run(job.replace("_", "-"), data_dir, tmp_path)
+    months = duck.sql("SELECT DISTINCT file_month FROM taxi_trips ORDER BY 1").fetchall()
+    assert run("export-table", tmp_path, tmp_path) == {"progress": [month for (month,) in months]}
+    assert_table(spark, tmp_path / "export", duck.sql(getattr(upserts_sql, job.upper())))
+
+
+def test_a_training_job_keeps_its_model_and_reports_its_error(run, data_dir, tmp_path):
+    report = run("cycling-time-model", data_dir, tmp_path)
+    assert report["mean_log_error"] < report["error_of_training_median"]
+    assert (tmp_path / "model" / "metadata").is_dir() and (tmp_path / "scores" / "_SUCCESS").exists()
+
+
 def test_ingest_survives_a_stop_between_its_two_outputs(spark, run, files, duck, tmp_path):
     landing, out = tmp_path / "landing", tmp_path / "out"
     shutil.copytree(files / "taxi", landing, ignore=shutil.ignore_patterns("*2014*"))

@@ -142,7 +142,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     configure("spark.sql.files.maxPartitionBytes", 700)
     configure("spark.sql.files.openCostInBytes", 10)
     expected = []
-    for name, month in (("run a+b/2013-01/part.csv", "2013-01"), ("other/201302/part.csv", "2013-02")):
+    for name, month in (("run a+b/2013-01/part.csv", "2013-01"), ("other/trips 201302/part.csv", "2013-02")):
         texts = ["" if no % 7 == 0 else f"line {no} of {month}" for no in range(1, 300)]
         (tmp_path / name).parent.mkdir(parents=True)
         (tmp_path / name).write_text("\r\n".join(texts))
@@ -152,6 +152,14 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     assert read_lines(spark, files_by_month(spark, pattern)["2013-01"]).count() == 299
 
 
+def test_a_missing_month_matters_only_where_it_is_used(spark, tmp_path):
+    (tmp_path / "station list.csv").write_text("only line")
+    delivered = read_lines(spark, [str(tmp_path)])
+    assert rows_of(delivered.drop("file_month")) == [("station list.csv", 1, "only line")]
+    with pytest.raises(Exception, match="must contain yyyy-MM: station list.csv"):
+        delivered.collect()
+
+
 @pytest.mark.parametrize("step", [1, 3], ids=["gapless", "with gaps"])
 def test_merging_keeps_only_the_first_header(spark, step):
     files = [("2013-07", "z.csv"), ("2013-08", "B.csv"), ("2013-08", "a.csv")]
