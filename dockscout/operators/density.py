@@ -12,9 +12,10 @@ is named after its lowest point.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial, reduce
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +64,7 @@ def density_clusters(
     cores = materialize(placed_cores.join(teams, _PLACE))
 
     def link_teams() -> DataFrame:
-        links = _reaching(cores, cores, 1, direct_pairs, per_team=True).toDF("source", "target")
+        links = _reaching(cores, cores, 1, direct_pairs, per_team=True).toDF("source", "target").distinct()
         return side_table(connected_components(teams.selectExpr("team", "team AS node"), links))
 
     def find_borders() -> DataFrame:
@@ -77,101 +78,126 @@ def density_clusters(
     return points.join(by_position, ["longitude", "latitude"]).select(point_id, "point_role", "cluster_id")
 
 
+def _placed(spots: DataFrame, level: int) -> DataFrame:
+    """Add each spot's place in the grid of a level. Each level cuts the side of a cell in four."""
+    side = _TOP_SIDE / 4**level
+    return spots.withColumns({f"at_{axis}": F.expr(f"floor({axis} / {side}d)") for axis in _AXES})
+
+
+class _Cells(NamedTuple):
+    """Spots, and the ``boxes`` of the cells that they fill at one level, with columns prefixed ``a_`` or ``b_``."""
+
+    side: str
+    spots: DataFrame
+    boxes: DataFrame
+
+    @classmethod
+    def of(cls, spots: DataFrame, level: int, side: str) -> _Cells:
+        placed = _placed(spots if level else spots.withColumn("parent", F.lit(0)), level)
+        boxes = placed.groupBy(*_PLACE, *(F.col(name).alias(f"{side}_{name}") for name in ("team", "parent"))).agg(
+            F.min("spot").alias(f"{side}_cell"),
+            F.count("*").alias(f"{side}_spots"),
+            F.sum("weight").alias(f"{side}_weight"),
+            *(F.expr(f"{end}({axis}) AS {side}_{end}_{axis}") for end in ("min", "max") for axis in _AXES),
+        )
+        return cls(side, placed, materialize(boxes))
+
+    def spots_in(self, cells: DataFrame) -> DataFrame:
+        """Join rows about cells to the spots in those cells."""
+        cell = f"{self.side}_cell"
+        return self.spots.join(self.boxes.select(*_PLACE, cell).join(cells, cell), _PLACE)
+
+    def opened(self, doubts: DataFrame) -> DataFrame:
+        """The spots of the cells in doubt, each with that cell as its ``parent``."""
+        cell = f"{self.side}_cell"
+        inside = self.spots_in(doubts.select(cell).distinct())
+        return inside.selectExpr("spot", "weight", "team", *_AXES, f"{cell} AS parent")
+
+
 def _reaching(
     askers: DataFrame, others: DataFrame, needed: int, direct_pairs: int, per_team: bool = False
 ) -> DataFrame:
     """The pairs (``spot``, ``team``) in which the asking spot is close to ``needed`` weight of that team of others.
 
     With ``per_team``, the pairs of an asking team and a higher team for which that holds for any asking spot.
+    Columns of the asking side start with ``a_``, and those of the others with ``b_``.
     """
-    answers, pair_up, singly = [], _nearby, False
+    asker = "a_team" if per_team else "spot"
+    answers, pair_up = [], _nearby
     for level in count():
-        askers, others = _placed(askers, level), _placed(others, level)
-        asking_cells, other_cells = _boxes(askers, "a", singly), _boxes(others, "b", singly)
-        if not singly:
-            asking_cells, other_cells = in_parallel(
-                askers.sparkSession, partial(materialize, asking_cells), partial(materialize, other_cells)
-            )
-        pairs = _classified(pair_up(asking_cells, other_cells).where("a_team < b_team" if per_team else "true"))
-        verdicts = pairs.groupBy("a_cell", "a_team", "b_team").agg(
-            F.expr("max(inherited) + sum(if(all_close, b_weight, 0)) AS known"),
-            F.expr("max(inherited) + sum(b_weight) AS possible"),
+        a, b = in_parallel(
+            askers.sparkSession, partial(_Cells.of, askers, level, "a"), partial(_Cells.of, others, level, "b")
         )
-        verdicts = materialize(verdicts.where(f"possible >= {needed}"))
+        verdicts = _weigh(pair_up(a.boxes, b.boxes).where("a_team < b_team" if per_team else "true"), needed)
         certain, doubtful = verdicts.where(f"known >= {needed}"), verdicts.where(f"known < {needed}")
-        asking_spots = askers.withColumn("a_cell", F.col("spot")) if singly else _in_cells(askers, asking_cells, "a")
+        answers.append((certain if per_team else a.spots_in(certain)).select(asker, "b_team"))
         if per_team:
-            answers.append(certain.select("a_team", "b_team").distinct())
-            doubtful = doubtful.join(answers[-1], ["a_team", "b_team"], "left_anti")
-        else:
-            answers.append(asking_spots.join(certain, "a_cell").selectExpr("spot", "b_team AS team"))
-        if singly:
-            return reduce(DataFrame.union, answers)
-
-        open_pairs = _classified(pair_up(asking_cells.join(doubtful, "a_cell", "left_semi"), other_cells))
+            doubtful = doubtful.join(answers[-1], [asker, "b_team"], "left_anti")
+
         doubts = materialize(
-            open_pairs.where("NOT all_close")
+            pair_up(a.boxes.join(doubtful, "a_cell", "left_semi"), b.boxes)
+            .where("NOT all_close")
             .join(doubtful, ["a_cell", "b_team"])
             .selectExpr("a_cell", "b_cell", "known", "double(a_spots) * b_spots AS spot_pairs")
         )
-        total, mean, most = doubts.selectExpr(*(f"{figure}(spot_pairs)" for figure in ("sum", "avg", "max"))).first()
-        # Finer cells multiply the pairs of cells by up to 4**4, which no longer pays for thinly filled ones.
-        singly = not total or total <= direct_pairs or (mean <= 4**3 and most <= direct_pairs)
-        askers = _in_doubt(asking_spots, doubts, "a")
-        others = _in_doubt(_in_cells(others, other_cells, "b"), doubts, "b")
-        if not singly:
-            askers, others = materialize(askers), materialize(others)
-        pair_up = partial(_children, doubts)
+        askers, others = a.opened(doubts), b.opened(doubts)
+        if _few_enough_to_measure(doubts, direct_pairs):
+            answers.append(_measure(doubts, askers, others).where(f"known >= {needed}").select(asker, "b_team"))
+            return reduce(DataFrame.union, answers).withColumnRenamed("b_team", "team")
+        askers, others, pair_up = materialize(askers), materialize(others), partial(_children, doubts)
 
 
-def _placed(spots: DataFrame, level: int) -> DataFrame:
-    """Add each spot's place in the grid of a level. Each level cuts the side of a cell in four."""
-    side = _TOP_SIDE / 4**level
-    places = {f"at_{axis}": F.expr(f"floor({axis} / {side}d)") for axis in _AXES}
-    return spots.withColumns(places if level else places | {"parent": F.lit(0)})
+def _nearby(asking_boxes: DataFrame, other_boxes: DataFrame) -> DataFrame:
+    """Pair top-level cells through the cube of side 2 in which the asking cell's box begins."""
+    cubes = [f"cube_{axis}" for axis in _AXES]
+    asking_boxes = asking_boxes.selectExpr("*", *(f"floor(a_min_{axis} / 2) AS cube_{axis}" for axis in _AXES))
+    for axis in _AXES:
+        reach = f"sequence(floor((b_min_{axis} - {1.001 + _TOP_SIDE}d) / 2), floor((b_max_{axis} + 1.001d) / 2))"
+        other_boxes = other_boxes.selectExpr("*", f"explode({reach}) AS cube_{axis}")
+    pairs = other_boxes.join(spread(asking_boxes, *cubes).hint("merge"), cubes)
+    return _in_reach(pairs).withColumn("inherited", F.lit(0))
 
 
-def _boxes(spots: DataFrame, side: str, singly: bool) -> DataFrame:
-    """One row per cell, or per spot: the tight box around its spots, their number and their weight."""
-    figures = {"cell": ("min", "spot"), "spots": ("sum", "1L"), "weight": ("sum", "weight")}
-    figures |= {f"{end}_{axis}": (end, axis) for end in ("min", "max") for axis in _AXES}
-    keys = [*_PLACE, F.col("team").alias(f"{side}_team"), F.col("parent").alias(f"{side}_parent")]
-    if singly:
-        return spots.select(*keys, *(F.expr(f"{value} AS {side}_{name}") for name, (_, value) in figures.items()))
-    totals = (F.expr(f"{how}({value}) AS {side}_{name}") for name, (how, value) in figures.items())
-    return spots.groupBy(*keys).agg(*totals)
+def _children(doubts: DataFrame, asking_boxes: DataFrame, other_boxes: DataFrame) -> DataFrame:
+    """Pair the finer cells inside the pairs that were in doubt."""
+    return _in_reach(_pair_inside(doubts, asking_boxes, other_boxes))
 
 
-def _in_cells(spots: DataFrame, cells: DataFrame, side: str) -> DataFrame:
-    return spots.join(cells.select(*_PLACE, f"{side}_cell"), _PLACE)
+def _pair_inside(doubts: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
+    """The weight that is already known to be close to the whole parent is ``inherited``."""
+    parents = doubts.selectExpr("a_cell AS a_parent", "b_cell AS b_parent", "known AS inherited")
+    return parents.join(b, "b_parent").join(spread(a, "a_parent").hint("merge"), "a_parent")
 
 
-def _in_doubt(spots: DataFrame, doubts: DataFrame, side: str) -> DataFrame:
-    """The spots that the next level has to look at, with their present cell as their ``parent``."""
-    remaining = spots.join(doubts.select(f"{side}_cell").distinct(), f"{side}_cell")
-    return remaining.selectExpr("spot", "weight", "team", *_AXES, f"{side}_cell AS parent")
+def _in_reach(pairs: DataFrame) -> DataFrame:
+    """The pairs of boxes that come close anywhere, and whether they are ``all_close``."""
+    least = _squared(f"greatest(a_min_{axis} - b_max_{axis}, b_min_{axis} - a_max_{axis}, 0d)" for axis in _AXES)
+    greatest = _squared(f"greatest(a_max_{axis} - b_min_{axis}, b_max_{axis} - a_min_{axis})" for axis in _AXES)
+    return pairs.where(f"{least} <= 1").withColumn("all_close", F.expr(f"{greatest} <= 1"))
 
 
-def _nearby(asking_cells: DataFrame, other_cells: DataFrame) -> DataFrame:
-    """Pair top-level cells through the cube of side 2 in which the asking cell's box begins."""
-    cubes = [f"cube_{axis}" for axis in _AXES]
-    asking_cells = asking_cells.selectExpr("*", *(f"floor(a_min_{axis} / 2) AS cube_{axis}" for axis in _AXES))
-    for axis in _AXES:
-        reach = f"sequence(floor((b_min_{axis} - {1.001 + _TOP_SIDE}d) / 2), floor((b_max_{axis} + 1.001d) / 2))"
-        other_cells = other_cells.selectExpr("*", f"explode({reach}) AS cube_{axis}")
-    pairs = other_cells.join(spread(asking_cells, *cubes).hint("merge"), cubes)
-    return pairs.withColumn("inherited", F.lit(0))
+def _weigh(pairs: DataFrame, needed: int) -> DataFrame:
+    """Per asking cell and team of others, the weight ``known`` to be close, unless enough is out of the question."""
+    weights = pairs.groupBy("a_cell", "a_team", "b_team").agg(
+        F.expr("max(inherited) + sum(if(all_close, b_weight, 0)) AS known"),
+        F.expr("max(inherited) + sum(b_weight) AS possible"),
+    )
+    return materialize(weights.where(f"possible >= {needed}"))
 
 
-def _children(doubts: DataFrame, asking_cells: DataFrame, other_cells: DataFrame) -> DataFrame:
-    """Pair what lies inside the pairs that were in doubt. The weight already known to be close is ``inherited``."""
-    parents = doubts.selectExpr("a_cell AS a_parent", "b_cell AS b_parent", "known AS inherited")
-    return parents.join(other_cells, "b_parent").join(spread(asking_cells, "a_parent").hint("merge"), "a_parent")
+def _few_enough_to_measure(doubts: DataFrame, direct_pairs: int) -> bool:
+    """Finer cells multiply the pairs of cells by up to 4**4, which does not pay for few or thinly filled ones."""
+    total, mean, most = doubts.selectExpr("sum(spot_pairs)", "avg(spot_pairs)", "max(spot_pairs)").first()
+    return not total or total <= direct_pairs or (mean <= 4**3 and most <= direct_pairs)
 
 
-def _classified(pairs: DataFrame) -> DataFrame:
-    """The pairs of boxes that come close anywhere, and whether they are ``all_close``."""
-    gaps = (f"greatest(a_min_{axis} - b_max_{axis}, b_min_{axis} - a_max_{axis}, 0d)" for axis in _AXES)
-    spans = (f"greatest(a_max_{axis} - b_min_{axis}, b_max_{axis} - a_min_{axis})" for axis in _AXES)
-    least, greatest = (" + ".join(f"{length} * {length}" for length in lengths) for lengths in (gaps, spans))
-    return pairs.where(f"{least} <= 1").withColumn("all_close", F.expr(f"{greatest} <= 1"))
+def _measure(doubts: DataFrame, askers: DataFrame, others: DataFrame) -> DataFrame:
+    """Settle the last doubts spot by spot."""
+    a = askers.selectExpr("spot", *(f"{name} AS a_{name}" for name in ("team", "parent", *_AXES)))
+    b = others.selectExpr(*(f"{name} AS b_{name}" for name in ("team", "parent", "weight", *_AXES)))
+    close = _pair_inside(doubts, a, b).where(_squared(f"(a_{axis} - b_{axis})" for axis in _AXES) + " <= 1")
+    return close.groupBy("a_parent", "spot", "a_team", "b_team").agg(F.expr("max(inherited) + sum(b_weight) AS known"))
+
+
+def _squared(lengths: Iterable[str]) -> str:
+    return " + ".join(f"{length} * {length}" for length in lengths)

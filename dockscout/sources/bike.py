@@ -27,8 +27,8 @@ def read_bike_trips(spark: SparkSession, paths: Sequence[str], fields: Sequence[
 
 def read_stations(spark: SparkSession, path: str) -> DataFrame:
     """Read the station list. Values that cannot be read are null."""
-    texts = _records(read_lines(spark, [path])).withColumns(_texts(STATION_FIELDS, STATION_FIELDS))
-    return texts.select(*(_typed(name, data_type).alias(name) for name, data_type in STATION_FIELDS.items()))
+    records = _records(read_lines(spark, [path]))
+    return _with_typed_fields(records, STATION_FIELDS, STATION_FIELDS).select(*STATION_FIELDS)
 
 
 def ride_texts(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -39,13 +39,7 @@ def ride_texts(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def typed_rides(lines: DataFrame, fields: Sequence[str] = tuple(BIKE_FIELDS)) -> DataFrame:
     """The same rides with the given fields typed. Missing and unreadable values are null."""
-    rides = _whole_records(lines)
-    # A few fields at a time, so that the generated code stays small enough for the JVM to compile.
-    for some in batched(fields, 4):
-        texts = rides.withColumns(_texts(BIKE_FIELDS, some))
-        typed = with_computed(texts, **{name: _typed(name, BIKE_FIELDS[name]) for name in some})
-        rides = compiled_apart(typed.select(*rides.columns, *some))
-    return rides.drop("fields")
+    return _with_typed_fields(_whole_records(lines), BIKE_FIELDS, fields).drop("fields")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -68,6 +62,15 @@ def _texts(layout: Mapping[str, str], fields: Iterable[str]) -> dict[str, Column
     return {f"{name}_text": unquote(F.expr(f"get(fields, {positions.index(name)})")) for name in fields}
 
 
+def _with_typed_fields(records: DataFrame, layout: Mapping[str, str], fields: Iterable[str]) -> DataFrame:
+    """A few fields at a time, so that the generated code stays small enough for the JVM to compile."""
+    for some in batched(fields, 4):
+        texts = records.withColumns(_texts(layout, some))
+        typed = with_computed(texts, **{name: _typed(name, layout[name]) for name in some})
+        records = compiled_apart(typed.select(*records.columns, *some))
+    return records
+
+
 def _typed(name: str, data_type: str) -> Column:
     text = F.col(f"{name}_text")
     if data_type == "string":

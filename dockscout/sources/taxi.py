@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockscout.functions.text import is_blank, to_type
-from dockscout.operators.frames import with_computed
+from dockscout.operators.frames import compiled_apart, with_computed
 from dockscout.sources.lines import read_lines
 from dockscout.sources.tables import TAXI_FIELDS
 
@@ -65,7 +65,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def typed_trips(lines: DataFrame) -> DataFrame:
     """All 18 fields of every line that is neither skipped nor rejected. Blank and unreadable fields are null."""
-    accepted = classify_lines(lines).where("line_class IN ('complete', 'incomplete')")
+    accepted = compiled_apart(classify_lines(lines).where("line_class IN ('complete', 'incomplete')"))
     fields = [name if name in RANKING_FIELDS else _field(name).alias(name) for name in TAXI_FIELDS]
     return accepted.select("file_name", "line_no", "file_month", *fields)
 
