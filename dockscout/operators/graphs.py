@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dockscout.kernels.graphs import elect_leaders, extend_paths, settle_visits
 from dockscout.operators.frames import side_table
 from dockscout.settings import tasks_for
-from dockscout.storage import materialize
+from dockscout.storage import materialize, store_pass
 
 _VISITS_SCHEMA = "node bigint, visits double"
 
@@ -35,9 +35,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     Each pass contracts what a shard can connect onto a leader chosen by hash, which shrinks any graph by a constant
     factor in expectation (Boegeholz, Brand and Todor, 2020).
     """
-    contractions = []
+    links, contractions = materialize(links.select("source", "target")), []
     for seed in count():
-        links = materialize(links.select("source", "target"))
         shards = tasks_for(links.sparkSession, 2 * links.count())
         sharded = in_both_directions(links).select("*", shard_of("source", shards, seed)).groupBy("shard")
         leaders = sharded.applyInPandas(lambda shard: elect_leaders(shard, seed), "node bigint, leader bigint")
@@ -46,8 +45,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             break
         for end in ("source", "target"):
             links = _follow(links, end, contractions[-1])
-        between = links.where("source != target")
-        links = between.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
+        links = links.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
+        links = store_pass(links.where("source != target").distinct())
 
     leaders = contractions.pop()
     while contractions:
@@ -78,7 +77,7 @@ def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
             .select("node", "best.*")
         )
         if shards > 1:
-            paths = materialize(paths)
+            paths = store_pass(paths)
         if shards == 1 or paths.where("improved").isEmpty():
             return paths.drop("improved")
 
@@ -101,7 +100,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     while True:
         entered = inflows.select("*", shard_of("target", shards)).groupBy("shard")
         settled = entered.applyInPandas(lambda shard: settle_visits(shard, damping, tolerance / 10), _VISITS_SCHEMA)
-        visits = materialize(settled.unionByName(never_entered))
+        visits = store_pass(settled.unionByName(never_entered))
         before, total = total, visits.agg(F.sum("visits")).first()[0] or 1.0
         if shards == 1 or total - before <= tolerance * total:
             return visits.select("node", (F.col("visits") / total).alias("score"))

@@ -41,6 +41,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store_pass(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for the state that a loop hands to its next pass, but as a Parquet table.
+
+    A checkpoint keeps the planner's guess at its size. Joins multiply those guesses, so that after a dozen passes
+    they have millions of digits and planning stalls. A table has its true size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "pass")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 class Folder:
     """A folder on any file system that Spark can write to, for markers, manifests and renames."""
 

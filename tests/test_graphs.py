@@ -57,6 +57,13 @@ def test_communities_recover_planted_groups(spark, sharding):
     assert_same_rows(found.drop("degree"), [*((node, node // 6 * 6) for node in range(24)), (100, 100), (101, 100)])
 
 
+def test_communities_converge_over_many_passes(spark, configure):
+    configure(settings.ROWS_PER_TASK, 10)
+    links = [(a, b, weight) for a, b, weight in random_links(12, 150, 400) if a != b]
+    found = find_communities(frame(spark, "source long, target long, weight long", links))
+    assert brute_force.best_modularity_gain(links, dict(found.drop("degree").collect())) <= 1e-8
+
+
 def test_communities_are_no_worse_than_a_known_division(spark):
     ring = [(node, (node + 1) % 36, 1) for node in range(36)]
     sixes = {node: node // 6 for node in range(36)}
