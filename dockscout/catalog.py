@@ -16,6 +16,7 @@ _QUERY_SIGNATURE = {"spark": "SparkSession", "data_dir": "str", "return": "DataF
 
 
 def all_queries() -> dict[str, Query]:
+    """Every query under the name of its function, in alphabetical order."""
     found = {}
     for package in (plans, streaming, models):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):

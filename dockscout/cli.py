@@ -88,6 +88,7 @@ ARGUMENT_HELP = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, and ``list``."""
     parser = argparse.ArgumentParser(prog="dockscout", description="Trip and zone analytics for bike-share planning.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries.").set_defaults(job=None)
@@ -100,6 +101,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and print its report as JSON. Bad arguments end in a usage error before Spark starts."""
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
     job = arguments.pop("job")

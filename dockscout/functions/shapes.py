@@ -62,6 +62,7 @@ def centroid(shape: str, shape_area: str) -> tuple[Column, Column]:
 
 
 def hole_count(shape: str) -> Column:
+    """The number of holes in all polygons."""
     return F.expr(f"size(flatten({shape})) - size({shape})")
 
 

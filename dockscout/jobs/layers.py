@@ -21,6 +21,7 @@ LINE_DELIMITED = (".geojsonl", ".ndjson")
 
 
 def read_layer(spark: SparkSession, path: str, properties: Mapping[str, str]) -> DataFrame:
+    """Read a layer from FeatureCollections or from one feature per line, as the ending of its path tells."""
     read = geojson.read_zone_lines if path.endswith(LINE_DELIMITED) else geojson.read_zones
     return read(spark, [path], properties)
 
@@ -38,6 +39,7 @@ def read_neighborhoods(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_city_layers(spark: SparkSession, blocks: str, boroughs: str, srid: int = DEGREES_SRID) -> CityLayers:
+    """Read the block and borough layers and prepare them for placing trips."""
     return CityLayers.build(read_blocks(spark, blocks), read_boroughs(spark, boroughs), srid)
 
 

@@ -11,6 +11,7 @@ from dockscout.kernels.arrays import cross, from_points, nest, run_starts, to_po
 
 
 def hull_per_row(vertex_lists: pa.Array) -> pa.Array:
+    """The hull of each list of vertices."""
     owner, vertices = unnest(vertex_lists)
     return _hulls(owner, to_points(vertices), len(vertex_lists))
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from dockscout.storage import materialize
 
-SHORTLIST = 2000
+SHORTLIST = 500
 
 
 class Pick(NamedTuple):
+    """A chosen site and the demand that it newly covered."""
+
     site: int
     gain: int
     opened_by: list[int]

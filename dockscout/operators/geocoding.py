@@ -72,14 +72,17 @@ def located_trips(trips: DataFrame, layers: Sequence[ZoneIndex]) -> DataFrame:
 
 
 def assign_block(points: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add ``block_id`` to points. To place several tables, build the ``block_index`` once instead."""
     return geocode_points(points, [block_index(blocks)])
 
 
 def assign_borough(points: DataFrame, zones: DataFrame, name: str = "boroname") -> DataFrame:
+    """Add ``borough`` to points, from a borough layer or from the column ``name`` of another."""
     return geocode_points(points, [borough_index(zones, name)])
 
 
 def assign_neighborhood(points: DataFrame, neighborhoods: DataFrame) -> DataFrame:
+    """Add ``neighborhood`` to points."""
     return geocode_points(points, [neighborhood_index(neighborhoods)])
 
 

@@ -21,10 +21,12 @@ _VISITS_SCHEMA = "node bigint, visits double"
 
 
 def shard_of(node: str, shards: int, seed: int = 0) -> Column:
+    """The column ``shard`` for a node. Another seed deals the nodes out afresh."""
     return F.expr(f"pmod(xxhash64({seed}, bigint({node})), {shards}) AS shard")
 
 
 def in_both_directions(links: DataFrame) -> DataFrame:
+    """Every link as it is and reversed."""
     others = [name for name in links.columns if name not in ("source", "target")]
     return links.selectExpr("stack(2, source, target, target, source) AS (source, target)", *others)
 

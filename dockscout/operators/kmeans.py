@@ -24,6 +24,8 @@ _SEED = 1
 
 
 class Cluster(NamedTuple):
+    """A center, with the weight of its points, the sum of their squared distances to it and their mean."""
+
     center: Center
     weight: int
     cost: float
@@ -76,9 +78,10 @@ def measure_clusters(points: DataFrame, centers: Sequence[Center]) -> list[Clust
 
 def assign_clusters(points: DataFrame, centers: Sequence[Center]) -> DataFrame:
     """Add ``cluster``, the position of the nearest center (ties to the first), and the ``squared_distance`` to it."""
-    squared = (" + ".join(f"pow(features[{i}] - ({at!r}d), 2)" for i, at in enumerate(center)) for center in centers)
+    axes = {f"_axis_{no}": F.expr(f"coalesce(features[{no}], 0)") for no in range(max(map(len, centers), default=1))}
+    squared = (" + ".join(f"pow({axis} - ({at!r}d), 2)" for axis, at in zip(axes, center)) for center in centers)
     distances = F.expr(f"CAST(array({', '.join(squared)}) AS array<double>)")
-    return with_computed(points, _distances=distances).selectExpr(
+    return with_computed(with_computed(points, **axes), _distances=distances).selectExpr(
         *points.columns,
         "int(array_position(_distances, array_min(_distances))) - 1 AS cluster",
         "array_min(_distances) AS squared_distance",

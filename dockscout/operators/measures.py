@@ -18,6 +18,7 @@ _BUFFERS_AT_ONCE = 128
 
 
 def zone_areas(zones: DataFrame, shape: str = "coordinates", name: str = "area") -> DataFrame:
+    """Add each zone's area, holes removed."""
     return zones.withColumn(name, shapes.area(shape))
 
 

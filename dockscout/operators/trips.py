@@ -22,6 +22,7 @@ def is_metered_within(max_miles: float = 1.0, positive: bool = True) -> Column:
 
 
 def filter_metered(trips: DataFrame, max_miles: float = 1.0, positive: bool = True) -> DataFrame:
+    """Keep trips of at most ``max_miles`` on the meter; with ``positive``, only those of more than 0."""
     return trips.where(is_metered_within(max_miles, positive))
 
 
@@ -41,10 +42,12 @@ def elapsed_seconds() -> Column:
 
 
 def require_coordinates(trips: DataFrame) -> DataFrame:
+    """Keep trips that have all four coordinates, even if they are (0, 0) or out of range."""
     return trips.where(" AND ".join(f"{name} IS NOT NULL" for name in COORDINATES))
 
 
 def require_usable(trips: DataFrame, ends: Sequence[str] = ENDS) -> DataFrame:
+    """Keep trips whose ``ends`` are usable points."""
     for end in ends:
         trips = trips.where(is_usable(f"{end}_longitude", f"{end}_latitude"))
     return trips

@@ -16,6 +16,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, without a cluster."""
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
@@ -31,4 +32,5 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks it takes to keep each within ``rows_per_task``."""
     return max(1, math.ceil(rows / rows_per_task(spark)))

@@ -28,4 +28,5 @@ def replace_months(rows: DataFrame, folder: str, months: Iterable[str], file_for
 
 
 def stored_months(table: Folder) -> set[str]:
+    """The months that have a subfolder in the table."""
     return {name.removeprefix("file_month=") for name in table.names("file_month=*")}

@@ -17,10 +17,12 @@ _RANKING_LINE = r"(?s)^u'.*',(\[(?:\d++,\d++(?:,\d++,\d++)*+)?\])\z"
 
 
 def read_rankings(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read saved or compacted ranking files as ``ranking_entries``."""
     return ranking_entries(read_lines(spark, paths))
 
 
 def read_block_ids(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read served lists as ``block_ids``."""
     return block_ids(read_lines(spark, paths, numbered=False))
 
 

@@ -76,6 +76,7 @@ TABLES = {
 
 
 def schema_of(table: str) -> str:
+    """A table's declared schema, as DDL."""
     return ", ".join(f"{column} {data_type}" for column, data_type in TABLES[table].items())
 
 
@@ -85,4 +86,5 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Several tables of one folder, in the order asked for."""
     return [read_table(spark, data_dir, table) for table in tables]

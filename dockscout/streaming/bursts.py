@@ -47,6 +47,7 @@ def start_pickup_bursts(trips: DataFrame, blocks: DataFrame, folder: str, every:
 
 
 def stored_bursts(spark: SparkSession, folder: str, min_pickups: int = MIN_PICKUPS) -> DataFrame:
+    """The stored runs that are long enough to count as bursts."""
     return job_table(spark, folder).read().where(F.col("pickups") >= min_pickups)
 
 

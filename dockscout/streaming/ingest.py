@@ -56,6 +56,7 @@ def start_ingest(
 
 
 def ingested_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The trips that the ingest job owning ``folder`` has stored so far."""
     nothing = spark.createDataFrame([], INGESTED_SCHEMA)
     if not Folder(spark, folder).has("trips"):
         return nothing

@@ -45,6 +45,7 @@ def start_matching(
 
 
 def stored_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored trips with their ``matching_rides`` and ``closest_ride_id``."""
     trips = job_table(spark, folder).read().where("NOT is_ride")
     return trips.selectExpr("id AS trip_id", "neighborhood", "matching_rides", "closest_ride_id")
 
