@@ -34,13 +34,15 @@ class Cluster(NamedTuple):
 
 def propose_centers(points: DataFrame, k: int, tolerance: float) -> list[Center]:
     """Up to ``k`` centers from MLlib. The points are put in a fixed order, so that reruns propose the same ones."""
-    points = materialize(points.select("features", "weight"))
+    points = materialize(points.groupBy("features").agg(F.sum("weight").alias("weight")))
     size = points.count()
     if size <= k:
         return [tuple(row.features) for row in points.collect()]
     ordered = points.repartition(tasks_for(points.sparkSession, size), "features").sortWithinPartitions("features")
     vectors = ordered.withColumn("features", array_to_vector(F.col("features")))
-    model = KMeans(k=k, weightCol="weight", maxIter=100, tol=tolerance, seed=_SEED).fit(vectors)
+    # MLlib fails if its seeding draws fewer than k distinct points, which only plain sampling rules out among few.
+    seeding = {"initMode": "random"} if size <= 4 * k else {"initSteps": 4}
+    model = KMeans(k=k, weightCol="weight", maxIter=100, tol=tolerance, seed=_SEED, **seeding).fit(vectors)
     return [tuple(center.tolist()) for center in model.clusterCenters()]
 
 

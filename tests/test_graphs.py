@@ -144,6 +144,13 @@ def test_k_means_fills_empty_clusters_and_stops_at_the_means(spark):
     np.testing.assert_allclose(centers, [positions[nearest == no].mean(axis=0) for no in range(4)])
 
 
+@pytest.mark.parametrize("count", [26, 101])
+def test_k_means_with_a_few_far_outliers(spark, count):
+    positions = [([float(no), 0.0], 1) for no in range(count - 3)] + [([10.0**no, 1.0], 1) for no in (4, 6, 8)]
+    points = frame(spark, "features array<double>, weight long", positions)
+    assert len(settle_centers(points, propose_centers(points, 25, 0.1), 25, 0.1)) == 25
+
+
 def test_k_means_with_fewer_positions_than_clusters(spark):
     points = frame(spark, "features array<double>, weight long", [([0.1, 0.7], 1)] * 7 + [([0.3, 0.3], 2)] * 3)
     clusters = settle_centers(points, propose_centers(points, 4, 1e-9), 4, 1e-9)

@@ -1,6 +1,7 @@
 """Upserts and streams on small deliveries: late rows, repeats, and stops at the worst moment."""
 
 import itertools
+import os
 from contextlib import contextmanager
 
 import pytest
@@ -9,7 +10,7 @@ from dockscout.operators.geocoding import CityLayers
 from dockscout.plans import upserts
 from dockscout.sinks.merged_table import MergedTable, overwrite_by
 from dockscout.storage import Folder
-from dockscout.streaming import boards, bursts, matches
+from dockscout.streaming import boards, bursts, ingest, matches
 from dockscout.streaming.runtime import job_table, watch_table
 from tests.helpers import at, box, frame, layer, ride, rows_of, table, trip
 
@@ -150,6 +151,30 @@ def test_daily_demand_ignores_redeliveries_and_sets_late_trips_aside(spark, tmp_
     assert rows_of(spark.read.parquet(f"{tmp_path}/job/too_late").select("trip_id")) == [(2,)]
 
 
+def test_a_running_job_updates_windows_that_open_on_mondays(spark, tmp_path, neighborhoods):
+    landing = Landing(spark, tmp_path, "bike_trips")
+    query = boards.start_sliding_flows(landing.stream(), neighborhoods, f"{tmp_path}/job", every="100 milliseconds")
+    try:
+        for time in ("2014-03-31 00:00", "2014-03-30 23:59:59"):
+            landing.deliver(ride(1, time=time, **AT_HERE))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    windows = job_table(spark, f"{tmp_path}/job").read().selectExpr("day(window_start)", "rides")
+    assert rows_of(windows) == [(3, 1), (10, 2), (17, 2), (24, 2), (31, 1)]
+
+
+def test_ingest_takes_old_files_and_files_without_a_month(spark, tmp_path, blocks, boroughs):
+    landing, layers = tmp_path / "landing", CityLayers.build(blocks, boroughs)
+    landing.mkdir()
+    for name, written_at in (("2014-01.csv", None), ("found in a drawer.csv", (0, 0))):
+        (landing / name).write_text("vendor_id\nKAB,,,1,0.5,1.5,1.5,,,2.5,1.5\n")
+        os.utime(landing / name, written_at)
+        ingest.start_ingest(ingest.watch_text_files(spark, str(landing)), layers, f"{tmp_path}/job").awaitTermination()
+    stored = ingest.ingested_trips(spark, f"{tmp_path}/job").select("file_name", "line_no", "file_month")
+    assert rows_of(stored) == [("2014-01.csv", 2, "2014-01"), ("found in a drawer.csv", 2, ingest.UNKNOWN_MONTH)]
+
+
 def test_a_late_pickup_joins_bursts_across_a_month_border(spark, tmp_path, blocks, stopped):
     landing, ids = Landing(spark, tmp_path, "taxi_trips"), itertools.count()
 
