@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The radius of the sphere that distances are measured on.
 EARTH_RADIUS_MILES = 3956.0
 EARTH_RADIUS_KM = 6371.0
 MILES_PER_DEGREE = math.radians(EARTH_RADIUS_MILES)

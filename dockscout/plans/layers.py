@@ -26,8 +26,10 @@ from dockscout.operators.simplify import simplify_layer
 from dockscout.sources.tables import read_table
 from dockscout.storage import materialize
 
+# How far zones are grown, and how far a light outline may stray from the full one.
 BUFFER_DEGREES = 0.01
 SIMPLIFY_DEGREES = 0.0001
+# An overlap of less than this share of a block is a sliver.
 MIN_OVERLAP_SHARE = 0.001
 
 _BOUNDS = ("min_x AS min_lon", "min_y AS min_lat", "max_x AS max_lon", "max_y AS max_lat")

@@ -12,9 +12,11 @@ from dockscout.operators.frames import compiled_apart, with_computed
 from dockscout.sources.lines import read_lines
 from dockscout.sources.tables import TAXI_FIELDS
 
+# How a header line begins.
 HEADER_PREFIX = "vendor_id"
 POSITION_FIELDS = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
 RANKING_FIELDS = ("trip_distance", *POSITION_FIELDS)
+# The classes of lines that are set aside as unreadable.
 REJECTED = ("too_few_fields", "bad_number")
 
 _FIELD_NO = {name: position for position, name in enumerate(TAXI_FIELDS)}
