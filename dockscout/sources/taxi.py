@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,8 +74,14 @@ def typed_trips(lines: DataFrame) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that cannot be read as trips, each with its ``reason``."""
-    rejected = classify_lines(lines).where(F.col("line_class").isin(*REJECTED))
+    """The lines that cannot be read as trips, each with its ``reason``.
+
+    One match clears the many lines whose distance and coordinates are plain decimals, so only the rest is parsed.
+    """
+    patterns = (r"-?\d{1,9}(?:\.\d++)?" if name in RANKING_FIELDS else "[^,]*+" for name in TAXI_FIELDS)
+    plain_line = rf"^{','.join(islice(patterns, _MIN_FIELDS))}(?:,|\z)"
+    unusual = lines.where(~F.col("line_text").rlike(plain_line))
+    rejected = classify_lines(unusual).where(F.col("line_class").isin(*REJECTED))
     return rejected.selectExpr("file_name", "line_no", "file_month", "line_class AS reason", "line_text")
 
 

@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockscout.functions import text
+from dockscout.plans.common_sql import TAXI_FIELDS
 from dockscout.plans.loading import ZONE_PROPERTIES, merge_lines
+from dockscout.plans.loading_sql import IS_MALFORMED
 from dockscout.sources import bike, geojson, saved, taxi
 from dockscout.sources.lines import files_by_month, read_lines
-from tests.helpers import at, box, frame, lines, rows_of, table
+from dockscout.sources.tables import read_table
+from tests.helpers import also_on_odd_city, at, box, frame, lines, rows_of, table
 
 TRIP = "KAB,2014-03-09 02:30:00,2014-03-09 02:40:00,{passengers},{miles},-73.9,40.7,1,N,-73.8,40.8,CRD,5,0,0.5,1,0,6.5"
 FEATURE = json.dumps(
@@ -77,6 +80,14 @@ def test_taxi_lines_fall_in_the_first_class_that_fits(spark):
     assert rows_of(typed) == [(5, "KAB", 1, 6.5), (6, "KAB", None, 6.5), (7, None, None, None)]
 
 
+@also_on_odd_city
+def test_every_malformed_taxi_line_is_rejected(spark, data_dir, duck):
+    skipped = "starts_with(line_text, 'vendor_id') OR trim(line_text) = ''"
+    malformed = duck.sql(f"SELECT file_name, line_no FROM {TAXI_FIELDS} WHERE NOT ({skipped}) AND {IS_MALFORMED}")
+    rejected = taxi.rejected_lines(read_table(spark, data_dir, "taxi_lines"))
+    assert rows_of(rejected.select("file_name", "line_no")) == rows_of(malformed.fetchall())
+
+
 def test_bike_lines_are_latitude_first_after_any_header(spark):
     whole = '"60","1/2/2015 3:04","",5,"Plaza, ""North"" ","40.70","-73.9",\\N,NULL,"x","-73.8"'
     delivered = lines(spark, [whole, whole, "", whole[:30]])
