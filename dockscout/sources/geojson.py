@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dockscout.functions.shapes import SHAPE_TYPE
 from dockscout.operators.frames import with_computed
 from dockscout.operators.ordering import number_rows
-from dockscout.sources.lines import read_lines
+from dockscout.sources.lines import decoded, read_lines
 
 # The properties that each kind of layer is known by, with their types. Columns take the names in lower case.
 BLOCK_PROPERTIES = {"OBJECTID": "bigint", "GEOID": "string"}
@@ -26,24 +26,27 @@ _PLACEHOLDER = "after a stray comma"
 def read_layer_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Whole files as ``file_name`` and ``file_text``. A FeatureCollection is one JSON value and cannot be split."""
     files = spark.read.format("binaryFile").load(list(paths))
-    return files.selectExpr("_metadata.file_name AS file_name", "CAST(content AS string) AS file_text")
+    without_byte_order_mark = F.ltrim(F.col("content").cast("string"), F.lit("\ufeff"))
+    return files.select(decoded("_metadata.file_name").alias("file_name"), without_byte_order_mark.alias("file_text"))
 
 
 def read_zones(spark: SparkSession, paths: Sequence[str], properties: Mapping[str, str]) -> DataFrame:
     """Read FeatureCollection files as one layer, numbered in file order. Features without polygons are left out.
 
-    An unreadable file fails the job, since a partly read layer would silently misplace trips.
+    An unreadable file fails the job, since a partly read layer would silently misplace trips. So does a layer in which
+    no zone has the first of the ``properties``: that is the wrong file.
     """
     files = parse_collections(read_layer_files(spark, paths))
     failure = F.raise_error(F.format_string("Cannot read the layer %s: %s", "file_name", "reason"))
     readable = files.withColumn("features", F.coalesce("features", failure))
-    return _as_one_layer(zone_rows(readable, properties))
+    return _as_one_layer(zone_rows(readable, properties), properties)
 
 
 def read_zone_lines(spark: SparkSession, paths: Sequence[str], properties: Mapping[str, str]) -> DataFrame:
     """Read a layer that has one feature per line. Such files can be split, so they may be of any size."""
     lines = read_lines(spark, paths).selectExpr("file_name", "line_no AS zone_pos", "line_text AS feature")
-    return _as_one_layer(_describe_features(lines.where("trim(feature) != ''"), properties, mode="FAILFAST"))
+    zones = _describe_features(lines.where("trim(feature) != ''"), properties, mode="FAILFAST")
+    return _as_one_layer(zones, properties)
 
 
 def parse_collections(files: DataFrame) -> DataFrame:
@@ -93,6 +96,10 @@ def _describe_features(features: DataFrame, properties: Mapping[str, str], mode:
     )
 
 
-def _as_one_layer(zones: DataFrame) -> DataFrame:
+def _as_one_layer(zones: DataFrame, properties: Mapping[str, str]) -> DataFrame:
     numbered = number_rows(zones.withColumnRenamed("zone_pos", "place"), ["file_name", "place"], "zone_pos")
-    return numbered.where("coordinates IS NOT NULL").drop("file_name", "place", "repaired")
+    layer = numbered.where("coordinates IS NOT NULL").drop("file_name", "place", "repaired")
+    key = next(iter(properties), None)
+    if key and layer.where(F.col(key.lower()).isNotNull()).isEmpty() and not layer.isEmpty():
+        raise ValueError(f"No zone of the layer has the property {key}.")
+    return layer

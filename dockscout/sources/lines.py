@@ -7,7 +7,7 @@ import re
 from collections.abc import Sequence
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockscout.operators.frames import side_table
@@ -64,9 +64,14 @@ def files_by_month(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[
     return months
 
 
+def decoded(url: str) -> Column:
+    """A file's name or path as Spark reports it, without its percent escapes."""
+    return F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+
+
 def _with_names(rows: DataFrame, root: str | None) -> DataFrame:
     """Add ``file_name``, below ``root`` or else without any folder, and ``file_month``, null if the path has none."""
-    path = F.url_decode(F.replace("file_url", F.lit("+"), F.lit("%2B")))
+    path = decoded("file_url")
     above = "^.*/" if root is None else f"^[^/]*(//[^/]*)?{re.escape(root.rstrip('/'))}/"
     month = F.when(path.rlike(_MONTH_IN_PATH), F.regexp_replace(path, _MONTH_IN_PATH, "$1-$2"))
     return rows.withColumns({"file_name": F.regexp_replace(path, above, ""), "file_month": month})

@@ -139,6 +139,14 @@ def test_an_unreadable_layer_fails_the_job(spark, tmp_path):
         geojson.read_zones(spark, [str(tmp_path)], geojson.BLOCK_PROPERTIES)
 
 
+def test_a_layer_may_have_a_byte_order_mark_but_must_be_of_the_right_kind(spark, tmp_path):
+    (tmp_path / "my blocks.geojson").write_text(f'{{"features": [{FEATURE}]}}', encoding="utf-8-sig")
+    assert geojson.read_layer_files(spark, [str(tmp_path)]).first().file_name == "my blocks.geojson"
+    assert geojson.read_zones(spark, [str(tmp_path)], geojson.BLOCK_PROPERTIES).first().objectid == 7
+    with pytest.raises(ValueError, match="boroname"):
+        geojson.read_zones(spark, [str(tmp_path)], geojson.BOROUGH_PROPERTIES)
+
+
 def test_saved_rankings_and_served_ids(spark):
     texts = ["(u'Staten Island', [(12, 7), (13, 5)])", "u'Hell'sGate',[4,1]", "u'Bronx',[]", "u'Bronx',[1,2,3]", " "]
     texts.append(f"u'Bronx',[1,2,3,{2**63}]")
