@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -57,3 +57,16 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
 def in_slices(rows: pa.Array, size: int, work: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """Apply ``work`` to ``size`` rows at a time, which bounds its temporary arrays."""
     return pa.concat_arrays([work(rows.slice(first, size)) for first in range(0, max(len(rows), 1), size)])
+
+
+def regrouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows of a stream of batches, ``size`` at a time; the last table may have fewer."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        while sum(map(len, waiting)) >= size:
+            rows = pa.Table.from_batches(waiting)
+            yield rows.slice(0, size)
+            waiting = rows.slice(size).to_batches()
+    if any(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+
+from dockscout.kernels.arrays import regrouped
 
 
 def lowest_linked(source: np.ndarray, target: np.ndarray, count: int) -> np.ndarray:
@@ -19,14 +23,17 @@ def lowest_linked(source: np.ndarray, target: np.ndarray, count: int) -> np.ndar
     return root
 
 
-def elect_leaders(links: pd.DataFrame, seed: int) -> pd.DataFrame:
-    """Give each source the node that it is connected to with the lowest hash. All shards hash alike."""
-    nodes, numbered = np.unique(np.concatenate([links["source"], links["target"]]), return_inverse=True)
-    by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))
-    source, target = np.split(np.argsort(by_hash)[numbered], 2)
-    own = np.unique(source)
-    leader = lowest_linked(source, target, len(nodes))[own]
-    return pd.DataFrame({"node": nodes[by_hash[own]], "leader": nodes[by_hash[leader]]})
+def propose_leaders(batches: Iterator[pa.RecordBatch], seed: int, at_once: int) -> Iterator[pa.RecordBatch]:
+    """Propose for each node the one with the lowest hash that it is connected to within ``at_once`` links.
+
+    All tasks hash alike, so the best proposal for a node is at least as good as any of its neighbors.
+    """
+    for links in regrouped(batches, at_once):
+        ends = np.concatenate([links["source"].to_numpy(), links["target"].to_numpy()])
+        lots = pd.util.hash_array(pd.util.hash_array(ends) + np.uint64(seed)).view(np.int64)
+        lots, first, numbered = np.unique(lots, return_index=True, return_inverse=True)
+        leader = lowest_linked(*np.split(numbered, 2), len(lots))
+        yield pa.record_batch({"node": ends[first], "leader": ends[first[leader]], "lot": lots[leader]})
 
 
 def extend_paths(links: pd.DataFrame, reached: pd.DataFrame) -> pd.DataFrame:

@@ -16,7 +16,7 @@ from dockscout.kernels.modularity import improve_communities
 from dockscout.operators.graphs import in_both_directions, shard_of
 from dockscout.session import in_parallel
 from dockscout.settings import tasks_for
-from dockscout.storage import materialize, store_pass
+from dockscout.storage import materialize, store_table
 
 _MIN_GAIN = 1e-9
 _DIVISION_SCHEMA = "node bigint, community bigint"
@@ -50,7 +50,7 @@ def _climb(links: DataFrame, division: DataFrame, total_degree: float, shards: i
     for seed in count():
         sharded = links.join(dealt, "source").select("*", shard_of("party", shards, seed)).groupBy("shard")
         improved = sharded.applyInPandas(lambda shard: improve_communities(shard, total_degree), _DIVISION_SCHEMA)
-        division = store_pass(improved)
+        division = store_table(improved)
         if shards == 1:
             break
         parties = materialize(_best_parties(links, division, total_degree))

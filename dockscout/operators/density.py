@@ -24,7 +24,7 @@ from dockscout.functions.geodesy import EARTH_RADIUS_MILES
 from dockscout.operators.frames import side_table, spread
 from dockscout.operators.graphs import connected_components
 from dockscout.session import in_parallel
-from dockscout.storage import materialize, store_pass
+from dockscout.storage import materialize, store_table
 
 DIRECT_PAIRS = 50_000_000
 # The diagonal of a top-level cell is under 1, so all its spots are close to each other.
@@ -144,7 +144,7 @@ def _reaching(
         if _few_enough_to_measure(doubts, direct_pairs):
             answers.append(_measure(doubts, askers, others).where(f"known >= {needed}").select(asker, "b_team"))
             return reduce(DataFrame.union, answers).withColumnRenamed("b_team", "team")
-        askers, others, pair_up = store_pass(askers), store_pass(others), partial(_children, store_pass(doubts))
+        askers, others, pair_up = store_table(askers), store_table(others), partial(_children, store_table(doubts))
 
 
 def _nearby(asking_boxes: DataFrame, other_boxes: DataFrame) -> DataFrame:

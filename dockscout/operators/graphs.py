@@ -7,15 +7,15 @@ nothing changes. A graph that is counted to fit in one shard is done after one p
 
 from __future__ import annotations
 
-from itertools import count
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockscout.kernels.graphs import elect_leaders, extend_paths, settle_visits
+from dockscout.kernels.graphs import extend_paths, propose_leaders, settle_visits
 from dockscout.operators.frames import side_table
-from dockscout.settings import tasks_for
-from dockscout.storage import materialize, store_pass
+from dockscout.settings import rows_per_task, tasks_for
+from dockscout.storage import Passes, materialize, store_table
 
 _VISITS_SCHEMA = "node bigint, visits double"
 
@@ -31,29 +31,34 @@ def in_both_directions(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, source, target, target, source) AS (source, target)", *others)
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to each row of ``nodes`` its ``component``, the lowest ``node`` linked to it, and the ``component_size``.
+def component_leaders(links: DataFrame) -> DataFrame:
+    """For each ``node`` that has a link, a ``leader``: one node that stands for its whole component.
 
-    Each pass contracts what a shard can connect onto a leader chosen by hash, which shrinks any graph by a constant
-    factor in expectation (Boegeholz, Brand and Todor, 2020).
+    Each pass contracts every node onto a connected node of lower hash, which shrinks any graph by a constant factor
+    in expectation (Boegeholz, Brand and Todor, 2020). Tasks combine the links that they read before the shuffle, so
+    a hub costs one row per task.
     """
-    links, contractions = materialize(links.select("source", "target")), []
-    for seed in count():
-        shards = tasks_for(links.sparkSession, 2 * links.count())
-        sharded = in_both_directions(links).select("*", shard_of("source", shards, seed)).groupBy("shard")
-        leaders = sharded.applyInPandas(lambda shard: elect_leaders(shard, seed), "node bigint, leader bigint")
-        contractions.append(materialize(leaders))
-        if shards == 1:
-            break
-        for end in ("source", "target"):
-            links = _follow(links, end, contractions[-1])
-        links = links.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-        links = store_pass(links.where("source != target").distinct())
-
-    leaders = contractions.pop()
-    while contractions:
-        leaders = _follow(contractions.pop(), "leader", leaders)
-    led = materialize(_follow(nodes.withColumn("leader", F.col("node")), "leader", leaders))
+    spark, contractions = links.sparkSession, []
+    with Passes(spark) as remaining, Passes(spark) as contracted:
+        links = remaining.advance(links.selectExpr("bigint(source)", "bigint(target)"))
+        while not contractions or not links.isEmpty():
+            propose = partial(propose_leaders, seed=len(contractions), at_once=rows_per_task(spark))
+            proposals = links.mapInArrow(propose, "node bigint, leader bigint, lot bigint")
+            leaders = contracted.store(proposals.groupBy("node").agg(F.min_by("leader", "lot").alias("leader")))
+            contractions.append(leaders)
+            links = _follow(_follow(links, "source", leaders), "target", leaders).where("source != target")
+            links = links.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
+            links = remaining.advance(links.distinct())
+
+        leaders = contractions.pop()
+        while contractions:
+            leaders = _follow(contractions.pop(), "leader", leaders)
+        return store_table(leaders, "leaders")
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to each row of ``nodes`` its ``component``, the lowest ``node`` linked to it, and the ``component_size``."""
+    led = materialize(_follow(nodes.withColumn("leader", F.col("node")), "leader", component_leaders(links)))
     components = led.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return led.join(side_table(components), "leader").drop("leader")
 
@@ -79,7 +84,7 @@ def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
             .select("node", "best.*")
         )
         if shards > 1:
-            paths = store_pass(paths)
+            paths = store_table(paths)
         if shards == 1 or paths.where("improved").isEmpty():
             return paths.drop("improved")
 
@@ -102,7 +107,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     while True:
         entered = inflows.select("*", shard_of("target", shards)).groupBy("shard")
         settled = entered.applyInPandas(lambda shard: settle_visits(shard, damping, tolerance / 10), _VISITS_SCHEMA)
-        visits = store_pass(settled.unionByName(never_entered))
+        visits = store_table(settled.unionByName(never_entered))
         before, total = total, visits.agg(F.sum("visits")).first()[0] or 1.0
         if shards == 1 or total - before <= tolerance * total:
             return visits.select("node", (F.col("visits") / total).alias("score"))

@@ -41,16 +41,47 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store_pass(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for the state that a loop hands to its next pass, but as a Parquet table.
+def store_table(rows: DataFrame, purpose: str = "table") -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, of which readers load only the columns that they need.
 
-    A checkpoint keeps the planner's guess at its size. Joins multiply those guesses, so that after a dozen passes
-    they have millions of digits and planning stalls. A table has its true size.
+    A checkpoint keeps the planner's guess at its size. Joins multiply those guesses, so that after a dozen passes of
+    a loop they have millions of digits and planning stalls. A table has its true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "pass")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Passes:
+    """The tables that one loop hands from pass to pass. It removes them as soon as the loop has no use for them."""
+
+    def __init__(self, spark: SparkSession):
+        self._shared = Folder(spark, shared_folder(spark))
+        self._made: list[str] = []
+
+    def __enter__(self) -> Passes:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._discard(keep=0)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store a table beside the earlier ones."""
+        self._made.append(f"pass-{uuid.uuid4().hex}")
+        return _write_and_read(rows, f"{self._shared.path}/{self._made[-1]}")
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store a table that takes the place of all earlier ones."""
+        stored = self.store(rows)
+        self._discard(keep=1)
+        return stored
+
+    def _discard(self, keep: int) -> None:
+        while len(self._made) > keep:
+            self._shared.discard_own(self._made.pop(0))
 
 
 class Folder:
