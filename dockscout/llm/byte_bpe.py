@@ -182,6 +182,17 @@ def decoded_bytes(token_ids: Column, codec: BytePairCodec, batch_bytes: int = BA
     return map_batches(token_ids, codec.decode, "binary", batch_bytes // 4)
 
 
+def round_trip(documents: DataFrame, codec: BytePairCodec, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Like ``encode_texts``, and also add the bytes ``decoded`` from those ids while they are still at hand."""
+
+    def encode_and_decode(texts: pa.Array) -> pa.StructArray:
+        token_ids = codec.encode(texts)
+        return pa.StructArray.from_arrays([token_ids, codec.decode(token_ids)], ["token_ids", "decoded"])
+
+    both = map_batches(or_empty(F.col("text")), encode_and_decode, "token_ids array<int>, decoded binary", batch_bytes)
+    return documents.drop("token_ids", "decoded").select("*", F.inline(F.array(both)))
+
+
 def _compact(matrix: np.ndarray, kept_rows: np.ndarray, dropped_column: np.ndarray) -> np.ndarray:
     """Keep some rows, and close the gap that one cell of each leaves."""
     width = matrix.shape[1]

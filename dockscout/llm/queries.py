@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockscout.llm.byte_bpe import BytePairCodec, decoded_bytes, encode_texts
+from dockscout.llm.byte_bpe import BytePairCodec, round_trip
 from dockscout.llm.decontamination import find_contamination
 from dockscout.llm.html_text import extract_main_text
 from dockscout.llm.inputs import read_corpus_table, tokenizer_file
@@ -101,10 +101,10 @@ def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_verify(documents: DataFrame) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, digests of the ids and of their decoded bytes, and the ``token_ids``."""
     codec, token_ids = BytePairCodec.load(tokenizer_file(ENCODING_VOCABULARY)), F.col("token_ids")
-    return encode_texts(documents.select("doc_id", "text"), codec).select(
+    return round_trip(documents.select("doc_id", "text"), codec).select(
         "doc_id",
         F.size(token_ids).cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(token_ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decoded_bytes(token_ids, codec), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         token_ids,
     )
