@@ -9,17 +9,18 @@ Everything here is a built-in Spark expression.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockscout.llm.text import document_key, lower_words, sliding
-from dockscout.operators.frames import side_table, with_computed
+from dockscout.operators.frames import side_table, total_bytes, with_computed, with_join_strategy
 from dockscout.storage import materialize
 
-# Runs of ASCII digits, lower-case ASCII letters and anything beyond ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Runs of ASCII letters, digits and anything beyond ASCII. Java tests listed characters faster than ranges.
+WORD_PATTERN = rf"[{string.ascii_letters}{string.digits}\x80-\x{{10FFFF}}]+"
 SPAN = 10
 GRAM = 5
 
@@ -35,7 +36,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, span: int = S
     once. An item without an id marks words but is not listed. Other columns are ignored.
     """
     hits = _hits_per_document(shared_runs(documents, benchmark, span, gram))
-    counted = documents.select(document_key().alias("document"), F.size(_words()).cast("bigint").alias("n_words"))
+    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
+    counted = documents.select(document_key().alias("document"), n_words.alias("n_words"))
     return counted.join(side_table(hits), "document", "left").select(
         "document.doc_id",
         "n_words",
@@ -72,11 +74,13 @@ def shared_runs(documents: DataFrame, benchmark: DataFrame, span: int = SPAN, gr
         .selectExpr("fingerprint", "string(item_id)", "needed", "before AS item_before", "onward AS item_onward")
         .distinct()
     )
+    fingerprints = item_seeds.select("fingerprint")
+    fingerprint_bytes, seed_bytes = item_seeds.agg(total_bytes(fingerprints), total_bytes(item_seeds)).first()
     texts = with_computed(documents.select(document_key().alias("document"), "text"), words=_words()).drop("text")
     return (
         _seeds(texts, guarantees, span, gram)
-        .join(side_table(item_seeds.select("fingerprint").distinct()), "fingerprint", "left_semi")
-        .join(side_table(item_seeds), "fingerprint")
+        .join(with_join_strategy(fingerprints, fingerprint_bytes), "fingerprint", "left_semi")
+        .join(with_join_strategy(item_seeds, seed_bytes), "fingerprint")
         .withColumn("start", F.col("position") - _common_prefix("before", "item_before"))
         .withColumn("stop", F.col("position") + _common_prefix("onward", "item_onward"))
         .where("stop - start >= needed")
@@ -98,30 +102,31 @@ def _guarantee(needed: Column, span: int) -> Column:
 
 
 def _seeds(texts: DataFrame, guarantees: Sequence[int], span: int, gram: int) -> DataFrame:
-    """The kept k-grams of ``words``, with the words ``before`` each, nearest first, and those from it ``onward``."""
-    hashed = with_computed(texts, **{f"grams_{length}": _hashed_grams(min(gram, length)) for length in guarantees})
-    kept = [_window_minima(F.col(f"grams_{length}"), length - min(gram, length) + 1, length) for length in guarantees]
-    return hashed.select(*texts.columns, F.inline(F.concat(*kept))).selectExpr(
-        "* EXCEPT (words)",
-        f"xxhash64(guarantee, slice(words, position + 1, least(guarantee, {gram}))) AS fingerprint",
-        f"reverse(slice(words, greatest(position - {span - 1}, 0) + 1, least(position, {span - 1}))) AS before",
-        f"slice(words, position + 1, {span}) AS onward",
-    )
-
+    """The kept k-grams of ``words``, with the words ``before`` each, nearest first, and those from it ``onward``.
 
-def _hashed_grams(gram: int) -> Column:
-    """Each k-gram as its hash in the upper and its position in the lower 32 bits, so that the leftmost wins ties."""
-    return sliding(F.col("words"), gram, lambda words, position: F.shiftleft(F.xxhash64(*words), 32) + position)
+    Windows become rows because rows run in generated code and array functions do not. There they share their arrays.
+    """
+    schemes = F.array(*(_hashed_grams(guarantee, min(gram, guarantee)) for guarantee in guarantees))
+    lowest, lowest_before = (f"array_min(slice(grams, window_no + {shift}, width))" for shift in (1, 0))
+    return (
+        texts.select("*", F.inline(schemes))
+        .selectExpr("*", "posexplode_outer(grams) AS (window_no, first_gram)")
+        .where(f"window_no + width <= size(grams) AND if(window_no = 0, true, {lowest} != {lowest_before})")
+        .selectExpr(*texts.columns, "guarantee", f"int({lowest} & {2**32 - 1}) AS position")
+        .selectExpr(
+            "* EXCEPT (words)",
+            f"xxhash64(guarantee, slice(words, position + 1, least(guarantee, {gram}))) AS fingerprint",
+            f"reverse(slice(words, greatest(position - {span - 1}, 0) + 1, least(position, {span - 1}))) AS before",
+            f"slice(words, position + 1, {span}) AS onward",
+        )
+    )
 
 
-def _window_minima(grams: Column, window: int, guarantee: int) -> Column:
-    minima = grams if window == 1 else F.array_distinct(sliding(grams, window, lambda members, _: F.least(*members)))
-    return F.transform(
-        minima,
-        lambda lowest: F.struct(
-            F.lit(guarantee).alias("guarantee"), lowest.bitwiseAND(0xFFFFFFFF).cast("int").alias("position")
-        ),
-    )
+def _hashed_grams(guarantee: int, gram: int) -> Column:
+    """The ``width`` of a window, and the ``grams``: each one's hash above its position, so that the leftmost wins."""
+    grams = sliding(F.col("words"), gram, lambda words, position: F.shiftleft(F.xxhash64(*words), 32) + position)
+    width = F.lit(guarantee - gram + 1)
+    return F.struct(F.lit(guarantee).alias("guarantee"), width.alias("width"), grams.alias("grams"))
 
 
 def _common_prefix(left: str, right: str) -> Column:
