@@ -1,8 +1,7 @@
-"""Graph searches that take one shard of links as far as they can go without the other shards."""
+"""Connecting the links that one task has read, to combine them ahead of a shuffle."""
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,35 +33,3 @@ def propose_leaders(batches: Iterator[pa.RecordBatch], seed: int, at_once: int)
         lots, first, numbered = np.unique(lots, return_index=True, return_inverse=True)
         leader = lowest_linked(*np.split(numbered, 2), len(lots))
         yield pa.record_batch({"node": ends[first], "leader": ends[first[leader]], "lot": lots[leader]})
-
-
-def extend_paths(links: pd.DataFrame, reached: pd.DataFrame) -> pd.DataFrame:
-    """Dijkstra's search from all ``reached`` nodes. Paths are compared by cost, then steps, then origin."""
-    onward: dict[int, list[tuple[int, int]]] = {}
-    for source, target, cost in links[["source", "target", "cost"]].to_numpy().tolist():
-        onward.setdefault(source, []).append((target, cost))
-    columns = ["cost", "steps", "origin", "node"]
-    queue, best = sorted(reached[columns].to_numpy().tolist()), {}
-    while queue:
-        cost, steps, origin, node = path = heapq.heappop(queue)
-        if node not in best:
-            best[node] = path
-            for target, added in onward.get(node, ()):
-                if target not in best:
-                    heapq.heappush(queue, [cost + added, steps + 1, origin, target])
-    return pd.DataFrame(list(best.values()), columns=columns, dtype=np.int64)
-
-
-def settle_visits(links: pd.DataFrame, damping: float, tolerance: float) -> pd.DataFrame:
-    """Solve ``visits = 1 + damping * inflow`` for the targets of these links, holding all other nodes fixed."""
-    nodes, numbered = np.unique(np.concatenate([links["source"], links["target"]]), return_inverse=True)
-    source, target = np.split(numbered, 2)
-    own, passed_on = np.unique(target), damping * links["share"].to_numpy()
-    visits = np.ones(len(nodes))
-    visits[source] = links["visits"]
-    while True:
-        settled = 1 + np.bincount(target, passed_on * visits[source], len(nodes))[own]
-        change = np.abs(settled / visits[own] - 1).max()
-        visits[own] = settled
-        if change <= tolerance:
-            return pd.DataFrame({"node": nodes[own], "visits": settled})

@@ -1,98 +1,119 @@
 """Communities of a weighted, undirected graph: groups of nodes linked mostly among themselves.
 
-Whole communities are dealt out to shards, and each shard improves its own. Modularity is a sum over communities, so
-the shards' gains add up and it never falls. Between passes Spark finds, for each community, the other one with
-which a merge or the move of a node would gain most, and deals the two to the same shard.
+Passes take turns at merging whole communities and at moving single nodes (after Blondel and others, 2008). Every unit
+proposes its best move at once. A proposal stands only if it gains modularity whichever of the lighter units' proposals
+stand too, so modularity rises with every pass and the search ends. Weights are summed as integers and all ties are
+broken by id, so the result does not depend on how the links are partitioned.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockscout.kernels.modularity import improve_communities
-from dockscout.operators.graphs import in_both_directions, shard_of
+from dockscout.operators.graphs import connected_components, in_both_directions
 from dockscout.session import in_parallel
-from dockscout.settings import tasks_for
-from dockscout.storage import materialize, store_table
+from dockscout.storage import Passes, store_table
 
-_MIN_GAIN = 1e-9
-_DIVISION_SCHEMA = "node bigint, community bigint"
+# Gains below this share of all weight may be rounding.
+_MIN_GAIN = 1e-10
 
 
 def find_communities(links: DataFrame, at_least_as_good_as: DataFrame | None = None) -> DataFrame:
-    """Each ``node`` of the links (``source``, ``target``, ``weight``) with its ``degree`` and ``community``.
+    """Each ``node`` of the links (``source``, ``target``, integer ``weight``) with its ``degree`` and ``community``.
 
     A community is connected and named after its lowest node, and no merge or single move would raise modularity.
     If a known division (``node``, ``community``) scores higher than the one found, the search restarts from it.
     """
     spark = links.sparkSession
-    links = materialize(in_both_directions(links).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-    size, total_degree = links.selectExpr("count(*)", "double(coalesce(sum(weight), 1))").first()
-    shards = tasks_for(spark, size)
-    degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-
-    division = _climb(links, degrees.selectExpr("node", "node AS community"), total_degree, shards)
-    if at_least_as_good_as is not None:
-        known = at_least_as_good_as
-        found_score, known_score = in_parallel(
-            spark, lambda: _modularity(links, division, total_degree), lambda: _modularity(links, known, total_degree)
-        )
-        if found_score < known_score:
-            division = _climb(links, known, total_degree, shards)
-    return degrees.join(division, "node")
-
-
-def _climb(links: DataFrame, division: DataFrame, total_degree: float, shards: int) -> DataFrame:
-    dealt = division.selectExpr("node AS source", "community", "xxhash64(community) AS party")
-    for seed in count():
-        sharded = links.join(dealt, "source").select("*", shard_of("party", shards, seed)).groupBy("shard")
-        improved = sharded.applyInPandas(lambda shard: improve_communities(shard, total_degree), _DIVISION_SCHEMA)
-        division = store_table(improved)
-        if shards == 1:
-            break
-        parties = materialize(_best_parties(links, division, total_degree))
-        if parties.isEmpty():
-            break
-        dealt = division.join(parties, "community", "left").selectExpr(
-            "node AS source", "community", "coalesce(party, community) AS party"
-        )
+    with Passes(spark) as inputs:
+        summed = in_both_directions(links).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+        links = inputs.store(summed)
+        degrees = inputs.store(links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree")))
+        total = degrees.agg(F.sum("degree")).first()[0] or 1
+
+        division = _climb(links, degrees.withColumn("community", F.col("node")), total)
+        if at_least_as_good_as is not None:
+            known = degrees.join(at_least_as_good_as, "node")
+            found_score, known_score = in_parallel(
+                spark, lambda: _modularity(links, division, total), lambda: _modularity(links, known, total)
+            )
+            if found_score < known_score:
+                division = _climb(links, inputs.store(known), total)
+        return division
+
+
+def _climb(links: DataFrame, division: DataFrame, total: int) -> DataFrame:
+    """Improve a division until nothing gains. A community that moves have torn apart is split, and may gain again."""
+    while True:
+        with Passes(links.sparkSession) as divisions:
+            settled = _settle(links, division, total, divisions)
+            pieces = connected_components(settled, _labeled(links, settled).where("home = away"))
+            division = store_table(pieces.selectExpr("node", "degree", "component AS community"), "communities")
+            if division.select("community").distinct().count() == settled.select("community").distinct().count():
+                return division
+
+
+def _settle(links: DataFrame, division: DataFrame, total: int, divisions: Passes) -> DataFrame:
+    """Merge and move in turns, until a pass of each kind in a row finds nothing."""
+    idle_passes, turns = 0, cycle([("community", "home", "away"), ("node", "source", "target")])
+    with Passes(links.sparkSession) as drafts:
+        while idle_passes < 2:
+            unit, own, other = next(turns)
+            ties = _labeled(links, division).selectExpr(f"{own} AS unit", f"{other} AS other", "home", "away", "weight")
+            proposals = drafts.advance(_best_moves(ties, division, total))
+            idle_passes = idle_passes + 1 if proposals.isEmpty() else 0
+            if not idle_passes:
+                moved = division.join(_compatible(proposals, ties, total).toDF(unit, "away"), unit, "left")
+                division = divisions.advance(moved.selectExpr("node", "degree", "nvl(away, community) AS community"))
     return division
 
 
-def _labeled(links: DataFrame, division: DataFrame, total_degree: float) -> DataFrame:
-    """Links with the communities ``home`` and ``away`` of their ends, and their ``share`` of all weight."""
-    return (
-        links.join(division.selectExpr("node AS source", "community AS home"), "source")
-        .join(division.selectExpr("node AS target", "community AS away"), "target")
-        .selectExpr("source", "home", "away", f"weight / {total_degree}d AS share")
-    )
+def _labeled(links: DataFrame, division: DataFrame) -> DataFrame:
+    """Links with the communities ``home`` and ``away`` of their ends."""
+    at_source = links.join(division.selectExpr("node AS source", "community AS home"), "source")
+    return at_source.join(division.selectExpr("node AS target", "community AS away"), "target")
 
 
-def _modularity(links: DataFrame, division: DataFrame, total_degree: float) -> float:
-    terms = _labeled(links, division, total_degree).groupBy("home")
-    score = terms.agg(F.expr("sum(if(home = away, share, 0)) - pow(sum(share), 2) AS term")).agg(F.sum("term"))
-    return score.first()[0] or 0.0
+def _modularity(links: DataFrame, division: DataFrame, total: int) -> float:
+    term = F.expr(f"sum(if(home = away, weight, 0)) / {total}d - pow(sum(weight) / {total}d, 2) AS term")
+    return _labeled(links, division).groupBy("home").agg(term).agg(F.round(F.sum("term"), 12)).first()[0] or 0.0
 
 
-def _best_parties(links: DataFrame, division: DataFrame, total_degree: float) -> DataFrame:
-    """For each community that can still gain, the ``party`` it forms with its best partner: the lower of their ids."""
-    labeled = _labeled(links, division, total_degree)
-    ties = materialize(labeled.groupBy("source", "home", "away").agg(F.sum("share").alias("share")))
-    volumes = ties.groupBy("home").agg(F.sum("share").alias("home_volume"))
-    at_home = F.expr("sum(if(home = away, share, 0)) AS at_home")
-    nodes = ties.groupBy("source").agg(F.sum("share").alias("degree"), at_home)
-    options = ties.join(nodes, "source").join(volumes, "home").join(volumes.toDF("away", "away_volume"), "away")
-
-    # The row of a node's ties to its own community stands for the option of leaving to be alone.
-    move_gain = "if(home = away, 0, share - degree * away_volume) - at_home + degree * (home_volume - degree) AS gain"
-    merge_gain = F.expr("sum(share) - max(home_volume * away_volume) AS gain")
-    merges = options.where("home != away").groupBy("home", "away").agg(merge_gain)
-    gains = options.selectExpr("home", "away", move_gain).unionByName(merges).where(f"gain > {_MIN_GAIN}d")
+def _best_moves(ties: DataFrame, division: DataFrame, total: int) -> DataFrame:
+    """For each unit that would gain by moving on its own: the best community ``away``, and the ``gain`` in weight."""
+    volumes = division.groupBy("community").agg(F.sum("degree"))
+    per_unit = "OVER (PARTITION BY unit)"
+    gain = f"weight - at_home - degree / {total}d * (away_volume - home_volume + degree) AS gain"
     return (
-        gains.selectExpr("explode(array(home, away)) AS community", "gain", "least(home, away) AS party")
-        .groupBy("community")
-        .agg(F.expr("max(struct(gain, party)).party AS party"))
+        ties.groupBy("unit", "home", "away")
+        .agg(F.sum("weight").alias("weight"), F.expr("sum(if(home = away AND unit != other, weight, 0)) AS inner"))
+        .selectExpr("*", f"sum(weight) {per_unit} AS degree", f"sum(inner) {per_unit} AS at_home")
+        .join(volumes.toDF("home", "home_volume"), "home")
+        .join(volumes.toDF("away", "away_volume"), "away")
+        .selectExpr("*", gain)
+        .where(f"home != away AND gain > {_MIN_GAIN * total}d")
+        .groupBy("unit", "home", "degree")
+        .agg(F.expr("min_by(away, struct(-gain, away)) AS away"), F.max("gain").alias("gain"))
+    )
+
+
+def _compatible(proposals: DataFrame, ties: DataFrame, total: int) -> DataFrame:
+    """The proposals (``unit``, ``away``) whose gain exceeds all that those of lighter units could take from it.
+
+    They take by entering or leaving the same community, and by ending a tie that the gain counted on.
+    """
+    ahead = " + ".join(f"sum(degree) OVER (PARTITION BY {end} ORDER BY degree, unit)" for end in ("home", "away"))
+    others = proposals.selectExpr("unit AS other", "struct(degree, home, away) AS theirs")
+    lost_ties = (
+        ties.select("unit", "other", "weight")
+        .join(proposals, "unit")
+        .join(others, "other")
+        .where("theirs.degree < degree OR (theirs.degree = degree AND other < unit)")
+        .groupBy("unit")
+        .agg(F.expr("sum(weight * (int(away = theirs.home) + int(home = theirs.away))) AS lost"))
     )
+    crowded = proposals.selectExpr("*", f"degree / {total}d * ({ahead} - 2 * degree) AS crowding")
+    return crowded.join(lost_ties, "unit", "left").where("gain > crowding + nvl(lost, 0)").select("unit", "away")

@@ -1,28 +1,22 @@
 """Connected components, shortest paths and PageRank over a table of links between bigint nodes.
 
-Stepping one link per Spark job would take as many jobs as the graph is wide. Instead the links are cut into shards
-of a bounded size, each shard is solved as far as it can be on its own, and Spark exchanges the results until
-nothing changes. A graph that is counted to fit in one shard is done after one pass.
+Each is a loop of joins and aggregates that runs until nothing changes, in the same way for graphs of every size.
+A pass takes several steps in one plan and ends in a stored table, which replaces that of the pass before.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockscout.kernels.graphs import extend_paths, propose_leaders, settle_visits
+from dockscout.kernels.graphs import propose_leaders
 from dockscout.operators.frames import side_table
-from dockscout.settings import rows_per_task, tasks_for
+from dockscout.settings import rows_per_task
 from dockscout.storage import Passes, materialize, store_table
 
-_VISITS_SCHEMA = "node bigint, visits double"
-
-
-def shard_of(node: str, shards: int, seed: int = 0) -> Column:
-    """The column ``shard`` for a node. Another seed deals the nodes out afresh."""
-    return F.expr(f"pmod(xxhash64({seed}, bigint({node})), {shards}) AS shard")
+STEPS_PER_PASS = 6
 
 
 def in_both_directions(links: DataFrame) -> DataFrame:
@@ -67,51 +61,54 @@ def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
     """The best path from any of the ``origins`` (``node``) to each node that directed ``links`` can reach.
 
     Returns ``node``, the least total of the links' integer ``cost``, the fewest ``steps`` at that cost, and the
-    lowest ``origin`` that has such a path.
+    lowest ``origin`` that has such a path. At each step only the frontier, whose paths have just improved, meets links.
     """
-    links = materialize(links.selectExpr("source", "target", "bigint(cost) AS cost"))
-    shards = tasks_for(links.sparkSession, links.count())
-    sharded = links.select("*", shard_of("source", shards)).groupBy("shard")
-    paths = materialize(origins.selectExpr("0L AS cost", "0L AS steps", "node AS origin", "node", "true AS improved"))
-    while True:
-        frontier = paths.where("improved").select("*", shard_of("node", shards)).groupBy("shard")
-        offers = sharded.cogroup(frontier).applyInPandas(extend_paths, paths.drop("improved").schema)
-        paths = (
-            paths.withColumn("improved", F.lit(False))
-            .unionByName(offers.withColumn("improved", F.lit(True)))
-            .groupBy("node")
-            .agg(F.expr("min(struct(cost, steps, origin, improved)) AS best"))
-            .select("node", "best.*")
-        )
-        if shards > 1:
-            paths = store_table(paths)
-        if shards == 1 or paths.where("improved").isEmpty():
-            return paths.drop("improved")
-
-
-def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+    links = side_table(links.selectExpr("source", "target", "bigint(cost) AS added"))
+    paths = origins.selectExpr("node", "0L AS cost", "0L AS steps", "node AS origin", "true AS improved")
+    own_and_offered = """
+        stack(2, node, cost, steps, false, target, cost + added, steps + 1, true) AS (node, cost, steps, improved)"""
+    with Passes(links.sparkSession) as passes:
+        while True:
+            for _ in range(STEPS_PER_PASS):
+                paths = (
+                    paths.join(links, F.expr("improved AND node = source"), "left")
+                    .selectExpr(own_and_offered, "origin")
+                    .where("node IS NOT NULL")
+                    .groupBy("node")
+                    .agg(F.expr("min(struct(cost, steps, origin, improved)) AS best"))
+                    .select("node", "best.*")
+                )
+            paths = passes.advance(paths)
+            if paths.where("improved").isEmpty():
+                return store_table(paths.drop("improved"), "paths")
+
+
+def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The PageRank ``score`` of each ``node`` of directed links with a ``weight``. Dead ends jump anywhere.
 
-    Scores are proportional to the visits of walkers who start once at every node and stop instead of jumping. Those
-    visits only grow from pass to pass, so the growth of their sum tells when they have settled.
+    Scores are proportional to the visits of walkers who start once at every node and stop instead of jumping, so no
+    step needs a sum over the whole graph. It ends when a step changes no node's visits by ``tolerance`` of them.
     """
     links = materialize(links)
-    shards = tasks_for(links.sparkSession, links.count())
+    nodes = links.selectExpr("explode(array(source, target)) AS node").distinct()
     leaving = links.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    shares = links.join(leaving, "source").selectExpr("source", "target", "weight / leaving AS share")
-    never_entered = links.selectExpr("source AS node").subtract(links.select("target")).withColumn("visits", F.lit(1.0))
-    if shards > 1:
-        shares, never_entered = materialize(shares), materialize(never_entered)
-
-    inflows, total = shares.withColumn("visits", F.lit(1.0)), 0.0
-    while True:
-        entered = inflows.select("*", shard_of("target", shards)).groupBy("shard")
-        settled = entered.applyInPandas(lambda shard: settle_visits(shard, damping, tolerance / 10), _VISITS_SCHEMA)
-        visits = store_table(settled.unionByName(never_entered))
-        before, total = total, visits.agg(F.sum("visits")).first()[0] or 1.0
-        if shards == 1 or total - before <= tolerance * total:
-            return visits.select("node", (F.col("visits") / total).alias("score"))
-        inflows = shares.join(visits.withColumnRenamed("node", "source"), "source")
+    shares = links.join(leaving, "source").selectExpr("source AS node", "target", "weight / leaving AS share")
+    # A link to itself that carries nobody keeps a node in the table, and shows it its visits of the step before.
+    shares = side_table(shares.union(nodes.selectExpr("node", "node", "0d")))
+
+    walk = nodes.withColumn("visits", F.lit(1 / (1 - damping)))
+    with Passes(links.sparkSession) as passes:
+        while True:
+            for _ in range(STEPS_PER_PASS):
+                arrivals = walk.join(shares, "node").groupBy("target")
+                walk = arrivals.agg(
+                    F.expr(f"1 + {damping}d * sum(share * visits) AS visits"),
+                    F.expr("max(if(node = target, visits, 0)) AS before"),
+                ).withColumnRenamed("target", "node")
+            walk = passes.advance(walk)
+            total, change = walk.selectExpr("sum(visits)", "max(abs(visits / before - 1))").first()
+            if not total or change <= tolerance:
+                return store_table(walk.select("node", (F.col("visits") / total).alias("score")), "pagerank")
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -40,9 +40,8 @@ def propose_centers(points: DataFrame, k: int, tolerance: float) -> list[Center]
         return [tuple(row.features) for row in points.collect()]
     ordered = points.repartition(tasks_for(points.sparkSession, size), "features").sortWithinPartitions("features")
     vectors = ordered.withColumn("features", array_to_vector(F.col("features")))
-    # MLlib fails if its seeding draws fewer than k distinct points, which only plain sampling rules out among few.
-    seeding = {"initMode": "random"} if size <= 4 * k else {"initSteps": 4}
-    model = KMeans(k=k, weightCol="weight", maxIter=100, tol=tolerance, seed=_SEED, **seeding).fit(vectors)
+    # MLlib fails if its seeding draws fewer than k distinct points, which only plain sampling rules out.
+    model = KMeans(k=k, weightCol="weight", initMode="random", maxIter=100, tol=tolerance, seed=_SEED).fit(vectors)
     return [tuple(center.tolist()) for center in model.clusterCenters()]
 
 

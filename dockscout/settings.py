@@ -27,7 +27,7 @@ def fixed_partitions(spark: SparkSession) -> int:
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """The most rows that one task works on together, as when numbering them or searching a graph."""
+    """The most rows that one task works on together, as when numbering them or combining links."""
     return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
 
 

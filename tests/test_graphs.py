@@ -1,7 +1,8 @@
-"""Graph, distance and clustering operators against brute force, in one shard and in several."""
+"""Graph, distance and clustering operators against brute force."""
 
 import random
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,22 +14,20 @@ from dockscout.operators.density import density_clusters
 from dockscout.operators.graphs import connected_components, pagerank, shortest_paths
 from dockscout.operators.kmeans import propose_centers, settle_centers
 from dockscout.operators.proximity import NearestSites, SitesInReach
+from dockscout.storage import shared_folder
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame
 
 
-@pytest.fixture(params=[10**6, 100], ids=["one shard", "several shards"])
-def sharding(request, configure):
-    configure(settings.ROWS_PER_TASK, request.param)
-
-
 def random_links(seed, nodes, count):
     """Weighted links of which a third leave node 0."""
     rng = random.Random(seed)
     return [(rng.randrange(nodes) if no % 3 else 0, rng.randrange(nodes), rng.randint(1, 4)) for no in range(count)]
 
 
-def test_connected_components(spark, sharding):
+@pytest.mark.parametrize("links_at_once", [10**6, 20])
+def test_connected_components(spark, configure, links_at_once):
+    configure(settings.ROWS_PER_TASK, links_at_once)
     links = [*pairwise(range(1000, 1200)), *((a - 5, b - 5) for a, b, _ in random_links(1, 300, 150))]
     nodes = [*range(-5, 300), *range(1000, 1200)]
     found = connected_components(frame(spark, "node long", zip(nodes)), frame(spark, "source long, target long", links))
@@ -36,32 +35,43 @@ def test_connected_components(spark, sharding):
     assert_same_rows(found, [(node, first, [*lowest.values()].count(first)) for node, first in lowest.items()])
 
 
-def test_shortest_paths(spark, sharding):
-    links, origins = random_links(2, 120, 290), [3, 4, 4, 999]
+def test_shortest_paths(spark, either_join):
+    detour = [(3, 514, 20), *((a, b, 1) for a, b in pairwise([3, *range(500, 515)]))]
+    links, origins = random_links(2, 120, 290) + detour, [3, 4, 4, 999]
     found = shortest_paths(
         frame(spark, "source long, target long, cost int", links), frame(spark, "node long", zip(origins))
     )
     assert_same_rows(found, [(node, *path) for node, path in brute_force.best_paths(links, origins).items()])
 
 
-def test_pagerank_with_dead_ends_and_loops(spark, sharding):
+def test_a_loop_leaves_none_of_its_passes_behind(spark):
+    folder = Path(shared_folder(spark))
+    before = set(folder.glob("pass-*"))
+    chain = spark.range(8).selectExpr("id AS source", "id + 1 AS target", "1 AS cost")
+    assert shortest_paths(chain, spark.range(1).toDF("node")).count() == 9
+    assert set(folder.glob("pass-*")) == before
+
+
+def test_pagerank_with_dead_ends_and_loops(spark):
     links = [*random_links(3, 90, 120), (200, 200, 1)]
     found = pagerank(frame(spark, "source long, target long, weight long", links))
     assert_same_rows(found, brute_force.pagerank(links).items())
 
 
-def test_communities_recover_planted_groups(spark, sharding):
+def test_communities_recover_planted_groups(spark):
     cliques = [(a, b, 3) for a in range(24) for b in range(a) if a // 6 == b // 6]
     links = [*cliques, (0, 6, 1), (7, 12, 1), (13, 18, 1), (100, 101, 1)]
     found = find_communities(frame(spark, "source long, target long, weight long", links))
     assert_same_rows(found.drop("degree"), [*((node, node // 6 * 6) for node in range(24)), (100, 100), (101, 100)])
 
 
-def test_communities_converge_over_many_passes(spark, configure):
-    configure(settings.ROWS_PER_TASK, 10)
+def test_communities_converge_to_one_result_whatever_the_limits(spark, configure):
     links = [(a, b, weight) for a, b, weight in random_links(12, 150, 400) if a != b]
-    found = find_communities(frame(spark, "source long, target long, weight long", links))
-    assert brute_force.best_modularity_gain(links, dict(found.drop("degree").collect())) <= 1e-8
+    found = find_communities(frame(spark, "source long, target long, weight long", links)).collect()
+    assert brute_force.best_modularity_gain(links, {row.node: row.community for row in found}) <= 1e-8
+    configure(settings.ROWS_PER_TASK, 10)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_same_rows(find_communities(frame(spark, "source long, target long, weight long", links[::-1])), found)
 
 
 def test_communities_are_no_worse_than_a_known_division(spark):
@@ -126,7 +136,8 @@ def test_sites_in_reach_across_the_date_line_and_the_pole(spark, either_join):
 
 
 @pytest.mark.parametrize("direct_pairs", [10**9, 30], ids=["spots at once", "finer cells first"])
-def test_density_clusters(spark, direct_pairs):
+def test_density_clusters(spark, monkeypatch, direct_pairs):
+    monkeypatch.setattr("dockscout.operators.density.SPOTS_PER_BLOCK", 4)
     positions = around_the_world(10, 300, 0.002) + around_the_world(11, 60, 0.0003) + [(-74.004, 40.7)] * 700
     points = [(no, *at) for no, at in enumerate(positions)]
     rows = frame(spark, "id long, longitude double, latitude double", points)
