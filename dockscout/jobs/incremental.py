@@ -6,50 +6,45 @@ The streaming ones watch a landing folder. They stop when they have caught up, u
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockscout.jobs import Report
 from dockscout.jobs.layers import read_blocks, read_boroughs, read_city_layers, read_neighborhoods
 from dockscout.plans import estimates, upserts
 from dockscout.plans.rankings import city_layers
-from dockscout.sinks.monthly import replace_months, stored_months
+from dockscout.sinks.merged_table import MergedTable
 from dockscout.sinks.outputs import replace_output
 from dockscout.sources.bike import read_stations
 from dockscout.sources.tables import read_table, read_tables
-from dockscout.storage import Folder
 from dockscout.streaming import boards, bursts, ingest, matches
 from dockscout.streaming.runtime import job_table, watch_table
 
 
-def upsert_taxi_corrections(spark: SparkSession, data_dir: str, out: str) -> Report:
+def upsert_taxi_corrections(spark: SparkSession, data_dir: str, out: str, *, per_commit: int = 1) -> Report:
     """Merge new taxi deliveries into OUT/table, which has one current record per trip."""
-    records = upserts.update_trip_records(read_table(spark, data_dir, "taxi_trips"), f"{out}/table")
+    records = upserts.update_trip_records(read_table(spark, data_dir, "taxi_trips"), f"{out}/table", per_commit)
     return {"trips": records.count()}
 
 
-def monthly_block_counts_upsert(spark: SparkSession, data_dir: str, out: str) -> Report:
+def monthly_block_counts_upsert(spark: SparkSession, data_dir: str, out: str, *, per_commit: int = 1) -> Report:
     """Merge new taxi deliveries into the monthly short-trip counts per block in OUT/table."""
-    trips = read_table(spark, data_dir, "taxi_trips")
-    return {"counts": upserts.update_block_counts(trips, city_layers(spark, data_dir), f"{out}/table").count()}
+    trips, layers = read_table(spark, data_dir, "taxi_trips"), city_layers(spark, data_dir)
+    return {"counts": upserts.update_block_counts(trips, layers, f"{out}/table", per_commit).count()}
 
 
-def station_registry_upsert(spark: SparkSession, data_dir: str, out: str) -> Report:
+def station_registry_upsert(spark: SparkSession, data_dir: str, out: str, *, per_commit: int = 1) -> Report:
     """Merge new bike deliveries into the station registry in OUT/table."""
     stations, rides = read_tables(spark, data_dir, "stations", "bike_trips")
-    return {"stations": upserts.update_station_registry(stations, rides, f"{out}/table").count()}
+    return {"stations": upserts.update_station_registry(stations, rides, f"{out}/table", per_commit).count()}
 
 
-def approx_distinct_bikes(spark: SparkSession, data_dir: str, out: str) -> Report:
-    """Add new deliveries to the monthly sketches in OUT/sketches, and estimate distinct bikes into OUT/bikes."""
-    folder = Folder(spark, f"{out}/sketches")
-    known = stored_months(folder)
-    new_rides = read_table(spark, data_dir, "bike_trips").where(~F.col("file_month").isin(known))
-    sketches = estimates.monthly_bike_sketches(new_rides)
-    replace_months(sketches, folder.path, months=[])
-    estimated = estimates.bikes_per_year(spark.read.schema(sketches.schema).parquet(folder.path))
-    replace_output(estimated, f"{out}/bikes")
-    return {"months": sorted(stored_months(folder) - known)}
+def approx_distinct_bikes(spark: SparkSession, data_dir: str, out: str, *, per_commit: int = 1) -> Report:
+    """Add new rides to the monthly sketches in OUT/sketches, and estimate distinct bikes into OUT/bikes."""
+    table = MergedTable(spark, f"{out}/sketches")
+    before = table.progress or {}
+    sketches = estimates.update_bike_sketches(read_table(spark, data_dir, "bike_trips"), table.folder, per_commit)
+    replace_output(estimates.bikes_per_year(sketches), f"{out}/bikes")
+    return {"months": sorted(month for month, seen in table.progress.items() if seen != before.get(month))}
 
 
 def stream_taxi_ingest(
@@ -109,7 +104,7 @@ def export_table(spark: SparkSession, job_folder: str, out: str) -> Report:
     """Copy the current rows of the table that an upsert or streaming job keeps to plain Parquet in OUT/export."""
     table = job_table(spark, job_folder)
     replace_output(table.read(), f"{out}/export")
-    return {"progress": table.progress}
+    return {"progress": sorted(table.progress) if isinstance(table.progress, dict) else table.progress}
 
 
 def _await(query: StreamingQuery) -> Report:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from dockscout.operators.geocoding import assign_borough, block_index, located_trips
 from dockscout.operators.ordering import exact_sample
 from dockscout.operators.trips import select_end
+from dockscout.sinks.deliveries import apply_deliveries, folding
+from dockscout.sinks.merged_table import MergedTable
 from dockscout.sources.tables import read_table, read_tables
 from dockscout.storage import scratch_folder
 
@@ -29,6 +31,17 @@ def monthly_bike_sketches(rides: DataFrame) -> DataFrame:
     )
 
 
+def update_bike_sketches(rides: DataFrame, folder: str, per_commit: int = 1) -> DataFrame:
+    """Keep ``monthly_bike_sketches`` in a stored table. Further rides of a month are merged into its sketches."""
+
+    def fold(sketches: DataFrame) -> DataFrame:
+        totals = F.sum("rides").alias("rides"), F.hll_union_agg("sketch").alias("sketch")
+        return sketches.groupBy("station_id", "file_month").agg(*totals)
+
+    table = MergedTable(rides.sparkSession, folder, part_by="file_month")
+    return apply_deliveries(table, rides, "ride_id", folding(table, monthly_bike_sketches, fold), per_commit)
+
+
 def bikes_per_year(sketches: DataFrame) -> DataFrame:
     """Distinct bikes per station and year, and over ``all`` years, from the monthly sketches alone."""
     return (

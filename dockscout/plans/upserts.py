@@ -1,15 +1,12 @@
 """Stored tables that monthly deliveries keep up to date.
 
-A table records which deliveries it holds, in the same commit as their rows. So a delivery that comes again changes
-nothing, and a run that was stopped goes on with the first delivery that is missing. Every merge here gives the same
-table whatever the order of the deliveries, which lets a backlog be merged several deliveries at a time.
-A delivery is known by its ``file_month`` alone, so it must be complete when it is first merged.
+A table records which rows it holds, in the same commit as the rows. So a delivery that comes again changes nothing,
+a month may come in parts, and a run that was stopped goes on with the first delivery that is missing. Every merge here
+gives the same table whatever the order of the deliveries, which lets a backfill commit several at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,49 +15,38 @@ from dockscout.operators.frames import side_table
 from dockscout.operators.geocoding import CityLayers
 from dockscout.operators.trips import COORDINATES, filter_metered, rides_as_trips, stack_ends
 from dockscout.plans.rankings import block_activity, city_layers
+from dockscout.sinks.deliveries import Progress, apply_deliveries, folding
 from dockscout.sinks.merged_table import MergedTable, month_of
 from dockscout.sources.tables import read_table, read_tables
 from dockscout.storage import materialize, scratch_folder
 
-DELIVERIES_PER_COMMIT = 12
+# The named queries build their tables from nothing, so they can afford to lose more work to a stop than the jobs.
+BACKFILL_PER_COMMIT = 8
 # Records that agree in these columns describe the same trip.
-TRIP_IDENTITY = ("vendor_id", "pickup_datetime", "dropoff_datetime", *COORDINATES)
-
-Step = Callable[[DataFrame], DataFrame]
-
+TRIP_IDENTITY = ("pickup_datetime", "dropoff_datetime", "vendor_id", *COORDINATES)
 
-def apply_deliveries(table: MergedTable, rows: DataFrame, prepare: Step, fold: Step, per_commit: int) -> DataFrame:
-    """Merge the deliveries of ``rows`` that the table lacks, oldest first, and return the table.
 
-    ``prepare`` turns delivered rows into table rows, and ``fold`` reduces table rows to one per key.
-    """
-    applied = table.progress or []
-    delivered = rows.where(~F.col("file_month").isin(applied)).select("file_month").distinct().collect()
-    pending = sorted(row.file_month for row in delivered)
-    for first in range(0, len(pending), per_commit):
-        months = pending[first : first + per_commit]
-        applied = sorted([*applied, *months])
-        changes = prepare(rows.where(F.col("file_month").isin(months)))
-        table.merge(changes, lambda stored, new: fold(stored.unionByName(new)), applied)
-    return table.read() if table.progress is not None else fold(prepare(rows.limit(0)))
-
-
-def update_trip_records(trips: DataFrame, folder: str, per_commit: int = DELIVERIES_PER_COMMIT) -> DataFrame:
+def update_trip_records(trips: DataFrame, folder: str, per_commit: int = 1) -> DataFrame:
     """Keep each trip's whole record with the highest ``trip_id``, its ``first_trip_id`` and its ``n_versions``.
 
-    The table is divided by the month of the pickup, which a correction cannot change. Few trips have more than one
-    record, so a narrow pass over hashes finds those first, and only their whole records are compared.
+    The table is divided by the month of the pickup, which a correction cannot change, and a delivery writes only its
+    own trips. Few trips have more than one record, so a narrow pass over hashes finds those first. Only their whole
+    records are compared.
     """
+    table = MergedTable(trips.sparkSession, folder, month_of("pickup_datetime"), key=TRIP_IDENTITY)
     details = [name for name in trips.columns if name not in TRIP_IDENTITY]
-
-    def prepare(delivery: DataFrame) -> DataFrame:
-        return delivery.selectExpr("*", "trip_id AS first_trip_id", "1L AS n_versions")
-
-    def fold(records: DataFrame) -> DataFrame:
-        hashed = records.withColumn("identity", F.xxhash64(*TRIP_IDENTITY))
-        repeated = side_table(hashed.groupBy("identity").count().where("count > 1").select("identity"))
+    identity, day = F.xxhash64(*TRIP_IDENTITY).alias("identity"), F.expr("struct(date(pickup_datetime)) AS day")
+
+    def upsert(delivery: DataFrame, progress: Progress) -> None:
+        records = delivery.selectExpr("*", "trip_id AS first_trip_id", "1L AS n_versions")
+        days = side_table(delivery.select(F.to_date("pickup_datetime").alias("pickup_datetime")).distinct())
+        stored = table.read(table.touched_parts(days), records.schema).select("*", identity, day)
+        stored, new = stored.join(days.select(day), "day", "left_semi").drop("day"), records.select("*", identity)
+        both = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+        counted = both.groupBy("identity").agg(F.expr("count(*) > 1 AND any(is_new) AS is_repeated"))
+        repeated = side_table(counted.where("is_repeated").select("identity"))
         merged = (
-            hashed.join(repeated, "identity", "left_semi")
+            both.join(repeated, "identity", "left_semi")
             .distinct()
             .groupBy(*TRIP_IDENTITY)
             .agg(
@@ -70,16 +56,13 @@ def update_trip_records(trips: DataFrame, folder: str, per_commit: int = DELIVER
             )
             .select("*", "latest.*")
         )
-        single = hashed.join(repeated, "identity", "left_anti")
-        return single.select(*records.columns).union(merged.select(*records.columns))
+        single = new.join(repeated, "identity", "left_anti")
+        table.upsert(single.select(*records.columns).union(merged.select(*records.columns)), progress)
 
-    table = MergedTable(trips.sparkSession, folder, part_by=month_of("pickup_datetime"))
-    return apply_deliveries(table, trips, prepare, fold, per_commit)
+    return apply_deliveries(table, trips, "trip_id", upsert, per_commit, copies_count=False)
 
 
-def update_block_counts(
-    trips: DataFrame, layers: CityLayers, folder: str, per_commit: int = DELIVERIES_PER_COMMIT
-) -> DataFrame:
+def update_block_counts(trips: DataFrame, layers: CityLayers, folder: str, per_commit: int = 1) -> DataFrame:
     """Keep short-trip counts per pickup month and block. A late row adds to the month that it belongs to."""
 
     def prepare(delivery: DataFrame) -> DataFrame:
@@ -96,12 +79,10 @@ def update_block_counts(
         )
 
     table = MergedTable(trips.sparkSession, folder, part_by="left(trip_month, 4)")
-    return apply_deliveries(table, trips, prepare, fold, per_commit)
+    return apply_deliveries(table, trips, "trip_id", folding(table, prepare, fold), per_commit)
 
 
-def update_station_registry(
-    stations: DataFrame, rides: DataFrame, folder: str, per_commit: int = DELIVERIES_PER_COMMIT
-) -> DataFrame:
+def update_station_registry(stations: DataFrame, rides: DataFrame, folder: str, per_commit: int = 1) -> DataFrame:
     """Start from the station list, and keep each station's name and position as its latest ride shows them.
 
     The registry remembers which sighting it holds, so that a late row never overwrites a newer one.
@@ -124,8 +105,8 @@ def update_station_registry(
         order = ", ".join(f"{name} NULLS LAST" for name in site)
         first_rows = stations.selectExpr("*", f"row_number() OVER (PARTITION BY station_id ORDER BY {order}) AS place")
         listed = first_rows.where("place = 1").selectExpr("station_id", "true AS listed", *site)
-        table.replace(prepare(rides.limit(0)).unionByName(listed, allowMissingColumns=True), progress=[])
-    registry = apply_deliveries(table, rides, prepare, fold, per_commit)
+        table.replace(prepare(rides.limit(0)).unionByName(listed, allowMissingColumns=True), progress={})
+    registry = apply_deliveries(table, rides, "ride_id", folding(table, prepare, fold), per_commit)
     return registry.selectExpr("station_id", *site, "sighting.datetime AS last_seen", "listed")
 
 
@@ -134,7 +115,8 @@ def upsert_taxi_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The job of the same name in ``jobs.incremental`` does this in a folder that lasts from run to run.
     """
-    records = update_trip_records(read_table(spark, data_dir, "taxi_trips"), scratch_folder(spark, "trip-records"))
+    trips = read_table(spark, data_dir, "taxi_trips")
+    records = update_trip_records(trips, scratch_folder(spark, "trip-records"), BACKFILL_PER_COMMIT)
     return records.select("trip_id", "first_trip_id", "n_versions", "file_month", "tip_amount", "total_amount")
 
 
@@ -143,8 +125,8 @@ def monthly_block_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame
 
     The job of the same name in ``jobs.incremental`` does this in a folder that lasts from run to run.
     """
-    trips = read_table(spark, data_dir, "taxi_trips")
-    return update_block_counts(trips, city_layers(spark, data_dir), scratch_folder(spark, "block-counts"))
+    trips, layers = read_table(spark, data_dir, "taxi_trips"), city_layers(spark, data_dir)
+    return update_block_counts(trips, layers, scratch_folder(spark, "block-counts"), BACKFILL_PER_COMMIT)
 
 
 def station_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,4 +135,4 @@ def station_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     The job of the same name in ``jobs.incremental`` does this in a folder that lasts from run to run.
     """
     stations, rides = read_tables(spark, data_dir, "stations", "bike_trips")
-    return update_station_registry(stations, rides, scratch_folder(spark, "station-registry"))
+    return update_station_registry(stations, rides, scratch_folder(spark, "station-registry"), BACKFILL_PER_COMMIT)

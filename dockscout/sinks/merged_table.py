@@ -14,26 +14,35 @@ from pyspark.sql.types import StructType
 from dockscout.storage import Folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
-# For how many further commits a replaced part stays readable.
+# The versions that make up each part, oldest first.
+Layers = dict[str, list[str]]
+
+# For how many further commits a replaced layer stays readable.
 GRACE_COMMITS = 20
+MAX_LAYERS = 8
 _WHOLE_TABLE = "all"
 
 
 class MergedTable:
-    """Rows divided into parts by a SQL expression, such as their month. A merge rewrites only the parts it touches.
+    """Rows divided into parts by a SQL expression, such as their month.
+
+    ``merge`` and ``replace`` rewrite whole parts, which suits small totals. A table with a ``key`` can also ``upsert``:
+    that writes only the changed rows, as a further layer of their part, and readers take each key's newest row.
 
-    New versions of those parts go to a fresh folder under ``data``. A small file under ``commits`` then names the
-    current folder of every part, together with the writer's ``progress``. Because that one file appears atomically,
-    a stop at any moment leaves rows and progress in step. A table has one writer at a time.
+    Each write goes to a fresh folder under ``data``. A small file under ``commits`` then names the current layers of
+    every part, together with the writer's ``progress``. Where the file system renames atomically, a stop at any moment
+    leaves rows and progress in step. A table has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, part_by: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, part_by: str | None = None, key: Sequence[str] = ()):
+        self.folder = folder
         self._spark = spark
         self._data = Folder(spark, f"{folder}/data")
         self._commits = Folder(spark, f"{folder}/commits")
         self._part_by = part_by
+        self._key = list(key)
         self._known_commits = len(self._commits.names("[0-9]*.json"))
-        self._own_parts: dict[tuple[str, str], int] = {}
+        self._own_layers: dict[tuple[str, str], int] = {}
 
     @property
     def progress(self) -> Any:
@@ -47,56 +56,95 @@ class MergedTable:
             schema = StructType.fromJson(commit["schema"])
         elif schema is None:
             raise FileNotFoundError(f"Nothing has been committed to {self._commits.path}")
-        wanted = commit["parts"].keys() if parts is None else commit["parts"].keys() & set(parts)
-        if not wanted:
-            return self._spark.createDataFrame([], schema).limit(0)
-        return self._spark.read.schema(schema).parquet(*(self._path(commit["parts"][part], part) for part in wanted))
+        wanted = {part: layers for part, layers in commit["parts"].items() if parts is None or part in parts}
+        return self._newest_rows(wanted, schema, commit["key"])
 
-    def merge(self, changes: DataFrame, combine: Combine, progress: Any, touches: Sequence[str] = ()) -> None:
-        """Replace the parts that ``changes`` touch by ``combine(their rows, changes)``.
+    def touched_parts(self, changes: DataFrame, touches: Sequence[str] = ()) -> set[str]:
+        """The parts that ``changes`` fall in, or else those that the SQL expressions ``touches`` name for them.
 
-        A change touches the part that it falls in, or else the parts that the SQL expressions ``touches`` name.
-        Finding them takes a pass of its own, so changes that are costly to compute should be materialized.
+        This takes a pass of its own, so changes that are costly to compute should be materialized.
         """
-        parts = {_WHOLE_TABLE}
-        if self._part_by:
-            touched = F.explode(F.array(*map(_part_name, touches or [self._part_by])))
-            parts = {row[0] for row in changes.select(touched).distinct().collect()}
+        if not self._part_by:
+            return {_WHOLE_TABLE}
+        touched = F.explode(F.array(*map(_part_name, touches or [self._part_by])))
+        return {row[0] for row in changes.select(touched).distinct().collect()}
+
+    def merge(self, changes: DataFrame, combine: Combine, progress: Any, touches: Sequence[str] = ()) -> None:
+        """Replace the ``touched_parts`` by ``combine(their rows, changes)``."""
+        parts = self.touched_parts(changes, touches)
         self.replace(combine(self.read(parts, changes.schema), changes), progress, parts)
 
     def replace(self, rows: DataFrame, progress: Any, parts: Collection[str] | None = None) -> None:
         """Commit ``rows`` as the new contents of the given parts, or of the whole table."""
-        last = self._last_commit()
-        number = last["number"] + 1
-        version = f"{number:09d}-{uuid.uuid4().hex[:8]}"
-        divided = rows.withColumn("part", _part_name(self._part_by) if self._part_by else F.lit(_WHOLE_TABLE))
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            divided = divided.hint("rebalance", "part") if self._part_by else divided.hint("rebalance")
-        divided.write.partitionBy("part").parquet(f"{self._data.path}/{version}")
-
-        kept = {} if parts is None else {part: at for part, at in last["parts"].items() if part not in parts}
-        written = dict.fromkeys(self._parts_of(version), version)
+        stored = self._last_commit()["parts"]
+        kept = {part: layers for part, layers in stored.items() if parts is not None and part not in parts}
+        written = self._write(rows)
         if strays := kept.keys() & written.keys():
             raise ValueError(f"Rows fall in parts that were not to be replaced: {sorted(strays)}")
-        commit = {"number": number, "progress": progress, "parts": kept | written, "schema": rows.schema.jsonValue()}
-        self._commits.create_text(f"{number:09d}.json", json.dumps(commit))
-        self._tidy_up(commit, written)
+        self._commit(kept, written, rows.schema, progress)
+
+    def upsert(self, changes: DataFrame, progress: Any) -> None:
+        """Commit rows, one per key, that take the place of the stored ones. A key must never change its part."""
+        stored = self._last_commit()["parts"]
+        kept = {part: self._layers_to_keep(part, layers) for part, layers in stored.items()}
+        compacted = {part: layers[len(kept[part]) :] for part, layers in stored.items() if layers != kept[part]}
+        if compacted:
+            changes = overwrite_by(*self._key)(self._newest_rows(compacted, changes.schema, self._key), changes)
+        self._commit(kept, self._write(changes), changes.schema, progress)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the current table no longer uses, for housekeeping while no writer is running."""
         current = self._last_commit()["parts"]
         stored = ((version, part) for version in self._data.names() for part in self._parts_of(version))
-        return [self._path(version, part) for version, part in stored if current.get(part) != version]
-
-    def _tidy_up(self, commit: dict, written: dict[str, str]) -> None:
-        """Keep a long-running writer from piling up old parts. Those of earlier runs are never touched."""
-        self._own_parts |= dict.fromkeys(written.items(), commit["number"])
-        for (part, version), last_used in list(self._own_parts.items()):
-            if commit["parts"].get(part) == version:
-                self._own_parts[part, version] = commit["number"]
-            elif commit["number"] - last_used > GRACE_COMMITS:
+        return [self._path(version, part) for version, part in stored if version not in current.get(part, ())]
+
+    def _layers_to_keep(self, part: str, layers: list[str]) -> list[str]:
+        """A part that has no room for another layer compacts those that do not outweigh all newer ones."""
+        if len(layers) < MAX_LAYERS:
+            return layers
+        *sizes, compacted_bytes = (self._data.size_of(f"{version}/part={part}") for version in layers)
+        while sizes and sizes[-1] <= compacted_bytes:
+            compacted_bytes += sizes.pop()
+        return layers[: len(sizes)]
+
+    def _newest_rows(self, parts: Layers, schema: StructType | str, key: Sequence[str]) -> DataFrame:
+        if not parts:
+            return self._spark.createDataFrame([], schema).limit(0)
+        reader = self._spark.read.schema(schema)
+        oldest = reader.parquet(*(self._path(layers[0], part) for part, layers in parts.items()))
+        later = [self._path(version, part) for part, layers in parts.items() for version in layers[1:]]
+        if not later:
+            return oldest
+        # A version's name begins with its commit number, so the newest file has the highest path.
+        newest = reader.parquet(*later).groupBy(*key).agg(F.max_by(F.struct("*"), "_metadata.file_path").alias("row"))
+        return overwrite_by(*key)(oldest, newest.select("row.*"))
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Rows are sorted by the first column of the key, which lets a lookup skip most of a file."""
+        version = f"{self._last_commit()['number'] + 1:09d}-{uuid.uuid4().hex[:8]}"
+        divided = rows.withColumn("part", _part_name(self._part_by) if self._part_by else F.lit(_WHOLE_TABLE))
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            divided = divided.hint("rebalance", "part") if self._part_by else divided.hint("rebalance")
+        ordered = divided.sortWithinPartitions("part", *self._key[:1])
+        ordered.write.partitionBy("part").parquet(f"{self._data.path}/{version}")
+        return dict.fromkeys(self._parts_of(version), version)
+
+    def _commit(self, kept: Layers, written: dict[str, str], schema: StructType, progress: Any) -> None:
+        number = self._last_commit()["number"] + 1
+        parts = kept | {part: [*kept.get(part, ()), version] for part, version in written.items()}
+        commit = dict(number=number, progress=progress, parts=parts, key=self._key, schema=schema.jsonValue())
+        self._commits.create_text(f"{number:09d}.json", json.dumps(commit))
+        self._own_layers |= dict.fromkeys(written.items(), number)
+        self._tidy_up(parts, number)
+
+    def _tidy_up(self, parts: Layers, number: int) -> None:
+        """Keep a long-running writer from piling up old layers. Those of earlier runs are never touched."""
+        for (part, version), last_used in list(self._own_layers.items()):
+            if version in parts.get(part, ()):
+                self._own_layers[part, version] = number
+            elif number - last_used > GRACE_COMMITS:
                 self._data.discard_own(f"{version}/part={part}")
-                del self._own_parts[part, version]
+                del self._own_layers[part, version]
 
     def _parts_of(self, version: str) -> list[str]:
         return [name.removeprefix("part=") for name in self._data.names(f"{version}/part=*")]
@@ -108,7 +156,7 @@ class MergedTable:
         while self._commits.has(f"{self._known_commits + 1:09d}.json"):
             self._known_commits += 1
         if not self._known_commits:
-            return {"number": 0, "progress": None, "parts": {}, "schema": None}
+            return {"number": 0, "progress": None, "parts": {}, "key": self._key, "schema": None}
         return json.loads(self._commits.read_text(f"{self._known_commits:09d}.json"))
 
 
@@ -122,9 +170,11 @@ def month_of(time: str) -> str:
 
 
 def overwrite_by(*key: str) -> Combine:
-    """The plain upsert: changed rows take the place of the stored rows with the same key."""
+    """The plain upsert: changed rows take the place of the stored rows with the same key. Null equals null."""
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.join(changes, list(key), "left_anti").select(*changes.columns).union(changes)
+        whole_key = F.struct(*key).alias("_key")
+        unchanged = stored.select("*", whole_key).join(changes.select(whole_key), "_key", "left_anti")
+        return unchanged.select(*changes.columns).union(changes)
 
     return combine

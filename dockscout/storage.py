@@ -103,7 +103,8 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._files.globStatus(self._child(pattern)) or [])
 
     def size_of(self, name: str) -> int:
-        return self._files.getFileStatus(self._child(name)).getLen()
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

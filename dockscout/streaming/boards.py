@@ -14,12 +14,11 @@ from dockscout.operators.ordering import top_k_per_group
 from dockscout.operators.trips import COORDINATES, filter_metered, is_metered_within, rides_as_trips, select_end
 from dockscout.plans.flows import between_neighborhoods
 from dockscout.plans.rankings import TOP_BLOCKS, block_activity, city_layers
-from dockscout.sinks.merged_table import overwrite_by
 from dockscout.sinks.outputs import replace_output
 from dockscout.sources import bike
 from dockscout.sources.tables import read_table
 from dockscout.storage import materialize, scratch_folder
-from dockscout.streaming.runtime import first_arrivals, job_table, once_per_batch, replay_table, start_stream
+from dockscout.streaming.runtime import job_table, once_per_batch, replay_table, start_stream
 
 # Windows are counted from the epoch, which was a Thursday.
 _EPOCH_TO_MONDAY = "4 days"
@@ -51,7 +50,7 @@ def start_daily_demand(trips: DataFrame, boroughs: DataFrame, folder: str, every
     table = job_table(trips.sparkSession, folder, part_by="year(trip_date)")
     kept = ["trip_id", "file_month", "trip_distance", "date(pickup_datetime) AS trip_date"]
     pickups = assign_borough(select_end(trips.where("pickup_datetime IS NOT NULL"), "pickup", keep=kept), boroughs)
-    first_seen = first_arrivals(pickups.where("borough IS NOT NULL").drop("longitude", "latitude"), "trip_id")
+    first_seen = pickups.where("borough IS NOT NULL").drop("longitude", "latitude").dropDuplicates(["trip_id"])
     too_late = F.expr("trip_date < add_months(date(file_month), -1)")
     counted = {"trips": ~too_late, "short_trips": ~too_late & is_metered_within(), "too_late": too_late}
     day = ["trip_date", "borough"]
@@ -85,7 +84,7 @@ def start_bike_positions(rides: DataFrame, folder: str, every: str | None = None
     """Keep each bike's last ride, the station where that ended, and its totals. Each ride counts once."""
     timed = rides.where("bike_id IS NOT NULL AND start_time IS NOT NULL").select(*_POSITION_COLUMNS)
     positions = (
-        first_arrivals(timed, "ride_id")
+        timed.dropDuplicates(["ride_id"])
         .groupBy("bike_id")
         .agg(
             F.expr("max(struct(start_time, ride_id, end_station_id)) AS last"),
@@ -107,10 +106,10 @@ def start_bike_positions(rides: DataFrame, folder: str, every: str | None = None
 def _start_upserting(
     totals: DataFrame, key: Sequence[str], folder: str, part_by: str | None, every: str | None
 ) -> StreamingQuery:
-    table = job_table(totals.sparkSession, folder, part_by)
+    table = job_table(totals.sparkSession, folder, part_by, key)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.merge(materialize(changed), overwrite_by(*key), batch_id)
+        table.upsert(materialize(changed), batch_id)
 
     return start_stream(totals, folder, once_per_batch(table, upsert), "update", every)
 

@@ -2,7 +2,8 @@
 
 A stream-stream join would list every pair of trip and ride, which grows with the square of the traffic, and without
 a watermark would keep both streams in its state for ever. Instead both streams are merged into one stored table of
-starts, filed by neighborhood and day. Each batch recounts the days that it touches with running sums over time.
+starts, filed by day and neighborhood. Each batch recounts the days that it touches with running sums over time, and
+writes only its own rides and the trips of those days.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from dockscout.storage import materialize, scratch_folder
 from dockscout.streaming.runtime import job_table, once_per_batch, replay_table, start_stream
 
 REACH = "INTERVAL 30 MINUTES"
-_DAY = ["neighborhood", "day"]
+_DAY = ["day", "neighborhood"]
 _START = [*_DAY, "is_ride", "id", "datetime"]
 
 
@@ -28,7 +29,7 @@ def start_matching(
     trips: DataFrame, rides: DataFrame, neighborhoods: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep, for each short trip, the number of rides that start within ``REACH`` of it, and the closest of them."""
-    table = job_table(trips.sparkSession, folder, part_by="trunc(day, 'month')")
+    table = job_table(trips.sparkSession, folder, part_by="trunc(day, 'month')", key=_START)
     columns = ["longitude", "latitude", "datetime"]
     taxis = select_end(filter_metered(trips), "pickup", columns, keep=["false AS is_ride", "trip_id AS id"])
     bikes = select_end(rides_as_trips(rides), "pickup", columns, keep=["true AS is_ride", "ride_id AS id"])
@@ -39,7 +40,8 @@ def start_matching(
     starts = filed.selectExpr(*_START, "bigint(NULL) AS matching_rides", "bigint(NULL) AS closest_ride_id")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(materialize(batch), _recount_touched_days, batch_id)
+        batch = materialize(batch)
+        table.upsert(_changed_starts(table.read(table.touched_parts(batch), batch.schema), batch), batch_id)
 
     return start_stream(starts, folder, once_per_batch(table, merge_batch), every=every)
 
@@ -50,13 +52,15 @@ def stored_matches(spark: SparkSession, folder: str) -> DataFrame:
     return trips.selectExpr("id AS trip_id", "neighborhood", "matching_rides", "closest_ride_id")
 
 
-def _recount_touched_days(stored: DataFrame, new: DataFrame) -> DataFrame:
-    touched = side_table(new.select(*_DAY).distinct())
-    starts = materialize(stored.join(touched, _DAY, "left_semi").unionByName(new).select(*_START).distinct())
-    trips, rides = starts.where("NOT is_ride"), starts.where("is_ride")
+def _changed_starts(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The new rides, and the trips of every day and neighborhood that has a new start, with their matches."""
+    days = [row.day for row in new.select("day").distinct().collect()]
+    touched = stored.where(F.col("day").isin(days)).join(side_table(new.select(*_DAY).distinct()), _DAY, "left_semi")
+    starts = materialize(touched.unionByName(new).select(*_START).distinct())
+    trips = starts.where("NOT is_ride")
     on_days_with_trips = starts.join(side_table(trips.select(*_DAY).distinct()), _DAY, "left_semi")
     recounted = trips.join(side_table(_matches_per_instant(on_days_with_trips)), [*_DAY, "datetime"])
-    return stored.join(touched, _DAY, "left_anti").unionByName(recounted).unionByName(rides, allowMissingColumns=True)
+    return new.where("is_ride").distinct().unionByName(recounted)
 
 
 def _matches_per_instant(starts: DataFrame) -> DataFrame:

@@ -11,8 +11,6 @@ import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
@@ -61,22 +59,9 @@ def replay_table(
     return watch_table(spark, folder, table, math.ceil(files / batches)).select(*columns)
 
 
-def first_arrivals(stream: DataFrame, record_id: str) -> DataFrame:
-    """Each record once, however far apart its copies arrive.
-
-    Spark sends all copies of a record to the one task that remembers it, so each source task thins them out first.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[record_id], return_index=True)[1])
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([record_id])
-
-
-def job_table(spark: SparkSession, folder: str, part_by: str | None = None) -> MergedTable:
+def job_table(spark: SparkSession, folder: str, part_by: str | None = None, key: Sequence[str] = ()) -> MergedTable:
     """The stored table of the job that owns ``folder``."""
-    return MergedTable(spark, f"{folder}/table", part_by)
+    return MergedTable(spark, f"{folder}/table", part_by, key)
 
 
 def start_stream(

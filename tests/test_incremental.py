@@ -3,12 +3,13 @@
 import itertools
 import os
 from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
 from dockscout.operators.geocoding import CityLayers
-from dockscout.plans import upserts
-from dockscout.sinks.merged_table import MergedTable, overwrite_by
+from dockscout.plans import estimates, upserts
+from dockscout.sinks.merged_table import MAX_LAYERS, MergedTable, overwrite_by
 from dockscout.storage import Folder
 from dockscout.streaming import boards, bursts, ingest, matches
 from dockscout.streaming.runtime import job_table, watch_table
@@ -67,6 +68,23 @@ class Landing:
         return watch_table(self.spark, self.path, self.name, files_per_batch=1)
 
 
+def last_written(spark, table_folder):
+    """The rows that the latest commit to a table wrote."""
+    return spark.read.parquet(str(max(table_folder.glob("data/*"))))
+
+
+def test_upserts_write_their_changes_and_compact_without_the_large_layer(spark, tmp_path):
+    stored, expected = MergedTable(spark, str(tmp_path), key=["id"]), dict.fromkeys(range(20_000), 0)
+    stored.upsert(frame(spark, "id long, value int", expected.items()), progress=0)
+    for step in range(1, MAX_LAYERS + 2):
+        changes = {None: step, step: step, step + 1: -step}
+        stored.upsert(frame(spark, "id long, value int", changes.items()), step)
+        expected |= changes
+        assert last_written(spark, tmp_path).count() == (MAX_LAYERS + 2 if step == MAX_LAYERS else 3)
+    current = MergedTable(spark, str(tmp_path)).read()
+    assert rows_of(current) == rows_of(expected.items()) and len(current.inputFiles()) == 3
+
+
 def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
     stored = MergedTable(spark, str(tmp_path), part_by="key DIV 10")
     stored.merge(frame(spark, "key int, value string", [(1, "a"), (11, "b"), (None, "c")]), overwrite_by("key"), 1)
@@ -96,6 +114,34 @@ def test_corrections_win_in_any_order_of_deliveries(spark, tmp_path):
         assert rows_of(current) == [(2, 2, 1, "2014-02", 4.0), (8, 1, 2, "2014-03", None)]
 
 
+def test_a_late_correction_writes_one_row(spark, tmp_path):
+    month = [trip(no, HERE, time=f"2014-01-{no:02d}") for no in range(1, 32)]
+    for delivery in (month, [*month, month[4] | {"trip_id": 99, "file_month": "2014-06"}]):
+        records = upserts.update_trip_records(table(spark, "taxi_trips", delivery), str(tmp_path))
+    assert rows_of(last_written(spark, tmp_path).select("trip_id", "first_trip_id", "n_versions")) == [(99, 5, 2)]
+    assert records.count() == 31
+
+
+@pytest.mark.parametrize("kept", ["trip records", "block counts", "station registry", "bike sketches"])
+def test_a_month_in_parts_equals_the_month_at_once(spark, tmp_path, blocks, boroughs, kept):
+    trips = [trip(no, HERE, (HERE, THERE)[no % 2], time="2014-01-05", total_amount=float(no)) for no in range(6)]
+    rides = [ride(no, no % 4, time="2014-01-05", bike_id=no, start_station_name=str(no), **AT_HERE) for no in range(6)]
+    name, rows = ("taxi_trips", trips) if kept in ("trip records", "block counts") else ("bike_trips", rides)
+    layers = CityLayers.build(blocks, boroughs) if kept == "block counts" else None
+    update = {
+        "trip records": upserts.update_trip_records,
+        "block counts": lambda trips, folder: upserts.update_block_counts(trips, layers, folder),
+        "station registry": partial(upserts.update_station_registry, table(spark, "stations", [])),
+        "bike sketches": lambda rides, folder: estimates.bikes_per_year(estimates.update_bike_sketches(rides, folder)),
+    }[kept]
+
+    first, second, whole = rows[:2], rows[2:4] + rows[3:4], rows + rows[3:4] + rows[:1]
+    for delivery in (first, second, first, whole, whole, second):
+        in_parts = update(table(spark, name, delivery), f"{tmp_path}/parts")
+    assert rows_of(in_parts) == rows_of(update(table(spark, name, whole), f"{tmp_path}/whole"))
+    assert len(MergedTable(spark, f"{tmp_path}/parts").progress["2014-01"]) == 3
+
+
 def test_block_counts_resume_and_take_late_rows(spark, tmp_path, blocks, boroughs, stopped):
     rows = [trip(1, HERE, time="2014-01-31 23:59"), trip(2, HERE, THERE, time="2014-01-02", month="2014-04")]
     trips, layers = table(spark, "taxi_trips", rows), CityLayers.build(blocks, boroughs)
@@ -199,12 +245,14 @@ def test_a_late_ride_never_displaces_a_newer_position(spark, tmp_path, stopped):
     def run():
         boards.start_bike_positions(landing.stream(), f"{tmp_path}/job").awaitTermination()
 
-    landing.deliver(newest)
+    landing.deliver(newest, ride(5, 4, 6, "2014-01-03", bike_id=8))
     with stopped():
         run()
     landing.deliver(newest, ride(2, 3, 4, "2014-01-02", bike_id=7, trip_duration=60))
     run()
-    assert rows_of(job_table(spark, f"{tmp_path}/job").read()) == [(7, 1, at("2014-01-09"), None, 2, 60)]
+    changed, idle = (7, 1, at("2014-01-09"), None, 2, 60), (8, 5, at("2014-01-03"), 6, 1, 0)
+    assert rows_of(job_table(spark, f"{tmp_path}/job").read()) == [changed, idle]
+    assert rows_of(last_written(spark, tmp_path / "job" / "table").drop("part")) == [changed]
 
 
 def test_late_rides_update_matches_across_midnight(spark, tmp_path, neighborhoods, stopped):
@@ -222,3 +270,5 @@ def test_late_rides_update_matches_across_midnight(spark, tmp_path, neighborhood
         run()
     bikes.deliver(ride(4, time=starts[4], **AT_HERE))
     assert run() == [(1, "Docks", 2, 4), (2, "Docks", 0, None)]
+    rewritten = last_written(spark, tmp_path / "job" / "table").select("is_ride", "id")
+    assert rows_of(rewritten) == [(False, 1), (True, 4), (True, 4)]
