@@ -15,7 +15,8 @@ from dockscout.kernels.arrays import cross, expand_ranges, from_points, nest, ru
 
 # Points closer than this share of the coordinates' magnitude are one point: about a micrometer in degrees.
 RESOLUTION = 2.0**-43
-_MAX_SPLIT_PASSES = 8
+# One pass finds every true crossing. Further ones only follow the rounding of the pass before.
+_HOPELESS_PASSES = 100
 
 
 class Edges(NamedTuple):
@@ -103,15 +104,17 @@ def covered_boundary(edges: Edges, candidate: np.ndarray) -> Edges:
 
 
 def untangle(edges: Edges) -> Edges:
-    """Split edges until they meet only at their ends. Coinciding pieces add their weights, and vanish at zero."""
+    """Split edges until they meet only at their ends, or fail. Coinciding pieces add up, and vanish at weight zero."""
     tolerance = RESOLUTION * np.abs(edges.start).max(initial=0)
     edges = _merge(edges, tolerance)
-    for _ in range(_MAX_SPLIT_PASSES if len(edges.group) else 0):
+    for _ in range(_HOPELESS_PASSES):
+        if not len(edges.group):
+            return edges
         cut_edges, cut_points = _meeting_points(edges, tolerance)
         if not len(cut_edges):
-            break
+            return edges
         edges = _merge(_split(edges, cut_edges, cut_points), tolerance)
-    return edges
+    raise ArithmeticError(f"Edges keep crossing near ({cut_points[0].real}, {cut_points[0].imag}).")
 
 
 def _merge(edges: Edges, tolerance: float) -> Edges:

@@ -8,6 +8,9 @@ import pyarrow as pa
 from dockscout.kernels.arrays import cross, from_points, nest, run_starts, to_points, unnest
 from dockscout.kernels.boundaries import Edges, ring_areas, untangle
 
+# A gap of up to this share of the coordinates' magnitude is put down to rounding: under two centimeters in degrees.
+MAX_GAP = 2.0**-29
+
 
 def outline_per_row(edge_lists: pa.Array) -> pa.Array:
     """One shape from each list of edges ``[x1, y1, x2, y2]`` that have its inside on their left."""
@@ -50,12 +53,19 @@ def _as_graph(edges: Edges) -> tuple[np.ndarray, ...]:
 def _close_gaps(
     group: np.ndarray, position: np.ndarray, source: np.ndarray, target: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Where rounding made two tiles disagree on a point of their frame, link each loose end to the nearest start."""
+    """Where rounding made two tiles disagree on a point of their frame, link the loose end to the nearest start.
+
+    Any wider gap means that the edges bound nothing, and is an error.
+    """
+    reach = MAX_GAP * np.abs(position).max(initial=0)
     surplus = np.bincount(target, minlength=len(position)) - np.bincount(source, minlength=len(position))
     ends, starts = (np.repeat(np.arange(len(position)), np.maximum(side, 0)) for side in (surplus, -surplus))
     for done, end in enumerate(ends):
         free = starts[done:]
-        nearest = np.argmin(np.where(group[free] == group[end], np.abs(position[free] - position[end]), np.inf))
+        gaps = np.where(group[free] == group[end], np.abs(position[free] - position[end]), np.inf)
+        nearest = np.argmin(gaps)
+        if gaps[nearest] > reach:
+            raise ValueError(f"The boundary is open at ({position[end].real}, {position[end].imag}).")
         free[[0, nearest]] = free[[nearest, 0]]
     return np.concatenate([source, ends]), np.concatenate([target, starts])
 

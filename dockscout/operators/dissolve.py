@@ -1,7 +1,7 @@
 """Geometric unions of the zones in a group.
 
-The boundary of a union is found in parallel, edge by edge or tile by tile. Only that boundary, which is the
-group's one output value, is ever brought together to be stitched into rings.
+The boundary of a union is found in parallel, edge by edge or tile by tile. It is then stitched into rings, either per
+group, where a group's outline is wanted as one value, or per connected piece, where polygons may be rows.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from dockscout.functions import shapes
 from dockscout.kernels.arrays import in_slices
 from dockscout.kernels.boundaries import tile_boundaries
-from dockscout.kernels.outlines import outline_per_row
+from dockscout.kernels.outlines import MAX_GAP, outline_per_row
 from dockscout.operators.boxes import BOX, grid_for, zone_bounds
 from dockscout.operators.edges import EDGE, boundary_edges, directed_ends
 from dockscout.operators.frames import side_table, spread
+from dockscout.operators.geocoding import join_within
+from dockscout.operators.graphs import component_leaders
 from dockscout.storage import materialize
 
 ZONES_PER_TILE = 2000
@@ -26,13 +28,32 @@ _TILES_AT_ONCE = 16
 _FRAME_OFFSET = 0.3819660112501051
 
 
-def dissolve(zones: DataFrame, by: str | None = None, zones_per_tile: int = ZONES_PER_TILE) -> DataFrame:
-    """The union of all zones, or of each value of ``by``, as an ``outline``. Zones may overlap in any way."""
-    if by is None:
-        return dissolve(zones.withColumn("layer", F.lit(0)), "layer", zones_per_tile).drop("layer")
+def dissolve(zones: DataFrame, by: str, zones_per_tile: int = ZONES_PER_TILE) -> DataFrame:
+    """The union of the zones with each value of ``by``, as an ``outline``. Zones may overlap in any way."""
     return stitch_outlines(union_edges(zones, by, zones_per_tile=zones_per_tile), by)
 
 
+def union_polygons(zones: DataFrame, weight: str = "1", zones_per_tile: int = ZONES_PER_TILE) -> DataFrame:
+    """The union of a whole layer as one ``polygon`` per row, with a ``polygon_id``. See ``union_edges`` for weights.
+
+    Each connected piece of the boundary is stitched on its own. A hole then goes to the smallest ring around it.
+    """
+    edges = materialize(union_edges(zones.withColumn("layer", F.lit(0)), "layer", weight, zones_per_tile))
+    rings = stitch_outlines(_in_pieces(edges), "piece").selectExpr("explode(flatten(outline)) AS ring")
+    rings = materialize(rings.withColumn("area", shapes.signed_ring_area("ring")))
+    shells = rings.where("area > 0").selectExpr("*", "xxhash64(ring) AS zone_pos", "array(array(ring)) AS coordinates")
+    probe = ("(ring[0][0] + ring[1][0]) / 2 AS longitude", "(ring[0][1] + ring[1][1]) / 2 AS latitude")
+    holes = (
+        join_within(rings.where("area < 0").selectExpr("ring", *probe), shells, ["area"])
+        .groupBy("ring")
+        .agg(F.expr("nvl(min_by(zone_pos, area), raise_error('A hole lies in no polygon.')) AS zone_pos"))
+        .groupBy("zone_pos")
+        .agg(F.sort_array(F.collect_list("ring")).alias("holes"))
+    )
+    polygon = "array_prepend(nvl(holes, array()), ring) AS polygon"
+    return shells.join(holes, "zone_pos", "left").selectExpr("zone_pos AS polygon_id", polygon)
+
+
 def union_area(zones: DataFrame) -> DataFrame:
     """One row with the ``area`` that the zones cover together. It is a sum over edges, so nothing is stitched."""
     edges = union_edges(zones.withColumn("layer", F.lit(0)), "layer")
@@ -73,6 +94,19 @@ def stitch_outlines(edges: DataFrame, by: str) -> DataFrame:
     return gathered.select(by, F.arrow_udf(outline_per_row, shapes.SHAPE_TYPE)("edges").alias("outline"))
 
 
+def _in_pieces(edges: DataFrame) -> DataFrame:
+    """Give edges that hang together the same ``piece``. Ends meet in tiny cells, since tiles may round them apart."""
+    reach = MAX_GAP * (edges.selectExpr("max(hypot(x1, y1))").first()[0] or 1.0)
+
+    def cell(x: str, y: str) -> str:
+        return f"xxhash64(floor(({x}) / {64 * reach}d), floor(({y}) / {64 * reach}d))"
+
+    around_end = ", ".join(cell(f"x2 {east} {reach}d", f"y2 {north} {reach}d") for east in "+-" for north in "+-")
+    starts = edges.selectExpr("*", f"{cell('x1', 'y1')} AS node")
+    links = starts.selectExpr("node AS source", f"explode(array_distinct(array({around_end}))) AS target")
+    return starts.join(component_leaders(links), "node").withColumnRenamed("leader", "piece")
+
+
 def _assign_tiles(boxes: DataFrame, by: str, zones_per_tile: int) -> DataFrame:
     """Repeat each zone for the tiles that its box touches, cutting crowded tiles into sixteen smaller ones.
 

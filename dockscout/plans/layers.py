@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockscout.functions import shapes
 from dockscout.functions.census import COUNTY, TRACT
 from dockscout.operators.boxes import BOX, zone_bounds
-from dockscout.operators.dissolve import dissolve, dissolve_adjoining, union_area
+from dockscout.operators.dissolve import dissolve, dissolve_adjoining, union_area, union_polygons
 from dockscout.operators.edges import shared_borders
 from dockscout.operators.graphs import connected_components
 from dockscout.operators.measures import (
@@ -52,9 +52,9 @@ def summarize_layer(zones: DataFrame) -> DataFrame:
 
 
 def summary_shapes(zones: DataFrame) -> DataFrame:
-    """The ``coordinates`` of each ``shape`` that the summary measures: the ``hull_union`` and the ``layer_hull``."""
+    """The ``coordinates`` of each polygon of a ``shape`` that the summary measures: ``hull_union``, ``layer_hull``."""
     hulls = materialize(hull_layer(zones.select("coordinates")))
-    union = dissolve(hulls).selectExpr("'hull_union' AS shape", "outline AS coordinates")
+    union = union_polygons(hulls).selectExpr("'hull_union' AS shape", "array(polygon) AS coordinates")
     return union.union(layer_hull(hulls).selectExpr("'layer_hull'", _HULL_AS_SHAPE))
 
 
@@ -88,7 +88,7 @@ def block_layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def block_layer_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The union of the city blocks' hulls, and that union's hull, as shapes to draw."""
+    """The union of the city blocks' hulls, and that union's hull, with one polygon to draw per row."""
     return zone_areas(summary_shapes(read_table(spark, data_dir, "blocks"))).withColumnRenamed("coordinates", "outline")
 
 

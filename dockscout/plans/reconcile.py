@@ -16,10 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockscout.operators.dissolve import dissolve_adjoining, stitch_outlines, union_edges
+from dockscout.operators.dissolve import dissolve_adjoining, union_polygons
 from dockscout.operators.edges import boundary_edges, neighbor_links, rings
 from dockscout.operators.graphs import shortest_paths
 from dockscout.operators.measures import zone_areas
+from dockscout.operators.ordering import number_rows
 from dockscout.operators.snapping import nearest_ring
 from dockscout.plans.layers import block_shares
 from dockscout.session import in_parallel
@@ -68,10 +69,11 @@ def nest_layers(blocks: DataFrame, neighborhoods: DataFrame, boroughs: DataFrame
 
 def _adopted_gaps(blocks: DataFrame, boroughs: DataFrame) -> DataFrame:
     """The pieces of land outside all blocks, each with the ``objectid`` that it joins."""
-    land = boroughs.selectExpr("0 AS layer", "coordinates", "1 AS weight")
-    uncovered = union_edges(land.union(blocks.selectExpr("0", "coordinates", f"{_CUT_OUT}")), "layer", "weight")
-    pieces = stitch_outlines(uncovered, "layer").selectExpr("posexplode(outline) AS (gap_no, polygon)")
-    gaps = materialize(pieces.selectExpr("gap_no", "array(polygon) AS coordinates"))
+    land = boroughs.selectExpr("coordinates", "1 AS weight").union(blocks.selectExpr("coordinates", f"{_CUT_OUT}"))
+    pieces = materialize(union_polygons(land, "weight"))
+    corners = pieces.selectExpr("polygon_id", "array_min(polygon[0]) AS corner")
+    from_the_west = number_rows(corners, ["corner", "polygon_id"], "gap_no")
+    gaps = materialize(pieces.join(from_the_west, "polygon_id").selectExpr("gap_no", "array(polygon) AS coordinates"))
     borders = boundary_edges(gaps, ["gap_no"]).selectExpr(
         "gap_no", "(x1 + x2) / 2 AS x", "(y1 + y2) / 2 AS y", "hypot(x2 - x1, y2 - y1) AS length"
     )

@@ -82,7 +82,9 @@ def test_block_layer_summary(spark, data_dir, duck):
     outer, union = hull_of(*shapes), brute_force.covered_area([hull_of(shape) for shape in shapes])
     expected = (len(shapes), sum(map(brute_force.area, shapes)), union, brute_force.area(outer), *centroid(outer[0][0]))
     assert_same_rows(layers.block_layer_summary(spark, data_dir), [expected])
-    drawn = {row.shape: row.outline for row in layers.block_layer_shapes(spark, data_dir).collect()}
+    drawn = defaultdict(list)
+    for name, [polygon], _ in layers.block_layer_shapes(spark, data_dir).collect():
+        drawn[name].append(polygon)
     brute_force.assert_valid(drawn["hull_union"])
     assert (brute_force.area(drawn["hull_union"]), drawn["layer_hull"]) == (near(union), outer)
 

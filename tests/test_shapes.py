@@ -15,7 +15,7 @@ from dockscout.kernels.boundaries import tile_boundaries
 from dockscout.kernels.buffers import buffer_per_row
 from dockscout.kernels.hulls import hull_per_row
 from dockscout.kernels.outlines import outline_per_row
-from dockscout.operators.dissolve import dissolve, dissolve_adjoining
+from dockscout.operators.dissolve import dissolve, dissolve_adjoining, union_polygons
 from dockscout.operators.edges import shared_borders
 from dockscout.operators.measures import buffer_layer, layer_hull, total_area, with_hulls, zone_centroids
 from dockscout.operators.overlay import overlap_areas
@@ -85,7 +85,7 @@ def test_hulls_equal_gift_wrapping(clouds):
     ids=["overlap", "shared edge", "frame", "corner and copy"],
 )
 def test_dissolve_small_cases(spark, rings, area, structure):
-    outline = dissolve(layer(spark, [[[each]] for each in rings])).first().outline
+    outline = dissolve(layer(spark, [[[each]] for each in rings]), "geoid").first().outline
     brute_force.assert_valid(outline)
     assert (brute_force.area(outline), ring_counts(outline)) == (pytest.approx(area), structure)
 
@@ -93,7 +93,7 @@ def test_dissolve_small_cases(spark, rings, area, structure):
 def test_dissolve_splits_crowded_tiles_and_merges_copies(spark):
     rng = random.Random(5)
     shapes = [[[box(x, y, x + 1.5, y + 1)]] for x, y in ((rng.randint(0, 14), rng.uniform(0, 14)) for _ in range(150))]
-    outline = dissolve(layer(spark, shapes + shapes[:1] * 75), zones_per_tile=20).first().outline
+    outline = dissolve(layer(spark, shapes + shapes[:1] * 75), "geoid", zones_per_tile=20).first().outline
     brute_force.assert_valid(outline)
     assert brute_force.area(outline) == pytest.approx(brute_force.covered_area(shapes))
 
@@ -121,6 +121,25 @@ def test_stitching_closes_a_gap_left_by_rounding():
     assert brute_force.area(outline) == pytest.approx(0.5)
 
 
+def test_an_open_boundary_is_an_error():
+    three_sides = [[0.0, 0.0, 8.0, 0.0], [8.0, 0.0, 8.0, 8.0], [8.0, 8.0, 0.0, 8.0]]
+    with pytest.raises(ValueError, match=r"open at \(0.0, 8.0\)"):
+        outline_per_row(pa.array([three_sides]))
+
+
+def test_edges_that_still_cross_are_an_error(monkeypatch):
+    monkeypatch.setattr("dockscout.kernels.boundaries._split", lambda edges, *_: edges)
+    with pytest.raises(ArithmeticError, match="keep crossing"):
+        outline_per_row(pa.array([[[0.0, 0.0, 2.0, 2.0], [0.0, 2.0, 2.0, 0.0]]]))
+
+
+def test_a_layers_union_has_one_row_per_polygon_with_its_own_holes(spark):
+    shapes = [[[box(-2, -2, 6, 6), box(-1, -1, 5, 5)]], SQUARE_WITH_HOLE, [[box(6, 6, 7, 7)]], [[box(6.5, 6.5, 8, 8)]]]
+    polygons = [row.polygon for row in union_polygons(layer(spark, shapes)).collect()]
+    brute_force.assert_valid(polygons)
+    assert_same_rows([(len(each), brute_force.area([each])) for each in polygons], [(1, 3.0), (2, 12.0), (2, 28.0)])
+
+
 def test_dissolve_adjoining_keeps_rings_simple(spark):
     def squares(*corners):
         return [[[box(x, y, x + 1, y + 1)]] for x, y in corners]
