@@ -27,6 +27,8 @@ from dockscout.session import in_parallel
 from dockscout.storage import materialize, store_table
 
 DIRECT_PAIRS = 50_000_000
+# Crowded cells are salted into blocks of about this many spots, and each pair of blocks is measured on its own.
+SPOTS_PER_BLOCK = 500
 # The diagonal of a top-level cell is under 1, so all its spots are close to each other.
 _TOP_SIDE = 0.577
 _AXES = "xyz"
@@ -102,6 +104,16 @@ class _Cells(NamedTuple):
         )
         return cls(side, placed, materialize(boxes))
 
+    @classmethod
+    def of_both(cls, askers: DataFrame, others: DataFrame, level: int) -> list[_Cells]:
+        """The cells of both sides. Where they are the same spots, these are boxed once."""
+        if askers is not others:
+            sides = partial(cls.of, askers, level, "a"), partial(cls.of, others, level, "b")
+            return in_parallel(askers.sparkSession, *sides)
+        a = cls.of(askers, level, "a")
+        renamed = {name: f"b{name[1:]}" for name in a.boxes.columns if name.startswith("a_")}
+        return [a, cls("b", a.spots, a.boxes.withColumnsRenamed(renamed))]
+
     def spots_in(self, cells: DataFrame) -> DataFrame:
         """Join rows about cells to the spots in those cells."""
         cell = f"{self.side}_cell"
@@ -125,9 +137,7 @@ def _reaching(
     asker = "a_team" if per_team else "spot"
     answers, pair_up = [], _nearby
     for level in count():
-        a, b = in_parallel(
-            askers.sparkSession, partial(_Cells.of, askers, level, "a"), partial(_Cells.of, others, level, "b")
-        )
+        a, b = _Cells.of_both(askers, others, level)
         verdicts = _weigh(pair_up(a.boxes, b.boxes).where("a_team < b_team" if per_team else "true"), needed)
         certain, doubtful = verdicts.where(f"known >= {needed}"), verdicts.where(f"known < {needed}")
         answers.append((certain if per_team else a.spots_in(certain)).select(asker, "b_team"))
@@ -138,7 +148,7 @@ def _reaching(
             pair_up(a.boxes.join(doubtful, "a_cell", "left_semi"), b.boxes)
             .where("NOT all_close")
             .join(doubtful, ["a_cell", "b_team"])
-            .selectExpr("a_cell", "b_cell", "known", "double(a_spots) * b_spots AS spot_pairs")
+            .selectExpr("a_cell", "b_cell", "known", "a_spots", "b_spots", "double(a_spots) * b_spots AS spot_pairs")
         )
         askers, others = a.opened(doubts), b.opened(doubts)
         if _few_enough_to_measure(doubts, direct_pairs):
@@ -159,14 +169,13 @@ def _nearby(asking_boxes: DataFrame, other_boxes: DataFrame) -> DataFrame:
 
 
 def _children(doubts: DataFrame, asking_boxes: DataFrame, other_boxes: DataFrame) -> DataFrame:
-    """Pair the finer cells inside the pairs that were in doubt."""
-    return _in_reach(_pair_inside(doubts, asking_boxes, other_boxes))
-
+    """Pair the finer cells, at most 64 a side, inside the pairs that were in doubt.
 
-def _pair_inside(doubts: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
-    """The weight that is already known to be close to the whole parent is ``inherited``."""
+    The weight that is already known to be close to the whole parent is ``inherited``.
+    """
     parents = doubts.selectExpr("a_cell AS a_parent", "b_cell AS b_parent", "known AS inherited")
-    return parents.join(b, "b_parent").join(spread(a, "a_parent").hint("merge"), "a_parent")
+    askers = spread(asking_boxes, "a_parent").hint("merge")
+    return _in_reach(parents.join(other_boxes, "b_parent").join(askers, "a_parent"))
 
 
 def _in_reach(pairs: DataFrame) -> DataFrame:
@@ -192,11 +201,24 @@ def _few_enough_to_measure(doubts: DataFrame, direct_pairs: int) -> bool:
 
 
 def _measure(doubts: DataFrame, askers: DataFrame, others: DataFrame) -> DataFrame:
-    """Settle the last doubts spot by spot."""
-    a = askers.selectExpr("spot", *(f"{name} AS a_{name}" for name in ("team", "parent", *_AXES)))
-    b = others.selectExpr(*(f"{name} AS b_{name}" for name in ("team", "parent", "weight", *_AXES)))
-    close = _pair_inside(doubts, a, b).where(_squared(f"(a_{axis} - b_{axis})" for axis in _AXES) + " <= 1")
-    return close.groupBy("a_parent", "spot", "a_team", "b_team").agg(F.expr("max(inherited) + sum(b_weight) AS known"))
+    """Settle the last doubts spot by spot, in tiles of bounded work that are dealt over all tasks."""
+    tile = ["a_cell", "b_cell", "a_block", "b_block"]
+
+    def in_tiles(spots: DataFrame, own: str, other: str) -> DataFrame:
+        named = [f"{name} AS {own}_{name}" for name in ("spot", "team", "weight", *_AXES)]
+        inside = spots.selectExpr(f"parent AS {own}_cell", *named)
+        return inside.join(doubts, f"{own}_cell").selectExpr(
+            *inside.columns,
+            f"{other}_cell",
+            f"known AS {own}_known",
+            f"pmod(xxhash64({own}_spot), ceil({own}_spots / {SPOTS_PER_BLOCK})) AS {own}_block",
+            f"explode(sequence(0, ({other}_spots - 1) DIV {SPOTS_PER_BLOCK})) AS {other}_block",
+        )
+
+    pairs = spread(in_tiles(askers, "a", "b"), *tile).hint("merge").join(in_tiles(others, "b", "a"), tile)
+    close = pairs.where(_squared(f"(a_{axis} - b_{axis})" for axis in _AXES) + " <= 1")
+    per_spot = close.groupBy(F.col("a_spot").alias("spot"), "a_team", "b_team")
+    return per_spot.agg(F.expr("max(a_known) + sum(b_weight) AS known"))
 
 
 def _squared(lengths: Iterable[str]) -> str:
