@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockscout.functions.shapes import SHAPE_TYPE
-from dockscout.operators.frames import with_computed
-from dockscout.operators.ordering import number_rows
+from dockscout.operators.frames import side_table, with_computed
 from dockscout.sources.lines import decoded, read_lines
+from dockscout.storage import materialize
 
 # The properties that each kind of layer is known by, with their types. Columns take the names in lower case.
 BLOCK_PROPERTIES = {"OBJECTID": "bigint", "GEOID": "string"}
@@ -97,8 +97,12 @@ def _describe_features(features: DataFrame, properties: Mapping[str, str], mode:
 
 
 def _as_one_layer(zones: DataFrame, properties: Mapping[str, str]) -> DataFrame:
-    numbered = number_rows(zones.withColumnRenamed("zone_pos", "place"), ["file_name", "place"], "zone_pos")
-    layer = numbered.where("coordinates IS NOT NULL").drop("file_name", "place", "repaired")
+    """Shift each file's positions by the extent of the files before it. The zones themselves are not shuffled."""
+    zones = materialize(zones)
+    shift = "sum(max(zone_pos) - min(zone_pos) + 1) OVER (ORDER BY file_name) - max(zone_pos) - 1 AS shift"
+    shifted = zones.join(side_table(zones.groupBy("file_name").agg(F.expr(shift))), "file_name")
+    numbered = shifted.selectExpr("* EXCEPT (zone_pos, shift)", "zone_pos + shift AS zone_pos")
+    layer = numbered.where("coordinates IS NOT NULL").drop("file_name", "repaired")
     key = next(iter(properties), None)
     if key and layer.where(F.col(key.lower()).isNotNull()).isEmpty() and not layer.isEmpty():
         raise ValueError(f"No zone of the layer has the property {key}.")
