@@ -16,7 +16,7 @@ from dockscout.operators.graphs import shortest_paths
 from dockscout.operators.overlay import shared_area
 from dockscout.operators.projection import as_points, project_layer, project_points
 from dockscout.operators.proximity import NearestSites, SitesInReach, station_sites
-from dockscout.operators.trips import ENDS, end_counts, filter_metered, require_usable, select_end, stack_ends
+from dockscout.operators.trips import ENDS, filter_metered, require_usable, select_end, stack_ends
 from dockscout.sources.tables import read_tables
 from dockscout.storage import materialize
 
@@ -56,12 +56,20 @@ def catchment_demand(trips: DataFrame, stations: DataFrame, miles: float = WALKI
     # A station listed at several positions counts an end at the first of them that reaches it.
     earlier = "site.is_listed_twice AND (site.site_lon, site.site_lat) < (point.site_lon, point.site_lat)"
     reached = reach.without(reach.pairs(ends), f"site.site_id = point.site_id AND {earlier}")
-    alone = reach.without(reached, "site.site_id != point.site_id")
+    # Each pair goes on twice: once to be counted anyway, and once as a claim that any other station in reach refutes.
+    claimed = reached.withColumn("is_claim", F.explode(F.lit([False, True])))
+    counts = (
+        reach.without(claimed, "point.is_claim AND site.site_id != point.site_id")
+        .groupBy("site_id")
+        .agg(
+            *(F.expr(f"count_if(NOT is_claim AND trip_end = '{end}') AS {end}s") for end in ENDS),
+            F.count_if("is_claim").alias("sole_ends"),
+        )
+    )
     return (
         sites.select("site_id")
         .distinct()
-        .join(reached.groupBy("site_id").agg(*end_counts()), "site_id", "left")
-        .join(alone.groupBy("site_id").agg(F.count("*").alias("sole_ends")), "site_id", "left")
+        .join(counts, "site_id", "left")
         .fillna(0, ["pickups", "dropoffs", "sole_ends"])
         .withColumnRenamed("site_id", "station_id")
     )
