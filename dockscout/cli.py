@@ -40,6 +40,9 @@ JOBS = (
     rankings.bike_neighborhood_flows,
     rankings.station_usage,
     layers.block_layer_summary,
+    layers.zone_hulls,
+    layers.buffer_zones,
+    layers.points_within_zones,
     loading.load_taxi_trips,
     loading.load_bike_trips,
     loading.load_zone_layers,
@@ -79,6 +82,12 @@ ARGUMENT_HELP = {
     "boroughs": "GeoJSON of the boroughs",
     "neighborhoods": "GeoJSON of the neighborhoods",
     "mode": "bag: a station strikes out one ranking entry; set: all of its block's (default %(default)s)",
+    "zones": "GeoJSON of any polygon layer",
+    "points": "Parquet with the columns longitude and latitude",
+    "distance": "how far to grow each zone, in the layer's own units (default %(default)s)",
+    "periods": "what to rank and pool: years such as 2009, months such as 2011-05, or each 'year' or 'month'",
+    "layout": "document: one file; parts: ordered files that join into it; lines: one feature per line",
+    "per_commit": "how many monthly deliveries to commit together (default %(default)s)",
     "top": "how many to keep per group (default %(default)s)",
     "srid": "4326 to place points in degrees, 2263 in state-plane feet (default %(default)s)",
     "resume": "skip the months that are already finished",
@@ -86,6 +95,13 @@ ARGUMENT_HELP = {
     "every": "keep running and look for new files at this interval, such as '1 minute'",
 }
 
+_OPTIONS_BY_TYPE = {
+    Sequence[str]: {"nargs": "+"},
+    int: {"type": int},
+    float: {"type": float},
+    bool: {"action": "store_true"},
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, and ``list``."""
@@ -119,8 +135,7 @@ def _summary(function: Callable) -> str:
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    by_type = {Sequence[str]: {"nargs": "+"}, int: {"type": int}, bool: {"action": "store_true"}}
-    options = {"help": ARGUMENT_HELP.get(parameter.name), **by_type.get(parameter.annotation, {})}
+    options = {"help": ARGUMENT_HELP.get(parameter.name), **_OPTIONS_BY_TYPE.get(parameter.annotation, {})}
     if parameter.kind is parameter.KEYWORD_ONLY:
         flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
         command.add_argument(flag, required=required, default=None if required else parameter.default, **options)

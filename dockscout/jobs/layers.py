@@ -1,4 +1,4 @@
-"""Zone layers read from GeoJSON files, and the job that measures one."""
+"""Zone layers read from GeoJSON files, and the jobs that measure, reshape and join them."""
 
 from __future__ import annotations
 
@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from dockscout.functions import shapes
 from dockscout.functions.geodesy import DEGREES_SRID
 from dockscout.jobs import Report
-from dockscout.operators.geocoding import CityLayers
-from dockscout.operators.measures import zone_areas
+from dockscout.operators.geocoding import CityLayers, join_within
+from dockscout.operators.measures import buffer_layer, hull_layer, zone_areas
 from dockscout.operators.ordering import number_rows
-from dockscout.plans.layers import summarize_layer, summary_shapes
-from dockscout.sinks.geojson import with_properties, write_geojson
+from dockscout.plans.layers import BUFFER_DEGREES, summarize_layer, summary_shapes
+from dockscout.sinks.geojson import with_properties, write_feature_lines, write_geojson
+from dockscout.sinks.outputs import replace_output
 from dockscout.sources import geojson
+from dockscout.storage import materialize
 
 # Paths with these endings hold one feature per line; all others hold FeatureCollections.
 LINE_DELIMITED = (".geojsonl", ".ndjson")
@@ -43,10 +45,30 @@ def read_city_layers(spark: SparkSession, blocks: str, boroughs: str, srid: int
     return CityLayers.build(read_blocks(spark, blocks), read_boroughs(spark, boroughs), srid)
 
 
-def block_layer_summary(spark: SparkSession, blocks: str, out: str) -> Report:
+def block_layer_summary(spark: SparkSession, blocks: str, out: str, *, layout: str = "parts") -> Report:
     """Measure a block layer, and draw the union of its blocks' hulls and that union's hull in OUT/shapes."""
     layer = read_blocks(spark, blocks)
-    drawn = number_rows(summary_shapes(layer), ["shape"], "feature_id")
-    features = zone_areas(drawn).withColumn("geom_type", shapes.geometry_type("coordinates"))
-    files = write_geojson(with_properties(features, ["shape", "area"]), f"{out}/shapes")
+    polygons = materialize(zone_areas(summary_shapes(layer)).selectExpr("*", "xxhash64(shape, coordinates) AS id"))
+    order = number_rows(polygons.select("shape", "id"), ["shape", "id"], "feature_id").drop("shape")
+    features = polygons.join(order, "id").selectExpr("*", "'Polygon' AS geom_type")
+    files = write_geojson(with_properties(features, ["shape", "area"]), f"{out}/shapes", layout)
     return {**summarize_layer(layer).first().asDict(), "files": files}
+
+
+def zone_hulls(spark: SparkSession, zones: str, out: str) -> Report:
+    """Replace each zone of a layer by its convex hull, one feature per line, in OUT/hulls.geojsonl."""
+    hulls = hull_layer(read_layer(spark, zones, {})).withColumn("geom_type", shapes.geometry_type("coordinates"))
+    write_feature_lines(hulls, "zone_pos", f"{out}/hulls.geojsonl")
+    return {"folder": f"{out}/hulls.geojsonl"}
+
+
+def buffer_zones(spark: SparkSession, zones: str, out: str, *, distance: float = BUFFER_DEGREES) -> Report:
+    """Grow each zone of a layer by a distance, one feature per line, in OUT/buffers.geojsonl."""
+    write_feature_lines(buffer_layer(read_layer(spark, zones, {}), distance), "zone_pos", f"{out}/buffers.geojsonl")
+    return {"folder": f"{out}/buffers.geojsonl"}
+
+
+def points_within_zones(spark: SparkSession, points: str, zones: str, out: str) -> Report:
+    """Pair each point with the position and properties of every zone around it, if any, as Parquet in OUT/points."""
+    replace_output(join_within(spark.read.parquet(points), read_layer(spark, zones, {}), ["props"]), f"{out}/points")
+    return {"folder": f"{out}/points"}

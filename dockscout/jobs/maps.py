@@ -30,27 +30,36 @@ def candidate_sites(
     boroughs: str,
     mode: str = "bag",
     srid: int = DEGREES_SRID,
+    periods: Sequence[str] = candidates.EVERY_YEAR,
+    layout: str = "document",
 ) -> Report:
-    """From monthly taxi CSV files and the station list to the busy blocks that need a station, in OUT/candidates."""
+    """From monthly or yearly taxi CSV files and the station list to the blocks that need one, in OUT/candidates."""
     features = candidates.find_candidate_sites(
-        read_taxi_trips(spark, trip_files),
+        read_taxi_trips(spark, trip_files, yearly_too=True),
         read_stations(spark, stations),
         read_blocks(spark, blocks),
         read_blocks(spark, outlines),
         read_boroughs(spark, boroughs),
         mode,
         srid,
+        periods,
     )
-    return {"candidates": features.count(), "files": write_geojson(features, f"{out}/candidates")}
+    return {"candidates": features.count(), "files": write_geojson(features, f"{out}/candidates", layout)}
 
 
 def candidate_map_from_saved(
-    spark: SparkSession, ranking_files: Sequence[str], out: str, *, served: Sequence[str], outlines: str
+    spark: SparkSession,
+    ranking_files: Sequence[str],
+    out: str,
+    *,
+    served: Sequence[str],
+    outlines: str,
+    layout: str = "parts",
 ) -> Report:
     """Pool saved rankings, strike out the served blocks and draw the rest in OUT/candidates."""
     remaining = candidates.remaining_saved_entries(read_rankings(spark, ranking_files), read_block_ids(spark, served))
     features = candidates.map_features(remaining, read_blocks(spark, outlines), candidates.SAVED_ORDER)
-    return {"entries_left": remaining.count(), "files": write_geojson(features, f"{out}/candidates")}
+    return {"entries_left": remaining.count(), "files": write_geojson(features, f"{out}/candidates", layout)}
 
 
 def station_blocks(spark: SparkSession, stations: str, out: str, *, outlines: str) -> Report:

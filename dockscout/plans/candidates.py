@@ -5,8 +5,8 @@ Trips are placed with the light block layer. Stations are placed, and maps drawn
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +18,15 @@ from dockscout.operators.ordering import number_rows
 from dockscout.operators.proximity import NearestSites, station_sites
 from dockscout.plans.rankings import rank_busiest_blocks
 from dockscout.session import in_parallel
+from dockscout.sinks.geojson import feature_text
 from dockscout.sources.saved import block_ids, ranking_entries
 from dockscout.sources.tables import read_tables
 from dockscout.sources.taxi import complete_trips
 from dockscout.storage import materialize
 
 NO_BLOCK = -1
-POOL_ORDER = ("file_year", "borough", "block_rank")
+EVERY_YEAR = ("year",)
+POOL_ORDER = ("period", "borough", "block_rank")
 SAVED_ORDER = ("file_name", "line_no", "block_rank")
 
 
@@ -51,9 +53,20 @@ def attach_geometry(entries: DataFrame, blocks: DataFrame) -> DataFrame:
     return entries.join(features, "block_id").select(*entries.columns, *features.columns[1:])
 
 
-def pool_rankings(rankings: Sequence[DataFrame]) -> DataFrame:
-    """Rankings one after the other, told apart by their position ``period``. Repeats stay; counts are not added."""
-    return reduce(DataFrame.unionByName, (rows.withColumn("period", F.lit(no)) for no, rows in enumerate(rankings)))
+def pool_rankings(trips: DataFrame, layers: CityLayers, periods: Sequence[str] = EVERY_YEAR) -> DataFrame:
+    """The busiest blocks of each ``period``, all from one scan. Repeats stay; counts are not added.
+
+    A period is a year (``2009``) or a month (``2011-05``) of deliveries; ``year`` and ``month`` stand for every one.
+    Periods may overlap. A delivery of a whole year lies in no month.
+    """
+    names = []
+    for period in periods:
+        if not re.fullmatch(r"year|month|\d{4}(-\d\d)?", period):
+            raise ValueError(f"A period is year, month, yyyy or yyyy-MM, not {period!r}")
+        pattern = {"year": r"\d{4}", "month": r"\d{4}-\d\d"}.get(period, period)
+        names.append(F.regexp_substr("file_month", F.lit(f"^{pattern}")))
+    in_periods = trips.withColumn("period", F.explode(F.array_distinct(F.array(*names)))).dropna(subset="period")
+    return rank_busiest_blocks(in_periods, layers, per=["period"])
 
 
 def exclude_served(entries: DataFrame, served: DataFrame, order_by: Sequence[str], mode: str = "bag") -> DataFrame:
@@ -84,9 +97,10 @@ def find_candidate_sites(
     boroughs: DataFrame,
     mode: str = "bag",
     srid: int = DEGREES_SRID,
+    periods: Sequence[str] = EVERY_YEAR,
 ) -> DataFrame:
-    """Pool each year's busiest blocks, strike out the served ones and return the rest as map features."""
-    pooled, served = _yearly_rankings_and_served(trips, stations, blocks, outlines, boroughs, srid)
+    """Pool each period's busiest blocks, earliest first, strike out the served ones and return the rest as features."""
+    pooled, served = _rankings_and_served(trips, stations, blocks, outlines, boroughs, srid, periods)
     return map_features(exclude_served(pooled, served, POOL_ORDER, mode), outlines, POOL_ORDER)
 
 
@@ -94,7 +108,7 @@ def find_unserved_blocks(
     trips: DataFrame, stations: DataFrame, blocks: DataFrame, outlines: DataFrame, boroughs: DataFrame
 ) -> DataFrame:
     """Once each, the blocks that rank in some year and have no station at all, with their record in the rankings."""
-    pooled, served = _yearly_rankings_and_served(trips, stations, blocks, outlines, boroughs, DEGREES_SRID)
+    pooled, served = _rankings_and_served(trips, stations, blocks, outlines, boroughs, DEGREES_SRID, EVERY_YEAR)
     return (
         pooled.join(served, "block_id", "left_anti")
         .join(outlines.selectExpr("objectid AS block_id"), "block_id", "left_semi")
@@ -120,17 +134,27 @@ def remaining_saved_entries(rankings: DataFrame, served: DataFrame) -> DataFrame
     return exclude_served(rankings.select(*SAVED_ORDER, "block_id").dropna(), served, SAVED_ORDER)
 
 
-def _yearly_rankings_and_served(
-    trips: DataFrame, stations: DataFrame, blocks: DataFrame, outlines: DataFrame, boroughs: DataFrame, srid: int
+def _rankings_and_served(
+    trips: DataFrame,
+    stations: DataFrame,
+    blocks: DataFrame,
+    outlines: DataFrame,
+    boroughs: DataFrame,
+    srid: int,
+    periods: Sequence[str],
 ) -> list[DataFrame]:
-    yearly = trips.withColumn("file_year", F.substring("file_month", 1, 4))
     return in_parallel(
         trips.sparkSession,
-        lambda: rank_busiest_blocks(yearly, CityLayers.build(blocks, boroughs, srid), per=["file_year"]),
+        lambda: pool_rankings(trips, CityLayers.build(blocks, boroughs, srid), periods),
         lambda: materialize(served_block_ids(stations, outlines, srid)),
     )
 
 
+def _yearly_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines, *others = read_tables(spark, data_dir, "taxi_lines", "stations", "blocks", "block_outlines", "boroughs")
+    return find_candidate_sites(complete_trips(lines), *others)
+
+
 def _without_geometry(features: DataFrame) -> DataFrame:
     return features.drop("props", "geom_type", "coordinates")
 
@@ -140,8 +164,13 @@ def candidate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The job of the same name in ``jobs.maps`` runs this from raw files and writes its output.
     """
-    lines, *others = read_tables(spark, data_dir, "taxi_lines", "stations", "blocks", "block_outlines", "boroughs")
-    return _without_geometry(find_candidate_sites(complete_trips(lines), *others))
+    return _without_geometry(_yearly_candidates(spark, data_dir)).withColumnRenamed("period", "file_year")
+
+
+def candidate_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidate sites as the GeoJSON features of their map, with each block's properties and outline unchanged."""
+    feature = feature_text("feature_id").alias("feature")
+    return _yearly_candidates(spark, data_dir).select("feature_id", "block_id", feature)
 
 
 def unserved_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from dockscout.sinks.outputs import replace_output
 from dockscout.storage import Folder
 
-FEATURES_PER_FILE = 20_000
+LAYOUTS = ("document", "parts", "lines")
+DOCUMENT_NAME = "map.geojson"
 
 
 def with_properties(zones: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -30,32 +31,36 @@ def feature_text(feature_id: str) -> Column:
     return F.format_string(layout, feature_id, properties, "geom_type", coordinates)
 
 
-def write_geojson(features: DataFrame, folder: str, features_per_file: int = FEATURES_PER_FILE) -> list[str]:
-    """Write features, in the order of their gapless ``feature_id``, as ``map-00000.geojson`` and so on.
+def write_geojson(features: DataFrame, folder: str, layout: str = "document") -> list[str]:
+    """Write one map in the order of ``feature_id``, in place of an earlier one, and return its files in order.
 
-    Each file is a FeatureCollection of its own, so a large map is split and never passes through one task. An
-    earlier map in the folder is replaced. Returns the paths of the files.
+    The caller chooses the layout, and it is the same at every size:
+
+    - ``document``: a FeatureCollection in one file, which one task writes. For maps that do not grow with the data.
+    - ``parts``: the same text in ordered files that tasks write side by side. Put end to end, they are the document.
+    - ``lines``: one feature per line, with nothing around them.
     """
-    spark = features.sparkSession
-    sheet = F.expr(f"feature_id DIV {features_per_file} AS sheet")
-    texts = features.select(sheet, F.struct("feature_id", feature_text("feature_id").alias("text")).alias("feature"))
-    even_if_empty = spark.range(1).toDF("sheet")
-    body = F.array_join(F.sort_array(F.collect_list("feature"))["text"], ",\n")
-    documents = (
-        texts.unionByName(even_if_empty, allowMissingColumns=True)
-        .groupBy("sheet")
-        .agg(F.format_string('{"type": "FeatureCollection", "features": [\n%s\n]}', body).alias("document"))
-    )
-    replace_output(documents.orderBy("sheet").select("document"), folder, "text", maxRecordsPerFile=1)
-
-    written = Folder(spark, folder)
-    parts = filter(written.size_of, written.names("part-*"))
-    names = {part: f"map-{sheet_no:05d}.geojson" for sheet_no, part in enumerate(parts)}
-    for part, name in names.items():
-        written.rename(part, name)
-    return [f"{written.path}/{name}" for name in names.values()]
+    if layout not in LAYOUTS:
+        raise ValueError(f"layout must be one of {', '.join(LAYOUTS)}, not {layout!r}")
+    lines = features.select("feature_id", feature_text("feature_id")).toDF("position", "text")
+    if layout != "lines":
+        lines = _as_collection(lines)
+    ordered = lines.repartition(1).sortWithinPartitions("position") if layout == "document" else lines.sort("position")
+    replace_output(ordered.select("text"), folder, "text")
+
+    written = Folder(features.sparkSession, folder)
+    if layout == "document":
+        written.rename(*written.names("part-*"), DOCUMENT_NAME)
+    return [f"{written.path}/{name}" for name in written.names("[!._]*")]
 
 
 def write_feature_lines(zones: DataFrame, zone_id: str, folder: str) -> None:
     """Write one feature per line, keyed by ``zone_id``, replacing an earlier map. Nothing is shuffled."""
     replace_output(zones.select(feature_text(zone_id)), folder, "text")
+
+
+def _as_collection(lines: DataFrame) -> DataFrame:
+    """Add the first and the last line. Commas go in front of features, since no task knows which one is the last."""
+    brackets = f"""stack(2, -1L, '{{"type": "FeatureCollection", "features": [', {2**63 - 1}L, ']}}')"""
+    members = lines.selectExpr("position", "if(position > 0, ',', ' ') || text AS text")
+    return members.union(lines.sparkSession.range(1).selectExpr(brackets))

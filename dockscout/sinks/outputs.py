@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from dockscout.storage import Folder
 
-# What a finished or interrupted write leaves in its folder: markers, parts, map sheets and months.
-_OUTPUT_ENTRY = re.compile(r"[_.].*|part-.*|map-\d+\.geojson|file_month=.*")
+# What a finished or interrupted write leaves in its folder: markers, parts, maps and months.
+_OUTPUT_ENTRY = re.compile(r"[_.].*|part-.*|map(-\d+)?\.geojson|file_month=.*")
 
 
 def replace_output(

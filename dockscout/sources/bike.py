@@ -26,9 +26,13 @@ def read_bike_trips(spark: SparkSession, paths: Sequence[str], fields: Sequence[
 
 
 def read_stations(spark: SparkSession, path: str) -> DataFrame:
-    """Read the station list. Values that cannot be read are null."""
-    records = _records(read_lines(spark, [path]))
-    return _with_typed_fields(records, STATION_FIELDS, STATION_FIELDS).select(*STATION_FIELDS)
+    """Read the station list from a CSV file."""
+    return typed_stations(read_lines(spark, [path]))
+
+
+def typed_stations(lines: DataFrame) -> DataFrame:
+    """The stations that the lines after the header describe. Values that cannot be read are null."""
+    return _with_typed_fields(_records(lines), STATION_FIELDS, STATION_FIELDS).select(*STATION_FIELDS)
 
 
 def ride_texts(lines: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -14,18 +14,23 @@ from dockscout.operators.frames import side_table
 
 # The last yyyy-MM, yyyy_MM or yyyyMM in a path.
 _MONTH_IN_PATH = r"^.*(?<!\d)((?:19|20)\d\d)[-_]?(0[1-9]|1[0-2])(?!\d).*"
+_YEAR_IN_PATH = r"^.*(?<!\d)((?:19|20)\d\d)(?!\d)"
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], numbered: bool = True) -> DataFrame:
+def read_lines(spark: SparkSession, paths: Sequence[str], numbered: bool = True, yearly_too: bool = False) -> DataFrame:
     """Read files, folders or glob patterns. Numbering takes a second scan, so turn it off where it is not needed.
 
     ``file_name`` is a file's path below the folder that holds them all, and ``file_month`` is taken from its path.
-    A path without a month is an error, but only for jobs that use that column.
+    A path without a month is an error, but only for jobs that use that column. With ``yearly_too``, the year of a
+    name such as ``taxi_2009.csv`` stands in for the month.
     """
     text = spark.read.text(list(paths))
     folders = [posixpath.dirname(unquote(urlparse(file).path)) for file in text.inputFiles()]
     root = posixpath.commonpath(folders) if folders else None
     lines = number_lines(with_splits(text), root) if numbered else _with_names(with_splits(text), root)
+    if yearly_too:
+        year = F.nullif(F.regexp_extract("file_name", _YEAR_IN_PATH, 1), F.lit(""))
+        lines = lines.withColumn("file_month", F.coalesce("file_month", year))
     no_month = F.raise_error(F.format_string("The path of a monthly file must contain yyyy-MM: %s", "file_name"))
     return lines.withColumn("file_month", F.coalesce("file_month", no_month)).drop("file_url", "split_start")
 

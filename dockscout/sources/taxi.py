@@ -24,9 +24,11 @@ _FIELD_NO = {name: position for position, name in enumerate(TAXI_FIELDS)}
 _MIN_FIELDS = 1 + max(_FIELD_NO[name] for name in RANKING_FIELDS)
 
 
-def read_taxi_trips(spark: SparkSession, paths: Sequence[str], needed: Sequence[str] = RANKING_FIELDS) -> DataFrame:
+def read_taxi_trips(
+    spark: SparkSession, paths: Sequence[str], needed: Sequence[str] = RANKING_FIELDS, yearly_too: bool = False
+) -> DataFrame:
     """Read many CSV files as one table of the trips that have all ``needed`` fields."""
-    return complete_trips(read_lines(spark, paths, numbered=False), needed)
+    return complete_trips(read_lines(spark, paths, numbered=False, yearly_too=yearly_too), needed)
 
 
 def drop_header_rows(lines: DataFrame, prefix: str = HEADER_PREFIX) -> DataFrame:

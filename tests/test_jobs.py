@@ -3,7 +3,9 @@
 import ast
 import csv
 import json
+import math
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -21,7 +23,8 @@ from dockscout.plans import (
     stations_sql,
     upserts_sql,
 )
-from dockscout.sinks.geojson import write_geojson
+from dockscout.plans.candidates import candidate_map
+from dockscout.sinks.geojson import LAYOUTS, write_geojson
 from dockscout.sinks.outputs import replace_output
 from dockscout.streaming import streams_sql
 from dockscout.streaming.bursts import stored_bursts
@@ -29,7 +32,7 @@ from dockscout.streaming.ingest import ingested_trips
 from dockscout.streaming.matches import stored_matches
 from dockscout.streaming.runtime import job_table
 from tests import brute_force
-from tests.helpers import assert_same_rows, box, layer
+from tests.helpers import assert_same_rows, box, frame, layer, ring
 
 
 @pytest.fixture(scope="module")
@@ -83,9 +86,9 @@ def text_of(folder):
 
 
 def map_in(folder):
-    collections = [json.loads(sheet.read_text()) for sheet in sorted(folder.glob("*.geojson"))]
-    assert collections and all(collection["type"] == "FeatureCollection" for collection in collections)
-    return [feature for collection in collections for feature in collection["features"]]
+    collection = json.loads("".join(file.read_text() for file in sorted(folder.glob("[!._]*"))))
+    assert collection["type"] == "FeatureCollection"
+    return collection["features"]
 
 
 def expected_map(duck, table, rows):
@@ -126,12 +129,39 @@ def test_candidate_map_from_saved(run, files, duck, tmp_path):
     assert map_in(tmp_path / "candidates") == expected and report["entries_left"] >= len(expected)
 
 
-def test_large_and_empty_maps_are_valid(spark, tmp_path):
-    features = layer(spark, [[[box(x, 0, x + 1, 1)]] for x in range(25)]).withColumnRenamed("zone_pos", "feature_id")
-    assert len(write_geojson(features, str(tmp_path), features_per_file=2)) == 13
-    assert [feature["id"] for feature in map_in(tmp_path)] == list(range(25))
-    write_geojson(features.limit(0), str(tmp_path))
-    assert map_in(tmp_path) == []
+def test_the_map_query_returns_the_same_features(spark, data_dir, duck):
+    features = [json.loads(row.feature) for row in sorted(candidate_map(spark, data_dir).collect())]
+    assert features == expected_map(duck, "block_outlines", candidates_sql.CANDIDATE_SITES)
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_large_and_empty_maps_are_one_map_in_every_layout(spark, configure, tmp_path, layout):
+    def feature_ids():
+        features = map(json.loads, text_of(tmp_path)) if layout == "lines" else map_in(tmp_path)
+        return [feature["id"] for feature in features]
+
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    features = layer(spark, [[[box(0, 0, 1, 1)]]]).selectExpr("*", "explode(sequence(24999L, 0)) AS feature_id")
+    assert len(write_geojson(features, str(tmp_path), layout)) == (1 if layout == "document" else 8)
+    assert feature_ids() == list(range(25_000))
+    write_geojson(features.limit(0), str(tmp_path), layout)
+    assert feature_ids() == []
+
+
+def test_hulls_buffers_and_joins_of_a_users_own_layer(spark, run, tmp_path):
+    notched = {"type": "Polygon", "coordinates": [ring((0, 0), (4, 0), (4, 4), (2, 1), (0, 4))]}
+    zones = tmp_path / "parks.geojson"
+    zones.write_text(json.dumps({"features": [{"properties": {"name": "Notch"}, "geometry": notched}]}))
+    run("zone-hulls", zones, tmp_path)
+    run("buffer-zones", tmp_path / "hulls.geojsonl", tmp_path, "--distance=0.5")
+    [hull], [grown] = (map(json.loads, text_of(tmp_path / f"{name}.geojsonl")) for name in ("hulls", "buffers"))
+    assert brute_force.area([hull["geometry"]["coordinates"]]) == 16 and grown["properties"] == {"name": "Notch"}
+    assert brute_force.area([grown["geometry"]["coordinates"]]) == pytest.approx(24 + math.pi / 4, rel=1e-3)
+
+    frame(spark, "longitude double, latitude double", [(1.0, 1.0), (2.0, 3.0)]).write.parquet(f"{tmp_path}/trees")
+    run("points-within-zones", tmp_path / "trees", zones, tmp_path)
+    joined = spark.read.parquet(f"{tmp_path}/points").selectExpr("longitude", "get_json_object(props, '$.name')")
+    assert_same_rows(joined, [(1.0, "Notch"), (2.0, None)])
 
 
 def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
@@ -227,10 +257,10 @@ def test_other_loads_set_unreadable_input_aside(spark, run, files, duck, tmp_pat
 
 def test_block_layer_summary_delivers_shapes(run, files, tmp_path):
     report = run("block-layer-summary", files / "blocks.geojson", tmp_path)
-    for feature, name in zip(map_in(tmp_path / "shapes"), ("hull_union", "layer_hull"), strict=True):
-        kind, coordinates = feature["geometry"].values()
-        area = brute_force.area([coordinates] if kind == "Polygon" else coordinates)
-        assert feature["properties"]["shape"] == name and report[f"{name}_area"] == pytest.approx(area)
+    areas = Counter()
+    for feature in map_in(tmp_path / "shapes"):
+        areas[feature["properties"]["shape"]] += brute_force.area([feature["geometry"]["coordinates"]])
+    assert areas == pytest.approx({name: report[f"{name}_area"] for name in ("hull_union", "layer_hull")})
 
 
 def test_activity_map_can_be_read_as_a_layer(spark, run, data_dir, duck, tmp_path):
@@ -254,7 +284,7 @@ def test_table_jobs(spark, run, data_dir, duck, tmp_path):
 
 
 def test_incremental_jobs_take_up_only_what_is_new(run, data_dir, tmp_path):
-    assert run("approx-distinct-bikes", data_dir, tmp_path)["months"]
+    assert run("approx-distinct-bikes", data_dir, tmp_path, "--per-commit=24")["months"]
     assert run("approx-distinct-bikes", data_dir, tmp_path) == {"months": []}
     rides = Path(data_dir) / "bike_trips.parquet*"
     assert run("stream-bike-positions", rides, tmp_path) == {"batches": [0]}
@@ -281,7 +311,7 @@ def test_streaming_jobs_store_their_results(spark, run, data_dir, duck, tmp_path
 
 @pytest.mark.parametrize("job", ["upsert_taxi_corrections", "monthly_block_counts_upsert"])
 def test_upserted_tables_can_be_exported(spark, run, data_dir, duck, tmp_path, job):
-    run(job.replace("_", "-"), data_dir, tmp_path)
+    run(job.replace("_", "-"), data_dir, tmp_path, "--per-commit=12")
     months = duck.sql("SELECT DISTINCT file_month FROM taxi_trips ORDER BY 1").fetchall()
     assert run("export-table", tmp_path, tmp_path) == {"progress": [month for (month,) in months]}
     assert_table(spark, tmp_path / "export", duck.sql(getattr(upserts_sql, job.upper())))

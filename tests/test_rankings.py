@@ -60,8 +60,8 @@ def test_ties_go_to_the_lower_item(spark):
 
 
 def test_a_station_removes_one_entry_or_all(spark):
-    periods = [frame(spark, "block_id long", [(no,) for no in ids]) for ids in ([1, 2, 3], [1, 3])]
-    pooled, served = candidates.pool_rankings(periods), frame(spark, "block_id long", [(1,), (2,), (9,)])
+    pooled = frame(spark, "block_id long, period int", [(1, 0), (2, 0), (3, 0), (1, 1), (3, 1)])
+    served = frame(spark, "block_id long", [(1,), (2,), (9,)])
     assert rows_of(candidates.exclude_served(pooled, served, ["period"], "bag")) == [(1, 1), (3, 0), (3, 1)]
     assert rows_of(candidates.exclude_served(pooled, served, ["period"], "set")) == [(3, 0)]
     with pytest.raises(ValueError, match="mode"):
