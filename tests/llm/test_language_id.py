@@ -1,8 +1,10 @@
 """Language identification on held-out texts. The languages of the small cases are made up from syllables."""
 
 import zlib
+from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dockscout.llm import language_id, queries
@@ -44,6 +46,12 @@ def test_close_relatives_are_told_apart(spark, model):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_a_foreign_quotation_does_not_decide(model):
+    pairs = list(permutations(SYLLABLES, 2))
+    texts = [f"{babble(1, 240, SYLLABLES[own])} {babble(2, 60, SYLLABLES[quoted])}" for own, quoted in pairs]
+    assert model.predict(pa.array(texts)).field("lang_pred").to_pylist() == [own for own, _ in pairs]
+
+
 def test_a_long_text_is_judged_as_a_whole(spark, model):
     text = f"{babble(1, 100_000, SYLLABLES['es'])} {babble(2, 600_000, SYLLABLES['sv'])}"
     given = documents(spark, [(1, text), (2, None), (3, ""), (4, "12 + 3 = 15 🙂")]).selectExpr("*", "'old' AS score")
