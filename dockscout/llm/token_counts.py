@@ -6,6 +6,7 @@ piece of a batch is encoded once, in library calls that are balanced by bytes, a
 
 from __future__ import annotations
 
+import os
 from abc import ABC, abstractmethod
 
 import numpy as np
@@ -76,6 +77,8 @@ class TokenizersCounter(TokenCounter):
         self.can_cut &= not any(token.rstrip or " " in token.content for token in added)
 
     def lengths(self, texts: list[str]) -> list[int]:
+        # A task has one core. The library would start a thread for each core of the machine, and double the work.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return [len(encoding) for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
