@@ -23,6 +23,7 @@ from dockscout.storage import materialize
 WORD_PATTERN = rf"[{string.ascii_letters}{string.digits}\x80-\x{{10FFFF}}]+"
 SPAN = 10
 GRAM = 5
+WORDS_AT_ONCE = 4096
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, span: int = SPAN, gram: int = GRAM) -> DataFrame:
@@ -76,13 +77,12 @@ def shared_runs(documents: DataFrame, benchmark: DataFrame, span: int = SPAN, gr
     )
     fingerprints = item_seeds.select("fingerprint")
     fingerprint_bytes, seed_bytes = item_seeds.agg(total_bytes(fingerprints), total_bytes(item_seeds)).first()
-    texts = with_computed(documents.select(document_key().alias("document"), "text"), words=_words()).drop("text")
     return (
-        _seeds(texts, guarantees, span, gram)
+        _seeds(_stretches(documents, span), guarantees, span, gram)
         .join(with_join_strategy(fingerprints, fingerprint_bytes), "fingerprint", "left_semi")
         .join(with_join_strategy(item_seeds, seed_bytes), "fingerprint")
-        .withColumn("start", F.col("position") - _common_prefix("before", "item_before"))
-        .withColumn("stop", F.col("position") + _common_prefix("onward", "item_onward"))
+        .withColumn("start", F.col("offset") + F.col("position") - _common_prefix("before", "item_before"))
+        .withColumn("stop", F.col("offset") + F.col("position") + _common_prefix("onward", "item_onward"))
         .where("stop - start >= needed")
         .select("document", "item_id", "start", "stop")
     )
@@ -92,6 +92,17 @@ def _words() -> Column:
     return lower_words(F.col("text"), WORD_PATTERN)
 
 
+def _stretches(documents: DataFrame, span: int) -> DataFrame:
+    """The ``words`` of each ``document`` from each ``offset``, overlapping so that any ``span`` of them lie in one row.
+
+    Spark holds all hits of a row at once, so a long text that repeats an item endlessly must not be one row.
+    """
+    texts = with_computed(documents.select(document_key().alias("document"), "text"), words=_words())
+    return texts.selectExpr("*", f"explode(sequence(0, size(words), {WORDS_AT_ONCE})) AS offset").selectExpr(
+        "document", "offset", f"slice(words, offset + 1, {WORDS_AT_ONCE + span - 1}) AS words"
+    )
+
+
 def _guarantee(needed: Column, span: int) -> Column:
     """The length of a shared run that is sure to hold a seed.
 

@@ -31,7 +31,8 @@ def compare_all_windows(text, items, span):
 
 
 @pytest.mark.parametrize(("span", "gram"), [(10, 5), (7, 2)])
-def test_texts_of_few_distinct_words_equal_brute_force(spark, span, gram):
+def test_texts_of_few_distinct_words_equal_brute_force(spark, monkeypatch, span, gram):
+    monkeypatch.setattr("dockscout.llm.decontamination.WORDS_AT_ONCE", 17)
     rng = random.Random(span)
 
     def text(length, alphabet):
