@@ -24,18 +24,21 @@ _LIBRARY_CALL_BYTES = 256 << 10
 
 # The UTF-8 bytes that can begin white space, a control character or SentencePiece's own mark for a space.
 _MAY_BEGIN_BLANK = np.isin(np.arange(256), [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3, 0xEF])
-_PROBE = "It's one of the 1,024 naïve tests :  of a (safe) cut.\n In the end I 'll see 東京 and New York, too. "
+_PROBES = ("It's one of the 1,024 naïve tests :  of a (safe) cut. ", "I 'll see 東京 and New York", "end.\nNext\nline")
 
 
 class TokenCounter(ABC):
     """Counts as the library does with no special tokens added, no truncation and no padding."""
 
+    #: The bytes at which a text may be cut, where they stand alone between two words.
+    separators = b" \n"
     #: Whether the library puts a space in front of each text, which then stands in for the space at a cut.
     restores_space = False
 
     def __init__(self) -> None:
-        # A vocabulary whose tokens span words shows it on the probe, and is then given whole texts only.
-        self.can_cut = self._count(pa.array([_PROBE]), cut=True)[0] == self.lengths([_PROBE])[0]
+        # A vocabulary whose tokens span a separator shows it on the probes, and is then not cut there.
+        probes, whole = pa.array(_PROBES), self.lengths(list(_PROBES))
+        self.separators = bytes(byte for byte in self.separators if self._count(probes, [byte]).tolist() == whole)
 
     @staticmethod
     def load(path: str) -> TokenCounter:
@@ -52,11 +55,11 @@ class TokenCounter(ABC):
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text, none of which may be null."""
-        return pa.array(self._count(texts, self.can_cut))
+        return pa.array(self._count(texts, list(self.separators)))
 
-    def _count(self, texts: pa.Array, cut: bool) -> np.ndarray:
+    def _count(self, texts: pa.Array, separators: list[int]) -> np.ndarray:
         data, bounds = _utf8(texts)
-        cuts = _safe_spaces(data, bounds) if cut else bounds[:0]
+        cuts = _safe_cuts(data, bounds, separators)
         edges = np.sort(np.concatenate([bounds, cuts, cuts + 1] if self.restores_space else [bounds, cuts]))
         pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
         pieces = pieces.dictionary_encode()
@@ -72,9 +75,10 @@ class TokenizersCounter(TokenCounter):
         self._tokenizer = tokenizer
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        super().__init__()
         added = tokenizer.get_added_tokens_decoder().values()
-        self.can_cut &= not any(token.rstrip or " " in token.content for token in added)
+        if any(token.rstrip or token.content.split() != [token.content] for token in added):
+            self.separators = b""
+        super().__init__()
 
     def lengths(self, texts: list[str]) -> list[int]:
         # A task has one core. The library would start a thread for each core of the machine, and double the work.
@@ -83,6 +87,7 @@ class TokenizersCounter(TokenCounter):
 
 
 class SentencePieceCounter(TokenCounter):
+    separators = b" "
     restores_space = True
 
     def __init__(self, processor: SentencePieceProcessor):
@@ -111,12 +116,12 @@ def _utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _safe_spaces(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The positions of spaces that stand between two visible characters of one text."""
+def _safe_cuts(data: np.ndarray, bounds: np.ndarray, separators: list[int]) -> np.ndarray:
+    """The positions of separators that stand between two visible characters of one text."""
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[bounds] = True
-    spaces = np.flatnonzero((data == ord(" ")) & ~is_bound[:-1] & ~is_bound[1:])
-    previous = spaces - 1
+    cuts = np.flatnonzero(np.isin(np.arange(256), separators)[data] & ~is_bound[:-1] & ~is_bound[1:])
+    previous = cuts - 1
     for _ in range(3):
         previous -= data[previous] & 0xC0 == 0x80
-    return spaces[~_MAY_BEGIN_BLANK[data[previous]] & ~_MAY_BEGIN_BLANK[data[spaces + 1]]]
+    return cuts[~_MAY_BEGIN_BLANK[data[previous]] & ~_MAY_BEGIN_BLANK[data[cuts + 1]]]

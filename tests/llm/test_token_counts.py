@@ -28,7 +28,7 @@ def library_count(name):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_cuts_never_change_a_count(name):
     counter, whole = TokenCounter.load(tokenizer_file(name)), library_count(name)
-    assert counter.can_cut
+    assert counter.separators == (b" " if name.endswith(".model") else b" \n")
 
     @repeatable
     @given(st.lists(tricky_texts, min_size=1, max_size=20))
