@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from collections.abc import Iterator, Mapping
 from itertools import batched
 
@@ -203,20 +204,20 @@ def _compact(matrix: np.ndarray, kept_rows: np.ndarray, dropped_column: np.ndarr
 def _merge_long_piece(piece: bytes, ranks: Mapping[bytes, int]) -> Iterator[int]:
     """The same merges in the same order as in a matrix, in ``n log n`` steps. A token is known by its first byte."""
     size = len(piece)
-    stop_of, start_before = list(range(1, size + 2)), list(range(-1, size))
-    queue: list[tuple[int, int, int, int]] = []
+    stop_of, start_before = array("q", range(1, size + 2)), array("q", range(-1, size))
 
-    def offer(start: int) -> None:
-        if start >= 0 and (middle := stop_of[start]) < size:
-            if (rank := ranks.get(piece[start : stop_of[middle]])) is not None:
-                heapq.heappush(queue, (rank, start, middle, stop_of[middle]))
+    def priority(start: int) -> int | None:
+        """The rank and the position, as one number, of the pair that now begins at ``start``, if it makes a token."""
+        is_pair = start >= 0 and start < stop_of[start] < size
+        rank = ranks.get(piece[start : stop_of[stop_of[start]]]) if is_pair else None
+        return None if rank is None else rank * size + start
 
-    for start in range(size):
-        offer(start)
+    queue = sorted(entry for entry in map(priority, range(size)) if entry is not None)
     while queue:
-        _, start, middle, stop = heapq.heappop(queue)
-        if stop_of[start] == middle and stop_of[middle] == stop:
-            stop_of[start], stop_of[middle], start_before[stop] = stop, None, start
-            offer(start_before[start])
-            offer(start)
-    return (ranks[piece[start:stop]] for start, stop in enumerate(stop_of[:size]) if stop is not None)
+        entry = heapq.heappop(queue)
+        if priority(start := entry % size) == entry:
+            middle, stop = stop_of[start], stop_of[stop_of[start]]
+            stop_of[start], stop_of[middle], start_before[stop] = stop, middle, start
+            for offer in {priority(start_before[start]), priority(start)} - {None}:
+                heapq.heappush(queue, offer)
+    return (ranks[piece[start : stop_of[start]]] for start in range(size) if start < stop_of[start])
