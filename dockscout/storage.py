@@ -68,10 +68,14 @@ class Passes:
     def __exit__(self, *_) -> None:
         self._discard(keep=0)
 
+    def new_folder(self) -> str:
+        """A fresh path for a table that the caller writes."""
+        self._made.append(f"pass-{uuid.uuid4().hex}")
+        return f"{self._shared.path}/{self._made[-1]}"
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Store a table beside the earlier ones."""
-        self._made.append(f"pass-{uuid.uuid4().hex}")
-        return _write_and_read(rows, f"{self._shared.path}/{self._made[-1]}")
+        return _write_and_read(rows, self.new_folder())
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store a table that takes the place of all earlier ones."""

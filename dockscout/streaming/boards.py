@@ -120,9 +120,9 @@ def stream_candidate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     The job of the same name in ``jobs.incremental`` runs this on a landing folder, and resumes after a stop.
     """
     folder = scratch_folder(spark, "candidate-board")
-    trips = replay_table(spark, data_dir, "taxi_trips", ["trip_distance", *COORDINATES])
     stations = read_table(spark, data_dir, "stations")
-    start_candidate_board(trips, stations, city_layers(spark, data_dir), folder).awaitTermination()
+    with replay_table(spark, data_dir, "taxi_trips", ["trip_distance", *COORDINATES]) as trips:
+        start_candidate_board(trips, stations, city_layers(spark, data_dir), folder).awaitTermination()
     return job_table(spark, folder).read()
 
 
@@ -133,8 +133,8 @@ def stream_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = scratch_folder(spark, "daily-demand")
     columns = ["trip_id", "file_month", "trip_distance", "pickup_datetime", "pickup_longitude", "pickup_latitude"]
-    trips = replay_table(spark, data_dir, "taxi_trips", columns)
-    start_daily_demand(trips, read_table(spark, data_dir, "boroughs"), folder).awaitTermination()
+    with replay_table(spark, data_dir, "taxi_trips", columns) as trips:
+        start_daily_demand(trips, read_table(spark, data_dir, "boroughs"), folder).awaitTermination()
     return job_table(spark, folder).read()
 
 
@@ -144,8 +144,8 @@ def stream_sliding_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     The job of the same name in ``jobs.incremental`` runs this on a landing folder, and resumes after a stop.
     """
     folder = scratch_folder(spark, "sliding-flows")
-    rides = replay_table(spark, data_dir, "bike_trips", ["start_time", *bike.POSITION_FIELDS])
-    start_sliding_flows(rides, read_table(spark, data_dir, "neighborhoods"), folder).awaitTermination()
+    with replay_table(spark, data_dir, "bike_trips", ["start_time", *bike.POSITION_FIELDS]) as rides:
+        start_sliding_flows(rides, read_table(spark, data_dir, "neighborhoods"), folder).awaitTermination()
     return job_table(spark, folder).read()
 
 
@@ -155,5 +155,6 @@ def stream_bike_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     The job of the same name in ``jobs.incremental`` runs this on a landing folder, and resumes after a stop.
     """
     folder = scratch_folder(spark, "bike-positions")
-    start_bike_positions(replay_table(spark, data_dir, "bike_trips", _POSITION_COLUMNS), folder).awaitTermination()
+    with replay_table(spark, data_dir, "bike_trips", _POSITION_COLUMNS) as rides:
+        start_bike_positions(rides, folder).awaitTermination()
     return job_table(spark, folder).read()

@@ -74,6 +74,7 @@ def stream_pickup_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     The job of the same name in ``jobs.incremental`` runs this on a landing folder, and resumes after a stop.
     """
     folder = scratch_folder(spark, "pickup-bursts")
-    trips = replay_table(spark, data_dir, "taxi_trips", ["pickup_datetime", "pickup_longitude", "pickup_latitude"])
-    start_pickup_bursts(trips, read_table(spark, data_dir, "blocks"), folder).awaitTermination()
+    columns = ["pickup_datetime", "pickup_longitude", "pickup_latitude"]
+    with replay_table(spark, data_dir, "taxi_trips", columns) as trips:
+        start_pickup_bursts(trips, read_table(spark, data_dir, "blocks"), folder).awaitTermination()
     return stored_bursts(spark, folder)

@@ -69,6 +69,6 @@ def stream_taxi_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     The job of the same name in ``jobs.incremental`` runs this on a landing folder, and resumes after a stop.
     """
     folder = scratch_folder(spark, "taxi-ingest")
-    lines = replay_table(spark, data_dir, "taxi_lines", ["file_name", "line_no", "file_month", "line_text"])
-    start_ingest(lines, city_layers(spark, data_dir), folder).awaitTermination()
+    with replay_table(spark, data_dir, "taxi_lines", ["file_name", "line_no", "file_month", "line_text"]) as lines:
+        start_ingest(lines, city_layers(spark, data_dir), folder).awaitTermination()
     return ingested_trips(spark, folder)

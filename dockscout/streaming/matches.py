@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from dockscout.operators.frames import side_table
 from dockscout.operators.geocoding import located_points, neighborhood_index
 from dockscout.operators.trips import filter_metered, rides_as_trips, select_end
-from dockscout.session import in_parallel
 from dockscout.sources.tables import read_table
 from dockscout.storage import materialize, scratch_folder
 from dockscout.streaming.runtime import job_table, once_per_batch, replay_table, start_stream
@@ -99,10 +98,9 @@ def stream_taxi_bike_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "taxi-bike-matches")
     trip_columns = ["trip_id", "trip_distance", "pickup_datetime", "pickup_longitude", "pickup_latitude"]
     ride_columns = ["ride_id", "start_time", "start_longitude", "start_latitude"]
-    trips, rides = in_parallel(
-        spark,
-        lambda: replay_table(spark, data_dir, "taxi_trips", trip_columns),
-        lambda: replay_table(spark, data_dir, "bike_trips", ride_columns),
-    )
-    start_matching(trips, rides, read_table(spark, data_dir, "neighborhoods"), folder).awaitTermination()
+    with (
+        replay_table(spark, data_dir, "taxi_trips", trip_columns) as trips,
+        replay_table(spark, data_dir, "bike_trips", ride_columns) as rides,
+    ):
+        start_matching(trips, rides, read_table(spark, data_dir, "neighborhoods"), folder).awaitTermination()
     return stored_matches(spark, folder)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from dockscout.settings import fixed_partitions
 from dockscout.sinks.merged_table import MergedTable
 from dockscout.sources.tables import read_table, schema_of
-from dockscout.storage import Folder, scratch_folder
+from dockscout.storage import Folder, Passes
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -43,20 +43,23 @@ def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return arrivals(spark, files_per_batch).schema(schema_of(table)).parquet(folder)
 
 
+@contextmanager
 def replay_table(
     spark: SparkSession, data_dir: str, table: str, columns: Sequence[str], batches: int = REPLAY_BATCHES
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """Read a stored table as a stream of several batches, as for a backfill.
 
-    A batch is made of whole files. A table with enough of them is read in place; any other is first copied into more.
+    A batch is made of whole files. A table with enough of them is read in place; any other is first copied into more,
+    and that copy lasts as long as the context.
     """
     rows, folder = read_table(spark, data_dir, table).select(*columns), f"{data_dir}/{table}.parquet"
     files = len(rows.inputFiles())
-    if files < batches:
-        folder = scratch_folder(spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        files = len(Folder(spark, folder).names("part-*"))
-    return watch_table(spark, folder, table, math.ceil(files / batches)).select(*columns)
+    with Passes(spark) as copies:
+        if files < batches:
+            folder = copies.new_folder()
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+            files = len(Folder(spark, folder).names("part-*"))
+        yield watch_table(spark, folder, table, math.ceil(files / batches)).select(*columns)
 
 
 def job_table(spark: SparkSession, folder: str, part_by: str | None = None, key: Sequence[str] = ()) -> MergedTable:
