@@ -23,11 +23,12 @@ _BLOCKS = frozenset(
 
 # Words in a class, id or role that mark an element as no part of the article.
 _BOILERPLATE_LABELS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs
-    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus
-    foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog announcement aside banner
+    breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright
+    dialog disclaimer discussion disqus feedback foot footer gdpr login masthead menu modal nav navbar navigation
+    newsletter notice notification pager pagination paywall popup promo rail recommended related replies reply respond
+    responses search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar topnav
+    widget""".split()
 )
 _HEADER_LABELS = frozenset({"header", "head"})
 _MAX_LINK_SHARE = 2 / 3
@@ -55,6 +56,7 @@ class Container:
     depth: int = 0
     start: int = 0
     stop: float = float("inf")
+    has_headline: bool = False
 
 
 @dataclass(frozen=True, slots=True)
@@ -157,6 +159,7 @@ class _Layout:
         shown = text if is_prose or not mostly_links else ""
         length = len(shown) if block.in_article or not mostly_links else 0
         self.lines.append(Line(shown, length, container, block.in_article, is_headline=block.tag == "h1"))
+        container.has_headline |= block.tag == "h1" and container.parent is not None
 
     def _unwind(self, size: int) -> None:
         while len(self._stack) > size:
@@ -172,23 +175,24 @@ class _Layout:
             return _Element(tag, parent.container, block, in_boilerplate=True)
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
         is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
+        is_response = tag == "article" and parent.in_article and parent.container.has_headline
         return _Element(
             tag,
             parent.container if parent.in_article else self._container(tag, attributes, parent.container),
             block,
-            in_boilerplate=_is_boilerplate(tag, attributes, parent.in_article),
+            in_boilerplate=is_response or _is_boilerplate(tag, attributes, parent.in_article),
             in_form=tag == "form" or (parent.in_form and not is_article and tag != "main"),
             in_article=parent.in_article or is_article,
             in_link="href" in attributes if tag == "a" else parent.in_link,
         )
 
     def _container(self, tag: str, attributes: dict[str, str], parent: Container) -> Container:
-        """A box of the same class as the one just before it continues that one."""
+        """A box of the same class as the one just before continues that one. Under a headline, bare boxes do too."""
         if tag not in _EDGE_LINES:
             return parent
         signature = f"{tag} {attributes.get('class', '')} {attributes.get('id', '')}".strip()
         previous = self.lines[-1].container if self.lines else parent
-        if signature != tag and previous.parent is parent and previous.signature == signature:
+        if previous.parent is parent and previous.signature == signature and (signature != tag or parent.has_headline):
             previous.stop = float("inf")
             return previous
         return Container(parent, signature, parent.depth + _EDGE_LINES[tag], len(self.lines))

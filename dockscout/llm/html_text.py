@@ -43,7 +43,8 @@ def main_text(page: str, window: int = WINDOW, surge: int = SURGE) -> str:
     """The blocks of a page's article, in order, with single spaces in and between them.
 
     Of the stretches in which ``window`` lines hold ``surge`` characters, the heaviest is the article; the first wins
-    a tie. Other stretches in the same container are its continuation, as after a list of links.
+    a tie. Other stretches in the same container are its continuation, as after a list of links. Nothing outside the
+    container that has the article's headline belongs to it.
     """
     lines = page_lines(page, max_gap=window)
     if any(line.in_article and line.is_headline for line in lines):
@@ -57,7 +58,10 @@ def main_text(page: str, window: int = WINDOW, surge: int = SURGE) -> str:
         shares[line.container] += line.length
     home = max(shares, key=shares.get)
     parts = [stretch for stretch in stretches if home.start < stretch.stop and stretch.start < home.stop]
-    return " ".join(line.text for line in lines[parts[0].start : parts[-1].stop] if line.text)
+    while home.parent and not home.has_headline:
+        home = home.parent
+    start, stop = max(parts[0].start, home.start), min(parts[-1].stop, home.stop)
+    return " ".join(line.text for line in lines[start:stop] if line.text)
 
 
 def surges(lengths: Sequence[int], window: int, surge: int) -> Iterator[slice]:

@@ -33,6 +33,9 @@ LAYOUTS = {
     "all in a form": f"<form>{NOISE}<article>{BODY}</article></form>",
     "hidden": f"<div>{BODY}<p hidden>{NOISE}<p style='DISPLAY: none'>{NOISE}</div>",
     "scripts": f"<title>{NOISE}</title><div>{BODY}<SCRIPT>a = '</div><p>{NOISE}'</Script ><!-- <p>{NOISE} --></div>",
+    "bare neighbors": f"<div>{NOISE}</div><div class=x>{BODY}</div><p>{NOISE}</p>",
+    "wrapped paragraphs": f"<div>{BODY.replace('<p>', '<div><p>').replace('</p>', '</div>')}</div><div><p>{NOISE}",
+    "responses as articles": f"<article>{BODY}<section><article>{NOISE}</article></section></article>",
     "teasers": f"<article>{BODY}</article><article><h2>Next</h2><p>{NOISE}</article>",
 }
 
