@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dockscout.kernels.graphs import propose_leaders
 from dockscout.operators.frames import side_table
-from dockscout.settings import rows_per_task
+from dockscout.settings import rows_per_task, tasks_for
 from dockscout.storage import Passes, materialize, store_table
 
 STEPS_PER_PASS = 6
@@ -30,19 +30,20 @@ def component_leaders(links: DataFrame) -> DataFrame:
 
     Each pass contracts every node onto a connected node of lower hash, which shrinks any graph by a constant factor
     in expectation (Boegeholz, Brand and Todor, 2020). Tasks combine the links that they read before the shuffle, so
-    a hub costs one row per task.
+    a hub costs one row per task, and the tasks grow fewer as the graph shrinks.
     """
     spark, contractions = links.sparkSession, []
     with Passes(spark) as remaining, Passes(spark) as contracted:
         links = remaining.advance(links.selectExpr("bigint(source)", "bigint(target)"))
-        while not contractions or not links.isEmpty():
+        while (size := links.count()) or not contractions:
             propose = partial(propose_leaders, seed=len(contractions), at_once=rows_per_task(spark))
             proposals = links.mapInArrow(propose, "node bigint, leader bigint, lot bigint")
-            leaders = contracted.store(proposals.groupBy("node").agg(F.min_by("leader", "lot").alias("leader")))
+            elected = proposals.groupBy("node").agg(F.min_by("leader", "lot").alias("leader"))
+            leaders = contracted.store(elected.coalesce(tasks_for(spark, size)))
             contractions.append(leaders)
             links = _follow(_follow(links, "source", leaders), "target", leaders).where("source != target")
             links = links.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-            links = remaining.advance(links.distinct())
+            links = remaining.advance(links.distinct().coalesce(tasks_for(spark, size)))
 
         leaders = contractions.pop()
         while contractions:
