@@ -24,10 +24,12 @@ from dockscout.kernels.arrays import unnest
 from dockscout.kernels.graphs import lowest_linked
 from dockscout.llm.batches import balanced_slices, running_totals
 from dockscout.operators.frames import side_table
+from dockscout.operators.graphs import component_leaders
 
 BITS = 64
 BLOCK_SIZE = 1024
-_MEMBERS_AT_ONCE = 1 << 18
+_MEMBERS_AT_ONCE = 1 << 16
+_BUCKET = ["start", "bucket"]
 
 
 @dataclass(frozen=True)
@@ -83,6 +85,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, block_size: int =
 
     ``fingerprints`` is a stored table with distinct values of ``fingerprint``. Tasks return a spanning forest of the
     pairs that they find, so the links of a tight cluster grow with its size and not with its square.
+
+    Such a cluster crowds its buckets, which are salted into blocks of about ``block_size``. Linking each block on its
+    own already connects most of it. That core is then compared only with the rest of its bucket, never with itself.
     """
     ring = Ring(max_distance)
     probes = ring.probes(ring.key_chain_length(fingerprints.count(), block_size / 8))
@@ -90,23 +95,51 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, block_size: int =
     keyed = fingerprints.selectExpr("fingerprint", f"inline(array({listed}))").selectExpr(
         "fingerprint", "start", "xxhash64(mask, fingerprint & mask) AS bucket"
     )
-    return _tiles(keyed, block_size).mapInArrow(partial(_link_tiles, ring=ring), "source bigint, target bigint")
+    crowded = side_table(keyed.groupBy(*_BUCKET).count().where(F.col("count") > block_size))
+    calm = keyed.join(crowded, _BUCKET, "left_anti").selectExpr("*", "0L AS block", "0L AS other")
+    if crowded.isEmpty():
+        return _link(calm, ring)
+
+    members = keyed.join(crowded, _BUCKET)
+    salted = members.selectExpr("*", f"pmod(xxhash64(fingerprint, bucket), ceil(count / {block_size})) AS block")
+    leaders = component_leaders(_link(salted.withColumn("other", F.col("block")), ring))
+    around_cores = _blocks_around_cores(members, leaders, block_size).select(*calm.columns)
+    return _link(calm.union(around_cores), ring).union(leaders.select("node", "leader"))
+
+
+def _blocks_around_cores(members: DataFrame, leaders: DataFrame, block_size: int) -> DataFrame:
+    """Each member of a crowded bucket with its ``block``, once for every ``other`` block that it has to meet.
+
+    A bucket's core is its largest known component. The loose members fill the first blocks, and the core the others.
+    """
+    led = members.join(leaders.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    led = led.withColumn("leader", F.coalesce("leader", "fingerprint"))
+    cores = (
+        led.groupBy(*_BUCKET, "leader")
+        .agg(F.count("*").alias("size"))
+        .groupBy(*_BUCKET)
+        .agg(
+            F.expr("max_by(leader, struct(size, leader)) AS core"),
+            F.expr(f"ceil(max(size) / {block_size}) AS core_blocks"),
+            F.expr(f"ceil((sum(size) - max(size)) / {block_size}) AS loose_blocks"),
+        )
+    )
+    salt = "xxhash64(fingerprint)"
+    return led.join(side_table(cores.where("loose_blocks > 0")), _BUCKET).selectExpr(
+        "*",
+        f"if(leader = core, loose_blocks + pmod({salt}, core_blocks), pmod({salt}, loose_blocks)) AS block",
+        "explode(sequence(0, loose_blocks + if(leader = core, 0, core_blocks) - 1)) AS other",
+    )
 
 
-def _tiles(keyed: DataFrame, block_size: int) -> DataFrame:
-    """Bounded units of work that hold every two members of a bucket together once.
+def _link(members: DataFrame, ring: Ring) -> DataFrame:
+    """Gather tiles, each a block alone or two that meet, and link the close fingerprints in them.
 
-    A crowded bucket is salted into blocks of about ``block_size``, and every two blocks meet in a tile of their own.
     A tile lists its ``members``; the first ``n_left`` of them are the lower block, if there are two.
     """
-    crowded = keyed.groupBy("start", "bucket").agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
     return (
-        keyed.join(side_table(crowded.where("blocks > 1")), ["start", "bucket"], "left")
-        .fillna({"blocks": 1})
-        .selectExpr("*", "int(pmod(xxhash64(fingerprint), blocks)) AS block")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
-        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
-        .groupBy("start", "bucket", "low", "high")
+        members.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+        .groupBy(*_BUCKET, "low", "high")
         .agg(
             F.expr("collect_list(fingerprint) FILTER (WHERE block < high) AS lower_block"),
             F.expr("collect_list(fingerprint) FILTER (WHERE block = high) AS higher_block"),
@@ -114,6 +147,7 @@ def _tiles(keyed: DataFrame, block_size: int) -> DataFrame:
         .withColumn("members", F.concat("lower_block", "higher_block"))
         .selectExpr("start", "members", "if(low < high, size(lower_block), NULL) AS n_left")
         .where("size(members) > 1")
+        .mapInArrow(partial(_link_tiles, ring=ring), "source bigint, target bigint")
     )
 
 
