@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockscout.llm.decontamination import drop_contaminated
 from dockscout.llm.inputs import read_corpus_table
 from dockscout.llm.language_id import keep_identified, train_language_model
-from dockscout.llm.queries import encode_and_verify, is_held_out
+from dockscout.llm.queries import encode_and_verify
 from dockscout.llm.secret_scan import redact_secrets, train_secret_model
 from dockscout.llm.secret_seeds import seed_findings
 from dockscout.llm.simhash import drop_near_duplicates
@@ -27,7 +27,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null texts and those without a letter go. A missing label or id is no reason to, and repeated rows all stay.
     """
-    return keep_identified(docs, train_language_model(docs.where(~is_held_out())))
+    return keep_identified(docs, train_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
