@@ -6,8 +6,11 @@ A pass takes several steps in one plan and ends in a stored table, which replace
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
+from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,22 +97,40 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     nodes = links.selectExpr("explode(array(source, target)) AS node").distinct()
     leaving = links.groupBy("source").agg(F.sum("weight").alias("leaving"))
     shares = links.join(leaving, "source").selectExpr("source AS node", "target", "weight / leaving AS share")
-    # A link to itself that carries nobody keeps a node in the table, and shows it its visits of the step before.
+    # A link to itself that carries nobody keeps a node in the table, along with its visits of the earlier steps.
     shares = side_table(shares.union(nodes.selectExpr("node", "node", "0d")))
 
-    walk = nodes.withColumn("visits", F.lit(1 / (1 - damping)))
+    visits = [f"visits_{step}" for step in range(STEPS_PER_PASS + 1)]
+    walk = nodes.withColumn(visits[0], F.lit(1 / (1 - damping)))
     with Passes(links.sparkSession) as passes:
         while True:
-            for _ in range(STEPS_PER_PASS):
+            for step in range(1, len(visits)):
+                earlier = [F.expr(f"max({name}) FILTER (WHERE node = target) AS {name}") for name in visits[:step]]
+                latest = F.expr(f"1 + {damping}d * sum(share * {visits[step - 1]}) AS {visits[step]}")
                 arrivals = walk.join(shares, "node").groupBy("target")
-                walk = arrivals.agg(
-                    F.expr(f"1 + {damping}d * sum(share * visits) AS visits"),
-                    F.expr("max(if(node = target, visits, 0)) AS before"),
-                ).withColumnRenamed("target", "node")
+                walk = arrivals.agg(*earlier, latest).withColumnRenamed("target", "node")
             walk = passes.advance(walk)
-            total, change = walk.selectExpr("sum(visits)", "max(abs(visits / before - 1))").first()
+            total, change = walk.selectExpr(f"sum({visits[-1]})", f"max(abs({visits[-2]} / {visits[-1]} - 1))").first()
             if not total or change <= tolerance:
-                return store_table(walk.select("node", (F.col("visits") / total).alias("score")), "pagerank")
+                return store_table(walk.select("node", (F.col(visits[-1]) / total).alias("score")), "pagerank")
+            walk = walk.selectExpr("node", f"{_extrapolated(walk, visits)} AS {visits[0]}")
+
+
+def _extrapolated(rows: DataFrame, steps: Sequence[str]) -> str:
+    """SQL for the blend of a linear iteration's ``steps`` that would change least in the next (Eddy, 1979).
+
+    It is used only if it beats the last step, so it can save passes but never cost one.
+    """
+    changes = [f"({after} - {before})" for before, after in pairwise(steps)]
+    sums = rows.selectExpr(*(f"sum({a} * {b})" for a in changes for b in changes)).first()
+    products = np.array(tuple(sums)).reshape(len(changes), -1)
+    weights = np.linalg.solve(products / products.trace() + 1e-14 * np.eye(len(changes)), np.ones(len(changes)))
+
+    def blend(terms: Sequence[str]) -> str:
+        return " + ".join(f"{weight}d * {term}" for weight, term in zip(weights / weights.sum(), terms))
+
+    blended, plain = rows.selectExpr(f"sum(abs({blend(changes)}))", f"sum(abs{changes[-1]})").first()
+    return blend(steps[1:]) if blended < plain else steps[-1]
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
