@@ -6,15 +6,17 @@ the second step see only closely related languages, and so spend all their weigh
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockscout.kernels.arrays import nest, unnest
+from dockscout.kernels.arrays import nest
 from dockscout.llm.batches import map_batches
 from dockscout.llm.svm import OneVersusOne, SparseRows
 from dockscout.llm.text import or_empty
@@ -82,17 +84,14 @@ def train_language_model(
     examples = with_computed(examples, vector=vector).select("lang", F.xxhash64("text").alias("lot"), "vector.*")
     table = examples.where("size(columns) > 0").toArrow().sort_by([("lot", "ascending"), ("lang", "ascending")])
 
-    row, columns = unnest(table["columns"].combine_chunks())
-    vectors = SparseRows(row, columns.to_numpy(), table["values"].combine_chunks().flatten().to_numpy(), len(table))
     family_of = {language: family for family, languages in families.items() for language in languages}
-    language = table["lang"].to_numpy()
-    family = np.array([family_of.get(label, label) for label in language], object)
-
-    def fit(chosen: np.ndarray, labels: np.ndarray) -> OneVersusOne:
-        return OneVersusOne.fit(vectors.where(chosen), labels[chosen], 1 << _HASH_BITS, cost)
-
-    among_families = fit(np.ones(len(table), bool), family)
-    return LanguageModel(among_families, {name: fit(family == name, language) for name in among_families.classes})
+    by_family, by_language = defaultdict(list), defaultdict(lambda: defaultdict(list))
+    for language, columns, values in zip(table["lang"].to_pylist(), table["columns"], table["values"]):
+        family, example = family_of.get(language, language), (columns.values.to_numpy(), values.values.to_numpy())
+        by_family[family].append(example)
+        by_language[family][language].append(example)
+    fit = partial(OneVersusOne.fit, dimensions=1 << _HASH_BITS, cost=cost)
+    return LanguageModel(fit(by_family), {family: fit(relatives) for family, relatives in by_language.items()})
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -10,6 +10,9 @@ import numpy as np
 
 from dockscout.llm.batches import running_totals
 
+# One sparse vector to learn from: its columns and their values.
+Example = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -36,14 +39,13 @@ class OneVersusOne:
     weights: dict[tuple[int, int], np.ndarray]
 
     @classmethod
-    def fit(cls, vectors: SparseRows, labels: np.ndarray, dimensions: int, cost: float) -> OneVersusOne:
-        classes, numbered = np.unique(labels, return_inverse=True)
-        weights = {}
-        for first, second in combinations(range(len(classes)), 2):
-            chosen = (numbered == first) | (numbered == second)
-            signs = np.where(numbered[chosen] == first, 1.0, -1.0)
-            weights[first, second] = _fit_hyperplane(vectors.where(chosen), signs, dimensions, cost)
-        return cls(classes.tolist(), weights)
+    def fit(cls, examples: Mapping[str, Sequence[Example]], dimensions: int, cost: float) -> OneVersusOne:
+        classes = sorted(examples)
+        weights = {
+            (first, second): _fit_hyperplane(examples[classes[first]], examples[classes[second]], dimensions, cost)
+            for first, second in combinations(range(len(classes)), 2)
+        }
+        return cls(classes, weights)
 
     def predict(self, vectors: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         """For each vector, the number of the class that wins the most duels, and its margin in the closest one.
@@ -62,21 +64,20 @@ class OneVersusOne:
 
 
 def _fit_hyperplane(
-    vectors: SparseRows, signs: np.ndarray, dimensions: int, cost: float, tolerance: float = 0.05
+    above: Sequence[Example], below: Sequence[Example], dimensions: int, cost: float, tolerance: float = 0.05
 ) -> np.ndarray:
     """Minimize the squared hinge loss by dual coordinate descent (Hsieh et al., 2008)."""
-    bounds = np.searchsorted(vectors.row, np.arange(1, vectors.count))
-    examples = list(zip(np.split(vectors.column, bounds), np.split(vectors.value * signs[vectors.row], bounds)))
-    weights, duals, slack = np.zeros(dimensions), np.zeros(vectors.count), 1 / (2 * cost)
+    examples = [(sign, *example) for sign, side in ((1, above), (-1, below)) for example in side]
+    weights, duals, slack = np.zeros(dimensions), np.zeros(len(examples)), 1 / (2 * cost)
     shuffler, violation = np.random.default_rng(0), np.inf
     while violation > tolerance:
         violation = 0.0
-        for example in shuffler.permutation(vectors.count):
-            columns, values = examples[example]
-            gradient = weights[columns] @ values - 1 + slack * duals[example]
-            if gradient < 0 or duals[example] > 0:
-                step = max(-duals[example], -gradient / (values @ values + slack))
-                duals[example] += step
-                weights[columns] += step * values
+        for number in shuffler.permutation(len(examples)):
+            sign, columns, values = examples[number]
+            gradient = sign * (weights[columns] @ values) - 1 + slack * duals[number]
+            if gradient < 0 or duals[number] > 0:
+                step = max(-duals[number], -gradient / (values @ values + slack))
+                duals[number] += step
+                weights[columns] += step * sign * values
                 violation = max(violation, abs(gradient))
     return weights.astype(np.float32)

@@ -9,7 +9,7 @@ import pytest
 
 from dockscout.llm import language_id, queries
 from dockscout.llm.language_id import identify_languages, keep_identified, ngram_vectors, train_language_model
-from dockscout.llm.svm import OneVersusOne, SparseRows
+from dockscout.llm.svm import OneVersusOne
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import babble, documents, stored_rows
 
@@ -87,9 +87,9 @@ def test_a_vector_does_not_depend_on_its_batch(monkeypatch):
 
 
 def test_the_hyperplane_has_the_widest_margin():
-    points = np.array([[2.0, 0.0], [5.0, 1.0], [0.0, 2.0], [1.0, 7.0]])
-    vectors = SparseRows(*np.nonzero(points), points[np.nonzero(points)], len(points))
-    machine = OneVersusOne.fit(vectors, np.array(["a", "a", "b", "b"]), dimensions=2, cost=1000)
+    points = {"a": [[2.0, 0.0], [5.0, 1.0]], "b": [[0.0, 2.0], [1.0, 7.0]]}
+    examples = {name: [(np.arange(2), np.array(point)) for point in own] for name, own in points.items()}
+    machine = OneVersusOne.fit(examples, dimensions=2, cost=1000)
     np.testing.assert_allclose(machine.weights[0, 1], [0.5, -0.5], atol=0.03)
 
 
