@@ -5,24 +5,26 @@ Equal fingerprints are reduced to one row before the search, so a million copies
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import islice, repeat
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from dockscout.kernels.arrays import unnest
 from dockscout.llm.batches import map_batches
 from dockscout.llm.pigeonring import BLOCK_SIZE, spanning_links
-from dockscout.llm.text import document_key, lower_words, sliding
-from dockscout.operators.frames import with_computed
+from dockscout.llm.text import document_key
 from dockscout.operators.graphs import component_leaders
 from dockscout.storage import store_table
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SHINGLE = 4
 MAX_DISTANCE = 4
+HASH_SEED = 42
 
-_HASHES_AT_ONCE = 1 << 18
+_BATCH_BYTES = 1 << 19
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
 
 
@@ -57,29 +59,29 @@ def drop_near_duplicates(
 def fingerprints(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """Each ``document`` with its ``fingerprint``: the bits that are set in over half of its shingles' XXH64 hashes.
 
-    A shingle is ``shingle`` lower-cased words joined by spaces, or all words if there are fewer.
+    Words lie between ASCII white space, with A to Z in lower case. A shingle is ``shingle`` words joined by spaces, or
+    all words if there are fewer.
     """
-    words = F.col("words")
-    hashes = (
-        F.when(F.size(words) >= shingle, sliding(words, shingle, lambda run, _: F.xxhash64(F.concat_ws(" ", *run))))
-        .when(F.size(words) > 0, F.array(F.xxhash64(F.array_join(words, " "))))
-        .otherwise(F.array())
-    )
-    texts = documents.select(document_key().alias("document"), "text")
-    return with_computed(texts, words=lower_words(F.col("text"), WORD_PATTERN)).select(
-        "document", map_batches(hashes, _majority_bits, "bigint", _HASHES_AT_ONCE).alias("fingerprint")
-    )
+    simhash = map_batches(F.col("text").cast("binary"), partial(_simhash, shingle=shingle), "bigint", _BATCH_BYTES)
+    return documents.select(document_key().alias("document"), simhash.alias("fingerprint"))
 
 
-def _majority_bits(lists: pa.ListArray) -> pa.Array:
-    """Count the values of each byte of the hashes per list, and from those counts the votes for each bit."""
-    owner, hashes = unnest(lists)
+def _simhash(texts: pa.Array, shingle: int) -> pa.Array:
+    """Count the values of each byte of the hashes per text, and from those counts the votes for each bit."""
+    hashes = [_shingle_hashes(text or b"", shingle) for text in texts.to_pylist()]
+    sizes = np.array([len(own) for own in hashes])
+    first_bin = np.repeat(np.arange(len(texts)) * 256, sizes)
     votes = [
-        np.bincount(owner * 256 + byte, minlength=len(lists) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
-        for byte in hashes.to_numpy().view(np.uint8).reshape(-1, 8).T
+        np.bincount(first_bin + byte, minlength=len(texts) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
+        for byte in np.concatenate(hashes).view(np.uint8).reshape(-1, 8).T
     ]
-    majority = 2 * np.hstack(votes) > lists.value_lengths().to_numpy()[:, None]
-    return pa.array(np.packbits(majority, axis=1).view(np.int64).ravel())
+    return pa.array(np.packbits(2 * np.hstack(votes) > sizes[:, None], axis=1).view(np.int64).ravel())
+
+
+def _shingle_hashes(text: bytes, shingle: int) -> np.ndarray:
+    words = text.lower().split()
+    shingles = map(b" ".join, zip(*(islice(words, offset, None) for offset in range(min(shingle, len(words))))))
+    return np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
 
 
 def _groups(prints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
