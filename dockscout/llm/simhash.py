@@ -52,7 +52,9 @@ def drop_near_duplicates(
     prints = store_table(fingerprints(documents, shingle), "fingerprints")
     keepers = _groups(prints, max_distance, block_size).where("holds_keeper").selectExpr("keeper AS document")
     first = F.row_number().over(Window.partitionBy("document").orderBy(F.to_json(F.col("row").dropFields("text")))) == 1
-    keyed = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
+    # With the very type of the stored key, the join needs no cast and so reuses the shuffle of the window.
+    key = document_key().cast(keepers.schema["document"].dataType)
+    keyed = documents.select(key.alias("document"), F.struct("*").alias("row"))
     return keyed.withColumn("first", first).where("first").join(keepers, "document", "left_semi").select("row.*")
 
 

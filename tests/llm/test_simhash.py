@@ -13,7 +13,7 @@ from dockscout.llm.pigeonring import Ring, spanning_links
 from dockscout.llm.simhash import drop_near_duplicates, find_near_duplicates
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame
-from tests.llm.corpus import ODD_TEXTS, babble, documents, lower_ascii, stored_rows
+from tests.llm.corpus import ODD_TEXTS, babble, documents, lower_ascii, plan_of, stored_rows
 
 
 def simhash(text):
@@ -87,12 +87,15 @@ def test_odd_rows_and_chains_of_edits(spark):
     assert_same_rows([(doc_id, fingerprint % 2**64, group) for doc_id, fingerprint, group in found], expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     first, second, third = (babble(seed, 300) for seed in range(3))
     kept = [(1, first, "de"), (1, second, "en"), (None, third, "en"), (7, None, None)]
     copies = [(1, first, "en"), (1, first, "de"), (2, f"{first} more"), (None, first), (None, third, "en"), (8, " ")]
     given = documents(spark, copies + kept + [(no, second.upper()) for no in range(100, 400)], clashing=True)
-    assert_same_rows(drop_near_duplicates(given), documents(spark, kept, clashing=True))
+    found = drop_near_duplicates(given)
+    assert plan_of(found).count("Exchange") == 2
+    assert_same_rows(found, documents(spark, kept, clashing=True))
 
 
 def test_an_empty_table(spark):
