@@ -2,8 +2,9 @@
 
 Passes take turns at merging whole communities and at moving single nodes (after Blondel and others, 2008). Every unit
 proposes its best move at once. A proposal stands only if it gains modularity whichever of the lighter units' proposals
-stand too, so modularity rises with every pass and the search ends. Weights are summed as integers and all ties are
-broken by id, so the result does not depend on how the links are partitioned.
+stand too, so modularity rises with every pass and the search ends. Weights are summed as integers, so the result
+does not depend on how the links are partitioned. Ties go by a hash of the id, which keeps a chain of units with rising
+ids from waiting for one another.
 """
 
 from __future__ import annotations
@@ -96,7 +97,7 @@ def _best_moves(ties: DataFrame, division: DataFrame, total: int) -> DataFrame:
         .selectExpr("*", gain)
         .where(f"home != away AND gain > {_MIN_GAIN * total}d")
         .groupBy("unit", "home", "degree")
-        .agg(F.expr("min_by(away, struct(-gain, away)) AS away"), F.max("gain").alias("gain"))
+        .agg(F.expr("min_by(away, struct(-gain, xxhash64(away))) AS away"), F.max("gain").alias("gain"))
     )
 
 
@@ -105,13 +106,14 @@ def _compatible(proposals: DataFrame, ties: DataFrame, total: int) -> DataFrame:
 
     They take by entering or leaving the same community, and by ending a tie that the gain counted on.
     """
-    ahead = " + ".join(f"sum(degree) OVER (PARTITION BY {end} ORDER BY degree, unit)" for end in ("home", "away"))
-    others = proposals.selectExpr("unit AS other", "struct(degree, home, away) AS theirs")
+    proposals = proposals.selectExpr("*", "struct(degree, xxhash64(unit)) AS turn")
+    ahead = " + ".join(f"sum(degree) OVER (PARTITION BY {end} ORDER BY turn)" for end in ("home", "away"))
+    others = proposals.selectExpr("unit AS other", "struct(turn, home, away) AS theirs")
     lost_ties = (
         ties.select("unit", "other", "weight")
         .join(proposals, "unit")
         .join(others, "other")
-        .where("theirs.degree < degree OR (theirs.degree = degree AND other < unit)")
+        .where("theirs.turn < turn")
         .groupBy("unit")
         .agg(F.expr("sum(weight * (int(away = theirs.home) + int(home = theirs.away))) AS lost"))
     )
