@@ -14,6 +14,7 @@ from dockscout.plans import (
     estimates,
     expansion,
     flows,
+    layer_files,
     layers,
     loading,
     placement,
@@ -22,6 +23,7 @@ from dockscout.plans import (
     reconcile,
     stations,
     upserts,
+    validation,
 )
 from dockscout.streaming import boards, bursts, ingest, matches
 
@@ -35,6 +37,11 @@ QUERIES: tuple[Query, ...] = (
     candidates.candidate_station_gaps,
     candidates.served_blocks,
     candidates.candidate_map,
+    candidates.period_candidate_map,
+    layer_files.export_layer_geojson,
+    layer_files.geojson_layer_study,
+    validation.block_through_traffic,
+    validation.candidate_backtest,
     rankings.busiest_blocks,
     rankings.monthly_ranking_files,
     rankings.busiest_blocks_by_end,

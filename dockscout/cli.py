@@ -29,6 +29,7 @@ JOBS = (
     query,
     maps.candidate_sites,
     maps.candidate_map_from_saved,
+    maps.load_stations,
     maps.station_blocks,
     maps.unserved_candidates,
     maps.block_activity_map,
@@ -43,6 +44,7 @@ JOBS = (
     layers.zone_hulls,
     layers.buffer_zones,
     layers.points_within_zones,
+    layers.export_layer_geojson,
     loading.load_taxi_trips,
     loading.load_bike_trips,
     loading.load_zone_layers,
@@ -82,7 +84,7 @@ ARGUMENT_HELP = {
     "boroughs": "GeoJSON of the boroughs",
     "neighborhoods": "GeoJSON of the neighborhoods",
     "mode": "bag: a station strikes out one ranking entry; set: all of its block's (default %(default)s)",
-    "zones": "GeoJSON of any polygon layer",
+    "zones": "GeoJSON of any polygon layer: a file, folder or glob pattern",
     "points": "Parquet with the columns longitude and latitude",
     "distance": "how far to grow each zone, in the layer's own units (default %(default)s)",
     "periods": "what to rank and pool: years such as 2009, months such as 2011-05, or each 'year' or 'month'",

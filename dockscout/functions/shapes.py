@@ -61,6 +61,15 @@ def centroid(shape: str, shape_area: str) -> tuple[Column, Column]:
     return coordinate(0), coordinate(1)
 
 
+def strictly_contains(shape: str, x: str, y: str) -> Column:
+    """Whether a point lies inside a shape, off its edges and holes. For a few points only; many need an index."""
+    ax, ay, bx, by = (f"(ring[{at}][{axis}] - {origin})" for at in ("i - 1", "i") for axis, origin in enumerate((x, y)))
+    on_edge = f"{ax} * {by} = {bx} * {ay} AND {ax} * {bx} + {ay} * {by} <= 0"
+    crossed = f"({ay} > 0) != ({by} > 0) AND ({ax} * {by} > {bx} * {ay}) = ({by} > 0)"
+    crossings = _sum_over_rings(shape, _sum_over_edges("ring", f"if({on_edge}, double('NaN'), double({crossed}))"))
+    return F.expr(f"{crossings} % 2 = 1")
+
+
 def hole_count(shape: str) -> Column:
     """The number of holes in all polygons."""
     return F.expr(f"size(flatten({shape})) - size({shape})")

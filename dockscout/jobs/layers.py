@@ -12,10 +12,12 @@ from dockscout.jobs import Report
 from dockscout.operators.geocoding import CityLayers, join_within
 from dockscout.operators.measures import buffer_layer, hull_layer, zone_areas
 from dockscout.operators.ordering import number_rows
+from dockscout.plans.layer_files import export_layer, zones_with_area
 from dockscout.plans.layers import BUFFER_DEGREES, summarize_layer, summary_shapes
 from dockscout.sinks.geojson import with_properties, write_feature_lines, write_geojson
 from dockscout.sinks.outputs import replace_output
 from dockscout.sources import geojson
+from dockscout.sources.tables import read_table
 from dockscout.storage import materialize
 
 # Paths with these endings hold one feature per line; all others hold FeatureCollections.
@@ -57,18 +59,33 @@ def block_layer_summary(spark: SparkSession, blocks: str, out: str, *, layout: s
 
 def zone_hulls(spark: SparkSession, zones: str, out: str) -> Report:
     """Replace each zone of a layer by its convex hull, one feature per line, in OUT/hulls.geojsonl."""
-    hulls = hull_layer(read_layer(spark, zones, {})).withColumn("geom_type", shapes.geometry_type("coordinates"))
+    hulls = hull_layer(_users_zones(spark, zones, out)).withColumn("geom_type", shapes.geometry_type("coordinates"))
     write_feature_lines(hulls, "zone_pos", f"{out}/hulls.geojsonl")
     return {"folder": f"{out}/hulls.geojsonl"}
 
 
 def buffer_zones(spark: SparkSession, zones: str, out: str, *, distance: float = BUFFER_DEGREES) -> Report:
     """Grow each zone of a layer by a distance, one feature per line, in OUT/buffers.geojsonl."""
-    write_feature_lines(buffer_layer(read_layer(spark, zones, {}), distance), "zone_pos", f"{out}/buffers.geojsonl")
+    write_feature_lines(buffer_layer(_users_zones(spark, zones, out), distance), "zone_pos", f"{out}/buffers.geojsonl")
     return {"folder": f"{out}/buffers.geojsonl"}
 
 
 def points_within_zones(spark: SparkSession, points: str, zones: str, out: str) -> Report:
     """Pair each point with the position and properties of every zone around it, if any, as Parquet in OUT/points."""
-    replace_output(join_within(spark.read.parquet(points), read_layer(spark, zones, {}), ["props"]), f"{out}/points")
+    layer = _users_zones(spark, zones, out)
+    replace_output(join_within(spark.read.parquet(points), layer, ["props"]), f"{out}/points")
     return {"folder": f"{out}/points"}
+
+
+def export_layer_geojson(spark: SparkSession, data_dir: str, out: str) -> Report:
+    """Write the region's blocks to OUT/map, as ordered parts that join into one FeatureCollection."""
+    return {"lines": export_layer(read_table(spark, data_dir, "region_blocks"), f"{out}/map").count()}
+
+
+def _users_zones(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """The zones of a file, folder or pattern. Unreadable files are listed with a reason in OUT/quarantine."""
+    if path.endswith(LINE_DELIMITED):
+        return read_layer(spark, path, {})
+    files = geojson.parse_collections(geojson.read_layer_files(spark, [path]))
+    replace_output(files.select("file_name", "reason").dropna(), f"{out}/quarantine")
+    return geojson.as_one_layer(zones_with_area(files), {})

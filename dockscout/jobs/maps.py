@@ -12,7 +12,7 @@ from dockscout.jobs.layers import read_blocks, read_boroughs
 from dockscout.plans import candidates, demand
 from dockscout.sinks.geojson import with_properties, write_feature_lines, write_geojson
 from dockscout.sinks.outputs import replace_output
-from dockscout.sources.bike import read_stations
+from dockscout.sources.bike import read_station_lines, read_stations
 from dockscout.sources.saved import read_block_ids, read_rankings
 from dockscout.sources.tables import read_table
 from dockscout.sources.taxi import read_taxi_trips
@@ -62,6 +62,13 @@ def candidate_map_from_saved(
     return {"entries_left": remaining.count(), "files": write_geojson(features, f"{out}/candidates", layout)}
 
 
+def load_stations(spark: SparkSession, stations: str, out: str) -> Report:
+    """Load the station list from its CSV file into the typed table OUT/station_list."""
+    loaded = read_station_lines(spark, stations)
+    replace_output(loaded, f"{out}/station_list")
+    return {"stations": loaded.count()}
+
+
 def station_blocks(spark: SparkSession, stations: str, out: str, *, outlines: str) -> Report:
     """Place the stations of a CSV file: with their outlines in OUT/stations, and as block ids in OUT/served."""
     placed = materialize(candidates.station_outlines(read_stations(spark, stations), read_blocks(spark, outlines)))

@@ -26,7 +26,8 @@ from dockscout.storage import materialize
 
 NO_BLOCK = -1
 EVERY_YEAR = ("year",)
-POOL_ORDER = ("period", "borough", "block_rank")
+YEAR_AND_MONTH = ("2013", "2014-05")
+POOL_ORDER = ("period_no", "period", "borough", "block_rank")
 SAVED_ORDER = ("file_name", "line_no", "block_rank")
 
 
@@ -57,7 +58,7 @@ def pool_rankings(trips: DataFrame, layers: CityLayers, periods: Sequence[str] =
     """The busiest blocks of each ``period``, all from one scan. Repeats stay; counts are not added.
 
     A period is a year (``2009``) or a month (``2011-05``) of deliveries; ``year`` and ``month`` stand for every one.
-    Periods may overlap. A delivery of a whole year lies in no month.
+    ``period_no`` is the place in the list. Periods may overlap. A delivery of a whole year lies in no month.
     """
     names = []
     for period in periods:
@@ -65,8 +66,8 @@ def pool_rankings(trips: DataFrame, layers: CityLayers, periods: Sequence[str] =
             raise ValueError(f"A period is year, month, yyyy or yyyy-MM, not {period!r}")
         pattern = {"year": r"\d{4}", "month": r"\d{4}-\d\d"}.get(period, period)
         names.append(F.regexp_substr("file_month", F.lit(f"^{pattern}")))
-    in_periods = trips.withColumn("period", F.explode(F.array_distinct(F.array(*names)))).dropna(subset="period")
-    return rank_busiest_blocks(in_periods, layers, per=["period"])
+    in_periods = trips.select("*", F.posexplode(F.array(*names)).alias("period_no", "period")).dropna(subset="period")
+    return rank_busiest_blocks(in_periods, layers, per=["period_no", "period"])
 
 
 def exclude_served(entries: DataFrame, served: DataFrame, order_by: Sequence[str], mode: str = "bag") -> DataFrame:
@@ -99,7 +100,7 @@ def find_candidate_sites(
     srid: int = DEGREES_SRID,
     periods: Sequence[str] = EVERY_YEAR,
 ) -> DataFrame:
-    """Pool each period's busiest blocks, earliest first, strike out the served ones and return the rest as features."""
+    """Pool the periods' busiest blocks in turn, strike out the served ones and return the rest as features."""
     pooled, served = _rankings_and_served(trips, stations, blocks, outlines, boroughs, srid, periods)
     return map_features(exclude_served(pooled, served, POOL_ORDER, mode), outlines, POOL_ORDER)
 
@@ -150,9 +151,9 @@ def _rankings_and_served(
     )
 
 
-def _yearly_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def _delivered_candidates(spark: SparkSession, data_dir: str, periods: Sequence[str] = EVERY_YEAR) -> DataFrame:
     lines, *others = read_tables(spark, data_dir, "taxi_lines", "stations", "blocks", "block_outlines", "boroughs")
-    return find_candidate_sites(complete_trips(lines), *others)
+    return find_candidate_sites(complete_trips(lines), *others, periods=periods).drop("period_no")
 
 
 def _without_geometry(features: DataFrame) -> DataFrame:
@@ -164,13 +165,22 @@ def candidate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The job of the same name in ``jobs.maps`` runs this from raw files and writes its output.
     """
-    return _without_geometry(_yearly_candidates(spark, data_dir)).withColumnRenamed("period", "file_year")
+    return _without_geometry(_delivered_candidates(spark, data_dir)).withColumnRenamed("period", "file_year")
 
 
 def candidate_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate sites as the GeoJSON features of their map, with each block's properties and outline unchanged."""
     feature = feature_text("feature_id").alias("feature")
-    return _yearly_candidates(spark, data_dir).select("feature_id", "block_id", feature)
+    return _delivered_candidates(spark, data_dir).select("feature_id", "block_id", feature)
+
+
+def period_candidate_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of the candidate map for a year pooled with a single month.
+
+    The job ``candidate_sites`` in ``jobs.maps`` writes such a map from raw files, for any list of periods.
+    """
+    sites, feature = _delivered_candidates(spark, data_dir, YEAR_AND_MONTH), feature_text("feature_id")
+    return sites.select("feature_id", "period", "borough", "block_id", "trip_ends", feature.alias("feature"))
 
 
 def unserved_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

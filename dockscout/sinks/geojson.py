@@ -42,14 +42,28 @@ def write_geojson(features: DataFrame, folder: str, layout: str = "document") ->
     """
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {', '.join(LAYOUTS)}, not {layout!r}")
-    lines = features.select("feature_id", feature_text("feature_id")).toDF("position", "text")
-    if layout != "lines":
-        lines = _as_collection(lines)
-    ordered = lines.repartition(1).sortWithinPartitions("position") if layout == "document" else lines.sort("position")
-    replace_output(ordered.select("text"), folder, "text")
-
-    written = Folder(features.sparkSession, folder)
-    if layout == "document":
+    if layout == "lines":
+        lines = features.select("feature_id", feature_text("feature_id")).toDF("line_no", "line_text")
+        return write_lines(lines, folder)
+    return write_lines(collection_lines(features), folder, as_document=layout == "document")
+
+
+def collection_lines(features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One FeatureCollection as ``line_no``, from 1, and ``line_text``. ``feature_id`` must be gapless from 0."""
+    count = features.count()
+    text = F.concat(feature_text("feature_id"), F.when(F.col("feature_id") < count - 1, ",").otherwise(""))
+    members = features.withColumn("line_text", text).selectExpr("feature_id + 2 AS line_no", *keep, "line_text")
+    brackets = f"""stack(2, 1L, '{{"type": "FeatureCollection", "features": [', {count + 2}L, ']}}')"""
+    around = features.sparkSession.range(1).selectExpr(f"{brackets} AS (line_no, line_text)")
+    return members.unionByName(around, allowMissingColumns=True)
+
+
+def write_lines(lines: DataFrame, folder: str, as_document: bool = False) -> list[str]:
+    """Write a map's ``line_text`` in the order of ``line_no``, as ordered parts or as one file, and list the files."""
+    ordered = lines.repartition(1).sortWithinPartitions("line_no") if as_document else lines.sort("line_no")
+    replace_output(ordered.select("line_text"), folder, "text")
+    written = Folder(lines.sparkSession, folder)
+    if as_document:
         written.rename(*written.names("part-*"), DOCUMENT_NAME)
     return [f"{written.path}/{name}" for name in written.names("[!._]*")]
 
@@ -57,10 +71,3 @@ def write_geojson(features: DataFrame, folder: str, layout: str = "document") ->
 def write_feature_lines(zones: DataFrame, zone_id: str, folder: str) -> None:
     """Write one feature per line, keyed by ``zone_id``, replacing an earlier map. Nothing is shuffled."""
     replace_output(zones.select(feature_text(zone_id)), folder, "text")
-
-
-def _as_collection(lines: DataFrame) -> DataFrame:
-    """Add the first and the last line. Commas go in front of features, since no task knows which one is the last."""
-    brackets = f"""stack(2, -1L, '{{"type": "FeatureCollection", "features": [', {2**63 - 1}L, ']}}')"""
-    members = lines.selectExpr("position", "if(position > 0, ',', ' ') || text AS text")
-    return members.union(lines.sparkSession.range(1).selectExpr(brackets))

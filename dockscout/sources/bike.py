@@ -8,6 +8,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockscout.functions.geodesy import is_usable
 from dockscout.functions.text import csv_fields, is_blank, to_type, unquote
 from dockscout.operators.frames import compiled_apart, with_computed
 from dockscout.sources.lines import read_lines
@@ -27,12 +28,17 @@ def read_bike_trips(spark: SparkSession, paths: Sequence[str], fields: Sequence[
 
 def read_stations(spark: SparkSession, path: str) -> DataFrame:
     """Read the station list from a CSV file."""
-    return typed_stations(read_lines(spark, [path]))
+    return read_station_lines(spark, path).select(*STATION_FIELDS)
 
 
-def typed_stations(lines: DataFrame) -> DataFrame:
-    """The stations that the lines after the header describe. Values that cannot be read are null."""
-    return _with_typed_fields(_records(lines), STATION_FIELDS, STATION_FIELDS).select(*STATION_FIELDS)
+def read_station_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line_text`` after the header, its fields, and whether its position is ``usable``.
+
+    Empty fields and numbers that cannot be read are null. A station may be named NULL.
+    """
+    stations = _with_typed_fields(_records(read_lines(spark, [path])), STATION_FIELDS, STATION_FIELDS, missing=[""])
+    usable = F.coalesce(is_usable("longitude", "latitude"), F.lit(False))
+    return stations.select("line_text", *STATION_FIELDS, usable.alias("usable"))
 
 
 def ride_texts(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -66,17 +72,19 @@ def _texts(layout: Mapping[str, str], fields: Iterable[str]) -> dict[str, Column
     return {f"{name}_text": unquote(F.expr(f"get(fields, {positions.index(name)})")) for name in fields}
 
 
-def _with_typed_fields(records: DataFrame, layout: Mapping[str, str], fields: Iterable[str]) -> DataFrame:
+def _with_typed_fields(
+    records: DataFrame, layout: Mapping[str, str], fields: Iterable[str], missing: Sequence[str] = MISSING_VALUES
+) -> DataFrame:
     """A few fields at a time, so that the generated code stays small enough for the JVM to compile."""
     for some in batched(fields, 4):
         texts = records.withColumns(_texts(layout, some))
-        typed = with_computed(texts, **{name: _typed(name, layout[name]) for name in some})
+        typed = with_computed(texts, **{name: _typed(name, layout[name], missing) for name in some})
         records = compiled_apart(typed.select(*records.columns, *some))
     return records
 
 
-def _typed(name: str, data_type: str) -> Column:
+def _typed(name: str, data_type: str, missing: Sequence[str]) -> Column:
     text = F.col(f"{name}_text")
     if data_type == "string":
-        return F.when(~text.isin(*MISSING_VALUES), text)
+        return F.when(~text.isin(*missing), text)
     return to_type(text, data_type, month_first_too=True)

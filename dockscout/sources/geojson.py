@@ -39,14 +39,14 @@ def read_zones(spark: SparkSession, paths: Sequence[str], properties: Mapping[st
     files = parse_collections(read_layer_files(spark, paths))
     failure = F.raise_error(F.format_string("Cannot read the layer %s: %s", "file_name", "reason"))
     readable = files.withColumn("features", F.coalesce("features", failure))
-    return _as_one_layer(zone_rows(readable, properties), properties)
+    return as_one_layer(zone_rows(readable, properties), properties)
 
 
 def read_zone_lines(spark: SparkSession, paths: Sequence[str], properties: Mapping[str, str]) -> DataFrame:
     """Read a layer that has one feature per line. Such files can be split, so they may be of any size."""
     lines = read_lines(spark, paths).selectExpr("file_name", "line_no AS zone_pos", "line_text AS feature")
     zones = _describe_features(lines.where("trim(feature) != ''"), properties, mode="FAILFAST")
-    return _as_one_layer(zones, properties)
+    return as_one_layer(zones, properties)
 
 
 def parse_collections(files: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def _describe_features(features: DataFrame, properties: Mapping[str, str], mode:
     )
 
 
-def _as_one_layer(zones: DataFrame, properties: Mapping[str, str]) -> DataFrame:
+def as_one_layer(zones: DataFrame, properties: Mapping[str, str]) -> DataFrame:
     """Shift each file's positions by the extent of the files before it. The zones themselves are not shuffled."""
     zones = materialize(zones)
     shift = "sum(max(zone_pos) - min(zone_pos) + 1) OVER (ORDER BY file_name) - max(zone_pos) - 1 AS shift"

@@ -74,4 +74,5 @@ def test_every_query_runs_on_empty_tables(spark, empty_dir):
     with ThreadPoolExecutor(max_workers=4) as pool:
         sizes = pool.map(lambda query: len(query(spark, empty_dir).collect()), all_queries().values())
     with_rows = {name: size for name, size in zip(all_queries(), sizes) if size}
-    assert with_rows == {"station_usage_totals": 1, "block_layer_summary": 1, "gravity_model": 2}
+    totals = {"station_usage_totals": 1, "block_layer_summary": 1, "gravity_model": 2}
+    assert with_rows == totals | {"export_layer_geojson": 2}

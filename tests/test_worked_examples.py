@@ -1,11 +1,14 @@
 """Statistics and spatial counts on a few rows, with the answers worked out by hand."""
 
+import json
 import math
 
 import pytest
 
 from dockscout.operators.geocoding import CityLayers
-from dockscout.plans import access, candidates, demand, placement, rankings, stations
+from dockscout.plans import access, candidates, demand, layer_files, placement, rankings, stations, validation
+from dockscout.sources.bike import read_station_lines
+from dockscout.sources.geojson import parse_collections
 from dockscout.sources.taxi import read_taxi_trips
 from tests.helpers import assert_same_rows, at, box, layer, lines, ride, rows_of, table, trip
 from tests.test_small_cases import WIDTH, center, ride_between, strip
@@ -132,5 +135,62 @@ def test_a_year_pooled_with_one_month(spark, tmp_path):
     found = candidates.find_candidate_sites(trips, station, blocks, blocks, boroughs, periods=["2009", "2011-05"])
     expected = [(0, "2009", 2, 2, 2), (1, "2011-05", 1, 3, 4), (2, "2011-05", 2, 1, 2)]
     assert rows_of(found.select("feature_id", "period", "block_rank", "block_id", "trip_ends")) == expected
+    found = candidates.find_candidate_sites(trips, station, blocks, blocks, boroughs, periods=["2011-05", "2009"])
+    assert rows_of(found["feature_id", "period", "block_id"]) == [(0, "2011-05", 3), (1, "2009", 1), (2, "2009", 2)]
     with pytest.raises(ValueError, match="period"):
         candidates.pool_rankings(trips, None, ["May"])
+
+
+def test_through_traffic_shares_out_paths_and_ignores_a_touched_corner(spark):
+    """Blocks 1 to 3 lie in a row with a gap before the third, and blocks 4 and 5 above the first two."""
+    blocks = layer(spark, [[[box(x, y, x + 1, y + 1)]] for x, y in ((1, 1), (2, 1), (4, 1), (1, 2), (2, 2))])
+    ends = [((1.5, 1.5), (4.5, 1.5)), ((4.5, 1.5), (1.5, 1.5)), ((1.5, 1.5), (2.5, 2.5)), ((2, 1.25), (2, 2.25))]
+    ignored = [((1.5, 1.5), (1.5, 1.5)), ((1.5, 1.5), (3.5, 1.5))]
+    trips = table(spark, "taxi_trips", [trip(0, *pair, miles=0.6) for pair in ends + ignored])
+    expected = [(1, 3, 0, 0.5), (2, 3, 2, 0.85), (3, 2, 0, 0.2), (4, 0, 0, 0.0), (5, 2, 0, 0.45)]
+    assert_same_rows(validation.through_traffic(trips, blocks), expected)
+
+
+def test_the_backtest_ranks_served_blocks_too_and_counts_only_later_years(spark):
+    trips = [trip(0, center(block), month="2013-06") for block in range(1, 13)] + [trip(0, center(12))] * 9
+    rides = [ride_between(1, 1, 1, month="2013-12"), ride_between(2, 1, 2), ride_between(3, 2, 11)]
+    layers = CityLayers.build(street(spark, 12), layer(spark, [strip(1, 12)], "boroughs", boroname=["W"]))
+    found = validation.backtest(table(spark, "taxi_trips", trips), table(spark, "bike_trips", rides), layers)
+    expected = [("served", 1, 2, 1, 1, 1.0), ("candidate", 9, 18, 2, 1, 1 / 9), ("other", 2, 4, 1, 1, 0.5)]
+    assert_same_rows(found.drop("borough"), expected)
+
+
+def test_a_layers_center_may_lie_in_two_zones_in_a_hole_or_on_an_edge(spark):
+    def collection(*polygons):
+        features = [{"geometry": polygon and {"type": "Polygon", "coordinates": polygon}} for polygon in polygons]
+        return json.dumps({"features": features})
+
+    square = box(0, 0, 2, 2)
+    files = {
+        "twice": collection(None, [square], [square]),
+        "hole": collection([square, box(0.5, 0.5, 1.5, 1.5)]),
+        "edge": collection([box(0, 0, 1, 2)], [box(1, 0, 2, 2)]),
+        "empty": collection(None),
+        "cut off": collection([square])[:-2],
+    }
+    parsed = parse_collections(table(spark, "layer_files", files.items()))
+    found = layer_files.study_layers(layer_files.zones_with_area(parsed))
+    expected = [("twice", 1, 2, 8, 8.1606), ("twice", 2, 2, 8, 8.1606), ("hole", None, 1, 4, 3.1199)]
+    assert_same_rows(found, [(*row, 4, 1, 1) for row in [*expected, ("edge", None, 2, 4, 4.1206)]], rel=1e-4)
+
+
+@pytest.mark.parametrize("size", [0, 3])
+def test_an_exported_layer_is_the_lines_that_are_returned(spark, tmp_path, size):
+    blocks = layer(spark, [strip(1, 1)] * size, zone_pos=[30, 10, 20])
+    rows = sorted(layer_files.export_layer(blocks, str(tmp_path)).collect())
+    assert [row[:3] for row in rows[1:-1]] == [(2, 0, 2), (3, 1, 3), (4, 2, 1)][:size]
+    assert (rows[0][:3], rows[-1][:3]) == ((1, None, None), (size + 2, None, None))
+    written = "".join(part.read_text() for part in sorted(tmp_path.glob("part-*")))
+    assert written.splitlines() == [row.line_text for row in rows] and len(json.loads(written)["features"]) == size
+
+
+def test_station_names_survive_loading(spark, tmp_path):
+    (tmp_path / "list.csv").write_text('header\n"1"," É, ""5"" \\N","","2","40.5","-74","NULL",""\n')
+    assert rows_of(read_station_lines(spark, str(tmp_path)).drop("line_text")) == [
+        (1, ' É, "5" \\N', None, 2, 40.5, -74, "NULL", None, True)
+    ]
