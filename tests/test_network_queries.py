@@ -6,9 +6,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from dockscout.plans import access, demand, expansion, flows, stations
+from dockscout.operators.geocoding import assign_block
+from dockscout.plans import access, demand, expansion, flows, stations, validation
 from dockscout.plans.common_sql import DEMAND, SERVED, SHORT_TAXI, docked, neighbors, placed, state_plane, usable
 from dockscout.plans.flows_sql import CORRIDORS
+from dockscout.sources.tables import read_table
 from tests import brute_force
 from tests.helpers import also_on_odd_city, assert_same_rows
 
@@ -129,3 +131,20 @@ def test_flow_communities(spark, data_dir, duck):
     assert brute_force.best_modularity_gain(links, community) <= 1e-9
     counties = dict(duck.sql("SELECT objectid, geoid[:5] FROM blocks").fetchall())
     assert brute_force.modularity(links, community) >= brute_force.modularity(links, counties)
+
+
+@also_on_odd_city
+def test_through_traffic_agrees_with_points_along_each_path(spark, data_dir, duck):
+    paths = duck.sql(f"""
+        WITH {placed(SHORT_TAXI, "block")} SELECT x1, y1, x2, y2, trip_distance FROM placed
+        WHERE block1 IS NOT NULL AND block2 IS NOT NULL AND (x1 <> x2 OR y1 <> y2)""").to_arrow_table()
+    steps = spark.createDataFrame(paths).selectExpr("*", "explode(sequence(0, 999)) AS step")
+    points = steps.selectExpr(
+        "x1 + (step + 0.5d) / 1000 * (x2 - x1) AS longitude",
+        "y1 + (step + 0.5d) / 1000 * (y2 - y1) AS latitude",
+        "trip_distance / 1000 AS miles",
+    )
+    placed_points = assign_block(points, read_table(spark, data_dir, "blocks"))
+    sampled = dict(placed_points.groupBy("block_id").sum("miles").collect())
+    for row in validation.block_through_traffic(spark, data_dir).collect():
+        assert row.miles == pytest.approx(sampled.get(row.block_id, 0), abs=0.002 * row.trips)
