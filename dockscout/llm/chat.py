@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dockscout.llm.text import or_empty
-from dockscout.llm.token_counts import BATCH_BYTES, TokenCounter
+from dockscout.llm.token_counts import TokenCounter
 
 PART_FIELDS = "type string, text string, uri string, width int, height int, seconds double, pages int"
 TURNS_PER_SEGMENT = 1024
@@ -32,6 +32,7 @@ _FORMATTED_FIELDS = """segment bigint, piece int, n_turns int, text string,
     loss_spans array<struct<start: int, stop: int>>,
     attachments array<struct<position: int, type: string, uri: string, n_tokens: bigint>>, n_tokens bigint"""
 _ROWS_AT_ONCE = 256
+_BATCH_CHARS = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -238,7 +239,7 @@ def _batched_by_text(pieces: Iterator[dict]) -> Iterator[list[dict]]:
     for piece in pieces:
         batch.append(piece)
         chars += len(piece["text"])
-        if chars >= BATCH_BYTES:
+        if chars >= _BATCH_CHARS:
             yield batch
             batch, chars = [], 0
     if batch:

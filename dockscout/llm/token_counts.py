@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from dockscout.llm.batches import balanced_slices, map_batches, running_totals
 from dockscout.llm.text import byte_count, or_empty
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 32 << 20
 _LIBRARY_CALL_BYTES = 256 << 10
 
 # The UTF-8 bytes that can begin white space, a control character or SentencePiece's own mark for a space.
