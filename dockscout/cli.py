@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -110,12 +110,19 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dockscout", description="Trip and zone analytics for bike-share planning.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries.").set_defaults(job=None)
-    for job in JOBS:
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=_summary(job), description=job.__doc__)
+    add_commands(commands.add_parser, JOBS, ARGUMENT_HELP)
+    return parser
+
+
+def add_commands(
+    add_parser: Callable[..., argparse.ArgumentParser], jobs: Sequence[Callable], argument_help: Mapping[str, str]
+) -> None:
+    """Make a subcommand of each job. Its parameters after the session are arguments; keyword-only ones are options."""
+    for job in jobs:
+        command = add_parser(job.__name__.replace("_", "-"), help=_summary(job), description=job.__doc__)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
-            _add_argument(command, parameter)
-    return parser
+            _add_argument(command, parameter, argument_help.get(parameter.name))
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -136,8 +143,8 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
-def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    options = {"help": ARGUMENT_HELP.get(parameter.name), **_OPTIONS_BY_TYPE.get(parameter.annotation, {})}
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter, help_text: str | None) -> None:
+    options = {"help": help_text, **_OPTIONS_BY_TYPE.get(parameter.annotation, {})}
     if parameter.kind is parameter.KEYWORD_ONLY:
         flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
         command.add_argument(flag, required=required, default=None if required else parameter.default, **options)
