@@ -1,15 +1,16 @@
 """Language identification in two steps: first the family, then the language within it.
 
-Both steps are one-versus-one linear support vector machines on hashed character n-grams of the whole text. Those of
-the second step see only closely related languages, and so spend all their weight on what tells these apart.
+Both steps are linear support vector machines on hashed character n-grams of the whole text. The first has one per
+family. The second has one for every two languages of a family, which spends all its weight on what tells these apart.
+So the model grows with the squares of the families' sizes, not with the square of the number of languages.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,14 @@ from pyspark.sql import functions as F
 
 from dockscout.kernels.arrays import nest
 from dockscout.llm.batches import map_batches
-from dockscout.llm.svm import OneVersusOne, SparseRows
+from dockscout.llm.svm import OneVersusOne, OneVersusRest, SparseRows
 from dockscout.llm.text import or_empty
 from dockscout.operators.frames import side_table, with_computed
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.55
 
-# ISO 639-1 codes by family. Any other label is a family of its own.
+# ISO 639-1 codes by family.
 FAMILIES = {
     "Germanic": ("af", "da", "de", "en", "is", "nl", "no", "sv"),
     "Romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
@@ -47,7 +48,7 @@ _SCORE_SLOPE = 3.0
 
 @dataclass(frozen=True)
 class LanguageModel:
-    families: OneVersusOne
+    families: OneVersusRest
     languages: Mapping[str, OneVersusOne]
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
@@ -84,14 +85,20 @@ def train_language_model(
     examples = with_computed(examples, vector=vector).select("lang", F.xxhash64("text").alias("lot"), "vector.*")
     table = examples.where("size(columns) > 0").toArrow().sort_by([("lot", "ascending"), ("lang", "ascending")])
 
-    family_of = {language: family for family, languages in families.items() for language in languages}
     by_family, by_language = defaultdict(list), defaultdict(lambda: defaultdict(list))
     for language, columns, values in zip(table["lang"].to_pylist(), table["columns"], table["values"]):
-        family, example = family_of.get(language, language), (columns.values.to_numpy(), values.values.to_numpy())
+        family, example = family_of(language, families), (columns.values.to_numpy(), values.values.to_numpy())
         by_family[family].append(example)
         by_language[family][language].append(example)
-    fit = partial(OneVersusOne.fit, dimensions=1 << _HASH_BITS, cost=cost)
-    return LanguageModel(fit(by_family), {family: fit(relatives) for family, relatives in by_language.items()})
+    within = {family: OneVersusOne.fit(relatives, 1 << _HASH_BITS, cost) for family, relatives in by_language.items()}
+    return LanguageModel(OneVersusRest.fit(by_family, 1 << _HASH_BITS, cost), within)
+
+
+def family_of(label: str, families: Mapping[str, Sequence[str]] = FAMILIES) -> str:
+    """The family that lists a label or its code, as ``pt`` for ``pt-BR``. An unlisted code is a family of its own."""
+    code = re.split("[-_]", label)[0].lower()
+    listed = {language: family for family, languages in families.items() for language in languages}
+    return listed.get(label, listed.get(code, code))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

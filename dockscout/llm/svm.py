@@ -1,4 +1,4 @@
-"""One-versus-one linear support vector machines on sparse vectors."""
+"""Linear support vector machines for several classes, on sparse vectors."""
 
 from __future__ import annotations
 
@@ -63,6 +63,32 @@ class OneVersusOne:
         return winner, closest[np.arange(vectors.count), winner]
 
 
+@dataclass(frozen=True)
+class OneVersusRest:
+    """One weight vector per class, for classes so many that one for every two would not fit in memory."""
+
+    classes: Sequence[str]
+    weights: Sequence[np.ndarray]
+
+    @classmethod
+    def fit(cls, examples: Mapping[str, Sequence[Example]], dimensions: int, cost: float) -> OneVersusRest:
+        classes = sorted(examples)
+
+        def rest(name: str) -> list[Example]:
+            return [example for other in classes if other != name for example in examples[other]]
+
+        return cls(classes, [_fit_hyperplane(examples[name], rest(name), dimensions, cost) for name in classes])
+
+    def predict(self, vectors: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        """For each vector, the number of the class that scores highest, and half its lead as the margin.
+
+        With two classes that is the margin of their duel. A lone class has an infinite one.
+        """
+        scores = np.column_stack([*map(vectors.dot, self.weights), np.full(vectors.count, -np.inf)])
+        second, best = np.sort(scores, axis=1)[:, -2:].T
+        return scores.argmax(axis=1), (best - second) / 2
+
+
 def _fit_hyperplane(
     above: Sequence[Example], below: Sequence[Example], dimensions: int, cost: float, tolerance: float = 0.05
 ) -> np.ndarray:

@@ -40,6 +40,21 @@ def test_families_come_first_and_relatives_meet_in_pairs(model):
     assert duels == {"Germanic": (["da", "no", "sv"], 3), "Romance": (["es", "pt"], 1), "zz": (["zz"], 0)}
 
 
+def test_regional_variants_are_relatives():
+    labels = ["pt-BR", "PT_pt", "zh-Hans", "zh-Hant", ""]
+    assert list(map(language_id.family_of, labels)) == ["Romance", "Romance", "zh", "zh", ""]
+
+
+def test_many_unrelated_languages_cost_one_machine_each(spark):
+    alphabets = {f"x{no}": [chr(0x4E00 + 3 * no + letter) for letter in range(6)] for no in range(40)}
+    rows = [(no, babble(no, 30, alphabets[lang]), lang) for no, lang in enumerate(list(alphabets) * 3)]
+    model = train_language_model(documents(spark, rows))
+    assert len(model.families.weights) + sum(len(own.weights) for own in model.languages.values()) == 40
+    unseen = model.predict(pa.array([babble(1000, 30, letters) for letters in alphabets.values()]))
+    assert unseen.field("lang_pred").to_pylist() == list(alphabets)
+    assert min(unseen.field("score").to_pylist()) > language_id.MIN_SCORE
+
+
 def test_close_relatives_are_told_apart(spark, model):
     rows = identify_languages(documents(spark, labelled(1000, 30)), model).collect()
     assert np.mean([row.lang_pred == row.lang for row in rows]) > 0.98
