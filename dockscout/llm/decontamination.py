@@ -1,23 +1,27 @@
 """Benchmark passages in training documents, found by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 Documents and benchmark items both keep only the k-gram with the lowest hash in each sliding window. Two texts that
-share ``span`` words share a whole window, and so keep the same k-gram. These seeds are joined on their fingerprints,
-and each hit is extended word by word in both directions, so the result is exact whatever the hashes are.
+share ``span`` words share a whole window, and so keep the same k-gram. These seeds are joined on their fingerprints.
+Each hit is then extended to the few passages around it, which have to equal the benchmark's word for word, so the
+result is exact whatever the hashes are.
 
-Everything here is a built-in Spark expression.
+A hit meets distinct fingerprints and distinct passages, never items. A phrase that opens thousands of questions and
+stands in a third of the corpus therefore costs what any other does. Everything here is a built-in Spark expression.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockscout.llm.text import document_key, lower_words, sliding
-from dockscout.operators.frames import side_table, total_bytes, with_computed, with_join_strategy
-from dockscout.storage import materialize
+from dockscout.operators.frames import compiled_apart, side_table, with_computed
+from dockscout.storage import materialize, store_table
 
 # Runs of ASCII letters, digits and anything beyond ASCII. Java tests listed characters faster than ranges.
 WORD_PATTERN = rf"[{string.ascii_letters}{string.digits}\x80-\x{{10FFFF}}]+"
@@ -26,6 +30,64 @@ GRAM = 5
 WORDS_AT_ONCE = 4096
 
 
+@dataclass(frozen=True)
+class BenchmarkIndex:
+    """A benchmark ready for searches. A passage is ``span`` consecutive words of an item, or a whole shorter item."""
+
+    fingerprints: DataFrame
+    passages: DataFrame
+    owners: DataFrame
+    lengths: Sequence[int]
+    gram: int
+
+    @classmethod
+    def build(cls, benchmark: DataFrame, span: int = SPAN, gram: int = GRAM) -> BenchmarkIndex:
+        """Winnow the rows of ``item_id`` and ``text``, and number their distinct passages."""
+        if not 1 <= gram <= span:
+            raise ValueError(f"gram must lie between 1 and span, not {gram} and {span}")
+        items = with_computed(benchmark.select("item_id", "text"), words=_words()).where(F.size("words") > 0)
+        items = materialize(items.selectExpr("string(item_id)", "words", f"least(size(words), {span}) AS length"))
+        lengths = sorted({span, *items.agg(F.collect_set("length")).first()[0]})
+        windows = materialize(
+            _windows(items, lengths, gram)
+            .where("array_contains(lengths, length) AND window_no + length <= size(words)")
+            .selectExpr("item_id", "fingerprint", "concat_ws(' ', slice(words, window_no + 1, length)) AS passage")
+        )
+        fingerprints = side_table(windows.select("fingerprint").distinct())
+        passages = windows.select("passage").distinct()
+        passages = side_table(passages.withColumn("passage_id", F.monotonically_increasing_id()))
+        owners = windows.join(passages, "passage").select("passage_id", "item_id")
+        return cls(fingerprints, passages, owners, lengths, gram)
+
+    def occurrences(self, documents: DataFrame) -> DataFrame:
+        """Where each ``document`` holds a ``passage_id``: its words from ``start`` to before ``stop``.
+
+        A seed carries the words around it, so documents are read once and their texts are not shuffled. Neighboring
+        seeds may each report the same occurrence.
+        """
+        span = max(self.lengths)
+        seeds = _windows(_stretches(documents, span), self.lengths, self.gram).where("keeps_new_gram")
+        seeds = seeds.selectExpr(
+            "document",
+            "fingerprint",
+            "lengths",
+            "offset + window_no AS first_start",
+            "position - window_no AS last_shift",
+            f"slice(words, window_no + 1, position - window_no + {span}) AS around",
+        )
+        # Catalyst would move a semi-join ahead of the slicing, and then shuffle all words of a stretch with each seed.
+        return (
+            compiled_apart(seeds.join(self.fingerprints, "fingerprint"))
+            .selectExpr("*", "explode(sequence(0, last_shift)) AS shift")
+            .selectExpr("*", "explode(lengths) AS length")
+            .where("shift + length <= size(around)")
+            .selectExpr("*", "concat_ws(' ', slice(around, shift + 1, length)) AS passage")
+            .join(self.passages, "passage")
+            .withColumn("start", F.col("first_start") + F.col("shift"))
+            .selectExpr("document", "passage_id", "start", "start + length AS stop")
+        )
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, span: int = SPAN, gram: int = GRAM) -> DataFrame:
     """For each row of ``documents`` (``doc_id``, ``text``), what it shares with ``benchmark`` (``item_id``, ``text``).
 
@@ -36,10 +98,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, span: int = S
     A null or empty text has no words, on either side. Repeated documents each get their row, and repeated items count
     once. An item without an id marks words but is not listed. Other columns are ignored.
     """
-    hits = _hits_per_document(shared_runs(documents, benchmark, span, gram))
+    index = BenchmarkIndex.build(benchmark, span, gram)
+    hits = store_table(_hits_per_document(index.occurrences(documents)), "benchmark-hits")
     n_words = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
     counted = documents.select(document_key().alias("document"), n_words.alias("n_words"))
-    return counted.join(side_table(hits), "document", "left").select(
+    return counted.join(side_table(_with_item_ids(hits, index.owners)), "document", "left").select(
         "document.doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
@@ -50,44 +113,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, span: int = S
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, span: int = SPAN, gram: int = GRAM) -> DataFrame:
     """The rows of ``documents``, with all their columns, in which ``find_contamination`` would hit no word."""
-    contaminated = shared_runs(documents, benchmark, span, gram).select("document").distinct()
+    contaminated = BenchmarkIndex.build(benchmark, span, gram).occurrences(documents).select("document").distinct()
     keyed = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
     return keyed.join(side_table(contaminated), "document", "left_anti").select("row.*")
 
 
-def shared_runs(documents: DataFrame, benchmark: DataFrame, span: int = SPAN, gram: int = GRAM) -> DataFrame:
-    """Runs of words, from ``start`` to before ``stop``, that a ``document`` shares with an ``item_id``.
-
-    The runs overlap, and together they cover every hit word. A seed carries the words around it, so documents are
-    read once and their texts are not shuffled. The bare fingerprints sift the seeds first: they can be broadcast for
-    a benchmark some thirty times as large as its seeds can.
-    """
-    if not 1 <= gram <= span:
-        raise ValueError(f"gram must lie between 1 and span, not {gram} and {span}")
-    items = with_computed(benchmark.select("item_id", "text"), words=_words()).where(F.size("words") > 0)
-    items = items.select("item_id", "words", F.least(F.size("words"), F.lit(span)).alias("needed"))
-    items = materialize(items.withColumn("own_guarantee", _guarantee(F.col("needed"), span)))
-    guarantees = sorted({span, *items.agg(F.collect_set("own_guarantee")).first()[0]})
-
-    item_seeds = materialize(
-        _seeds(items, guarantees, span, gram)
-        .where("guarantee = own_guarantee")
-        .selectExpr("fingerprint", "string(item_id)", "needed", "before AS item_before", "onward AS item_onward")
-        .distinct()
-    )
-    fingerprints = item_seeds.select("fingerprint")
-    fingerprint_bytes, seed_bytes = item_seeds.agg(total_bytes(fingerprints), total_bytes(item_seeds)).first()
-    return (
-        _seeds(_stretches(documents, span), guarantees, span, gram)
-        .join(with_join_strategy(fingerprints, fingerprint_bytes), "fingerprint", "left_semi")
-        .join(with_join_strategy(item_seeds, seed_bytes), "fingerprint")
-        .withColumn("start", F.col("offset") + F.col("position") - _common_prefix("before", "item_before"))
-        .withColumn("stop", F.col("offset") + F.col("position") + _common_prefix("onward", "item_onward"))
-        .where("stop - start >= needed")
-        .select("document", "item_id", "start", "stop")
-    )
-
-
 def _words() -> Column:
     return lower_words(F.col("text"), WORD_PATTERN)
 
@@ -103,57 +133,44 @@ def _stretches(documents: DataFrame, span: int) -> DataFrame:
     )
 
 
-def _guarantee(needed: Column, span: int) -> Column:
-    """The length of a shared run that is sure to hold a seed.
-
-    Documents are winnowed once per guarantee in use, so items shorter than ``span`` round down to a power of two.
-    """
-    steps = [span, *(1 << power for power in range(span.bit_length()))]
-    return F.greatest(*(F.when(needed >= step, step) for step in steps))
-
-
-def _seeds(texts: DataFrame, guarantees: Sequence[int], span: int, gram: int) -> DataFrame:
-    """The kept k-grams of ``words``, with the words ``before`` each, nearest first, and those from it ``onward``.
+def _windows(texts: DataFrame, lengths: Sequence[int], gram: int) -> DataFrame:
+    """Each window over ``words``, with the ``position`` and the ``fingerprint`` of the k-gram that it keeps.
 
-    Windows become rows because rows run in generated code and array functions do not. There they share their arrays.
+    A guarantee is the length of a shared run that is sure to hold a seed. Texts are winnowed once per guarantee, so
+    passages below the longest of the sorted ``lengths`` round theirs down to a power of two. Windows become rows
+    because rows run in generated code and array functions do not. There they share their arrays.
     """
-    schemes = F.array(*(_hashed_grams(guarantee, min(gram, guarantee)) for guarantee in guarantees))
+    by_guarantee = groupby(lengths, lambda length: length if length == lengths[-1] else 1 << (length.bit_length() - 1))
+    schemes = F.array(*(_scheme(guarantee, list(served), min(gram, guarantee)) for guarantee, served in by_guarantee))
     lowest, lowest_before = (f"array_min(slice(grams, window_no + {shift}, width))" for shift in (1, 0))
     return (
         texts.select("*", F.inline(schemes))
         .selectExpr("*", "posexplode_outer(grams) AS (window_no, first_gram)")
-        .where(f"window_no + width <= size(grams) AND if(window_no = 0, true, {lowest} != {lowest_before})")
-        .selectExpr(*texts.columns, "guarantee", f"int({lowest} & {2**32 - 1}) AS position")
-        .selectExpr(
-            "* EXCEPT (words)",
-            f"xxhash64(guarantee, slice(words, position + 1, least(guarantee, {gram}))) AS fingerprint",
-            f"reverse(slice(words, greatest(position - {span - 1}, 0) + 1, least(position, {span - 1}))) AS before",
-            f"slice(words, position + 1, {span}) AS onward",
-        )
+        .where("window_no + width <= size(grams)")
+        .withColumn("keeps_new_gram", F.expr(f"if(window_no = 0, true, {lowest} != {lowest_before})"))
+        .withColumn("position", F.expr(f"int({lowest} & {2**32 - 1})"))
+        .withColumn("fingerprint", F.expr(f"xxhash64(guarantee, slice(words, position + 1, least(guarantee, {gram})))"))
     )
 
 
-def _hashed_grams(guarantee: int, gram: int) -> Column:
+def _scheme(guarantee: int, lengths: list[int], gram: int) -> Column:
     """The ``width`` of a window, and the ``grams``: each one's hash above its position, so that the leftmost wins."""
     grams = sliding(F.col("words"), gram, lambda words, position: F.shiftleft(F.xxhash64(*words), 32) + position)
-    width = F.lit(guarantee - gram + 1)
-    return F.struct(F.lit(guarantee).alias("guarantee"), width.alias("width"), grams.alias("grams"))
+    constants = {"guarantee": guarantee, "lengths": lengths, "width": guarantee - gram + 1}
+    return F.struct(*(F.lit(value).alias(name) for name, value in constants.items()), grams.alias("grams"))
 
 
-def _common_prefix(left: str, right: str) -> Column:
-    equal = F.zip_with(left, right, lambda a, b: a.eqNullSafe(b))
-    return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
-
-
-def _hits_per_document(runs: DataFrame) -> DataFrame:
-    """Merge a document's runs. Their distinct positions are bounded by its length, however many items match."""
-    gathered = runs.groupBy("document").agg(
-        F.collect_set(F.struct("start", "stop")).alias("runs"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
+def _hits_per_document(occurrences: DataFrame) -> DataFrame:
+    """Merge a document's occurrences. Their number is bounded by its length, however many items match."""
+    gathered = occurrences.groupBy("document").agg(
+        F.collect_set(F.struct("start", "stop")).alias("runs"),
+        F.sort_array(F.collect_set("passage_id")).alias("passage_ids"),
     )
     covered = F.flatten(F.transform("runs", lambda run: F.sequence(run["start"], run["stop"] - 1)))
     return with_computed(gathered, hit=F.sort_array(F.array_distinct(covered))).selectExpr(
         "document",
-        "item_ids",
+        "passage_ids",
+        "sha2(to_json(passage_ids), 256) AS passage_set",
         "size(hit) AS n_hit",
         """zip_with(
             filter(hit, (word, i) -> NOT get(hit, i - 1) <=> word - 1),
@@ -161,3 +178,15 @@ def _hits_per_document(runs: DataFrame) -> DataFrame:
             (opening, closing) -> named_struct('start', opening, 'stop', closing + 1)
         ) AS spans""",
     )
+
+
+def _with_item_ids(hits: DataFrame, owners: DataFrame) -> DataFrame:
+    """Look up the items once for each distinct set of passages, not for each of the documents that share it."""
+    items = (
+        hits.dropDuplicates(["passage_set"])
+        .selectExpr("passage_set", "explode(passage_ids) AS passage_id")
+        .join(side_table(owners), "passage_id")
+        .groupBy("passage_set")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    return hits.join(side_table(items), "passage_set").drop("passage_set", "passage_ids")

@@ -5,8 +5,9 @@ import re
 
 import pytest
 
+from dockscout import settings
 from dockscout.llm import queries, queries_sql
-from dockscout.llm.decontamination import drop_contaminated, find_contamination, shared_runs
+from dockscout.llm.decontamination import GRAM, SPAN, BenchmarkIndex, drop_contaminated, find_contamination
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpus import ODD_TEXTS, babble, documents, lower_ascii, plan_of, run_sql, runs_python
 
@@ -69,8 +70,26 @@ def test_empty_tables(spark):
 
 
 def test_seeds_meet_a_small_benchmark_without_shuffle_or_python(spark):
-    runs = shared_runs(documents(spark, [(1, PASSAGE)]), benchmark(spark, [(1, PASSAGE)]))
-    assert not runs_python(runs) and "hashpartitioning(fingerprint" not in plan_of(runs)
+    found = BenchmarkIndex.build(benchmark(spark, [(1, PASSAGE)])).occurrences(documents(spark, [(1, PASSAGE)]))
+    assert not runs_python(found) and "Exchange hashpartitioning" not in plan_of(found)
+
+
+def test_seeds_meet_a_large_benchmark_without_their_texts(spark, configure, capsys):
+    configure(settings.BROADCAST_LIMIT, -1)
+    index = BenchmarkIndex.build(benchmark(spark, [(1, PASSAGE)]))
+    index.occurrences(documents(spark, [(1, PASSAGE)])).explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    shuffled = set(re.findall(r"(\w+)#", " ".join(exchanges)))
+    assert "fingerprint" in shuffled and not shuffled & {"text", "words", "grams"}
+
+
+def test_a_phrase_in_every_item_and_document_is_not_multiplied(spark, either_join):
+    items = benchmark(spark, [(no, f"{PASSAGE} question{no}") for no in range(300)])
+    given = documents(spark, [*((no, f"page{no} {PASSAGE} answer") for no in range(200)), (200, "clean")])
+    occurrences = BenchmarkIndex.build(items).occurrences(given).collect()
+    assert len(set(occurrences)) == 200 * 3 and len(occurrences) <= 200 * 3 * (SPAN - GRAM + 1)
+    expected = [(no, 14, 12, sorted(map(str, range(300))), [(1, 13)]) for no in range(200)]
+    assert_same_rows(find_contamination(given, items), [*expected, (200, 1, 0, [], [])])
 
 
 def test_the_query_equals_its_definition(spark, data_dir):
