@@ -1,7 +1,7 @@
-"""Quality rules for single documents, and a verdict on each host from how often its documents fail them.
+"""Quality rules for single documents, and a verdict on each host from how often its documents fail each of them.
 
 A host's failure rate is shrunk towards that of all hosts by a beta prior fitted to them, so two bad pages do not
-condemn a small host while thousands do condemn a large one.
+condemn a small host while thousands do condemn a large one. Every rule has a prior of its own.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from dockscout.operators.frames import side_table, with_computed
 from dockscout.storage import materialize, store_table
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_STORED_MEASURES = (*MEASURES, "n_lines")
 _SYMBOL = "[#*$%&|<>]"
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _BATCH_BYTES = 1 << 20
@@ -29,49 +30,83 @@ _BATCH_BYTES = 1 << 20
 
 @dataclass(frozen=True)
 class QualityRules:
+    """The base rule rejects a document by itself. The others are weaker signs, and count only against its host."""
+
     min_words: int = 50
     max_repeated_percent: int = 50
+    max_symbols_per_100_words: int = 10
+    max_duplicate_line_percent: int = 30
+    mean_word_length_range: tuple[int, int] = (3, 10)
     max_host_failure_rate: float = 0.5
-    #: The fewest and the most documents that the prior may be worth.
+    #: The fewest and the most documents that a prior may be worth.
     prior_strength_range: tuple[float, float] = (2.0, 1000.0)
 
-    def base_failed(self) -> Column:
-        too_repetitive = 100 * F.col("n_repeat_words") > self.max_repeated_percent * F.col("n_words")
-        return (F.col("n_words") < self.min_words) | too_repetitive
+    def failures(self) -> dict[str, Column]:
+        """By the name of each rule, whether a document's measures fail it."""
+        n_words = F.col("n_words")
+        return {
+            "base": (n_words < self.min_words) | (100 * F.col("n_repeat_words") > self.max_repeated_percent * n_words),
+            "duplicate_lines": 100 * F.col("n_dup_lines") > self.max_duplicate_line_percent * F.col("n_lines"),
+            "symbols": 100 * F.col("n_symbols") > self.max_symbols_per_100_words * n_words,
+            "word_length": ~F.col("word_chars").between(*(mean * n_words for mean in self.mean_word_length_range)),
+        }
 
 
 def apply_quality_rules(
     documents: DataFrame, rules: QualityRules = QualityRules(), origin: str = "source"
 ) -> DataFrame:
-    """For each row: ``doc_id``, the ``MEASURES``, ``base_failed``, ``kept``, ``host`` and ``host_failure_rate``.
+    """For each row: ``doc_id``, the ``MEASURES``, ``base_failed``, ``kept`` and the findings on its ``host``.
 
-    A document is kept if it passes the rules and its host is not rejected. ``origin`` names the column with a URL or a
-    host name. A null or empty text has no words and fails. A document without a host is judged by the rules alone.
-    Repeated rows each count and each get their result; other columns are ignored.
+    Those are the ``host_failure_rate`` of its worst rule, and the rules that it is ``host_rejected_for``, joined by
+    commas. A document is kept if it passes the base rule and its host is rejected for none. ``origin`` names the column
+    with a URL or a host name. A null or empty text has no words and fails. A document without a host is judged by the
+    base rule alone. Repeated rows each count and each get their result; other columns are ignored.
 
     Texts are read once. Only their measures are stored, counted per host before the shuffle and joined back.
     """
-    measures = map_batches(or_empty(F.col("text")), _measure, ", ".join(f"{m} bigint" for m in MEASURES), _BATCH_BYTES)
+    fields = ", ".join(f"{name} bigint" for name in _STORED_MEASURES)
+    measures = map_batches(or_empty(F.col("text")), _measure, fields, _BATCH_BYTES)
     texts = documents.select("doc_id", host_of(F.col(origin)).alias("host"), "text")
-    measured = with_computed(texts, measures=measures).select("doc_id", "host", "measures.*")
-    judged = store_table(measured.withColumn("base_failed", rules.base_failed()), "quality")
-    verdicts = judge_hosts(judged, rules).select("host", "host_failure_rate", "host_rejected")
-    kept = ~F.col("base_failed") & ~F.coalesce("host_rejected", F.lit(False))
-    return judged.join(side_table(verdicts), "host", "left").select(
-        "doc_id", *MEASURES, "base_failed", kept.alias("kept"), "host", "host_failure_rate"
+    measured = store_table(with_computed(texts, measures=measures).select("doc_id", "host", "measures.*"), "quality")
+    failures = rules.failures()
+    verdicts = (
+        judge_hosts(measured.withColumns(failures).select("host", *failures), rules)
+        .groupBy("host")
+        .agg(
+            F.max("failure_rate").alias("host_failure_rate"),
+            F.sort_array(F.collect_list(F.when(F.col("rejected"), F.col("rule")))).alias("reasons"),
+        )
+    )
+    reasons = F.concat_ws(",", "reasons")
+    return measured.join(side_table(verdicts), "host", "left").select(
+        "doc_id",
+        *MEASURES,
+        failures["base"].alias("base_failed"),
+        (~failures["base"] & (reasons == "")).alias("kept"),
+        "host",
+        "host_failure_rate",
+        reasons.alias("host_rejected_for"),
     )
 
 
-def judge_hosts(judged: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """From ``host`` and ``base_failed``: ``n_documents``, ``n_failed``, the shrunk rate and the verdict per host."""
+def judge_hosts(failures: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Per ``host`` and ``rule``: ``n_documents``, ``n_failed``, the shrunk ``failure_rate`` and ``rejected``.
+
+    ``failures`` has a row per document, with its ``host`` and a boolean column for each rule. A weak sign for which
+    even the average host would be rejected describes the corpus, as short words do a language, and so rejects none.
+    """
+    names = failures.drop("host").columns
     hosts = materialize(
-        judged.where("host IS NOT NULL")
+        failures.where("host IS NOT NULL")
         .groupBy("host")
-        .agg(F.count("*").alias("n_documents"), F.count_if("base_failed").alias("n_failed"))
+        .agg(F.count("*").alias("n_documents"), *(F.count_if(name).alias(name) for name in names))
     )
-    mean, strength = _beta_prior(hosts, *rules.prior_strength_range)
-    rate = (F.col("n_failed") + mean * strength) / (F.col("n_documents") + strength)
-    return hosts.withColumns({"host_failure_rate": rate, "host_rejected": rate > rules.max_host_failure_rate})
+    counts = hosts.unpivot(["host", "n_documents"], names, "rule", "n_failed")
+    one_row_per_rule = F.broadcast(_beta_priors(counts, *rules.prior_strength_range))
+    rate = F.expr("(n_failed + mean * strength) / (n_documents + strength)")
+    applies = (F.col("rule") == "base") | (F.col("mean") <= rules.max_host_failure_rate)
+    verdict = rate.alias("failure_rate"), (applies & (rate > rules.max_host_failure_rate)).alias("rejected")
+    return counts.join(one_row_per_rule, "rule").select("host", "rule", "n_documents", "n_failed", *verdict)
 
 
 def host_of(origin: Column) -> Column:
@@ -80,18 +115,18 @@ def host_of(origin: Column) -> Column:
     return F.nullif(host, F.lit(""))
 
 
-def _beta_prior(hosts: DataFrame, weakest: float, strongest: float) -> tuple[float, float]:
-    """The mean and the strength (alpha + beta) of the hosts' failure rates, by the method of moments.
+def _beta_priors(counts: DataFrame, weakest: float, strongest: float) -> DataFrame:
+    """For each ``rule``, the ``mean`` and the ``strength`` (alpha + beta) of the hosts' rates, from their moments.
 
     Each host counts once, so the largest does not become the prior of all. What the rates vary beyond the noise of
-    their sample sizes is the spread of the prior.
+    their sample sizes is the spread of the prior. Without such spread the prior is the strongest.
     """
     rate = F.col("n_failed") / F.col("n_documents")
-    mean, variance, noise = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("n_documents"))).first()
-    if not variance or noise == 1:
-        return mean or 0.0, strongest
-    correlation = (variance / (mean * (1 - mean)) - noise) / (1 - noise)
-    return mean, min(max(1 / correlation - 1, weakest), strongest) if correlation > 0 else strongest
+    mean, noise = F.avg(rate), F.avg(1 / F.col("n_documents"))
+    correlation = F.try_divide(F.try_divide(F.var_samp(rate), mean * (1 - mean)) - noise, 1 - noise)
+    fitted = F.when(correlation > 0, F.try_divide(F.lit(1), correlation) - 1).otherwise(strongest)
+    strength = F.least(F.greatest(fitted, F.lit(weakest)), F.lit(strongest))
+    return counts.groupBy("rule").agg(mean.alias("mean"), strength.alias("strength"))
 
 
 def _measure(texts: pa.Array) -> pa.StructArray:
@@ -113,8 +148,9 @@ def _measure(texts: pa.Array) -> pa.StructArray:
         "n_symbols": pc.count_substring_regex(texts, _SYMBOL).cast(pa.int64()),
         "n_dup_lines": per_text(line_owner[has_word & seen_before]),
         "n_repeat_words": per_text(owner[_in_repeated_windows(owner, words)]),
+        "n_lines": per_text(line_owner[has_word]),
     }
-    return pa.StructArray.from_arrays([measures[name] for name in MEASURES], MEASURES)
+    return pa.StructArray.from_arrays([measures[name] for name in _STORED_MEASURES], _STORED_MEASURES)
 
 
 def _in_repeated_windows(owner: np.ndarray, words: np.ndarray) -> np.ndarray:

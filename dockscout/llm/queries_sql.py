@@ -42,15 +42,25 @@ judged AS (
     SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
            len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n_repeat_words, 0) AS n_repeat_words,
-           n_words < 50 OR 100 * coalesce(n_repeat_words, 0) > 50 * n_words AS base_failed, host
+           n_words < 50 OR 100 * coalesce(n_repeat_words, 0) > 50 * n_words AS base_failed, host, len(lines) AS n_lines
     FROM texts LEFT JOIN repeats USING (row_no)),
-hosts AS (SELECT host, count(*) AS n, count_if(base_failed) AS failed FROM judged WHERE host IS NOT NULL GROUP BY host),
+failures AS (
+    SELECT host, unnest(['base', 'duplicate_lines', 'symbols', 'word_length']) AS rule,
+           unnest([base_failed, 100 * n_dup_lines > 30 * n_lines, 100 * n_symbols > 10 * n_words,
+                   word_chars NOT BETWEEN 3 * n_words AND 10 * n_words]) AS fails
+    FROM judged WHERE host IS NOT NULL),
+hosts AS (SELECT host, rule, count(*) AS n, count_if(fails) AS failed FROM failures GROUP BY host, rule),
 moments AS (
-    SELECT avg(failed / n) AS mean, avg(1 / n) AS noise,
+    SELECT rule, avg(failed / n) AS mean, avg(1 / n) AS noise,
            (var_samp(failed / n) / nullif(mean * (1 - mean), 0) - noise) / nullif(1 - noise, 0) AS correlation,
            if(correlation > 0, least(greatest(1 / correlation - 1, 2), 1000), 1000) AS strength
-    FROM hosts),
-rates AS (SELECT host, (failed + mean * strength) / (n + strength) AS rate FROM hosts, moments)
-SELECT judged.* EXCLUDE host, NOT base_failed AND coalesce(rate, 0) <= 0.5 AS kept, host, rate AS host_failure_rate
-FROM judged LEFT JOIN rates USING (host)
+    FROM hosts GROUP BY rule),
+verdicts AS (
+    SELECT host, max(rate) AS worst,
+           string_agg(rule, ',' ORDER BY rule) FILTER (rate > 0.5 AND (rule = 'base' OR mean <= 0.5)) AS reasons
+    FROM (SELECT *, (failed + mean * strength) / (n + strength) AS rate FROM hosts JOIN moments USING (rule))
+    GROUP BY host)
+SELECT judged.* EXCLUDE (host, n_lines), NOT base_failed AND reasons IS NULL AS kept, host, worst AS host_failure_rate,
+       coalesce(reasons, '') AS host_rejected_for
+FROM judged LEFT JOIN verdicts USING (host)
 """

@@ -46,9 +46,27 @@ def test_a_large_bad_host_is_rejected_and_a_small_one_is_not(spark, either_join)
 
 def test_the_prior_worked_out_by_hand(spark):
     """Rates 0.3, 0.5 and 0.7 of ten have the variance 0.04, a correlation of 1/15 and so a prior worth 14."""
-    rows = [(host, no < failed) for host, failed in (("a", 3), ("b", 5), ("c", 7)) for no in range(10)]
-    hosts = judge_hosts(frame(spark, "host string, base_failed boolean", rows)).where("host != 'b'")
-    assert_same_rows(hosts, [("a", 10, 3, 10 / 24, False), ("c", 10, 7, 14 / 24, True)])
+    rows = [(host, no < failed, no < 1) for host, failed in (("a", 3), ("b", 5), ("c", 7)) for no in range(10)]
+    hosts = judge_hosts(frame(spark, "host string, uneven boolean, even boolean", rows)).where("host != 'b'")
+    uneven = [("a", "uneven", 10, 3, 10 / 24, False), ("c", "uneven", 10, 7, 14 / 24, True)]
+    assert_same_rows(hosts, uneven + [(host, "even", 10, 1, 0.1, False) for host in "ac"])
+
+
+def test_a_weak_sign_rejects_a_host_that_is_full_of_it_but_no_single_page(spark):
+    words = [f"word{no}" for no in range(60)]
+    plain = " ".join(words)
+    flawed = {
+        "symbols": " #".join(words),
+        "duplicate_lines": "\nreply\n".join(words),
+        "word_length": " ".join(word * 3 for word in words),
+    }
+    rows = [(0, text, None, f"fine{no}.example") for no in range(10) for text in [plain] * 17 + [*flawed.values()]]
+    rows += [(1, text, None, f"{rule}.example") for rule, page in flawed.items() for text in [page] * 19 + [plain]]
+    judged = apply_quality_rules(documents(spark, rows)).collect()
+    assert not any(row.base_failed for row in judged)
+    verdicts = Counter((row.host, row.kept, row.host_rejected_for) for row in judged)
+    fine = {(f"fine{no}.example", True, ""): 20 for no in range(10)}
+    assert verdicts == fine | {(f"{rule}.example", False, rule): 20 for rule in flawed}
 
 
 @pytest.mark.parametrize("rows", [[], [(1, babble(1, 60), None, "only.example")]], ids=["empty", "one row"])
