@@ -43,6 +43,14 @@ def map_batches(values: Column, compute: Callable[[pa.Array], pa.Array], result_
     return in_balanced_batches(values)
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and the positions at which each text starts and the last one ends."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def running_totals(amounts: np.ndarray) -> np.ndarray:
     """The sum of all amounts before each one, and last the sum of all."""
     return np.concatenate([[0], np.cumsum(amounts, dtype=np.int64)])

@@ -15,6 +15,8 @@ from dockscout.llm import (
     byte_bpe,
     chat,
     decontamination,
+    filter_audit,
+    fragment_bpe,
     html_text,
     language_id,
     quality_rules,
@@ -23,6 +25,7 @@ from dockscout.llm import (
     simhash,
     token_counts,
 )
+from dockscout.llm.manifest import Manifest
 from dockscout.llm.secret_seeds import seed_findings
 from dockscout.session import build_session
 
@@ -100,6 +103,39 @@ def shard(spark: SparkSession, documents: str, out: str, *, shards: int) -> Repo
     return {"folder": out, "rows": rows.count()}
 
 
+def tokenize(spark: SparkSession, documents: str, out: str, *, vocabulary: str) -> Report:
+    """Replace the text of each document by its token ids, from a vocabulary of the tokenizers library."""
+    codec = fragment_bpe.FragmentCodec.load(vocabulary)
+    return _write(fragment_bpe.encode_texts(spark.read.parquet(documents), codec).drop("text"), out)
+
+
+def detokenize(spark: SparkSession, encoded: str, out: str, *, vocabulary: str) -> Report:
+    """Replace the token ids of each document by its text."""
+    text = fragment_bpe.decoded_text(F.col("token_ids"), fragment_bpe.FragmentCodec.load(vocabulary))
+    return _write(spark.read.parquet(encoded).withColumn("text", text).drop("token_ids"), out)
+
+
+def audit_filters(spark: SparkSession, documents: str, out: str, *, labels: str, part: str = "lang") -> Report:
+    """Tell what each of the standard filters removes, in every order of applying them."""
+    corpus, verdicts = spark.read.parquet(documents), spark.read.parquet(labels)
+    return _write(filter_audit.audit_standard_filters(corpus, verdicts, part), out)
+
+
+def build_manifest(spark: SparkSession, documents: str, out: str) -> Report:
+    """Write the Merkle manifest of a corpus, and report its root."""
+    manifest = Manifest.build(spark.read.parquet(documents), out)
+    return {"folder": out, "rows": manifest.leaves.count(), "root": manifest.root}
+
+
+def verify_manifest(spark: SparkSession, documents: str, out: str, *, manifest: str) -> Report:
+    """List the documents that were changed, added or removed since a manifest was built."""
+    corpus, recorded = spark.read.parquet(documents), Manifest(spark, manifest)
+    failed = recorded.verify(corpus).where("NOT verified")
+    findings = failed.selectExpr("doc_id", "source", "if(leaf IS NULL, 'added', 'changed') AS finding")
+    removed = recorded.missing(corpus).selectExpr("doc_id", "source", "'removed'")
+    return {**_write(findings.union(removed), out), "root": recorded.root}
+
+
 JOBS = (
     extract_text,
     identify_languages,
@@ -112,6 +148,11 @@ JOBS = (
     count_tokens,
     encode,
     shard,
+    tokenize,
+    detokenize,
+    audit_filters,
+    build_manifest,
+    verify_manifest,
 )
 
 ARGUMENT_HELP = {
@@ -128,6 +169,11 @@ ARGUMENT_HELP = {
     "tokenizer": "a .json file of tokenizers or a .model file of sentencepiece",
     "ranks": "a .tiktoken file",
     "shards": "how many shards to make",
+    "vocabulary": "a .json file of tokenizers with byte-level BPE",
+    "encoded": "Parquet with the column token_ids",
+    "labels": "Parquet with the columns doc_id, quality and toxic",
+    "part": "the column whose values are audited separately (default %(default)s)",
+    "manifest": "the folder that build-manifest wrote",
 }
 
 

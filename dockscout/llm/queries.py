@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockscout.llm import fragment_bpe
 from dockscout.llm.byte_bpe import BytePairCodec, round_trip
 from dockscout.llm.decontamination import find_contamination
+from dockscout.llm.filter_audit import audit_standard_filters
 from dockscout.llm.html_text import extract_main_text
 from dockscout.llm.inputs import read_corpus_table, tokenizer_file
 from dockscout.llm.language_id import identify_languages, train_language_model
@@ -108,3 +110,20 @@ def encode_and_verify(documents: DataFrame) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"),
         token_ids,
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes in each language, in all 120 orders of applying them."""
+    return audit_standard_filters(*(read_corpus_table(spark, data_dir, table) for table in ("documents", "labels")))
+
+
+def fragment_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids by a ``tokenizers`` vocabulary, and of the text that they decode to."""
+    codec = fragment_bpe.FragmentCodec.load(tokenizer_file(COUNTING_VOCABULARY))
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return fragment_bpe.round_trip(documents, codec).selectExpr(
+        "doc_id",
+        "length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )

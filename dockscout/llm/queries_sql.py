@@ -64,3 +64,38 @@ SELECT judged.* EXCLUDE (host, n_lines), NOT base_failed AND reasons IS NULL AS
        coalesce(reasons, '') AS host_rejected_for
 FROM judged LEFT JOIN verdicts USING (host)
 """
+
+FILTER_INTERACTIONS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+flagged AS (
+    SELECT part,
+           concat(if(len(words) < 200, 'A', ''), if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+                  if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 3 * length(whole), 'C', ''),
+                  if(regexp_matches(whole, '[#$%&*|]'), 'D', ''),
+                  if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', '')) AS failed,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM texts),
+kinds AS (SELECT *, count(*) AS n FROM flagged GROUP BY ALL),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS l),
+orders AS (
+    SELECT a.l || b.l || c.l || d.l || e.l AS filter_order
+    FROM letters a, letters b, letters c, letters d, letters e WHERE list_unique([a.l, b.l, c.l, d.l, e.l]) = 5),
+applied AS (
+    SELECT *, filter_order[step] AS letter,
+           coalesce(list_min([i FOR i IN range(1, 6) IF contains(failed, filter_order[i])]), 6) AS goes_at
+    FROM kinds, orders, range(1, 6) AS steps(step)),
+counted AS (
+    SELECT part, filter_order, step::INT AS step, sum(if(goes_at > step, n, 0))::BIGINT AS kept,
+           sum(if(goes_at = step, n, 0))::BIGINT AS removed,
+           sum(if(goes_at < step AND contains(failed, letter), n, 0))::BIGINT AS redundant,
+           sum(if(failed = letter, n, 0))::BIGINT AS unique_fails,
+           sum(if(goes_at = step AND good, n, 0))::BIGINT AS good_lost,
+           sum(if(goes_at = step AND toxic, n, 0))::BIGINT AS toxic_lost, letter
+    FROM applied GROUP BY part, filter_order, step, letter)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley, letter AS "filter"
+FROM counted
+"""

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import string
+import sys
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def or_empty(text: Column) -> Column:
     return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
 
 
+def every_character() -> str:
+    """All of Unicode but the surrogates, in order, for asking a library what it makes of each character."""
+    return np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes().decode("utf-32-le")
+
+
 def byte_count(text: Column) -> Column:
     """The UTF-8 bytes of a text; null has none."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint")

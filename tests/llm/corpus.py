@@ -43,9 +43,9 @@ def stored_rows(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
-def run_sql(statement, data_dir):
+def run_sql(statement, data_dir, tables=("documents", "benchmark")):
     connection = duckdb.connect()
-    for table in ("documents", "benchmark"):
+    for table in tables:
         connection.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
     return connection.sql(statement).fetchall()
 

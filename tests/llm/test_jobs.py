@@ -86,3 +86,24 @@ def test_chats_of_plain_text(run, stored):
 def test_shards_hold_every_text(run, corpus):
     sharded = run("shard", corpus, "--shards", "2")
     assert sharded["text"] == TEXTS and set(sharded["shard"]) == {0, 1}
+
+
+def test_tokenized_texts_come_back(run, corpus, tmp_path):
+    vocabulary = ("--vocabulary", tokenizer_file("byte_bpe_50k.json"))
+    assert run("tokenize", corpus, *vocabulary)["token_ids"][3:] == [[31373, 995], []]
+    assert run("detokenize", str(tmp_path / "tokenize"), *vocabulary)["text"] == [*TEXTS[:-1], ""]
+
+
+def test_filters_are_audited_by_any_column(run, stored, corpus):
+    labels = stored("labels", doc_id=[3], quality=[1], toxic=[0])
+    audit = run("audit-filters", corpus, "--labels", labels, "--part", "url")
+    assert len(audit["part"]) == 600 and sum(audit["good_lost"]) == 120
+
+
+def test_a_manifest_tells_what_happened_to_a_corpus(run, stored, tmp_path, capsys):
+    same = {"source": ["web"] * 3, "lang": ["en"] * 3, "n_chars": [1] * 3}
+    main(["build-manifest", stored("before", doc_id=[1, 2, 3], text=list("abc"), **same), str(tmp_path / "manifest")])
+    assert json.loads(capsys.readouterr().out)["rows"] == 3
+    after = stored("after", doc_id=[1, 2, 4], text=list("aBd"), **same)
+    findings = run("verify-manifest", after, "--manifest", str(tmp_path / "manifest"))
+    assert dict(zip(findings["doc_id"], findings["finding"])) == {2: "changed", 3: "removed", 4: "added"}
