@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from dockscout.kernels.arrays import expand_ranges, run_starts
+from dockscout.kernels.arrays import expand_ranges, nest, run_starts
+from dockscout.kernels.overlaps import OPEN, Convex, Side, remains
 
 # The share of a cell by which interpolated positions are widened, to stay clear of their rounding error.
 _SLACK = 2.0**-20
-# A piece with more rivals in its cell is taken to overlap them unseen. That costs time at lookup, never accuracy.
-_MAX_RIVALS = 200
+_PAIRS_AT_ONCE = 1 << 20
 
 
 class Lines(NamedTuple):
@@ -29,6 +31,9 @@ class Lines(NamedTuple):
     def ends_at(self, edge: np.ndarray, y: np.ndarray) -> np.ndarray:
         return (y == self.y[edge]) | (y - self.y[edge] == self.dy[edge])
 
+    def numbers_of(self, edge: int) -> list[float]:
+        return [float(part[edge]) for part in self]
+
 
 class Pieces(NamedTuple):
     """Trapezoids of a ``strip``, one polygon in one grid row. A side is an edge's number, or -1 if it is left open."""
@@ -43,8 +48,11 @@ class Pieces(NamedTuple):
         return self._make(column[which] for column in self)
 
 
-def index_rows(edges: pa.Table, side: float, carried: list[str]) -> pa.Table:
-    """From all rising edges of some grid rows to the pieces in their cells, with the polygons' ``carried`` columns."""
+def index_rows(edges: pa.Table, side: float, carried: list[str], west_is_inside: bool, keep_overlaps: bool) -> pa.Table:
+    """From all rising edges of some grid rows to the pieces in their cells, with the polygons' ``carried`` columns.
+
+    Unless they ``keep_overlaps``, pieces give up what earlier polygons hold, along further sides called ``cuts``.
+    """
     strip_key = ["cell_y", "zone_pos", "polygon_no"]
     edges = edges.sort_by([(name, "ascending") for name in strip_key])
     opens_strip = run_starts(*(edges[name].to_numpy() for name in strip_key))
@@ -54,12 +62,14 @@ def index_rows(edges: pa.Table, side: float, carried: list[str]) -> pa.Table:
 
     pieces, column = _file_under_cells(_trapezoids(lines, np.cumsum(opens_strip) - 1, low, high, fence), lines, side)
     owner = np.flatnonzero(opens_strip)[pieces.strip]
-    by_cell = np.lexsort((pieces.strip, column, row[owner]))
+    by_cell = np.lexsort((pieces.south, column, row[owner]))
     pieces, column, owner = pieces.take(by_cell), column[by_cell], owner[by_cell]
+    cell, slack = np.cumsum(run_starts(row[owner], column)), side * _SLACK
+    rivals = {} if keep_overlaps else _earlier_rivals(pieces, cell, lines, slack)
+    origin, pieces, cuts = _give_way(pieces, rivals, lines, west_is_inside, slack)
 
-    result = {name: edges[name].take(owner) for name in ("cell_y", *carried)}
-    result |= {"cell_x": column, "south": pieces.south, "north": pieces.north}
-    result["shadows"] = _shadowing(pieces, np.cumsum(run_starts(row[owner], column)), lines, side * _SLACK)
+    result = {name: edges[name].take(owner[origin]) for name in ("cell_y", *carried)}
+    result |= {"cell_x": column[origin], "south": pieces.south, "north": pieces.north, "cuts": cuts}
     for name, edge in (("west", pieces.west), ("east", pieces.east)):
         result |= {f"{name}_{part}": pa.array(values[edge], mask=edge < 0) for part, values in lines._asdict().items()}
     return pa.table(result)
@@ -102,14 +112,23 @@ def _file_under_cells(pieces: Pieces, lines: Lines, side: float) -> tuple[Pieces
     return filed.take(first)._replace(north=filed.north[np.roll(first, -1)]), column[first]
 
 
-def _shadowing(pieces: Pieces, cell: np.ndarray, lines: Lines, slack: float) -> np.ndarray:
-    """Marks the pieces that may share a point with a later polygon in their cell."""
-    polygon_in_cell = np.cumsum(run_starts(cell, pieces.strip))
-    first_rival, stop = (np.searchsorted(key, key, side="right") for key in (polygon_in_cell, cell))
-    shadows = stop - first_rival > _MAX_RIVALS
-    a, b = expand_ranges(first_rival, np.where(shadows, first_rival, stop))
-    south, north = np.maximum(pieces.south[a], pieces.south[b]), np.minimum(pieces.north[a], pieces.north[b])
-    a, b, *heights = (values[south < north] for values in (a, b, south, north))
+def _earlier_rivals(pieces: Pieces, cell: np.ndarray, lines: Lines, slack: float) -> dict[int, list[int]]:
+    """For pieces sorted by cell and height, the pieces of earlier polygons that each may share a point with."""
+    first = np.arange(len(cell)) + 1
+    stop = np.maximum(np.searchsorted(cell + 1j * pieces.south, cell + 1j * pieces.north), first)
+    rivals = defaultdict(list)
+    for low, high in pairwise([*np.flatnonzero(run_starts(np.cumsum(stop - first) // _PAIRS_AT_ONCE)), len(cell)]):
+        a, b = expand_ranges(first[low:high], stop[low:high])
+        a, b = np.where(pieces.strip[a + low] < pieces.strip[b], (a + low, b), (b, a + low))
+        a, b = (ends[pieces.strip[a] != pieces.strip[b]] for ends in (a, b))
+        meet = ~_lie_apart(pieces.take(a), pieces.take(b), lines, slack)
+        for earlier, later in zip(a[meet].tolist(), b[meet].tolist()):
+            rivals[later].append(earlier)
+    return rivals
+
+
+def _lie_apart(a: Pieces, b: Pieces, lines: Lines, slack: float) -> np.ndarray:
+    heights = np.maximum(a.south, b.south), np.minimum(a.north, b.north)
 
     def in_order(east: np.ndarray, west: np.ndarray) -> np.ndarray:
         """Whether one piece's east side stays west of another's west side. Only at a common vertex may they touch."""
@@ -118,5 +137,32 @@ def _shadowing(pieces: Pieces, cell: np.ndarray, lines: Lines, slack: float) ->
         same_edge = np.all([part[east] == part[west] for part in lines], axis=0)
         return (east >= 0) & (west >= 0) & (same_edge | np.greater_equal(gaps, needed).all(axis=0))
 
-    shadows[a[~in_order(pieces.east[a], pieces.west[b]) & ~in_order(pieces.east[b], pieces.west[a])]] = True
-    return shadows
+    return in_order(a.east, b.west) | in_order(b.east, a.west)
+
+
+def _give_way(
+    pieces: Pieces, rivals: dict[int, list[int]], lines: Lines, west_is_inside: bool, slack: float
+) -> tuple[np.ndarray, Pieces, pa.ListArray]:
+    """Replace each piece that has rivals by its remains. Returns where each result came from, itself, and its cuts."""
+
+    def convex(piece: int) -> Convex:
+        west, east = pieces.west[piece], pieces.east[piece]
+        sides = [Side(*lines.numbers_of(west), 0.0 if west_is_inside else OPEN)] if west >= 0 else []
+        sides += [Side(*lines.numbers_of(east), 0.0).opposite()] if east >= 0 else []
+        return Convex(float(pieces.south[piece]), float(pieces.north[piece]), tuple(sides))
+
+    unrivaled = np.delete(np.arange(len(pieces.strip)), np.fromiter(rivals, int))
+    origins, heights, cut_owners, cuts = [], [], [], []
+    for piece, earlier in rivals.items():
+        whole = convex(piece)
+        for part in remains(whole, map(convex, earlier), slack):
+            added = [side for side in part.sides if side not in whole.sides]
+            cuts += added
+            cut_owners += [len(unrivaled) + len(origins)] * len(added)
+            origins.append(piece)
+            heights.append((part.south, part.north))
+    origin = np.concatenate([unrivaled, np.array(origins, int)])
+    result = pieces.take(origin)
+    result.south[len(unrivaled) :], result.north[len(unrivaled) :] = np.reshape(heights, (-1, 2)).T
+    cuts = pa.StructArray.from_arrays(np.reshape(cuts, (-1, len(Side._fields))).T, Side._fields)
+    return origin, result, nest(np.array(cut_owners, int), cuts, len(origin))

@@ -50,7 +50,7 @@ class CityLayers(NamedTuple):
 def geocode_points(points: DataFrame, layers: Sequence[ZoneIndex], prefix: str = "") -> DataFrame:
     """Add each layer's attributes for the point at ``longitude`` and ``latitude``; null where it is in no zone."""
     for layer in layers:
-        points = layer.first_zone(points, f"{prefix}longitude", f"{prefix}latitude", prefix)
+        points = layer.place(points, f"{prefix}longitude", f"{prefix}latitude", prefix)
     return points
 
 
@@ -90,8 +90,8 @@ def join_within(points: DataFrame, zones: DataFrame, attributes: Sequence[str],
     """Pair each point with every zone that strictly contains it: its ``zone_pos`` and ``attributes``."""
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
-    index = ZoneIndex.build(zones, ["zone_pos", *attributes], Containment.INTERIOR)
-    joined = index.every_zone(points, "longitude", "latitude")
+    index = ZoneIndex.build(zones, ["zone_pos", *attributes], Containment.INTERIOR, keep_overlaps=True)
+    joined = index.place(points, "longitude", "latitude")
     return joined if how == "left" else joined.where("zone_pos IS NOT NULL")
 
 

@@ -4,7 +4,8 @@ All polygon work happens once, on the zone side. Each polygon is cut into horizo
 vertices, so that within a slab it is a row of trapezoids (Dobkin and Lipton, 1976), and the trapezoids are filed
 under the cells of a grid. A point then costs one hash lookup on its cell and a few comparisons per trapezoid there.
 That is a plain equi-join with a residual condition: it stays in generated code and, while the index can be
-broadcast, the points are never shuffled, however skewed they are.
+broadcast, the points are never shuffled, however skewed they are. Where zones overlap, the later one's pieces are cut
+back when the index is built, so a lookup is one join for any layer.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 from dockscout.functions import shapes
 from dockscout.functions.geodesy import LambertConic, is_usable
 from dockscout.functions.grid import Grid, cell_key
+from dockscout.kernels.overlaps import Side
 from dockscout.kernels.trapezoids import index_rows
 from dockscout.operators.edges import ring_edges, rings
 from dockscout.operators.frames import compiled_apart, total_bytes, with_computed, with_join_strategy
@@ -30,7 +32,6 @@ from dockscout.storage import materialize
 # Adding this share of a number's magnitude gives the next larger double (Rump and others, 2009).
 _ONE_STEP = 2.0**-53 * (1 + 2.0**-52)
 _VERTICES_PER_SHARD = 10_000
-_WORKING_COLUMNS = ("_x", "_y", "_zone_pos", "_polygon_no")
 
 
 class Containment(Enum):
@@ -45,7 +46,7 @@ class ZoneIndex:
     """A zone layer prepared for placing points. Build it once; it serves any number of batch or streaming frames."""
 
     pieces: DataFrame
-    shadowing_pieces: DataFrame | None
+    max_cuts: int
     attributes: tuple[str, ...]
     containment: Containment
     grid: Grid
@@ -59,9 +60,11 @@ class ZoneIndex:
         containment: Containment,
         cell_side: float | None = None,
         plane: LambertConic | None = None,
+        keep_overlaps: bool = False,
     ) -> ZoneIndex:
         """Index ``zones`` (``zone_pos``, ``coordinates``) so that points can be given their ``attributes``.
 
+        Ground that several zones hold goes to the one that comes first in the layer, or with ``keep_overlaps`` to all.
         Results do not depend on ``cell_side``. By default there is about one cell per vertex. Edges are straight in
         the zones' own coordinates, unless zones and points are first to be projected to a ``plane``.
         """
@@ -71,27 +74,16 @@ class ZoneIndex:
         grid = Grid.near(cell_side or spacing)
         shards = math.ceil((vertices + 1) / _VERTICES_PER_SHARD)
         labeled = zones.select("zone_pos", "coordinates", F.struct(*attributes).alias("label"))
-        pieces = materialize(_pieces(_rising_edges(labeled, containment), grid, shards))
-        size, shadowing_size = pieces.agg(total_bytes(pieces), total_bytes(pieces, where="shadows")).first()
-        shadowing = with_join_strategy(pieces.where("shadows"), shadowing_size) if shadowing_size else None
-        return cls(with_join_strategy(pieces, size), shadowing, tuple(attributes), containment, grid, plane)
+        pieces = materialize(_pieces(_rising_edges(labeled, containment), grid, shards, containment, keep_overlaps))
+        size, max_cuts = pieces.agg(total_bytes(pieces), F.expr("nvl(max(size(cuts)), 0)")).first()
+        pieces = pieces.selectExpr("* EXCEPT (cuts)", *(f"get(cuts, {no}) AS cut_{no}" for no in range(max_cuts)))
+        return cls(with_join_strategy(pieces, size), max_cuts, tuple(attributes), containment, grid, plane)
 
-    def every_zone(self, points: DataFrame, x: str, y: str, prefix: str = "") -> DataFrame:
-        """One row per point and zone that holds it. A point in no zone keeps one row, with null attributes."""
-        return self._matches(points, x, y, prefix).drop(*_WORKING_COLUMNS)
+    def place(self, points: DataFrame, x: str, y: str, prefix: str = "") -> DataFrame:
+        """Add the attributes of the zone that holds each point; null for a point in none.
 
-    def first_zone(self, points: DataFrame, x: str, y: str, prefix: str = "") -> DataFrame:
-        """Exactly one row per point, with the attributes of the holding zone that comes first in the layer.
-
-        Where zones overlap, an anti-join with the few pieces that shadow others drops the later matches.
+        Each point gives exactly one row, unless the index keeps overlaps: then it gives one for each of its zones.
         """
-        matches = self._matches(points, x, y, prefix)
-        if self.shadowing_pieces is not None:
-            earlier = F.expr("(piece.zone_pos, piece.polygon_no) < (_zone_pos, _polygon_no)")
-            matches = matches.join(self.shadowing_pieces.alias("piece"), self._holds() & earlier, "left_anti")
-        return matches.drop(*_WORKING_COLUMNS)
-
-    def _matches(self, points: DataFrame, x: str, y: str, prefix: str) -> DataFrame:
         if self.plane:
             easting, northing = (F.when(is_usable(x, y), value) for value in self.plane.point(x, y))
             points = with_computed(points, _x=easting, _y=northing)
@@ -99,7 +91,7 @@ class ZoneIndex:
             points = points.selectExpr("*", f"{x} AS _x", f"{y} AS _y")
         joined = compiled_apart(points).alias("point").join(self.pieces.alias("piece"), self._holds(), "left")
         labels = [f"piece.label.{name} AS {prefix}{name}" for name in self.attributes]
-        return joined.selectExpr("point.*", *labels, "piece.zone_pos AS _zone_pos", "piece.polygon_no AS _polygon_no")
+        return joined.selectExpr("point.*", *labels).drop("_x", "_y")
 
     def _holds(self) -> Column:
         """Sides are tested by cross products, which are exact at vertices and along upright edges."""
@@ -110,6 +102,8 @@ class ZoneIndex:
 
         west = beside("west", ">=" if self.containment is Containment.OUTER_RING else ">")
         inside = f"piece.south <= _y AND _y < piece.north AND {west} AND {beside('east', '<')}"
+        for cut in (f"piece.cut_{no}" for no in range(self.max_cuts)):
+            inside += f" AND ({cut} IS NULL OR {cut}.dy * (_x - {cut}.x) - {cut}.dx * (_y - {cut}.y) >= {cut}.margin)"
         return (self.grid.cell_of("_x", "_y") == F.col("piece.cell")) & F.expr(inside)
 
 
@@ -140,18 +134,18 @@ def _rising_edges(zones: DataFrame, containment: Containment) -> DataFrame:
     return ring_edges(ring_rows).selectExpr("zone_pos", "polygon_no", "label", stacked).where("needed")
 
 
-def _pieces(edges: DataFrame, grid: Grid, shards: int) -> DataFrame:
+def _pieces(edges: DataFrame, grid: Grid, shards: int, containment: Containment, keep_overlaps: bool) -> DataFrame:
     """Grid rows are independent of each other, so they are dealt out to shards of a bounded size."""
-    carried = ["zone_pos", "polygon_no", "label"]
+    carried, cut = ["label"], ", ".join(f"{name}: double" for name in Side._fields)
     sides = ", ".join(f"{side}_{part} double" for side in ("west", "east") for part in ("x", "y", "dx", "dy"))
-    geometry = f"cell_x bigint, cell_y bigint, shadows boolean, south double, north double, {sides}"
+    geometry = f"cell_x bigint, cell_y bigint, south double, north double, {sides}, cuts array<struct<{cut}>>"
     schema = StructType([*edges.select(*carried).schema, *StructType.fromDDL(geometry)])
-    side = grid.side
+    side, west_is_inside = grid.side, containment is Containment.OUTER_RING
     pieces = (
         edges.withColumn("cell_y", grid.span("y1", "y2"))
         .selectExpr("*", f"int(pmod(cell_y, {shards})) AS shard")
         .repartitionById(shards, "shard")
         .groupBy("shard")
-        .applyInArrow(lambda shard: index_rows(shard, side, carried), schema)
+        .applyInArrow(lambda shard: index_rows(shard, side, carried, west_is_inside, keep_overlaps), schema)
     )
     return pieces.withColumn("cell", cell_key("cell_x", "cell_y")).drop("cell_x", "cell_y")

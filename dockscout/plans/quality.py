@@ -65,9 +65,9 @@ def compare_boroughs(trips: DataFrame, boroughs: DataFrame, neighborhoods: DataF
     drawn, stated = in_parallel(
         trips.sparkSession, lambda: borough_index(boroughs), lambda: borough_index(neighborhoods, "borough")
     )
-    ends = drawn.first_zone(stack_ends(trips).dropna(), "longitude", "latitude")
+    ends = drawn.place(stack_ends(trips).dropna(), "longitude", "latitude")
     return (
-        stated.first_zone(ends, "longitude", "latitude", prefix="stated_")
+        stated.place(ends, "longitude", "latitude", prefix="stated_")
         .groupBy(F.col("borough").alias("boroname"), "stated_borough")
         .agg(F.count("*").alias("trip_ends"))
         .selectExpr("*", "coalesce(boroname = stated_borough, false) AS agree")
@@ -79,7 +79,7 @@ def compare_block_layers(trips: DataFrame, light: DataFrame, full: DataFrame) ->
     indexes = in_parallel(trips.sparkSession, lambda: block_index(light), lambda: block_index(full))
     ends = stack_ends(trips)
     for index, prefix in zip(indexes, ("light_", "full_")):
-        ends = index.first_zone(ends, "longitude", "latitude", prefix)
+        ends = index.place(ends, "longitude", "latitude", prefix)
     to_each_block = """
         stack(2, light_block_id, count, 0L, if(light_block_id = full_block_id, count, 0L),
                  full_block_id, 0L, count, 0L) AS (block_id, light_ends, full_ends, shared_ends)"""

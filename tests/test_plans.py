@@ -10,6 +10,7 @@ import pytest
 from dockscout import settings
 from dockscout.catalog import all_queries
 from dockscout.operators.frames import side_table
+from dockscout.operators.trips import ENDS
 from dockscout.plans import flows, loading, placement, rankings
 from dockscout.sources.tables import TABLES
 from dockscout.storage import CHECKPOINT_SETTING, materialize, shared_folder
@@ -33,6 +34,7 @@ def test_rankings_scan_and_split_each_line_once_without_python(spark, data_dir,
 def test_geocoding_shuffles_no_trips_and_reads_only_what_it_needs(spark, data_dir, capsys):
     plan = plan_of(placement.geocode_taxi_trips(spark, data_dir), capsys)
     assert "Exchange hashpartitioning" not in plan and "fare_amount" not in plan
+    assert plan.count("BroadcastHashJoin") == len(ENDS) * 3
 
 
 @pytest.mark.parametrize("query", [rankings.busiest_blocks, placement.geocode_taxi_trips, loading.load_bike_trips])

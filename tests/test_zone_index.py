@@ -66,13 +66,29 @@ def test_equals_exact_ray_casting_on_overlapping_concave_zones(spark, either_joi
     holders = [[no for no, shape in enumerate(shapes, 1) if brute_force.holds(shape, *at, strict)] for at in probes]
 
     index = ZoneIndex.build(layer(spark, shapes), ["objectid"], containment, cell_side)
-    first = index.first_zone(points(spark, probes), "longitude", "latitude")
+    first = index.place(points(spark, probes), "longitude", "latitude")
     assert_same_rows(first, [(*probe, min(ids, default=None)) for probe, ids in zip(probes, holders)])
     if strict:
-        every = index.every_zone(points(spark, probes), "longitude", "latitude")
+        index = ZoneIndex.build(layer(spark, shapes), ["objectid"], containment, cell_side, keep_overlaps=True)
+        every = index.place(points(spark, probes), "longitude", "latitude")
         assert_same_rows(every, [(*probe, no) for probe, ids in zip(probes, holders) for no in ids or [None]])
 
 
+@pytest.mark.parametrize("containment", list(Containment), ids=lambda rule: rule.name)
+def test_a_heap_of_zones_takes_one_join(spark, capsys, containment):
+    rng = random.Random(containment.name)
+    shapes = [random_star(rng) for _ in range(25)] * 2 + [[[box(-9, -9, 9, 9)]]]
+    probes = [(x / 4, y / 4) for x in range(-34, 35) for y in range(-34, 35)]
+    strict = containment is Containment.INTERIOR
+    first = [next(no for no, shape in enumerate(shapes, 1) if brute_force.holds(shape, *at, strict)) for at in probes]
+
+    index = ZoneIndex.build(layer(spark, shapes), ["objectid"], containment)
+    placed = index.place(points(spark, probes), "longitude", "latitude")
+    placed.explain()
+    assert capsys.readouterr().out.count("Join") == 1
+    assert_same_rows(placed, [(*probe, no) for probe, no in zip(probes, first)])
+
+
 def test_vertex_on_a_neighbors_slanted_edge_is_placed_once(spark):
     """In binary, a decimal midpoint lies a hair off the edge, so the two zones overlap or gape by that hair."""
     shapes, probes = [], []
