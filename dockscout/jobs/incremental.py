@@ -15,34 +15,37 @@ from dockscout.plans.rankings import city_layers
 from dockscout.sinks.merged_table import MergedTable
 from dockscout.sinks.outputs import replace_output
 from dockscout.sources.bike import read_stations
-from dockscout.sources.tables import read_table, read_tables
+from dockscout.sources.tables import read_table, read_tables, table_path
 from dockscout.streaming import boards, bursts, ingest, matches
 from dockscout.streaming.runtime import job_table, watch_table
 
 
 def upsert_taxi_corrections(spark: SparkSession, data_dir: str, out: str, *, per_commit: int = 1) -> Report:
     """Merge new taxi deliveries into OUT/table, which has one current record per trip."""
-    records = upserts.update_trip_records(read_table(spark, data_dir, "taxi_trips"), f"{out}/table", per_commit)
-    return {"trips": records.count()}
+    trips, landing = read_table(spark, data_dir, "taxi_trips"), table_path(data_dir, "taxi_trips")
+    return {"trips": upserts.update_trip_records(trips, f"{out}/table", per_commit, landing).count()}
 
 
 def monthly_block_counts_upsert(spark: SparkSession, data_dir: str, out: str, *, per_commit: int = 1) -> Report:
     """Merge new taxi deliveries into the monthly short-trip counts per block in OUT/table."""
     trips, layers = read_table(spark, data_dir, "taxi_trips"), city_layers(spark, data_dir)
-    return {"counts": upserts.update_block_counts(trips, layers, f"{out}/table", per_commit).count()}
+    counts = upserts.update_block_counts(trips, layers, f"{out}/table", per_commit, table_path(data_dir, "taxi_trips"))
+    return {"counts": counts.count()}
 
 
 def station_registry_upsert(spark: SparkSession, data_dir: str, out: str, *, per_commit: int = 1) -> Report:
     """Merge new bike deliveries into the station registry in OUT/table."""
     stations, rides = read_tables(spark, data_dir, "stations", "bike_trips")
-    return {"stations": upserts.update_station_registry(stations, rides, f"{out}/table", per_commit).count()}
+    landing = table_path(data_dir, "bike_trips")
+    return {"stations": upserts.update_station_registry(stations, rides, f"{out}/table", per_commit, landing).count()}
 
 
 def approx_distinct_bikes(spark: SparkSession, data_dir: str, out: str, *, per_commit: int = 1) -> Report:
     """Add new rides to the monthly sketches in OUT/sketches, and estimate distinct bikes into OUT/bikes."""
     table = MergedTable(spark, f"{out}/sketches")
     before = table.progress or {}
-    sketches = estimates.update_bike_sketches(read_table(spark, data_dir, "bike_trips"), table.folder, per_commit)
+    rides, landing = read_table(spark, data_dir, "bike_trips"), table_path(data_dir, "bike_trips")
+    sketches = estimates.update_bike_sketches(rides, table.folder, per_commit, landing)
     replace_output(estimates.bikes_per_year(sketches), f"{out}/bikes")
     return {"months": sorted(month for month, seen in table.progress.items() if seen != before.get(month))}
 

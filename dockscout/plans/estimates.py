@@ -31,7 +31,7 @@ def monthly_bike_sketches(rides: DataFrame) -> DataFrame:
     )
 
 
-def update_bike_sketches(rides: DataFrame, folder: str, per_commit: int = 1) -> DataFrame:
+def update_bike_sketches(rides: DataFrame, folder: str, per_commit: int = 1, landing: str | None = None) -> DataFrame:
     """Keep ``monthly_bike_sketches`` in a stored table. Further rides of a month are merged into its sketches."""
 
     def fold(sketches: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def update_bike_sketches(rides: DataFrame, folder: str, per_commit: int = 1) ->
         return sketches.groupBy("station_id", "file_month").agg(*totals)
 
     table = MergedTable(rides.sparkSession, folder, part_by="file_month")
-    return apply_deliveries(table, rides, "ride_id", folding(table, monthly_bike_sketches, fold), per_commit)
+    return apply_deliveries(table, rides, "ride_id", folding(table, monthly_bike_sketches, fold), per_commit, landing)
 
 
 def bikes_per_year(sketches: DataFrame) -> DataFrame:

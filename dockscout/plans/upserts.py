@@ -2,7 +2,8 @@
 
 A table records which rows it holds, in the same commit as the rows. So a delivery that comes again changes nothing,
 a month may come in parts, and a run that was stopped goes on with the first delivery that is missing. Every merge here
-gives the same table whatever the order of the deliveries, which lets a backfill commit several at a time.
+gives the same table whatever the order of the deliveries, which lets a backfill commit several at a time. Given the
+``landing`` that the rows were read from, an update opens only the files that it has not seen.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from dockscout.operators.trips import COORDINATES, filter_metered, rides_as_trip
 from dockscout.plans.rankings import block_activity, city_layers
 from dockscout.sinks.deliveries import Progress, apply_deliveries, folding
 from dockscout.sinks.merged_table import MergedTable, month_of
-from dockscout.sources.tables import read_table, read_tables
+from dockscout.sources.tables import read_table, read_tables, table_path
 from dockscout.storage import materialize, scratch_folder
 
 # The named queries build their tables from nothing, so they can afford to lose more work to a stop than the jobs.
@@ -26,7 +27,7 @@ BACKFILL_PER_COMMIT = 8
 TRIP_IDENTITY = ("pickup_datetime", "dropoff_datetime", "vendor_id", *COORDINATES)
 
 
-def update_trip_records(trips: DataFrame, folder: str, per_commit: int = 1) -> DataFrame:
+def update_trip_records(trips: DataFrame, folder: str, per_commit: int = 1, landing: str | None = None) -> DataFrame:
     """Keep each trip's whole record with the highest ``trip_id``, its ``first_trip_id`` and its ``n_versions``.
 
     The table is divided by the month of the pickup, which a correction cannot change, and a delivery writes only its
@@ -59,10 +60,12 @@ def update_trip_records(trips: DataFrame, folder: str, per_commit: int = 1) -> D
         single = new.join(repeated, "identity", "left_anti")
         table.upsert(single.select(*records.columns).union(merged.select(*records.columns)), progress)
 
-    return apply_deliveries(table, trips, "trip_id", upsert, per_commit, copies_count=False)
+    return apply_deliveries(table, trips, "trip_id", upsert, per_commit, landing, copies_count=False)
 
 
-def update_block_counts(trips: DataFrame, layers: CityLayers, folder: str, per_commit: int = 1) -> DataFrame:
+def update_block_counts(
+    trips: DataFrame, layers: CityLayers, folder: str, per_commit: int = 1, landing: str | None = None
+) -> DataFrame:
     """Keep short-trip counts per pickup month and block. A late row adds to the month that it belongs to."""
 
     def prepare(delivery: DataFrame) -> DataFrame:
@@ -79,10 +82,12 @@ def update_block_counts(trips: DataFrame, layers: CityLayers, folder: str, per_c
         )
 
     table = MergedTable(trips.sparkSession, folder, part_by="left(trip_month, 4)")
-    return apply_deliveries(table, trips, "trip_id", folding(table, prepare, fold), per_commit)
+    return apply_deliveries(table, trips, "trip_id", folding(table, prepare, fold), per_commit, landing)
 
 
-def update_station_registry(stations: DataFrame, rides: DataFrame, folder: str, per_commit: int = 1) -> DataFrame:
+def update_station_registry(
+    stations: DataFrame, rides: DataFrame, folder: str, per_commit: int = 1, landing: str | None = None
+) -> DataFrame:
     """Start from the station list, and keep each station's name and position as its latest ride shows them.
 
     The registry remembers which sighting it holds, so that a late row never overwrites a newer one.
@@ -106,7 +111,7 @@ def update_station_registry(stations: DataFrame, rides: DataFrame, folder: str,
         first_rows = stations.selectExpr("*", f"row_number() OVER (PARTITION BY station_id ORDER BY {order}) AS place")
         listed = first_rows.where("place = 1").selectExpr("station_id", "true AS listed", *site)
         table.replace(prepare(rides.limit(0)).unionByName(listed, allowMissingColumns=True), progress={})
-    registry = apply_deliveries(table, rides, "ride_id", folding(table, prepare, fold), per_commit)
+    registry = apply_deliveries(table, rides, "ride_id", folding(table, prepare, fold), per_commit, landing)
     return registry.selectExpr("station_id", *site, "sighting.datetime AS last_seen", "listed")
 
 
@@ -115,8 +120,8 @@ def upsert_taxi_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The job of the same name in ``jobs.incremental`` does this in a folder that lasts from run to run.
     """
-    trips = read_table(spark, data_dir, "taxi_trips")
-    records = update_trip_records(trips, scratch_folder(spark, "trip-records"), BACKFILL_PER_COMMIT)
+    trips, folder = read_table(spark, data_dir, "taxi_trips"), scratch_folder(spark, "trip-records")
+    records = update_trip_records(trips, folder, BACKFILL_PER_COMMIT, table_path(data_dir, "taxi_trips"))
     return records.select("trip_id", "first_trip_id", "n_versions", "file_month", "tip_amount", "total_amount")
 
 
@@ -126,7 +131,8 @@ def monthly_block_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     The job of the same name in ``jobs.incremental`` does this in a folder that lasts from run to run.
     """
     trips, layers = read_table(spark, data_dir, "taxi_trips"), city_layers(spark, data_dir)
-    return update_block_counts(trips, layers, scratch_folder(spark, "block-counts"), BACKFILL_PER_COMMIT)
+    folder = scratch_folder(spark, "block-counts")
+    return update_block_counts(trips, layers, folder, BACKFILL_PER_COMMIT, table_path(data_dir, "taxi_trips"))
 
 
 def station_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,4 +141,5 @@ def station_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     The job of the same name in ``jobs.incremental`` does this in a folder that lasts from run to run.
     """
     stations, rides = read_tables(spark, data_dir, "stations", "bike_trips")
-    return update_station_registry(stations, rides, scratch_folder(spark, "station-registry"), BACKFILL_PER_COMMIT)
+    folder = scratch_folder(spark, "station-registry")
+    return update_station_registry(stations, rides, folder, BACKFILL_PER_COMMIT, table_path(data_dir, "bike_trips"))

@@ -1,48 +1,73 @@
 """Applying monthly deliveries to a stored table so that every row counts once, however the rows are handed over.
 
-The table's progress holds, for each ``file_month``, the checksums of the deliveries that it has seen and receipts for
-the ids that it has taken. A delivery with a known checksum is skipped. Any other delivery of a known month, be it a
-further file or the whole month again with more rows, is compared with that month's receipts, and only what they lack
-is applied.
+The table's progress names, for each ``file_month``, receipts for the ids that it has taken. Deliveries are told apart
+in one of two ways:
+
+- Rows that lie in a *landing* folder are tracked by file. A manifest beside each receipt lists its files by path, size
+  and time, and a listed file is never opened again. A further file adds all its rows. Only if a listed file has
+  changed or gone are the new ones compared with the receipts, as its replacement.
+- Any other rows are tracked by a checksum per month, which takes a scan of their ids. An unknown checksum of a known
+  month is compared with the receipts, and only what they lack is applied.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockscout.sinks.merged_table import MergedTable
-from dockscout.storage import materialize
+from dockscout.storage import Folder, materialize
 
 Progress = dict[str, list[dict[str, str]]]
 Apply = Callable[[DataFrame, Progress], None]
 Step = Callable[[DataFrame], DataFrame]
 
+# Spark evaluates a filter on this while it lists files, and so opens none that fails it.
+_FILE_KEY = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
 
 def apply_deliveries(
-    table: MergedTable, rows: DataFrame, record_id: str, apply: Apply, per_commit: int, copies_count: bool = True
+    table: MergedTable,
+    rows: DataFrame,
+    record_id: str,
+    apply: Apply,
+    per_commit: int,
+    landing: str | None = None,
+    copies_count: bool = True,
 ) -> DataFrame:
     """Hand the rows that the table lacks to ``apply``, oldest month first, and return the table.
 
     ``apply`` has to commit them together with the progress that it is given. A stop loses the work of at most
-    ``per_commit`` months. Rows with the same ``record_id`` must be equal. If such ``copies_count``, a record is
-    applied as often as the delivery with most copies has it; otherwise no later delivery brings it again.
+    ``per_commit`` months. If ``rows`` are all that a file or folder holds, name it as the ``landing``.
+
+    Rows with the same ``record_id`` must be equal. If such ``copies_count``, a record is applied as often as one
+    delivery, or the landing at one time, has held it; otherwise no later delivery brings it again.
     """
     progress: Progress = table.progress or {}
-    seen = {(month, entry["checksum"]) for month, entries in progress.items() for entry in entries}
-    for pending in map(dict, batched(sorted(_checksums(rows, record_id) - seen), per_commit)):
-        fresh = rows.where(F.col("file_month").isin(*pending))
-        if earlier := {f"{table.folder}/{entry['receipt']}" for month in pending for entry in progress.get(month, ())}:
-            taken = rows.sparkSession.read.parquet(*earlier).where(F.col("file_month").isin(*pending))
+    source = _NewFiles(rows, landing, table, progress) if landing else _NewChecksums(rows, record_id, progress)
+    for months in batched(sorted(source.waiting), per_commit):
+        in_months, key = F.col("file_month").isin(*months), ["file_month", record_id]
+        delivered = source.read(months).where(in_months)
+        fresh, receipt = delivered.drop("_file"), delivered.select(*key, "_file", F.lit(False).alias("_skipped"))
+        earlier = {f"{table.folder}/{entry['receipt']}" for month in months for entry in progress.get(month, ())}
+        if earlier and (not copies_count or source.may_repeat(months)):
+            recorded = rows.sparkSession.read.schema(receipt.schema).parquet(*earlier).where(in_months)
+            taken = recorded.where("_skipped IS NOT TRUE").select(*key)
+            if copies_count:
+                taken = taken.exceptAll(recorded.where(_is_among("_file", source.standing(months))).select(*key))
             fresh = materialize(_not_yet_taken(fresh, taken, copies_count))
-        receipt = f"receipts/{uuid.uuid4().hex}"
-        fresh.select("file_month", record_id).write.parquet(f"{table.folder}/{receipt}")
-        for month, checksum in pending.items():
-            progress.setdefault(month, []).append({"checksum": checksum, "receipt": receipt})
+            applied = fresh.select(*key, F.lit(None), F.lit(False))
+            receipt = receipt.withColumn("_skipped", F.lit(True)).union(applied)
+        name = f"receipts/{uuid.uuid4().hex}"
+        receipt.write.parquet(f"{table.folder}/{name}")
+        for month, entry in source.record(months, name).items():
+            progress.setdefault(month, []).append({**entry, "receipt": name})
         apply(fresh, progress)
     if table.progress is None:
         apply(rows.limit(0), progress)
@@ -58,10 +83,85 @@ def folding(table: MergedTable, prepare: Step, fold: Step) -> Apply:
     return merge
 
 
-def _checksums(rows: DataFrame, record_id: str) -> set[tuple[str, str]]:
-    """Each month with the number of its rows and the sum of their ids' hashes. Only these two columns are read."""
-    checksum = F.concat_ws(" ", F.count("*"), F.sum(F.xxhash64(record_id).cast("decimal(38, 0)")))
-    return set(map(tuple, rows.groupBy("file_month").agg(checksum).collect()))
+class _NewChecksums:
+    """The months that are ``waiting``, by the number of their rows and the sum of their ids' hashes."""
+
+    def __init__(self, rows: DataFrame, record_id: str, progress: Progress):
+        seen = {(month, entry.get("checksum")) for month, entries in progress.items() for entry in entries}
+        checksum = F.concat_ws(" ", F.count("*"), F.sum(F.xxhash64(record_id).cast("decimal(38, 0)")))
+        self.waiting = dict(set(map(tuple, rows.groupBy("file_month").agg(checksum).collect())) - seen)
+        self._rows = rows
+
+    def read(self, months: Collection[str]) -> DataFrame:
+        return self._rows.withColumn("_file", F.lit(None).cast("bigint"))
+
+    def may_repeat(self, months: Collection[str]) -> bool:
+        return True
+
+    def standing(self, months: Collection[str]) -> set[int]:
+        return set()
+
+    def record(self, months: Collection[str], receipt: str) -> dict[str, dict[str, str]]:
+        return {month: {"checksum": self.waiting[month]} for month in months}
+
+
+class _NewFiles:
+    """The months that are ``waiting``, each with its files. A file may hold several, and is done after the last."""
+
+    def __init__(self, rows: DataFrame, landing: str, table: MergedTable, progress: Progress):
+        self._rows, self._progress, self._folder = rows, progress, Folder(rows.sparkSession, table.folder)
+        listing = rows.sparkSession.read.format("binaryFile").load(landing)
+        self._paths: dict[int, str] = dict(listing.selectExpr(_FILE_KEY, "path").collect())
+
+        self._applied: dict[str, set[int]] = defaultdict(set)
+        self._months_in: dict[int, int] = {}
+        for manifest in {entry.get("manifest") for entries in progress.values() for entry in entries} - {None}:
+            for file in json.loads(self._folder.read_text(manifest)):
+                self._applied[file["month"]].add(file["key"])
+                self._months_in[file["key"]] = file["months"]
+        months_done = Counter(key for keys in self._applied.values() for key in keys)
+        unfinished = [key for key in self._paths if months_done[key] != self._months_in.get(key)]
+
+        found = self._files(unfinished).select("_file", "file_month").distinct().collect()
+        self._months_in |= dict(Counter(key for key, _ in found))
+        self.waiting: dict[str, set[int]] = {}
+        for key, month in found:
+            if key not in self._applied[month]:
+                self.waiting.setdefault(month, set()).add(key)
+
+    def read(self, months: Collection[str]) -> DataFrame:
+        """The waiting files. Of one that a stop has left half done, the finished months stay out."""
+        files = set().union(*(self.waiting[month] for month in months))
+        rows = self._files(files)
+        for month in months:
+            if finished := files & self._applied[month]:
+                rows = rows.where((F.col("file_month") != month) | ~_is_among("_file", finished))
+        return rows
+
+    def may_repeat(self, months: Collection[str]) -> bool:
+        """Whether the table has rows of these months that no file of the landing vouches for any more."""
+        by_checksum = any("checksum" in entry for month in months for entry in self._progress.get(month, ()))
+        return by_checksum or any(key not in self._paths for month in months for key in self._applied[month])
+
+    def standing(self, months: Collection[str]) -> set[int]:
+        """The applied files that are still there, unchanged."""
+        return {key for month in months for key in self._applied[month] if key in self._paths}
+
+    def record(self, months: Collection[str], receipt: str) -> dict[str, dict[str, str]]:
+        files = [
+            {"month": month, "key": key, "path": self._paths[key], "months": self._months_in[key]}
+            for month in months
+            for key in self.waiting[month]
+        ]
+        self._folder.create_text(f"{receipt}.json", json.dumps(files))
+        return dict.fromkeys(months, {"manifest": f"{receipt}.json"})
+
+    def _files(self, keys: Collection[int]) -> DataFrame:
+        return self._rows.where(_is_among(_FILE_KEY, keys)).withColumn("_file", F.expr(_FILE_KEY))
+
+
+def _is_among(value: str, keys: Collection[int]) -> Column:
+    return F.expr(f"{value} IN ({', '.join(f'{key}L' for key in keys)})" if keys else "false")
 
 
 def _not_yet_taken(delivered: DataFrame, taken: DataFrame, copies_count: bool) -> DataFrame:

@@ -80,9 +80,14 @@ def schema_of(table: str) -> str:
     return ", ".join(f"{column} {data_type}" for column, data_type in TABLES[table].items())
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where a table lies, as one file or as a folder of files."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(schema_of(table)).parquet(f"{data_dir}/{table}.parquet")
+    """Read ``<data_dir>/<table>.parquet`` with its declared schema."""
+    return spark.read.schema(schema_of(table)).parquet(table_path(data_dir, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

@@ -4,12 +4,15 @@ import itertools
 import os
 from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from dockscout.operators.geocoding import CityLayers
 from dockscout.plans import estimates, upserts
 from dockscout.sinks.merged_table import MAX_LAYERS, MergedTable, overwrite_by
+from dockscout.sources.tables import read_table, table_path
 from dockscout.storage import Folder
 from dockscout.streaming import boards, bursts, ingest, matches
 from dockscout.streaming.runtime import job_table, watch_table
@@ -142,6 +145,68 @@ def test_a_month_in_parts_equals_the_month_at_once(spark, tmp_path, blocks, boro
     assert len(MergedTable(spark, f"{tmp_path}/parts").progress["2014-01"]) == 3
 
 
+class RideFiles:
+    """A folder of files with rides, and a table that counts them by month."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder, self.landing = spark, str(folder), Path(table_path(folder, "bike_trips"))
+        self.landing.mkdir()
+
+    def write(self, name, *ids):
+        """The tens of an id are its month."""
+        rides = [ride(no, 1, bike_id=no, month=f"2014-0{no // 10}") for no in ids]
+        pq.write_table(table(self.spark, "bike_trips", rides).toArrow(), self.landing / name)
+
+    def ruin(self, name):
+        """Deliberately corrupt a file, keeping its size and time, so that whoever opens it again fails."""
+        before = (self.landing / name).stat()
+        (self.landing / name).write_bytes(bytes(before.st_size))
+        os.utime(self.landing / name, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    def count(self, by_file=True):
+        rides, landing = read_table(self.spark, self.folder, "bike_trips"), str(self.landing) if by_file else None
+        sketches = estimates.update_bike_sketches(rides, f"{self.folder}/table", 2, landing)
+        return [count for _, count in rows_of(sketches.select("file_month", "rides"))]
+
+
+def test_old_files_stay_closed_and_a_row_in_two_files_counts_twice(spark, tmp_path):
+    files = RideFiles(spark, tmp_path)
+    files.write("first file+.parquet", 11, 12, 21)
+    assert files.count() == [2, 1]
+    files.ruin("first file+.parquet")
+    files.write("second.parquet", 12, 13)
+    assert files.count() == [4, 1]
+    files.ruin("second.parquet")
+    assert files.count() == [4, 1]
+
+
+def test_files_that_grow_or_are_renamed_add_only_their_new_rows(spark, tmp_path):
+    files = RideFiles(spark, tmp_path)
+    files.write("a.parquet", 11, 12)
+    assert files.count(by_file=False) == [2]
+    files.write("b.parquet", 13)
+    assert files.count() == [3]
+    files.write("b.parquet", 12, 13, 14)
+    assert files.count() == [5]
+    (files.landing / "a.parquet").rename(files.landing / "c.parquet")
+    assert files.count() == [5]
+
+
+def test_a_file_of_many_months_is_finished_after_a_stop(spark, tmp_path, monkeypatch):
+    files, merge = RideFiles(spark, tmp_path), MergedTable.merge
+
+    def dying(*arguments):
+        merge(*arguments)
+        raise OSError("power cut")
+
+    files.write("a.parquet", 11, 21, 31)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(MergedTable, "merge", dying)
+        files.count()
+    files.write("b.parquet", 22)
+    assert files.count() == [1, 2, 1]
+
+
 def test_block_counts_resume_and_take_late_rows(spark, tmp_path, blocks, boroughs, stopped):
     rows = [trip(1, HERE, time="2014-01-31 23:59"), trip(2, HERE, THERE, time="2014-01-02", month="2014-04")]
     trips, layers = table(spark, "taxi_trips", rows), CityLayers.build(blocks, boroughs)
