@@ -69,3 +69,15 @@ SELECT from_station_id, start_station_id AS to_station_id, count(*) AS moves, co
        max(start_time) AS last_move
 FROM rides WHERE from_station_id <> start_station_id GROUP BY ALL
 """
+
+DAILY_SURPLUSES = """
+WITH ends AS (
+    SELECT ride_id, start_time::DATE AS ride_date, unnest([-1, 1]) AS change,
+           unnest([start_station_id, end_station_id]) AS station_id,
+           unnest([start_longitude, end_longitude]) AS lon, unnest([start_latitude, end_latitude]) AS lat
+    FROM (SELECT DISTINCT * FROM bike_trips) WHERE start_time IS NOT NULL),
+usable AS (
+    FROM ends WHERE station_id IS NOT NULL AND abs(lon) <= 180 AND abs(lat) < 90 AND (lon != 0 OR lat != 0)
+    QUALIFY count(*) OVER (PARTITION BY ride_id) = 2)
+SELECT ride_date, station_id, sum(change) AS surplus, avg(lon) AS longitude, avg(lat) AS latitude
+FROM usable GROUP BY ALL"""
