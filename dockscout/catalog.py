@@ -20,6 +20,7 @@ from dockscout.plans import (
     placement,
     quality,
     rankings,
+    rebalancing,
     reconcile,
     stations,
     upserts,
@@ -40,6 +41,8 @@ QUERIES: tuple[Query, ...] = (
     candidates.period_candidate_map,
     layer_files.export_layer_geojson,
     layer_files.geojson_layer_study,
+    layer_files.zone_map_tiles,
+    rebalancing.bike_rebalancing_plan,
     validation.block_through_traffic,
     validation.candidate_backtest,
     rankings.busiest_blocks,

@@ -45,6 +45,8 @@ JOBS = (
     layers.buffer_zones,
     layers.points_within_zones,
     layers.export_layer_geojson,
+    layers.load_large_layer,
+    layers.zone_map_tiles,
     loading.load_taxi_trips,
     loading.load_bike_trips,
     loading.load_zone_layers,
@@ -85,6 +87,8 @@ ARGUMENT_HELP = {
     "neighborhoods": "GeoJSON of the neighborhoods",
     "mode": "bag: a station strikes out one ranking entry; set: all of its block's (default %(default)s)",
     "zones": "GeoJSON of any polygon layer: a file, folder or glob pattern",
+    "maps": "GeoJSON files, or folders that each hold the ordered parts of one",
+    "zooms": "the zoom levels to cut tiles for (default %(default)s)",
     "points": "Parquet with the columns longitude and latitude",
     "distance": "how far to grow each zone, in the layer's own units (default %(default)s)",
     "periods": "what to rank and pool: years such as 2009, months such as 2011-05, or each 'year' or 'month'",
@@ -99,7 +103,9 @@ ARGUMENT_HELP = {
 
 _OPTIONS_BY_TYPE = {
     Sequence[str]: {"nargs": "+"},
+    Sequence[int]: {"nargs": "+", "type": int},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     bool: {"action": "store_true"},
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +12,13 @@ from dockscout.jobs import Report
 from dockscout.operators.geocoding import CityLayers, join_within
 from dockscout.operators.measures import buffer_layer, hull_layer, zone_areas
 from dockscout.operators.ordering import number_rows
-from dockscout.plans.layer_files import export_layer, zones_with_area
+from dockscout.operators.tiling import TILE, cut_into_tiles
+from dockscout.plans.layer_files import ZOOMS, export_layer
 from dockscout.plans.layers import BUFFER_DEGREES, summarize_layer, summary_shapes
-from dockscout.sinks.geojson import with_properties, write_feature_lines, write_geojson
+from dockscout.sinks.geojson import with_properties, write_feature_lines, write_geojson, write_tiles
 from dockscout.sinks.outputs import replace_output
 from dockscout.sources import geojson
+from dockscout.sources.maps import Maps, read_maps, read_zones
 from dockscout.sources.tables import read_table
 from dockscout.storage import materialize
 
@@ -26,7 +28,7 @@ LINE_DELIMITED = (".geojsonl", ".ndjson")
 
 def read_layer(spark: SparkSession, path: str, properties: Mapping[str, str]) -> DataFrame:
     """Read a layer from FeatureCollections or from one feature per line, as the ending of its path tells."""
-    read = geojson.read_zone_lines if path.endswith(LINE_DELIMITED) else geojson.read_zones
+    read = geojson.read_zone_lines if path.endswith(LINE_DELIMITED) else read_zones
     return read(spark, [path], properties)
 
 
@@ -57,24 +59,42 @@ def block_layer_summary(spark: SparkSession, blocks: str, out: str, *, layout: s
     return {**summarize_layer(layer).first().asDict(), "files": files}
 
 
+def load_large_layer(spark: SparkSession, maps: Sequence[str], out: str) -> Report:
+    """Load maps of any size, each a GeoJSON file or a folder of its ordered parts, into the table OUT/zones."""
+    loaded = read_maps(spark, maps, parts_of=maps)
+    report = _quarantine(loaded, out)
+    replace_output(loaded.zones(geojson.BLOCK_PROPERTIES), f"{out}/zones")
+    return {"zones": spark.read.parquet(f"{out}/zones").count(), **report}
+
+
 def zone_hulls(spark: SparkSession, zones: str, out: str) -> Report:
     """Replace each zone of a layer by its convex hull, one feature per line, in OUT/hulls.geojsonl."""
-    hulls = hull_layer(_users_zones(spark, zones, out)).withColumn("geom_type", shapes.geometry_type("coordinates"))
+    layer, report = _users_zones(spark, zones, out)
+    hulls = hull_layer(layer).withColumn("geom_type", shapes.geometry_type("coordinates"))
     write_feature_lines(hulls, "zone_pos", f"{out}/hulls.geojsonl")
-    return {"folder": f"{out}/hulls.geojsonl"}
+    return {"folder": f"{out}/hulls.geojsonl", **report}
 
 
 def buffer_zones(spark: SparkSession, zones: str, out: str, *, distance: float = BUFFER_DEGREES) -> Report:
     """Grow each zone of a layer by a distance, one feature per line, in OUT/buffers.geojsonl."""
-    write_feature_lines(buffer_layer(_users_zones(spark, zones, out), distance), "zone_pos", f"{out}/buffers.geojsonl")
-    return {"folder": f"{out}/buffers.geojsonl"}
+    layer, report = _users_zones(spark, zones, out)
+    write_feature_lines(buffer_layer(layer, distance), "zone_pos", f"{out}/buffers.geojsonl")
+    return {"folder": f"{out}/buffers.geojsonl", **report}
 
 
 def points_within_zones(spark: SparkSession, points: str, zones: str, out: str) -> Report:
     """Pair each point with the position and properties of every zone around it, if any, as Parquet in OUT/points."""
-    layer = _users_zones(spark, zones, out)
+    layer, report = _users_zones(spark, zones, out)
     replace_output(join_within(spark.read.parquet(points), layer, ["props"]), f"{out}/points")
-    return {"folder": f"{out}/points"}
+    return {"folder": f"{out}/points", **report}
+
+
+def zone_map_tiles(spark: SparkSession, zones: str, out: str, *, zooms: Sequence[int] = ZOOMS) -> Report:
+    """Cut a layer into web-map tiles, each one FeatureCollection in OUT/tiles/zoom=Z/tile_x=X/tile_y=Y."""
+    layer, report = _users_zones(spark, zones, out)
+    pieces = cut_into_tiles(layer, ["zone_pos", "props"], zooms).withColumnRenamed("outline", "coordinates")
+    write_tiles(pieces.withColumn("geom_type", shapes.geometry_type("coordinates")), TILE, "zone_pos", f"{out}/tiles")
+    return {"folder": f"{out}/tiles", "tiles": pieces.select(*TILE).distinct().count(), **report}
 
 
 def export_layer_geojson(spark: SparkSession, data_dir: str, out: str) -> Report:
@@ -82,10 +102,19 @@ def export_layer_geojson(spark: SparkSession, data_dir: str, out: str) -> Report
     return {"lines": export_layer(read_table(spark, data_dir, "region_blocks"), f"{out}/map").count()}
 
 
-def _users_zones(spark: SparkSession, path: str, out: str) -> DataFrame:
-    """The zones of a file, folder or pattern. Unreadable files are listed with a reason in OUT/quarantine."""
+def _users_zones(spark: SparkSession, path: str, out: str) -> tuple[DataFrame, Report]:
+    """The zones with area of a file, folder or pattern, and how many of its maps were quarantined."""
     if path.endswith(LINE_DELIMITED):
-        return read_layer(spark, path, {})
-    files = geojson.parse_collections(geojson.read_layer_files(spark, [path]))
-    replace_output(files.select("file_name", "reason").dropna(), f"{out}/quarantine")
-    return geojson.as_one_layer(zones_with_area(files), {})
+        return read_layer(spark, path, {}), {"quarantined": 0}
+    loaded = read_maps(spark, [path])
+    report = _quarantine(loaded, out)
+    return geojson.as_one_layer(loaded.zones({}), {}, "map_name").where(shapes.area("coordinates") > 0), report
+
+
+def _quarantine(loaded: Maps, out: str) -> Report:
+    """List the unreadable maps with a reason in OUT/quarantine, and fail if no other is left."""
+    replace_output(loaded.unreadable(), f"{out}/quarantine")
+    found, quarantined = loaded.report.selectExpr("count(*)", "count(reason)").first()
+    if found == quarantined:
+        raise ValueError(f"No map is readable; {out}/quarantine has the reasons for the {found} that were found.")
+    return {"quarantined": quarantined}

@@ -53,7 +53,7 @@ def merge_bike_months(spark: SparkSession, ride_files: Sequence[str], out: str)
 def geocode_taxi_trips(spark: SparkSession, data_dir: str, out: str) -> Report:
     """Store every taxi trip with the block, borough and neighborhood of both ends in OUT/geocoded, by month."""
     tagged = tag_trips(*read_tables(spark, data_dir, "taxi_trips", "blocks", "boroughs", "neighborhoods"))
-    replace_output(tagged, f"{out}/geocoded", by_month=True)
+    replace_output(tagged, f"{out}/geocoded", divided_by=["file_month"])
     return {"folder": f"{out}/geocoded"}
 
 

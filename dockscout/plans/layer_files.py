@@ -1,4 +1,4 @@
-"""Zone layers as GeoJSON files: studying a user's own, and exporting a table as one."""
+"""Zone layers as GeoJSON files: studying a user's own, and exporting a table as one map or as tiles."""
 
 from __future__ import annotations
 
@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockscout.functions import shapes
+from dockscout.operators.frames import spread
 from dockscout.operators.measures import buffer_layer, layer_hull, with_hulls, zone_centroids
 from dockscout.operators.ordering import number_rows
+from dockscout.operators.tiling import cut_into_tiles
 from dockscout.plans.layers import BUFFER_DEGREES
 from dockscout.sinks.geojson import collection_lines, write_lines
 from dockscout.sources.geojson import parse_collections, zone_rows
 from dockscout.sources.tables import read_table
 from dockscout.storage import materialize, scratch_folder
 
+# The zoom levels of a county, a town and a neighborhood.
+ZOOMS = (10, 12, 14)
+
 
 def zones_with_area(collections: DataFrame) -> DataFrame:
     """The polygon features of the readable files, with ``file_name`` and their ``zone_pos`` among its features."""
@@ -38,10 +43,15 @@ def study_layers(zones: DataFrame, distance: float = BUFFER_DEGREES) -> DataFram
     return around.select("file_name", "zone_pos").join(layers, "file_name", "right")
 
 
+def layer_lines(blocks: DataFrame) -> DataFrame:
+    """A block layer as the numbered lines of one FeatureCollection."""
+    features = blocks.join(number_rows(blocks.select("zone_pos"), ["zone_pos"], "feature_id"), "zone_pos")
+    return materialize(collection_lines(features, keep=["feature_id", "objectid AS block_id"]))
+
+
 def export_layer(blocks: DataFrame, folder: str) -> DataFrame:
     """Write a block layer as ordered parts that join into one FeatureCollection, and return the lines written."""
-    features = blocks.join(number_rows(blocks.select("zone_pos"), ["zone_pos"], "feature_id"), "zone_pos")
-    lines = materialize(collection_lines(features, keep=["feature_id", "objectid AS block_id"]))
+    lines = layer_lines(blocks)
     write_lines(lines, folder)
     return lines
 
@@ -57,3 +67,12 @@ def export_layer_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     The job of the same name in ``jobs.layers`` writes the map to a folder of the caller's choice.
     """
     return export_layer(read_table(spark, data_dir, "region_blocks"), scratch_folder(spark, "layer-map"))
+
+
+def zone_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region's blocks cut along web-map tiles at three zoom levels, for a layer too large to view as one map.
+
+    The job of the same name in ``jobs.layers`` writes each tile of a GeoJSON layer as a map of its own.
+    """
+    blocks = read_table(spark, data_dir, "region_blocks").selectExpr("objectid AS block_id", "coordinates")
+    return cut_into_tiles(spread(blocks), ["block_id"], ZOOMS).withColumnRenamed("share", "block_share")

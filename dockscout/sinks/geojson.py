@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockscout.sinks.outputs import replace_output
@@ -13,6 +13,8 @@ from dockscout.storage import Folder
 LAYOUTS = ("document", "parts", "lines")
 DOCUMENT_NAME = "map.geojson"
 
+_OPENING, _CLOSING = '{"type": "FeatureCollection", "features": [', "]}"
+
 
 def with_properties(zones: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Append columns to ``props``, leaving the text of the properties that are already there untouched."""
@@ -53,7 +55,7 @@ def collection_lines(features: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     count = features.count()
     text = F.concat(feature_text("feature_id"), F.when(F.col("feature_id") < count - 1, ",").otherwise(""))
     members = features.withColumn("line_text", text).selectExpr("feature_id + 2 AS line_no", *keep, "line_text")
-    brackets = f"""stack(2, 1L, '{{"type": "FeatureCollection", "features": [', {count + 2}L, ']}}')"""
+    brackets = f"stack(2, 1L, '{_OPENING}', {count + 2}L, '{_CLOSING}')"
     around = features.sparkSession.range(1).selectExpr(f"{brackets} AS (line_no, line_text)")
     return members.unionByName(around, allowMissingColumns=True)
 
@@ -71,3 +73,15 @@ def write_lines(lines: DataFrame, folder: str, as_document: bool = False) -> lis
 def write_feature_lines(zones: DataFrame, zone_id: str, folder: str) -> None:
     """Write one feature per line, keyed by ``zone_id``, replacing an earlier map. Nothing is shuffled."""
     replace_output(zones.select(feature_text(zone_id)), folder, "text")
+
+
+def write_tiles(pieces: DataFrame, tile: Sequence[str], zone_id: str, folder: str) -> None:
+    """Write one FeatureCollection per ``tile``, in subfolders named by these columns, in place of all earlier tiles.
+
+    A tile's features stream into its file in the order of ``zone_id``; it is never held as one value.
+    """
+    in_tile = Window.partitionBy(*tile).orderBy(zone_id)
+    opening = F.when(F.lag(zone_id).over(in_tile).isNull(), f"{_OPENING}\n").otherwise("")
+    closing = F.when(F.lead(zone_id).over(in_tile).isNull(), f"\n{_CLOSING}").otherwise(",")
+    lines = pieces.select(*tile, F.concat(opening, feature_text(zone_id), closing).alias("line_text"))
+    replace_output(lines, folder, "text", divided_by=tile, maxRecordsPerFile=0)

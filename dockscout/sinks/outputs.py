@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from dockscout.storage import Folder
 
-# What a finished or interrupted write leaves in its folder: markers, parts, maps and months.
-_OUTPUT_ENTRY = re.compile(r"[_.].*|part-.*|map(-\d+)?\.geojson|file_month=.*")
+# What a finished or interrupted write leaves in its folder: markers, parts, maps, months and zoom levels.
+_OUTPUT_ENTRY = re.compile(r"[_.].*|part-.*|map(-\d+)?\.geojson|(file_month|zoom)=.*")
 
 
 def replace_output(
-    rows: DataFrame, folder: str, file_format: str = "parquet", by_month: bool = False, **options: object
+    rows: DataFrame, folder: str, file_format: str = "parquet", divided_by: Sequence[str] = (), **options: object
 ) -> None:
     """Have Spark overwrite an output folder. A folder that holds anything but earlier output is refused."""
     foreign = [name for name in Folder(rows.sparkSession, folder).names() if not _OUTPUT_ENTRY.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{folder} is not an output folder: it holds {foreign[0]}")
     writer = rows.write.format(file_format).mode("overwrite").options(partitionOverwriteMode="static", **options)
-    (writer.partitionBy("file_month") if by_month else writer).save(folder)
+    (writer.partitionBy(*divided_by) if divided_by else writer).save(folder)

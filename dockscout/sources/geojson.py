@@ -17,35 +17,23 @@ BLOCK_PROPERTIES = {"OBJECTID": "bigint", "GEOID": "string"}
 BOROUGH_PROPERTIES = {"boroname": "string"}
 NEIGHBORHOOD_PROPERTIES = {"neighborhood": "string", "borough": "string"}
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 # The text up to the first comma that stands outside all strings and directly before a closing bracket.
 _UP_TO_STRAY_COMMA = r'^((?:[^",]++|"(?:[^"\\]++|\\.)*+"|,(?!\s*+\]))*+,)'
 _PLACEHOLDER = "after a stray comma"
 
 
 def read_layer_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Whole files as ``file_name`` and ``file_text``. A FeatureCollection is one JSON value and cannot be split."""
+    """Small files, whole, as ``file_name`` and ``file_text``. For those of any size see ``sources.maps``."""
     files = spark.read.format("binaryFile").load(list(paths))
     without_byte_order_mark = F.ltrim(F.col("content").cast("string"), F.lit("\ufeff"))
     return files.select(decoded("_metadata.file_name").alias("file_name"), without_byte_order_mark.alias("file_text"))
 
 
-def read_zones(spark: SparkSession, paths: Sequence[str], properties: Mapping[str, str]) -> DataFrame:
-    """Read FeatureCollection files as one layer, numbered in file order. Features without polygons are left out.
-
-    An unreadable file fails the job, since a partly read layer would silently misplace trips. So does a layer in which
-    no zone has the first of the ``properties``: that is the wrong file.
-    """
-    files = parse_collections(read_layer_files(spark, paths))
-    failure = F.raise_error(F.format_string("Cannot read the layer %s: %s", "file_name", "reason"))
-    readable = files.withColumn("features", F.coalesce("features", failure))
-    return as_one_layer(zone_rows(readable, properties), properties)
-
-
 def read_zone_lines(spark: SparkSession, paths: Sequence[str], properties: Mapping[str, str]) -> DataFrame:
     """Read a layer that has one feature per line. Such files can be split, so they may be of any size."""
     lines = read_lines(spark, paths).selectExpr("file_name", "line_no AS zone_pos", "line_text AS feature")
-    zones = _describe_features(lines.where("trim(feature) != ''"), properties, mode="FAILFAST")
+    zones = describe_features(lines.where("trim(feature) != ''"), properties, mode="FAILFAST")
     return as_one_layer(zones, properties)
 
 
@@ -61,7 +49,7 @@ def parse_collections(files: DataFrame) -> DataFrame:
     schema = "document struct<features: array<string>>, complete boolean, error string"
     parsed = with_computed(
         files.withColumn("patched", patched),
-        json=F.from_json(wrapped, schema, _STRICT_JSON),
+        json=F.from_json(wrapped, schema, STRICT_JSON),
         repaired=F.expr("patched != file_text"),
     ).withColumn("items", F.col("json.document.features"))
     reason = f"""
@@ -75,12 +63,12 @@ def parse_collections(files: DataFrame) -> DataFrame:
 def zone_rows(collections: DataFrame, properties: Mapping[str, str]) -> DataFrame:
     """One row per feature of the readable files; ``zone_pos`` counts from 0 within a file."""
     features = collections.selectExpr("file_name", "repaired", "posexplode(features) AS (zone_pos, feature)")
-    described = _describe_features(features, properties, mode="PERMISSIVE")
+    described = describe_features(features, properties, mode="PERMISSIVE")
     return described.withColumn("zone_pos", F.col("zone_pos").cast("bigint"))
 
 
-def _describe_features(features: DataFrame, properties: Mapping[str, str], mode: str) -> DataFrame:
-    """Coordinates are first kept as text, because their depth depends on the geometry's type."""
+def describe_features(features: DataFrame, properties: Mapping[str, str], mode: str) -> DataFrame:
+    """Take the JSON text ``feature`` apart. Coordinates are first kept as text, as their depth depends on the type."""
     schema = "properties string, geometry struct<type: string, coordinates: string>"
     parts = with_computed(features, parts=F.from_json("feature", schema, {"mode": mode})).drop("feature")
     polygons = """
@@ -96,13 +84,13 @@ def _describe_features(features: DataFrame, properties: Mapping[str, str], mode:
     )
 
 
-def as_one_layer(zones: DataFrame, properties: Mapping[str, str]) -> DataFrame:
-    """Shift each file's positions by the extent of the files before it. The zones themselves are not shuffled."""
+def as_one_layer(zones: DataFrame, properties: Mapping[str, str], origin: str = "file_name") -> DataFrame:
+    """Shift the positions in each ``origin`` by the extent of those before it. The zones are not shuffled."""
     zones = materialize(zones)
-    shift = "sum(max(zone_pos) - min(zone_pos) + 1) OVER (ORDER BY file_name) - max(zone_pos) - 1 AS shift"
-    shifted = zones.join(side_table(zones.groupBy("file_name").agg(F.expr(shift))), "file_name")
+    shift = f"sum(max(zone_pos) - min(zone_pos) + 1) OVER (ORDER BY {origin}) - max(zone_pos) - 1 AS shift"
+    shifted = zones.join(side_table(zones.groupBy(origin).agg(F.expr(shift))), origin)
     numbered = shifted.selectExpr("* EXCEPT (zone_pos, shift)", "zone_pos + shift AS zone_pos")
-    layer = numbered.where("coordinates IS NOT NULL").drop("file_name", "repaired")
+    layer = numbered.where("coordinates IS NOT NULL").drop(origin)
     key = next(iter(properties), None)
     if key and layer.where(F.col(key.lower()).isNotNull()).isEmpty() and not layer.isEmpty():
         raise ValueError(f"No zone of the layer has the property {key}.")

@@ -99,6 +99,11 @@ class Folder:
     def _child(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(self.path, name)
 
+    @property
+    def full_path(self) -> str:
+        """The absolute path with its file system, as in ``hdfs://host/maps``."""
+        return self._files.makeQualified(self._jvm.org.apache.hadoop.fs.Path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

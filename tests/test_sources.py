@@ -10,7 +10,7 @@ from dockscout.functions import text
 from dockscout.plans.common_sql import TAXI_FIELDS
 from dockscout.plans.loading import ZONE_PROPERTIES, merge_lines
 from dockscout.plans.loading_sql import IS_MALFORMED
-from dockscout.sources import bike, geojson, saved, taxi
+from dockscout.sources import bike, geojson, maps, saved, taxi
 from dockscout.sources.lines import files_by_month, read_lines
 from dockscout.sources.tables import read_table
 from tests.helpers import also_on_odd_city, at, box, frame, lines, rows_of, table
@@ -136,15 +136,15 @@ def test_features_without_polygons_keep_their_place(spark):
 def test_an_unreadable_layer_fails_the_job(spark, tmp_path):
     (tmp_path / "blocks.geojson").write_text(f'{{"features": [{FEATURE}')
     with pytest.raises(Exception, match="Cannot read the layer blocks.geojson"):
-        geojson.read_zones(spark, [str(tmp_path)], geojson.BLOCK_PROPERTIES)
+        maps.read_zones(spark, [str(tmp_path)], geojson.BLOCK_PROPERTIES)
 
 
 def test_a_layer_may_have_a_byte_order_mark_but_must_be_of_the_right_kind(spark, tmp_path):
     (tmp_path / "my blocks.geojson").write_text(f'{{"features": [{FEATURE}]}}', encoding="utf-8-sig")
     assert geojson.read_layer_files(spark, [str(tmp_path)]).first().file_name == "my blocks.geojson"
-    assert geojson.read_zones(spark, [str(tmp_path)], geojson.BLOCK_PROPERTIES).first().objectid == 7
+    assert maps.read_zones(spark, [str(tmp_path)], geojson.BLOCK_PROPERTIES).first().objectid == 7
     with pytest.raises(ValueError, match="boroname"):
-        geojson.read_zones(spark, [str(tmp_path)], geojson.BOROUGH_PROPERTIES)
+        maps.read_zones(spark, [str(tmp_path)], geojson.BOROUGH_PROPERTIES)
 
 
 def test_saved_rankings_and_served_ids(spark):
