@@ -1,28 +1,36 @@
-"""A web page as lines of plain text, in which blank lines stand for the markup and the boilerplate between blocks."""
+"""A web page as lines of plain text, in which blank lines stand for the markup between blocks.
+
+All visible text becomes lines. Tags and class names delete none of it: they only set how far apart lines stand and how
+much each counts, and the distribution of those lengths decides what the article is.
+"""
 
 from __future__ import annotations
 
 import html
 import re
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 # HTML elements by what they mean for the text in and around them.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNPARSED = frozenset("iframe noembed noframes noscript script style textarea title".split())
-_BOILERPLATE = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
-_PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+_CONTROLS = frozenset("audio button canvas object select svg template video".split())
+_FURNITURE = frozenset("aside dialog footer menu nav".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | {"blockquote", "p", "pre"}
 _ENDED_BY_SIBLING = frozenset("dd dt li td th".split())
-# The blank lines that the edge of a container is worth.
+# The blank lines that the edge of a box is worth.
 _EDGE_LINES = {"section": 1, "center": 1, "div": 2, "td": 2, "main": 3, "article": 3}
 _BLOCKS = frozenset(
     """address aside body br caption details dialog dl fieldset figcaption figure footer form header hgroup hr html
     menu nav ol summary table tr ul""".split()
 ).union(_PROSE, _ENDED_BY_SIBLING, _EDGE_LINES)
 
-# Words in a class, id or role that mark an element as no part of the article.
-_BOILERPLATE_LABELS = frozenset(
+# Words in a class, id or role that name the furniture around an article.
+_FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog announcement aside banner
     breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright
     dialog disclaimer discussion disqus feedback foot footer gdpr login masthead menu modal nav navbar navigation
@@ -30,8 +38,22 @@ _BOILERPLATE_LABELS = frozenset(
     responses search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar topnav
     widget""".split()
 )
-_HEADER_LABELS = frozenset({"header", "head"})
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_HEADER_WORDS = frozenset({"header", "head"})
+_ARTICLE_WORDS = frozenset("article articles entry post posts stories story".split())
+# Words that tell only where a box is or what shape it has.
+_NEUTRAL_WORDS = _ARTICLE_WORDS.union(
+    """area bar block body bottom box buttons container content form global inline inner item left links list main outer
+    page panel primary right secondary section site slot text top unit wrap wrapper""".split()
+)
+
+# What a line counts for: less in each box of furniture around it, more in an article, and a headline as a sentence.
+_FURNITURE_DISCOUNT = 1 / 16
+_ARTICLE_EMPHASIS = 3
+_SENTENCE_CHARS = 80
+# Lines that are mostly links count for nothing where they have this many links in a row.
 _MAX_LINK_SHARE = 2 / 3
+_MENU_LINKS = 3
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?
@@ -48,26 +70,38 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{0,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
-class Container:
-    """A box of the page's layout. It holds the lines from ``start`` to before ``stop``."""
+class Box:
+    """A box of the page's layout. It holds the lines from ``start`` to before ``stop``.
 
-    parent: Container | None = None
+    ``discounts`` counts the boxes of furniture that it lies in, itself included.
+    """
+
+    parent: Box | None = None
+    tag: str = ""
     signature: str = ""
-    depth: int = 0
-    start: int = 0
-    stop: float = float("inf")
+    in_article: bool = False
+    is_furniture: bool = False
+    is_site_header: bool = False
     has_headline: bool = False
+    wraps_article: bool = False
+    last_child: Box | None = None
+    longest_line: int = 0
+    discounts: int = 0
+    level: int = 0
+    edge_lines: int = 0
+    start: int = sys.maxsize
+    stop: int = 0
 
 
-@dataclass(frozen=True, slots=True)
+@dataclass(slots=True)
 class Line:
-    """``length`` is what the line counts for: its characters, or nothing if it is mostly links."""
+    """``length`` is what the line counts for. ``links`` is their number if the line is little else."""
 
     text: str = ""
-    length: int = 0
-    container: Container | None = None
-    in_article: bool = False
+    box: Box | None = None
     is_headline: bool = False
+    links: int = 0
+    length: float = 0
 
 
 @dataclass(frozen=True, slots=True)
@@ -75,17 +109,15 @@ class _Element:
     """An open element, with what it has inherited. ``block`` is the position of the innermost open block."""
 
     tag: str
-    container: Container
+    box: Box
     block: int = 0
-    in_boilerplate: bool = False
-    in_form: bool = False
-    in_article: bool = False
+    is_unseen: bool = False
     in_link: bool = False
 
 
 def page_lines(page: str, max_gap: int) -> list[Line]:
-    """One line per block of visible text. Up to ``max_gap`` blank lines lie between blocks of different containers."""
-    layout = _Layout(max_gap)
+    """One line per block of visible text. Up to ``max_gap`` blank lines lie between blocks of different boxes."""
+    layout = _Layout()
     for text, markup in _tokens(page):
         if text:
             layout.add_text(text)
@@ -95,7 +127,9 @@ def page_lines(page: str, max_gap: int) -> list[Line]:
             else:
                 layout.open(markup["tag"].lower(), markup["attributes"])
     layout.end_line()
-    return layout.lines
+    _settle_boxes(layout.boxes, max_gap)
+    _measure(layout.lines)
+    return _spaced(layout.lines, layout.boxes, max_gap)
 
 
 def _tokens(page: str) -> Iterator[tuple[str, re.Match | None]]:
@@ -114,17 +148,17 @@ def _tokens(page: str) -> Iterator[tuple[str, re.Match | None]]:
 class _Layout:
     """Follows the open elements, as forgiving as browsers are about end tags that are missing or stray."""
 
-    def __init__(self, max_gap: int):
+    def __init__(self) -> None:
         self.lines: list[Line] = []
-        self._max_gap = max_gap
-        self._stack = [_Element("", Container())]
+        self.boxes = [Box()]
+        self._stack = [_Element("", self.boxes[0])]
         self._open_at: dict[str, list[int]] = defaultdict(list)
         self._texts: list[str] = []
-        self._link_chars = 0
+        self._link_chars = self._links = 0
 
     def add_text(self, text: str) -> None:
         element = self._stack[-1]
-        if not element.in_boilerplate and not element.in_form:
+        if not element.is_unseen:
             self._texts.append(html.unescape(_OVERLONG_REFERENCE.sub(r"&#0\1", text)) if "&" in text else text)
             self._link_chars += len(self._texts[-1].strip()) if element.in_link else 0
 
@@ -136,85 +170,120 @@ class _Layout:
         if tag not in _VOID and (tag == "a" or not attributes.endswith("/")):
             self._open_at[tag].append(len(self._stack))
             self._stack.append(self._child(tag, attributes))
+            self._links += tag == "a"
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_line()
         opened = self._open_at[tag]
-        if opened and (tag in _BLOCKS or tag in _BOILERPLATE or opened[-1] > self._stack[-1].block):
+        if opened and (tag in _BLOCKS or tag in _CONTROLS or opened[-1] > self._stack[-1].block):
             self._unwind(opened[-1])
 
     def end_line(self) -> None:
-        text, link_chars = " ".join("".join(self._texts).split()), self._link_chars
-        self._texts, self._link_chars = [], 0
+        text, link_chars, links = " ".join("".join(self._texts).split()), self._link_chars, self._links
+        self._texts, self._link_chars, self._links = [], 0, 0
         if not text:
             return
         block = self._stack[self._stack[-1].block]
-        container = block.container
-        if block.tag == "div" and container.signature == "div":
-            container = container.parent
-        if self.lines:
-            self.lines += [Line()] * self._gap(self.lines[-1].container, container)
-        is_prose, mostly_links = block.tag in _PROSE, link_chars > _MAX_LINK_SHARE * (len(text) - text.count(" "))
-        shown = text if is_prose or not mostly_links else ""
-        length = len(shown) if block.in_article or not mostly_links else 0
-        self.lines.append(Line(shown, length, container, block.in_article, is_headline=block.tag == "h1"))
-        container.has_headline |= block.tag == "h1" and container.parent is not None
+        box = block.box.parent if block.tag == block.box.signature == "div" else block.box
+        mostly_links = link_chars > _MAX_LINK_SHARE * (len(text) - text.count(" "))
+        self.lines.append(Line(text, box, block.tag == "h1", max(links, 1) if mostly_links else 0))
+        box.has_headline |= block.tag == "h1"
+        box.longest_line = max(box.longest_line, len(text) - link_chars)
+        if box.parent and not box.is_furniture:
+            box.parent.last_child = box
 
     def _unwind(self, size: int) -> None:
         while len(self._stack) > size:
-            element = self._stack.pop()
-            self._open_at[element.tag].pop()
-            if element.container is not self._stack[-1].container:
-                element.container.stop = len(self.lines)
+            self._open_at[self._stack.pop().tag].pop()
 
     def _child(self, tag: str, source: str) -> _Element:
         parent = self._stack[-1]
         block = len(self._stack) if tag in _BLOCKS else parent.block
-        if parent.in_boilerplate and tag != "main":
-            return _Element(tag, parent.container, block, in_boilerplate=True)
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
-        is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
-        is_response = tag == "article" and parent.in_article and parent.container.has_headline
-        return _Element(
-            tag,
-            parent.container if parent.in_article else self._container(tag, attributes, parent.container),
-            block,
-            in_boilerplate=is_response or _is_boilerplate(tag, attributes, parent.in_article),
-            in_form=tag == "form" or (parent.in_form and not is_article and tag != "main"),
-            in_article=parent.in_article or is_article,
-            in_link="href" in attributes if tag == "a" else parent.in_link,
+        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+        if parent.is_unseen or is_hidden or tag in _CONTROLS or (tag == "label" and self._open_at["form"]):
+            return _Element(tag, parent.box, block, is_unseen=True)
+        box = self._box(tag, attributes, parent.box) if tag in _BLOCKS else parent.box
+        return _Element(tag, box, block, in_link="href" in attributes if tag == "a" else parent.in_link)
+
+    def _box(self, tag: str, attributes: dict[str, str], parent: Box) -> Box:
+        """Within an article only furniture is a box. One like the box before it continues that one."""
+        names = [] if tag in _HEADINGS or tag in ("html", "body", "main") else _names(attributes)
+        is_response = tag == "article" and parent.in_article and parent.has_headline
+        is_site_header = (tag == "header" or _is_named(names, _HEADER_WORDS)) and not (
+            parent.in_article or self._open_at["main"] or any(words & _ARTICLE_WORDS for words in names)
         )
+        is_furniture = tag in _FURNITURE or tag == "form" or is_site_header or _is_named(names, _FURNITURE_WORDS)
+        is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
+        signature = " ".join(filter(None, (tag, *map(attributes.get, _NAMING_ATTRIBUTES))))
+        if not (is_furniture or is_response):
+            if parent.in_article or tag not in _EDGE_LINES:
+                return parent
+            is_telling = signature != tag or (parent.has_headline and parent.parent)
+            if not is_article and is_telling and parent.last_child and parent.last_child.signature == signature:
+                return parent.last_child
+        kind, in_article = "aside" if is_response else tag, parent.in_article or is_article
+        self.boxes.append(Box(parent, kind, signature, in_article, is_furniture or is_response, is_site_header))
+        return self.boxes[-1]
+
+
+def _names(attributes: dict[str, str]) -> list[set[str]]:
+    """The words of each class name, of the id and of the role."""
+    names = _DESCRIBES_PAGE.sub("", " ".join(filter(None, map(attributes.get, _NAMING_ATTRIBUTES))))
+    return [{word.lower() for word in _LABEL_WORD.findall(name) if len(word) > 1} for name in names.split()]
+
+
+def _is_named(names: list[set[str]], labels: frozenset[str]) -> bool:
+    """Whether most of the telling words of some name are labels, as in ``comment-list`` but not ``related-work``."""
+    return any(2 * len(words & labels) > len(words - _NEUTRAL_WORDS) for words in names)
+
+
+def _settle_boxes(boxes: list[Box], max_gap: int) -> None:
+    """Whatever its name, a box around the headline is no furniture. A site's header needs a lead to pass for that."""
+    for box in reversed(boxes[1:]):
+        may_wrap = box.tag not in _FURNITURE and (not box.is_site_header or box.longest_line >= _SENTENCE_CHARS)
+        box.wraps_article = may_wrap and (box.wraps_article or box.has_headline or box.tag == "main")
+        box.parent.wraps_article |= box.wraps_article
+        box.parent.longest_line = max(box.parent.longest_line, box.longest_line)
+    for box in boxes[1:]:
+        box.is_furniture &= not box.wraps_article
+        box.discounts, box.level = box.parent.discounts + box.is_furniture, box.parent.level + 1
+        if box.is_furniture or (box.has_headline and not box.parent.in_article):
+            box.edge_lines = max_gap
+        elif not box.parent.in_article:
+            box.edge_lines = _EDGE_LINES.get(box.tag, 0)
+
+
+def _measure(lines: list[Line]) -> None:
+    for (box, _), run in groupby(lines, key=lambda line: (line.box, line.links > 0)):
+        run = list(run)
+        in_own_article = box.in_article and not box.is_furniture
+        is_menu = not in_own_article and sum(line.links for line in run) >= _MENU_LINKS
+        factor = _FURNITURE_DISCOUNT**box.discounts * (_ARTICLE_EMPHASIS if in_own_article else 1)
+        for line in run:
+            line.is_headline &= not box.discounts
+            chars = max(len(line.text), _SENTENCE_CHARS) if line.is_headline else 0 if is_menu else len(line.text)
+            line.length = factor * chars
+
+
+def _spaced(lines: list[Line], boxes: list[Box], max_gap: int) -> list[Line]:
+    """Put blank lines in for the edges between boxes, and tell each box which lines it then holds."""
+    spaced: list[Line] = []
+    for line in lines:
+        if spaced:
+            spaced += [Line()] * _gap(spaced[-1].box, line.box, max_gap)
+        line.box.start, line.box.stop = min(line.box.start, len(spaced)), len(spaced) + 1
+        spaced.append(line)
+    for box in reversed(boxes[1:]):
+        box.parent.start, box.parent.stop = min(box.parent.start, box.start), max(box.parent.stop, box.stop)
+    return spaced
+
 
-    def _container(self, tag: str, attributes: dict[str, str], parent: Container) -> Container:
-        """A box of the same class as the one just before continues that one. Under a headline, bare boxes do too."""
-        if tag not in _EDGE_LINES:
-            return parent
-        signature = f"{tag} {attributes.get('class', '')} {attributes.get('id', '')}".strip()
-        previous = self.lines[-1].container if self.lines else parent
-        if previous.parent is parent and previous.signature == signature and (signature != tag or parent.has_headline):
-            previous.stop = float("inf")
-            return previous
-        return Container(parent, signature, parent.depth + _EDGE_LINES[tag], len(self.lines))
-
-    def _gap(self, one: Container, other: Container) -> int:
-        """The blank lines for all the edges on the way from one container to another."""
-        gap = 0
-        while one is not other and gap < self._max_gap:
-            if one.depth < other.depth:
-                one, other = other, one
-            gap, one = gap + one.depth - one.parent.depth, one.parent
-        return min(gap, self._max_gap)
-
-
-def _is_boilerplate(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    """An article's own header holds its headline, and so belongs to it."""
-    if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
-        return True
-    if tag in ("html", "body", "main", "h1"):
-        return False
-    names = [_DESCRIBES_PAGE.sub("", value) for name, value in attributes.items() if name in ("class", "id", "role")]
-    labels = {word.lower() for name in names for word in _LABEL_WORD.findall(name)}
-    if tag in _BOILERPLATE or labels & _BOILERPLATE_LABELS:
-        return True
-    return not in_article and (tag == "header" or bool(labels & _HEADER_LABELS))
+def _gap(one: Box, other: Box, max_gap: int) -> int:
+    gap = 0
+    while one is not other and gap < max_gap:
+        if one.level < other.level:
+            one, other = other, one
+        gap, one = gap + one.edge_lines, one.parent
+    return min(gap, max_gap)

@@ -1,79 +1,145 @@
 """The main text of web pages, by the distribution of text over blocks of lines (Chen, 2010).
 
 Markup is stripped, and the lengths of the remaining lines are summed over a sliding window. Over an article that sum
-surges; where it dives to nothing, the article has ended. The text between the two is kept.
+surges; where it dives, the article has ended. The text between the two is kept. How high a surge and how low a dive
+must be is fitted to each page's own sums.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Sequence
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockscout.llm.batches import map_batches
-from dockscout.llm.html_lines import Line, page_lines
+from dockscout.llm.html_lines import Box, Line, page_lines
 from dockscout.llm.text import or_empty
 from dockscout.operators.frames import with_computed
 
 WINDOW = 3
-SURGE = 40
 
-# How many times over a stretch counts if it has the headline, and if the page marks it as an article.
-_EMPHASIS = 3
+# How many times over a stretch counts if it has the headline.
+_HEADLINE_EMPHASIS = 3
+# The length, after discounts, from which text that looks like furniture can still be a page's article.
+_LEAST_DISCOUNTED = 16
 _BATCH_BYTES = 4 << 20
 
 
-def extract_main_text(pages: DataFrame, window: int = WINDOW, surge: int = SURGE) -> DataFrame:
-    """Add the ``main_text`` of ``html`` to every row as ``text``, replacing a column of that name.
+def extract_main_text(pages: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Add the ``main_text`` of the whole ``html`` to every row as ``text``, replacing a column of that name.
 
-    A page that is null, empty or all boilerplate has the empty text. Broken markup is read as far as it goes.
+    A page that is null, empty or all boilerplate has the empty text. Broken markup is read as far as it goes. Repeated
+    rows all stay, and an empty table stays empty.
     """
 
     def extract(batch: pa.Array) -> pa.Array:
-        return pa.array([main_text(page, window, surge) for page in batch.to_pylist()], pa.string())
+        return pa.array([main_text(page, window) for page in batch.to_pylist()], pa.string())
 
     return with_computed(pages.drop("text"), text=map_batches(or_empty(F.col("html")), extract, "string", _BATCH_BYTES))
 
 
-def main_text(page: str, window: int = WINDOW, surge: int = SURGE) -> str:
+def main_text(page: str, window: int = WINDOW) -> str:
     """The blocks of a page's article, in order, with single spaces in and between them.
 
-    Of the stretches in which ``window`` lines hold ``surge`` characters, the heaviest is the article; the first wins
-    a tie. Other stretches in the same container are its continuation, as after a list of links. Nothing outside the
-    container that has the article's headline belongs to it.
+    Of the stretches from a surge to a dive, the heaviest is the article, and is kept whole; the first wins a tie. It
+    goes on beyond a dive, as after an advert, where more text stands in the same box, and it takes in a headline or a
+    body that has a box of its own.
     """
     lines = page_lines(page, max_gap=window)
-    if any(line.in_article and line.is_headline for line in lines):
-        lines = [line if line.in_article else Line() for line in lines]
-    stretches = list(surges([line.length for line in lines], window, surge))
+    lengths = [line.length for line in lines]
+    stretches = surges(lengths, window, *fit_thresholds(block_sums(lengths, window)))
     if not stretches:
         return ""
     heaviest = max(stretches, key=lambda stretch: _weight(lines[stretch]))
+    home = _home(lines[heaviest])
+    if home.discounts and sum(lengths[heaviest]) < _LEAST_DISCOUNTED:
+        return ""
+
+    parts = [heaviest, *_other_half(lines, stretches, heaviest)]
+    if home.parent:
+        parts.append(slice(home.start, home.stop))
+    else:
+        parts += [stretch for stretch in stretches if _home(lines[stretch]) is home]
+    start, stop = min(part.start for part in parts), max(part.stop for part in parts)
+    before, after = (
+        [line for line in side if line.length and line.box.discounts <= home.discounts]
+        for side in (lines[start : heaviest.start], lines[heaviest.stop : stop])
+    )
+    return " ".join(line.text for line in (*before, *lines[heaviest], *after) if line.text)
+
+
+def block_sums(lengths: Sequence[float], window: int) -> list[float]:
+    """The sum of each ``window`` lines, from the block ending with the first line to that starting with the last."""
+    return [sum(lengths[max(last - window + 1, 0) : last + 1]) for last in range(len(lengths) + window - 1)]
+
+
+def fit_thresholds(sums: Sequence[float]) -> tuple[float, float]:
+    """A page's ``surge`` and ``dive``, from the two classes into which its sums fall best on a log scale (Otsu, 1979).
+
+    A surge reaches the upper class. A dive comes down to the median of the lower one, the page's background.
+    """
+    ordered = sorted([0, *sums])
+    totals = list(accumulate(map(math.log1p, ordered)))
+
+    def separation(lower: int) -> float:
+        upper = len(ordered) - lower
+        return lower * upper * ((totals[-1] - totals[lower - 1]) / upper - totals[lower - 1] / lower) ** 2
+
+    if not totals[-1]:
+        return math.inf, 0
+    lower = max(range(1, len(ordered)), key=separation)
+    return ordered[lower], ordered[lower // 2]
+
+
+def surges(lengths: Sequence[float], window: int, surge: float, dive: float = 0) -> list[slice]:
+    """The lines under each run of blocks that reaches ``surge`` and stays above ``dive``, out to the next blank lines.
+
+    Two such runs with no blank line between them are one. Where no block gets as far as ``surge``, the peak counts.
+    """
+    sums, found = block_sums(lengths, window), []
+    surge = min(surge, max(sums, default=0))
+    for is_above, run in groupby(range(len(sums)), key=lambda last: sums[last] > dive):
+        blocks = list(run)
+        if is_above and any(sums[last] >= surge for last in blocks):
+            start = min(blocks[0], len(lengths) - 1)
+            stop, reached = max(blocks[-1] - window + 2, start + 1), found[-1].stop if found else 0
+            while start > reached and lengths[start - 1]:
+                start -= 1
+            if found and start <= reached:
+                start, stop = found.pop().start, max(stop, reached)
+            while stop < len(lengths) and lengths[stop]:
+                stop += 1
+            found.append(slice(start, stop))
+    return found
+
+
+def _other_half(lines: Sequence[Line], stretches: list[slice], heaviest: slice) -> list[slice]:
+    """For a body, the last headline before it. For a headline outside any article, a longer body right after it."""
+    if not any(line.is_headline for line in lines[heaviest]):
+        headlines = [number for number, line in enumerate(lines[: heaviest.start]) if line.is_headline]
+        return [slice(number, number + 1) for number in headlines[-1:]]
+    if _home(lines[heaviest]).in_article:
+        return []
+    following = stretches[stretches.index(heaviest) + 1 :][:1]
+    return [stretch for stretch in following if _length(lines[stretch]) > _length(lines[heaviest])]
+
+
+def _home(lines: Sequence[Line]) -> Box:
+    """The box that has most of the length of some lines."""
     shares = Counter()
-    for line in lines[heaviest]:
-        shares[line.container] += line.length
-    home = max(shares, key=shares.get)
-    parts = [stretch for stretch in stretches if home.start < stretch.stop and stretch.start < home.stop]
-    while home.parent and not home.has_headline:
-        home = home.parent
-    start, stop = max(parts[0].start, home.start), min(parts[-1].stop, home.stop)
-    return " ".join(line.text for line in lines[start:stop] if line.text)
-
-
-def surges(lengths: Sequence[int], window: int, surge: int) -> Iterator[slice]:
-    """The lines from the foot of each surge to the next dive. On a page that never gets so far, its peak is one."""
-    sums = [sum(lengths[max(last - window + 1, 0) : last + 1]) for last in range(len(lengths) + window - 1)]
-    threshold = min(surge, max(sums, default=0))
-    for has_text, run in groupby(range(len(sums)), key=lambda last: sums[last] > 0):
-        positions = list(run)
-        if has_text and any(sums[last] >= threshold for last in positions):
-            yield slice(positions[0], positions[-1] - window + 2)
-
-
-def _weight(lines: Sequence[Line]) -> int:
-    emphases = any(line.is_headline for line in lines) + any(line.in_article for line in lines)
-    return sum(line.length for line in lines) * _EMPHASIS**emphases
+    for line in lines:
+        shares[line.box] += line.length
+    return max(shares, key=shares.get)
+
+
+def _length(lines: Sequence[Line]) -> float:
+    return sum(line.length for line in lines)
+
+
+def _weight(lines: Sequence[Line]) -> float:
+    return _length(lines) * (_HEADLINE_EMPHASIS if any(line.is_headline for line in lines) else 1)

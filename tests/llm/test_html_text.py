@@ -7,12 +7,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from dockscout.llm import queries
-from dockscout.llm.html_text import extract_main_text, main_text, surges
+from dockscout.llm import html_text, queries
+from dockscout.llm.html_lines import page_lines
+from dockscout.llm.html_text import block_sums, extract_main_text, fit_thresholds, main_text, surges
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpus import babble, repeatable, stored_rows
 
 FIRST, SECOND, NOISE = babble(1, 60), babble(2, 40), babble(3, 25)
+LEAD = FIRST.index(" ", 200)
 BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>End.</p>"
 ARTICLE = f"Title {FIRST} Short. {SECOND} End."
 LINKS = "<ul>" + "<li><a href='/a'>Some other page</a></li>" * 5 + "</ul>"
@@ -37,6 +39,19 @@ LAYOUTS = {
     "wrapped paragraphs": f"<div>{BODY.replace('<p>', '<div><p>').replace('</p>', '</div>')}</div><div><p>{NOISE}",
     "responses as articles": f"<article>{BODY}<section><article>{NOISE}</article></section></article>",
     "teasers": f"<article>{BODY}</article><article><h2>Next</h2><p>{NOISE}</article>",
+    "wrapper named after a sidebar": f"<div class=content-sidebar-wrap>{BODY}<div class=sidebar>{NOISE}</div></div>",
+    "such a wrapper without a headline": f"<div class=content-sidebar-wrap>{BODY.replace('h1', 'h2')}<aside>{NOISE}",
+    "open for comments": f"<article class='post comments-open'>{BODY}</article><div id=comments>{REMARKS}</div>",
+    "box in a form": f"<form><div>{LINKS}</div><div>{BODY}<label>Your name</label></div><div id=footer>{NOISE}</form>",
+    "named sections": "<article>"
+    + BODY.replace("<p>Short.</p>", "<section id=related-work><h2 id=binary-search>Short.</h2>")
+    + "</section></article>",
+    "code comment": f"<div>{BODY.replace('<p>End.</p>', '<pre><span class=hljs-comment>End.</span></pre>')}</div>",
+    "linked item": f"{LINKS}<div>{BODY.replace('<p>End.</p>', '<ul><li><a href=x>End.</a></ul>')}</div>",
+    "headline apart": f"<div class=intro>{BODY.replace('</h1>', '</h1></div><div class=story>')}</div>{LINKS}",
+    "lead beside the body": f"<header><h1>Title</h1><p>{FIRST[:LEAD]}</header><div>{FIRST[LEAD:]}"
+    + BODY[BODY.index("<p>Short") :],
+    "the site's name as a headline": f"<header><h1>Site</h1></header><div>{BODY.replace('h1', 'h2')}</div>",
 }
 
 
@@ -51,6 +66,35 @@ def test_surges_end_where_a_whole_window_is_empty():
     assert list(surges([0, 3, 0, 0, 0, 2], window=3, surge=40)) == [slice(1, 2)]
 
 
+@repeatable
+@given(st.lists(st.sampled_from([0, 0, 0, 3, 20, 90]), max_size=30), st.integers(1, 4))
+def test_surges_equal_the_runs_between_blank_windows(lengths, window):
+    drawn = "".join("x" if length else " " for length in lengths)
+    runs = [slice(*run.span()) for run in re.finditer(f"x(?: {{0,{window - 1}}}x)*", drawn)]
+    peaks = [max(sum(lengths[run][at : at + window]) for at in range(len(lengths))) for run in runs]
+    assert surges(lengths, window, surge=40) == [run for run, peak in zip(runs, peaks) if peak >= 40]
+
+
+def test_thresholds_follow_the_page():
+    quiet, loud = [2, 0, 0, 2, 0, 0, 90, 70, 0, 0, 1, 0, 0, 40], [60, 0, 0, 60, 0, 0, 9000, 7000, 0, 0, 9, 0, 0, 90]
+    assert surges(quiet, 3, *fit_thresholds(block_sums(quiet, 3))) == [slice(6, 8), slice(13, 14)]
+    assert surges(loud, 3, *fit_thresholds(block_sums(loud, 3))) == [slice(6, 8)]
+
+
+def test_the_sample_pages_equal_a_plain_search_for_the_highest_block_and_need_it(data_dir, monkeypatch):
+    pages = [page["html"] for page in stored_rows(data_dir, "pages") if page["html"]]
+    articles = list(map(main_text, pages))
+    for page, article in zip(pages, articles):
+        lines = page_lines(page, max_gap=3)
+        sums = [sum(line.length for line in lines[at : at + 3]) for at in range(len(lines))] + [0]
+        start = stop = sums.index(max(sums))
+        while sums[start - 1]:
+            start -= 1
+        assert " ".join(line.text for line in lines[start : sums.index(0, stop)] if line.text) == article
+    monkeypatch.setattr(html_text, "surges", lambda lengths, *_: [slice(0, len(lengths))])
+    assert not any(main_text(page) == article for page, article in zip(pages, articles))
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
