@@ -1,13 +1,17 @@
 """Token counts of whole texts, by the tokenizer's own library, without ever keeping the tokens.
 
-Texts are cut at boundaries that no token crosses, so a long text costs no more memory than its bytes. Each distinct
-piece of a batch is encoded once, in library calls that are balanced by bytes, and only the lengths come back.
+Texts are cut at the spaces and line breaks that no token crosses. Each distinct piece of a batch is encoded once, in
+library calls that are balanced by bytes, and only the lengths come back. A piece that is still long, as in Chinese or
+minified code, is encoded in overlapping windows, which are joined at a token that the tokenizer makes in both. For BPE
+that is exact: tokens are the encoding of their text if every two neighbors are (Berglund and van der Merwe, 2023).
 """
 
 from __future__ import annotations
 
 import os
 from abc import ABC, abstractmethod
+from itertools import takewhile
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +20,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from dockscout.llm.batches import balanced_slices, map_batches, running_totals
+from dockscout.llm.batches import balanced_slices, map_batches, running_totals, utf8_bytes
 from dockscout.llm.text import byte_count, or_empty
 
 BATCH_BYTES = 32 << 20
 _LIBRARY_CALL_BYTES = 256 << 10
+_WINDOW_CHARS = 32 << 10
+# An overlap holds several of the longest tokens, and may have to move by one of them to fall in step with a long run.
+_OVERLAP_CHARS = 1024
+_OVERLAP_SHIFTS = 256
 
 # The UTF-8 bytes that can begin white space, a control character or SentencePiece's own mark for a space.
 _MAY_BEGIN_BLANK = np.isin(np.arange(256), [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3, 0xEF])
@@ -53,22 +61,49 @@ class TokenCounter(ABC):
     def lengths(self, texts: list[str]) -> list[int]:
         """The number of tokens of each text, from one call of the library."""
 
+    @abstractmethod
+    def ids(self, text: str) -> list[int]:
+        """The tokens of one text, from one call of the library."""
+
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text, none of which may be null."""
         return pa.array(self._count(texts, list(self.separators)))
 
     def _count(self, texts: pa.Array, separators: list[int]) -> np.ndarray:
-        data, bounds = _utf8(texts)
+        data, bounds = utf8_bytes(texts)
         cuts = _safe_cuts(data, bounds, separators)
         edges = np.sort(np.concatenate([bounds, cuts, cuts + 1] if self.restores_space else [bounds, cuts]))
         pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
         pieces = pieces.dictionary_encode()
         calls = balanced_slices(pieces.dictionary, _LIBRARY_CALL_BYTES)
-        lengths = np.concatenate([self.lengths(call.to_pylist()) for call in calls])[pieces.indices.to_numpy()]
+        lengths = np.concatenate([self._bounded_lengths(call.to_pylist()) for call in calls])
+        lengths = lengths[pieces.indices.to_numpy()]
         if self.restores_space:
             lengths[np.searchsorted(edges, cuts)] = 0
         return np.diff(running_totals(lengths)[np.searchsorted(edges, bounds)])
 
+    def _bounded_lengths(self, pieces: list[str]) -> list[int]:
+        """A piece that exceeds the bytes of a call comes alone."""
+        return self.lengths(pieces) if len(pieces) > 1 else [self._count_in_windows(*pieces)]
+
+    def _count_in_windows(self, text: str) -> int:
+        """Add up the windows and take off their overlaps. A window that no overlap agrees with is widened."""
+        total, start, stop = 0, 0, _WINDOW_CHARS
+        window = self.ids(text[:stop])
+        while stop < len(text):
+            for cut in range(stop - _OVERLAP_CHARS, stop - _OVERLAP_CHARS + _OVERLAP_SHIFTS):
+                overlap = self.ids(text[cut:stop])
+                if (shared := _common_start(window[::-1], overlap[::-1])) > len(overlap) // 2:
+                    following = self.ids(text[cut : cut + _WINDOW_CHARS])
+                    if shared + _common_start(overlap, following) > len(overlap) + 1:
+                        total += len(window) - len(overlap)
+                        window, start, stop = following, cut, cut + _WINDOW_CHARS
+                        break
+            else:
+                stop += stop - start
+                window = self.ids(text[start:stop])
+        return total + len(window)
+
 
 class TokenizersCounter(TokenCounter):
     def __init__(self, tokenizer: Tokenizer):
@@ -85,6 +120,9 @@ class TokenizersCounter(TokenCounter):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return [len(encoding) for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
 
 class SentencePieceCounter(TokenCounter):
     separators = b" "
@@ -97,23 +135,23 @@ class SentencePieceCounter(TokenCounter):
     def lengths(self, texts: list[str]) -> list[int]:
         return [len(ids) for ids in self._processor.encode(texts, num_threads=1)]
 
+    def ids(self, text: str) -> list[int]:
+        return self._processor.encode(text)
+
 
 def count_tokens(documents: DataFrame, counter: TokenCounter, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` of ``text`` to every row, replacing columns of these names.
 
     A null or empty text has none of either. Special strings in a text count as the library counts them by default.
+    Repeated rows all stay, and an empty table stays empty.
     """
     text = F.col("text")
     n_tokens = map_batches(or_empty(text), counter.count, "bigint", batch_bytes)
     return documents.withColumns({"n_bytes": byte_count(text), "n_tokens": n_tokens})
 
 
-def _utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts, and the positions at which each text starts and the last one ends."""
-    texts = texts.cast(pa.large_string())
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+def _common_start(one: list[int], other: list[int]) -> int:
+    return sum(1 for _ in takewhile(bool, map(eq, one, other)))
 
 
 def _safe_cuts(data: np.ndarray, bounds: np.ndarray, separators: list[int]) -> np.ndarray:

@@ -1,5 +1,8 @@
 """Counts of cut texts equal those that the libraries give for the whole texts."""
 
+import json
+import random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -38,6 +41,24 @@ def test_cuts_never_change_a_count(name):
     check()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_long_texts_without_lone_spaces_reach_the_library_in_short_windows(name, monkeypatch):
+    rng, words = random.Random(0), babble(1, 50_000).split()
+    texts = [
+        "".join(rng.choices([*"的一是不了人我在有他这中大来上国", "。\n"], k=100_000)),
+        "\r\n".join(words),
+        json.dumps([{word: [no, "it's<|endoftext|>"]} for no, word in enumerate(words[:9000])], separators=",:"),
+        "".join(rng.choices("acgt", k=270_000)),
+        "x" + "=" * 140_001 + "a" * 130_000,
+    ]
+    counter, handed_over = TokenCounter.load(tokenizer_file(name)), []
+    ids, lengths = counter.ids, counter.lengths
+    monkeypatch.setattr(counter, "ids", lambda text: handed_over.append(len(text)) or ids(text))
+    monkeypatch.setattr(counter, "lengths", lambda pieces: handed_over.extend(map(len, pieces)) or lengths(pieces))
+    assert counter.count(pa.array(texts)).to_pylist() == list(map(library_count(name), texts))
+    assert max(handed_over) <= 32 << 10
+
+
 def test_a_vocabulary_whose_tokens_span_words_is_not_cut():
     counter = TokenizersCounter(Tokenizer(models.BPE({"e": 0, " ": 1, "e ": 2}, [("e", " ")])))
     assert counter.count(pa.array(["e e e"])).to_pylist() == [3]
