@@ -8,9 +8,11 @@ So the model grows with the squares of the families' sizes, not with the square
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockscout.kernels.arrays import nest
-from dockscout.llm.batches import map_batches
+from dockscout.llm.batches import map_batches, running_totals
 from dockscout.llm.svm import OneVersusOne, OneVersusRest, SparseRows
 from dockscout.llm.text import or_empty
 from dockscout.operators.frames import side_table, with_computed
+from dockscout.storage import Passes
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.55
@@ -42,6 +45,7 @@ FAMILIES = {
 _LONGEST_NGRAM = 3
 _HASH_BITS = 16
 _BATCH_BYTES = 1 << 19
+_BYTES_PER_ENTRY = 8
 _EXCERPT_CHARS = 60
 _SCORE_SLOPE = 3.0
 
@@ -71,19 +75,22 @@ def train_language_model(
     max_documents: int = 4000,
     families: Mapping[str, Sequence[str]] = FAMILIES,
     cost: float = 4.0,
+    max_bytes: int = 128 << 20,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``max_documents`` rows, about equally many per language.
 
     Rows without a label or a letter are skipped, and copies count once. ``doc_id`` only helps to draw the sample. Each
     text is an example as a whole, and again by a short excerpt, which prepares the model for short texts. Executors
-    turn the texts into vectors of bounded size, and only those are collected.
+    turn the texts into vectors where they read them. Only those are collected, for as many rows as fit ``max_bytes``.
     """
     excerpt = F.substring("text", (F.length("text") / 2).cast("int"), F.lit(_EXCERPT_CHARS))
     views = F.array_compact(F.array("text", F.when(F.length("text") > 2 * _EXCERPT_CHARS, excerpt)))
-    examples = _sample(documents, max_documents).select("lang", F.explode(views).alias("text"))
+    examples = _draw(documents, max_documents).select("lang", "turn", F.explode(views).alias("text"))
     vector = map_batches(F.col("text"), _nested_vectors, "columns array<int>, values array<float>", _BATCH_BYTES)
-    examples = with_computed(examples, vector=vector).select("lang", F.xxhash64("text").alias("lot"), "vector.*")
-    table = examples.where("size(columns) > 0").toArrow().sort_by([("lot", "ascending"), ("lang", "ascending")])
+    examples = with_computed(examples, vector=vector).selectExpr("lang", "turn", "xxhash64(text) AS lot", "vector.*")
+    with Passes(documents.sparkSession) as tables:
+        chosen = _first_turns(tables.store(examples.where("size(columns) > 0")), max_documents, max_bytes)
+        table = chosen.toArrow().sort_by([("lot", "ascending"), ("lang", "ascending")])
 
     by_family, by_language = defaultdict(list), defaultdict(lambda: defaultdict(list))
     for language, columns, values in zip(table["lang"].to_pylist(), table["columns"], table["values"]):
@@ -105,7 +112,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row, from its ``text`` alone, replacing columns of these names.
 
     The score grows from 0 to 1 with the narrowest margin on the way to the language; 0.5 is a toss-up. A text that is
-    null or has no letter is ``und`` with score 0, and so is every text if the model has learned no language.
+    null or has no letter is ``und`` with score 0, and so is every text if the model has learned no language. Tied
+    margins go to the first family and language by name. Repeated rows all stay, and an empty table stays empty.
     """
     predicted = _prediction(F.col("text"), model)
     return documents.drop("lang_pred", "score").select("*", F.inline(F.array(predicted)))
@@ -124,8 +132,9 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float
 
 def ngram_vectors(texts: list[str]) -> SparseRows:
     """The square roots of each text's n-gram frequencies: a unit vector, in which no repeated word drowns the rest."""
-    starts = range(0, max(map(len, texts)) + 1, _BATCH_BYTES)
-    parts = [_count_ngrams([text[start : start + _BATCH_BYTES] for text in texts]) for start in starts]
+    padded = [f" {text.lower()} " if any(map(str.isalpha, text)) else " " for text in texts]
+    joined, bounds = "".join(padded), running_totals([len(text) for text in padded])
+    parts = [_count_ngrams(joined, bounds, start) for start in range(0, len(joined), _BATCH_BYTES)]
     keys, counts = map(np.concatenate, zip(*parts))
     if len(parts) > 1:
         keys, numbered = np.unique(keys, return_inverse=True)
@@ -134,14 +143,12 @@ def ngram_vectors(texts: list[str]) -> SparseRows:
     return SparseRows(row, column, np.sqrt(counts / np.bincount(row, counts)[row]).astype(np.float32), len(texts))
 
 
-def _count_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys, each a text's number above an n-gram's hash, and their counts. All but letters is one space."""
-    padded = [f" {text.lower()} " for text in texts]
-    codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    numbers = np.arange(len(texts), dtype=np.min_scalar_type(len(texts) << _HASH_BITS)) << _HASH_BITS
-    owner = np.repeat(numbers, [len(text) for text in padded])
-    alphabet = np.arange(codes.max() + 1, dtype=np.uint32)
-    codes = np.where(np.strings.isalpha(alphabet.view("U1")), alphabet, ord(" "))[codes]
+def _count_ngrams(joined: str, bounds: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that begin in one stretch: sorted keys, each a text's number above a hash, and their counts."""
+    stop = min(start + _BATCH_BYTES + _LONGEST_NGRAM - 1, len(joined))
+    codes = _words_and_spaces(np.frombuffer(joined[start:stop].encode("utf-32-le"), np.uint32))
+    numbers = np.arange(len(bounds) - 1, dtype=np.min_scalar_type(len(bounds) << _HASH_BITS)) << _HASH_BITS
+    owner = np.repeat(numbers, np.diff(bounds.clip(start, stop)))
 
     # An n-gram lies within one word and the spaces at its two ends, which keeps it within one text too.
     is_letter, keys = codes != ord(" "), []
@@ -153,10 +160,18 @@ def _count_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
             wanted = is_letter[:-1] | is_letter[1:]
         elif length > 2:
             wanted = wanted[:size] & is_letter[length - 2 : -1]
-        keys.append((owner[:size] | hashes >> (32 - _HASH_BITS))[wanted])
+        keys.append((owner[:size] | hashes >> (32 - _HASH_BITS))[:_BATCH_BYTES][wanted[:_BATCH_BYTES]])
     return np.unique(np.concatenate(keys), return_counts=True)
 
 
+def _words_and_spaces(codes: np.ndarray) -> np.ndarray:
+    """Keep letters and combining marks, which in many scripts are the vowels, and make all else a space."""
+    alphabet = np.full(codes.max() + 1, ord(" "), np.uint32)
+    kept = [code for code in np.flatnonzero(np.bincount(codes)) if unicodedata.category(chr(code))[0] in "LM"]
+    alphabet[kept] = kept
+    return alphabet[codes]
+
+
 def _nested_vectors(texts: pa.Array) -> pa.StructArray:
     vectors = ngram_vectors(texts.to_pylist())
     lists = [nest(vectors.row, pa.array(entries), len(texts)) for entries in (vectors.column, vectors.value)]
@@ -167,13 +182,20 @@ def _prediction(text: Column, model: LanguageModel) -> Column:
     return map_batches(or_empty(text), model.predict, "lang_pred string, score double", _BATCH_BYTES)
 
 
-def _sample(documents: DataFrame, max_documents: int) -> DataFrame:
+def _draw(documents: DataFrame, max_documents: int) -> DataFrame:
     """A row's ``turn`` is about its place in a shuffle of its language, so the lowest turns favor no language."""
     labelled = documents.select("doc_id", F.col("lang").cast("string"), or_empty(F.col("text")).alias("text"))
     labelled = labelled.where("lang IS NOT NULL")
     sizes = side_table(labelled.groupBy("lang").count())
     lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 53)) / (1 << 53)
     quota = max_documents / max(sizes.count(), 1)
-    drawn = labelled.join(sizes, "lang").withColumn("turn", lot * F.col("count")).where(F.col("turn") < quota)
-    distinct = drawn.groupBy("lang", "text").agg(F.min("turn").alias("turn"))
-    return distinct.orderBy("turn", "lang").limit(max_documents)
+    return labelled.join(sizes, "lang").withColumn("turn", lot * F.col("count")).where(F.col("turn") < quota)
+
+
+def _first_turns(examples: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
+    """The distinct examples of the documents with the lowest turns. Only sizes are sorted, never texts or vectors."""
+    distinct = examples.groupBy("lang", "lot").agg(F.min("turn").alias("turn"), F.max(F.size("columns")).alias("size"))
+    sizes = distinct.groupBy("turn").sum("size").orderBy("turn").limit(max_documents).collect()
+    so_far = accumulate(_BYTES_PER_ENTRY * entries for _, entries in sizes)
+    last_turn = max((turn for (turn, _), total in zip(sizes, so_far) if total <= max_bytes), default=-1)
+    return examples.where(F.col("turn") <= last_turn).dropDuplicates(["lang", "lot"])

@@ -1,11 +1,14 @@
 """Language identification on held-out texts. The languages of the small cases are made up from syllables."""
 
 import zlib
+from collections import defaultdict
+from functools import reduce
 from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from dockscout.llm import language_id, queries
 from dockscout.llm.language_id import identify_languages, keep_identified, ngram_vectors, train_language_model
@@ -97,8 +100,47 @@ def test_a_vector_does_not_depend_on_its_batch(monkeypatch):
     alone, together = ngram_vectors(["Ab, ab! Çé"]), ngram_vectors(["xyz", "", "ab ab çé", "q"])
     assert len(alone.value) == 2 * (2 + 3 + 2) and alone.value @ alone.value == pytest.approx(1)
     np.testing.assert_array_equal(alone.value, together.value[together.row == 2])
-    monkeypatch.setattr(language_id, "_BATCH_BYTES", 3)
-    np.testing.assert_allclose(ngram_vectors(["ab ab çé"]).value, alone.value)
+    for stretch in range(1, 12):
+        monkeypatch.setattr(language_id, "_BATCH_BYTES", stretch)
+        cut = ngram_vectors(["xyz", "", "ab ab çé", "q"])
+        np.testing.assert_allclose([cut.row, cut.column, cut.value], [together.row, together.column, together.value])
+
+
+def plain_vector(text):
+    counts = np.zeros(1 << 16)
+    for word in regex.findall(r"[\p{L}\p{M}]+", text.lower()):
+        for gram in (f" {word} "[at : at + size] for size in (1, 2, 3) for at in range(len(word) + 3 - size)):
+            counts[reduce(lambda code, char: (code + ord(char)) * 0x9E3779B1 % 2**32, gram, 0) >> 16] += gram != " "
+    return np.sqrt(counts / counts.sum())
+
+
+def test_predictions_equal_counting_ngrams_and_duels_one_by_one(model):
+    texts = [babble(no, 2, NORTHERN + SOUTHERN + ("äx", "ão", "жи", "İ́")) for no in range(150)]
+    expected = []
+    for vector in map(plain_vector, texts):
+        family = model.families.classes[np.argmax([weights @ vector for weights in model.families.weights])]
+        relatives, leads = model.languages[family], defaultdict(list)
+        for (first, second), weights in relatives.weights.items():
+            leads[first].append(weights @ vector)
+            leads[second].append(-weights @ vector)
+        ranking = {own: (sum(lead > 0 for lead in duels), min(duels)) for own, duels in leads.items()}
+        expected.append(relatives.classes[max(ranking, key=ranking.get, default=0)])
+    assert model.predict(pa.array(texts)).field("lang_pred").to_pylist() == expected
+
+
+def test_languages_that_differ_only_in_vowel_signs_within_a_bound_on_bytes(spark, monkeypatch):
+    signs, fitted = {"hi": ("का", "की", "के"), "mr": ("को", "कु", "कै")}, []
+    rows = [(no, babble(no, 20, signs[lang]), lang) for no, lang in enumerate(list(signs) * 100)]
+    fit = OneVersusOne.fit
+    monkeypatch.setattr(OneVersusOne, "fit", lambda examples, *rest: fitted.append(examples) or fit(examples, *rest))
+    model = train_language_model(documents(spark, rows), max_bytes=10_000)
+    assert 9000 < sum(part.nbytes for own in fitted[0].values() for example in own for part in example) <= 10_000
+    assert model.predict(pa.array(map(" ".join, signs.values()))).field("lang_pred").to_pylist() == list(signs)
+
+
+def test_tied_margins_and_an_empty_table(spark, model):
+    assert model.predict(pa.array(["ǂ"])).to_pylist() == [{"lang_pred": "da", "score": 0.5}]
+    assert identify_languages(documents(spark, []), model).isEmpty()
 
 
 def test_the_hyperplane_has_the_widest_margin():
