@@ -9,20 +9,23 @@ from __future__ import annotations
 
 import base64
 import heapq
+import sys
 from array import array
 from collections.abc import Iterator, Mapping
+from functools import cache
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockscout.kernels.arrays import nest
 from dockscout.llm.batches import map_batches, running_totals
-from dockscout.llm.text import or_empty
+from dockscout.llm.text import code_points, every_character, or_empty
 from dockscout.operators.frames import with_computed
 
 # The GPT-2 split: contractions, words, numbers, punctuation and white space.
@@ -34,6 +37,7 @@ _BUCKET_WIDTHS = np.array([4, 8, 12, 16, 24, 32, 64, 128, 256, 512])
 _PIECES_AT_ONCE = 1 << 16
 _NO_RANK = np.iinfo(np.int32).max
 _PADDING = -1
+_CHARACTER_CLASS = regex.compile(r"\\[pP]\{\w+\}|\\[sdw]")
 
 
 class PairTable:
@@ -78,6 +82,8 @@ class BytePairCodec:
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         self._ranks = dict(ranks)
         self._pattern = regex.compile(pattern)
+        self._stand_ins = _stand_ins(tuple(sorted(set(_CHARACTER_CLASS.findall(pattern)))))
+        self._is_disputed = np.isin(np.arange(sys.maxunicode + 1), list(self._stand_ins))
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
@@ -114,10 +120,12 @@ class BytePairCodec:
 
     def _split(self, text: str) -> Iterator[pa.Array]:
         """The pieces of a text. Those of a long one are never all Python objects at once."""
-        if len(text) <= _PIECES_AT_ONCE:
+        disputed = not text.isascii() and np.take(self._is_disputed, code_points(text)).any()
+        if len(text) <= _PIECES_AT_ONCE and not disputed:
             yield pa.array(self._pattern.findall(text), pa.string())
         else:
-            for pieces in batched((match[0] for match in self._pattern.finditer(text)), _PIECES_AT_ONCE):
+            matches = self._pattern.finditer(text.translate(self._stand_ins) if disputed else text)
+            for pieces in batched((text[match.start() : match.end()] for match in matches), _PIECES_AT_ONCE):
                 yield pa.array(pieces, pa.string())
 
     def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
@@ -172,7 +180,8 @@ class BytePairCodec:
 def encode_texts(documents: DataFrame, codec: BytePairCodec, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Add the ``token_ids`` of ``text`` to every row, replacing a column of that name.
 
-    A null or empty text has no ids. No token is special: its string in a text is encoded like any other.
+    A null or empty text has no ids. No token is special: its string in a text is encoded like any other. Repeated
+    rows all stay, and an empty table stays empty.
     """
     token_ids = map_batches(or_empty(F.col("text")), codec.encode, "array<int>", batch_bytes)
     return with_computed(documents.drop("token_ids"), token_ids=token_ids)
@@ -194,6 +203,25 @@ def round_trip(documents: DataFrame, codec: BytePairCodec, batch_bytes: int = BA
     return documents.drop("token_ids", "decoded").select("*", F.inline(F.array(both)))
 
 
+@cache
+def _stand_ins(classes: tuple[str, ...]) -> dict[int, int]:
+    """For each code point that ``regex`` puts in other classes than tiktoken does, one that both put in tiktoken's.
+
+    The two libraries follow different versions of Unicode, so each is asked. A text is split with the stand-ins.
+    """
+    characters, single_bytes = every_character(), {bytes([byte]): byte for byte in range(256)}
+    ours, theirs = np.zeros((2, sys.maxunicode + 1), np.int64)
+    for bit, members in enumerate(classes):
+        probe = tiktoken.Encoding("probe", pat_str=members, mergeable_ranks=single_bytes, special_tokens={})
+        theirs[code_points(probe.decode(probe.encode_ordinary(characters)))] |= 1 << bit
+        ours[code_points("".join(regex.findall(f"{members}+", characters)))] |= 1 << bit
+    # The highest code point of a kind is the least likely to be named in the pattern itself.
+    agreed = np.flatnonzero(ours == theirs)[::-1]
+    kinds, first = np.unique(theirs[agreed], return_index=True)
+    examples = dict(zip(kinds.tolist(), agreed[first].tolist()))
+    return {point: examples[theirs[point]] for point in np.flatnonzero(ours != theirs).tolist()}
+
+
 def _compact(matrix: np.ndarray, kept_rows: np.ndarray, dropped_column: np.ndarray) -> np.ndarray:
     """Keep some rows, and close the gap that one cell of each leaves."""
     width = matrix.shape[1]

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 import numpy as np
 from tokenizers import Regex, normalizers
 
-from dockscout.llm.text import every_character
+from dockscout.llm.text import code_points, every_character
 
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 
@@ -30,7 +30,7 @@ class ByteLevelSplitter:
         self._kind_of = np.full(ord(characters[-1]) + 1, _OTHER, np.uint8)
         for kind, members in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_BLANK, r"\s")):
             kept = normalizers.Replace(Regex(f"[^{members}]+"), "").normalize_str(characters)
-            self._kind_of[_code_points(kept)] = kind
+            self._kind_of[code_points(kept)] = kind
 
     def piece_starts(self, data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
         """Marks the bytes of UTF-8 ``data`` at which a piece starts, given the marks of those at which a text does."""
@@ -39,7 +39,7 @@ class ByteLevelSplitter:
             stop = first + self._stretch_bytes
             low, high = (_character_start(data, at) for at in (first - _CONTEXT_BYTES, stop + _CONTEXT_BYTES))
             leads = data[low:high] & 0xC0 != 0x80
-            points = _code_points(data[low:high].tobytes().decode())
+            points = code_points(data[low:high].tobytes().decode())
             found = np.zeros(high - low, bool)
             found[leads] = self._character_starts(points, text_starts[low:high][leads])
             starts[first:stop] = found[first - low : stop - low]
@@ -53,7 +53,7 @@ class ByteLevelSplitter:
         starts[:-1] |= ends_blanks
         apostrophes = np.flatnonzero(starts & (points == ord("'")))
         for contraction in CONTRACTIONS:
-            at = _followed_by(apostrophes, _code_points(contraction)[1:], points, opens_text)
+            at = _followed_by(apostrophes, code_points(contraction)[1:], points, opens_text)
             starts[at + 1] = False
             starts[at[at + len(contraction) < len(points)] + len(contraction)] = True
         return starts
@@ -73,7 +73,3 @@ def _character_start(data: np.ndarray, at: int) -> int:
     while at < len(data) and data[at] & 0xC0 == 0x80:
         at -= 1
     return at
-
-
-def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<u4")

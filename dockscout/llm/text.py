@@ -1,4 +1,4 @@
-"""Column expressions on texts and their words."""
+"""Column expressions on texts and their words, and the characters that texts are made of."""
 
 from __future__ import annotations
 
@@ -21,6 +21,10 @@ def every_character() -> str:
     return np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes().decode("utf-32-le")
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 def byte_count(text: Column) -> Column:
     """The UTF-8 bytes of a text; null has none."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint")

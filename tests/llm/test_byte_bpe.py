@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dockscout.llm import queries
 from dockscout.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, decoded_bytes, encode_texts
 from dockscout.llm.inputs import tokenizer_file
+from dockscout.llm.text import every_character
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, babble, documents, plan_of, repeatable, sha256, stored_rows
 
@@ -33,13 +34,20 @@ def library():
 
 
 @repeatable
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ab '\n1.é"), min_size=1))
+@given(st.lists(st.text() | st.text("ab '\n1.é"), min_size=1))
 def test_any_texts_equal_the_library_and_come_back(codec, library, texts):
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == list(map(library, texts))
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_code_point_beside_a_letter_a_digit_and_a_contraction(codec, library):
+    characters = every_character()
+    for first in range(0, len(characters), 1 << 16):
+        text = "".join(f"a{one}1{one}'s " for one in characters[first : first + (1 << 16)])
+        assert codec.encode(pa.array([text])).values.equals(pa.array(library(text), pa.int32()))
+
+
 def test_pieces_of_every_bucket_and_beyond(codec, library):
     rng, lengths = random.Random(1), [*range(1, 70), 127, 128, 129, 511, 512, 513, 3000]
     texts = ["".join(rng.choices(letters, k=size)) for size in lengths for letters in ("a", "ab", "=-", "é東", " ")]
