@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dockscout.llm.text import byte_count
 from dockscout.operators.frames import side_table
+from dockscout.operators.ordering import number_rows
 from dockscout.storage import store_table
 
 RECORD_OVERHEAD = 8
@@ -42,17 +43,16 @@ def assign_shards(
     A shard's bytes differ from the mean by at most ``tolerance`` of it, or by the largest record if that is more.
     Equal texts are neighbors, and share a shard unless they outweigh that bound. Null and empty texts, null ids and
     repeated rows are placed like any others, and columns named ``shard`` or ``slot`` are replaced. With too few
-    records some shards stay empty.
+    records some shards stay empty. The result depends on the rows alone, not on their order or partitions.
 
     Only ``columns`` are stored and shuffled. The samples and ranges that are collected number a few dozen times
     ``shards / tolerance``, whatever the size of the input.
     """
     if shards < 1 or tolerance <= 0:
         raise ValueError(f"shards and tolerance must be positive, not {shards} and {tolerance}")
-    key_parts = (F.xxhash64("text"), F.xxhash64("doc_id"), F.monotonically_increasing_id())
-    key = F.concat(*(F.lpad(F.hex(part), _TEXT_DIGITS, "0") for part in key_parts))
+    key = F.concat(_digits(F.xxhash64("text")), _digits(F.xxhash64("doc_id")))
     keyed = documents.select(F.struct(*columns).alias("record"), record_size().alias("size"), key.alias("key"))
-    keyed = store_table(keyed, "shard-keys")
+    keyed = _with_serial_numbers(store_table(keyed, "shard-keys"))
 
     splitters, ranges = _fit_splitters(keyed, shards / tolerance)
     layout = documents.sparkSession.createDataFrame(_lay_out(ranges, shards))
@@ -69,6 +69,23 @@ def write_shards(documents: DataFrame, shards: int, path: str, tolerance: float
     )
 
 
+def _digits(number: Column) -> Column:
+    return F.lpad(F.hex(number), _TEXT_DIGITS, "0")
+
+
+def _with_serial_numbers(keyed: DataFrame) -> DataFrame:
+    """Complete the keys. Only rows that share text and id are shuffled, to be numbered by a hash of their columns."""
+    repeated = side_table(keyed.groupBy("key").count().where("count > 1").select("key"))
+    numbered = keyed.withColumn("serial", F.lit(0))
+    if not repeated.isEmpty():
+        ties = keyed.join(repeated, "key", "left_semi").withColumn("content", F.xxhash64(F.to_json("record")))
+        ties = ties.withColumn("copy", F.monotonically_increasing_id())
+        ties = number_rows(ties, ["content", "copy"], "serial", within=["key"])
+        ties = store_table(ties.select(*numbered.columns), "shard-ties")
+        numbered = numbered.join(repeated, "key", "left_anti").unionByName(ties)
+    return numbered.select("record", "size", F.concat("key", _digits(F.col("serial"))).alias("key"))
+
+
 def _fit_splitters(keyed: DataFrame, least_ranges: float) -> tuple[np.ndarray, pd.DataFrame]:
     """Sorted splitters that leave no range overfull, and the exact ``bytes`` and ``records`` of each ``range``."""
     splitters = np.array([], dtype=str)

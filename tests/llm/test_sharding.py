@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from dockscout.llm import queries
 from dockscout.llm.sharding import assign_shards, write_shards
@@ -51,6 +52,15 @@ def test_fewer_rows_than_shards(spark, texts):
         assert_balanced([(row.shard, row.slot, size_of(row.text)) for row in placed], 24)
 
 
+def test_any_partitioning_gives_the_places_of_one_sorted_list(spark):
+    rows = [(no % 900, babble(no % 300, 1 + no % 30), None, str(no % 7)) for no in range(1000)]
+    given = documents(spark, rows + rows[:20])
+    first, *others = (assign_shards(given.repartition(count), 5).sort("shard", "slot").collect() for count in (1, 3, 7))
+    assert all(other == first for other in others)
+    hashes = [xxhash.xxh64_intdigest(row.text, seed=42) for row in first]
+    assert hashes == sorted(hashes)
+
+
 def test_written_shards_hold_every_row(spark, tmp_path):
     given = documents(spark, [(no, babble(no, 20)) for no in range(200)])
     write_shards(given, 3, f"{tmp_path}/out")
