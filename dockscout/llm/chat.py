@@ -25,8 +25,6 @@ from dockscout.llm.text import or_empty
 from dockscout.llm.token_counts import TokenCounter
 
 PART_FIELDS = "type string, text string, uri string, width int, height int, seconds double, pages int"
-TURNS_PER_SEGMENT = 1024
-PIECE_CHARS = 1 << 20
 
 _FORMATTED_FIELDS = """segment bigint, piece int, n_turns int, text string,
     loss_spans array<struct<start: int, stop: int>>,
@@ -165,8 +163,8 @@ def text_parts(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("type"), or_empty(text).alias("text")))
 
 
-def segment_of(turn: Column, turns_per_segment: int = TURNS_PER_SEGMENT) -> Column:
-    return F.floor(turn / turns_per_segment)
+def segment_of(turn: Column, turns_per_segment: int | None) -> Column:
+    return F.floor(turn / turns_per_segment) if turns_per_segment else F.lit(0).cast("bigint")
 
 
 def format_conversations(
@@ -174,20 +172,20 @@ def format_conversations(
     counter: TokenCounter,
     template: ChatTemplate = ChatTemplate(),
     rates: MediaRates = MediaRates(),
-    turns_per_segment: int = TURNS_PER_SEGMENT,
-    piece_chars: int = PIECE_CHARS,
+    turns_per_segment: int | None = None,
+    piece_chars: int | None = None,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``, an array of structs with any of ``PART_FIELDS``.
 
     Returns ``conv_id``, ``segment``, ``piece``, ``n_turns``, ``text``, ``loss_spans``, ``attachments`` and
     ``n_tokens``, which counts the text and the expanded attachments. Positions are code points of ``text``, from 0.
 
-    An ordinary conversation is one row. So that no task has to hold an endless one, turn numbers are cut into
-    segments, which are formatted apart, and a segment starts a new piece at the first turn after ``piece_chars``.
-    The texts in order of segment and piece are the whole conversation.
+    A conversation is one row, whatever its turn numbers. Where some are too long for a task, ask for pieces: turn
+    numbers are then cut into segments of ``turns_per_segment``, which are formatted apart, and a segment starts a new
+    piece at the first turn after ``piece_chars``. The texts in order of segment and piece are the whole conversation.
 
-    Null roles and texts are empty, and null parts are skipped. Turns without a number come last, in the null segment.
-    Turns with one number are all kept, ordered by role and content. Rows without an id form one conversation.
+    Null roles and texts are empty, and null parts are skipped. Turns without a number come last. Turns with one number
+    are all kept, ordered by role and content. Rows without an id form one conversation, and an empty table has none.
     """
     rows = turns.select(
         "conv_id",
@@ -200,7 +198,7 @@ def format_conversations(
     arrow_schema, start_transcript = to_arrow_schema(schema), partial(Transcript, template, rates)
 
     def format_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pieces in _batched_by_text(_pieces(iterate_rows(batches), start_transcript, piece_chars)):
+        for pieces in _batched_by_text(_pieces(iterate_rows(batches), start_transcript, piece_chars or math.inf)):
             yield _with_text_tokens(pa.RecordBatch.from_pylist(pieces, arrow_schema), template, counter)
 
     ordered = rows.repartition("conv_id", "segment").sortWithinPartitions(*rows.columns)
@@ -214,7 +212,7 @@ def iterate_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
 
 
-def _pieces(turns: Iterator[dict], start_transcript: partial[Transcript], piece_chars: int) -> Iterator[dict]:
+def _pieces(turns: Iterator[dict], start_transcript: partial[Transcript], piece_chars: float) -> Iterator[dict]:
     for (conv_id, segment), own_turns in groupby(turns, itemgetter("conv_id", "segment")):
         for piece in count():
             transcript = start_transcript()

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dockscout.llm.chat import TURNS_PER_SEGMENT, ChatTemplate, format_conversations, iterate_rows, segment_of
+from dockscout.llm.chat import ChatTemplate, format_conversations, iterate_rows, segment_of
 from dockscout.llm.token_counts import TokenCounter
 from dockscout.operators.frames import side_table
 
+TURNS_PER_SEGMENT = 1024
+PIECE_CHARS = 1 << 20
+
 _DIGEST_FIELDS = """n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint,
     n_attachments bigint, n_tokens bigint"""
 _DIGESTS_AT_ONCE = 10_000
@@ -42,7 +45,9 @@ def audit_formatting(
 
     def formatted(how: str) -> DataFrame:
         chosen = turns.join(long_ones, "conversation", how)
-        return format_conversations(chosen, counter, template, turns_per_segment=turns_per_segment)
+        return format_conversations(
+            chosen, counter, template, turns_per_segment=turns_per_segment, piece_chars=PIECE_CHARS
+        )
 
     reunited = formatted("left_semi").repartition("conv_id")
     reunited = reunited.sortWithinPartitions("conv_id", F.asc_nulls_last("segment"), "piece")

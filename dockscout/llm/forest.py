@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,10 @@ class Split:
 class Forest:
     trees: tuple[Split | int, ...]
 
+    @classmethod
+    def of(cls, model: RandomForestClassificationModel) -> Forest:
+        return cls(tuple(_read_tree(_NODE.finditer(tree.toDebugString)) for tree in model.trees))
+
     def vote_share_sql(self, features: str) -> str:
         """SQL for the share of trees that vote yes, given SQL for an array of doubles."""
         votes = " + ".join(_tree_sql(tree, features) for tree in self.trees)
@@ -38,7 +42,7 @@ def train_forest(examples: DataFrame, trees: int, depth: int, seed: int = 0) ->
     """Fit a forest on rows of ``features``, an array of doubles, and a boolean ``label``."""
     vectors = examples.select(array_to_vector(F.col("features")).alias("features"), F.col("label").cast("double"))
     learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed)
-    return Forest(tuple(_read_tree(_NODE.finditer(tree.toDebugString)) for tree in learner.fit(vectors).trees))
+    return Forest.of(learner.fit(vectors))
 
 
 def _read_tree(nodes: Iterator[re.Match]) -> Split | int:

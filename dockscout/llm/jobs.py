@@ -26,7 +26,7 @@ from dockscout.llm import (
     token_counts,
 )
 from dockscout.llm.manifest import Manifest
-from dockscout.llm.secret_seeds import seed_findings
+from dockscout.llm.secret_seeds import model_for_corpus
 from dockscout.session import build_session
 
 
@@ -65,23 +65,33 @@ def list_secrets(
     spark: SparkSession, documents: str, out: str, *, findings: str | None = None, origin: str = "source"
 ) -> Report:
     """List every candidate credential, unmasked, for review. The corrected list serves as --findings."""
-    return _write(secret_scan.list_findings(spark.read.parquet(documents), _secret_model(spark, findings), origin), out)
+    corpus = spark.read.parquet(documents)
+    return _write(secret_scan.list_findings(corpus, _secret_model(corpus, findings), origin), out)
 
 
 def mask_secrets(
     spark: SparkSession, documents: str, out: str, *, findings: str | None = None, origin: str = "source"
 ) -> Report:
     """Mask the credentials in every document."""
-    model = _secret_model(spark, findings)
-    return _write(secret_scan.redact_secrets(spark.read.parquet(documents), model, origin), out)
-
-
-def format_chats(spark: SparkSession, turns: str, out: str, *, tokenizer: str) -> Report:
+    corpus = spark.read.parquet(documents)
+    return _write(secret_scan.redact_secrets(corpus, _secret_model(corpus, findings), origin), out)
+
+
+def format_chats(
+    spark: SparkSession,
+    turns: str,
+    out: str,
+    *,
+    tokenizer: str,
+    turns_per_segment: int | None = None,
+    piece_chars: int | None = None,
+) -> Report:
     """Format conversations for training, with their loss spans, attachments and token counts."""
     rows = spark.read.parquet(turns)
     if "parts" not in rows.columns:
         rows = rows.withColumn("parts", chat.text_parts(F.col("text")))
-    return _write(chat.format_conversations(rows, token_counts.TokenCounter.load(tokenizer)), out)
+    pieces = {"turns_per_segment": turns_per_segment, "piece_chars": piece_chars}
+    return _write(chat.format_conversations(rows, token_counts.TokenCounter.load(tokenizer), **pieces), out)
 
 
 def count_tokens(spark: SparkSession, documents: str, out: str, *, tokenizer: str) -> Report:
@@ -167,6 +177,8 @@ ARGUMENT_HELP = {
     "span": "how many consecutive words make a passage (default %(default)s)",
     "findings": "reviewed output of list-secrets to learn from (default: made-up findings)",
     "tokenizer": "a .json file of tokenizers or a .model file of sentencepiece",
+    "turns_per_segment": "cut conversations at multiples of this turn number (default: never)",
+    "piece_chars": "start a new row at the first turn after this many characters (default: never)",
     "ranks": "a .tiktoken file",
     "shards": "how many shards to make",
     "vocabulary": "a .json file of tokenizers with byte-level BPE",
@@ -186,8 +198,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     print(json.dumps(job(build_session(), **arguments)))
 
 
-def _secret_model(spark: SparkSession, findings: str | None) -> secret_scan.SecretModel:
-    return secret_scan.train_secret_model(spark.read.parquet(findings) if findings else seed_findings(spark))
+def _secret_model(corpus: DataFrame, findings: str | None) -> secret_scan.SecretModel:
+    return model_for_corpus(corpus, corpus.sparkSession.read.parquet(findings) if findings else None)
 
 
 def _write(rows: DataFrame, out: str) -> Report:

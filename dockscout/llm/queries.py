@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from dockscout.llm import fragment_bpe
 from dockscout.llm.byte_bpe import BytePairCodec, round_trip
+from dockscout.llm.chat import text_parts
+from dockscout.llm.chat_audit import audit_formatting
 from dockscout.llm.decontamination import find_contamination
 from dockscout.llm.filter_audit import audit_standard_filters
 from dockscout.llm.html_text import extract_main_text
 from dockscout.llm.inputs import read_corpus_table, tokenizer_file
 from dockscout.llm.language_id import identify_languages, train_language_model
 from dockscout.llm.quality_rules import apply_quality_rules
-from dockscout.llm.secret_scan import scan_secrets, train_secret_model
-from dockscout.llm.secret_seeds import seed_findings
+from dockscout.llm.secret_scan import scan_secrets
+from dockscout.llm.secret_seeds import model_for_corpus
 from dockscout.llm.sharding import assign_shards, record_size
 from dockscout.llm.simhash import find_near_duplicates
 from dockscout.llm.token_counts import TokenCounter, count_tokens
@@ -45,8 +47,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many candidates each document has, how many of them are credentials, and its text once they are masked."""
-    model = train_secret_model(seed_findings(spark))
-    return scan_secrets(read_corpus_table(spark, data_dir, "documents"), model).selectExpr(
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return scan_secrets(documents, model_for_corpus(documents)).selectExpr(
         "doc_id",
         "n_candidates",
         "bigint(size(secrets)) AS n_secrets",
@@ -56,6 +58,17 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What can be read back from each formatted conversation."""
+    return format_and_read_back(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def format_and_read_back(turns: DataFrame) -> DataFrame:
+    """For turns of plain ``text``: each conversation's counts, and digests of its turns and of its loss mask."""
+    counter = TokenCounter.load(tokenizer_file(COUNTING_VOCABULARY))
+    return audit_formatting(turns.withColumn("parts", text_parts(F.col("text"))), counter)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a model that has not seen the held-out third."""
     documents = read_corpus_table(spark, data_dir, "documents")

@@ -7,13 +7,13 @@ expression, so a scan is one pass of built-in functions, without a shuffle.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockscout.llm.dictionary import covered_letters
 from dockscout.llm.forest import Forest, train_forest
 from dockscout.operators.frames import with_computed
 from dockscout.storage import materialize
@@ -21,8 +21,8 @@ from dockscout.storage import materialize
 MASK = "[SECRET]"
 CONTEXT_CHARS = 48
 
-# Words that identifiers, file names and placeholders are commonly made of.
-DICTIONARY = tuple(
+# Words that identifiers are commonly made of, and that the dictionary of a corpus of prose may lack.
+PROGRAMMING_WORDS = tuple(
     """access account admin api application auth base build cache change client config content create current data
     default docs dummy environ example factory false file from get handler here image index insert key load local main
     manager model name none null page password placeholder private provider public read redacted replace request
@@ -32,24 +32,41 @@ DICTIONARY = tuple(
 
 # How the keys of well-known issuers, web tokens and PEM blocks begin.
 _ISSUER_PREFIX = r"^(?:A[KS]IA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-|AIza|hf_|npm_|eyJ|-----BEGIN)"
-_SECRET_NAME = r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key|auth|credentials?|bearer|basic)"
+_PASSWORD_NAME = r"(?i:pass(?:word|wd|phrase)?|pwd|secret)"
+_SECRET_NAME = rf"(?i:{_PASSWORD_NAME}|token|key|auth|credentials?|bearer|basic)"
 _HARMLESS_NAME = r"(?i:sha\d*|md5|hash|checksum|digest|commit|revision|etag|integrity|id|version|base64|public.?key)"
 _PLACEHOLDER_WORD = r"(?i)example|sample|dummy|fake|placeholder"
 _SAMPLE_PATH = r"(?i)(?:^|[/_.-])(?:tests?|fixtures?|examples|samples?|docs?|lock)(?:$|[/_.-])"
 _SETTINGS_PATH = r"(?i)(?:^|[/_.-])(?:env|config|settings|secrets?|credentials|deploy|ya?ml|ini|pem)(?:$|[/_.-])"
-
-_ASSIGNMENT = r"""[:=][ \t]{0,3}["']?"""
-_CANDIDATE_SHAPES = (
-    # A private key in PEM form, and a JSON web token.
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,10}-----(?s:.{0,16384}?)-----END [A-Z ]{1,50}-----",
+_STAND_IN = r"(?i)^your|^change|here\z|redacted|(?:^|[\W_])(?:pass(?:word|wd|phrase)?|secret|token|key)(?:[\W_]|\z)"
+
+# What leads up to a value, and is matched with it: an assignment, or the user name in a URL.
+_ASSIGNMENT = r"""["']?+\]?+[ \t]*+(?:=>|:=|[:=](?![:=]))[ \t]*+(?:[bru]?["'])?+"""
+_URL_USER = r"://[^\s:/@]*+:"
+_LEAD = rf"\A(?:{_URL_USER}|{_ASSIGNMENT})"
+
+# No shape has a limit on its length. Every repetition is possessive and ends where the next attempt could start, so
+# matching takes linear time and no stack.
+_STANDING_SHAPES = (
+    # A private key in PEM form, up to its closing line or, if that is missing, the end of its encoded lines.
+    r"-----BEGIN (?:[A-Z0-9]++ (?<!PRIVATE ))*+PRIVATE KEY[A-Z ]*+-----"
+    r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z0-9 ]++-----|(?:(?:\s|\\[rn])++[A-Za-z0-9+/=]{16,}+)++)",
+    # A JSON web token.
     r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]*+",
-    # Whatever is assigned to a name like a credential's, and the password in a URL.
-    rf"""(?<={_ASSIGNMENT})(?<={_SECRET_NAME}["']?[ \t]{{0,3}}{_ASSIGNMENT})[^\s"',;]{{6,}}+""",
-    r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{3,256}+(?=@)",
     # A long run of the base64 alphabets that is no plain word.
-    r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z])|A[KS]IA)[\w+/-]++(?:==?+(?![\w+/-]))?",
+    r"(?<![+/])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z])|A[KS]IA)(?:[\w+/]++|-(?!----BEGIN ))++"
+    rf"(?:(?<!{_SECRET_NAME})==?+(?![\w+/-]))?",
+)
+_LED_SHAPES = (
+    # The password in a URL, and whatever is assigned to a name like a credential's, in quotes or up to a space.
+    rf"{_URL_USER}[^\s/@]++(?=@)",
+    rf"(?<={_SECRET_NAME}){_ASSIGNMENT}(?!-----BEGIN )"
+    r"""(?:(?<=")[^"\n]{4,}+(?=")|(?<=')[^'\n]{4,}+(?=')|(?:[^\s"',;&]|&(?!\w++=)){6,}+)""",
+)
+CANDIDATE_PATTERN = (
+    rf"(?:(?<![\w-])|(?=-----BEGIN ))(?=[\w+/-])(?:{'|'.join(_STANDING_SHAPES)})"
+    rf"""|(?=[ \t"':=\]])(?<=\w)(?=["'\]]*+[ \t]*+[:=])(?:{"|".join(_LED_SHAPES)})"""
 )
-CANDIDATE_PATTERN = rf"(?<![\w-])(?:{'|'.join(_CANDIDATE_SHAPES)})"
 
 
 @dataclass(frozen=True)
@@ -57,7 +74,7 @@ class SecretModel:
     """A candidate is a secret if at least ``threshold`` of the forest's trees say so."""
 
     forest: Forest
-    dictionary: Sequence[str] = DICTIONARY
+    dictionary: Sequence[str] = PROGRAMMING_WORDS
     threshold: float = 0.5
 
 
@@ -65,8 +82,8 @@ def train_secret_model(
     findings: DataFrame,
     max_findings: int = 20_000,
     trees: int = 25,
-    depth: int = 9,
-    dictionary: Sequence[str] = DICTIONARY,
+    depth: int = 12,
+    dictionary: Sequence[str] = PROGRAMMING_WORDS,
 ) -> SecretModel:
     """Learn from reviewed findings: ``path``, ``before``, ``value``, ``after`` and the verdict ``is_secret``.
 
@@ -88,7 +105,7 @@ def scan_secrets(documents: DataFrame, model: SecretModel, path: str = "source")
 
     A secret is ``(start, stop, score)``, in code points from 0. ``path`` names the column that tells where a document
     came from. A null or empty text has no candidates and stays as it is, a null path is empty, repeated rows each get
-    their result, and other columns are ignored.
+    their result, an empty table stays empty, and other columns are ignored. Texts and secrets may have any length.
     """
     return _scanned(documents.select("doc_id", "text", path), model, path).selectExpr(
         "row.doc_id",
@@ -126,8 +143,13 @@ def _scanned(documents: DataFrame, model: SecretModel, path: str) -> DataFrame:
         return F.struct(before.alias("before"), value.alias("value"), after.alias("after"))
 
     rows = documents.select(F.struct("*").alias("row"), F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"))
-    rows = with_computed(rows, values=F.regexp_extract_all(text, F.lit(CANDIDATE_PATTERN), 0))
-    rows = with_computed(rows, gaps=F.when(F.size(values) > 0, F.split(text, CANDIDATE_PATTERN)))
+    rows = with_computed(rows, matches=F.regexp_extract_all(text, F.lit(CANDIDATE_PATTERN), 0))
+    unmatched = F.when(F.size("matches") > 0, F.split(text, CANDIDATE_PATTERN))
+    rows = with_computed(
+        rows,
+        values=F.transform("matches", lambda hit: F.regexp_replace(hit, _LEAD, "")),
+        gaps=F.zip_with(unmatched, "matches", lambda gap, hit: F.concat_ws("", gap, F.regexp_extract(hit, _LEAD, 0))),
+    )
     rows = with_computed(
         rows,
         candidates=F.transform(values, with_context),
@@ -159,8 +181,7 @@ def _running_sums(amounts: Column) -> Column:
 def _features(path: Column, candidate: Column, dictionary: Sequence[str]) -> Column:
     """What the forest sees of a candidate, the same in training and in scans."""
     before, value, after = candidate["before"], candidate["value"], candidate["after"]
-    length = F.greatest(F.length(value), F.lit(1))
-    any_word = "|".join(re.escape(word.lower()) for word in sorted(dictionary, key=len, reverse=True))
+    length, in_url = F.greatest(F.length(value), F.lit(1)), before.endswith(":") & after.startswith("@")
 
     def share(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / length
@@ -170,13 +191,23 @@ def _features(path: Column, candidate: Column, dictionary: Sequence[str]) -> Col
         "changes of character class": share(r"[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|\d(?=\D)|[\W_](?=[^\W_])"),
         "steps to the same character": share(r"(.)(?=\1)"),
         "steps from digit to digit": share(r"\d(?=\d)"),
-        "dictionary coverage": 1 - F.length(F.regexp_replace(F.lower(value), any_word, "")) / length,
+        "steps between letters and digits": share(r"[A-Za-z](?=\d)|\d(?=[A-Za-z])"),
+        "steps between vowels and consonants": share(r"(?i)[aeiou](?=[a-z&&[^aeiou]])|[a-z&&[^aeiou]](?=[aeiou])"),
+        "spaces": F.regexp_count(value, F.lit(" ")),
+        "dictionary coverage": covered_letters(value, dictionary) / length,
         "known issuer": value.rlike(_ISSUER_PREFIX),
+        "shaped like a call or a template": value.rlike(r"\A(?:[A-Za-z_][\w.]*+[(\[]|[$%<{\[()\]*])"),
+        "shaped like a joined name": value.rlike(r"\A[A-Za-z]*+[._][A-Za-z._]++\d?\z"),
+        "speaks of a secret": value.rlike(_STAND_IN),
         "path of samples": path.rlike(_SAMPLE_PATH),
         "path of settings": path.rlike(_SETTINGS_PATH),
-        "named like a secret": before.rlike(rf"{_SECRET_NAME}(?: is)?\W{{1,8}}\z|://[^\s:/@]+:\z"),
+        "named like a secret": before.rlike(rf"{_SECRET_NAME}(?: is)?\W++[bru]?\W?\z") | in_url,
+        "named like a password": before.rlike(rf"{_PASSWORD_NAME}{_ASSIGNMENT}\z") | in_url,
         "named like a digest or id": before.rlike(rf"{_HARMLESS_NAME}\W{{1,8}}\z"),
-        "assigned": before.rlike(rf"{_ASSIGNMENT}\z"),
+        "in quotes": before.rlike(r"""["']\z""") & (F.right(before, F.lit(1)) == F.left(after, F.lit(1))),
+        "set as in a shell or a URL": before.rlike(r"[A-Z]=\z") | in_url,
+        "after a colon": before.rlike(r"\w:\s*+\z"),
+        "ends its line": after.rlike(r"""\A["']?[ \t]*+(?:[\r\n#]|\z)"""),
         "called a placeholder": F.concat_ws(" ", before, after).rlike(_PLACEHOLDER_WORD),
     }
     return F.array(*(feature.cast("double") for feature in features.values()))

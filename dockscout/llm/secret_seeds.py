@@ -1,34 +1,58 @@
 """Labelled findings to start from, for teams that have not reviewed any of their own yet.
 
-Every value here is made up from hashes. None is or was a real credential.
+They set keys and chosen passwords against their lookalikes in code, settings and prose, with text on both sides. Every
+value here is made up from hashes and dictionary words. None is or was a real credential.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockscout.llm.secret_scan import DICTIONARY
-from dockscout.operators.frames import with_computed
+from dockscout.llm.dictionary import learn_dictionary
+from dockscout.llm.secret_scan import CONTEXT_CHARS, PROGRAMMING_WORDS, SecretModel, train_secret_model
+from dockscout.operators.frames import compiled_apart, with_computed
 
-# The text in front of a finding.
-_ASSIGNED_SECRET = (
-    'token = "', "API_KEY=", '"client_secret": "', "aws_secret_access_key = ", "auth: '", 'SECRET = "', "apiKey: ",
+# The text around a finding, which stands at the tilde. WORDS becomes a few words of prose.
+_KEY_LITERAL = (
+    'token = "~"\n', 'WORDS token = "~" WORDS', "API_KEY=~\n", '"client_secret": "~",\n', "aws_secret_access_key = ~\n",
+    "auth: '~' }", 'WORDS SECRET = "~"! WORDS', "  apiKey: ~\n", "?access_token=~&page=2", "Client(api_key='~')",
 )
-_MENTIONED_SECRET = ("Authorization: Bearer ", "my token is ", "use the key ")
-_PASSWORD = ('password = "', "DB_PASS=", "pwd: ", "postgres://admin:", '"passphrase": "')
-_HARMLESS = ("commit ", 'sha256 = "', "checksum: ", '"request_id": "', "ETag: ", "image/png;base64,", "public_key = ")
-_PROSE = ("", "as it says in ", "see also\n", "and then, ", "(", "| ", 'name = "', "result: ")
-_DECLARED_FAKE = ('dummy_token = "', "example API_KEY=", "fake password: ")
+_KEY_MENTION = (
+    "Authorization: Bearer ~\n", "-H 'Authorization: Basic ~' WORDS", "my token is ~ WORDS", "use the key ~.",
+)
+_QUOTED_PASSWORD = (
+    'password = "~"\n', '"passphrase": "~",\n', "connect(passwd='~')", "'password' => '~',", 'WORDS pwd: "~" WORDS',
+    'PASSPHRASE="~"', "secret = '~'\n",
+)
+_BARE_PASSWORD = (
+    "DB_PASS=~\n", "export PGPASSWORD=~", "-e ROOT_PASSWORD=~ WORDS", "  password: ~\n", "ftp://ops:~@host",
+)
+_TOLD_PASSWORD = ("password = ~\n", "--password=~ WORDS", "WORDS Password: ~ WORDS", "Uid=sa;Pwd=~;")
+_VARIABLE = (
+    "token = ~\n", "self.password = ~\n", "sorted(rows, key=~)\n", "login(user, password=~, retry)", "secret = ~;\n",
+    "{auth: ~, WORDS", "key = ~ if WORDS", "key = ~ + 1\n", "if not token: ~\n", "user, passwd = ~ # WORDS",
+    "(self, credentials=~):\n", "'password': ~,\n",
+)
+_LOOKUP_KEY = (
+    'key = "~"\n', "get(key='~')", '"key": "~",\n', "sort_key: ~\n", "CACHE_KEY = '~'\n", "pad_token = '~'\n",
+)
+_SENTENCE = ("WORDS the secret: ~ WORDS", "The key: ~, WORDS", "WORDS password: ~ WORDS", "Token: ~'s WORDS")
+_DIGEST = (
+    "commit ~ WORDS", 'sha256 = "~"\n', "checksum: ~\n", '"request_id": "~",', "ETag: ~", 'image/png;base64,~">',
+    "public_key = ~\n",
+)
+_ANYWHERE = ("~", "WORDS ~ WORDS", "see also\n~\n", "and then, ~.", "(~)", "| ~ |", 'name = "~"\n', "result: ~ WORDS")
+_DECLARED_FAKE = ('dummy_token = "~"\n', "example API_KEY=~", "fake password: ~\n", 'token = "~"  # a sample')
 
 # The path of its document.
 _SAMPLE_PATHS = ("tests/fixtures/login.py", "docs/setup.md", "examples/client.js")
 _LIVE_PATHS = ("", "web", "src/app/main.py", "forum.example.org", "deploy/.env", "config/production.yaml")
 _ANY_PATH = _SAMPLE_PATHS + _LIVE_PATHS
 
-# Its value, as SQL over the random strings that ``_ingredients`` draws.
+# Its value, as SQL over the random strings and words that ``_ingredients`` draws.
 _ISSUED = (
     "'AKIA' || upper(left(alphanumeric, 16))",
     "'ghp_' || left(alphanumeric, 36)",
@@ -37,7 +61,7 @@ _ISSUED = (
     "'sk_live_' || left(alphanumeric, length)",
     "'AIza' || left(alphanumeric, 35)",
     "'eyJ' || left(alphanumeric, 33) || '.eyJ' || reverse(alphanumeric) || '.' || right(alphanumeric, 43)",
-    "concat_ws(chr(10), '-----BEGIN PRIVATE KEY-----', repeat(base64, length), '-----END PRIVATE KEY-----')",
+    "concat_ws(chr(10), '-----BEGIN PRIVATE KEY-----', repeat(base64, length - 15), '-----END PRIVATE KEY-----')",
 )
 _RANDOM = (
     "left(hex, length)",
@@ -46,69 +70,134 @@ _RANDOM = (
     "left(base64, length)",
     "concat_ws('-', left(hex, 8), substr(hex, 9, 4), substr(hex, 13, 4), substr(hex, 17, 4), right(hex, 12))",
 )
-_CHOSEN_PASSWORD = ("left(alphanumeric, 8 + length % 9)", "initcap(left(letters, 6)) || left(digits, 3) || '!'")
+_MIXED_PASSWORD = (
+    "left(alphanumeric, 4 + length % 9) || left(digits, 1) || right(alphanumeric, 3)",
+    "initcap(words[0]) || left(digits, 1 + length % 4) || '!'",
+    "words[0] || left(digits, 1 + length % 4)",
+    "translate(initcap(words[0]) || 'a' || words[1], 'aeios', '@310$')",
+    "concat(left(alphanumeric, 3), '#', left(digits, 1), right(alphanumeric, 4), '*', left(letters, 2))",
+)
+_PLAIN_PASSWORD = ("words[0] || words[1]", "rpad(words[0], 6, 'y')", "left(digits, 6 + length % 5)")
+_PASSPHRASE = (
+    "concat_ws(' ', words)", "concat_ws('-', words)", "concat_ws(' ', initcap(words[0]), slice(words, 2, 3))",
+)
 _NUMBER = ("left(digits, 16)", "left(digits, length)", "left(digits, 8) || '-' || right(digits, 8)")
-_READABLE = (
+_NAME = (
     "words[0] || initcap(words[1]) || initcap(words[2])",
+    "words[0] || '_' || words[1]",
+    "upper(words[0] || '_' || words[1])",
+    "words[0] || words[1]",
+    "'_' || words[0]",
+    "initcap(words[0]) || initcap(words[1])",
     "concat_ws('_', words) || left(digits, 1)",
-    "concat_ws('/', words) || '/' || left(digits, 4)",
-    "concat_ws('.', words) || '()'",
-    "'YOUR_' || upper(words[0]) || '_HERE'",
+    "words[0] || '.' || words[1]",
+)
+_EXPRESSION = (
+    "concat(words[0], '.', words[1], '()')",
+    "concat(words[0], '(self._', words[1], ')')",
+    "concat(words[0], '[', left(digits, 1), ']')",
+    "concat(words[0], initcap(words[1]), '(', words[2])",
+    "concat('os.', words[0], '[')",
+    "concat(words[0], '.', words[1], '.get(')",
+    "concat(words[0], '64.', words[1], '(', left(digits, 2), ')')",
+    "concat('(', words[0], '.', words[1])",
+)
+_PLACEHOLDER = (
+    "'YOUR_' || upper(words[0]) || '_KEY_HERE'",
+    "'your-' || words[0] || '-token'",
     "concat('$', '{', upper(words[0] || '_' || words[1]), '}')",
+    "'$' || upper(words[0] || '_' || words[1])",
     "'<' || words[0] || '-' || words[1] || '>'",
-    "left(letters, 6 + length % 9)",
-    "repeat('x', length)",
+    "'{{' || words[0] || '}}'",
+    "'%(' || words[0] || ')s'",
+    "repeat('x', length - 8)",
     "repeat('*', 8)",
     "'ghp_' || repeat('X', 36)",
+    "elt(1 + length % 3, 'changeme', 'password', '[redacted]')",
+)
+_PROMPT = ("concat_ws(' ', initcap(words[0]), words[1], 'password')", "concat_ws(' ', 'Password', words)")
+_WORD = (
+    "words[0] || words[1]", "initcap(words[0] || words[1])", "rpad(words[0], 7, 'e')", "words[0] || '-' || words[1]",
+)
+_LOCATION = (
+    "concat_ws('/', words) || '/' || left(digits, 4)",
+    "concat_ws('-', words) || '-' || left(digits, 2)",
+    "'/' || concat_ws('/', words)",
+    "replace(initcap(concat_ws(' ', words)), ' ') || '2'",
 )
 
-# The verdict on any combination of these values, texts in front and paths.
+# The verdict on any combination of these values, surroundings and paths.
 _KINDS = (
-    (True, _ISSUED, _ASSIGNED_SECRET + _MENTIONED_SECRET + _PROSE + ("aws_access_key_id = ",), _ANY_PATH),
-    (True, _RANDOM, _ASSIGNED_SECRET, _ANY_PATH),
-    (True, _RANDOM, _MENTIONED_SECRET + _DECLARED_FAKE, _LIVE_PATHS),
-    (True, _CHOSEN_PASSWORD, _PASSWORD, _ANY_PATH),
-    (False, _RANDOM, _HARMLESS + _PROSE, _ANY_PATH),
-    (False, _RANDOM + _CHOSEN_PASSWORD, _DECLARED_FAKE, _SAMPLE_PATHS),
-    (False, _NUMBER, _HARMLESS + _PROSE, _ANY_PATH),
-    (False, _READABLE, _ASSIGNED_SECRET + _MENTIONED_SECRET + _PASSWORD + _PROSE, _ANY_PATH),
-)
-
-
-def seed_findings(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
-    """``count`` findings with the columns that ``train_secret_model`` takes, half of them secrets."""
-    findings = [
-        F.struct(
-            _draw([F.lit(path) for path in paths], "path").alias("path"),
-            _draw([F.lit(text) for text in before], "before").alias("before"),
-            _draw([F.expr(value) for value in values], "value").alias("value"),
-            F.lit("").alias("after"),
-            F.lit(is_secret).alias("is_secret"),
-        )
-        for is_secret, values, before, paths in _KINDS
-    ]
+    (True, _ISSUED, _KEY_LITERAL + _KEY_MENTION + _ANYWHERE + ("aws_access_key_id = ~\n",), _ANY_PATH),
+    (True, _RANDOM, _KEY_LITERAL, _ANY_PATH),
+    (True, _RANDOM, _KEY_MENTION + _DECLARED_FAKE + _BARE_PASSWORD + ('key = "~"\n',), _LIVE_PATHS),
+    (True, _MIXED_PASSWORD, _QUOTED_PASSWORD + _BARE_PASSWORD + _TOLD_PASSWORD, _ANY_PATH),
+    (True, _PLAIN_PASSWORD, _QUOTED_PASSWORD + _BARE_PASSWORD, _ANY_PATH),
+    (True, _PASSPHRASE, _QUOTED_PASSWORD, _ANY_PATH),
+    (False, _RANDOM + _NUMBER, _DIGEST + _ANYWHERE, _ANY_PATH),
+    (False, _RANDOM + _MIXED_PASSWORD, _DECLARED_FAKE, _SAMPLE_PATHS),
+    (False, _NAME + _WORD[2:3], _VARIABLE, _ANY_PATH),
+    (False, _EXPRESSION, _VARIABLE + ("  password: ~\n", "API_KEY=~\n", "PASSWORD=~\n"), _ANY_PATH),
+    (False, _NAME + _LOCATION + _PASSPHRASE, _LOOKUP_KEY + _KEY_LITERAL[:2] + _KEY_MENTION + _ANYWHERE, _ANY_PATH),
+    (False, _PLACEHOLDER + _PROMPT, _KEY_LITERAL + _QUOTED_PASSWORD + _BARE_PASSWORD + _ANYWHERE[:2], _ANY_PATH),
+    (False, _WORD, _SENTENCE, _ANY_PATH),
+)
+
+
+def model_for_corpus(documents: DataFrame, findings: DataFrame | None = None) -> SecretModel:
+    """A model that knows the words of ``documents``, trained on reviewed ``findings`` or else on made-up ones."""
+    dictionary = tuple(dict.fromkeys((*PROGRAMMING_WORDS, *learn_dictionary(documents))))
+    if findings is None:
+        findings = seed_findings(documents.sparkSession, dictionary=dictionary)
+    return train_secret_model(findings, dictionary=dictionary)
+
+
+def seed_findings(
+    spark: SparkSession, count: int = 8000, seed: int = 0, dictionary: Sequence[str] = PROGRAMMING_WORDS
+) -> DataFrame:
+    """``count`` findings with the columns that ``train_secret_model`` takes, nearly half of them secrets."""
+    verdicts, values, surroundings, paths = zip(*_KINDS)
+    drawn = {
+        "is_secret": [str(verdict) for verdict in verdicts],
+        "value": [_draw(choices, "value") for choices in values],
+        "around": [_draw_text(choices, "around") for choices in surroundings],
+        "path": [_draw_text(choices, "path") for choices in paths],
+    }
     lots = spark.range(count, numPartitions=1).select(F.xxhash64("id", F.lit(seed)).alias("lot"))
-    return with_computed(lots, **_ingredients()).select(F.inline(F.array(_draw(findings, "kind"))))
+    ingredients = with_computed(lots, **{name: F.expr(sql) for name, sql in _ingredients(dictionary).items()})
+    findings = with_computed(
+        compiled_apart(ingredients), **{name: F.expr(_draw(by_kind, "kind")) for name, by_kind in drawn.items()}
+    )
+    sides = "split(replace(around, 'WORDS', prose), '~')"
+    before, after = f"right({sides}[0], {CONTEXT_CHARS}) AS before", f"left({sides}[1], {CONTEXT_CHARS}) AS after"
+    return findings.selectExpr("path", before, "value", after, "boolean(is_secret) AS is_secret")
+
+
+def _draw(choices: Sequence[str], purpose: str) -> str:
+    return f"elt(1 + {_below(len(choices), purpose)}, {', '.join(choices)})"
 
 
-def _draw(choices: Sequence[Column], purpose: str) -> Column:
-    return F.array(*choices)[_below(len(choices), purpose)]
+def _draw_text(choices: Sequence[str], purpose: str) -> str:
+    return f"split({'^'.join(choices)!r}, '[\\\\^]')[{_below(len(choices), purpose)}]"
 
 
-def _below(bound: int, purpose: str) -> Column:
-    return F.pmod(F.xxhash64("lot", F.lit(purpose)), F.lit(bound)).cast("int")
+def _below(bound: int, purpose: str) -> str:
+    return f"int(pmod(xxhash64(lot, '{purpose}'), {bound}))"
 
 
-def _ingredients() -> dict[str, Column]:
-    hexadecimal = F.sha2(F.col("lot").cast("string"), 512)
-    base64 = F.regexp_replace(F.base64(F.unhex(hexadecimal)), r"[\s=]", "")
-    dictionary = F.split(F.lit(" ".join(DICTIONARY)), " ")
+def _ingredients(dictionary: Sequence[str]) -> dict[str, str]:
+    """Half of the rows spell their words backwards, since no dictionary knows all that people and programs use."""
+    hexadecimal = "sha2(string(lot), 512)"
+    base64 = f"regexp_replace(base64(unhex({hexadecimal})), '[^a-zA-Z0-9+/]', '')"
+    word = f"split('{' '.join(dictionary)}', ' ')[int(pmod(xxhash64(lot, place), {len(dictionary)}))]"
+    spelled = f"word -> if({_below(2, 'known')} = 0, word, reverse(word))"
     return {
-        "length": 16 + _below(49, "length"),
+        "length": f"16 + {_below(49, 'length')}",
         "hex": hexadecimal,
         "base64": base64,
-        "alphanumeric": F.regexp_replace(base64, r"\W", ""),
-        "letters": F.lower(F.regexp_replace(base64, "[^a-zA-Z]", "")),
-        "digits": F.regexp_replace(hexadecimal, r"\D", ""),
-        "words": F.array(*(dictionary[_below(len(DICTIONARY), f"word {place}")] for place in range(3))),
+        "alphanumeric": f"regexp_replace({base64}, '[+/]', '')",
+        "letters": f"lower(regexp_replace({base64}, '[^a-zA-Z]', ''))",
+        "digits": f"regexp_replace({hexadecimal}, '[a-f]', '')",
+        "words": f"transform(transform(sequence(1, 4), place -> {word}), {spelled})",
+        "prose": _draw_text(("and so it was", "of all that", "is what they say", "We never knew", "in 2010"), "prose"),
     }

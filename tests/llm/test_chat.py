@@ -5,12 +5,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from dockscout.llm import queries, queries_sql
 from dockscout.llm.chat import PART_FIELDS, ChatTemplate, MediaRates, Transcript, format_conversations, text_parts
 from dockscout.llm.chat_audit import audit_formatting
 from dockscout.llm.inputs import tokenizer_file
 from dockscout.llm.token_counts import TokenCounter
 from tests.helpers import assert_same_rows, frame
-from tests.llm.corpus import ODD_TEXTS, babble, repeatable, sha256
+from tests.llm.corpus import ODD_TEXTS, babble, repeatable, run_sql, sha256
 
 TEMPLATE = ChatTemplate()
 hostile = st.lists(st.sampled_from([*TEMPLATE.controls, *"<[\\/|>s\n ", "</", "s>", "é"]), max_size=8).map("".join)
@@ -72,6 +73,17 @@ def test_attachments_become_ordered_placeholders(spark, counter):
     assert row.n_tokens == counter.lengths(["".join(pieces[::2])])[0] + 3 + 51 + 256 + 768
 
 
+def test_a_conversation_is_one_row_whatever_its_turn_numbers_and_length(spark, counter):
+    said = [(-5, "system", "Be brief. " * 120_000), (1000, "user", "Why?"), (2000, "assistant", "So."), (None, "", "")]
+    [row] = format_conversations(text_turns(spark, [(1, *turn) for turn in said]), counter).collect()
+    assert list(TEMPLATE.parse(row.text)) == [turn[1:] for turn in said]
+
+
+def test_the_sample_conversations_equal_the_sql(spark, data_dir):
+    found = [row[:5] for row in queries.formatted_conversations(spark, data_dir).collect()]
+    assert_same_rows(found, run_sql(queries_sql.CONVERSATION_DIGESTS, data_dir, ["conversations"]))
+
+
 def test_an_endless_conversation_is_cut_between_turns(spark, counter):
     turns = text_turns(spark, [(1, turn, "user", f"turn {turn}") for turn in reversed(range(50))])
     rows = sorted(format_conversations(turns, counter, turns_per_segment=20, piece_chars=300).collect())
