@@ -1,6 +1,8 @@
 """From raw documents to token ids: language filter, near-duplicate removal, decontamination, masking and encoding.
 
 Each stage is written to the shared folder and read again, so a lost executor costs at most a part of one stage.
+Every stage reads whole texts and leaves an empty table empty. All but the last hand further columns on unchanged,
+whatever their names; the last ignores them.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUT
 """
@@ -15,8 +17,8 @@ from dockscout.llm.decontamination import drop_contaminated
 from dockscout.llm.inputs import read_corpus_table
 from dockscout.llm.language_id import keep_identified, train_language_model
 from dockscout.llm.queries import encode_and_verify
-from dockscout.llm.secret_scan import redact_secrets, train_secret_model
-from dockscout.llm.secret_seeds import seed_findings
+from dockscout.llm.secret_scan import redact_secrets
+from dockscout.llm.secret_seeds import model_for_corpus
 from dockscout.llm.simhash import drop_near_duplicates
 from dockscout.session import build_session
 from dockscout.storage import Passes
@@ -42,7 +44,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials in each text and correct its ``n_chars``. All rows stay, the others unchanged."""
-    return redact_secrets(docs, train_secret_model(seed_findings(spark)))
+    return redact_secrets(docs, model_for_corpus(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
