@@ -19,8 +19,10 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockscout.llm.bloom import BloomFilter
 from dockscout.llm.text import document_key, lower_words, sliding
-from dockscout.operators.frames import compiled_apart, side_table, with_computed
+from dockscout.operators.frames import compiled_apart, side_table, total_bytes, with_computed, with_join_strategy
+from dockscout.settings import broadcast_limit
 from dockscout.storage import materialize, store_table
 
 # Runs of ASCII letters, digits and anything beyond ASCII. Java tests listed characters faster than ranges.
@@ -35,6 +37,7 @@ class BenchmarkIndex:
     """A benchmark ready for searches. A passage is ``span`` consecutive words of an item, or a whole shorter item."""
 
     fingerprints: DataFrame
+    sieve: BloomFilter | None
     passages: DataFrame
     owners: DataFrame
     lengths: Sequence[int]
@@ -53,17 +56,21 @@ class BenchmarkIndex:
             .where("array_contains(lengths, length) AND window_no + length <= size(words)")
             .selectExpr("item_id", "fingerprint", "concat_ws(' ', slice(words, window_no + 1, length)) AS passage")
         )
-        fingerprints = side_table(windows.select("fingerprint").distinct())
+        fingerprints = materialize(windows.select("fingerprint").distinct())
+        size, count = fingerprints.agg(total_bytes(fingerprints), F.count("*")).first()
+        is_shuffled = size > broadcast_limit(benchmark.sparkSession)
+        sieve = BloomFilter.build(fingerprints, "fingerprint", count) if is_shuffled else None
         passages = windows.select("passage").distinct()
         passages = side_table(passages.withColumn("passage_id", F.monotonically_increasing_id()))
         owners = windows.join(passages, "passage").select("passage_id", "item_id")
-        return cls(fingerprints, passages, owners, lengths, gram)
+        return cls(with_join_strategy(fingerprints, size), sieve, passages, owners, lengths, gram)
 
     def occurrences(self, documents: DataFrame) -> DataFrame:
         """Where each ``document`` holds a ``passage_id``: its words from ``start`` to before ``stop``.
 
         A seed carries the words around it, so documents are read once and their texts are not shuffled. Neighboring
-        seeds may each report the same occurrence.
+        seeds may each report the same occurrence. If the fingerprints are too many to broadcast, a Bloom filter of them
+        keeps the seeds that cannot match out of the shuffle.
         """
         span = max(self.lengths)
         seeds = _windows(_stretches(documents, span), self.lengths, self.gram).where("keeps_new_gram")
@@ -75,6 +82,8 @@ class BenchmarkIndex:
             "position - window_no AS last_shift",
             f"slice(words, window_no + 1, position - window_no + {span}) AS around",
         )
+        if self.sieve:
+            seeds = compiled_apart(self.sieve.sift(seeds, "fingerprint"))
         # Catalyst would move a semi-join ahead of the slicing, and then shuffle all words of a stretch with each seed.
         return (
             compiled_apart(seeds.join(self.fingerprints, "fingerprint"))

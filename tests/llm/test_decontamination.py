@@ -7,6 +7,7 @@ import pytest
 
 from dockscout import settings
 from dockscout.llm import queries, queries_sql
+from dockscout.llm.bloom import BloomFilter
 from dockscout.llm.decontamination import GRAM, SPAN, BenchmarkIndex, drop_contaminated, find_contamination
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpus import ODD_TEXTS, babble, documents, lower_ascii, plan_of, run_sql, runs_python
@@ -74,6 +75,13 @@ def test_seeds_meet_a_small_benchmark_without_shuffle_or_python(spark):
     assert not runs_python(found) and "Exchange hashpartitioning" not in plan_of(found)
 
 
+def test_a_bloom_filter_passes_all_its_hashes_and_few_others(spark):
+    hashes = spark.range(110_000).selectExpr("id < 10000 AS is_member", "xxhash64(id) AS hashed")
+    passing = BloomFilter.build(hashes.where("is_member"), "hashed", 10_000).sift(hashes, "hashed")
+    counts = dict(passing.groupBy("is_member").count().collect())
+    assert counts[True] == 10_000 and counts[False] < 1200
+
+
 def test_seeds_meet_a_large_benchmark_without_their_texts(spark, configure, capsys):
     configure(settings.BROADCAST_LIMIT, -1)
     index = BenchmarkIndex.build(benchmark(spark, [(1, PASSAGE)]))
