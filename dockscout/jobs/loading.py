@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockscout.jobs import Report
+from dockscout.operators.frames import side_table
 from dockscout.plans.loading import ZONE_PROPERTIES, merge_lines
 from dockscout.plans.placement import tag_trips
 from dockscout.sinks.monthly import replace_months
 from dockscout.sinks.outputs import replace_output
-from dockscout.sources import bike, geojson, saved, taxi
+from dockscout.sources import bike, maps, saved, taxi
 from dockscout.sources.lines import files_by_month, read_lines
 from dockscout.sources.tables import read_tables
 
@@ -31,9 +32,10 @@ def load_bike_trips(spark: SparkSession, ride_files: Sequence[str], out: str) ->
 
 def load_zone_layers(spark: SparkSession, layer_files: Sequence[str], out: str) -> Report:
     """Load GeoJSON files into the table OUT/zones, which keeps all properties of each feature."""
-    collections = geojson.parse_collections(geojson.read_layer_files(spark, layer_files))
-    replace_output(geojson.zone_rows(collections, ZONE_PROPERTIES), f"{out}/zones")
-    return _quarantine(collections.where("reason IS NOT NULL").select("file_name", "reason", "file_text"), out)
+    loaded, as_files = maps.read_maps(spark, layer_files), {"map_name": "file_name"}
+    zones = loaded.zones(ZONE_PROPERTIES).join(side_table(loaded.report.select("map_name", "repaired")), "map_name")
+    replace_output(zones.withColumnsRenamed(as_files), f"{out}/zones")
+    return _quarantine(loaded.unreadable().withColumnsRenamed(as_files), out)
 
 
 def load_saved_rankings(spark: SparkSession, ranking_files: Sequence[str], out: str) -> Report:

@@ -141,7 +141,7 @@ def test_an_unreadable_layer_fails_the_job(spark, tmp_path):
 
 def test_a_layer_may_have_a_byte_order_mark_but_must_be_of_the_right_kind(spark, tmp_path):
     (tmp_path / "my blocks.geojson").write_text(f'{{"features": [{FEATURE}]}}', encoding="utf-8-sig")
-    assert geojson.read_layer_files(spark, [str(tmp_path)]).first().file_name == "my blocks.geojson"
+    assert maps.read_maps(spark, [str(tmp_path)]).report.first().map_name == "my blocks.geojson"
     assert maps.read_zones(spark, [str(tmp_path)], geojson.BLOCK_PROPERTIES).first().objectid == 7
     with pytest.raises(ValueError, match="boroname"):
         maps.read_zones(spark, [str(tmp_path)], geojson.BOROUGH_PROPERTIES)
