@@ -17,6 +17,7 @@ from xxhash import xxh64_intdigest
 from dockscout.llm.batches import map_batches
 from dockscout.llm.pigeonring import BLOCK_SIZE, spanning_links
 from dockscout.llm.text import document_key
+from dockscout.operators.frames import side_table
 from dockscout.operators.graphs import component_leaders
 from dockscout.storage import store_table
 
@@ -47,15 +48,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of ``find_near_duplicates``, with all its columns: that with the lowest id.
 
-    Rows with the same id are told apart by a hash of their text, and then by their other columns.
+    Rows with the same id are told apart by a hash of their text, and then by their other columns. While the keys of the
+    rows that go are few enough to broadcast, no text is shuffled but those of repeated rows.
     """
     prints = store_table(fingerprints(documents, shingle), "fingerprints")
-    keepers = _groups(prints, max_distance, block_size).where("holds_keeper").selectExpr("keeper AS document")
-    first = F.row_number().over(Window.partitionBy("document").orderBy(F.to_json(F.col("row").dropFields("text")))) == 1
-    # With the very type of the stored key, the join needs no cast and so reuses the shuffle of the window.
-    key = document_key().cast(keepers.schema["document"].dataType)
-    keyed = documents.select(key.alias("document"), F.struct("*").alias("row"))
-    return keyed.withColumn("first", first).where("first").join(keepers, "document", "left_semi").select("row.*")
+    keepers = _groups(prints, max_distance, block_size).where("holds_keeper")
+    keepers = keepers.selectExpr("keeper AS document", "holds_keeper AS stays")
+    fates = prints.groupBy("document").count().join(keepers, "document", "left")
+    affected = side_table(fates.where("stays IS NULL OR count > 1").drop("count"))
+    keyed = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
+    kept = keyed.join(affected, "document", "left_anti")
+    if not affected.where("stays").isEmpty():
+        place = F.row_number().over(Window.partitionBy("document").orderBy(F.to_json(F.col("row").dropFields("text"))))
+        repeated = keyed.join(side_table(affected.where("stays")), "document", "left_semi").withColumn("place", place)
+        kept = kept.union(store_table(repeated.where("place = 1").drop("place"), "repeated-keepers"))
+    return kept.select("row.*")
 
 
 def fingerprints(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:

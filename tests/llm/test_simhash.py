@@ -87,14 +87,14 @@ def test_odd_rows_and_chains_of_edits(spark):
     assert_same_rows([(doc_id, fingerprint % 2**64, group) for doc_id, fingerprint, group in found], expected)
 
 
-def test_exactly_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, configure):
+def test_exactly_one_row_of_each_group_stays_and_the_corpus_is_not_shuffled(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     first, second, third = (babble(seed, 300) for seed in range(3))
     kept = [(1, first, "de"), (1, second, "en"), (None, third, "en"), (7, None, None)]
     copies = [(1, first, "en"), (1, first, "de"), (2, f"{first} more"), (None, first), (None, third, "en"), (8, " ")]
     given = documents(spark, copies + kept + [(no, second.upper()) for no in range(100, 400)], clashing=True)
     found = drop_near_duplicates(given)
-    assert plan_of(found).count("Exchange") == 2
+    assert "Exchange hashpartitioning" not in plan_of(found)
     assert_same_rows(found, documents(spark, kept, clashing=True))
 
 
