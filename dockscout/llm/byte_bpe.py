@@ -12,7 +12,6 @@ import heapq
 import sys
 from array import array
 from collections.abc import Iterator, Mapping
-from functools import cache
 from itertools import batched
 
 import numpy as np
@@ -82,7 +81,7 @@ class BytePairCodec:
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         self._ranks = dict(ranks)
         self._pattern = regex.compile(pattern)
-        self._stand_ins = _stand_ins(tuple(sorted(set(_CHARACTER_CLASS.findall(pattern)))))
+        self._stand_ins = _stand_ins(set(_CHARACTER_CLASS.findall(pattern)))
         self._is_disputed = np.isin(np.arange(sys.maxunicode + 1), list(self._stand_ins))
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         by_rank = {rank: token for token, rank in ranks.items()}
@@ -203,8 +202,7 @@ def round_trip(documents: DataFrame, codec: BytePairCodec, batch_bytes: int = BA
     return documents.drop("token_ids", "decoded").select("*", F.inline(F.array(both)))
 
 
-@cache
-def _stand_ins(classes: tuple[str, ...]) -> dict[int, int]:
+def _stand_ins(classes: set[str]) -> dict[int, int]:
     """For each code point that ``regex`` puts in other classes than tiktoken does, one that both put in tiktoken's.
 
     The two libraries follow different versions of Unicode, so each is asked. A text is split with the stand-ins.
