@@ -73,7 +73,8 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{0,8})[0-9]*")
 class Box:
     """A box of the page's layout. It holds the lines from ``start`` to before ``stop``.
 
-    ``discounts`` counts the boxes of furniture that it lies in, itself included.
+    ``discounts`` counts the boxes of furniture that it lies in, itself included. It ``is_aside`` if the tag of one
+    of them, not just its name, says so.
     """
 
     parent: Box | None = None
@@ -82,6 +83,7 @@ class Box:
     in_article: bool = False
     is_furniture: bool = False
     is_site_header: bool = False
+    is_aside: bool = False
     has_headline: bool = False
     wraps_article: bool = False
     last_child: Box | None = None
@@ -208,7 +210,7 @@ class _Layout:
         return _Element(tag, box, block, in_link="href" in attributes if tag == "a" else parent.in_link)
 
     def _box(self, tag: str, attributes: dict[str, str], parent: Box) -> Box:
-        """Within an article only furniture is a box. One like the box before it continues that one."""
+        """The parts of an article are no boxes, unless furniture. A box like the one before it continues that one."""
         names = [] if tag in _HEADINGS or tag in ("html", "body", "main") else _names(attributes)
         is_response = tag == "article" and parent.in_article and parent.has_headline
         is_site_header = (tag == "header" or _is_named(names, _HEADER_WORDS)) and not (
@@ -218,7 +220,7 @@ class _Layout:
         is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
         signature = " ".join(filter(None, (tag, *map(attributes.get, _NAMING_ATTRIBUTES))))
         if not (is_furniture or is_response):
-            if parent.in_article or tag not in _EDGE_LINES:
+            if parent.in_article or tag not in _EDGE_LINES or (tag == "section" and parent.has_headline):
                 return parent
             is_telling = signature != tag or (parent.has_headline and parent.parent)
             if not is_article and is_telling and parent.last_child and parent.last_child.signature == signature:
@@ -231,12 +233,12 @@ class _Layout:
 def _names(attributes: dict[str, str]) -> list[set[str]]:
     """The words of each class name, of the id and of the role."""
     names = _DESCRIBES_PAGE.sub("", " ".join(filter(None, map(attributes.get, _NAMING_ATTRIBUTES))))
-    return [{word.lower() for word in _LABEL_WORD.findall(name) if len(word) > 1} for name in names.split()]
+    return [{word.lower() for word in _LABEL_WORD.findall(name)} for name in names.split()]
 
 
 def _is_named(names: list[set[str]], labels: frozenset[str]) -> bool:
     """Whether most of the telling words of some name are labels, as in ``comment-list`` but not ``related-work``."""
-    return any(2 * len(words & labels) > len(words - _NEUTRAL_WORDS) for words in names)
+    return any(len(words & labels) > sum(len(word) > 2 for word in words - labels - _NEUTRAL_WORDS) for words in names)
 
 
 def _settle_boxes(boxes: list[Box], max_gap: int) -> None:
@@ -249,6 +251,7 @@ def _settle_boxes(boxes: list[Box], max_gap: int) -> None:
     for box in boxes[1:]:
         box.is_furniture &= not box.wraps_article
         box.discounts, box.level = box.parent.discounts + box.is_furniture, box.parent.level + 1
+        box.is_aside = box.parent.is_aside or (box.is_furniture and (box.tag in _FURNITURE or box.tag == "header"))
         if box.is_furniture or (box.has_headline and not box.parent.in_article):
             box.edge_lines = max_gap
         elif not box.parent.in_article:

@@ -25,8 +25,10 @@ WINDOW = 3
 
 # How many times over a stretch counts if it has the headline.
 _HEADLINE_EMPHASIS = 3
-# The length, after discounts, from which text that looks like furniture can still be a page's article.
+# The length, after discounts, from which a lone line that looks like furniture can still be a page's article.
 _LEAST_DISCOUNTED = 16
+# A headline and its lead.
+_HEAD_LINES = 2
 _BATCH_BYTES = 4 << 20
 
 
@@ -57,7 +59,8 @@ def main_text(page: str, window: int = WINDOW) -> str:
         return ""
     heaviest = max(stretches, key=lambda stretch: _weight(lines[stretch]))
     home = _home(lines[heaviest])
-    if home.discounts and sum(lengths[heaviest]) < _LEAST_DISCOUNTED:
+    is_notice = home.discounts and _count(lines[heaviest]) == 1 and _length(lines[heaviest]) < _LEAST_DISCOUNTED
+    if home.is_aside or is_notice:
         return ""
 
     parts = [heaviest, *_other_half(lines, stretches, heaviest)]
@@ -119,14 +122,15 @@ def surges(lengths: Sequence[float], window: int, surge: float, dive: float = 0)
 
 
 def _other_half(lines: Sequence[Line], stretches: list[slice], heaviest: slice) -> list[slice]:
-    """For a body, the last headline before it. For a headline outside any article, a longer body right after it."""
+    """For a body, the last headline before it. For a headline outside any article, a fuller body right after it."""
     if not any(line.is_headline for line in lines[heaviest]):
         headlines = [number for number, line in enumerate(lines[: heaviest.start]) if line.is_headline]
         return [slice(number, number + 1) for number in headlines[-1:]]
     if _home(lines[heaviest]).in_article:
         return []
     following = stretches[stretches.index(heaviest) + 1 :][:1]
-    return [stretch for stretch in following if _length(lines[stretch]) > _length(lines[heaviest])]
+    head, body = lines[heaviest], [line for stretch in following for line in lines[stretch]]
+    return following if _length(body) > _length(head) or _count(head) <= _HEAD_LINES <= _count(body) else []
 
 
 def _home(lines: Sequence[Line]) -> Box:
@@ -137,6 +141,10 @@ def _home(lines: Sequence[Line]) -> Box:
     return max(shares, key=shares.get)
 
 
+def _count(lines: Sequence[Line]) -> int:
+    return sum(line.length > 0 for line in lines)
+
+
 def _length(lines: Sequence[Line]) -> float:
     return sum(line.length for line in lines)
 

@@ -51,6 +51,10 @@ LAYOUTS = {
     "headline apart": f"<div class=intro>{BODY.replace('</h1>', '</h1></div><div class=story>')}</div>{LINKS}",
     "lead beside the body": f"<header><h1>Title</h1><p>{FIRST[:LEAD]}</header><div>{FIRST[LEAD:]}"
     + BODY[BODY.index("<p>Short") :],
+    "sections with deep code": "<section id=top>"
+    + BODY.replace("</h1>", "</h1><section id=a>").replace(
+        "<p>Short.</p>", "<div class=code><div class=box><pre>Short.</pre></div></div></section><section id=b>"
+    ),
     "the site's name as a headline": f"<header><h1>Site</h1></header><div>{BODY.replace('h1', 'h2')}</div>",
 }
 
@@ -72,7 +76,7 @@ def test_surges_equal_the_runs_between_blank_windows(lengths, window):
     drawn = "".join("x" if length else " " for length in lengths)
     runs = [slice(*run.span()) for run in re.finditer(f"x(?: {{0,{window - 1}}}x)*", drawn)]
     peaks = [max(sum(lengths[run][at : at + window]) for at in range(len(lengths))) for run in runs]
-    assert surges(lengths, window, surge=40) == [run for run, peak in zip(runs, peaks) if peak >= 40]
+    assert surges(lengths, window, surge=40) == [run for run, peak in zip(runs, peaks) if peak >= min(40, max(peaks))]
 
 
 def test_thresholds_follow_the_page():
@@ -106,8 +110,10 @@ def test_the_sample_pages_equal_a_plain_search_for_the_highest_block_and_need_it
         ("<p>open</p><script>never closed", "open"),
         (f"&#{'9' * 5000}; &#{'0' * 5000}65;", "� A"),
         (f"<nav>{LINKS}</nav>{LINKS}", ""),
+        (f"<div class=ad>Buy now</div><footer>{FIRST}<br>{SECOND}</footer>", ""),
+        ("<form><div><h2>Note</h2><p>Closed today.</p></div></form>", "Note Closed today."),
     ],
-    ids=["references", "brackets", "links", "tiny", "stray", "unclosed", "overlong", "no article"],
+    ids=["references", "brackets", "links", "tiny", "stray", "unclosed", "overlong", "no article", "footer", "form"],
 )
 def test_small_pages(page, text):
     assert main_text(page) == text
