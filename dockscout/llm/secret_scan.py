@@ -30,8 +30,11 @@ PROGRAMMING_WORDS = tuple(
     user util value version view your""".split()
 )
 
-# How the keys of well-known issuers, web tokens and PEM blocks begin.
-_ISSUER_PREFIX = r"^(?:A[KS]IA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-|AIza|hf_|npm_|eyJ|-----BEGIN)"
+# How the keys of well-known issuers, web tokens and PEM blocks with encoded content begin.
+_ISSUER_PREFIX = (
+    r"^(?:A[KS]IA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-|AIza|hf_|npm_|eyJ"
+    r"|-----BEGIN(?s:.*?)[A-Za-z0-9+/]{32})"
+)
 _PASSWORD_NAME = r"(?i:pass(?:word|wd|phrase)?|pwd|secret)"
 _SECRET_NAME = rf"(?i:{_PASSWORD_NAME}|token|key|auth|credentials?|bearer|basic)"
 _HARMLESS_NAME = r"(?i:sha\d*|md5|hash|checksum|digest|commit|revision|etag|integrity|id|version|base64|public.?key)"

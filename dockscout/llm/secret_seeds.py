@@ -113,6 +113,7 @@ _PLACEHOLDER = (
     "repeat('x', length - 8)",
     "repeat('*', 8)",
     "'ghp_' || repeat('X', 36)",
+    "concat_ws(elt(1 + length % 2, ' ', chr(10)), '-----BEGIN PRIVATE KEY-----', words, '-----END PRIVATE KEY-----')",
     "elt(1 + length % 3, 'changeme', 'password', '[redacted]')",
 )
 _PROMPT = ("concat_ws(' ', initcap(words[0]), words[1], 'password')", "concat_ws(' ', 'Password', words)")
