@@ -45,8 +45,9 @@ def rank_ids(rows: DataFrame, group: str, row_id: str, tie_break: str) -> DataFr
     found = placed.join(directory, [group, "block"]).withColumn("tied", F.col("repeats") > 0)
     ranked = found.where("NOT tied").withColumn("in_word", F.expr("bit_count(bits & ~shiftleft(-1L, bit))"))
     if not words.where("repeats > 0").isEmpty():
-        ties = number_rows(found.where("tied"), [row_id, tie_break], "in_word", within=[group, "block"])
-        ranked = ranked.unionByName(ties)
+        ties = found.where("tied").withColumn("copy", F.monotonically_increasing_id())
+        ties = number_rows(ties, [row_id, tie_break, "copy"], "in_word", within=[group, "block"])
+        ranked = ranked.unionByName(ties.drop("copy"))
     return ranked.selectExpr(*rows.columns, "before + in_word AS position", "width", "tied")
 
 

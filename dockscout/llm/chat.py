@@ -201,7 +201,8 @@ def format_conversations(
         for pieces in _batched_by_text(_pieces(iterate_rows(batches), start_transcript, piece_chars or math.inf)):
             yield _with_text_tokens(pa.RecordBatch.from_pylist(pieces, arrow_schema), template, counter)
 
-    ordered = rows.repartition("conv_id", "segment").sortWithinPartitions(*rows.columns)
+    order = ("conv_id", "segment", F.asc_nulls_last("turn"), "role", "parts")
+    ordered = rows.repartition("conv_id", "segment").sortWithinPartitions(*order)
     return ordered.drop("turn").mapInArrow(format_sorted, schema)
 
 

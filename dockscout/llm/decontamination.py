@@ -105,7 +105,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, span: int = S
     words as ``(start, stop)``, counted from 0.
 
     A null or empty text has no words, on either side. Repeated documents each get their row, and repeated items count
-    once. An item without an id marks words but is not listed. Other columns are ignored.
+    once. An item without an id marks words but is not listed. Other columns are ignored. An empty benchmark hits
+    nothing, and an empty table of documents stays empty.
     """
     index = BenchmarkIndex.build(benchmark, span, gram)
     hits = store_table(_hits_per_document(index.occurrences(documents)), "benchmark-hits")

@@ -60,7 +60,8 @@ def apply_quality_rules(
     Those are the ``host_failure_rate`` of its worst rule, and the rules that it is ``host_rejected_for``, joined by
     commas. A document is kept if it passes the base rule and its host is rejected for none. ``origin`` names the column
     with a URL or a host name. A null or empty text has no words and fails. A document without a host is judged by the
-    base rule alone. Repeated rows each count and each get their result; other columns are ignored.
+    base rule alone. Repeated rows each count and each get their result; other columns are ignored. An empty table
+    stays empty.
 
     Texts are read once. Only their measures are stored, counted per host before the shuffle and joined back.
     """

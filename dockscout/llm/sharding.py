@@ -43,7 +43,7 @@ def assign_shards(
     A shard's bytes differ from the mean by at most ``tolerance`` of it, or by the largest record if that is more.
     Equal texts are neighbors, and share a shard unless they outweigh that bound. Null and empty texts, null ids and
     repeated rows are placed like any others, and columns named ``shard`` or ``slot`` are replaced. With too few
-    records some shards stay empty. The result depends on the rows alone, not on their order or partitions.
+    records some shards stay empty, and with none all. The result does not depend on order or partitions.
 
     Only ``columns`` are stored and shuffled. The samples and ranges that are collected number a few dozen times
     ``shards / tolerance``, whatever the size of the input.

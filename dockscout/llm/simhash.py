@@ -36,7 +36,7 @@ def find_near_duplicates(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a group is all that links connect. Texts
     without words, null ones too, have the fingerprint 0 and are linked like any others. Repeated rows each get their
-    result, a null id names a group only if it has no other, and other columns are ignored.
+    result, a null id names a group only if it has no other, other columns are ignored, and an empty table stays empty.
     """
     prints = store_table(fingerprints(documents, shingle), "fingerprints")
     grouped = prints.join(_groups(prints, max_distance, block_size), "fingerprint")

@@ -3,7 +3,7 @@
 Texts are cut at the spaces and line breaks that no token crosses. Each distinct piece of a batch is encoded once, in
 library calls that are balanced by bytes, and only the lengths come back. A piece that is still long, as in Chinese or
 minified code, is encoded in overlapping windows, which are joined at a token that the tokenizer makes in both. For BPE
-that is exact: tokens are the encoding of their text if every two neighbors are (Berglund and van der Merwe, 2023).
+that is exact: tokens are the encoding of their text if every two neighbors are that of theirs.
 """
 
 from __future__ import annotations
