@@ -89,6 +89,21 @@ def test_a_heap_of_zones_takes_one_join(spark, capsys, containment):
     assert_same_rows(placed, [(*probe, no) for probe, no in zip(probes, first)])
 
 
+@pytest.mark.parametrize("containment", list(Containment), ids=lambda rule: rule.name)
+def test_rounding_on_overlapping_edges_decides_as_it_does_for_each_zone_alone(spark, containment):
+    def in_degrees(x, y):
+        return [round(-73.91 + 0.000444 * x, 6), round(40.73 + 0.000692 * y, 6)]
+
+    rng = random.Random(containment.name)
+    zones = layer(spark, [[[[in_degrees(*vertex) for vertex in random_star(rng)[0][0]]]] for _ in range(12)])
+    probes = points(spark, [in_degrees(x / 4, y / 4) for x in range(-33, 34) for y in range(-33, 34)])
+    first, every = (
+        ZoneIndex.build(zones, ["objectid"], containment, keep_overlaps=kept).place(probes, "longitude", "latitude")
+        for kept in (False, True)
+    )
+    assert_same_rows(first, every.groupBy("longitude", "latitude").min("objectid"))
+
+
 def test_vertex_on_a_neighbors_slanted_edge_is_placed_once(spark):
     """In binary, a decimal midpoint lies a hair off the edge, so the two zones overlap or gape by that hair."""
     shapes, probes = [], []
