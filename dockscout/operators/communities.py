@@ -1,25 +1,30 @@
 """Communities of a weighted, undirected graph: groups of nodes linked mostly among themselves.
 
-Passes take turns at merging whole communities and at moving single nodes (after Blondel and others, 2008). Every unit
-proposes its best move at once. A proposal stands only if it gains modularity whichever of the lighter units' proposals
-stand too, so modularity rises with every pass and the search ends. Weights are summed as integers, so the result
-does not depend on how the links are partitioned. Ties go by a hash of the id, which keeps a chain of units with rising
-ids from waiting for one another.
+The search takes turns at merging whole communities and at moving single nodes (after Blondel and others, 2008).
+Merges work on the graph of the communities, which is contracted again after each pass and so shrinks quickly.
+
+In a pass every unit proposes its best move at once, and proposals take their turn by gain per weight. One stands only
+if it gains modularity whichever of the others stand too, so modularity rises with every pass and the search ends.
+Weights are summed as integers, so the result does not depend on how the links are partitioned. Ties go by a hash of the
+id, which keeps a chain of units with rising ids from waiting for one another.
 """
 
 from __future__ import annotations
 
-from itertools import cycle
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockscout.operators.graphs import connected_components, in_both_directions
-from dockscout.session import in_parallel
+from dockscout.operators.frames import with_join_strategy
+from dockscout.operators.graphs import component_leaders, in_both_directions
 from dockscout.storage import Passes, store_table
 
 # Gains below this share of all weight may be rounding.
 _MIN_GAIN = 1e-10
+# No lookup table here takes more memory than this for each node of the graph.
+_LOOKUP_BYTES_PER_NODE = 192
+_TIE = ("unit", "other", "home", "away", "weight")
 
 
 def find_communities(links: DataFrame, at_least_as_good_as: DataFrame | None = None) -> DataFrame:
@@ -28,94 +33,143 @@ def find_communities(links: DataFrame, at_least_as_good_as: DataFrame | None = N
     A community is connected and named after its lowest node, and no merge or single move would raise modularity.
     If a known division (``node``, ``community``) scores higher than the one found, the search restarts from it.
     """
-    spark = links.sparkSession
-    with Passes(spark) as inputs:
-        summed = in_both_directions(links).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-        links = inputs.store(summed)
-        degrees = inputs.store(links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree")))
-        total = degrees.agg(F.sum("degree")).first()[0] or 1
-
-        division = _climb(links, degrees.withColumn("community", F.col("node")), total)
+    with Passes(links.sparkSession) as tables:
+        links = tables.store(in_both_directions(links).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+        degrees = tables.store(links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree")))
+        search = _Search(links, *degrees.selectExpr("count(*)", "greatest(sum(degree), 1)").first())
+
+        division = search.climb(degrees.withColumn("community", F.col("node")), contracted=links)
         if at_least_as_good_as is not None:
             known = degrees.join(at_least_as_good_as, "node")
-            found_score, known_score = in_parallel(
-                spark, lambda: _modularity(links, division, total), lambda: _modularity(links, known, total)
-            )
-            if found_score < known_score:
-                division = _climb(links, inputs.store(known), total)
+            if search.lead(known, over=division) > _MIN_GAIN / 100:
+                division = search.climb(tables.store(known))
         return division
 
 
-def _climb(links: DataFrame, division: DataFrame, total: int) -> DataFrame:
-    """Improve a division until nothing gains. A community that moves have torn apart is split, and may gain again."""
-    while True:
-        with Passes(links.sparkSession) as divisions:
-            settled = _settle(links, division, total, divisions)
-            pieces = connected_components(settled, _labeled(links, settled).where("home = away"))
-            division = store_table(pieces.selectExpr("node", "degree", "component AS community"), "communities")
-            if division.select("community").distinct().count() == settled.select("community").distinct().count():
-                return division
-
-
-def _settle(links: DataFrame, division: DataFrame, total: int, divisions: Passes) -> DataFrame:
-    """Merge and move in turns, until a pass of each kind in a row finds nothing."""
-    idle_passes, turns = 0, cycle([("community", "home", "away"), ("node", "source", "target")])
-    with Passes(links.sparkSession) as drafts:
-        while idle_passes < 2:
-            unit, own, other = next(turns)
-            ties = _labeled(links, division).selectExpr(f"{own} AS unit", f"{other} AS other", "home", "away", "weight")
-            proposals = drafts.advance(_best_moves(ties, division, total))
-            idle_passes = idle_passes + 1 if proposals.isEmpty() else 0
-            if not idle_passes:
-                moved = division.join(_compatible(proposals, ties, total).toDF(unit, "away"), unit, "left")
-                division = divisions.advance(moved.selectExpr("node", "degree", "nvl(away, community) AS community"))
-    return division
-
-
-def _labeled(links: DataFrame, division: DataFrame) -> DataFrame:
-    """Links with the communities ``home`` and ``away`` of their ends."""
-    at_source = links.join(division.selectExpr("node AS source", "community AS home"), "source")
-    return at_source.join(division.selectExpr("node AS target", "community AS away"), "target")
-
-
-def _modularity(links: DataFrame, division: DataFrame, total: int) -> float:
-    term = F.expr(f"sum(if(home = away, weight, 0)) / {total}d - pow(sum(weight) / {total}d, 2) AS term")
-    return _labeled(links, division).groupBy("home").agg(term).agg(F.round(F.sum("term"), 12)).first()[0] or 0.0
-
-
-def _best_moves(ties: DataFrame, division: DataFrame, total: int) -> DataFrame:
-    """For each unit that would gain by moving on its own: the best community ``away``, and the ``gain`` in weight."""
-    volumes = division.groupBy("community").agg(F.sum("degree"))
-    per_unit = "OVER (PARTITION BY unit)"
-    gain = f"weight - at_home - degree / {total}d * (away_volume - home_volume + degree) AS gain"
-    return (
-        ties.groupBy("unit", "home", "away")
-        .agg(F.sum("weight").alias("weight"), F.expr("sum(if(home = away AND unit != other, weight, 0)) AS inner"))
-        .selectExpr("*", f"sum(weight) {per_unit} AS degree", f"sum(inner) {per_unit} AS at_home")
-        .join(volumes.toDF("home", "home_volume"), "home")
-        .join(volumes.toDF("away", "away_volume"), "away")
-        .selectExpr("*", gain)
-        .where(f"home != away AND gain > {_MIN_GAIN * total}d")
-        .groupBy("unit", "home", "degree")
-        .agg(F.expr("min_by(away, struct(-gain, xxhash64(away))) AS away"), F.max("gain").alias("gain"))
-    )
-
-
-def _compatible(proposals: DataFrame, ties: DataFrame, total: int) -> DataFrame:
-    """The proposals (``unit``, ``away``) whose gain exceeds all that those of lighter units could take from it.
-
-    They take by entering or leaving the same community, and by ending a tie that the gain counted on.
-    """
-    proposals = proposals.selectExpr("*", "struct(degree, xxhash64(unit)) AS turn")
-    ahead = " + ".join(f"sum(degree) OVER (PARTITION BY {end} ORDER BY turn)" for end in ("home", "away"))
-    others = proposals.selectExpr("unit AS other", "struct(turn, home, away) AS theirs")
-    lost_ties = (
-        ties.select("unit", "other", "weight")
-        .join(proposals, "unit")
-        .join(others, "other")
-        .where("theirs.turn < turn")
-        .groupBy("unit")
-        .agg(F.expr("sum(weight * (int(away = theirs.home) + int(home = theirs.away))) AS lost"))
-    )
-    crowded = proposals.selectExpr("*", f"degree / {total}d * ({ahead} - 2 * degree) AS crowding")
-    return crowded.join(lost_ties, "unit", "left").where("gain > crowding + nvl(lost, 0)").select("unit", "away")
+@dataclass(frozen=True)
+class _Search:
+    """The graph, with links in both directions. A *division* has each ``node``, its ``degree`` and ``community``."""
+
+    links: DataFrame
+    nodes: int
+    total: int
+
+    def climb(self, division: DataFrame, contracted: DataFrame | None = None) -> DataFrame:
+        """Improve a division until nothing gains. A community that moves have torn is split, and may gain again."""
+        while True:
+            with Passes(self.links.sparkSession) as divisions:
+                settled = self._move_nodes(self._merge(division, divisions, contracted), divisions)
+                while (merged := self._merge(settled, divisions)) is not settled:
+                    settled = self._move_nodes(merged, divisions)
+                division, contracted = store_table(self._connected_pieces(settled), "communities"), None
+            if division.where("is_torn").isEmpty():
+                return division.drop("is_torn")
+            division = division.drop("is_torn")
+
+    def lead(self, division: DataFrame, over: DataFrame) -> float:
+        """By how much the modularity of one division exceeds that of another."""
+        both = self._ties(division).withColumn("sign", F.lit(1)).union(self._ties(over).withColumn("sign", F.lit(-1)))
+        term = f"sum(if(home = away, weight, 0)) / {self.total}d - pow(sum(weight) / {self.total}d, 2) AS term"
+        return both.groupBy("sign", "home").agg(F.expr(term)).selectExpr("nvl(sum(sign * term), 0)").first()[0]
+
+    def _merge(self, division: DataFrame, divisions: Passes, contracted: DataFrame | None = None) -> DataFrame:
+        """Merge communities until no merge gains. The nodes themselves are relabeled once, at the end."""
+        spark, merged = self.links.sparkSession, division
+        with Passes(spark) as graphs, Passes(spark) as decisions:
+            graph = graphs.store(_contract(self._ties(division))) if contracted is None else contracted
+            while True:
+                ties = graph.select("source", "target", "source", "target", "weight").toDF(*_TIE)
+                offers = self._with_volumes(ties, graph.groupBy("source").agg(F.sum("weight")))
+                offers = offers.selectExpr("*", "home_volume AS degree", "0 AS inner")
+                moves = decisions.store(self._standing_moves(ties, offers))
+                if moves.isEmpty():
+                    return division if merged is division else divisions.advance(merged)
+                graph = graphs.advance(_contract(self._moved(self._moved(ties, moves, "home"), moves, "away")))
+                merged = self._moved(merged, moves, "community")
+
+    def _move_nodes(self, division: DataFrame, divisions: Passes) -> DataFrame:
+        """Move single nodes until no move gains."""
+        with Passes(self.links.sparkSession) as decisions:
+            while True:
+                ties = self._ties(division)
+                offers = ties.groupBy("unit", "home", "away").agg(
+                    F.sum("weight").alias("weight"), F.expr("sum(weight * int(home = away AND unit != other)) AS inner")
+                )
+                offers = offers.join(self._lookup(division.selectExpr("node AS unit", "degree")), "unit")
+                offers = self._with_volumes(offers, division.groupBy("community").agg(F.sum("degree")))
+                moves = decisions.advance(self._standing_moves(ties, offers))
+                if moves.isEmpty():
+                    return division
+                division = divisions.advance(self._moved(division, moves, "community", unit="node"))
+
+    def _standing_moves(self, ties: DataFrame, offers: DataFrame) -> DataFrame:
+        """The proposals (``unit``, ``away``) whose gain exceeds all that the others could take from it.
+
+        An earlier proposal takes by ending a tie that the gain counted on. Any two that enter or leave the same
+        community cost the product of their degrees, half each, except that the first pays nothing and the other all.
+        So a community's crowd is one sum and one minimum.
+        """
+        proposals = self._proposals(offers)
+        doors = {"exit": "named_struct('to', false, 'of', home)", "entry": "named_struct('to', true, 'of', away)"}
+        passing = proposals.selectExpr("turn", f"explode(array({', '.join(doors.values())})) AS door")
+        crowds = self._lookup(passing.groupBy("door").agg(F.min("turn"), F.sum("turn.degree")))
+
+        lost = "sum(if(their_turn < turn, weight * (int(away = their_home) + int(home = their_away)), 0)) AS lost"
+        judged = (
+            ties.select("unit", "other", "weight")
+            .join(self._lookup(proposals), "unit")
+            .join(self._lookup(proposals.toDF("other", "their_home", "their_away", "their_turn")), "other", "left")
+            .groupBy(*proposals.columns)
+            .agg(F.expr(lost))
+        )
+        for name, door in doors.items():
+            share = f"if(turn = first, 0, crowd - turn.degree + first.degree) / 2 AS {name}"
+            judged = judged.join(crowds.toDF("door", "first", "crowd"), F.expr(f"door = {door}"))
+            judged = judged.selectExpr("* EXCEPT (door, first, crowd)", share)
+        return judged.where(f"turn.gain > lost + turn.degree / {self.total}d * (exit + entry)").select("unit", "away")
+
+    def _proposals(self, offers: DataFrame) -> DataFrame:
+        """For each unit that would gain by moving on its own: its ``home``, the best ``away``, and its ``turn``."""
+        pull = f"weight - degree / {self.total}d * (away_volume - home_volume + degree)"
+        best = offers.groupBy("unit", "home", "degree").agg(
+            F.expr(f"max(struct({pull} AS pull, xxhash64(away), away)) FILTER (WHERE home != away) AS best"),
+            F.sum("inner").alias("at_home"),
+        )
+        gaining = best.selectExpr("*", "nvl(best.pull - at_home, 0) AS gain").where(f"gain > {_MIN_GAIN * self.total}d")
+        turn = "struct(-gain / degree AS rate, xxhash64(unit) AS lot, gain, degree) AS turn"
+        return gaining.selectExpr("unit", "home", "best.away", turn)
+
+    def _with_volumes(self, offers: DataFrame, volumes: DataFrame) -> DataFrame:
+        """A column that cannot be null draws no inferred filter, which lets both joins share one exchange."""
+        volumes = self._lookup(volumes.toDF("community", "volume").fillna(0, "volume"))
+        for end in ("home", "away"):
+            offers = offers.join(volumes.toDF(end, f"{end}_volume"), end)
+        return offers
+
+    def _connected_pieces(self, division: DataFrame) -> DataFrame:
+        """The division into connected pieces, each named after its lowest node, and whether a node was torn off."""
+        leaders = component_leaders(self._ties(division).where("home = away").toDF("source", "target", *_TIE[2:]))
+        led = division.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
+        pieces = self._lookup(led.groupBy("leader").agg(F.min("node").alias("piece")))
+        wholes = self._lookup(division.groupBy("community").agg(F.min("node").alias("whole")))
+        named = led.join(pieces, "leader").join(wholes, "community")
+        return named.selectExpr("node", "degree", "piece AS community", "piece != whole AS is_torn")
+
+    def _ties(self, division: DataFrame) -> DataFrame:
+        """The links from each ``unit`` to an ``other``, with their communities ``home`` and ``away``."""
+        labels = self._lookup(division.select("node", "community"))
+        labeled = self.links.join(labels.toDF("source", "home"), "source").join(labels.toDF("target", "away"), "target")
+        return labeled.select("source", "target", "home", "away", "weight").toDF(*_TIE)
+
+    def _moved(self, rows: DataFrame, moves: DataFrame, label: str, unit: str | None = None) -> DataFrame:
+        """Give a new ``label`` to the rows whose ``unit``, by default that label itself, has moved."""
+        joined = rows.join(self._lookup(moves.toDF(unit or label, "_away")), unit or label, "left")
+        return joined.withColumn(label, F.coalesce("_away", label)).select(*rows.columns)
+
+    def _lookup(self, rows: DataFrame) -> DataFrame:
+        return with_join_strategy(rows, self.nodes * _LOOKUP_BYTES_PER_NODE)
+
+
+def _contract(ties: DataFrame) -> DataFrame:
+    """The graph whose nodes are the communities. A community's inner weight becomes a link to itself."""
+    return ties.groupBy("home", "away").agg(F.sum("weight")).toDF("source", "target", "weight")
