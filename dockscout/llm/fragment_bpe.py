@@ -68,6 +68,7 @@ class FragmentCodec:
             raise ValueError(f"{path} is not plain byte-level BPE: {', '.join(unsupported)}")
         hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
         byte_of = dict(enumerate(hidden, start=256))
+        alphabet = set(map(chr, (*_VISIBLE_BYTES, *byte_of)))
 
         def spelled(token: str) -> bytes:
             return token.translate(byte_of).encode("latin-1")
@@ -75,7 +76,7 @@ class FragmentCodec:
         model, added = description["model"], {token["content"]: token["id"] for token in description["added_tokens"]}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         return cls(
-            {spelled(token): number for token, number in model["vocab"].items() if token not in added},
+            {spelled(token): number for token, number in model["vocab"].items() if alphabet.issuperset(token)},
             [(spelled(left), spelled(right)) for left, right in pairs],
             {token.encode(): number for token, number in added.items()},
         )

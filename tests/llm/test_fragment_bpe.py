@@ -117,11 +117,11 @@ def test_null_lists_null_ids_and_an_empty_table(spark, codec):
 
 def test_further_added_tokens_and_merges_written_as_text(tmp_path, library):
     extended = Tokenizer.from_str(library.to_str())
-    extended.add_special_tokens(["<a>", "<a><b>", "東 京"])
+    extended.add_special_tokens(["<a>", "<a><b>", "東 京", "he"])
     description = json.loads(extended.to_str())
     description["model"]["merges"] = [" ".join(pair) for pair in description["model"]["merges"]]
     (tmp_path / "extended.json").write_text(json.dumps(description))
-    texts = ["x<a><b> <a>y  <a", "><b>東 京's"]
+    texts = ["x<a><b> <a>y  <a", "><b>東 京's there"]
     assert_encodes_as_the_library(FragmentCodec.load(str(tmp_path / "extended.json")), extended, texts)
 
 
