@@ -29,7 +29,7 @@ from dockscout.operators.frames import with_computed
 
 # The GPT-2 split: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 # A matrix takes as many steps as it is wide, so the rare pieces beyond the last bucket are merged with a heap.
 _BUCKET_WIDTHS = np.array([4, 8, 12, 16, 24, 32, 64, 128, 256, 512])
