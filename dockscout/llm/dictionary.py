@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockscout.storage import Passes
+
 DICTIONARY_SIZE = 20_000
 MIN_DOCUMENTS = 3
 
@@ -16,6 +18,8 @@ _PLAIN_WORD = r"(?<![\w+/\x{80}-\x{24F}])[A-Za-z]{3,20}+(?![\w+/\x{80}-\x{24F}])
 # The words that an identifier is put together from, as in parseHTTPReply or parse_http_reply.
 _WORD_IN_NAME = "[A-Z]?[a-z]++|[A-Z]+(?![a-z])"
 _WORDS_PER_BUCKET = 8
+# Each of these tasks hands in its own best words, so their number bounds what is collected.
+_RANKING_TASKS = 32
 
 
 def learn_dictionary(documents: DataFrame, size: int = DICTIONARY_SIZE) -> tuple[str, ...]:
@@ -27,8 +31,9 @@ def learn_dictionary(documents: DataFrame, size: int = DICTIONARY_SIZE) -> tuple
     words = F.regexp_extract_all(F.col("text").cast("string"), F.lit(_PLAIN_WORD), 0)
     distinct = F.array_distinct(F.split(F.lower(F.array_join(words, " ")), " "))
     counts = documents.select(F.explode(distinct).alias("word")).groupBy("word").count()
-    common = counts.where(f"word != '' AND count >= {MIN_DOCUMENTS}").orderBy(F.desc("count"), "word").limit(size)
-    return tuple(row.word for row in common.collect())
+    with Passes(documents.sparkSession) as tables:
+        common = tables.store(counts.where(f"word != '' AND count >= {MIN_DOCUMENTS}")).coalesce(_RANKING_TASKS)
+        return tuple(row.word for row in common.orderBy(F.desc("count"), "word").limit(size).collect())
 
 
 def covered_letters(name: Column, dictionary: Sequence[str]) -> Column:
