@@ -24,7 +24,7 @@ from dockscout.kernels import json_chunks
 from dockscout.operators.frames import side_table
 from dockscout.sources.geojson import STRICT_JSON, as_one_layer, describe_features, parse_collections
 from dockscout.sources.lines import decoded, with_splits
-from dockscout.storage import Folder, Passes, materialize, store_table
+from dockscout.storage import LARGE_ROWS, Folder, Passes, materialize, store_table
 
 CHUNK_BYTES = 1 << 20
 # One feature, and one frame, has to fit in a task. A file that is no FeatureCollection may well be all of either.
@@ -69,11 +69,11 @@ def read_maps(
     summarize = partial(json_chunks.summarize_chunks, chunk_bytes=chunk_bytes)
     chunks = raw.mapInArrow(summarize, from_arrow_schema(json_chunks.CHUNK_SCHEMA))
     with Passes(spark) as tables:
-        chunks = tables.store(chunks.withColumn("chunk_id", F.monotonically_increasing_id()))
+        chunks = tables.store(chunks.withColumn("chunk_id", F.monotonically_increasing_id()), **LARGE_ROWS)
         starts = side_table(_chunk_starts(chunks, files))
         placed = chunks.select("chunk_id", "text").join(starts, "chunk_id")
         pieces = placed.mapInArrow(json_chunks.cut_at_marks, from_arrow_schema(json_chunks.PIECE_SCHEMA))
-        pieces = store_table(pieces, "map-pieces")
+        pieces = store_table(pieces, "map-pieces", **LARGE_ROWS)
 
     refused = side_table(_refused_unread(starts, pieces))
     segments = _segments(pieces.join(refused, "map_name", "left_anti"))
@@ -166,7 +166,7 @@ def _verdicts(segments: DataFrame) -> DataFrame:
     frame = F.expr(f"array_join(sort_array(collect_list(struct(segment, {outline} AS text))).text, '') AS file_text")
     frames = parse_collections(segments.where("mark != ','").groupBy("map_name").agg(frame))
     bounds = ("bigint(get(features, 0)) AS first", "bigint(get(features, 1)) AS last")
-    frames = side_table(frames.selectExpr("map_name", *bounds, "reason"))
+    frames = materialize(frames.selectExpr("map_name", *bounds, "reason"))
 
     body, is_feature = F.col("body"), F.expr("segment BETWEEN first AND last")
     is_blank, follows_comma = body.rlike(r"\A[ \t\r\n]*+\z"), F.col("mark") == ","
@@ -179,7 +179,7 @@ def _verdicts(segments: DataFrame) -> DataFrame:
         F.count_if(is_feature).alias("blanks"),
         F.bool_or(is_feature & follows_comma).alias("repaired"),
     )
-    return faults.join(frames, "map_name", "right").selectExpr(
+    return frames.join(faults, "map_name", "left").selectExpr(
         "map_name",
         "true AS is_judged",
         "first",

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dockscout.settings import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Parquet options for rows of a megabyte. A reader holds a whole page and row group, by default of 100 rows or more.
+LARGE_ROWS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
 _setup_lock = threading.Lock()
 
 
@@ -41,17 +43,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store_table(rows: DataFrame, purpose: str = "table") -> DataFrame:
+def store_table(rows: DataFrame, purpose: str = "table", **options: int) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, of which readers load only the columns that they need.
 
     A checkpoint keeps the planner's guess at its size. Joins multiply those guesses, so that after a dozen passes of
     a loop they have millions of digits and planning stalls. A table has its true size.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose), options)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, options: dict[str, int]) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -73,9 +75,9 @@ class Passes:
         self._made.append(f"pass-{uuid.uuid4().hex}")
         return f"{self._shared.path}/{self._made[-1]}"
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, **options: int) -> DataFrame:
         """Store a table beside the earlier ones."""
-        return _write_and_read(rows, self.new_folder())
+        return _write_and_read(rows, self.new_folder(), options)
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store a table that takes the place of all earlier ones."""
