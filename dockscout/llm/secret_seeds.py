@@ -91,6 +91,7 @@ _NAME = (
     "initcap(words[0]) || initcap(words[1])",
     "concat_ws('_', words) || left(digits, 1)",
     "words[0] || '.' || words[1]",
+    "elt(1 + length % 4, 'passwd', 'secret', words[0] || '_token', words[0] || '.password')",
 )
 _EXPRESSION = (
     "concat(words[0], '.', words[1], '()')",
@@ -101,6 +102,8 @@ _EXPRESSION = (
     "concat(words[0], '.', words[1], '.get(')",
     "concat(words[0], '64.', words[1], '(', left(digits, 2), ')')",
     "concat('(', words[0], '.', words[1])",
+    "concat(left(letters, 2), elt(1 + length % 3, '_key_', '_token.', '.secret_'), words[0], '(', words[1], ')')",
+    "concat('self._', left(letters, 2), '.', words[0], '(', left(digits, 1), ')[', right(digits, 1), ']')",
 )
 _PLACEHOLDER = (
     "'YOUR_' || upper(words[0]) || '_KEY_HERE'",
@@ -124,6 +127,7 @@ _LOCATION = (
     "concat_ws('/', words) || '/' || left(digits, 4)",
     "concat_ws('-', words) || '-' || left(digits, 2)",
     "'/' || concat_ws('/', words)",
+    "concat_ws('.', split(left(digits, 4 + length % 6), ''))",
     "replace(initcap(concat_ws(' ', words)), ' ') || '2'",
 )
 
