@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockscout.sinks.outputs import replace_output
+from dockscout.sinks.part_lists import list_parts
 from dockscout.storage import Folder
 
 LAYOUTS = ("document", "parts", "lines")
@@ -67,6 +68,8 @@ def write_lines(lines: DataFrame, folder: str, as_document: bool = False) -> lis
     written = Folder(lines.sparkSession, folder)
     if as_document:
         written.rename(*written.names("part-*"), DOCUMENT_NAME)
+    else:
+        list_parts(written)
     return [f"{written.path}/{name}" for name in written.names("[!._]*")]
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -22,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from dockscout.kernels import json_chunks
 from dockscout.operators.frames import side_table
+from dockscout.sinks.part_lists import PART_PREFIX, differs_from_list
 from dockscout.sources.geojson import STRICT_JSON, as_one_layer, describe_features, parse_collections
 from dockscout.sources.lines import decoded, with_splits
 from dockscout.storage import LARGE_ROWS, Folder, Passes, materialize, store_table
@@ -39,7 +41,7 @@ class Maps(NamedTuple):
 
     ``features`` has ``map_name``, ``zone_pos`` from 0 and the JSON text ``feature``, for the readable maps only.
     ``report`` has every ``map_name`` with its ``n_features``, whether it was ``repaired``, or the ``reason`` that it is
-    unreadable: ``empty``, ``cut_off``, ``malformed``, ``no_features_array`` or ``oversized``.
+    unreadable: ``empty``, ``cut_off``, ``incomplete``, ``malformed``, ``no_features_array`` or ``oversized``.
     """
 
     features: DataFrame
@@ -60,11 +62,12 @@ def read_maps(
 
     The files named ``part-*`` of a folder are one map, cut after line breaks and ordered by name and number. So are
     all files of a folder listed in ``parts_of``. Any other file is a map of its own. A map has the name of its folder
-    or its file.
+    or its file. If the parts have a list beside them, as those of ``write_geojson`` do, they have to match it.
     """
     records = spark.read.text(list(paths), lineSep=json_chunks.RECORD_SEPARATOR)
     folders = {re.sub(_URL_SCHEME, "", Folder(spark, folder).full_path) for folder in parts_of}
-    files = spark.createDataFrame(_parts_of_maps(records.inputFiles(), folders))
+    urls = records.inputFiles()
+    files = spark.createDataFrame(_parts_of_maps(urls, folders, _incomplete_folders(spark, urls)))
     raw = with_splits(records).selectExpr("file_url", "split_start", "binary(line_text) AS text")
     summarize = partial(json_chunks.summarize_chunks, chunk_bytes=chunk_bytes)
     chunks = raw.mapInArrow(summarize, from_arrow_schema(json_chunks.CHUNK_SCHEMA))
@@ -75,7 +78,7 @@ def read_maps(
         pieces = placed.mapInArrow(json_chunks.cut_at_marks, from_arrow_schema(json_chunks.PIECE_SCHEMA))
         pieces = store_table(pieces, "map-pieces", **LARGE_ROWS)
 
-    refused = side_table(_refused_unread(starts, pieces))
+    refused = side_table(_refused_unread(files, starts, pieces))
     segments = _segments(pieces.join(refused, "map_name", "left_anti"))
     judged = files.select("map_name").distinct().join(refused, "map_name", "left")
     judged = judged.join(_verdicts(segments), "map_name", "left")
@@ -103,18 +106,31 @@ def read_zones(spark: SparkSession, paths: Sequence[str], properties: Mapping[st
     return as_one_layer(maps.zones(properties), properties, "map_name")
 
 
-def _parts_of_maps(urls: Sequence[str], folders_of_parts: set[str]) -> pa.Table:
-    """Each file's ``path``, its ``map_name`` and a ``part_no`` that puts ``part-2`` before ``part-10``."""
+def _incomplete_folders(spark: SparkSession, urls: Sequence[str]) -> set[str]:
+    """The folders of which other parts are being read than were written."""
+    parts = defaultdict(set)
+    for folder, name in (posixpath.split(unquote(url)) for url in urls):
+        if name.startswith(PART_PREFIX):
+            parts[folder].add(name)
+    differing = (folder for folder, names in parts.items() if differs_from_list(Folder(spark, folder), names))
+    return {re.sub(_URL_SCHEME, "", folder) for folder in differing}
+
+
+def _parts_of_maps(urls: Sequence[str], folders_of_parts: set[str], incomplete: set[str]) -> pa.Table:
+    """Each file's ``path``, its ``map_name``, whether that map ``is_incomplete``, and a ``part_no``.
+
+    The numbers put ``part-2`` before ``part-10``.
+    """
     paths = [unquote(re.sub(_URL_SCHEME, "", url)) for url in urls]
     paths.sort(key=lambda path: (re.sub(r"\d+", lambda number: number[0].zfill(20), path), path))
     homes = [
-        folder if folder in folders_of_parts or name.startswith("part-") else posixpath.join(folder, name)
+        folder if folder in folders_of_parts or name.startswith(PART_PREFIX) else posixpath.join(folder, name)
         for folder, name in map(posixpath.split, paths)
     ]
     root = posixpath.commonpath(map(posixpath.dirname, homes)) if homes else ""
     names = [home.removeprefix(root).lstrip("/") for home in homes]
-    schema = pa.schema({"path": pa.string(), "map_name": pa.string(), "part_no": pa.int32()})
-    return pa.table([paths, names, range(len(paths))], schema=schema)
+    types = {"path": pa.string(), "map_name": pa.string(), "is_incomplete": pa.bool_(), "part_no": pa.int32()}
+    return pa.table([paths, names, [home in incomplete for home in homes], range(len(paths))], schema=pa.schema(types))
 
 
 def _chunk_starts(chunks: DataFrame, files: DataFrame) -> DataFrame:
@@ -136,14 +152,15 @@ def _chunk_starts(chunks: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _refused_unread(starts: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The maps whose totals alone tell the ``refusal``. Their pieces are never put together."""
+def _refused_unread(files: DataFrame, starts: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The maps whose files or totals alone tell the ``refusal``. Their pieces are never put together."""
     cut_off = starts.groupBy("map_name").agg(F.expr("sum(rise) > 0 OR sum(quotes) % 2 = 1 AS is_open")).where("is_open")
     gathered = pieces.where("in_frame OR NOT is_whole").withColumn("segment", F.expr("if(in_frame, -1, segment)"))
     sizes = gathered.groupBy("map_name", "segment").agg(F.sum("bytes").alias("bytes"))
     oversized = sizes.where(f"bytes > if(segment < 0, {MAX_FRAME_BYTES}, {MAX_FEATURE_BYTES})")
     refused = cut_off.selectExpr("map_name", "'cut_off' AS refusal")
     refused = refused.union(oversized.selectExpr("map_name", "'oversized'"))
+    refused = refused.union(files.where("is_incomplete").selectExpr("map_name", "'incomplete'"))
     return refused.groupBy("map_name").agg(F.min("refusal").alias("refusal"))
 
 

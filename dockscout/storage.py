@@ -113,6 +113,11 @@ class Folder:
         """The sorted names of the entries that match a glob pattern; none if the folder does not exist."""
         return sorted(entry.getPath().getName() for entry in self._files.globStatus(self._child(pattern)) or [])
 
+    def file_sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file that matches a glob pattern, in the order of their names, from one listing."""
+        entries = self._files.globStatus(self._child(pattern)) or []
+        return dict(sorted((entry.getPath().getName(), entry.getLen()) for entry in entries))
+
     def size_of(self, name: str) -> int:
         """The bytes of a file, or of all files in a subfolder."""
         return self._files.getContentSummary(self._child(name)).getLength()

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import shutil
 from itertools import batched
 
 import pytest
@@ -105,6 +106,25 @@ def test_an_exported_layer_comes_back_from_its_parts(spark, data_dir, tmp_path,
     assert in_order(maps.read_zones(spark, [str(tmp_path)], BLOCK_PROPERTIES)) == in_order(blocks)
 
 
+def test_a_lost_or_shortened_middle_part_is_noticed(spark, data_dir, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    blocks = read_table(spark, data_dir, "region_blocks")
+    export_layer(blocks, f"{tmp_path}/export")
+    parts = sorted(path.name for path in tmp_path.glob("export/part-*"))
+    middle, copies = parts[len(parts) // 2], tmp_path / "copies"
+    for name in ("lost", "shortened", "doubled", "whole copy"):
+        shutil.copytree(tmp_path / "export", copies / name, ignore=shutil.ignore_patterns(".*"))
+    (copies / "lost" / middle).unlink()
+    (copies / "shortened" / middle).write_text((tmp_path / "export" / middle).read_text().split("\n", 1)[1])
+    shutil.copy(copies / "doubled" / middle, copies / "doubled" / f"{middle}.again")
+
+    some_parts = [f"{tmp_path}/export/{name}" for name in parts if name != middle]
+    loaded = maps.read_maps(spark, [f"{copies}/*", *some_parts])
+    broken = ["copies/doubled", "copies/lost", "copies/shortened", "export"]
+    assert rows_of(loaded.unreadable()) == [(name, "incomplete") for name in broken]
+    assert rows_of(loaded.features.groupBy("map_name").count()) == [("copies/whole copy", blocks.count())]
+
+
 def test_the_loader_reports_what_it_sets_aside(spark, tmp_path):
     text = json.dumps(COLLECTION, indent=1)
     write_parts(tmp_path / "whole", text, "map.{}")
