@@ -24,21 +24,25 @@ from dockscout.storage import Passes, store_table
 _MIN_GAIN = 1e-10
 # No lookup table here takes more memory than this for each node of the graph.
 _LOOKUP_BYTES_PER_NODE = 192
-_TIE = ("unit", "other", "home", "away", "weight")
+_LINK, _VOLUME, _MEMBER = range(3)
+# Any two units that pass the same door cost the product of their degrees, half each, except that the first pays nothing
+# and the other all. So a crowd is one sum and one minimum, and this is the degree that one unit has to pay for.
+_CROWD_SHARE = "(if(turn = first, 0, crowd - turn.degree + first.degree) / 2)"
 
 
 def find_communities(links: DataFrame, at_least_as_good_as: DataFrame | None = None) -> DataFrame:
     """Each ``node`` of the links (``source``, ``target``, integer ``weight``) with its ``degree`` and ``community``.
 
     A community is connected and named after its lowest node, and no merge or single move would raise modularity.
-    If a known division (``node``, ``community``) scores higher than the one found, the search restarts from it.
+    If a known division (``node``, integer ``community``) scores higher than the one found, the search restarts from it.
     """
     with Passes(links.sparkSession) as tables:
         links = tables.store(in_both_directions(links).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
         degrees = tables.store(links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree")))
         search = _Search(links, *degrees.selectExpr("count(*)", "greatest(sum(degree), 1)").first())
 
-        division = search.climb(degrees.withColumn("community", F.col("node")), contracted=links)
+        singles = degrees.withColumn("community", F.col("node"))
+        division = search.climb(singles, contracted=_ledger(links.toDF("home", "away", "weight"), singles))
         if at_least_as_good_as is not None:
             known = degrees.join(at_least_as_good_as, "node")
             if search.lead(known, over=division) > _MIN_GAIN / 100:
@@ -73,93 +77,125 @@ class _Search:
         return both.groupBy("sign", "home").agg(F.expr(term)).selectExpr("nvl(sum(sign * term), 0)").first()[0]
 
     def _merge(self, division: DataFrame, divisions: Passes, contracted: DataFrame | None = None) -> DataFrame:
-        """Merge communities until no merge gains. The nodes themselves are relabeled once, at the end."""
-        spark, merged = self.links.sparkSession, division
-        with Passes(spark) as graphs, Passes(spark) as decisions:
-            graph = graphs.store(_contract(self._ties(division))) if contracted is None else contracted
+        """Merge communities until no merge gains. ``contracted`` is the division's ledger, if it is at hand."""
+        with Passes(self.links.sparkSession) as ledgers, Passes(self.links.sparkSession) as decisions:
+            if contracted is None:
+                contracted = ledgers.store(_contract(_ledger(self._ties(division), division)))
+            ledger = contracted
             while True:
-                ties = graph.select("source", "target", "source", "target", "weight").toDF(*_TIE)
-                offers = self._with_volumes(ties, graph.groupBy("source").agg(F.sum("weight")))
-                offers = offers.selectExpr("*", "home_volume AS degree", "0 AS inner")
-                moves = decisions.store(self._standing_moves(ties, offers))
-                if moves.isEmpty():
-                    return division if merged is division else divisions.advance(merged)
-                graph = graphs.advance(_contract(self._moved(self._moved(ties, moves, "home"), moves, "away")))
-                merged = self._moved(merged, moves, "community")
+                links, volumes, members = (ledger.where(F.col("kind") == kind) for kind in (_LINK, _VOLUME, _MEMBER))
+                offers = self._with_volumes(links, volumes.select("home", "weight"))
+                offers = offers.selectExpr("*", "home AS unit", "home_volume AS degree", "0 AS inner")
+                parties = decisions.advance(self._parties(self._proposals(offers)))
+                if parties.isEmpty():
+                    merged = members.selectExpr("node", "weight AS degree", "home AS community")
+                    return division if ledger is contracted else divisions.advance(merged)
+                moves = self._standing_merges(parties)
+                ledger = ledgers.advance(_contract(self._moved(self._moved(ledger, moves, "home"), moves, "away")))
+
+    def _parties(self, proposals: DataFrame) -> DataFrame:
+        """Each ``unit`` with its own proposal, and the ``first`` turn and the ``crowd`` of those that would join it.
+
+        A proposal keeps its ``away`` only if it comes before its host's own, and its tie is then ``lost`` to a host
+        that leaves. Merges end no other ties, so the links need not be read again.
+        """
+        guests = proposals.join(self._lookup(proposals.selectExpr("unit AS away", "turn AS host_turn")), "away", "left")
+        both_ends = guests.selectExpr("*", "nvl(turn < host_turn, true) AS early").selectExpr(
+            """stack(2, unit, if(early, away, NULL), turn, NULL, 0L,
+                        away, NULL, NULL, turn, if(early, tie, 0L)) AS (unit, away, own, guest, lost)"""
+        )
+        return both_ends.groupBy("unit").agg(
+            F.min("away").alias("away"),
+            F.min("own").alias("turn"),
+            F.min("guest").alias("first"),
+            F.sum("guest.degree").alias("crowd"),
+            F.sum("lost").alias("lost"),
+        )
+
+    def _standing_merges(self, parties: DataFrame) -> DataFrame:
+        """The communities' proposals (``unit``, ``away``) whose gain exceeds all that the others could take from it."""
+        hosts = self._lookup(parties.selectExpr("unit AS away", "first", "crowd"))
+        guests = parties.select("unit", "away", "turn", "lost").join(hosts, "away")
+        return self._still_gaining(guests, _CROWD_SHARE)
 
     def _move_nodes(self, division: DataFrame, divisions: Passes) -> DataFrame:
         """Move single nodes until no move gains."""
         with Passes(self.links.sparkSession) as decisions:
             while True:
-                ties = self._ties(division)
-                offers = ties.groupBy("unit", "home", "away").agg(
+                offers = self._ties(division).groupBy("unit", "degree", "home", "away").agg(
                     F.sum("weight").alias("weight"), F.expr("sum(weight * int(home = away AND unit != other)) AS inner")
                 )
-                offers = offers.join(self._lookup(division.selectExpr("node AS unit", "degree")), "unit")
                 offers = self._with_volumes(offers, division.groupBy("community").agg(F.sum("degree")))
-                moves = decisions.advance(self._standing_moves(ties, offers))
-                if moves.isEmpty():
+                proposals = decisions.advance(self._proposals(offers).drop("tie"))
+                if proposals.isEmpty():
                     return division
+                moves = self._standing_moves(proposals)
                 division = divisions.advance(self._moved(division, moves, "community", unit="node"))
 
-    def _standing_moves(self, ties: DataFrame, offers: DataFrame) -> DataFrame:
-        """The proposals (``unit``, ``away``) whose gain exceeds all that the others could take from it.
+    def _standing_moves(self, proposals: DataFrame) -> DataFrame:
+        """The nodes' proposals (``unit``, ``away``) whose gain exceeds all that the others could take from it.
 
-        An earlier proposal takes by ending a tie that the gain counted on. Any two that enter or leave the same
-        community cost the product of their degrees, half each, except that the first pays nothing and the other all.
-        So a community's crowd is one sum and one minimum.
+        An earlier proposal takes by ending a tie that the gain counted on, and any takes by crowding the same door of
+        a community. The earliest of all always stands.
         """
-        proposals = self._proposals(offers)
         doors = {"exit": "named_struct('to', false, 'of', home)", "entry": "named_struct('to', true, 'of', away)"}
         passing = proposals.selectExpr("turn", f"explode(array({', '.join(doors.values())})) AS door")
         crowds = self._lookup(passing.groupBy("door").agg(F.min("turn"), F.sum("turn.degree")))
 
-        lost = "sum(if(their_turn < turn, weight * (int(away = their_home) + int(home = their_away)), 0)) AS lost"
-        judged = (
-            ties.select("unit", "other", "weight")
-            .join(self._lookup(proposals), "unit")
-            .join(self._lookup(proposals.toDF("other", "their_home", "their_away", "their_turn")), "other", "left")
-            .groupBy(*proposals.columns)
-            .agg(F.expr(lost))
-        )
+        mine = self._lookup(proposals).toDF("source", "my_home", "my_away", "my_turn")
+        theirs = self._lookup(proposals).toDF("target", "their_home", "their_away", "their_turn")
+        lost = "sum(if(their_turn < my_turn, weight * (int(my_away = their_home) + int(my_home = their_away)), 0))"
+        ties = self.links.join(mine, "source").join(theirs, "target", "left")
+        judged = ties.groupBy(*mine.columns).agg(F.expr(lost)).toDF(*proposals.columns, "lost")
         for name, door in doors.items():
-            share = f"if(turn = first, 0, crowd - turn.degree + first.degree) / 2 AS {name}"
             judged = judged.join(crowds.toDF("door", "first", "crowd"), F.expr(f"door = {door}"))
-            judged = judged.selectExpr("* EXCEPT (door, first, crowd)", share)
-        return judged.where(f"turn.gain > lost + turn.degree / {self.total}d * (exit + entry)").select("unit", "away")
+            judged = judged.selectExpr("* EXCEPT (door, first, crowd)", f"{_CROWD_SHARE} AS {name}")
+        return self._still_gaining(judged, "(exit + entry)")
+
+    def _still_gaining(self, judged: DataFrame, crowd_share: str) -> DataFrame:
+        """``IS TRUE`` draws no inferred filter, which would keep two joins from sharing one exchange."""
+        cost = f"lost + turn.degree / {self.total}d * {crowd_share}"
+        return judged.where(f"(turn.gain > {cost}) IS TRUE").select("unit", "away")
 
     def _proposals(self, offers: DataFrame) -> DataFrame:
-        """For each unit that would gain by moving on its own: its ``home``, the best ``away``, and its ``turn``."""
+        """Each ``unit`` that would gain by moving: its ``home``, the best ``away``, its ``turn``, its ``tie`` there."""
         pull = f"weight - degree / {self.total}d * (away_volume - home_volume + degree)"
         best = offers.groupBy("unit", "home", "degree").agg(
-            F.expr(f"max(struct({pull} AS pull, xxhash64(away), away)) FILTER (WHERE home != away) AS best"),
+            F.expr(f"max(struct({pull} AS pull, xxhash64(away), away, weight)) FILTER (WHERE home != away) AS best"),
             F.sum("inner").alias("at_home"),
         )
         gaining = best.selectExpr("*", "nvl(best.pull - at_home, 0) AS gain").where(f"gain > {_MIN_GAIN * self.total}d")
         turn = "struct(-gain / degree AS rate, xxhash64(unit) AS lot, gain, degree) AS turn"
-        return gaining.selectExpr("unit", "home", "best.away", turn)
+        return gaining.selectExpr("unit", "home", "best.away", turn, "best.weight AS tie")
 
     def _with_volumes(self, offers: DataFrame, volumes: DataFrame) -> DataFrame:
-        """A column that cannot be null draws no inferred filter, which lets both joins share one exchange."""
+        """Both joins share one exchange only if they rename alike and no column draws an inferred filter on nulls."""
         volumes = self._lookup(volumes.toDF("community", "volume").fillna(0, "volume"))
         for end in ("home", "away"):
-            offers = offers.join(volumes.toDF(end, f"{end}_volume"), end)
+            offers = offers.join(volumes.toDF("owner", f"{end}_volume"), F.expr(f"owner = {end}")).drop("owner")
         return offers
 
     def _connected_pieces(self, division: DataFrame) -> DataFrame:
         """The division into connected pieces, each named after its lowest node, and whether a node was torn off."""
-        leaders = component_leaders(self._ties(division).where("home = away").toDF("source", "target", *_TIE[2:]))
-        led = division.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
-        pieces = self._lookup(led.groupBy("leader").agg(F.min("node").alias("piece")))
-        wholes = self._lookup(division.groupBy("community").agg(F.min("node").alias("whole")))
-        named = led.join(pieces, "leader").join(wholes, "community")
-        return named.selectExpr("node", "degree", "piece AS community", "piece != whole AS is_torn")
+        inner = self._ties(division).where("home = away").selectExpr("unit AS source", "other AS target")
+        led = division.join(component_leaders(inner), "node", "left").withColumn("leader", F.coalesce("leader", "node"))
+        groups = {"piece": "array(0, leader)", "whole": "array(1, community)"}
+        members = led.selectExpr("node", f"explode(array({', '.join(groups.values())})) AS key")
+        lowest = self._lookup(members.groupBy("key").agg(F.min("node")))
+        for name, key in groups.items():
+            led = led.join(lowest.toDF("key", name), F.expr(f"key = {key}")).drop("key")
+        return led.selectExpr("node", "degree", "piece AS community", "piece != whole AS is_torn")
 
     def _ties(self, division: DataFrame) -> DataFrame:
-        """The links from each ``unit`` to an ``other``, with their communities ``home`` and ``away``."""
-        labels = self._lookup(division.select("node", "community"))
-        labeled = self.links.join(labels.toDF("source", "home"), "source").join(labels.toDF("target", "away"), "target")
-        return labeled.select("source", "target", "home", "away", "weight").toDF(*_TIE)
+        """The links from each ``unit`` of some ``degree`` to an ``other``, with their communities ``home``, ``away``.
+
+        An array is never pruned, so both ends share one exchange although only one needs the degree.
+        """
+        labels = self._lookup(division.select("node", F.array("community", "degree")))
+        labeled = self.links.join(labels.toDF("source", "near"), "source").join(labels.toDF("target", "far"), "target")
+        return labeled.selectExpr(
+            "source AS unit", "target AS other", "near[0] AS home", "far[0] AS away", "weight", "near[1] AS degree"
+        )
 
     def _moved(self, rows: DataFrame, moves: DataFrame, label: str, unit: str | None = None) -> DataFrame:
         """Give a new ``label`` to the rows whose ``unit``, by default that label itself, has moved."""
@@ -170,6 +206,17 @@ class _Search:
         return with_join_strategy(rows, self.nodes * _LOOKUP_BYTES_PER_NODE)
 
 
-def _contract(ties: DataFrame) -> DataFrame:
-    """The graph whose nodes are the communities. A community's inner weight becomes a link to itself."""
-    return ties.groupBy("home", "away").agg(F.sum("weight")).toDF("source", "target", "weight")
+def _ledger(ties: DataFrame, division: DataFrame) -> DataFrame:
+    """All that merges add up, in one table, so that one relabeling and one aggregate carry it to the next pass.
+
+    By its ``kind``, a row's ``weight`` is that of a link from ``home`` to ``away``, the volume of ``home``, or the
+    degree of a ``node`` that is a member of it.
+    """
+    own = f"stack(2, {_VOLUME}, NULL, {_MEMBER}, node) AS (kind, node)"
+    nodes = division.selectExpr(own, "community AS home", "community AS away", "degree AS weight")
+    return nodes.unionByName(ties.selectExpr(f"{_LINK} AS kind", "NULL AS node", "home", "away", "weight"))
+
+
+def _contract(ledger: DataFrame) -> DataFrame:
+    """Sum the rows that merges have made alike. A community's inner weight becomes a link to itself."""
+    return ledger.groupBy("kind", "node", "home", "away").agg(F.sum("weight").alias("weight"))

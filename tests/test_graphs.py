@@ -74,6 +74,14 @@ def test_communities_converge_to_one_result_whatever_the_limits(spark, configure
     assert_same_rows(find_communities(frame(spark, "source long, target long, weight long", links[::-1])), found)
 
 
+def test_communities_of_two_crowded_hubs_and_of_no_links(spark, either_join):
+    stars = [(hub, hub + leaf, 1) for hub in (0, 1000) for leaf in range(1, 300)]
+    links = frame(spark, "source long, target long, weight long", [*stars, (0, 1000, 1)])
+    expected = [(hub + node, hub) for hub in (0, 1000) for node in range(300)]
+    assert_same_rows(find_communities(links).drop("degree"), expected)
+    assert find_communities(links.limit(0)).isEmpty()
+
+
 def test_communities_are_no_worse_than_a_known_division(spark):
     ring = [(node, (node + 1) % 36, 1) for node in range(36)]
     sixes = {node: node // 6 for node in range(36)}
