@@ -74,7 +74,7 @@ class Box:
     """A box of the page's layout. It holds the lines from ``start`` to before ``stop``.
 
     ``discounts`` counts the boxes of furniture that it lies in, itself included. It ``is_aside`` if the tag of one
-    of them, not just its name, says so.
+    of them, not just its name, says so. It ``is_story`` if it is an article by its tag or its name.
     """
 
     parent: Box | None = None
@@ -83,6 +83,7 @@ class Box:
     in_article: bool = False
     is_furniture: bool = False
     is_site_header: bool = False
+    is_story: bool = False
     is_aside: bool = False
     has_headline: bool = False
     wraps_article: bool = False
@@ -213,8 +214,9 @@ class _Layout:
         """The parts of an article are no boxes, unless furniture. A box like the one before it continues that one."""
         names = [] if tag in _HEADINGS or tag in ("html", "body", "main") else _names(attributes)
         is_response = tag == "article" and parent.in_article and parent.has_headline
+        is_named_story = any(words & _ARTICLE_WORDS for words in names)
         is_site_header = (tag == "header" or _is_named(names, _HEADER_WORDS)) and not (
-            parent.in_article or self._open_at["main"] or any(words & _ARTICLE_WORDS for words in names)
+            parent.in_article or self._open_at["main"] or is_named_story
         )
         is_furniture = tag in _FURNITURE or tag == "form" or is_site_header or _is_named(names, _FURNITURE_WORDS)
         is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
@@ -226,7 +228,8 @@ class _Layout:
             if not is_article and is_telling and parent.last_child and parent.last_child.signature == signature:
                 return parent.last_child
         kind, in_article = "aside" if is_response else tag, parent.in_article or is_article
-        self.boxes.append(Box(parent, kind, signature, in_article, is_furniture or is_response, is_site_header))
+        is_furniture, is_story = is_furniture or is_response, is_article or is_named_story
+        self.boxes.append(Box(parent, kind, signature, in_article, is_furniture, is_site_header, is_story))
         return self.boxes[-1]
 
 

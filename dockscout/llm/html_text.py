@@ -122,7 +122,11 @@ def surges(lengths: Sequence[float], window: int, surge: float, dive: float = 0)
 
 
 def _other_half(lines: Sequence[Line], stretches: list[slice], heaviest: slice) -> list[slice]:
-    """For a body, the last headline before it. For a headline outside any article, a fuller body right after it."""
+    """For a body, the last headline before it. For a headline outside any article, the body right after it.
+
+    After a headline and its lead, one shorter paragraph could as well be a notice. It is the body only if the two
+    stand in a header, or if its own box is a story.
+    """
     if not any(line.is_headline for line in lines[heaviest]):
         headlines = [number for number, line in enumerate(lines[: heaviest.start]) if line.is_headline]
         return [slice(number, number + 1) for number in headlines[-1:]]
@@ -130,7 +134,10 @@ def _other_half(lines: Sequence[Line], stretches: list[slice], heaviest: slice)
         return []
     following = stretches[stretches.index(heaviest) + 1 :][:1]
     head, body = lines[heaviest], [line for stretch in following for line in lines[stretch]]
-    return following if _length(body) > _length(head) or _count(head) <= _HEAD_LINES <= _count(body) else []
+    if not body or _length(body) > _length(head):
+        return following
+    is_announced = not _home(body).discounts and (_home(head).is_site_header or _home(body).is_story)
+    return following if _count(head) <= _HEAD_LINES and (is_announced or _count(body) >= _HEAD_LINES) else []
 
 
 def _home(lines: Sequence[Line]) -> Box:

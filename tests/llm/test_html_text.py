@@ -64,6 +64,22 @@ def test_the_article_and_nothing_else(layout):
     assert main_text(f"<!DOCTYPE html><html>{LAYOUTS[layout]}</html>") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    ("head_box", "next_box", "is_body"),
+    [
+        ("header", "div", True),
+        ("div class=page-head", "div", True),
+        ("div class=intro", "div class=story-text", True),
+        ("div class=intro", "article", True),
+        ("div class=intro", "div", False),
+        ("header", "div class='post comments'", False),
+    ],
+)
+def test_one_short_paragraph_after_a_lead_is_the_body_if_either_box_says_so(head_box, next_box, is_body):
+    page = f"<{head_box}><h1>Title</h1><p>{FIRST}</p></{head_box.split()[0]}><{next_box}><p>{NOISE}</p>"
+    assert main_text(page) == f"Title {FIRST}" + (f" {NOISE}" if is_body else "")
+
+
 def test_surges_end_where_a_whole_window_is_empty():
     lengths = [9, 0, 0, 0, 5, 0, 0, 80, 2, 0, 0, 0, 20, 0, 20]
     assert list(surges(lengths, window=3, surge=40)) == [slice(4, 9), slice(12, 15)]
