@@ -2,8 +2,9 @@
 
 The more trips there are, the denser they lie, so the close pairs grow with the square of the data. Here equal
 positions become one weighted spot, spots are boxed into cells, and each question is put to whole cells first: two
-cells are all close, not close at all, or in doubt. Only cells whose answer hangs on a doubt are opened, into finer
-cells while they are crowded and into single spots once they are not (Gan and Tao, 2015).
+cells are all close, not close at all, or in doubt. Only cells whose answer hangs on a doubt are opened (Gan and Tao,
+2015). Pairs of fine cells far outnumber the spots, so joins open cells only while they are too full for a task. Then
+each spot travels to the few tiles that ask about it, and the finer pairs stay within a task.
 
 Spots live in space, on a sphere scaled so that "close" means a straight distance of at most 1. A spot, and a cell,
 is named after its lowest point.
@@ -17,18 +18,21 @@ from functools import partial, reduce
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockscout.functions.geodesy import EARTH_RADIUS_MILES
+from dockscout.kernels.reach import settle_doubts
 from dockscout.operators.frames import side_table, spread
 from dockscout.operators.graphs import connected_components
 from dockscout.session import in_parallel
 from dockscout.storage import materialize, store_table
 
 DIRECT_PAIRS = 50_000_000
-# Crowded cells are salted into blocks of about this many spots, and each pair of blocks is measured on its own.
-SPOTS_PER_BLOCK = 500
+# Crowded tiles are salted into blocks of about this many spots, and each pair of blocks is measured on its own.
+SPOTS_PER_BLOCK = 750_000
+# The side of a tile, in cells.
+_TILE_CELLS = 8
 # The diagonal of a top-level cell is under 1, so all its spots are close to each other.
 _TOP_SIDE = 0.577
 _AXES = "xyz"
@@ -42,7 +46,8 @@ def density_clusters(
 
     A ``core`` point has ``min_points(number of points)`` within ``miles``, itself included. Chains of close core
     points form a cluster named after their lowest id. A ``border`` point takes the lowest cluster among the core
-    points close to it, and the rest is ``noise``. Up to ``direct_pairs`` doubtful pairs of spots are simply measured.
+    points close to it, and the rest is ``noise``. Up to ``direct_pairs`` doubtful pairs of spots go straight to the
+    tasks that measure them, however full their cells are.
     """
     points = materialize(points.select(point_id, "longitude", "latitude"))
     scale = f"{0.5 / math.sin(miles / EARTH_RADIUS_MILES / 2)}d"
@@ -60,14 +65,13 @@ def density_clusters(
     core_ids = _reaching(spots, spots, min_points(points.count()), direct_pairs).selectExpr("spot", "true AS is_core")
     spots = materialize(spots.join(core_ids, "spot", "left"))
 
-    # The core spots of a top-level cell are one team.
     placed_cores = _placed(spots.where("is_core").drop("team"), level=0)
-    teams = materialize(placed_cores.groupBy(*_PLACE).agg(F.min("spot").alias("team")))
-    cores = materialize(placed_cores.join(teams, _PLACE))
+    teams = _teams(placed_cores)
+    cores = materialize(placed_cores.join(side_table(teams), _PLACE).select("spot", "weight", "team", *_AXES))
 
     def link_teams() -> DataFrame:
         links = _reaching(cores, cores, 1, direct_pairs, per_team=True).toDF("source", "target").distinct()
-        return side_table(connected_components(teams.selectExpr("team", "team AS node"), links))
+        return side_table(connected_components(teams.selectExpr("team", "team AS node").distinct(), links))
 
     def find_borders() -> DataFrame:
         return materialize(_reaching(spots.where("is_core IS NULL"), cores, 1, direct_pairs))
@@ -86,6 +90,20 @@ def _placed(spots: DataFrame, level: int) -> DataFrame:
     return spots.withColumns({f"at_{axis}": F.expr(f"floor({axis} / {side}d)") for axis in _AXES})
 
 
+def _teams(placed_cores: DataFrame) -> DataFrame:
+    """The ``team`` of each top-level cell of core spots: cells are joined where their lowest spots are close.
+
+    That connects the crowded inside of a cluster at the cost of one spot per cell, and leaves doubts only at its rim.
+    """
+    position = [F.min_by(axis, "spot").alias(axis) for axis in _AXES]
+    lowest = placed_cores.groupBy(*_PLACE).agg(F.min("spot").alias("spot"), *position)
+    lowest = lowest.selectExpr("*", "1L AS weight", "0L AS team")
+    a, b = _Cells.of_both(lowest, lowest, level=0)
+    links = _nearby(a.boxes, b.boxes).where("a_cell < b_cell").selectExpr("a_cell AS source", "b_cell AS target")
+    linked = connected_components(a.boxes.selectExpr(*_PLACE, "a_cell AS node"), links)
+    return linked.selectExpr(*_PLACE, "component AS team")
+
+
 class _Cells(NamedTuple):
     """Spots, and the ``boxes`` of the cells that they fill at one level, with columns prefixed ``a_`` or ``b_``."""
 
@@ -117,7 +135,7 @@ class _Cells(NamedTuple):
     def spots_in(self, cells: DataFrame) -> DataFrame:
         """Join rows about cells to the spots in those cells."""
         cell = f"{self.side}_cell"
-        return self.spots.join(self.boxes.select(*_PLACE, cell).join(cells, cell), _PLACE)
+        return self.spots.join(side_table(self.boxes.select(*_PLACE, cell).join(cells, cell)), _PLACE)
 
     def opened(self, doubts: DataFrame) -> DataFrame:
         """The spots of the cells in doubt, each with that cell as its ``parent``."""
@@ -144,16 +162,17 @@ def _reaching(
         if per_team:
             doubtful = doubtful.join(answers[-1], [asker, "b_team"], "left_anti")
 
+        tile = F.xxhash64(*(F.floor(F.col(f"a_min_{axis}") / (_TILE_CELLS * _TOP_SIDE / 4**level)) for axis in _AXES))
         doubts = materialize(
             pair_up(a.boxes.join(doubtful, "a_cell", "left_semi"), b.boxes)
             .where("NOT all_close")
             .join(doubtful, ["a_cell", "b_team"])
-            .selectExpr("a_cell", "b_cell", "known", "a_spots", "b_spots", "double(a_spots) * b_spots AS spot_pairs")
+            .select("a_cell", "b_cell", "b_team", "known", "possible", "a_spots", "b_spots", tile.alias("tile"))
         )
-        askers, others = a.opened(doubts), b.opened(doubts)
         if _few_enough_to_measure(doubts, direct_pairs):
-            answers.append(_measure(doubts, askers, others).where(f"known >= {needed}").select(asker, "b_team"))
+            answers.append(_measure(doubts, a, b, needed).select(asker, "b_team"))
             return reduce(DataFrame.union, answers).withColumnRenamed("b_team", "team")
+        askers, others = a.opened(doubts), b.opened(doubts)
         askers, others, pair_up = store_table(askers), store_table(others), partial(_children, store_table(doubts))
 
 
@@ -195,30 +214,47 @@ def _weigh(pairs: DataFrame, needed: int) -> DataFrame:
 
 
 def _few_enough_to_measure(doubts: DataFrame, direct_pairs: int) -> bool:
-    """Finer cells multiply the pairs of cells by up to 4**4, which does not pay for few or thinly filled ones."""
-    total, mean, most = doubts.selectExpr("sum(spot_pairs)", "avg(spot_pairs)", "max(spot_pairs)").first()
-    return not total or total <= direct_pairs or (mean <= 4**3 and most <= direct_pairs)
-
-
-def _measure(doubts: DataFrame, askers: DataFrame, others: DataFrame) -> DataFrame:
-    """Settle the last doubts spot by spot, in tiles of bounded work that are dealt over all tasks."""
-    tile = ["a_cell", "b_cell", "a_block", "b_block"]
-
-    def in_tiles(spots: DataFrame, own: str, other: str) -> DataFrame:
-        named = [f"{name} AS {own}_{name}" for name in ("spot", "team", "weight", *_AXES)]
-        inside = spots.selectExpr(f"parent AS {own}_cell", *named)
-        return inside.join(doubts, f"{own}_cell").selectExpr(
-            *inside.columns,
-            f"{other}_cell",
-            f"known AS {own}_known",
-            f"pmod(xxhash64({own}_spot), ceil({own}_spots / {SPOTS_PER_BLOCK})) AS {own}_block",
-            f"explode(sequence(0, ({other}_spots - 1) DIV {SPOTS_PER_BLOCK})) AS {other}_block",
-        )
+    """Finer cells multiply the pairs of cells by up to 4**4, which does not pay while a usual tile fits in a block."""
+    total, mean = doubts.selectExpr(*(f"{summary}(double(a_spots) * b_spots)" for summary in ("sum", "avg"))).first()
+    cells_with_rim = (_TILE_CELLS + 4) ** 2
+    return not total or total <= direct_pairs or math.sqrt(mean) * cells_with_rim <= SPOTS_PER_BLOCK
+
 
-    pairs = spread(in_tiles(askers, "a", "b"), *tile).hint("merge").join(in_tiles(others, "b", "a"), tile)
-    close = pairs.where(_squared(f"(a_{axis} - b_{axis})" for axis in _AXES) + " <= 1")
-    per_spot = close.groupBy(F.col("a_spot").alias("spot"), "a_team", "b_team")
-    return per_spot.agg(F.expr("max(a_known) + sum(b_weight) AS known"))
+def _measure(doubts: DataFrame, a: _Cells, b: _Cells, needed: int) -> DataFrame:
+    """The asking spots that the last doubts bring up to ``needed``, found in blocks that are dealt over all tasks."""
+    group = ["tile", "b_team", "a_block", "b_block"]
+    doubts = materialize(_in_blocks(_in_blocks(doubts.withColumn("b_team", F.expr("bigint(b_team)")), "a"), "b"))
+
+    def in_tiles(cells: _Cells, own: str, other: str) -> DataFrame:
+        routes = doubts.select("tile", "b_team", f"{other}_block", f"{own}_cell", f"{own}_before", f"{own}_spots")
+        block = F.expr(f"({own}_before + pmod(xxhash64(spot), {own}_spots)) DIV {SPOTS_PER_BLOCK}")
+        named = [f"{own == 'a'} AS asks", f"{own}_cell AS cell", "bigint(spot) AS spot", "bigint(team) AS team"]
+        inside = cells.spots_in(routes.distinct()).withColumn(f"{own}_block", block)
+        return inside.selectExpr(*group, *named, "weight", *_AXES)
+
+    askers, others = in_parallel(doubts.sparkSession, partial(in_tiles, a, "a", "b"), partial(in_tiles, b, "b", "a"))
+    margins = [f"{needed} - known AS missing", f"possible - {needed} AS spare"]
+    pairs = doubts.selectExpr(*group, "a_cell", "b_cell", *margins)
+    tiles = spread(askers.union(others), *group).groupBy(*group).cogroup(spread(pairs, *group).groupBy(*group))
+    gains = tiles.applyInArrow(settle_doubts, "spot long, a_team long, b_team long, missing long, gained long")
+    per_spot = gains.groupBy("spot", "a_team", "b_team")
+    return per_spot.agg(F.expr("sum(gained) >= max(missing) AS reached")).where("reached")
+
+
+def _in_blocks(doubts: DataFrame, side: str) -> DataFrame:
+    """Line up the spots of one side of each tile, and repeat each doubt for the blocks that its cell reaches into.
+
+    The fullest cells come last, so that a few crowded ones leave the rest together.
+    """
+    cell, spots, before = (f"{side}_{name}" for name in ("cell", "spots", "before"))
+    line = Window.partitionBy("tile", "b_team").orderBy(spots, cell)
+    blocks = f"sequence({before} DIV {SPOTS_PER_BLOCK}, ({before} + {spots} - 1) DIV {SPOTS_PER_BLOCK})"
+    return (
+        doubts.withColumn("added", F.when(F.lag(cell).over(line) == F.col(cell), 0).otherwise(F.col(spots)))
+        .withColumn(before, F.sum("added").over(line) - F.col(spots))
+        .withColumn(f"{side}_block", F.explode(F.expr(blocks)))
+        .drop("added")
+    )
 
 
 def _squared(lengths: Iterable[str]) -> str:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from dockscout import settings
+from dockscout.operators import frames
 from dockscout.operators.communities import find_communities
 from dockscout.operators.covering import greedy_cover
 from dockscout.operators.density import density_clusters
@@ -154,6 +155,41 @@ def test_density_clusters(spark, monkeypatch, direct_pairs):
     assert_same_rows(density_clusters(rows, "id", 0.05, lambda total: 12, direct_pairs), expected)
 
 
+def even_square(seed, count, degrees, west=0.0, south=0.0):
+    """Positions scattered evenly over a square on the equator."""
+    rng = random.Random(seed)
+    return [(west + rng.uniform(0, degrees), south + rng.uniform(0, degrees)) for _ in range(count)]
+
+
+def test_density_clusters_deal_out_each_point_only_a_few_times(spark, monkeypatch):
+    dealt = []
+
+    def counting_spread(rows, *keys):
+        dealt.append(rows.count())
+        return frames.spread(rows, *keys)
+
+    monkeypatch.setattr("dockscout.operators.density.spread", counting_spread)
+    # A usual point has about as many neighbors as a core point needs, so nearly every cell is in doubt.
+    points = [(no, *at) for no, at in enumerate(even_square(12, 4000, 0.006))]
+    rows = frame(spark, "id long, longitude double, latitude double", points)
+    assert_same_rows(density_clusters(rows, "id", 0.05, lambda total: 195), brute_force.dbscan(points, 0.05, 195))
+    assert 0 < sum(dealt) < 8 * len(points)
+
+
+@pytest.mark.parametrize("spots_per_block", [10**6, 150], ids=["whole tiles", "salted tiles"])
+def test_density_clusters_of_crowds_that_barely_touch_or_barely_miss(spark, monkeypatch, either_join, spots_per_block):
+    monkeypatch.setattr("dockscout.operators.density.SPOTS_PER_BLOCK", spots_per_block)
+    monkeypatch.setattr("dockscout.kernels.reach.PAIRS_AT_ONCE", 40)
+    # 0.05 miles are 0.000724 degrees, and the gaps between the crowds are 0.00071 and 0.00073 degrees wide.
+    crowds = [at for west in (0.0, 0.00091, 0.00184) for at in even_square(13, 400, 0.0002, west)]
+    points = [(no, *at) for no, at in enumerate(crowds + even_square(14, 150, 0.002, south=0.0007) * 2)]
+    rows = frame(spark, "id int, longitude double, latitude double", points)
+    expected = brute_force.dbscan(points, 0.05, 401)
+    assert {role for _, role, _ in expected} == {"core", "border", "noise"}
+    assert len({cluster for _, role, cluster in expected if role == "core"}) == 2
+    assert_same_rows(density_clusters(rows, "id", 0.05, lambda total: 401), expected)
+
+
 def test_k_means_fills_empty_clusters_and_stops_at_the_means(spark):
     positions = np.random.default_rng(0).normal(size=(60, 2))
     points = frame(spark, "features array<double>, weight long", [(at, 1) for at in positions.tolist()])
